@@ -1,0 +1,19 @@
+"""Running independent Spark actions at the same time, so that small ones share the cluster."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+_MAX_THREADS = 8
+
+
+def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
+    """The results of ``actions``, in order. All of them finish before the first failure is raised."""
+    with ThreadPoolExecutor(_MAX_THREADS) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in futures]
