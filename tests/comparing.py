@@ -11,9 +11,7 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from shipgauge import plans
-from shipgauge.schemas import FACT_TABLES, FEED_OF, PAGES_OF, REPOSITORIES, TEAM_RESPONSES
-
-INPUT_TABLES = (*FACT_TABLES, REPOSITORIES, *FEED_OF.values(), *PAGES_OF.values(), TEAM_RESPONSES)
+from tests.records import INPUT_TABLES
 
 _SPARK_TYPES = {
     "varchar": "string",
