@@ -6,7 +6,8 @@ fall into a daylight-saving gap. Nothing here does.
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from collections.abc import Iterable
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,15 +25,18 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def as_utc(value: datetime) -> datetime:
+    """The time in UTC, without a zone. A value that has no zone is taken to be UTC already."""
+    return value.astimezone(UTC).replace(tzinfo=None) if value.tzinfo else value
+
+
 def utc_now() -> datetime:
-    return datetime.now(UTC).replace(tzinfo=None)
+    return as_utc(datetime.now(UTC))
 
 
 def moment(value: datetime) -> Column:
-    """A time literal. A value without a zone is taken to be UTC already."""
-    if value.tzinfo is not None:
-        value = value.astimezone(UTC).replace(tzinfo=None)
-    return F.lit(value.isoformat()).cast("timestamp_ntz")
+    """A time literal."""
+    return F.lit(as_utc(value).isoformat()).cast("timestamp_ntz")
 
 
 def span(days: int = 0, hours: int = 0, minutes: int = 0) -> Column:
@@ -56,6 +60,11 @@ def day_of(time: ColumnOrName) -> Column:
     return as_column(time).cast("date")
 
 
+def days_around(days: Iterable[date], before: int = 0, after: int = 0) -> set[date]:
+    """The dates themselves and those up to ``before`` days earlier or ``after`` days later."""
+    return {day + timedelta(days=shift) for day in days for shift in range(-before, after + 1)}
+
+
 def period_of(time: ColumnOrName, grain: str) -> Column:
     """The first date of the day, week (from Monday), month, quarter or year holding ``time``."""
     if grain not in ("day", "week", "month", "quarter", "year"):
@@ -85,5 +94,5 @@ def hours_between(start: ColumnOrName, end: ColumnOrName) -> Column:
 
 
 def is_recent(time: ColumnOrName, as_of: datetime, **age: int) -> Column:
-    """Whether ``time`` is at most ``days``, ``hours`` and ``minutes`` before ``as_of``, or later."""
+    """Whether ``time`` lies at most ``days``, ``hours`` and ``minutes`` before ``as_of``."""
     return as_column(time) >= moment(as_of) - span(**age)

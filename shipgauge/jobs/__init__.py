@@ -1 +1 @@
-"""Jobs that write: collecting, merging, backfilling and publishing. Each can be run again safely."""
+"""Jobs that write: collecting, merging, backfilling and publishing. Each can be repeated."""

@@ -6,48 +6,34 @@ those aside and uses the rest. Each returns what it changed, kept in the warehou
 
 from __future__ import annotations
 
-from collections.abc import Mapping
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shipgauge.jobs.parallel import in_parallel
 from shipgauge.jobs.quarantine import set_aside_nodes, set_aside_pages
-from shipgauge.jobs.reporting import run_name
+from shipgauge.jobs.reporting import report_name
 from shipgauge.jobs.storing import commit, stage_merge
 from shipgauge.operators.merges import Policy, describe_repairs, last_states, repair_closures
 from shipgauge.operators.sightings import assess_pages, page_sightings, storable_records
 from shipgauge.schemas import DEPLOYMENTS, INCIDENTS, ISSUE_PAGES, PULL_REQUESTS, TableSpec
 from shipgauge.settings import DEFAULT_SETTINGS, CollectorSettings
 from shipgauge.sources.files import Scratch, scratch_space
-from shipgauge.sources.tables import publish
 from shipgauge.sources.warehouse import Changes, Warehouse
 
 
 def stage_pages(
     warehouse: Warehouse, table: TableSpec, assessed: DataFrame, policy: Policy, scratch: Scratch
 ) -> Changes:
-    """Quarantine the bad pages and invalid nodes of assessed pages, and stage a merge of the rest."""
-    steps = [
-        partial(stage_merge, warehouse, table, storable_records(assessed), policy, scratch),
-        partial(set_aside_pages, warehouse, table, assessed),
-        partial(set_aside_nodes, warehouse, table, assessed),
-    ]
-    return in_parallel(warehouse.spark, steps)[0]
-
-
-def _finish(
-    warehouse: Warehouse,
-    pending: Mapping[TableSpec, Changes],
-    report: DataFrame,
-    run_at: datetime,
-    scratch: Scratch,
-) -> DataFrame:
-    (table,) = pending
-    commit(warehouse, pending, run_at, scratch)
-    return publish(report, warehouse.report_path(f"backfill_{table.name}", run_name(run_at)))
+    """Quarantine bad pages and invalid nodes, and stage a merge of the other assessed nodes."""
+    changes, *_ = in_parallel(
+        warehouse.spark,
+        lambda: stage_merge(warehouse, table, storable_records(assessed), policy, scratch),
+        lambda: set_aside_pages(warehouse, table, assessed),
+        lambda: set_aside_nodes(warehouse, table, assessed),
+    )
+    return changes
 
 
 def backfill_deployments(
@@ -60,8 +46,9 @@ def backfill_deployments(
     with scratch_space(warehouse.spark) as scratch:
         assessed = scratch.save(assess_pages(pages, DEPLOYMENTS, settings.without_lookback()))
         changes = stage_pages(warehouse, DEPLOYMENTS, assessed, Policy.FIRST_SEEN, scratch)
+        commit(warehouse, {DEPLOYMENTS: changes}, run_at, scratch)
         added = changes.new_rows.select(DEPLOYMENTS.columns)
-        return _finish(warehouse, {DEPLOYMENTS: changes}, added, run_at, scratch)
+        return warehouse.publish(report_name("backfill_deployments", run_at), added)
 
 
 def backfill_pull_requests(
@@ -70,29 +57,36 @@ def backfill_pull_requests(
     run_at: datetime,
     settings: CollectorSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
-    """Upsert every merged pull request, and return each with its ``action``: inserted or updated."""
+    """Upsert every merged pull request, and return each as ``inserted`` or ``updated``."""
     with scratch_space(warehouse.spark) as scratch:
         assessed = scratch.save(assess_pages(pages, PULL_REQUESTS, settings.without_lookback()))
         changes = stage_pages(warehouse, PULL_REQUESTS, assessed, Policy.LATEST, scratch)
+        commit(warehouse, {PULL_REQUESTS: changes}, run_at, scratch)
         action = F.when(F.col("previous").isNull(), "inserted").otherwise("updated")
         columns = (f"row.{name}" for name in PULL_REQUESTS.columns)
         upserted = changes.versions.select(*columns, action.alias("action"))
-        return _finish(warehouse, {PULL_REQUESTS: changes}, upserted, run_at, scratch)
+        return warehouse.publish(report_name("backfill_pull_requests", run_at), upserted)
 
 
-def backfill_incident_closures(warehouse: Warehouse, pages: DataFrame, run_at: datetime) -> DataFrame:
+def backfill_incident_closures(
+    warehouse: Warehouse, pages: DataFrame, run_at: datetime
+) -> DataFrame:
     """Repair stored incidents that closed or reopened after the collector stopped reading them.
 
     Without this, no restore time can be much longer than the lookback. No row is added or deleted.
     """
     table = warehouse.table(INCIDENTS)
-    needed = [*ISSUE_PAGES.columns, "fault", *INCIDENTS.key, "seen", "state", "closed_at"]
+    sightings = page_sightings(pages, INCIDENTS, keep_bad_pages=True).select(
+        *ISSUE_PAGES.columns, "fault", *INCIDENTS.key, "seen", "state", "closed_at"
+    )
     with scratch_space(warehouse.spark) as scratch:
-        sightings = scratch.save(page_sightings(pages, INCIDENTS, keep_bad_pages=True).select(needed))
-
-        def stage() -> Changes:
-            return table.stage(repair_closures(table.matching(sightings), last_states(sightings)), scratch)
-
-        set_aside = partial(set_aside_pages, warehouse, INCIDENTS, sightings)
-        changes, _ = in_parallel(warehouse.spark, [stage, set_aside])
-        return _finish(warehouse, {INCIDENTS: changes}, describe_repairs(changes.versions), run_at, scratch)
+        sightings = scratch.save(sightings)
+        repairs = repair_closures(table.read(), last_states(sightings))
+        changes, _ = in_parallel(
+            warehouse.spark,
+            lambda: table.stage(repairs, scratch),
+            lambda: set_aside_pages(warehouse, INCIDENTS, sightings),
+        )
+        commit(warehouse, {INCIDENTS: changes}, run_at, scratch)
+        repaired = describe_repairs(changes.versions)
+        return warehouse.publish(report_name("backfill_incident_closures", run_at), repaired)

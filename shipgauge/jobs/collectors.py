@@ -8,17 +8,19 @@ collector returns the rows that it wrote per table and leaves a report under ``c
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shipgauge.jobs import derived, quarantine
 from shipgauge.jobs.feeds import register_repositories
-from shipgauge.jobs.parallel import in_parallel
-from shipgauge.jobs.reporting import as_entries, known_entries, run_name, write_report
+from shipgauge.jobs.parallel import for_each, in_parallel
+from shipgauge.jobs.reporting import as_entries, known_entries, write_report
 from shipgauge.jobs.storing import commit, maintain, stage_merge
 from shipgauge.operators import audits, batches
 from shipgauge.operators.merges import Policy
@@ -43,7 +45,7 @@ class CollectorsFailed(ExceptionGroup):
 
 @dataclass(frozen=True)
 class _Run:
-    """One collector's pages, parsed once and judged poll by poll."""
+    """One collector's pages, judged: the ``rejected`` polls and the ``nodes`` of the others."""
 
     warehouse: Warehouse
     table: TableSpec
@@ -52,48 +54,49 @@ class _Run:
     rejected: DataFrame
     nodes: DataFrame
 
-    @classmethod
-    def read(
-        cls,
-        warehouse: Warehouse,
-        table: TableSpec,
-        pages: DataFrame,
-        settings: CollectorSettings,
-        run_at: datetime,
-        scratch: Scratch,
-    ) -> _Run:
-        assessed = scratch.save(assess_pages(pages, table, settings).drop("body"))
-        rejected = scratch.save(rejected_polls(assessed))
-        nodes = lookup(assessed, rejected, ["poll_id"], ["page_id"], "anti")
-        return cls(warehouse, table, run_at, scratch, rejected, nodes)
-
     def counted(self, *columns: str) -> DataFrame:
         """What reports count: each node of the accepted polls once, with few of its columns."""
         details = (f"record.{name}" for name in columns)
-        return self.nodes.select("page_id", "position", "repository", "skipped", *details).distinct()
+        nodes = self.nodes.select("page_id", "position", "repository", "skipped", *details)
+        return nodes.distinct()
 
     def store(self, policy: Policy) -> dict[str, int]:
-        records = storable_records(self.nodes)
-        rejections = self.warehouse.table(quarantine.rejected_polls(self.table))
+        """Record the rejected polls and merge the records of the others."""
+        warehouse, records = self.warehouse, storable_records(self.nodes)
+        rejections = warehouse.table(quarantine.rejected_polls(self.table))
         changes, _ = in_parallel(
-            self.warehouse.spark,
-            [
-                lambda: stage_merge(self.warehouse, self.table, records, policy, self.scratch),
-                lambda: rejections.insert_missing(self.rejected),
-            ],
+            warehouse.spark,
+            lambda: stage_merge(warehouse, self.table, records, policy, self.scratch),
+            lambda: rejections.insert_missing(self.rejected),
         )
-        return commit(self.warehouse, {self.table: changes}, self.run_at, self.scratch)
+        return commit(warehouse, {self.table: changes}, self.run_at, self.scratch)
 
-    def report(self, written: Mapping[str, int], *parts: DataFrame) -> None:
-        fresh = audits.recent_write_count(self.warehouse.read(self.table), "collected_at", self.run_at)
-        common = (
+    def report(self, written: Mapping[str, int], summary: DataFrame) -> None:
+        write_report(
+            self.warehouse,
+            f"collect_{self.table.name}",
+            self.run_at,
             known_entries(self.warehouse.spark, "written", written),
             as_entries("polls", self.rejected.agg(F.count("*").alias("rejected"))),
-            as_entries("stored", fresh),
-            batches.skip_counts(self.counted()),
+            batches.skip_counts(self.nodes),
+            summary,
         )
-        job = f"collect_{self.table.name}"
-        write_report(self.warehouse, job, run_name(self.run_at), (*common, *parts))
+
+
+@contextmanager
+def _judge_polls(
+    warehouse: Warehouse,
+    table: TableSpec,
+    pages: DataFrame,
+    settings: CollectorSettings,
+    run_at: datetime,
+) -> Iterator[_Run]:
+    """Parse the pages once, and keep the outcome for the length of the block."""
+    with scratch_space(warehouse.spark) as scratch:
+        assessed = scratch.save(assess_pages(pages, table, settings).drop("body"))
+        rejected = scratch.save(rejected_polls(assessed))
+        nodes = lookup(assessed, rejected.select("poll_id"), ["poll_id"], ["page_id"], "anti")
+        yield _Run(warehouse, table, run_at, scratch, rejected, nodes)
 
 
 def collect_deployments(
@@ -108,71 +111,82 @@ def collect_deployments(
 
     The report counts the deployments seen by repository and by status.
     """
-    spark = warehouse.spark
-    with scratch_space(spark) as scratch:
-        run, _ = in_parallel(
-            spark,
-            [
-                lambda: _Run.read(warehouse, DEPLOYMENTS, pages, settings, run_at, scratch),
-                lambda: maintain(warehouse, derived.DAILY_METRICS, run_at),
-            ],
-        )
+    maintain(warehouse, derived.DAILY_METRICS, run_at)
+    with _judge_polls(warehouse, DEPLOYMENTS, pages, settings, run_at) as run:
         deployments = storable_records(run.nodes)
         registered, written = in_parallel(
-            spark,
-            [
-                lambda: register_repositories(warehouse, deployments, team_responses, run_at),
-                lambda: run.store(policy),
-            ],
+            warehouse.spark,
+            lambda: register_repositories(warehouse, deployments, team_responses, run_at),
+            lambda: run.store(policy),
         )
         written[REPOSITORIES.name] = registered
-        run.report(written, batches.deployment_summary(run.counted("status").where("skipped IS NULL")))
+        kept = run.counted("status").where(F.col("skipped").isNull())
+        run.report(written, batches.deployment_summary(kept))
     return written
 
 
 def collect_pull_requests(
     warehouse: Warehouse,
     pages: DataFrame,
-    deployments: DataFrame,
     run_at: datetime,
     settings: CollectorSettings = DEFAULT_SETTINGS,
 ) -> dict[str, int]:
     """Upsert the pull requests that were recently merged to the base branch.
 
-    The report counts them by repository, before those without a merge commit are dropped, and
-    shows how those of the last hour match ``deployments``.
+    The report counts them by repository, before those without a merge commit are dropped.
     """
-    with scratch_space(warehouse.spark) as scratch:
-        run = _Run.read(warehouse, PULL_REQUESTS, pages, settings, run_at, scratch)
+    with _judge_polls(warehouse, PULL_REQUESTS, pages, settings, run_at) as run:
         written = run.store(Policy.LATEST)
-        merged = run.counted().where(F.col("skipped").isNull() | (F.col("skipped") == NO_MERGE_COMMIT))
-        summary = batches.with_repository_count(batches.breakdown(merged, [], ["repository"], {}))
-        links = audits.pr_link_stats(warehouse.read(PULL_REQUESTS), deployments, run_at)
-        run.report(written, summary, as_entries("links", links))
+        skipped = F.col("skipped")
+        merged = run.counted().where(skipped.isNull() | (skipped == NO_MERGE_COMMIT))
+        run.report(written, batches.repository_summary(merged))
     return written
 
 
 def collect_incidents(
     warehouse: Warehouse,
     pages: DataFrame,
-    deployments: DataFrame,
     run_at: datetime,
     settings: CollectorSettings = DEFAULT_SETTINGS,
 ) -> dict[str, int]:
     """Upsert recent production incidents. One that loses its labels stays as it was last seen.
 
-    The report counts them by repository and by state, and shows how many incidents link to the
-    last day's ``deployments``.
+    The report counts them by repository and by state.
     """
-    with scratch_space(warehouse.spark) as scratch:
-        run = _Run.read(warehouse, INCIDENTS, pages, settings, run_at, scratch)
+    with _judge_polls(warehouse, INCIDENTS, pages, settings, run_at) as run:
         written = run.store(Policy.LATEST)
-        summary = batches.incident_summary(run.counted("state").where("skipped IS NULL"))
-        links = audits.incident_link_stats(deployments, warehouse.read(INCIDENTS), run_at)
-        run.report(written, summary, as_entries("links", links))
+        kept = run.counted("state").where(F.col("skipped").isNull())
+        run.report(written, batches.incident_summary(kept))
     return written
 
 
+def report_pull_request_links(
+    warehouse: Warehouse, run_at: datetime, deployments: DataFrame | None = None
+) -> None:
+    """Report under ``pull_request_links`` how the last hour's pull requests match deployments.
+
+    ``deployments`` are needed only if the warehouse collects none itself.
+    """
+    if deployments is None:
+        deployments = warehouse.read(DEPLOYMENTS)
+    links = audits.pr_link_stats(warehouse.read(PULL_REQUESTS), deployments, run_at)
+    write_report(warehouse, "pull_request_links", run_at, as_entries("links", links))
+
+
+def report_incident_links(
+    warehouse: Warehouse, run_at: datetime, deployments: DataFrame | None = None
+) -> None:
+    """Report under ``incident_links`` the last day's deployments and their linked incidents.
+
+    ``deployments`` are needed only if the warehouse collects none itself.
+    """
+    since = run_at - timedelta(days=1)
+    if deployments is None:
+        deployments = warehouse.read(DEPLOYMENTS, since)
+    links = audits.incident_link_stats(deployments, warehouse.read(INCIDENTS, since), run_at)
+    write_report(warehouse, "incident_links", run_at, as_entries("links", links))
+
+
 def collect_all(
     warehouse: Warehouse,
     pages: Mapping[TableSpec, DataFrame],
@@ -180,28 +194,37 @@ def collect_all(
     run_at: datetime,
     settings: CollectorSettings = DEFAULT_SETTINGS,
 ) -> dict[str, int]:
-    """Run the three collectors. One that fails does not stop the others.
+    """Run the three collectors side by side, as no two of them write the same table.
 
-    Every outcome is reported under ``collect_all``, and failures are then raised together as
-    :class:`CollectorsFailed`.
+    One that fails does not stop the others. Every outcome is reported under ``collect_all``, and
+    failures are then raised together as :class:`CollectorsFailed`.
     """
-    collectors: dict[TableSpec, Callable[..., dict[str, int]]] = {
-        DEPLOYMENTS: collect_deployments,
+    spark = warehouse.spark
+    collectors = {
+        DEPLOYMENTS: partial(collect_deployments, team_responses=team_responses),
         PULL_REQUESTS: collect_pull_requests,
         INCIDENTS: collect_incidents,
     }
-    written, failures = {}, {}
-    for table, collect in collectors.items():
+    written: dict[str, int] = {}
+    failures: dict[str, Exception] = {}
+
+    def attempt(table: TableSpec) -> None:
         try:
-            related = team_responses if table == DEPLOYMENTS else warehouse.read(DEPLOYMENTS)
-            written |= collect(warehouse, pages[table], related, run_at, settings)
+            collect = collectors[table]
+            written.update(collect(warehouse, pages[table], run_at=run_at, settings=settings))
         except Exception as error:
             logger.exception("the collector of %s failed", table.name)
             failures[table.name] = error
 
+    for_each(spark, collectors, attempt)
     failed = {table.name: int(table.name in failures) for table in collectors}
-    outcomes = known_entries(warehouse.spark, "failed", failed)
-    write_report(warehouse, "collect_all", run_name(run_at), [outcomes])
+    write_report(warehouse, "collect_all", run_at, known_entries(spark, "failed", failed))
     if failures:
-        raise CollectorsFailed(f"could not collect {', '.join(failures)}", list(failures.values()))
+        names = ", ".join(sorted(failures))
+        raise CollectorsFailed(f"could not collect {names}", list(failures.values()))
+    in_parallel(
+        spark,
+        lambda: report_pull_request_links(warehouse, run_at),
+        lambda: report_incident_links(warehouse, run_at),
+    )
     return written

@@ -8,13 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shipgauge import schemas
-from shipgauge.functions.times import moment
+from shipgauge.functions.times import days_around, moment
 from shipgauge.operators.failure_rates import release_failure_rates
 from shipgauge.operators.frames import stack
 from shipgauge.operators.frequency import daily_deployment_metrics
@@ -26,8 +26,6 @@ from shipgauge.sources.warehouse import Changes, Table, Warehouse
 
 Pending = Mapping[TableSpec, Changes]
 
-_ONE_DAY = timedelta(days=1)
-
 
 @dataclass(frozen=True)
 class DerivedTable:
@@ -43,6 +41,10 @@ def _rollup(deployments: DataFrame, run_at: datetime) -> DataFrame:
     return daily_deployment_metrics(deployments).withColumn("calculated_at", moment(run_at))
 
 
+def _build_rollup(warehouse: Warehouse, run_at: datetime) -> DataFrame:
+    return _rollup(warehouse.read(DEPLOYMENTS), run_at)
+
+
 def _update_rollup(table: Table, pending: Pending, run_at: datetime, scratch: Scratch) -> Changes:
     """Recount the touched days whole. A row keeps its ``calculated_at`` unless a count changes."""
     days = pending[DEPLOYMENTS].days
@@ -50,11 +52,15 @@ def _update_rollup(table: Table, pending: Pending, run_at: datetime, scratch: Sc
     return table.stage_replacement(table.read(days), counted, scratch, ignoring=["calculated_at"])
 
 
+def _build_failure_rates(warehouse: Warehouse, _: datetime) -> DataFrame:
+    return release_failure_rates(warehouse.read(DEPLOYMENTS), warehouse.read(INCIDENTS))
+
+
 def _update_failure_rates(table: Table, pending: Pending, _: datetime, scratch: Scratch) -> Changes:
     """Recount the days of changed deployments, and those on and before a changed incident."""
     deployments, incidents = pending[DEPLOYMENTS], pending[INCIDENTS]
-    days = {*deployments.days, *incidents.days, *(day - _ONE_DAY for day in incidents.days)}
-    incident_days = days | {day + _ONE_DAY for day in days}
+    days = {*deployments.days, *days_around(incidents.days, before=1)}
+    incident_days = days_around(days, after=1)
     rates = release_failure_rates(deployments.result(days), incidents.result(incident_days))
     return table.stage_replacement(table.read(days), rates, scratch)
 
@@ -63,44 +69,47 @@ def _pairs(pull_requests: DataFrame, deployments: DataFrame) -> DataFrame:
     return commit_pairs(pull_requests, deployments).select(schemas.LEAD_TIMES.columns)
 
 
+def _build_lead_times(warehouse: Warehouse, _: datetime) -> DataFrame:
+    return _pairs(warehouse.read(PULL_REQUESTS), warehouse.read(DEPLOYMENTS))
+
+
 def _update_lead_times(table: Table, pending: Pending, _: datetime, scratch: Scratch) -> Changes:
-    """Pair anew the changed deployments, and the pull requests whose commit or start changed."""
+    """Pair anew the changed deployments, and the pull requests whose commit or start changed.
+
+    Even a new record may have stored pairs: those of a run that stopped before storing the record.
+    """
     pull_requests, deployments = pending[PULL_REQUESTS], pending[DEPLOYMENTS]
 
     def pairing(version: str) -> Column:
         names = ("merge_commit_sha", "first_commit_date", "created_at")
         return F.struct(*(f"{version}.{name}" for name in names))
 
+    def stored_pairs(pairs: DataFrame, records: DataFrame, spec: TableSpec) -> DataFrame:
+        return lookup(pairs, records.select(*spec.key), spec.key, table.spec.key, "semi")
+
     moved = pull_requests.versions.where(pairing("row") != pairing("previous")).select("row.*")
-    fresh = [_pairs(moved, deployments.result()), _pairs(pull_requests.result(), deployments.new_rows)]
-    stored = table.read()
-    stale = [stored.limit(0)]
-    if pull_requests.updated:
-        stale.append(lookup(stored, moved, PULL_REQUESTS.key, DEPLOYMENTS.key, "semi"))
-    if deployments.updated:
-        stale.append(lookup(stored, deployments.old_rows, DEPLOYMENTS.key, PULL_REQUESTS.key, "semi"))
-    return table.stage_replacement(stack(stale).distinct(), stack(fresh).distinct(), scratch)
-
-
-DAILY_METRICS = DerivedTable(
-    schemas.DAILY_METRICS,
-    (DEPLOYMENTS,),
-    build=lambda warehouse, run_at: _rollup(warehouse.read(DEPLOYMENTS), run_at),
-    update=_update_rollup,
-)
+    stale = [
+        stored_pairs(table.read(), moved, PULL_REQUESTS),
+        stored_pairs(table.read(deployments.days), deployments.new_rows, DEPLOYMENTS),
+    ]
+    fresh = [
+        _pairs(moved, deployments.untouched()),
+        _pairs(pull_requests.result(), deployments.new_rows),
+    ]
+    return table.stage_replacement(stack(stale).distinct(), stack(fresh), scratch)
+
+
+DAILY_METRICS = DerivedTable(schemas.DAILY_METRICS, (DEPLOYMENTS,), _build_rollup, _update_rollup)
 
 DAILY_FAILURE_RATES = DerivedTable(
     schemas.DAILY_FAILURE_RATES,
     (DEPLOYMENTS, INCIDENTS),
-    build=lambda warehouse, _: release_failure_rates(warehouse.read(DEPLOYMENTS), warehouse.read(INCIDENTS)),
-    update=_update_failure_rates,
+    _build_failure_rates,
+    _update_failure_rates,
 )
 
 LEAD_TIMES = DerivedTable(
-    schemas.LEAD_TIMES,
-    (PULL_REQUESTS, DEPLOYMENTS),
-    build=lambda warehouse, _: _pairs(warehouse.read(PULL_REQUESTS), warehouse.read(DEPLOYMENTS)),
-    update=_update_lead_times,
+    schemas.LEAD_TIMES, (PULL_REQUESTS, DEPLOYMENTS), _build_lead_times, _update_lead_times
 )
 
 DERIVED_TABLES = (DAILY_METRICS, DAILY_FAILURE_RATES, LEAD_TIMES)

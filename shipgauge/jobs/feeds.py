@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import datetime
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shipgauge.jobs.parallel import in_parallel
+from shipgauge.jobs.parallel import for_each, in_parallel
+from shipgauge.jobs.publishing import publish_tables
 from shipgauge.jobs.quarantine import set_aside_observations
-from shipgauge.jobs.reporting import as_entries, known_entries, run_name, write_report
+from shipgauge.jobs.reporting import known_entries, write_report
 from shipgauge.jobs.storing import commit, stage_merge
 from shipgauge.operators.frames import stack
 from shipgauge.operators.merges import Policy
@@ -20,6 +20,7 @@ from shipgauge.operators.sightings import feed_sightings, lacks_merge_commit
 from shipgauge.operators.validation import InvalidRecords, feed_findings, is_valid, with_violations
 from shipgauge.schemas import FEED_OF, PULL_REQUESTS, REPOSITORIES, TableSpec
 from shipgauge.sources.files import scratch_space
+from shipgauge.sources.outputs import OutputFolder
 from shipgauge.sources.warehouse import Changes, Warehouse
 
 
@@ -31,35 +32,51 @@ def store_feeds(
 ) -> dict[str, int]:
     """Merge each table's valid observations and quarantine the others. Returns the rows written."""
     spark = warehouse.spark
-    checked = {table: with_violations(feed, table) for table, feed in feeds.items()}
     with scratch_space(spark) as scratch:
 
         def stage(table: TableSpec) -> Changes:
-            sightings = feed_sightings(checked[table].where(is_valid()))
-            return stage_merge(warehouse, table, sightings, policies[table], scratch)
+            checked = with_violations(feeds[table], table)
+            sightings = feed_sightings(checked.where(is_valid()))
+            changes, _ = in_parallel(
+                spark,
+                lambda: stage_merge(warehouse, table, sightings, policies[table], scratch),
+                lambda: set_aside_observations(warehouse, table, checked),
+            )
+            return changes
 
-        staging = [partial(stage, table) for table in feeds]
-        setting_aside = [partial(set_aside_observations, warehouse, *item) for item in checked.items()]
-        staged = in_parallel(spark, staging + setting_aside)[: len(staging)]
-        return commit(warehouse, dict(zip(feeds, staged, strict=True)), run_at, scratch)
+        return commit(warehouse, for_each(spark, feeds, stage), run_at, scratch)
 
 
-def merge_feed(
-    warehouse: Warehouse, table: TableSpec, feed: DataFrame, policy: Policy, run_at: datetime
-) -> dict[str, int]:
-    """Merge one feed into its table and leave a report under ``merge_<table>``."""
-    written = store_feeds(warehouse, {table: feed}, {table: policy}, run_at)
-    tests = {"total": F.lit(True), "invalid": ~is_valid()}
+def _count_invalid(feed: DataFrame, table: TableSpec) -> dict[str, int]:
+    tests = {"invalid": F.lit(True)}
     if table == PULL_REQUESTS:
         tests["without_merge_commit"] = lacks_merge_commit()
     counts = (
         with_violations(feed, table)
+        .where(~is_valid())
         .select("observation_id", *(test.alias(name) for name, test in tests.items()))
         .distinct()
         .agg(*(F.count_if(name).alias(name) for name in tests))
     )
-    parts = [as_entries("observations", counts), known_entries(warehouse.spark, "written", written)]
-    write_report(warehouse, f"merge_{table.name}", run_name(run_at), parts)
+    return counts.first().asDict()
+
+
+def merge_feed(
+    warehouse: Warehouse, table: TableSpec, feed: DataFrame, policy: Policy, run_at: datetime
+) -> dict[str, int]:
+    """Merge one feed into its table. Returns the rows written.
+
+    A report under ``merge_<table>`` also counts the invalid observations and, of pull requests,
+    those without a merge commit.
+    """
+    spark = warehouse.spark
+    written, invalid = in_parallel(
+        spark,
+        lambda: store_feeds(warehouse, {table: feed}, {table: policy}, run_at),
+        lambda: _count_invalid(feed, table),
+    )
+    parts = known_entries(spark, "written", written), known_entries(spark, "observations", invalid)
+    write_report(warehouse, f"merge_{table.name}", run_at, *parts)
     return written
 
 
@@ -77,29 +94,23 @@ def register_repositories(
 
 
 def validate_feeds(
-    spark: SparkSession, feeds: Mapping[TableSpec, DataFrame], output_dir: str, strict: bool = False
+    feeds: Mapping[TableSpec, DataFrame], output: OutputFolder, strict: bool = False
 ) -> DataFrame:
-    """Split each table's feed into ``clean/`` and ``quarantine/`` under ``output_dir``.
+    """Split each table's feed into the data folders ``clean`` and ``quarantine``.
 
     Returns the ``source``, ``observation_id`` and ``violations`` of every observation with any. A
-    duplicate key is reported but stays in the clean feed, as merging resolves it. With ``strict``
-    a null or length violation raises :class:`InvalidRecords` before anything is written.
+    duplicate key is reported but stays in the clean feed, as do copies; merging resolves both. With
+    ``strict``, a null or length violation raises :class:`InvalidRecords` before a feed is written.
     """
-    checked = {FEED_OF[table].name: with_violations(feed, table) for table, feed in feeds.items()}
-    if strict:
-        for name, rows in checked.items():
-            found = rows.where(~is_valid()).select("observation_id", "violations").first()
-            if found:
-                raise InvalidRecords(f"{name}: observation {found[0]} has {', '.join(found[1])}")
-
-    def write(rows: DataFrame, path: str) -> None:
-        rows.distinct().write.mode("overwrite").parquet(f"{output_dir}/{path}.parquet")
-
-    writes = []
-    for name, rows in checked.items():
-        writes.append(partial(write, rows.where(is_valid()).drop("violations"), f"clean/{name}"))
-        writes.append(partial(write, rows.where(~is_valid()), f"quarantine/{name}"))
-    in_parallel(spark, writes)
+    split = {}
+    for table, feed in feeds.items():
+        name, checked = FEED_OF[table].name, with_violations(feed, table)
+        invalid = checked.where(~is_valid())
+        if strict and (found := invalid.select("observation_id", "violations").first()):
+            raise InvalidRecords(f"{name}: observation {found[0]} has {', '.join(found[1])}")
+        split[f"clean/{name}.parquet"] = checked.where(is_valid()).drop("violations")
+        split[f"quarantine/{name}.parquet"] = invalid.distinct()
+    publish_tables(split, output)
     return stack(
         feed_findings(feed, table).select(F.lit(FEED_OF[table].name).alias("source"), "*")
         for table, feed in feeds.items()

@@ -4,25 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shipgauge.operators.frames import stack
 from shipgauge.operators.polls import listing_sizes, page_coverage
 from shipgauge.schemas import PAGES_OF, TableSpec
 from shipgauge.sources.files import scratch_space
+from shipgauge.sources.outputs import OutputFolder
 from shipgauge.sources.pages import read_landed_pages
-from shipgauge.sources.tables import publish
 
 
-def landed_page_coverage(
-    spark: SparkSession, folders: Mapping[TableSpec, str], output_dir: str
-) -> DataFrame:
-    """Show per source and repository what came in, and where the API's cap may have hidden records.
+def landed_page_coverage(folders: Mapping[TableSpec, str], output: OutputFolder) -> DataFrame:
+    """Show per source and repository what came in, and where the API's cap may hide records.
 
     ``folders`` says where the responses for each stored table have landed. The lines are parsed
-    once; unusable ones go to ``quarantine`` under ``output_dir`` and the result to ``coverage``.
+    once; unusable ones are published as ``quarantine`` and the result as ``coverage``.
     """
+    spark = output.spark
     is_bad = F.col("fault").isNotNull()
     lines = stack(
         read_landed_pages(spark, folder, table).select(
@@ -36,6 +35,6 @@ def landed_page_coverage(
     )
     with scratch_space(spark) as scratch:
         lines = scratch.save(lines)
-        publish(lines.where(F.col("reason").isNotNull()).drop("listings"), f"{output_dir}/quarantine")
-        coverage = page_coverage(lines.select("source", F.inline("listings")))
-        return publish(coverage, f"{output_dir}/coverage")
+        output.publish("quarantine", lines.where(F.col("reason").isNotNull()).drop("listings"))
+        listings = lines.select("source", F.inline("listings"))
+        return output.publish("coverage", page_coverage(listings))

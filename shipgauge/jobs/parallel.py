@@ -2,18 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection
 from concurrent.futures import ThreadPoolExecutor
-from typing import Any
+from functools import partial
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _MAX_THREADS = 8
 
+_Item = TypeVar("_Item")
+_Result = TypeVar("_Result")
 
-def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
-    """The results of ``actions``, in order. All of them finish before the first failure is raised."""
+
+def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """The results of ``actions``, in order. All of them finish before a failure is raised."""
     with ThreadPoolExecutor(_MAX_THREADS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def for_each(
+    spark: SparkSession, items: Collection[_Item], action: Callable[[_Item], _Result]
+) -> dict[_Item, _Result]:
+    """The result of ``action`` for each item, computed as by :func:`in_parallel`."""
+    results = in_parallel(spark, *(partial(action, item) for item in items))
+    return dict(zip(items, results, strict=True))

@@ -4,17 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import datetime
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shipgauge.functions.times import period_of
-from shipgauge.jobs.parallel import in_parallel
-from shipgauge.operators import audits, failure_rates, frequency, incident_links, lead_times, restores
+from shipgauge.jobs.parallel import for_each
+from shipgauge.operators import audits
 from shipgauge.operators.dashboard import DeliveryTables
+from shipgauge.operators.failure_rates import daily_change_failure_rate
 from shipgauge.operators.frames import stack
-from shipgauge.sources.tables import publish
+from shipgauge.operators.frequency import deployment_outcomes
+from shipgauge.operators.incident_links import cfr_analysis, recent_incident_pairs
+from shipgauge.operators.lead_times import lead_time_analysis, lead_time_samples
+from shipgauge.operators.restores import restore_time_by_repository
+from shipgauge.sources.outputs import OutputFolder
 
 # The data sets of the dashboard, and the time that dates a row of each.
 _MODEL_TIMES = {
@@ -26,27 +30,26 @@ _MODEL_TIMES = {
 }
 
 
-def publish_tables(
-    spark: SparkSession, tables: Mapping[str, DataFrame], output_dir: str
-) -> dict[str, DataFrame]:
+def publish_tables(tables: Mapping[str, DataFrame], output: OutputFolder) -> dict[str, DataFrame]:
     """Write each table to the folder of its name, and return them as read back."""
-    writes = [partial(publish, rows, f"{output_dir}/{name}") for name, rows in tables.items()]
-    return dict(zip(tables, in_parallel(spark, writes), strict=True))
+    return for_each(output.spark, tables, lambda name: output.publish(name, tables[name]))
 
 
 def dashboard_model(tables: DeliveryTables) -> dict[str, DataFrame]:
     """What a dashboard tool imports: the three fact tables and both analysis views."""
     deployments, pull_requests, incidents = tables
     return tables._asdict() | {
-        "vw_lead_time_analysis": lead_times.lead_time_analysis(pull_requests, deployments),
-        "vw_cfr_analysis": incident_links.cfr_analysis(deployments, incidents),
+        "vw_lead_time_analysis": lead_time_analysis(pull_requests, deployments),
+        "vw_cfr_analysis": cfr_analysis(deployments, incidents),
     }
 
 
 def describe_model(model: Mapping[str, DataFrame]) -> DataFrame:
     """Rows and distinct repositories per data set of :func:`dashboard_model` and month."""
     dated = stack(
-        model[name].select(F.lit(name).alias("dataset"), period_of(time, "month").alias("month"), "repository")
+        model[name].select(
+            F.lit(name).alias("dataset"), period_of(time, "month").alias("month"), "repository"
+        )
         for name, time in _MODEL_TIMES.items()
     )
     return dated.groupBy("dataset", "month").agg(
@@ -69,12 +72,12 @@ def verification_report(tables: DeliveryTables, as_of: datetime) -> dict[str, Da
         "recent_deployments": audits.recent_deployments(deployments, ["collected_at"]),
         "recent_pull_requests": audits.recent_pull_requests(pull_requests, ["collected_at"]),
         "recent_incidents": audits.recent_incidents(incidents, ["collected_at"]),
-        "deployment_outcomes": frequency.deployment_outcomes(deployments, as_of),
+        "deployment_outcomes": deployment_outcomes(deployments, as_of),
         "incidents_by_state": audits.incidents_by_state(incidents),
         "pr_correlation_rate": audits.pr_correlation_rate(pull_requests, deployments),
-        "lead_time_samples": lead_times.lead_time_samples(pull_requests, deployments),
-        "recent_incident_pairs": incident_links.recent_incident_pairs(deployments, incidents, as_of),
-        "daily_change_failure_rate": failure_rates.daily_change_failure_rate(deployments, incidents, as_of),
-        "restore_time_by_repository": restores.restore_time_by_repository(incidents),
+        "lead_time_samples": lead_time_samples(pull_requests, deployments),
+        "recent_incident_pairs": recent_incident_pairs(deployments, incidents, as_of),
+        "daily_change_failure_rate": daily_change_failure_rate(deployments, incidents, as_of),
+        "restore_time_by_repository": restore_time_by_repository(incidents),
         "overall_summary": audits.overall_summary(*tables),
     }

@@ -1,4 +1,4 @@
-"""Setting bad input aside, whole and with its reason. Each item is kept once, however often it comes."""
+"""Setting bad input aside, whole and with its reason. An item that comes again is kept once."""
 
 from __future__ import annotations
 
@@ -40,7 +40,7 @@ def invalid_nodes(table: TableSpec) -> TableSpec:
 
 def rejected_polls(table: TableSpec) -> TableSpec:
     """Where the polls that ``table``'s collector refused are listed."""
-    return _about_pages(table, "polls", ("poll_id",), _REASON)
+    return _about_pages(table, "polls", ("poll_id",), _REASON, _VIOLATIONS)
 
 
 def set_aside_observations(warehouse: Warehouse, table: TableSpec, checked: DataFrame) -> None:
@@ -56,8 +56,9 @@ def set_aside_pages(warehouse: Warehouse, table: TableSpec, pages: DataFrame) ->
 
 def set_aside_nodes(warehouse: Warehouse, table: TableSpec, assessed: DataFrame) -> None:
     """Keep the assessed nodes that have ``violations``."""
-    invalid = assessed.where(F.size("violations") > 0)
-    _keep(warehouse, invalid_nodes(table), invalid.withColumn("record", F.col("record").dropFields("seen")))
+    record = F.col("record").dropFields("seen")
+    invalid = assessed.where(F.size("violations") > 0).withColumn("record", record)
+    _keep(warehouse, invalid_nodes(table), invalid)
 
 
 def _keep(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> None:

@@ -5,7 +5,7 @@ They are tables rather than log lines because a breakdown by repository has no b
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,14 +16,17 @@ from shipgauge.sources import files
 from shipgauge.sources.warehouse import Warehouse
 
 
-def run_name(run_at: datetime) -> str:
-    return f"{run_at:%Y%m%dT%H%M%S}"
+def report_name(job: str, run: datetime | int) -> str:
+    """Where in a warehouse the report of a run lies. A run is a time or a stream's batch number."""
+    label = f"{run:%Y%m%dT%H%M%S}" if isinstance(run, datetime) else run
+    return f"reports/{job}/run={label}"
 
 
 def as_entries(dimension: str, figures: DataFrame) -> DataFrame:
     """Report rows from a one-row frame, one per column."""
     values = {name: F.col(name).cast("bigint") for name in figures.columns}
-    return figures.select(F.lit(dimension).alias("dimension"), labelled_values(values, "name", "count"))
+    entries = labelled_values(values, "name", "count")
+    return figures.select(F.lit(dimension).alias("dimension"), entries)
 
 
 def known_entries(spark: SparkSession, dimension: str, counts: Mapping[str, int]) -> DataFrame:
@@ -32,17 +35,16 @@ def known_entries(spark: SparkSession, dimension: str, counts: Mapping[str, int]
     return as_entries(dimension, spark.range(1, numPartitions=1).select(*columns))
 
 
-def write_report(warehouse: Warehouse, job: str, run: str, parts: Iterable[DataFrame]) -> None:
+def write_report(warehouse: Warehouse, job: str, run: datetime | int, *parts: DataFrame) -> None:
     """Store the report of one run, in place of an earlier attempt's."""
     rows = stack(parts).select("dimension", "name", "count").hint("rebalance")
-    rows.write.mode("overwrite").parquet(warehouse.report_path(job, run))
+    warehouse.publish(report_name(job, run), rows)
 
 
-def has_report(warehouse: Warehouse, job: str, run: str) -> bool:
-    return files.exists(warehouse.spark, f"{warehouse.report_path(job, run)}/_SUCCESS")
+def has_report(warehouse: Warehouse, job: str, run: datetime | int) -> bool:
+    return files.exists(warehouse.spark, warehouse.path(f"{report_name(job, run)}/_SUCCESS"))
 
 
 def read_reports(warehouse: Warehouse, job: str) -> DataFrame:
     """The reports of all runs of a job, told apart by ``run``."""
-    schema = "dimension string, name string, count bigint, run string"
-    return warehouse.spark.read.schema(schema).parquet(warehouse.report_path(job))
+    return warehouse.spark.read.parquet(warehouse.path(f"reports/{job}"))

@@ -8,27 +8,39 @@ completes them; one that stops later finds nothing left to do.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from shipgauge.jobs.derived import DERIVED_TABLES, DerivedTable, Pending
-from shipgauge.jobs.parallel import in_parallel
-from shipgauge.operators.merges import Policy, reconcile
+from shipgauge.jobs.parallel import for_each, in_parallel
+from shipgauge.operators.frames import stack
+from shipgauge.operators.merges import Policy, collapse_observations, reconcile
 from shipgauge.schemas import TableSpec
-from shipgauge.sources.files import Scratch
-from shipgauge.sources.tables import check_schema, read_table, require_tables
-from shipgauge.sources.warehouse import Changes, Warehouse
+from shipgauge.sources.files import Scratch, size_in_bytes
+from shipgauge.sources.tables import check_schema, read_table, require_tables, table_path
+from shipgauge.sources.warehouse import Changes, Layout, Warehouse, stored_layout
 
 logger = logging.getLogger(__name__)
 
 
+def layout_for(
+    spark: SparkSession, warehouse_dir: str, data_dir: str, history: Collection[TableSpec]
+) -> Layout:
+    """A warehouse's layout or, for a new one, what suits the history that it is to import."""
+    if stored := stored_layout(spark, warehouse_dir):
+        return stored
+    require_tables(spark, data_dir, history)
+    sizes = (size_in_bytes(spark, table_path(data_dir, spec)) for spec in history)
+    return Layout.for_history(sum(sizes))
+
+
 def import_history(warehouse: Warehouse, data_dir: str, specs: Iterable[TableSpec]) -> None:
     """Create the tables that the warehouse lacks from those of a data folder.
 
-    All schemas are checked before anything is written.
+    All schemas are checked before any table is written.
     """
     spark = warehouse.spark
     missing = [spec for spec in specs if not warehouse.has(spec)]
@@ -36,53 +48,59 @@ def import_history(warehouse: Warehouse, data_dir: str, specs: Iterable[TableSpe
 
     def load(spec: TableSpec) -> None:
         table = warehouse.table(spec)
-        rows = read_table(spark, data_dir, spec)
-        table.insert_missing(rows.unionByName(table.read().limit(0), allowMissingColumns=True))
+        table.insert_missing(stack([table.no_rows(), read_table(spark, data_dir, spec)]))
 
-    in_parallel(spark, [partial(check_schema, spark, data_dir, spec) for spec in missing])
-    in_parallel(spark, [partial(load, spec) for spec in missing])
+    for_each(spark, missing, partial(check_schema, spark, data_dir))
+    for_each(spark, missing, load)
 
 
 def maintain(warehouse: Warehouse, derived: DerivedTable, run_at: datetime) -> None:
     """Build a derived table unless it exists. From then on every commit keeps it current."""
-    for source in map(warehouse.table, derived.sources):
-        if not source.is_created():
-            source.insert_missing(source.read().limit(0))
-    table = warehouse.table(derived.spec)
-    if not table.is_created():
-        table.insert_missing(derived.build(warehouse, run_at))
+    for source in derived.sources:
+        # No history can be imported into a table that exists, which would go past the commits.
+        warehouse.table(source).create()
+    if not warehouse.has(derived.spec):
+        warehouse.table(derived.spec).insert_missing(derived.build(warehouse, run_at))
 
 
 def stage_merge(
     warehouse: Warehouse, spec: TableSpec, sightings: DataFrame, policy: Policy, scratch: Scratch
 ) -> Changes:
-    """Work out what merging valid ``sightings`` changes, reading only the rows that they concern."""
+    """Work out what merging valid ``sightings`` changes, reading them once."""
     table = warehouse.table(spec)
-    return table.stage(reconcile(table.matching(sightings), sightings, spec, policy), scratch)
+    records = collapse_observations(sightings, spec, policy)
+    if not table.has_partitions():
+        return table.stage_insertion(records, scratch)
+    records = scratch.save(records)
+    if policy == Policy.FIRST_SEEN:
+        return table.stage_insertion(table.missing(records), scratch)
+    return table.stage(reconcile(table.matching(records), records, spec, policy), scratch)
 
 
-def stage_derived(
+def commit(
+    warehouse: Warehouse, pending: Pending, run_at: datetime, scratch: Scratch
+) -> dict[str, int]:
+    """Apply staged merges and all that follows from them. Returns the rows written per table."""
+    derived = _stage_derived(warehouse, pending, run_at, scratch)
+    for step in (derived, pending):
+        in_parallel(warehouse.spark, *(changes.apply for changes in step.values()))
+    written = {spec.name: changes.written for spec, changes in {**pending, **derived}.items()}
+    logger.info("rows written: %s", written)
+    return written
+
+
+def _stage_derived(
     warehouse: Warehouse, pending: Pending, run_at: datetime, scratch: Scratch
 ) -> dict[TableSpec, Changes]:
     """Work out what ``pending`` changes in each derived table that the warehouse maintains."""
+    changed = {spec for spec, changes in pending.items() if changes.days}
     staged = {}
     for derived in DERIVED_TABLES:
-        table = warehouse.table(derived.spec)
-        affected = any(pending[spec].days for spec in derived.sources if spec in pending)
-        if affected and table.is_created():
+        if changed.intersection(derived.sources) and warehouse.has(derived.spec):
             sources = {
                 spec: pending[spec] if spec in pending else warehouse.table(spec).unchanged()
                 for spec in derived.sources
             }
+            table = warehouse.table(derived.spec)
             staged[derived.spec] = derived.update(table, sources, run_at, scratch)
     return staged
-
-
-def commit(warehouse: Warehouse, pending: Pending, run_at: datetime, scratch: Scratch) -> dict[str, int]:
-    """Apply staged merges and all that follows from them. Returns the rows written per table."""
-    derived = stage_derived(warehouse, pending, run_at, scratch)
-    for step in (derived, pending):
-        in_parallel(warehouse.spark, [changes.apply for changes in step.values()])
-    written = {spec.name: changes.written for spec, changes in {**pending, **derived}.items()}
-    logger.info("rows written: %s", written)
-    return written

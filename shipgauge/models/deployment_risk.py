@@ -76,9 +76,12 @@ def _commit_milestones(deployments: DataFrame, pull_requests: DataFrame) -> Data
     return stack([deployed, merged]).groupBy("repository", "commit_sha").agg(*times)
 
 
-def release_features(deployments: DataFrame, pull_requests: DataFrame, incidents: DataFrame) -> DataFrame:
+def release_features(
+    deployments: DataFrame, pull_requests: DataFrame, incidents: DataFrame
+) -> DataFrame:
     """One row per release with ``has_incident`` and the columns of ``FEATURES``."""
-    releases = deployments.where(is_release()).select("deployment_id", "repository", "commit_sha", "created_at")
+    commit = ["repository", "commit_sha"]
+    releases = deployments.where(is_release()).select("deployment_id", *commit, "created_at")
     labelled = flag_failed_deployments(releases, incidents)
     with_history = as_of_join(
         labelled,
@@ -89,7 +92,7 @@ def release_features(deployments: DataFrame, pull_requests: DataFrame, incidents
         sums=_HISTORY,
     )
     milestones = _commit_milestones(deployments, pull_requests)
-    known = lookup(with_history, milestones, ["repository", "commit_sha"], ["deployment_id"], sized_by=releases)
+    known = lookup(with_history, milestones, commit, ["deployment_id"], sized_by=releases)
 
     created, weekday = F.col("created_at"), F.weekday(day_of("created_at"))
     facts = {
@@ -112,7 +115,8 @@ def train(features: DataFrame, before: datetime) -> PipelineModel:
     One blank example of each outcome is added, so that even an empty history gives a model.
     """
     blanks = features.sparkSession.range(2, numPartitions=1).select(
-        F.col("id").cast("int").alias("has_incident"), *(F.lit(0.0).alias(name) for name in FEATURES)
+        F.col("id").cast("int").alias("has_incident"),
+        *(F.lit(0.0).alias(name) for name in FEATURES),
     )
     examples = features.where(F.col("created_at") < moment(before)).select(blanks.columns)
     steps = [
@@ -129,7 +133,8 @@ def load(spark: SparkSession, path: str) -> PipelineModel:
 
 def score(model: PipelineModel, features: DataFrame) -> DataFrame:
     """Each release with its ``risk``, the predicted probability of ``has_incident``."""
-    return model.transform(features).select(*_SHOWN, vector_to_array(F.col("probability"))[1].alias("risk"))
+    risk = vector_to_array(F.col("probability"))[1]
+    return model.transform(features).select(*_SHOWN, risk.alias("risk"))
 
 
 def quality(scored: DataFrame) -> DataFrame:
@@ -144,9 +149,10 @@ def quality(scored: DataFrame) -> DataFrame:
     )
     clean_below = F.sum("clean").over(Window.orderBy("step")) - F.col("clean") / 2
     releases = F.sum("troubled") + F.sum("clean")
+    ranked_right = F.sum(F.col("troubled") * F.col("clean_below"))
     return steps.withColumn("clean_below", clean_below).agg(
         F.zeroifnull(releases).cast("bigint").alias("releases"),
         (F.sum("troubled") / releases).alias("incident_rate"),
-        F.try_divide(F.sum(F.col("troubled") * F.col("clean_below")), F.sum("troubled") * F.sum("clean")).alias("roc_auc"),
+        F.try_divide(ranked_right, F.sum("troubled") * F.sum("clean")).alias("roc_auc"),
         (F.sum("squared_error") / releases).alias("brier_score"),
     )

@@ -20,7 +20,7 @@ from shipgauge.schemas import INCIDENTS
 
 _MODEL_SCHEMA = "clue string, product string, prior double, weight double"
 
-# Every incident has this clue, so the commonest product is a candidate even if nothing else is known.
+# Every incident has this clue, so the commonest product is a candidate if nothing else is known.
 _ANY_INCIDENT = "incident"
 
 # Scores are exponentiated; beyond this one a double would overflow, and the vote is settled anyway.
@@ -43,7 +43,8 @@ def _clues() -> Column:
         return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
 
     def tagged(kind: str, values: Column) -> Column:
-        return F.transform(F.coalesce(values, F.array()), lambda value: F.concat(F.lit(f"{kind}:"), value))
+        prefix = F.lit(f"{kind}:")
+        return F.transform(F.coalesce(values, F.array()), lambda value: F.concat(prefix, value))
 
     kinds = {
         "title": words(F.col("title")),
@@ -51,14 +52,16 @@ def _clues() -> Column:
         "repository": F.array("repository"),
         "name": words(F.substring_index("repository", "/", -1)),
     }
-    return F.array_distinct(F.concat(F.lit([_ANY_INCIDENT]), *(tagged(*kind) for kind in kinds.items())))
+    clues = (tagged(kind, values) for kind, values in kinds.items())
+    return F.array_distinct(F.concat(F.lit([_ANY_INCIDENT]), *clues))
 
 
 def train(incidents: DataFrame, before: datetime) -> DataFrame:
     """The model, learned from the incidents created before ``before`` that name a product."""
     examples = incidents.where(is_example(before)).withColumn("product", known_product())
     total = examples.agg(F.count("*")).scalar()
-    priors = examples.groupBy("product").count().select("product", (F.col("count") / (total + 1)).alias("prior"))
+    priors = examples.groupBy("product").count()
+    priors = priors.select("product", (F.col("count") / (total + 1)).alias("prior"))
     favourites = (
         examples.select("product", F.explode(_clues()).alias("clue"))
         .groupBy("clue", "product")
@@ -89,7 +92,9 @@ def predict(model: DataFrame, incidents: DataFrame) -> DataFrame:
     The known product plays no part. With an empty model the prediction is null, at confidence 0.
     """
     incident = [*INCIDENTS.key, "known_product"]
-    clues = incidents.select(*INCIDENTS.key, known_product().alias("known_product"), F.explode(_clues()).alias("clue"))
+    clues = incidents.select(
+        *INCIDENTS.key, known_product().alias("known_product"), F.explode(_clues()).alias("clue")
+    )
     # Decimals add up to the same total in any order, which keeps close votes reproducible.
     votes = F.sum(F.col("weight").cast("decimal(8,5)")).cast("double")
     candidates = (
@@ -106,7 +111,7 @@ def predict(model: DataFrame, incidents: DataFrame) -> DataFrame:
 
 
 def quality(predictions: DataFrame) -> DataFrame:
-    """One row: the ``incidents`` predicted, the ``checked`` ones with a known product, ``accuracy``."""
+    """One row: all ``incidents``, those ``checked`` against a known product, the ``accuracy``."""
     is_right = F.col("predicted_product") == F.col("known_product")
     return predictions.agg(
         F.count("*").alias("incidents"),

@@ -13,14 +13,22 @@ from shipgauge.functions.times import is_recent
 from shipgauge.operators.failure_rates import failure_counts
 from shipgauge.operators.frames import labelled_values, side_by_side, stack, top, top_per_group
 from shipgauge.operators.incident_links import WINDOW_HOURS, linked_incidents
-from shipgauge.operators.lead_times import deployed_pull_requests
-from shipgauge.operators.skew import lookup
-from shipgauge.schemas import DEPLOYMENTS, INCIDENTS, PULL_REQUESTS
-
-
-def recent_write_count(rows: DataFrame, column: str, as_of: datetime, minutes: int = 5) -> DataFrame:
-    """One row: how many rows were stamped in ``column`` within the last ``minutes``."""
-    return rows.where(is_recent(column, as_of, minutes=minutes)).agg(F.count("*").alias("recent_writes"))
+from shipgauge.operators.lead_times import commit_overlap
+from shipgauge.schemas import DEPLOYMENTS, INCIDENTS, PULL_REQUESTS, TableSpec
+
+# What the lists of newest rows show between a record's key and its collection time.
+_SHOWN = {
+    DEPLOYMENTS: ("repository", "environment", "commit_sha", "status", "creator", "created_at"),
+    PULL_REQUESTS: (
+        "title",
+        "author",
+        "created_at",
+        "merged_at",
+        "merge_commit_sha",
+        "base_branch",
+    ),
+    INCIDENTS: ("title", "product", "state", "created_at", "closed_at"),
+}
 
 
 def collection_profile(
@@ -50,17 +58,12 @@ def pr_link_stats(
     pull_requests: DataFrame, deployments: DataFrame, as_of: datetime, hours: int = 1
 ) -> DataFrame:
     """One row: freshly collected pull requests, the deployments of their commits, the commits."""
-    commits = (
-        pull_requests.where(is_recent("collected_at", as_of, hours=hours))
-        .groupBy(F.col("merge_commit_sha").alias("commit_sha"))
-        .count()
+    fresh = pull_requests.where(is_recent("collected_at", as_of, hours=hours))
+    return commit_overlap(fresh, deployments).select(
+        F.col("pull_requests").alias("pr_count"),
+        F.col("matched_deployments").alias("deployment_count"),
+        F.col("merge_commits").alias("unique_commits"),
     )
-    matching = lookup(deployments, commits, ["commit_sha"], ["deployment_id"], "semi")
-    counts = [
-        commits.agg(F.sum("count").alias("pr_count"), F.count("*").alias("unique_commits")),
-        matching.agg(F.count("*").alias("deployment_count")),
-    ]
-    return side_by_side(counts, []).select("pr_count", "deployment_count", "unique_commits").fillna(0)
 
 
 def pr_correlation_rate(pull_requests: DataFrame, deployments: DataFrame) -> DataFrame:
@@ -68,28 +71,15 @@ def pr_correlation_rate(pull_requests: DataFrame, deployments: DataFrame) -> Dat
 
     ``prs_with_deployments`` counts the *deployments* that match a pull request, so the rate can
     pass 100 and ``undeployed_prs`` can be negative. ``linked_prs`` counts the pull requests that
-    match. Both sides are counted per commit in one shuffle, without a join.
+    match.
     """
-    commits = stack(
-        [
-            pull_requests.select(F.col("merge_commit_sha").alias("commit_sha"), F.lit(1).alias("pr")),
-            deployments.select("commit_sha", F.lit(1).alias("deployment")),
-        ]
-    )
-    per_commit = commits.groupBy("commit_sha").agg(
-        F.count("pr").alias("prs"), F.count("deployment").alias("deployments")
-    )
-    totals = per_commit.agg(
-        F.sum("prs").alias("total_prs"),
-        F.sum(F.when(F.col("prs") > 0, F.col("deployments"))).alias("prs_with_deployments"),
-        F.sum(F.when(F.col("deployments") > 0, F.col("prs"))).alias("linked_prs"),
-    )
-    return totals.fillna(0).select(
-        "total_prs",
-        "prs_with_deployments",
-        (F.col("total_prs") - F.col("prs_with_deployments")).alias("undeployed_prs"),
-        rounded_percent("prs_with_deployments", "total_prs", precision=10).alias("correlation_rate"),
-        "linked_prs",
+    total, matched = F.col("pull_requests"), F.col("matched_deployments")
+    return commit_overlap(pull_requests, deployments).select(
+        total.alias("total_prs"),
+        matched.alias("prs_with_deployments"),
+        (total - matched).alias("undeployed_prs"),
+        rounded_percent(matched, total, precision=10).alias("correlation_rate"),
+        F.col("deployed_pull_requests").alias("linked_prs"),
     )
 
 
@@ -100,7 +90,7 @@ def incident_link_stats(
     hours: int = 24,
     window_hours: int = WINDOW_HOURS,
 ) -> DataFrame:
-    """One row: the recent deployments, linked or not, and the incidents that link to any of them."""
+    """One row: the recent deployments, linked or not, and the incidents that link to any."""
     recent = is_recent("created_at", as_of, hours=hours)
     deployments = deployments.where(recent)
     linked = linked_incidents(incidents.where(recent), deployments, window_hours)
@@ -114,29 +104,26 @@ def incident_link_stats(
 def overall_summary(
     deployments: DataFrame, pull_requests: DataFrame, incidents: DataFrame
 ) -> DataFrame:
-    """Five ``(metric, count)`` rows: the three table sizes, and how many rows each link reaches."""
+    """Five ``(metric, count)`` rows: the table sizes, and how many rows each link reaches."""
     counts = [
         failure_counts(deployments, incidents),
-        pull_requests.agg(F.count("*").alias("pull_requests")),
+        commit_overlap(pull_requests, deployments),
         incidents.agg(F.count("*").alias("incidents")),
-        deployed_pull_requests(pull_requests, deployments).agg(F.count("*").alias("deployed")),
     ]
     metrics = {
         "Deployments": F.col("total_deployments"),
         "Pull Requests": F.col("pull_requests"),
         "Incidents": F.col("incidents"),
-        "Correlated PR-Deployments": F.col("deployed"),
+        "Correlated PR-Deployments": F.col("deployed_pull_requests"),
         "Deployments with Incidents (24h)": F.col("deployments_with_incidents"),
     }
     return side_by_side(counts, []).select(labelled_values(metrics, "metric", "count"))
 
 
-def _newest(
-    rows: DataFrame, order_by: Sequence[str], key: Sequence[str], shown: Sequence[str], n: int
-) -> DataFrame:
-    rows = rows.select(*key, *shown)
+def _newest(rows: DataFrame, table: TableSpec, order_by: Sequence[str], n: int) -> DataFrame:
+    shown = rows.select(*table.key, *_SHOWN[table], "collected_at")
     return stack(
-        top(rows, [F.desc(time), *key], n).select(F.lit(time).alias("ordering"), "*")
+        top(shown, [F.desc(time), *table.key], n).select(F.lit(time).alias("ordering"), "*")
         for time in order_by
     )
 
@@ -145,28 +132,23 @@ def recent_deployments(
     deployments: DataFrame, order_by: Sequence[str] = ("collected_at", "created_at"), n: int = 10
 ) -> DataFrame:
     """The ``n`` newest deployments by each of the ``order_by`` times."""
-    shown = ("repository", "environment", "commit_sha", "status", "creator", "created_at", "collected_at")
-    return _newest(deployments, order_by, DEPLOYMENTS.key, shown, n)
+    return _newest(deployments, DEPLOYMENTS, order_by, n)
 
 
 def recent_pull_requests(
     pull_requests: DataFrame, order_by: Sequence[str] = ("collected_at", "merged_at"), n: int = 10
 ) -> DataFrame:
     """The ``n`` newest pull requests by each of the ``order_by`` times."""
-    shown = ("title", "author", "created_at", "merged_at", "merge_commit_sha", "base_branch", "collected_at")
-    return _newest(pull_requests, order_by, PULL_REQUESTS.key, shown, n)
+    return _newest(pull_requests, PULL_REQUESTS, order_by, n)
 
 
 def recent_incidents(
     incidents: DataFrame, order_by: Sequence[str] = ("collected_at", "created_at"), n: int = 10
 ) -> DataFrame:
     """The ``n`` newest incidents by each of the ``order_by`` times."""
-    shown = ("title", "product", "state", "created_at", "closed_at", "collected_at")
-    return _newest(incidents, order_by, INCIDENTS.key, shown, n)
+    return _newest(incidents, INCIDENTS, order_by, n)
 
 
-def latest_per_repository(
-    rows: DataFrame, order_by: str, tie_break: str, n: int = 50
-) -> DataFrame:
+def latest_per_repository(rows: DataFrame, order_by: str, tie_break: str, n: int = 50) -> DataFrame:
     """Each repository's ``n`` newest rows with their ``position``: what one poll can see."""
     return top_per_group(rows, ["repository"], [F.desc(order_by), tie_break], n)

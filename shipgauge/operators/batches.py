@@ -33,28 +33,36 @@ def breakdown(
     Dimension ``overall`` has the ``total`` and the number of rows that meet each named condition.
     """
     conditions = {"total": F.lit(True), **overall}
-    entries = [_entry(F.lit(name), F.col(name), F.lit(1)) for name in dimensions] + [
-        _entry(F.lit("overall"), F.lit(name), F.when(met, 1).otherwise(0)) for name, met in conditions.items()
-    ]
+    entries = [_entry(F.lit(name), F.col(name), F.lit(1)) for name in dimensions]
+    for name, met in conditions.items():
+        entries.append(_entry(F.lit("overall"), F.lit(name), F.when(met, 1).otherwise(0)))
     return _add_up(rows, by, F.array(*entries))
 
 
-def with_repository_count(summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add the overall number of ``repositories`` to a :func:`breakdown` by repository."""
+def repository_summary(
+    rows: DataFrame, by: Sequence[str] = (), also: Sequence[str] = ()
+) -> DataFrame:
+    """A :func:`breakdown` by repository and ``also``, with the overall ``repositories``."""
+    summary = breakdown(rows, by, ["repository", *also], {})
     itself = _entry(F.col("dimension"), F.col("name"), F.col("count"))
     one_more = _entry(F.lit("overall"), F.lit("repositories"), F.lit(1).cast("bigint"))
     entries = F.when(F.col("dimension") == "repository", F.array(itself, one_more))
     return _add_up(summary, by, entries.otherwise(F.array(itself)))
 
 
-def skip_counts(nodes: DataFrame) -> DataFrame:
-    """Rows of dimension ``skipped``: how many assessed nodes each filter dropped."""
-    dropped = nodes.where(F.col("skipped").isNotNull())
-    return dropped.groupBy(F.lit("skipped").alias("dimension"), F.col("skipped").alias("name")).count()
+def skip_counts(assessed: DataFrame) -> DataFrame:
+    """Rows of dimension ``skipped``: how many distinct assessed nodes each filter dropped."""
+    return (
+        assessed.where(F.col("skipped").isNotNull())
+        .select("page_id", "position", F.col("skipped").alias("name"))
+        .distinct()
+        .groupBy(F.lit("skipped").alias("dimension"), "name")
+        .count()
+    )
 
 
 def deployment_summary(sightings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Counts by repository and status. Unlike in the metrics, only FAILURE counts as ``failed``."""
+    """Counts by repository and status. Unlike in the metrics, only FAILURE is ``failed``."""
     status = F.upper("status")
     outcomes = {"successful": status == "SUCCESS", "failed": status == "FAILURE"}
     return breakdown(sightings, by, ["repository", "status"], outcomes)
@@ -62,7 +70,7 @@ def deployment_summary(sightings: DataFrame, by: Sequence[str] = ()) -> DataFram
 
 def incident_summary(sightings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Counts by repository and state, with the total and the number of repositories."""
-    return with_repository_count(breakdown(sightings, by, ["repository", "state"], {}), by)
+    return repository_summary(sightings, by, also=["state"])
 
 
 def pull_request_summary(sightings: DataFrame, batch: str = "collected_at") -> DataFrame:

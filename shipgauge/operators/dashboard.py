@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from shipgauge.functions import tiers
 from shipgauge.functions.ratios import percent, ratio
 from shipgauge.functions.states import is_one_of, is_release, is_restored
-from shipgauge.functions.times import MINUTES_PER_HOUR, day_of, moment, period_of, span
+from shipgauge.functions.times import MINUTES_PER_HOUR, day_of, moment, period_of
 from shipgauge.operators.failure_rates import failure_counts
 from shipgauge.operators.frames import side_by_side, stack
 from shipgauge.operators.frequency import days_spanned, outcome_counts
@@ -28,7 +28,7 @@ from shipgauge.operators.incident_links import (
     linked_incidents,
     recovery_minutes,
 )
-from shipgauge.operators.lead_times import deployed_pull_requests, lead_minutes
+from shipgauge.operators.lead_times import commit_overlap, lead_minutes
 from shipgauge.operators.quantiles import MEDIAN, weighted_quantiles
 from shipgauge.operators.repositories import repository_owners
 from shipgauge.operators.restores import restore_minutes
@@ -49,16 +49,24 @@ class DeliveryTables(NamedTuple):
 class Slicers:
     """The dashboard's filters. One that is left empty selects everything.
 
-    ``repositories`` holds names or, for a selection too long to list, is a frame with a ``name``
-    column. Environments ignore case and trailing spaces. Both dates are included.
+    Both dates are included. ``active_only`` narrows the repositories to those that the register
+    marks as active. Environments ignore case and trailing spaces.
     """
 
     first_date: date | None = None
     last_date: date | None = None
-    repositories: Sequence[str] | DataFrame = ()
+    repositories: Sequence[str] = ()
+    active_only: bool = False
     environments: Sequence[str] = ()
     products: Sequence[str] = ()
 
+    def __post_init__(self) -> None:
+        if self.first_date and self.last_date and self.first_date > self.last_date:
+            raise ValueError(f"{self.first_date} comes after {self.last_date}")
+        for names in (self.repositories, self.environments, self.products):
+            if isinstance(names, str):
+                raise TypeError(f"a slicer takes a list of names, not the text {names!r}")
+
 
 class Slice(NamedTuple):
     """What slicers select. An incident outside the dates can still mark a deployment inside."""
@@ -68,30 +76,42 @@ class Slice(NamedTuple):
     incidents_of_any_date: DataFrame
 
 
-def apply_slicers(tables: DeliveryTables, slicers: Slicers) -> Slice:
-    """Select deployments by environment, incidents by product, and both by repository and date."""
+def _in_dates(first: date | None, last: date | None) -> Column:
+    created, selected = F.col("created_at"), F.lit(True)
+    if first:
+        selected &= created >= moment(datetime.combine(first, time.min))
+    if last:
+        selected &= created <= moment(datetime.combine(last, time.max))
+    return selected
 
-    def in_repositories(rows: DataFrame, spread_by: str) -> DataFrame:
-        chosen = slicers.repositories
-        if isinstance(chosen, DataFrame):
-            names = chosen.select(F.col("name").alias("repository"))
-            return lookup(rows, names, ["repository"], [spread_by], "semi")
-        return rows.where(F.col("repository").isin(list(chosen))) if chosen else rows
-
-    in_dates = F.lit(True)
-    if slicers.first_date:
-        in_dates &= F.col("created_at") >= moment(datetime.combine(slicers.first_date, time()))
-    if slicers.last_date:
-        last_midnight = moment(datetime.combine(slicers.last_date, time()))
-        in_dates &= F.col("created_at") < last_midnight + span(days=1)
 
+def apply_slicers(
+    tables: DeliveryTables, slicers: Slicers, register: DataFrame | None = None
+) -> Slice:
+    """Select deployments by environment, incidents by product, both by repository and date.
+
+    The repository ``register`` is needed only for ``active_only``.
+    """
+    if slicers.active_only and register is None:
+        raise ValueError("selecting active repositories takes the register")
+
+    def in_repositories(rows: DataFrame, spread_by: str) -> DataFrame:
+        if slicers.repositories:
+            rows = rows.where(F.col("repository").isin(*slicers.repositories))
+        if slicers.active_only:
+            active = register.where("is_active").select(F.col("name").alias("repository"))
+            rows = lookup(rows, active, ["repository"], [spread_by], "semi")
+        return rows
+
+    in_dates = _in_dates(slicers.first_date, slicers.last_date)
     deployments, incidents = tables.deployments.where(in_dates), tables.incidents
     if slicers.environments:
         deployments = deployments.where(is_one_of("environment", slicers.environments))
     if slicers.products:
-        incidents = incidents.where(F.col("product").isin(list(slicers.products)))
+        incidents = incidents.where(F.col("product").isin(*slicers.products))
+    deployments = in_repositories(deployments, "deployment_id")
     incidents = in_repositories(incidents, "issue_number")
-    return Slice(in_repositories(deployments, "deployment_id"), incidents.where(in_dates), incidents)
+    return Slice(deployments, incidents.where(in_dates), incidents)
 
 
 def _deployment_days(deployments: DataFrame, incidents: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -131,16 +151,25 @@ def _summarize(
     )
 
 
-def scorecard(tables: DeliveryTables) -> DataFrame:
-    """One row: the four metrics over all data, each with its performance tier."""
+def _summarize_tables(tables: DeliveryTables, by: Sequence[str]) -> DataFrame:
+    """The measures by columns that all three tables have. Lead times go by the pull request's."""
     deployments, pull_requests, incidents = tables
-    summary = _summarize(
-        [],
-        _deployment_days(deployments, incidents, []),
-        lead=lead_minutes(pull_requests, deployments),
-        restore=restore_minutes(incidents),
+    return _summarize(
+        by,
+        _deployment_days(deployments, incidents, by),
+        also=[pull_requests, incidents] if by else [],
+        lead=lead_minutes(pull_requests, deployments, pull_request_columns=by),
+        restore=restore_minutes(incidents, by),
     )
-    return summary.select(
+
+
+def scorecard(tables: DeliveryTables, by: Sequence[str] = ()) -> DataFrame:
+    """The four metrics, each with its performance tier: one row, or one per ``by`` group.
+
+    The frequency tier counts the calendar days from a group's first deployment to its last.
+    """
+    return _summarize_tables(tables, by).select(
+        *by,
         "daily_rate",
         tiers.frequency_tier("total_deployments", "calendar_days").alias("frequency_tier"),
         "median_lead_hours",
@@ -152,8 +181,15 @@ def scorecard(tables: DeliveryTables) -> DataFrame:
     )
 
 
+def scorecard_by_organization(tables: DeliveryTables) -> DataFrame:
+    """The :func:`scorecard` of each organization, the part of a repository's name before ``/``."""
+    owner = F.substring_index("repository", "/", 1)
+    owned = DeliveryTables(*(rows.withColumn("organization", owner) for rows in tables))
+    return scorecard(owned, ["organization"])
+
+
 def metric_trends(tables: DeliveryTables, grain: str = "week") -> DataFrame:
-    """The four metrics per period. Restore times go by the incident's date, all else by deployment."""
+    """The four metrics per period: restore times by the incident's date, the rest by deployment."""
     by = [grain]
     deployments = tables.deployments.withColumn(grain, period_of("created_at", grain))
     incidents = tables.incidents.withColumn(grain, period_of("created_at", grain))
@@ -175,21 +211,13 @@ def metric_trends(tables: DeliveryTables, grain: str = "week") -> DataFrame:
 
 
 def metrics_by_repository(tables: DeliveryTables) -> DataFrame:
-    """Failure rate, lead time and restore time per repository. Lead times go by the pull request's."""
-    deployments, pull_requests, incidents = tables
-    by = ["repository"]
-    summary = _summarize(
-        by,
-        _deployment_days(deployments, incidents, by),
-        also=[pull_requests, incidents],
-        lead=lead_minutes(pull_requests, deployments, pull_request_columns=by),
-        restore=restore_minutes(incidents, by),
-    )
-    return summary.select(*by, "total_deployments", *_FOUR_METRICS).drop("daily_rate")
+    """Failure rate, lead and restore time per repository. Lead times go by the pull request's."""
+    summary = _summarize_tables(tables, ["repository"])
+    return summary.select("repository", "total_deployments", *_FOUR_METRICS).drop("daily_rate")
 
 
 def metrics_by_team(tables: DeliveryTables, repositories: DataFrame) -> DataFrame:
-    """The four metrics per team. Each owner counts a repository fully; without one, team is null."""
+    """The four metrics per team. Each owner counts a repository fully; no owner is team null."""
     deployments, pull_requests, incidents = tables
     owners = repository_owners(repositories)
 
@@ -209,10 +237,12 @@ def metrics_by_team(tables: DeliveryTables, repositories: DataFrame) -> DataFram
     return summary.select("team", "total_deployments", *_FOUR_METRICS)
 
 
-def sliced_metrics(tables: DeliveryTables, slicers: Slicers) -> DataFrame:
+def sliced_metrics(
+    tables: DeliveryTables, slicers: Slicers, register: DataFrame | None = None
+) -> DataFrame:
     """The four metrics per repository under the slicers. Lead times go by the deployment."""
     by = ["repository"]
-    selected = apply_slicers(tables, slicers)
+    selected = apply_slicers(tables, slicers, register)
     summary = _summarize(
         by,
         _deployment_days(selected.deployments, selected.incidents_of_any_date, by),
@@ -243,7 +273,8 @@ def slicer_totals(tables: DeliveryTables) -> DataFrame:
         in_every_combination(_deployment_days(deployments, tables.incidents, by)),
         lead=in_every_combination(lead),
     )
-    return summary.select(*by, "total_deployments", "active_days", "cfr_percent", "median_lead_hours")
+    measures = ("total_deployments", "active_days", "cfr_percent", "median_lead_hours")
+    return summary.select(*by, *measures)
 
 
 def _measure_pages() -> dict[str, tuple[dict[str, Column], dict[str, Column]]]:
@@ -263,8 +294,8 @@ def _measure_pages() -> dict[str, tuple[dict[str, Column], dict[str, Column]]]:
         "Lead Time for Changes": (
             {
                 "Total Pull Requests": F.col("pull_requests"),
-                "Deployed Pull Requests": F.col("deployed"),
-                "Deployed Pull Requests %": percent("deployed", "pull_requests"),
+                "Deployed Pull Requests": F.col("deployed_pull_requests"),
+                "Deployed Pull Requests %": percent("deployed_pull_requests", "pull_requests"),
                 "Median Lead Time (Hours)": F.col("median_lead_hours"),
                 "Mean Lead Time (Hours)": F.col("mean_lead_hours"),
                 "P90 Lead Time (Hours)": F.col("p90_lead_hours"),
@@ -309,8 +340,7 @@ def dashboard_measures(tables: DeliveryTables) -> DataFrame:
             F.count_if(is_release()).alias("releases"),
             F.count_if(is_release() & followed).alias("followed_releases"),
         ),
-        pull_requests.agg(F.count("*").alias("pull_requests")),
-        deployed_pull_requests(pull_requests, deployments).agg(F.count("*").alias("deployed")),
+        commit_overlap(pull_requests, deployments),
         incidents.agg(F.count("*").alias("incidents"), F.count_if(is_restored()).alias("restored")),
         linked_incidents(incidents, deployments).agg(F.count("*").alias("linked")),
         _hour_statistics(

@@ -41,8 +41,8 @@ def change_failure_rate(
     window_hours: int = WINDOW_HOURS,
 ) -> DataFrame:
     """The counts and the unrounded ``cfr_percent`` of all given deployments, per group."""
-    counts = failure_counts(deployments, incidents, by, window_hours)
-    return counts.withColumn("cfr_percent", percent("deployments_with_incidents", "total_deployments"))
+    rate = percent("deployments_with_incidents", "total_deployments")
+    return failure_counts(deployments, incidents, by, window_hours).withColumn("cfr_percent", rate)
 
 
 def cfr_tier(rates: DataFrame) -> DataFrame:

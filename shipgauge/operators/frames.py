@@ -34,7 +34,7 @@ def labelled_values(values: Mapping[str, Column], label: str, value: str) -> Col
 
 
 def top(rows: DataFrame, order: Sequence[Column | str], n: int) -> DataFrame:
-    """The first ``n`` rows with their ``position``. Each task passes on only its own first ``n``."""
+    """The first ``n`` rows with their ``position``. Each task passes on only its first ``n``."""
     position = F.row_number().over(Window.orderBy(*order))
     return rows.orderBy(*order).limit(n).select(position.alias("position"), "*")
 

@@ -62,7 +62,8 @@ def deployment_outcomes(deployments: DataFrame, as_of: datetime, days: int = 7)
 
 def deployment_success_rate(deployments: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Successes and failures as percentages of all deployments of each group."""
-    counts = deployments.groupBy(*by).agg(*outcome_counts("total_deployments", "successful", "failed"))
+    outcomes = outcome_counts("total_deployments", "successful", "failed")
+    counts = deployments.groupBy(*by).agg(*outcomes)
     return counts.withColumns(
         {
             "success_percent": rounded_percent("successful", "total_deployments"),
@@ -124,15 +125,20 @@ def approx_deployment_reach(deployments: DataFrame, days: int = 30) -> DataFrame
     Each row covers ``days`` dates up to its own. Deployments are read once into a HyperLogLog
     sketch per date, and only those sketches are merged into the windows they belong to.
     """
-    estimated = {"unique_repos": "repository", "unique_commits": "commit_sha", "unique_creators": "creator"}
+    estimated = {
+        "unique_repos": "repository",
+        "unique_commits": "commit_sha",
+        "unique_creators": "creator",
+    }
 
     def sketch(name: str) -> Column:
         # Sketches ignore empty strings, but not their hashes.
         return F.hll_sketch_agg(F.when(F.col(name).isNotNull(), F.xxhash64(name)), _SKETCH_BITS)
 
+    sketches = (sketch(column).alias(name) for name, column in estimated.items())
     return (
         deployments.groupBy(day_of("created_at").alias("day"))
-        .agg(F.count("*").alias("count"), *(sketch(old).alias(new) for new, old in estimated.items()))
+        .agg(F.count("*").alias("count"), *sketches)
         .withColumn("age", F.explode(F.lit(list(range(days)))))
         .groupBy(F.date_add("day", "age").alias("date"))
         .agg(

@@ -34,7 +34,9 @@ WINDOW_HOURS = 24
 _BUCKET = ("repository", "_bucket")
 
 
-def _bucketed(rows: DataFrame, time: str, window_hours: int, shifts: Sequence[int] = ()) -> DataFrame:
+def _bucketed(
+    rows: DataFrame, time: str, window_hours: int, shifts: Sequence[int] = ()
+) -> DataFrame:
     """Put each row in its time bucket or, with ``shifts``, in each bucket that far from it."""
     if window_hours < 1:
         raise ValueError(f"the window must last at least an hour, not {window_hours}")
@@ -210,7 +212,7 @@ def recent_incident_pairs(
         "repository", "deployment_id", "environment", "created_at"
     )
     reported = incidents.where(is_recent("created_at", as_of, days=days)).select(
-        "repository", "issue_number", F.col("title").alias("incident_title"), "product", "created_at"
+        "repository", "issue_number", "title", "product", "created_at"
     )
     linked = flag_failed_deployments(recent, reported, window_hours).where("has_incident = 1")
     cutoff = linked.orderBy(F.desc("created_at")).limit(n).agg(F.min("created_at")).scalar()
@@ -226,7 +228,7 @@ def recent_incident_pairs(
         "environment",
         "deployment_time",
         "issue_number",
-        "incident_title",
+        F.col("title").alias("incident_title"),
         "product",
         "incident_time",
         "minutes_after_deployment",
@@ -334,8 +336,9 @@ def recovery_minutes(
     minute, opened = F.col("minute"), F.col("opened")
     near = _bucketed(restored, "incident_time", window_hours, shifts=(0, -1))
     ends = restored.withColumn("minute", F.explode(F.array(opened - window_minutes, opened)))
+    well_inside = (minute > opened - window_minutes) & (minute < opened)
     parts = (
-        meet(near, "_bucket", "minute").where((minute > opened - window_minutes) & (minute < opened)),
+        meet(near, "_bucket", "minute").where(well_inside),
         meet(ends, "minute", "deployment_time").where(_is_linked(window_hours)),
     )
     return stack(

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shipgauge.functions.ratios import rounded_hours
-from shipgauge.functions.states import is_production, is_release
+from shipgauge.functions.states import has_succeeded, is_production, is_release
 from shipgauge.functions.tiers import LEAD_TIME_TIERS, lead_tier
 from shipgauge.functions.times import MINUTES_PER_HOUR, minute_number, minutes_between, period_of
 from shipgauge.operators.frames import side_by_side, stack, top
@@ -33,45 +33,60 @@ def work_started() -> Column:
     return F.coalesce("first_commit_date", "created_at")
 
 
-def _as_partners(deployments: DataFrame) -> DataFrame:
-    """Deployments under names that do not clash with a pull request's."""
-    return deployments.select(
-        F.col("commit_sha").alias(_COMMIT),
-        "deployment_id",
-        "environment",
-        F.col("created_at").alias("deployed_at"),
-        "status",
-    )
+def _match_key(same_repository: bool) -> list[str]:
+    return [_COMMIT, "repository"] if same_repository else [_COMMIT]
 
 
-def deployed_pull_requests(
-    pull_requests: DataFrame, deployments: DataFrame, deployed: bool = True
-) -> DataFrame:
-    """The pull requests whose merge commit was deployed, or those whose commit was not."""
-    commits = _as_partners(deployments).select(_COMMIT).distinct()
-    return lookup(pull_requests, commits, [_COMMIT], _PULL_REQUEST, "semi" if deployed else "anti")
+def commit_overlap(pull_requests: DataFrame, deployments: DataFrame) -> DataFrame:
+    """One row on how far the two tables share commits.
+
+    It counts all ``pull_requests``, their ``merge_commits``, the ``deployed_pull_requests`` and the
+    ``matched_deployments``. Both sides are counted per commit in one shuffle, without a join.
+    """
+    merged = pull_requests.select(F.col(_COMMIT).alias("commit_sha"), F.lit(1).alias("merges"))
+    deployed = deployments.select("commit_sha", F.lit(1).alias("deploys"))
+    merges, deploys = F.col("merges"), F.col("deploys")
+    return (
+        stack([merged, deployed])
+        .groupBy("commit_sha")
+        .agg(F.count(merges).alias("merges"), F.count(deploys).alias("deploys"))
+        .where(merges > 0)
+        .agg(
+            F.sum(merges).alias("pull_requests"),
+            F.count("*").alias("merge_commits"),
+            F.sum(F.when(deploys > 0, merges)).alias("deployed_pull_requests"),
+            F.sum(deploys).alias("matched_deployments"),
+        )
+        .fillna(0)
+    )
 
 
 def commit_pairs(
-    pull_requests: DataFrame, deployments: DataFrame, keep_undeployed: bool = False
+    pull_requests: DataFrame,
+    deployments: DataFrame,
+    how: str = "inner",
+    same_repository: bool = False,
 ) -> DataFrame:
-    """One row per pair, and with ``keep_undeployed`` one per pull request that is in none.
+    """One row per pair, and if ``how`` is ``left`` one per pull request that is in none.
 
     Adds ``deployment_id``, ``environment``, ``deployed_at``, ``status`` and ``lead_time_minutes``
     to the pull request's columns.
     """
-    pairs = balanced_join(
-        pull_requests,
-        _as_partners(deployments),
-        [_COMMIT],
-        spread_by=(_PULL_REQUEST, ["deployment_id"]),
-    )
-    if keep_undeployed:
-        # An outer join could not split the deployments of one commit over several tasks.
-        pairs = stack([pairs, deployed_pull_requests(pull_requests, deployments, deployed=False)])
+    key = _match_key(same_repository)
+    renamed = deployments.withColumnsRenamed({"commit_sha": _COMMIT, "created_at": "deployed_at"})
+    partners = renamed.select(*key, "deployment_id", "environment", "deployed_at", "status")
+    pairs = balanced_join(pull_requests, partners, key, (_PULL_REQUEST, ["deployment_id"]), how)
     return pairs.withColumn("lead_time_minutes", minutes_between(work_started(), "deployed_at"))
 
 
+def _earliest(deployments: DataFrame, per: Sequence[str]) -> DataFrame:
+    """The first deployment of each group; the least id on a tie."""
+    order = ["created_at", "deployment_id"]
+    others = (name for name in deployments.columns if name not in (*per, *order))
+    first = F.min(F.struct(*order, *others))
+    return deployments.groupBy(*per).agg(first.alias("first")).select(*per, "first.*")
+
+
 def lead_minutes(
     pull_requests: DataFrame,
     deployments: DataFrame,
@@ -106,9 +121,21 @@ def lead_minutes(
     )
 
 
-def lead_time_analysis(pull_requests: DataFrame, deployments: DataFrame) -> DataFrame:
-    """Every pull request with each deployment of its commit, or with nulls if there is none."""
-    return commit_pairs(pull_requests, deployments, keep_undeployed=True).select(
+def lead_time_analysis(
+    pull_requests: DataFrame,
+    deployments: DataFrame,
+    same_repository: bool = False,
+    first_success_only: bool = False,
+) -> DataFrame:
+    """Every pull request with each deployment of its commit, or with nulls if there is none.
+
+    Forks and redeployments distort lead times. ``same_repository`` leaves out the former, and
+    ``first_success_only`` keeps nothing but each change's first successful deployment.
+    """
+    if first_success_only:
+        per = ["commit_sha", "repository"] if same_repository else ["commit_sha"]
+        deployments = _earliest(deployments.where(has_succeeded()), per)
+    return commit_pairs(pull_requests, deployments, "left", same_repository).select(
         F.concat("repository", F.lit("#"), "pr_number").alias("pr_id"),
         "pr_number",
         "repository",
@@ -177,13 +204,12 @@ def first_production_lead_time(pull_requests: DataFrame, deployments: DataFrame)
     The time is split into coding (until the pull request was opened), review (until it was merged)
     and release. Changes that were never released are left out.
     """
-    first_releases = (
-        deployments.where(is_release())
-        .groupBy("repository", F.col("commit_sha").alias(_COMMIT))
-        .agg(F.min(F.struct(F.col("created_at").alias("deployed_at"), "deployment_id")).alias("first"))
-        .select("repository", _COMMIT, "first.*")
+    key = _match_key(same_repository=True)
+    releases = deployments.where(is_release()).select(
+        "repository", F.col("commit_sha").alias(_COMMIT), "created_at", "deployment_id"
     )
-    released = lookup(pull_requests, first_releases, ["repository", _COMMIT], ["pr_number"], "inner")
+    first_releases = _earliest(releases, key).withColumnRenamed("created_at", "deployed_at")
+    released = lookup(pull_requests, first_releases, key, ["pr_number"], "inner")
     return released.select(
         *_PULL_REQUEST,
         "deployment_id",
@@ -276,7 +302,7 @@ def approx_lead_time_percentiles(
 ) -> DataFrame:
     """Estimated lead time percentiles per deployment month and environment, in one pass.
 
-    Each is off by at most ``1 / accuracy`` of its group's ranks, and memory depends on nothing else.
+    Each is off by at most ``1 / accuracy`` of its group's ranks.
     """
     fractions = [percentile / 100 for percentile in percentiles]
     estimates = F.percentile_approx(F.col("lead_time_minutes").cast("double"), fractions, accuracy)

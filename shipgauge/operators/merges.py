@@ -51,16 +51,36 @@ def _chosen(row: Column, policy: Policy) -> Column:
             return last.withField("first_seen", first["first_seen"])
 
 
-def reconcile(stored: DataFrame, sightings: DataFrame, table: TableSpec, policy: Policy) -> DataFrame:
-    """Per key, the ``row`` to keep and the ``previous`` one, null if the key was not stored."""
-    sighted = sightings.select(*table.columns, "seen", F.col("seen").alias("first_seen"))
-    versions = stack(
-        [sighted.withColumn("is_sighting", F.lit(True)), stored.withColumn("is_sighting", F.lit(False))]
+def _whole_row(table: TableSpec) -> Column:
+    return F.struct(*table.extended(*PROVENANCE).columns)
+
+
+def _as_versions(sightings: DataFrame, table: TableSpec) -> DataFrame:
+    """Sightings, raw or already collapsed, in the form of stored rows."""
+    first_seen = F.col("first_seen" if "first_seen" in sightings.columns else "seen")
+    return sightings.select(
+        *table.columns, "seen", first_seen.alias("first_seen"), F.lit(True).alias("is_sighting")
     )
-    row = F.struct(*table.extended(*PROVENANCE).columns)
+
+
+def collapse_observations(sightings: DataFrame, table: TableSpec, policy: Policy) -> DataFrame:
+    """One row per record, with its provenance. Merging these equals merging all the sightings."""
+    versions = _as_versions(sightings, table).groupBy(*table.key)
+    return versions.agg(_chosen(_whole_row(table), policy).alias("row")).select("row.*")
+
+
+def reconcile(
+    stored: DataFrame, sightings: DataFrame, table: TableSpec, policy: Policy
+) -> DataFrame:
+    """Per key, the ``row`` to keep and the ``previous`` one, null if the key was not stored."""
+    row = _whole_row(table)
     previous = F.first(F.when(~F.col("is_sighting"), row), ignorenulls=True)
-    folded = versions.groupBy(*table.key).agg(_chosen(row, policy).alias("row"), previous.alias("previous"))
-    return folded.select("row", "previous")
+    return (
+        stack([_as_versions(sightings, table), stored.withColumn("is_sighting", F.lit(False))])
+        .groupBy(*table.key)
+        .agg(_chosen(row, policy).alias("row"), previous.alias("previous"))
+        .select("row", "previous")
+    )
 
 
 def merge(stored: DataFrame, sightings: DataFrame, table: TableSpec, policy: Policy) -> DataFrame:
@@ -68,11 +88,6 @@ def merge(stored: DataFrame, sightings: DataFrame, table: TableSpec, policy: Pol
     return reconcile(stored, sightings, table, policy).select("row.*").select(table.columns)
 
 
-def collapse_observations(sightings: DataFrame, table: TableSpec, policy: Policy) -> DataFrame:
-    """One row per record, as merging the sightings into an empty table would leave it."""
-    return merge(sightings.limit(0), sightings, table, policy)
-
-
 def merge_deployments(
     stored: DataFrame, sightings: DataFrame, policy: Policy = Policy.FIRST_SEEN
 ) -> DataFrame:
@@ -91,9 +106,10 @@ def merge_incidents(stored: DataFrame, sightings: DataFrame) -> DataFrame:
 
 
 def last_states(sightings: DataFrame) -> DataFrame:
-    """Per issue, ``seen``, ``state`` and ``closed_at`` of its ``last`` sighting that has a state."""
+    """Per issue, ``seen``, ``state`` and ``closed_at`` of its ``last`` sighting with a state."""
     known = sightings.dropna(subset=[*INCIDENTS.key, "state"])
-    return known.groupBy(*INCIDENTS.key).agg(F.max(F.struct("seen", "state", "closed_at")).alias("last"))
+    last = F.max(F.struct("seen", "state", "closed_at"))
+    return known.groupBy(*INCIDENTS.key).agg(last.alias("last"))
 
 
 def repair_closures(stored: DataFrame, states: DataFrame) -> DataFrame:
@@ -105,7 +121,7 @@ def repair_closures(stored: DataFrame, states: DataFrame) -> DataFrame:
     is_news = F.col("seen").isNull() | (last["seen"] > F.col("seen"))
     same_state = F.lower(F.rtrim("state")) == F.rtrim(last["state"])
     same = same_state & F.col("closed_at").eqNullSafe(last["closed_at"])
-    row = previous = F.struct(*INCIDENTS.extended(*PROVENANCE).columns)
+    row = previous = _whole_row(INCIDENTS)
     for name in ("seen", "state", "closed_at"):
         row = row.withField(name, last[name])
     outdated = stored.join(states, list(INCIDENTS.key)).where(is_news & ~same)

@@ -11,16 +11,27 @@ from pyspark.sql import functions as F
 from shipgauge.functions.issues import OLDER_PRODUCT_HEADING, SEVERITY_HEADING, form_answer
 from shipgauge.operators.sightings import page_sightings, skip_reason
 from shipgauge.operators.timelines import running
-from shipgauge.schemas import INCIDENTS, PULL_REQUESTS
+from shipgauge.schemas import DEPLOYMENTS, INCIDENTS, PULL_REQUESTS, TableSpec
 from shipgauge.settings import DEFAULT_SETTINGS, CollectorSettings
 from shipgauge.sources.pages import API_ERRORS, HTTP_FAILURE, NODES_PER_LISTING, UNREADABLE
 
-_PAGE_CLASSES = {"http_failures": HTTP_FAILURE, "error_pages": API_ERRORS, "unreadable_pages": UNREADABLE}
+_PAGE_CLASSES = {
+    "http_failures": HTTP_FAILURE,
+    "error_pages": API_ERRORS,
+    "unreadable_pages": UNREADABLE,
+}
+
+
+def flattened_pages(pages: DataFrame, table: TableSpec) -> DataFrame:
+    """One row per node of the good pages, unfiltered and unchecked, with its page and poll."""
+    sightings = page_sightings(pages, table)
+    once = sightings.select("page_id", "position", "poll_id", *table.columns).distinct()
+    return once.drop("position")
 
 
 def poll_outcomes(parsed: DataFrame) -> DataFrame:
     """One row per ``source``, organization and poll: its time, and its pages counted by class."""
-    poll = ["source", "organization", "poll_id"]
+    poll, fault = ["source", "organization", "poll_id"], F.col("fault")
     return (
         parsed.select(*poll, "page_id", "collected_at", "fault")
         .distinct()
@@ -28,14 +39,14 @@ def poll_outcomes(parsed: DataFrame) -> DataFrame:
         .agg(
             F.min("collected_at").alias("polled_at"),
             F.count("*").alias("pages"),
-            *(F.count_if(F.col("fault") == fault).alias(name) for name, fault in _PAGE_CLASSES.items()),
+            *(F.count_if(fault == kind).alias(name) for name, kind in _PAGE_CLASSES.items()),
             (F.count("fault") > 0).alias("failed"),
         )
     )
 
 
 def poll_health(outcomes: DataFrame) -> DataFrame:
-    """Sum :func:`poll_outcomes` per source and organization, and find the longest wait for data."""
+    """Sum :func:`poll_outcomes` per source and organization; find the longest wait for data."""
     by, counts = ["source", "organization"], ["pages", *_PAGE_CLASSES]
     instants = outcomes.groupBy(*by, "polled_at").agg(
         *(F.sum(name).alias(name) for name in counts),
@@ -65,15 +76,28 @@ def _count_outcomes(sightings: DataFrame, reason: Column, number: str, records:
     )
 
 
-def pull_request_skip_reasons(pages: DataFrame, settings: CollectorSettings = DEFAULT_SETTINGS) -> DataFrame:
+def deployment_skip_reasons(
+    pages: DataFrame, settings: CollectorSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Per repository, the sightings and distinct deployments that each filter drops or keeps."""
+    sightings, reason = page_sightings(pages, DEPLOYMENTS), skip_reason(DEPLOYMENTS, settings)
+    return _count_outcomes(sightings, reason, "deployment_id", "deployments")
+
+
+def pull_request_skip_reasons(
+    pages: DataFrame, settings: CollectorSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Per repository, the sightings and distinct pull requests that each filter drops or keeps."""
-    sightings = page_sightings(pages, PULL_REQUESTS)
-    return _count_outcomes(sightings, skip_reason(PULL_REQUESTS, settings), "pr_number", "pull_requests")
+    sightings, reason = page_sightings(pages, PULL_REQUESTS), skip_reason(PULL_REQUESTS, settings)
+    return _count_outcomes(sightings, reason, "pr_number", "pull_requests")
 
 
-def issue_skip_reasons(pages: DataFrame, settings: CollectorSettings = DEFAULT_SETTINGS) -> DataFrame:
+def issue_skip_reasons(
+    pages: DataFrame, settings: CollectorSettings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Per repository, the sightings and distinct issues that each filter drops or keeps."""
-    reason = F.when(F.col("created_at").isNull(), "no_time").otherwise(skip_reason(INCIDENTS, settings))
+    undated = F.col("created_at").isNull()
+    reason = F.when(undated, "no_time").otherwise(skip_reason(INCIDENTS, settings))
     return _count_outcomes(page_sightings(pages, INCIDENTS), reason, "issue_number", "issues")
 
 
@@ -99,9 +123,11 @@ def incident_form_fields(pages: DataFrame) -> DataFrame:
 
 def listing_sizes() -> Column:
     """A parsed page's listings, each reduced to its ``repository`` and its number of ``nodes``."""
-    return F.transform(
-        "listings", lambda entry: entry.withField("nodes", F.coalesce(F.array_size(entry["nodes"]), F.lit(0)))
-    )
+
+    def counted(listing: Column) -> Column:
+        return listing.withField("nodes", F.coalesce(F.array_size(listing["nodes"]), F.lit(0)))
+
+    return F.transform("listings", counted)
 
 
 def page_coverage(listings: DataFrame) -> DataFrame:

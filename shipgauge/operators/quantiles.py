@@ -1,7 +1,7 @@
 """Exact quantiles of whole numbers over groups of any size.
 
 Spark's ``percentile`` gathers all distinct values of a group in one task's memory. Here values are
-counted in blocks of 1,024, the block counts show which blocks hold the wanted ranks, and only those
+counted in blocks of 8,192, the block counts show which blocks hold the wanted ranks, and only those
 blocks are opened.
 """
 
@@ -17,7 +17,47 @@ from shipgauge.functions.ratios import whole_quotient
 
 MEDIAN = {"median": Fraction(1, 2)}
 
-_BLOCK_BITS = 10
+_BLOCK_BITS = 13
+
+# The hash comes first because sorting by a number is much faster than sorting by a struct.
+_GROUP = ("group_hash", "group")
+_BLOCK = (*_GROUP, "block")
+
+
+def _counted_values(rows: DataFrame, by: Sequence[str], value: str, weight: str) -> DataFrame:
+    """Each group's distinct values with their total weight, partitioned by block.
+
+    The result has two readers, which share its shuffle only if both take all its rows and columns.
+    The keys are therefore made non-null, so that joining on them adds no filter.
+    """
+    group = F.struct(*by) if by else F.lit(0)
+    counted = rows.groupBy(*by, value).agg(F.sum(weight).alias(weight))
+    return counted.select(
+        F.xxhash64(group).alias("group_hash"),
+        group.alias("group"),
+        F.coalesce(F.shiftright(value, _BLOCK_BITS), F.lit(0)).alias("block"),
+        F.col(value).alias("value"),
+        F.col(weight).alias("weight"),
+    ).repartition(*_BLOCK)
+
+
+def _placed_blocks(values: DataFrame) -> DataFrame:
+    """Each block's ``size``, the weight ``before`` it, and its group's ``count`` and ``sum``."""
+    in_order = Window.partitionBy(*_GROUP).orderBy("least")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    blocks = values.groupBy(*_BLOCK).agg(
+        F.min("value").alias("least"),
+        F.sum("weight").alias("size"),
+        F.sum(F.col("weight").cast("double") * F.col("value")).alias("sum"),
+    )
+    return blocks.withColumns(
+        {
+            "before": F.sum("size").over(so_far) - F.col("size"),
+            "count": F.sum("size").over(whole),
+            "sum": F.sum("sum").over(whole),
+        }
+    )
 
 
 def weighted_quantiles(
@@ -34,30 +74,6 @@ def weighted_quantiles(
     """
     if not all(0 <= fraction <= 1 for fraction in fractions.values()):
         raise ValueError(f"quantiles lie between 0 and 1: {fractions}")
-    # Group and block are made non-null. The join then needs no null filters, which would keep
-    # the two readers of `values` from sharing its shuffle.
-    group = F.struct(*by) if by else F.lit(0)
-    values = (
-        rows.groupBy(group.alias("group"), F.col(value).alias("value"))
-        .agg(F.sum(weight).alias("weight"))
-        .withColumn("block", F.coalesce(F.shiftright("value", _BLOCK_BITS), F.lit(0)))
-    )
-
-    whole = Window.partitionBy("group")
-    blocks = (
-        values.groupBy("group", "block")
-        .agg(
-            F.sum("weight").alias("size"),
-            F.sum(F.col("weight").cast("double") * F.col("value")).alias("sum"),
-        )
-        .withColumns(
-            {
-                "before": F.sum("size").over(whole.orderBy("block")) - F.col("size"),
-                "count": F.sum("size").over(whole),
-                "sum": F.sum("sum").over(whole),
-            }
-        )
-    )
 
     is_wanted, quantiles = F.lit(False), []
     for name, fraction in fractions.items():
@@ -70,10 +86,12 @@ def weighted_quantiles(
         lower, upper = (F.min(F.when(F.col("rank") >= at, F.col("value"))) for at in (low, high))
         quantiles.append((lower + (upper - lower) * share).alias(name))
 
-    within_block = Window.partitionBy("group", "block").orderBy("value")
+    values = _counted_values(rows, by, value, weight)
+    within_block = Window.partitionBy(*_BLOCK).orderBy("value")
+    so_far = within_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        values.join(blocks.where(is_wanted), ["group", "block"])
-        .withColumn("rank", F.col("before") + F.sum("weight").over(within_block))
+        values.join(_placed_blocks(values).where(is_wanted), list(_BLOCK))
+        .withColumn("rank", F.col("before") + F.sum("weight").over(so_far))
         .groupBy("group", "count")
         .agg((F.max("sum") / F.col("count")).alias("mean"), *quantiles)
         .select(*(F.col("group")[name].alias(name) for name in by), "count", "mean", *fractions)

@@ -82,13 +82,14 @@ def merge_repositories(
     )
     is_new = F.col("created_at").isNull()
     gains_team = F.col("team").isNull() & F.col("found").isNotNull()
+    updated_at = F.when(is_new | gains_team, moment(run_at)).otherwise(F.col("updated_at"))
     return register.join(deploying, "name", "full").select(
         "name",
         F.coalesce("team", "found").alias("team"),
         "product",
         (is_new | F.col("is_active")).alias("is_active"),
         F.coalesce("created_at", moment(run_at)).alias("created_at"),
-        F.when(is_new | gains_team, moment(run_at)).otherwise(F.col("updated_at")).alias("updated_at"),
+        updated_at.alias("updated_at"),
     )
 
 
@@ -115,7 +116,7 @@ def repository_owners(register: DataFrame) -> DataFrame:
 def repository_families(
     deployments: DataFrame, pull_requests: DataFrame, save: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Each repository's ``family`` of forks and mirrors, named after its least member, and its size.
+    """Each repository's ``family`` of forks and mirrors, named by its least member, and its size.
 
     Repositories that deploy or merge the same commit are related, also through others. Each holder
     of a shared commit is tied only to the commit's least holder, never to all the others. ``save``

@@ -18,7 +18,14 @@ from shipgauge.functions.issues import (
 )
 from shipgauge.functions.times import parse_time, span
 from shipgauge.operators.validation import is_valid, violations
-from shipgauge.schemas import DEPLOYMENTS, INCIDENTS, PAGES_OF, PULL_REQUESTS, SIGHTING_ORDER, TableSpec
+from shipgauge.schemas import (
+    DEPLOYMENTS,
+    INCIDENTS,
+    PAGES_OF,
+    PULL_REQUESTS,
+    SIGHTING_ORDER,
+    TableSpec,
+)
 from shipgauge.settings import DEFAULT_SETTINGS, CollectorSettings
 from shipgauge.sources.pages import page_nodes, parse_pages
 
@@ -28,6 +35,7 @@ NO_STATUS = "pending"
 
 TOO_OLD = "too_old"
 NO_MERGE_COMMIT = "no_merge_commit"
+INVALID_NODE = "invalid_node"
 
 
 def _login(member: str) -> Column:
@@ -98,8 +106,8 @@ def page_sightings(
     keep_bad_pages: bool = False,
 ) -> DataFrame:
     """Every node of the good pages as a record of ``table``, unfiltered, with ``seen``."""
-    nodes = page_nodes(parse_pages(pages, table), keep_bad_pages)
-    nodes = nodes.withColumn("seen", F.struct("collected_at", "page_id", "position").cast(SIGHTING_ORDER))
+    seen = F.struct("collected_at", "page_id", "position").cast(SIGHTING_ORDER)
+    nodes = page_nodes(parse_pages(pages, table), keep_bad_pages).withColumn("seen", seen)
     if table == DEPLOYMENTS:
         return normalize_deployments(nodes)
     if table == PULL_REQUESTS:
@@ -140,7 +148,7 @@ def within_lookback(sightings: DataFrame, time: str, hours: int | None) -> DataF
 
 def merged_to_branch(pull_requests: DataFrame, base_branch: str = "main") -> DataFrame:
     """Keep pull requests that have a merge time and exactly this base branch."""
-    return pull_requests.where((F.col("base_branch") == base_branch) & F.col("merged_at").isNotNull())
+    return pull_requests.where(F.col("base_branch") == base_branch).dropna(subset=["merged_at"])
 
 
 def require_merge_sha(pull_requests: DataFrame) -> DataFrame:
@@ -149,7 +157,7 @@ def require_merge_sha(pull_requests: DataFrame) -> DataFrame:
 
 
 def filter_production_incidents(issues: DataFrame) -> DataFrame:
-    """Keep issues whose ``label_names`` say both that it is an incident and that it hit production."""
+    """Keep issues whose ``label_names`` mark them as incidents that hit production."""
     names = F.col("label_names")
     return issues.where(has_label(names, INCIDENT_LABELS) & has_label(names, PRODUCTION_LABELS))
 
@@ -216,14 +224,16 @@ def storable_records(assessed: DataFrame) -> DataFrame:
 
 
 def rejected_polls(assessed: DataFrame) -> DataFrame:
-    """Each poll with a bad page or a kept but invalid node, and the first such ``reason``."""
-    invalid = F.concat(F.lit("invalid_node: "), F.array_join("violations", ", "))
-    reason = F.coalesce("fault", F.when(is_kept() & ~is_valid(), invalid))
+    """Each poll with a bad page or a kept but invalid node, and the first such place.
+
+    The ``reason`` is the page's fault or ``invalid_node``, which comes with its ``violations``.
+    """
+    reason = F.coalesce("fault", F.lit(INVALID_NODE)).alias("reason")
+    place = F.struct("collected_at", "page_id", "position", "organization", reason, "violations")
     return (
-        assessed.withColumn("reason", reason)
-        .where(F.col("reason").isNotNull())
+        assessed.where(F.col("fault").isNotNull() | (is_kept() & ~is_valid()))
         .groupBy("poll_id")
-        .agg(F.min(F.struct("collected_at", "page_id", "position", "organization", "reason")).alias("first"))
+        .agg(F.min(place).alias("first"))
         .select("poll_id", "first.*")
         .drop("position")
     )

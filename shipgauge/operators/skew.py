@@ -88,24 +88,38 @@ def balanced_join(
     right: DataFrame,
     on: Sequence[str],
     spread_by: tuple[Sequence[str], Sequence[str]],
+    how: str = "inner",
     sized_by: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
-    """An inner join in which either side may crowd on a key.
+    """An ``inner`` or ``left`` join in which either side may crowd on a key.
 
     ``spread_by`` and ``sized_by`` are as for :func:`lookup`, for the left and the right side.
     """
-    if fits_broadcast(right) or fits_broadcast(left):
-        return left.join(right, list(on))
+    if how not in ("inner", "left"):
+        raise ValueError(f"a balanced join cannot be a {how!r} join")
+    if fits_broadcast(right) or (how == "inner" and fits_broadcast(left)):
+        return left.join(right, list(on), how)
     _require_same_key_types(left, right, on)
     left_pieces, right_pieces = (_pieces_per_key(side, on) for side in sized_by or (left, right))
     left_by, right_by = spread_by
-    left = left.withColumns(
+    salted_left = left.withColumns(
         {"_left": _own_piece(left_by, left_pieces), "_right": _every_piece(right_pieces)}
     )
-    right = right.withColumns(
+    salted_right = right.withColumns(
         {"_left": _every_piece(left_pieces), "_right": _own_piece(right_by, right_pieces)}
     )
-    return left.join(right, [*on, "_left", "_right"]).drop("_left", "_right")
+    key = [*on, "_left", "_right"]
+    if how == "inner":
+        return salted_left.join(salted_right, key).drop("_left", "_right")
+
+    # A repeated row can miss in one piece and match in another. Whether it has any partner is
+    # therefore asked separately, of the crowded slots alone.
+    is_repeated = right_pieces > 1
+    joined = salted_left.join(salted_right.withColumn("_matched", F.lit(True)), key, "left")
+    settled = joined.where(F.col("_matched") | ~is_repeated).drop("_left", "_right", "_matched")
+    partners = right.where(is_repeated).select(*on).distinct()
+    unmatched = lookup(left.where(is_repeated), partners, on, left_by, "anti", sized_by=left)
+    return settled.unionByName(unmatched, allowMissingColumns=True)
 
 
 def _require_same_key_types(left: DataFrame, right: DataFrame, on: Sequence[str]) -> None:

@@ -17,6 +17,10 @@ from shipgauge.functions.times import time_bucket
 from shipgauge.operators.skew import lookup
 
 
+def _last_value(name: str) -> Column:
+    return F.last(name, ignorenulls=True)
+
+
 def running(
     rows: DataFrame,
     by: Sequence[str],
@@ -35,13 +39,13 @@ def running(
     """
     sums, latest, previous = sums or {}, latest or {}, previous or {}
     summed = sorted(set(sums.values()))
-    carried = sorted({*latest.values(), *previous.values()})
+    carried = {f"_last_{old}": F.col(old) for old in (*latest.values(), *previous.values())}
     direction, final_by = (F.desc, F.min_by) if newest_first else (F.asc, F.max_by)
 
     def final_value(name: str) -> Column:
         return final_by(name, F.when(F.col(name).isNotNull(), F.struct(*order)))
 
-    hourly = rows.withColumn("_hour", time_bucket(order[0], 1))
+    hourly = rows.withColumns({"_hour": time_bucket(order[0], 1), **carried})
     summaries = hourly.groupBy(*by, "_hour").agg(
         *(F.sum(name).alias(name) for name in summed),
         *(final_value(name).alias(name) for name in carried),
@@ -55,7 +59,7 @@ def running(
         *by,
         "_hour",
         *(F.sum(name).over(earlier_hours).alias(name) for name in summed),
-        *(F.last(name, ignorenulls=True).over(earlier_hours).alias(name) for name in carried),
+        *(_last_value(name).over(earlier_hours).alias(name) for name in carried),
         F.lit(True).alias("_start"),
     )
 
@@ -66,14 +70,14 @@ def running(
     before = hour.rowsBetween(Window.unboundedPreceding, -1)
     values = (
         {new: F.sum(old).over(so_far) for new, old in sums.items()}
-        | {new: F.last(old, ignorenulls=True).over(so_far) for new, old in latest.items()}
-        | {new: F.last(old, ignorenulls=True).over(before) for new, old in previous.items()}
+        | {new: _last_value(f"_last_{old}").over(so_far) for new, old in latest.items()}
+        | {new: _last_value(f"_last_{old}").over(before) for new, old in previous.items()}
     )
     return (
         hourly.unionByName(starts, allowMissingColumns=True)
         .withColumns(values)
         .where(F.col("_start").isNull())
-        .drop("_hour", "_start")
+        .drop("_hour", "_start", *carried)
     )
 
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shipgauge.operators.frames import labelled_values
+from shipgauge.operators.frames import labelled_values, side_by_side
 from shipgauge.operators.skew import lookup
 from shipgauge.schemas import TableSpec
 
@@ -47,29 +47,44 @@ def with_violations(records: DataFrame, table: TableSpec) -> DataFrame:
     return records.withColumn("violations", violations(table))
 
 
-def flag_duplicate_keys(checked: DataFrame, key: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+def _shared_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The complete keys that several rows have, with their number of ``_copies``."""
+    counted = rows.dropna(subset=list(key)).groupBy(*key).agg(F.count("*").alias("_copies"))
+    return counted.where(F.col("_copies") > 1)
+
+
+def flag_duplicate_keys(
+    checked: DataFrame, key: Sequence[str], spread_by: Sequence[str]
+) -> DataFrame:
     """Add ``duplicate_key`` to the ``violations`` of every row that shares ``key`` with another."""
-    shared = checked.groupBy(*key).agg(F.count("*").alias("_copies")).where(F.col("_copies") > 1)
     flagged = F.when(F.col("_copies").isNull(), F.col("violations")).otherwise(
         F.sort_array(F.array_append("violations", DUPLICATE_KEY))
     )
-    return lookup(checked, shared, key, spread_by).withColumn("violations", flagged).select(checked.columns)
+    counted = lookup(checked, _shared_keys(checked, key), key, spread_by)
+    return counted.withColumn("violations", flagged).select(checked.columns)
 
 
 def validate_table(rows: DataFrame, table: TableSpec) -> DataFrame:
-    """Add ``violations`` to rows that are meant to be a whole table, so that keys must not repeat."""
+    """Add ``violations`` to rows that are meant to be a whole table, whose keys must not repeat."""
     return flag_duplicate_keys(with_violations(rows, table), table.key, table.columns)
 
 
 def rule_report(rows: DataFrame, table: TableSpec) -> DataFrame:
-    """One row per rule of the table: its ``source``, ``rule``, ``violating_rows`` and ``row_count``."""
-    rules = [*_breaches(table), DUPLICATE_KEY]
-    counts = validate_table(rows, table).agg(
-        F.count("*").alias("row_count"),
-        *(F.count_if(F.array_contains("violations", rule)).alias(rule) for rule in rules),
+    """One row per rule of the table: ``source``, ``rule``, ``violating_rows`` and ``row_count``."""
+    breaches = _breaches(table)
+    counts = [
+        rows.agg(
+            F.count("*").alias("row_count"),
+            *(F.count_if(test).alias(rule) for rule, test in breaches.items()),
+        ),
+        _shared_keys(rows, table.key).agg(F.zeroifnull(F.sum("_copies")).alias(DUPLICATE_KEY)),
+    ]
+    per_rule = {rule: F.col(rule) for rule in (*breaches, DUPLICATE_KEY)}
+    return side_by_side(counts, []).select(
+        F.lit(table.name).alias("source"),
+        labelled_values(per_rule, "rule", "violating_rows"),
+        "row_count",
     )
-    per_rule = labelled_values({rule: F.col(rule) for rule in rules}, "rule", "violating_rows")
-    return counts.select(F.lit(table.name).alias("source"), per_rule, "row_count")
 
 
 def feed_findings(feed: DataFrame, table: TableSpec) -> DataFrame:

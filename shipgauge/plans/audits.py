@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,7 +47,8 @@ def pr_correlation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incident_link_stats(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """How many incidents link to the last day's deployments."""
-    return audits.incident_link_stats(*read_tables(spark, data_dir, DEPLOYMENTS, INCIDENTS), as_of)
+    recent = read_tables(spark, data_dir, DEPLOYMENTS, INCIDENTS, since=as_of - timedelta(days=1))
+    return audits.incident_link_stats(*recent, as_of)
 
 
 def recent_deployments(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
@@ -65,7 +66,9 @@ def recent_incidents(spark: SparkSession, data_dir: str, n: int = 10) -> DataFra
     return audits.recent_incidents(read_table(spark, data_dir, INCIDENTS), n=n)
 
 
-def latest_per_repository(spark: SparkSession, data_dir: str, n: int = NODES_PER_LISTING) -> DataFrame:
+def latest_per_repository(
+    spark: SparkSession, data_dir: str, n: int = NODES_PER_LISTING
+) -> DataFrame:
     """The newest deployments of every repository, as many as one poll can see."""
     deployments = read_table(spark, data_dir, DEPLOYMENTS)
     return audits.latest_per_repository(deployments, "created_at", "deployment_id", n).select(

@@ -24,7 +24,9 @@ def _newest(table: str, times: tuple[str, str], key: str, shown: str) -> str:
     )
 
 
-COLLECTION_PROFILE = " UNION ALL ".join(map(_profile, ("deployments", "pull_requests", "incidents")))
+COLLECTION_PROFILE = " UNION ALL ".join(
+    map(_profile, ("deployments", "pull_requests", "incidents"))
+)
 
 OVERALL_SUMMARY = overall_summary("deployments", "pull_requests", "incidents")
 
@@ -46,7 +48,8 @@ FROM (
     SELECT count(*) AS total_prs,
         count(*) FILTER (merge_commit_sha IN (SELECT commit_sha FROM deployments)) AS linked_prs,
         (SELECT count(*) FROM deployments
-            WHERE commit_sha IN (SELECT merge_commit_sha FROM pull_requests)) AS prs_with_deployments
+            WHERE commit_sha IN (SELECT merge_commit_sha FROM pull_requests))
+            AS prs_with_deployments
     FROM pull_requests
 )
 """

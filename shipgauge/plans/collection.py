@@ -31,10 +31,10 @@ from shipgauge.sources.tables import read_table, read_tables, require_tables
 from shipgauge.sources.warehouse import Warehouse
 
 
-def _deployments(warehouse: Warehouse, data_dir: str) -> DataFrame:
-    """The deployments to check links against: the warehouse's, if it collects any."""
+def _other_deployments(warehouse: Warehouse, data_dir: str) -> DataFrame | None:
+    """The deployments to check links against, if the warehouse collects none itself."""
     if warehouse.has(DEPLOYMENTS):
-        return warehouse.read(DEPLOYMENTS)
+        return None
     return read_table(warehouse.spark, data_dir, DEPLOYMENTS)
 
 
@@ -45,7 +45,7 @@ def collect_deployments(
     settings: CollectorSettings = DEFAULT_SETTINGS,
     run_at: datetime = RUN_AT,
 ) -> DataFrame:
-    """Collect deployments, with the repository register and the daily rollup; return the table."""
+    """Collect deployments, with the repository register and daily rollup, and return the table."""
     pages, teams = read_tables(spark, data_dir, DEPLOYMENT_PAGES, TEAM_RESPONSES)
     warehouse = open_warehouse(spark, data_dir, warehouse_dir, DEPLOYMENTS, REPOSITORIES)
     collectors.collect_deployments(warehouse, pages, teams, run_at, settings)
@@ -59,11 +59,12 @@ def collect_pull_requests(
     settings: CollectorSettings = DEFAULT_SETTINGS,
     run_at: datetime = RUN_AT,
 ) -> DataFrame:
-    """Collect merged pull requests and return the table."""
+    """Collect merged pull requests, check how they match deployments, and return the table."""
     pages = read_table(spark, data_dir, PULL_REQUEST_PAGES)
     warehouse = open_warehouse(spark, data_dir, warehouse_dir, PULL_REQUESTS)
-    deployments = _deployments(warehouse, data_dir)
-    collectors.collect_pull_requests(warehouse, pages, deployments, run_at, settings)
+    deployments = _other_deployments(warehouse, data_dir)
+    collectors.collect_pull_requests(warehouse, pages, run_at, settings)
+    collectors.report_pull_request_links(warehouse, run_at, deployments)
     return warehouse.read(PULL_REQUESTS)
 
 
@@ -74,11 +75,12 @@ def collect_incidents(
     settings: CollectorSettings = DEFAULT_SETTINGS,
     run_at: datetime = RUN_AT,
 ) -> DataFrame:
-    """Collect production incidents and return the table, with its labels as lists."""
+    """Collect production incidents, check their links, and return them with labels as lists."""
     pages = read_table(spark, data_dir, ISSUE_PAGES)
     warehouse = open_warehouse(spark, data_dir, warehouse_dir, INCIDENTS)
-    deployments = _deployments(warehouse, data_dir)
-    collectors.collect_incidents(warehouse, pages, deployments, run_at, settings)
+    deployments = _other_deployments(warehouse, data_dir)
+    collectors.collect_incidents(warehouse, pages, run_at, settings)
+    collectors.report_incident_links(warehouse, run_at, deployments)
     return warehouse.read(INCIDENTS).withColumn("labels", parse_labels("labels"))
 
 
@@ -120,7 +122,7 @@ def backfill_pull_requests(
     base_branch: str = DEFAULT_SETTINGS.base_branch,
     run_at: datetime = RUN_AT,
 ) -> DataFrame:
-    """Recover and refresh pull requests beyond the lookback, and return each with what was done."""
+    """Recover and refresh pull requests beyond the lookback; return each with what was done."""
     settings = CollectorSettings(base_branch=base_branch)
     pages = read_table(spark, data_dir, PULL_REQUEST_PAGES)
     warehouse = open_warehouse(spark, data_dir, warehouse_dir, PULL_REQUESTS)

@@ -6,7 +6,9 @@ from shipgauge.plans import terms_sql as terms
 def _accepted(kept: str, valid: str, pages: str) -> str:
     return f"""(
         SELECT * FROM {kept}
-        WHERE poll_id NOT IN (SELECT poll_id FROM {terms.judged_pages(pages)} WHERE fault IS NOT NULL)
+        WHERE poll_id NOT IN (
+            SELECT poll_id FROM {terms.judged_pages(pages)} WHERE fault IS NOT NULL
+        )
         QUALIFY bool_and({valid}) OVER (PARTITION BY poll_id)
     )"""
 
@@ -17,7 +19,9 @@ _INCIDENTS = _accepted(terms.KEPT_INCIDENTS, terms.VALID_INCIDENT, "issue_pages"
 
 COLLECT_DEPLOYMENTS = terms.first_deployments(terms.after_stored("deployments", _DEPLOYMENTS))
 
-COLLECT_PULL_REQUESTS = terms.latest_pull_requests(terms.after_stored("pull_requests", _PULL_REQUESTS))
+COLLECT_PULL_REQUESTS = terms.latest_pull_requests(
+    terms.after_stored("pull_requests", _PULL_REQUESTS)
+)
 
 COLLECT_INCIDENTS = f"""
 SELECT * REPLACE ({terms.label_list("labels")} AS labels)

@@ -2,16 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shipgauge.operators import dashboard
+from shipgauge.operators.dashboard import DeliveryTables, Slicers
 from shipgauge.plans.inputs import delivery_tables, output_folder
-from shipgauge.schemas import REPOSITORIES
-from shipgauge.sources.tables import publish, read_table
+from shipgauge.schemas import DEPLOYMENTS, INCIDENTS, PULL_REQUESTS, REPOSITORIES
+from shipgauge.sources.tables import read_table, read_tables
+
+# The view that the dashboard opens with: the last quarter of the stored history.
+OPENING_VIEW = Slicers(
+    first_date=date(2023, 11, 1),
+    last_date=date(2024, 1, 30),
+    active_only=True,
+    environments=("production", "staging"),
+    products=("Basket", "Ledger", "Finder"),
+)
 
 
 def scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,6 +27,11 @@ def scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.scorecard(delivery_tables(spark, data_dir))
 
 
+def scorecard_by_organization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The executive page of each organization, where one warehouse serves many."""
+    return dashboard.scorecard_by_organization(delivery_tables(spark, data_dir))
+
+
 def metric_trends(spark: SparkSession, data_dir: str, grain: str = "week") -> DataFrame:
     """Trend lines of the four metrics."""
     return dashboard.metric_trends(delivery_tables(spark, data_dir), grain)
@@ -49,23 +62,15 @@ def refresh_sliced_dashboard(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    first_date: date | None = date(2023, 11, 1),
-    last_date: date | None = date(2024, 1, 30),
-    repositories: Sequence[str] = (),
-    active_only: bool = True,
-    environments: Sequence[str] = ("production", "staging"),
-    products: Sequence[str] = ("Basket", "Ledger", "Finder"),
+    slicers: Slicers = OPENING_VIEW,
 ) -> DataFrame:
     """The four metrics per repository under the slicers, written in place of the last refresh.
 
-    An empty slicer selects everything. ``active_only`` narrows the repositories to those that the
-    register marks as active. The result goes to ``sliced_metrics`` under ``output_dir``.
+    An empty slicer selects everything. The result goes to ``sliced_metrics`` under ``output_dir``.
     """
-    folder = output_folder(spark, output_dir, "dashboard")
-    chosen = repositories
-    if active_only:
-        named = F.col("name").isin(list(repositories)) if repositories else F.lit(True)
-        chosen = read_table(spark, data_dir, REPOSITORIES).where(F.col("is_active") & named)
-    slicers = dashboard.Slicers(first_date, last_date, chosen, environments, products)
-    metrics = dashboard.sliced_metrics(delivery_tables(spark, data_dir), slicers)
-    return publish(metrics, f"{folder}/sliced_metrics")
+    since = slicers.first_date
+    deployments, incidents = read_tables(spark, data_dir, DEPLOYMENTS, INCIDENTS, since=since)
+    tables = DeliveryTables(deployments, read_table(spark, data_dir, PULL_REQUESTS), incidents)
+    register = read_table(spark, data_dir, REPOSITORIES) if slicers.active_only else None
+    metrics = dashboard.sliced_metrics(tables, slicers, register)
+    return output_folder(spark, output_dir, "dashboard").publish("sliced_metrics", metrics)

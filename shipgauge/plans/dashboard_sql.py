@@ -46,18 +46,20 @@ def _tier_below(value: str, *limits: int) -> str:
     return _tier(f"{value} IS NULL", *(f"{value} < {limit}" for limit in limits))
 
 
-SCORECARD = f"""
-SELECT daily_rate,
+_RATED = f"""daily_rate,
     {_tier("n = 0", "n > days", "30 * n >= days", "180 * n >= days")} AS frequency_tier,
     median_lead_hours, {_tier_below("median_lead_hours", 24, 168, 720)} AS lead_tier,
     cfr_percent,
     {_tier("n = 0", "20 * hit <= n", "10 * hit <= n", "20 * hit <= 3 * n")} AS cfr_tier,
-    median_restore_hours, {_tier_below("median_restore_hours", 1, 24, 168)} AS restore_tier
-FROM (
-    SELECT count(has_incident) AS n, sum(has_incident) AS hit, max(day) - min(day) + 1 AS days,
-        {_DAILY_RATE}, {_CFR}, {_LEAD}, {_RESTORE}
-    FROM {_facts()}
-)
+    median_restore_hours, {_tier_below("median_restore_hours", 1, 24, 168)} AS restore_tier"""
+_TO_RATE = f"""count(has_incident) AS n, sum(has_incident) AS hit, max(day) - min(day) + 1 AS days,
+    {_DAILY_RATE}, {_CFR}, {_LEAD}, {_RESTORE}"""
+
+SCORECARD = f"SELECT {_RATED} FROM (SELECT {_TO_RATE} FROM {_facts()})"
+
+SCORECARD_BY_ORGANIZATION = f"""
+SELECT organization, {_RATED}
+FROM (SELECT split_part(home, '/', 1) AS organization, {_TO_RATE} FROM {_facts()} GROUP BY 1)
 """
 
 METRIC_TRENDS = f"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,15 +12,16 @@ from shipgauge.schemas import DEPLOYMENTS, INCIDENTS
 from shipgauge.sources.tables import read_tables
 
 
-def _events(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return read_tables(spark, data_dir, DEPLOYMENTS, INCIDENTS)
+def _events(spark: SparkSession, data_dir: str, since: datetime | None = None) -> list[DataFrame]:
+    return read_tables(spark, data_dir, DEPLOYMENTS, INCIDENTS, since=since)
 
 
 def daily_change_failure_rate(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, days: int = 30
 ) -> DataFrame:
-    """The share of each repository's releases that an incident followed, per day of the last month."""
-    return failure_rates.daily_change_failure_rate(*_events(spark, data_dir), as_of, days)
+    """The share of each repository's recent releases that an incident followed, per day."""
+    recent = _events(spark, data_dir, since=as_of - timedelta(days=days))
+    return failure_rates.daily_change_failure_rate(*recent, as_of, days)
 
 
 def rolling_change_failure_rate(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
@@ -60,7 +61,8 @@ def recent_incident_pairs(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, days: int = 7, n: int = 10
 ) -> DataFrame:
     """The newest links between the last week's deployments and incidents."""
-    return incident_links.recent_incident_pairs(*_events(spark, data_dir), as_of, days, n)
+    recent = _events(spark, data_dir, since=as_of - timedelta(days=days))
+    return incident_links.recent_incident_pairs(*recent, as_of, days, n)
 
 
 def incident_preceding_deployment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,9 +22,12 @@ def deployment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return frequency.deployment_counts(read_table(spark, data_dir, DEPLOYMENTS))
 
 
-def deployment_outcomes(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, days: int = 7) -> DataFrame:
+def deployment_outcomes(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, days: int = 7
+) -> DataFrame:
     """The last week's deployments, successes and failures per repository and environment."""
-    return frequency.deployment_outcomes(read_table(spark, data_dir, DEPLOYMENTS), as_of, days)
+    recent = read_table(spark, data_dir, DEPLOYMENTS, since=as_of - timedelta(days=days))
+    return frequency.deployment_outcomes(recent, as_of, days)
 
 
 def deployment_success_rate(spark: SparkSession, data_dir: str) -> DataFrame:

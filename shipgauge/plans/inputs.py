@@ -6,10 +6,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shipgauge.jobs.storing import import_history
+from shipgauge.jobs.storing import import_history, layout_for
 from shipgauge.operators.dashboard import DeliveryTables
 from shipgauge.schemas import FACT_TABLES, FEED_OF, TableSpec
 from shipgauge.sources.files import new_folder
+from shipgauge.sources.outputs import OutputFolder
 from shipgauge.sources.tables import read_table, read_tables
 from shipgauge.sources.warehouse import Warehouse
 
@@ -23,25 +24,24 @@ def delivery_tables(spark: SparkSession, data_dir: str) -> DeliveryTables:
     return DeliveryTables(*read_tables(spark, data_dir, *FACT_TABLES))
 
 
-def distinct_observations(spark: SparkSession, data_dir: str, table: TableSpec, *columns: str) -> DataFrame:
+def distinct_observations(
+    spark: SparkSession, data_dir: str, table: TableSpec, *columns: str
+) -> DataFrame:
     """Some columns of a table's feed, with each observation once."""
     feed = read_table(spark, data_dir, FEED_OF[table])
     return feed.select("observation_id", "collected_at", *columns).distinct()
 
 
-def output_folder(spark: SparkSession, given: str | None, purpose: str) -> str:
+def output_folder(spark: SparkSession, output_dir: str | None, purpose: str) -> OutputFolder:
     """The folder that the caller named, else a new one under ``spark.checkpoint.dir``."""
-    if given is None:
-        return new_folder(spark, purpose)
-    if not str(given).strip():
-        raise ValueError(f"the {purpose} location is blank")
-    return str(given)
+    return OutputFolder(spark, new_folder(spark, purpose) if output_dir is None else output_dir)
 
 
 def open_warehouse(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None, *history: TableSpec
 ) -> Warehouse:
-    """A warehouse in which the ``history`` tables exist, imported from ``data_dir`` on first use."""
-    warehouse = Warehouse(spark, output_folder(spark, warehouse_dir, "warehouse"))
+    """A warehouse that has the ``history`` tables, imported from ``data_dir`` on first use."""
+    root = new_folder(spark, "warehouse") if warehouse_dir is None else warehouse_dir
+    warehouse = Warehouse(spark, root, layout_for(spark, root, data_dir, history))
     import_history(warehouse, data_dir, history)
     return warehouse

@@ -13,9 +13,18 @@ def _changes(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_tables(spark, data_dir, PULL_REQUESTS, DEPLOYMENTS)
 
 
-def lead_time_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every merged pull request with each deployment of its merge commit."""
-    return lead_times.lead_time_analysis(*_changes(spark, data_dir))
+def lead_time_analysis(
+    spark: SparkSession,
+    data_dir: str,
+    same_repository: bool = False,
+    first_success_only: bool = False,
+) -> DataFrame:
+    """Every merged pull request with each deployment of its merge commit.
+
+    The options leave out deployments in forks, and all but a change's first successful one.
+    """
+    changes = _changes(spark, data_dir)
+    return lead_times.lead_time_analysis(*changes, same_repository, first_success_only)
 
 
 def production_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:

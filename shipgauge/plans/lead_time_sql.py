@@ -64,7 +64,8 @@ QUALIFY position <= 10
 
 LEAD_TIME_HISTOGRAM = f"""
 WITH leads AS (
-    SELECT {LEAD_MINUTES} / 60 AS lead_hours FROM pull_requests p JOIN deployments d ON {SAME_COMMIT}
+    SELECT {LEAD_MINUTES} / 60 AS lead_hours
+    FROM pull_requests p JOIN deployments d ON {SAME_COMMIT}
 )
 SELECT *, (
     SELECT count(*) FROM leads

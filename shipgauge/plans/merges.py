@@ -47,7 +47,7 @@ def validate_feeds(
 ) -> DataFrame:
     """Check polled records against the stored tables' rules, and split the feeds accordingly."""
     observed = {table: read_table(spark, data_dir, feed) for table, feed in FEED_OF.items()}
-    return feeds.validate_feeds(spark, observed, output_folder(spark, output_dir, "feeds"), strict)
+    return feeds.validate_feeds(observed, output_folder(spark, output_dir, "feeds"), strict)
 
 
 def merge_deployments(

@@ -11,6 +11,7 @@ from shipgauge.operators.merges import Policy, collapse_observations
 from shipgauge.operators.validation import is_valid, with_violations
 from shipgauge.plans.inputs import distinct_observations
 from shipgauge.schemas import (
+    DEPLOYMENT_PAGES,
     DEPLOYMENTS,
     INCIDENTS,
     ISSUE_PAGES,
@@ -24,12 +25,30 @@ from shipgauge.sources.pages import parse_pages
 from shipgauge.sources.tables import read_table
 
 
-def _sighted(spark: SparkSession, data_dir: str, table: TableSpec, settings: CollectorSettings) -> DataFrame:
+def _sighted(
+    spark: SparkSession, data_dir: str, table: TableSpec, settings: CollectorSettings
+) -> DataFrame:
     return sightings.page_sightings(read_table(spark, data_dir, PAGES_OF[table]), table, settings)
 
 
 def _records(kept: DataFrame, table: TableSpec, policy: Policy) -> DataFrame:
-    return collapse_observations(with_violations(kept, table).where(is_valid()), table, policy)
+    valid = with_violations(kept, table).where(is_valid())
+    return collapse_observations(valid, table, policy).select(table.columns)
+
+
+def read_deployment_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sighting of a deployment in the good pages, for tracing where a value came from."""
+    return polls.flattened_pages(read_table(spark, data_dir, DEPLOYMENT_PAGES), DEPLOYMENTS)
+
+
+def read_pull_request_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sighting of a pull request in the good pages, for tracing where a value came from."""
+    return polls.flattened_pages(read_table(spark, data_dir, PULL_REQUEST_PAGES), PULL_REQUESTS)
+
+
+def read_issue_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sighting of an issue in the good pages, for tracing where a value came from."""
+    return polls.flattened_pages(read_table(spark, data_dir, ISSUE_PAGES), INCIDENTS)
 
 
 def polled_deployments(
@@ -62,7 +81,7 @@ def polled_incidents(
 
 
 def poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per collector and organization: how often polls failed, why, and the longest wait for data."""
+    """Per collector and organization: how often polls failed, why, and the longest gap."""
     parsed = stack(
         parse_pages(read_table(spark, data_dir, pages), table)
         .drop("listings")
@@ -72,6 +91,25 @@ def poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return polls.poll_health(polls.poll_outcomes(parsed))
 
 
+def rejected_polls(
+    spark: SparkSession, data_dir: str, settings: CollectorSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Each poll that its collector would refuse, with the first page at fault and the reason."""
+    rejected = []
+    for table, pages in PAGES_OF.items():
+        assessed = sightings.assess_pages(read_table(spark, data_dir, pages), table, settings)
+        source = F.lit(pages.name).alias("source")
+        rejected.append(sightings.rejected_polls(assessed).select(source, "*"))
+    return stack(rejected).drop("violations")
+
+
+def deployment_skip_reasons(
+    spark: SparkSession, data_dir: str, settings: CollectorSettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Why deployments are missing: what each of the collector's filters drops per repository."""
+    return polls.deployment_skip_reasons(read_table(spark, data_dir, DEPLOYMENT_PAGES), settings)
+
+
 def pull_request_skip_reasons(
     spark: SparkSession, data_dir: str, settings: CollectorSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
@@ -100,7 +138,8 @@ def deployment_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pull_request_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pull request poll by repository, with the number that lack a merge commit."""
-    observed = distinct_observations(spark, data_dir, PULL_REQUESTS, "repository", "merge_commit_sha")
+    needed = ("repository", "merge_commit_sha")
+    observed = distinct_observations(spark, data_dir, PULL_REQUESTS, *needed)
     return batches.pull_request_summary(observed)
 
 

@@ -1,11 +1,21 @@
 """The queries on raw pages and feeds in DuckDB SQL."""
 
 from shipgauge.plans.terms_sql import (
+    DEPLOYMENT_COLUMNS,
+    INCIDENT_COLUMNS,
+    KEPT_DEPLOYMENTS,
+    KEPT_INCIDENTS,
+    KEPT_PULL_REQUESTS,
+    PULL_REQUEST_COLUMNS,
+    SIGHTED_DEPLOYMENTS,
     SIGHTED_ISSUES,
     SIGHTED_PULL_REQUESTS,
     STORABLE_DEPLOYMENTS,
     STORABLE_INCIDENTS,
     STORABLE_PULL_REQUESTS,
+    VALID_DEPLOYMENT,
+    VALID_INCIDENT,
+    VALID_PULL_REQUEST,
     first_deployments,
     form_answer,
     judged_pages,
@@ -13,6 +23,12 @@ from shipgauge.plans.terms_sql import (
     latest_pull_requests,
 )
 
+READ_DEPLOYMENT_PAGES = f"SELECT page_id, poll_id, {DEPLOYMENT_COLUMNS} FROM {SIGHTED_DEPLOYMENTS}"
+READ_PULL_REQUEST_PAGES = f"""
+SELECT page_id, poll_id, {PULL_REQUEST_COLUMNS} FROM {SIGHTED_PULL_REQUESTS}
+"""
+READ_ISSUE_PAGES = f"SELECT page_id, poll_id, {INCIDENT_COLUMNS} FROM {SIGHTED_ISSUES}"
+
 POLLED_DEPLOYMENTS = first_deployments(STORABLE_DEPLOYMENTS)
 POLLED_PULL_REQUESTS = latest_pull_requests(STORABLE_PULL_REQUESTS)
 POLLED_INCIDENTS = latest_incidents(STORABLE_INCIDENTS)
@@ -48,6 +64,32 @@ SELECT * FROM (
 ) LEFT JOIN waits USING (source, organization)
 """
 
+
+def _rejected(source: str, kept: str, valid: str) -> str:
+    return f"""
+        SELECT '{source}' AS source, poll_id, collected_at, page_id, organization,
+            coalesce(fault, 'invalid_node') AS reason
+        FROM {judged_pages(source)}
+        WHERE fault IS NOT NULL OR page_id IN (SELECT page_id FROM {kept} WHERE NOT {valid})
+        QUALIFY row_number() OVER (PARTITION BY poll_id ORDER BY collected_at, page_id) = 1"""
+
+
+REJECTED_POLLS = " UNION ALL ".join(
+    [
+        _rejected("deployment_pages", KEPT_DEPLOYMENTS, VALID_DEPLOYMENT),
+        _rejected("pull_request_pages", KEPT_PULL_REQUESTS, VALID_PULL_REQUEST),
+        _rejected("issue_pages", KEPT_INCIDENTS, VALID_INCIDENT),
+    ]
+)
+
+DEPLOYMENT_SKIP_REASONS = f"""
+SELECT repository,
+    if(created_at < collected_at - INTERVAL 24 HOUR, 'too_old', 'kept') AS outcome,
+    count(*) AS sightings, count(DISTINCT deployment_id) AS deployments
+FROM {SIGHTED_DEPLOYMENTS}
+GROUP BY ALL
+"""
+
 PULL_REQUEST_SKIP_REASONS = f"""
 SELECT repository,
     CASE WHEN base_branch IS DISTINCT FROM 'main' THEN 'other_branch'

@@ -1,7 +1,7 @@
 """Training the models on earlier records and scoring later ones.
 
-Each job saves its ``model`` under ``output_dir``, which must not hold one yet, and beside it the
-``quality`` reached on the rows that it returns.
+Each job writes its ``model``, the ``scores`` and the ``quality`` reached on them under
+``output_dir``. Given the ``model_dir`` of an earlier run, it scores with that and trains nothing.
 """
 
 from __future__ import annotations
@@ -18,16 +18,17 @@ from shipgauge.operators.incident_links import WINDOW_HOURS
 from shipgauge.plans.inputs import delivery_tables, output_folder
 from shipgauge.schemas import INCIDENTS
 from shipgauge.sources.files import scratch_space
-from shipgauge.sources.tables import publish, read_table
+from shipgauge.sources.outputs import OutputFolder
+from shipgauge.sources.tables import read_table
 
 logger = logging.getLogger(__name__)
 
 SCORE_FROM = datetime(2023, 12, 1)
 
 
-def _report(quality: DataFrame, folder: str) -> None:
-    figures = publish(quality, f"{folder}/quality").first().asDict()
-    logger.info("the model in %s reached %s", folder, figures)
+def _report(quality: DataFrame, output: OutputFolder) -> None:
+    figures = output.publish("quality", quality).first().asDict()
+    logger.info("the scores in %s reached %s", output.root, figures)
 
 
 def deployment_risk_model(
@@ -35,20 +36,26 @@ def deployment_risk_model(
     data_dir: str,
     output_dir: str | None = None,
     score_from: datetime = SCORE_FROM,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """How likely each release from ``score_from`` on was to be followed by an incident.
 
     The model learns only from releases whose outcome was settled by then.
     """
-    folder = output_folder(spark, output_dir, "risk_model")
+    tables = delivery_tables(spark, data_dir)
+    output = output_folder(spark, output_dir, "risk_model")
     with scratch_space(spark) as scratch:
-        features = scratch.save(deployment_risk.release_features(*delivery_tables(spark, data_dir)))
-        model = deployment_risk.train(features, before=score_from - timedelta(hours=WINDOW_HOURS))
-        model.save(f"{folder}/model")
+        features = scratch.save(deployment_risk.release_features(*tables))
+        if model_dir is None:
+            settled = score_from - timedelta(hours=WINDOW_HOURS)
+            model = deployment_risk.train(features, before=settled)
+            model.write().overwrite().save(output.path("model"))
+        else:
+            model = deployment_risk.load(spark, model_dir)
         later = features.where(F.col("created_at") >= moment(score_from))
-        scored = publish(deployment_risk.score(model, later), f"{folder}/scores")
-    _report(deployment_risk.quality(scored), folder)
-    return scored
+        scores = output.publish("scores", deployment_risk.score(model, later))
+    _report(deployment_risk.quality(scores), output)
+    return scores
 
 
 def incident_product_model(
@@ -56,13 +63,16 @@ def incident_product_model(
     data_dir: str,
     output_dir: str | None = None,
     score_from: datetime = SCORE_FROM,
+    model_dir: str | None = None,
 ) -> DataFrame:
     """The likely product of incidents that name none, and of all from ``score_from`` on."""
-    folder = output_folder(spark, output_dir, "product_model")
     incidents = read_table(spark, data_dir, INCIDENTS)
-    incident_product.train(incidents, before=score_from).write.parquet(f"{folder}/model")
-    model = incident_product.load(spark, f"{folder}/model")
+    output = output_folder(spark, output_dir, "product_model")
+    if model_dir is None:
+        model = output.publish("model", incident_product.train(incidents, before=score_from))
+    else:
+        model = incident_product.load(spark, model_dir)
     others = incidents.where(~incident_product.is_example(before=score_from))
-    predictions = publish(incident_product.predict(model, others), f"{folder}/scores")
-    _report(incident_product.quality(predictions), folder)
-    return predictions
+    scores = output.publish("scores", incident_product.predict(model, others))
+    _report(incident_product.quality(scores), output)
+    return scores

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shipgauge.operators import repositories
+from shipgauge.plans.inputs import output_folder
 from shipgauge.schemas import DEPLOYMENTS, PULL_REQUESTS, REPOSITORIES, TEAM_RESPONSES
-from shipgauge.sources.files import Scratch, new_folder
+from shipgauge.sources.files import scratch_space
 from shipgauge.sources.tables import read_table, read_tables
 
 
@@ -27,8 +28,15 @@ def enrich_with_repository(spark: SparkSession, data_dir: str) -> DataFrame:
     return repositories.enrich_with_repository(shown, register, spread_by=DEPLOYMENTS.key)
 
 
-def repository_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of forks and mirrors, whose lead times get mixed because they share commits."""
+def repository_families(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Groups of forks and mirrors, whose lead times get mixed because they share commits.
+
+    Finding them takes several passes, so the result is kept as ``families`` under ``output_dir``.
+    """
     deployments, pull_requests = read_tables(spark, data_dir, DEPLOYMENTS, PULL_REQUESTS)
-    passes = Scratch(spark, new_folder(spark, "families"))
-    return repositories.repository_families(deployments, pull_requests, passes.save)
+    output = output_folder(spark, output_dir, "repositories")
+    with scratch_space(spark) as passes:
+        families = repositories.repository_families(deployments, pull_requests, passes.save)
+        return output.publish("families", families)

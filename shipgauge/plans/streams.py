@@ -6,6 +6,8 @@ Each runs once over all that has landed and returns its table. With ``every``, s
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from shipgauge.schemas import (
     FACT_TABLES,
     FEED_OF,
     INCIDENT_FEED,
+    INCIDENT_LINKS,
     INCIDENTS,
     PAGES_OF,
     PULL_REQUESTS,
@@ -32,23 +35,27 @@ from shipgauge.settings import DEFAULT_SETTINGS, CollectorSettings
 from shipgauge.sources.tables import read_stream, read_table
 from shipgauge.sources.warehouse import Warehouse
 from shipgauge.streaming.ingestion import ingest_feeds, ingest_pages
-from shipgauge.streaming.links import INCIDENT_LINKS, link_incidents, live_incident_links
+from shipgauge.streaming.links import link_incidents, live_incident_links
 from shipgauge.streaming.runner import triggered
 
 
-def _ingest(warehouse: Warehouse, data_dir: str, tables: tuple[TableSpec, ...], every: str | None) -> None:
+def _ingest(warehouse: Warehouse, data_dir: str, every: str | None, *tables: TableSpec) -> None:
     feeds = {table: read_stream(warehouse.spark, data_dir, FEED_OF[table]) for table in tables}
     ingest_feeds(warehouse, feeds, every).awaitTermination()
 
 
-def _upserted(warehouse: Warehouse, data_dir: str, table: TableSpec, every: str | None) -> DataFrame:
-    _ingest(warehouse, data_dir, (table,), every)
+def _upserted(
+    warehouse: Warehouse, data_dir: str, table: TableSpec, every: str | None
+) -> DataFrame:
+    _ingest(warehouse, data_dir, every, table)
     return warehouse.table(table).read().where(F.col("seen").isNotNull()).select(table.columns)
 
 
-def _maintained(warehouse: Warehouse, data_dir: str, table: derived.DerivedTable, every: str | None) -> DataFrame:
+def _maintained(
+    warehouse: Warehouse, data_dir: str, table: derived.DerivedTable, every: str | None
+) -> DataFrame:
     maintain(warehouse, table, utc_now())
-    _ingest(warehouse, data_dir, table.sources, every)
+    _ingest(warehouse, data_dir, every, *table.sources)
     return warehouse.read(table.spec)
 
 
@@ -73,12 +80,12 @@ def stream_all_pages(
     settings: CollectorSettings = DEFAULT_SETTINGS,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep all five tables current from the three kinds of pages, then summarize what is stored."""
+    """Keep all five tables current from the three kinds of pages, and summarize what is stored."""
     warehouse = open_warehouse(spark, data_dir, warehouse_dir, *FACT_TABLES, REPOSITORIES)
     maintain(warehouse, derived.DAILY_METRICS, utc_now())
     pages = {table: read_stream(spark, data_dir, spec) for table, spec in PAGES_OF.items()}
-    query = ingest_pages(warehouse, pages, settings, every, lambda: read_table(spark, data_dir, TEAM_RESPONSES))
-    query.awaitTermination()
+    team_responses = partial(read_table, spark, data_dir, TEAM_RESPONSES)
+    ingest_pages(warehouse, pages, settings, every, team_responses).awaitTermination()
     return overall_summary(*map(warehouse.read, FACT_TABLES))
 
 
@@ -139,7 +146,7 @@ def stream_incident_alerts(
     max_delay: str = "7 days",
     every: str | None = None,
 ) -> DataFrame:
-    """Emit deployment-incident pairs straight from a stream-stream join, waiting ``max_delay`` at most."""
+    """Emit deployment-incident pairs from a stream-stream join that waits ``max_delay`` at most."""
     folder = output_folder(spark, output_dir, "alerts")
     feeds = (read_stream(spark, data_dir, spec) for spec in (DEPLOYMENT_FEED, INCIDENT_FEED))
     writer = triggered(live_incident_links(*feeds, max_delay).writeStream.format("parquet"), every)

@@ -22,9 +22,10 @@ def minutes(start: str, end: str) -> str:
 
 
 def two_decimals(numerator: str, denominator: str, precision: int) -> str:
-    """A quotient with halves away from zero, in integers because DuckDB divides in floating point."""
+    """A quotient with halves away from zero, in integers because DuckDB divides in doubles."""
     hundredths = f"(200 * abs({numerator}) + ({denominator})) // (2 * nullif({denominator}, 0))"
-    return f"CAST(CAST(sign({numerator}) * ({hundredths}) AS BIGINT) * 0.01 AS DECIMAL({precision}, 2))"
+    signed = f"CAST(sign({numerator}) * ({hundredths}) AS BIGINT)"
+    return f"CAST({signed} * 0.01 AS DECIMAL({precision}, 2))"
 
 
 LEAD_MINUTES = minutes("coalesce(p.first_commit_date, p.created_at)", "d.created_at")
@@ -34,7 +35,8 @@ MINUTES_AFTER = minutes("d.created_at", "i.created_at")
 
 def flagged(deployments: str = "deployments", incidents: str = "incidents") -> str:
     return f"""(
-        SELECT d.*, CAST(EXISTS (SELECT 1 FROM {incidents} i WHERE {LINKED}) AS INTEGER) AS has_incident
+        SELECT d.*,
+            CAST(EXISTS (SELECT 1 FROM {incidents} i WHERE {LINKED}) AS INTEGER) AS has_incident
         FROM {deployments} d
     )"""
 
@@ -72,7 +74,8 @@ def overall_summary(deployments: str, pull_requests: str, incidents: str) -> str
 
 def label_list(text: str) -> str:
     return f"""CASE WHEN json_valid({text}) THEN CASE
-        WHEN json_type({text}) = 'ARRAY' AND list_has_all(['VARCHAR', 'NULL'], json_type({text}, '$[*]'))
+        WHEN json_type({text}) = 'ARRAY'
+            AND list_has_all(['VARCHAR', 'NULL'], json_type({text}, '$[*]'))
         THEN json_extract_string({text}, '$[*]') END END"""
 
 
@@ -99,7 +102,8 @@ VALID_INCIDENT = """coalesce(issue_number IS NOT NULL AND length(repository) <=
 
 
 def _observed(feed: str, valid: str) -> str:
-    return f"(SELECT *, [epoch_us(collected_at), observation_id] AS place FROM {feed} WHERE {valid})"
+    place = "[epoch_us(collected_at), observation_id]"
+    return f"(SELECT *, {place} AS place FROM {feed} WHERE {valid})"
 
 
 OBSERVED_DEPLOYMENTS = _observed("deployment_feed", VALID_DEPLOYMENT)
@@ -123,7 +127,8 @@ def _latest(versions: str, columns: str, key: str) -> str:
     return f"""(
         SELECT {columns} FROM (
             SELECT * REPLACE (
-                first_value(created_at) OVER (PARTITION BY {key} ORDER BY place NULLS FIRST) AS created_at
+                first_value(created_at) OVER (PARTITION BY {key} ORDER BY place NULLS FIRST)
+                    AS created_at
             )
             FROM {versions}
             QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY place DESC NULLS LAST) = 1
@@ -181,7 +186,7 @@ def listings(pages: str, child: str) -> str:
 
 def _nodes(pages: str, child: str) -> str:
     return f"""(
-        SELECT poll_id, collected_at, repository, unnest(nodes) AS node,
+        SELECT page_id, poll_id, collected_at, repository, unnest(nodes) AS node,
             [epoch_us(collected_at), page_id, listing_index, generate_subscripts(nodes, 1)] AS place
         FROM {listings(pages, child)}
     )"""
@@ -203,7 +208,8 @@ SIGHTED_DEPLOYMENTS = f"""(
         node ->> '$.commit.oid' AS commit_sha,
         {_time("createdAt")} AS created_at,
         coalesce(node ->> '$.creator.login', 'unknown') AS creator,
-        if((node ->> '$.latestStatus') IS NULL, 'pending', node ->> '$.latestStatus.state') AS status,
+        if((node ->> '$.latestStatus') IS NULL, 'pending', node ->> '$.latestStatus.state')
+            AS status,
         {_time("latestStatus.createdAt")} AS status_updated_at
     FROM {_nodes("deployment_pages", "deployments")}
 )"""

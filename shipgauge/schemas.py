@@ -186,6 +186,21 @@ LEAD_TIMES = TableSpec(
     dated_by="deployed_at",
 )
 
+INCIDENT_LINKS = TableSpec(
+    "incident_links",
+    (
+        _text("deployment_id", required=True),
+        _text("repository", required=True),
+        _time("deployment_time", required=True),
+        _number("issue_number"),
+        _time("incident_time", required=True),
+        _number("minutes_after_deployment"),
+    ),
+    key=("deployment_id", "repository", "deployment_time", "issue_number", "incident_time"),
+    dated_by="deployment_time",
+    fixed_date=True,
+)
+
 
 # Feeds hold one flat row for each time a poll saw a record.
 

@@ -10,13 +10,17 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A stream repeats a few hundred generated classes in every batch; the default keeps 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """Get or create a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("shipgauge").config(map=_SETTINGS | dict(settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()

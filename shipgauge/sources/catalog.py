@@ -90,8 +90,8 @@ def _register_table(warehouse: Warehouse, database: str, spec: TableSpec) -> Non
     spark, table = warehouse.spark, warehouse.table(spec)
     name, location = f"`{database}`.{spec.name}", files.qualified(spark, table.path)
     if spark.catalog.tableExists(name):
-        described = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()
-        if described is None or files.qualified(spark, described["data_type"]) != location:
+        found = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()
+        if found is None or files.qualified(spark, found["data_type"]) != location:
             raise ValueError(f"{name} exists already and is not this warehouse's table")
     else:
         quoted = location.replace("'", r"\'")

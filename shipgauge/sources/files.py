@@ -25,13 +25,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def has_child(spark: SparkSession, folder: str, pattern: str) -> bool:
+def has_child(spark: SparkSession, folder: str, pattern: str = "*") -> bool:
     """Whether ``folder`` exists and holds an entry whose name matches a glob ``pattern``."""
     system, location = _locate(spark, folder)
     matches = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
     return system.exists(location) and len(system.listStatus(location, matches)) > 0
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of ``path``, with its scheme."""
     system, location = _locate(spark, path)
@@ -50,7 +55,7 @@ def read_note(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def write_note(spark: SparkSession, path: str, text: str) -> None:
+def write_note(spark: SparkSession, path: str, text: str = "") -> None:
     system, location = _locate(spark, path)
     stream = system.create(location, True)
     try:
@@ -98,9 +103,16 @@ class Scratch:
 
 
 @contextmanager
-def scratch_space(spark: SparkSession, parent: str | None = None) -> Iterator[Scratch]:
-    """A new scratch folder that is removed when the block succeeds and kept when it fails."""
+def scratch_space(
+    spark: SparkSession, parent: str | None = None, keep_on_failure: bool = False
+) -> Iterator[Scratch]:
+    """A new scratch folder that is removed when the block ends."""
     path = new_folder(spark, "scratch", parent)
-    yield Scratch(spark, path)
     system, location = _locate(spark, path)
-    system.delete(location, True)
+    keep = keep_on_failure
+    try:
+        yield Scratch(spark, path)
+        keep = False
+    finally:
+        if not keep:
+            system.delete(location, True)

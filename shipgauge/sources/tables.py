@@ -1,14 +1,20 @@
-"""Reading and writing plain tables. A data folder holds each as ``<name>.parquet``, a file or a folder."""
+"""Reading tables. A data folder holds each as ``<name>.parquet``, a file or a folder."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shipgauge.functions.times import as_utc
 from shipgauge.schemas import TableSpec
 from shipgauge.sources import files
 
+# For each grain of a warehouse, the column that partitions its tables.
+PARTITION_COLUMNS = {"month": "period_month", "day": "period_day"}
+
 
 class SchemaError(ValueError):
     """A table lacks a declared column or stores it with another type."""
@@ -18,22 +24,42 @@ def table_path(data_dir: str, spec: TableSpec) -> str:
     return f"{data_dir}/{spec.name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    """A table with its declared schema; nothing is inferred."""
-    return spark.read.schema(spec.ddl).parquet(table_path(data_dir, spec)).select(spec.columns)
+def partition_of(when: date, grain: str) -> date:
+    """The first day of the partition that holds a date or time."""
+    day = as_utc(when).date() if isinstance(when, datetime) else when
+    return day.replace(day=1) if grain == "month" else day
+
+
+def read_table(
+    spark: SparkSession, data_dir: str, spec: TableSpec, since: date | None = None
+) -> DataFrame:
+    """A table with its declared schema; nothing is inferred.
 
+    ``since`` says that the caller needs no row dated earlier. A warehouse's older partitions then
+    stay closed, but the caller must still filter the rows.
+    """
+    rows = spark.read.schema(spec.ddl).parquet(table_path(data_dir, spec))
+    for grain, column in PARTITION_COLUMNS.items():
+        if since and column in rows.columns:
+            rows = rows.where(F.col(column) >= partition_of(since, grain).isoformat())
+    return rows.select(spec.columns)
 
-def read_tables(spark: SparkSession, data_dir: str, *specs: TableSpec) -> list[DataFrame]:
-    return [read_table(spark, data_dir, spec) for spec in specs]
+
+def read_tables(
+    spark: SparkSession, data_dir: str, *specs: TableSpec, since: date | None = None
+) -> list[DataFrame]:
+    return [read_table(spark, data_dir, spec, since) for spec in specs]
 
 
 def read_stream(
-    spark: SparkSession, data_dir: str, spec: TableSpec, max_files_per_batch: int | None = None
+    spark: SparkSession, data_dir: str, spec: TableSpec, files_per_batch: int | None = None
 ) -> DataFrame:
     """A table as a stream that picks up files as they land."""
-    reader = spark.readStream.schema(spec.ddl)
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    require_tables(spark, data_dir, [spec])
+    # By default Spark would ignore a file that lands with a modification time over a week old.
+    reader = spark.readStream.schema(spec.ddl).option("maxFileAge", "36500d")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # The file source accepts a single file only when it is named by a pattern.
     return reader.parquet(f"{data_dir}/{{{spec.name}.parquet}}").select(spec.columns)
 
@@ -46,7 +72,7 @@ def require_tables(spark: SparkSession, data_dir: str, specs: Iterable[TableSpec
 
 
 def check_schema(spark: SparkSession, data_dir: str, spec: TableSpec) -> None:
-    """Fail on a missing or mistyped column. A declared schema alone reads a missing one as null."""
+    """Fail on a missing or mistyped column, which a declared schema alone would not notice."""
     stored = dict(spark.read.parquet(table_path(data_dir, spec)).dtypes)
     problems = [
         f"{field.name} should be {field.type} but is {stored.get(field.name, 'missing')}"
@@ -55,9 +81,3 @@ def check_schema(spark: SparkSession, data_dir: str, spec: TableSpec) -> None:
     ]
     if problems:
         raise SchemaError(f"{spec.name}: {'; '.join(problems)}")
-
-
-def publish(rows: DataFrame, path: str) -> DataFrame:
-    """Write ``rows`` in place of whatever an earlier run left at ``path``, and read them back."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)

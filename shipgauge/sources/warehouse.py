@@ -1,55 +1,84 @@
 """The warehouse: plain Parquet folders, partitioned by date, that any tool can read.
 
 New rows are appended. Changing or removing a row rewrites only the partitions concerned, through
-Spark's dynamic partition overwrite. A warehouse has one writer at a time. Its layout is that of a
-data folder, so every report can be pointed at it.
+Spark's dynamic partition overwrite. A warehouse has one writer at a time. It is also a data folder,
+so every report can be pointed at it.
 """
 
 from __future__ import annotations
 
 import json
+import posixpath
 import secrets
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from shipgauge.functions.times import day_of, period_of
+from shipgauge.functions.times import day_of, days_around, period_of
 from shipgauge.schemas import FACT_TABLES, PROVENANCE, TableSpec
 from shipgauge.sources import files
 from shipgauge.sources.files import Scratch, scratch_space
-from shipgauge.sources.tables import table_path
+from shipgauge.sources.outputs import OutputFolder
+from shipgauge.sources.tables import PARTITION_COLUMNS, partition_of, read_table, table_path
 
-_GRAINS = ("month", "day")
-
-
-def _among_dates(column: Column, dates: Collection[date]) -> Column:
-    return column.isin([day.isoformat() for day in dates]) if dates else F.lit(False)
+# From this size on, a year of history fills a file of a useful size per day.
+_DAILY_GRAIN_BYTES = 16 * 2**30
 
 
 @dataclass(frozen=True)
-class Warehouse:
-    """A folder of tables. New ones are partitioned by ``grain``: ``month``, or ``day`` if large."""
+class Layout:
+    """How a warehouse's tables are partitioned and searched.
+
+    ``grain`` is ``month`` or ``day``. A record's date can shift between sightings, so a merge looks
+    for its key on every date, which reads the table's key columns in full. If the source never
+    shifts a date by more than ``max_drift_days``, stating that lets a merge read only those days.
+    """
 
-    spark: SparkSession
-    root: str
     grain: str = "month"
+    max_drift_days: int | None = None
 
     def __post_init__(self) -> None:
-        if not str(self.root).strip():
-            raise ValueError("a warehouse needs a location")
-        if self.grain not in _GRAINS:
-            raise ValueError(f"the grain must be one of {_GRAINS}, not {self.grain!r}")
+        if self.grain not in PARTITION_COLUMNS:
+            raise ValueError(f"the grain must be month or day, not {self.grain!r}")
+        if self.max_drift_days is not None and self.max_drift_days < 0:
+            raise ValueError(f"max_drift_days must not be negative: {self.max_drift_days}")
+
+    @classmethod
+    def for_history(cls, size_in_bytes: int) -> Layout:
+        """Months keep a small history in few files; days keep a large one's rewrites small."""
+        return cls("day" if size_in_bytes >= _DAILY_GRAIN_BYTES else "month")
+
+
+def stored_layout(spark: SparkSession, root: str) -> Layout | None:
+    """The layout of the warehouse at ``root``, if there is one."""
+    note = files.read_note(spark, f"{root}/_layout")
+    return Layout(**json.loads(note)) if note else None
+
+
+class Warehouse(OutputFolder):
+    """A folder of tables and run reports. It is created on first use and remembers its layout."""
+
+    def __init__(self, spark: SparkSession, root: str, layout: Layout | None = None) -> None:
+        super().__init__(spark, root)
+        stored = stored_layout(spark, self.root)
+        self.layout = layout or stored or Layout()
+        if stored and stored.grain != self.layout.grain:
+            raise ValueError(f"{self.root!r} is already partitioned by {stored.grain}")
+        if stored != self.layout:
+            files.write_note(spark, self.path("_layout"), json.dumps(asdict(self.layout)))
 
     def has(self, spec: TableSpec) -> bool:
+        """Whether the table has been created, even without rows."""
         return Table(self, spec).is_created()
 
-    def read(self, spec: TableSpec) -> DataFrame:
-        """A table's rows; none if it has not been written yet."""
-        return Table(self, spec).read()
+    def read(self, spec: TableSpec, since: date | None = None) -> DataFrame:
+        """A table's rows; none if it has not been created. ``since`` is as for ``read_table``."""
+        if self.has(spec):
+            return read_table(self.spark, self.root, spec, since)
+        return Table(self, spec).no_rows()
 
     def table(self, spec: TableSpec) -> Table:
         """Open a table for writing, first finishing any rewrite that a stopped run began."""
@@ -57,112 +86,101 @@ class Warehouse:
         table.finish_rewrite()
         return table
 
-    def report_path(self, job: str, run: str | None = None) -> str:
-        """Where a job keeps its reports, or the report of one run."""
-        return f"{self.root}/reports/{job}" + (f"/run={run}" if run else "")
-
     @property
     def database(self) -> str:
         """The SQL database that the tables were registered in; empty if there is none."""
-        return files.read_note(self.spark, f"{self.root}/_database")
+        return files.read_note(self.spark, self.path("_database"))
 
     def remember_database(self, name: str) -> None:
-        files.write_note(self.spark, f"{self.root}/_database", name)
+        files.write_note(self.spark, self.path("_database"), name)
 
 
-@dataclass(frozen=True)
 class Table:
     """One table of a warehouse."""
 
-    warehouse: Warehouse
-    spec: TableSpec
-
-    @property
-    def spark(self) -> SparkSession:
-        return self.warehouse.spark
-
-    @property
-    def path(self) -> str:
-        return table_path(self.warehouse.root, self.spec)
-
-    @cached_property
-    def grain(self) -> str:
-        """The grain that the table already has, else the warehouse's."""
-        stored = (g for g in _GRAINS if files.has_child(self.spark, self.path, f"period_{g}=*"))
-        return next(stored, self.warehouse.grain)
+    def __init__(self, warehouse: Warehouse, spec: TableSpec) -> None:
+        self.warehouse, self.spark, self.spec = warehouse, warehouse.spark, spec
+        self.path = table_path(warehouse.root, spec)
+        self.partition_column = PARTITION_COLUMNS[warehouse.layout.grain]
+        self._key = list(spec.key)
 
-    @property
-    def partition_column(self) -> str:
-        return f"period_{self.grain}"
+    # Reading.
 
     def is_created(self) -> bool:
         """Whether a first write has completed, even one without rows."""
-        return files.exists(self.spark, f"{self.path}/_SUCCESS")
+        return files.exists(self.spark, f"{self.path}/_created")
+
+    def has_partitions(self) -> bool:
+        return files.has_child(self.spark, self.path, f"{self.partition_column}=*")
+
+    def no_rows(self) -> DataFrame:
+        nulls = (f"CAST(NULL AS {field.type}) AS `{field.name}`" for field in self.spec.fields)
+        return self.spark.range(1).selectExpr(*nulls).limit(0)
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
-        """All rows, or those dated on ``days``, for which only their partitions are opened."""
-        if not files.exists(self.spark, self.path):
-            nulls = (F.lit(None).cast(field.type).alias(field.name) for field in self.spec.fields)
-            return self.spark.range(1).select(*nulls).limit(0)
-        rows = self._scan(self.path)
+        """All rows, or those dated on ``days``, for which only their partitions are listed."""
         if days is not None:
-            rows = rows.where(self._in_partitions_of(days) & self.is_dated(days))
-        return rows.select(self.spec.columns)
+            return self._read_partitions(self._partitions_of(days)).where(self.is_dated(days))
+        if self.has_partitions():
+            return read_table(self.spark, self.warehouse.root, self.spec)
+        return self.no_rows()
 
     def is_dated(self, days: Collection[date]) -> Column:
-        return _among_dates(day_of(self.spec.dated_by), days)
+        dates = [day.isoformat() for day in days]
+        return day_of(self.spec.dated_by).isin(dates) if dates else F.lit(False)
 
     def days_of(self, rows: DataFrame) -> list[date]:
         """The distinct dates of ``rows``. The calendar bounds their number."""
         return rows.agg(F.collect_set(day_of(self.spec.dated_by))).first()[0]
 
     def matching(self, rows: DataFrame) -> DataFrame:
-        """The stored rows that have the key of any of ``rows``.
+        """The stored rows that have the key of any of ``rows``, whose keys are distinct.
 
-        Where a record's date can shift between sightings, its partition is found first, by a scan
-        of nothing but keys and dates.
+        Keys and dates are searched first, so other columns are read only where there is a match.
         """
-        if not files.exists(self.spark, self.path):
-            return self.read()
-        key = list(self.spec.key)
-        keys = rows.select(key).distinct()
-        dated = rows if self.spec.fixed_date else self.read().join(keys, key, "semi")
-        return self.read(self.days_of(dated)).join(keys, key, "semi")
+        days = self.days_of(self._search(rows)) if self.has_partitions() else []
+        return self.read(days).join(rows, self._key, "semi")
 
     def missing(self, rows: DataFrame) -> DataFrame:
-        """Those of ``rows`` whose key is not stored."""
-        return rows.join(self.matching(rows), list(self.spec.key), "anti")
+        """Those of ``rows``, whose keys are distinct, that are not stored."""
+        return rows.join(self._search(rows), self._key, "anti") if self.has_partitions() else rows
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows whose keys are distinct and known to be new."""
-        # Under the default attempt number, this commit would adopt the files of a killed one.
-        attempt = 1 + secrets.randbelow(2**31 - 1)
-        writer = self._partitioned(rows).option("mapreduce.job.application.attempt.id", attempt)
-        writer.mode("append").parquet(self.path)
-        self._refresh_catalog()
+    def _search(self, rows: DataFrame) -> DataFrame:
+        """A semi-join, in which Spark can broadcast a small batch and leave the table in place."""
+        drift = 0 if self.spec.fixed_date else self.warehouse.layout.max_drift_days
+        days = None if drift is None else days_around(self.days_of(rows), drift, drift)
+        return self.read(days).join(rows, self._key, "semi")
 
-    def insert_missing(self, rows: DataFrame) -> None:
-        """Append those of ``rows``, which have distinct keys, that are not stored yet."""
-        self.append(self.missing(rows))
+    def _partitions_of(self, days: Collection[date]) -> list[str]:
+        """The names of the partition folders that hold ``days``."""
+        periods = {partition_of(day, self.warehouse.layout.grain) for day in days}
+        return [f"{self.partition_column}={period}" for period in sorted(periods)]
+
+    def _present(self, partitions: Sequence[str]) -> list[str]:
+        return [name for name in partitions if files.exists(self.spark, f"{self.path}/{name}")]
+
+    def _read_partitions(self, partitions: Sequence[str]) -> DataFrame:
+        paths = [f"{self.path}/{name}" for name in self._present(partitions)]
+        return self.spark.read.schema(self.spec.ddl).parquet(*paths) if paths else self.no_rows()
+
+    # Staging changes.
 
     def stage(self, versions: DataFrame, scratch: Scratch) -> Changes:
         """Fix a set of changes, given per key as a ``row`` and the ``previous`` one, or null."""
-        versions = scratch.save(versions.select("row", "previous"))
-        row, previous = F.col("row"), F.col("previous")
+        row, previous, change = F.col("row"), F.col("previous"), F.col("change")
+        kinds = {"inserted": previous.isNull(), "removed": row.isNull(), "updated": row != previous}
+        kind = F.coalesce(*(F.when(applies, name) for name, applies in kinds.items()))
+        versions = scratch.save(versions.select(row, previous, kind.alias("change")))
         days = (F.collect_set(day_of(version[self.spec.dated_by])) for version in (row, previous))
-        found = versions.where(~row.eqNullSafe(previous)).agg(
-            F.count_if(previous.isNull()).alias("inserted"),
-            F.count_if(previous.isNotNull() & row.isNotNull()).alias("updated"),
-            F.count_if(row.isNull()).alias("removed"),
+        found = versions.where(change.isNotNull()).agg(
+            *(F.count_if(change == name).alias(name) for name in kinds),
             F.array_union(*days).alias("days"),
         )
         return Changes(self, versions, **found.first().asDict())
 
-    def unchanged(self) -> Changes:
-        """The empty set of changes."""
-        row = F.struct(*self.spec.columns)
-        versions = self.read().limit(0).select(row.alias("row"), row.alias("previous"))
-        return Changes(self, versions, inserted=0, updated=0, removed=0, days=())
+    def stage_insertion(self, rows: DataFrame, scratch: Scratch) -> Changes:
+        """The changes that add ``rows``, whose keys are distinct and known to be new."""
+        return self.stage(self._as_new(rows), scratch)
 
     def stage_replacement(
         self, old: DataFrame, new: DataFrame, scratch: Scratch, ignoring: Sequence[str] = ()
@@ -171,74 +189,98 @@ class Table:
 
         A row that would differ only in the columns of ``ignoring`` stays as it is.
         """
-        key, columns = list(self.spec.key), self.spec.columns
-        versions = new.select(*key, F.struct(*columns).alias("row")).join(
-            old.select(*key, F.struct(*columns).alias("previous")), key, "full"
+        key, whole = self._key, F.struct(*self.spec.columns)
+        versions = new.select(*key, whole.alias("row")).join(
+            old.select(*key, whole.alias("previous")), key, "full"
         )
         row, previous = F.col("row"), F.col("previous")
         if ignoring:
             row, previous = row.dropFields(*ignoring), previous.dropFields(*ignoring)
         return self.stage(versions.where(~row.eqNullSafe(previous)), scratch)
 
+    def unchanged(self) -> Changes:
+        """The empty set of changes."""
+        return Changes(self, self._as_new(self.no_rows()))
+
+    def _as_new(self, rows: DataFrame) -> DataFrame:
+        return rows.select(
+            F.struct(*self.spec.columns).alias("row"),
+            F.lit(None).cast(f"struct<{self.spec.ddl}>").alias("previous"),
+            F.lit("inserted").alias("change"),
+        )
+
+    # Writing.
+
+    def create(self) -> None:
+        """Mark the table as created, with the rows that it has."""
+        if not self.is_created():
+            files.write_note(self.spark, f"{self.path}/_created")
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows whose keys are distinct and known to be new."""
+        # Under the default attempt number, this commit would adopt the files of a killed one.
+        attempt = 1 + secrets.randbelow(2**31 - 1)
+        writer = self._partitioned(rows).option("mapreduce.job.application.attempt.id", attempt)
+        writer.mode("append").parquet(self.path)
+        self.create()
+        self._refresh_catalog()
+
+    def insert_missing(self, rows: DataFrame) -> None:
+        """Append those of ``rows``, whose keys are distinct, that are not stored yet."""
+        self.append(self.missing(rows))
+
     def apply(self, changes: Changes) -> None:
-        """Write staged changes. If computing or copying the rows fails, the table stays as it was."""
+        """Write staged changes. If computing the new rows fails, the table stays as it was."""
         if changes.updated or changes.removed:
-            touched = self._scan(self.path).where(self._in_partitions_of(changes.days))
-            kept = touched.join(changes.old_rows, list(self.spec.key), "anti")
-            rows = kept.select(self.spec.columns).unionByName(changes.new_rows)
-            self._rewrite(self._periods(changes.days), rows)
+            partitions = self._partitions_of(changes.days)
+            kept = self._read_partitions(partitions).join(changes.old_rows, self._key, "anti")
+            self._rewrite(partitions, kept.unionByName(changes.new_rows))
         elif changes.inserted:
             self.append(changes.new_rows)
+        self.create()
+
+    def compact(self, days: Collection[date]) -> None:
+        """Write the partitions that hold ``days`` anew, in files of a useful size."""
+        if partitions := self._present(self._partitions_of(days)):
+            self._rewrite(partitions, self._read_partitions(partitions))
 
     def finish_rewrite(self) -> None:
         """Copy the partitions that a pending rewrite has prepared over the table's own."""
-        note = files.read_note(self.spark, self._pending_note)
+        note = files.read_note(self.spark, f"{self.path}/_pending")
         if not note:
             return
         pending, column = json.loads(note), self.partition_column
-        prepared = self._scan(pending["path"])
-        writer = prepared.write.partitionBy(column).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path)
-        for period in pending["periods"]:
+        prepared = self.warehouse.path(f"staging/{pending['folder']}")
+        reader = self.spark.read.schema(f"{self.spec.ddl}, {column} date")
+        writer = reader.parquet(prepared).write.partitionBy(column)
+        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
+        for partition in pending["partitions"]:
             # Dynamic overwrite would leave a partition alone that has lost all its rows.
-            if not files.exists(self.spark, f"{pending['path']}/{column}={period}"):
-                nothing = prepared.drop(column).limit(0)
-                nothing.write.mode("overwrite").parquet(f"{self.path}/{column}={period}")
+            if not files.exists(self.spark, f"{prepared}/{partition}"):
+                self.no_rows().write.mode("overwrite").parquet(f"{self.path}/{partition}")
         self._refresh_catalog()
-        files.write_note(self.spark, self._pending_note, "")
-
-    @property
-    def _pending_note(self) -> str:
-        return f"{self.path}/_pending"
-
-    def _periods(self, days: Collection[date]) -> set[date]:
-        return {day if self.grain == "day" else day.replace(day=1) for day in days}
-
-    def _in_partitions_of(self, days: Collection[date]) -> Column:
-        return _among_dates(F.col(self.partition_column), self._periods(days))
-
-    def _scan(self, path: str) -> DataFrame:
-        schema = f"{self.spec.ddl}, {self.partition_column} date"
-        return self.spark.read.schema(schema).parquet(path)
+        files.write_note(self.spark, f"{self.path}/_pending")
 
-    def _partitioned(self, rows: DataFrame) -> DataFrameWriter:
-        """A writer whose tasks split a large partition between them and share small ones."""
-        period = period_of(self.spec.dated_by, self.grain).alias(self.partition_column)
-        balanced = rows.select(*self.spec.columns, period).hint("rebalance", self.partition_column)
-        return balanced.write.partitionBy(self.partition_column)
-
-    def _rewrite(self, periods: Collection[date], rows: DataFrame) -> None:
+    def _rewrite(self, partitions: Sequence[str], rows: DataFrame) -> None:
         """Replace whole partitions.
 
         Spark swaps partitions one by one, so a stop in between could lose rows. The new partitions
         are therefore written aside and noted first, and the next writer can complete the swap.
         """
-        with scratch_space(self.spark, f"{self.warehouse.root}/staging") as prepared:
+        staging = self.warehouse.path("staging")
+        with scratch_space(self.spark, staging, keep_on_failure=True) as prepared:
             self._partitioned(rows).parquet(prepared.path)
-            pending = {"path": prepared.path, "periods": sorted(map(str, periods))}
-            files.write_note(self.spark, self._pending_note, json.dumps(pending))
+            pending = {"folder": posixpath.basename(prepared.path), "partitions": partitions}
+            files.write_note(self.spark, f"{self.path}/_pending", json.dumps(pending))
             self.finish_rewrite()
 
+    def _partitioned(self, rows: DataFrame) -> DataFrameWriter:
+        """A writer whose tasks split a large partition between them and share small ones."""
+        column = self.partition_column
+        period = period_of(self.spec.dated_by, self.warehouse.layout.grain).alias(column)
+        balanced = rows.select(*self.spec.columns, period).hint("rebalance", column)
+        return balanced.write.partitionBy(column)
+
     def _refresh_catalog(self) -> None:
         """Show new files to SQL users, if the table has been registered for them."""
         database = self.warehouse.database
@@ -248,14 +290,17 @@ class Table:
 
 @dataclass(frozen=True)
 class Changes:
-    """Changes to a table that are staged but not yet applied, and the dates that they touch."""
+    """Changes to a table that are staged but not yet applied, and the dates that they touch.
+
+    ``versions`` has a ``row``, the ``previous`` one, and the kind of ``change`` if they differ.
+    """
 
     table: Table
     versions: DataFrame
-    inserted: int
-    updated: int
-    removed: int
-    days: Sequence[date]
+    inserted: int = 0
+    updated: int = 0
+    removed: int = 0
+    days: Sequence[date] = ()
 
     @property
     def written(self) -> int:
@@ -263,22 +308,26 @@ class Changes:
 
     @property
     def new_rows(self) -> DataFrame:
-        return self._changed("row")
+        return self._rows("row", "inserted", "updated")
 
     @property
     def old_rows(self) -> DataFrame:
-        return self._changed("previous")
+        return self._rows("previous", "updated", "removed")
 
     def result(self, days: Collection[date] | None = None) -> DataFrame:
         """The table, or its rows on ``days``, as it will be once the changes are applied."""
-        kept, added = self.table.read(days), self.new_rows
+        added = self.new_rows if days is None else self.new_rows.where(self.table.is_dated(days))
+        return self.untouched(days).unionByName(added)
+
+    def untouched(self, days: Collection[date] | None = None) -> DataFrame:
+        """The stored rows, or those on ``days``, that the changes leave as they are."""
+        stored = self.table.read(days)
         if self.updated or self.removed:
-            kept = kept.join(self.old_rows, list(self.table.spec.key), "anti")
-        return kept.unionByName(added if days is None else added.where(self.table.is_dated(days)))
+            return stored.join(self.old_rows, list(self.table.spec.key), "anti")
+        return stored
 
     def apply(self) -> None:
         self.table.apply(self)
 
-    def _changed(self, version: str) -> DataFrame:
-        differs = ~F.col("row").eqNullSafe(F.col("previous"))
-        return self.versions.where(differs & F.col(version).isNotNull()).select(f"{version}.*")
+    def _rows(self, version: str, *kinds: str) -> DataFrame:
+        return self.versions.where(F.col("change").isin(*kinds)).select(f"{version}.*")

@@ -5,7 +5,8 @@ Derived tables that the warehouse maintains are brought up to date with every ba
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -13,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shipgauge.functions.times import utc_now
 from shipgauge.jobs.backfills import stage_pages
 from shipgauge.jobs.feeds import register_repositories, store_feeds
+from shipgauge.jobs.parallel import for_each
 from shipgauge.jobs.reporting import has_report, known_entries, write_report
 from shipgauge.jobs.storing import commit
 from shipgauge.operators.batches import skip_counts
@@ -20,6 +22,7 @@ from shipgauge.operators.merges import Policy
 from shipgauge.operators.sightings import assess_pages, storable_records
 from shipgauge.schemas import DEPLOYMENTS, INCIDENTS, PULL_REQUESTS, TableSpec
 from shipgauge.settings import DEFAULT_SETTINGS, CollectorSettings
+from shipgauge.sources.files import Scratch, scratch_space
 from shipgauge.sources.warehouse import Changes, Warehouse
 from shipgauge.streaming.runner import POLL_INTERVAL, Batch, start
 
@@ -27,19 +30,15 @@ from shipgauge.streaming.runner import POLL_INTERVAL, Batch, start
 _POLICIES = {DEPLOYMENTS: Policy.EARLIEST, PULL_REQUESTS: Policy.LATEST, INCIDENTS: Policy.LATEST}
 
 
-def _stream_name(kind: str, tables: Iterable[TableSpec]) -> str:
-    return "-".join([kind, *(table.name for table in tables)])
-
-
 def ingest_feeds(
     warehouse: Warehouse, feeds: Mapping[TableSpec, DataFrame], every: str | None = POLL_INTERVAL
 ) -> StreamingQuery:
     """Merge a stream of observations into each table, quarantining the invalid ones."""
 
     def process(batch: Batch) -> None:
-        store_feeds(warehouse, batch.rows, _POLICIES, utc_now())
+        store_feeds(warehouse, {table: batch.rows(table) for table in feeds}, _POLICIES, utc_now())
 
-    return start(warehouse, _stream_name("feeds", feeds), feeds, process, every)
+    return start(warehouse, "feeds", feeds, process, every)
 
 
 def ingest_pages(
@@ -55,26 +54,29 @@ def ingest_pages(
     batch is reported under ``stream_<table>``. If ``team_responses`` is given, it is read anew for
     every batch to register the deploying repositories.
     """
+    spark = warehouse.spark
 
     def process(batch: Batch) -> None:
         run_at = utc_now()
-        pending = {}
-        for table, assessed in batch.rows.items():
-            pending[table] = stage_pages(warehouse, table, assessed, _POLICIES[table], batch.scratch)
-            _report(warehouse, table, batch, pending[table])
-        if team_responses and DEPLOYMENTS in pages:
-            deployments = storable_records(batch.rows[DEPLOYMENTS])
-            register_repositories(warehouse, deployments, team_responses(), run_at)
-        commit(warehouse, pending, run_at, batch.scratch)
-
-    streams = {table: assess_pages(stream, table, settings) for table, stream in pages.items()}
-    return start(warehouse, _stream_name("pages", pages), streams, process, every)
-
-
-def _report(warehouse: Warehouse, table: TableSpec, batch: Batch, changes: Changes) -> None:
-    """Report the rows stored and the nodes skipped. A replay, which stores less, reports nothing."""
-    job, run = f"stream_{table.name}", str(batch.number)
-    if not has_report(warehouse, job, run):
-        nodes = batch.rows[table].select("page_id", "position", "skipped").distinct()
+        with scratch_space(spark) as scratch:
+            batch = batch.saved(scratch)
+            pending = for_each(spark, pages, partial(_stage_and_report, warehouse, batch, scratch))
+            if team_responses and DEPLOYMENTS in pages:
+                deployments = storable_records(batch.rows(DEPLOYMENTS))
+                register_repositories(warehouse, deployments, team_responses(), run_at)
+            commit(warehouse, pending, run_at, scratch)
+
+    assessed = {table: assess_pages(stream, table, settings) for table, stream in pages.items()}
+    return start(warehouse, "pages", assessed, process, every)
+
+
+def _stage_and_report(
+    warehouse: Warehouse, batch: Batch, scratch: Scratch, table: TableSpec
+) -> Changes:
+    """Report the rows to store and the nodes skipped. A replay, which stores less, does not."""
+    assessed, job = batch.rows(table), f"stream_{table.name}"
+    changes = stage_pages(warehouse, table, assessed, _POLICIES[table], scratch)
+    if not has_report(warehouse, job, batch.number):
         written = known_entries(warehouse.spark, "written", {table.name: changes.written})
-        write_report(warehouse, job, run, [written, skip_counts(nodes)])
+        write_report(warehouse, job, batch.number, written, skip_counts(assessed))
+    return changes

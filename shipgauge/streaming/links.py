@@ -6,19 +6,20 @@ under both.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from datetime import date, timedelta
-from functools import partial
+from collections.abc import Iterator
+from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shipgauge.functions.times import day_of, minutes_between, span, to_instant
+from shipgauge.functions.times import day_of, days_around, minutes_between, span, to_instant
 from shipgauge.jobs.parallel import in_parallel
 from shipgauge.operators.incident_links import WINDOW_HOURS, incident_pairs
-from shipgauge.schemas import DEPLOYMENTS, INCIDENTS, Field, TableSpec
-from shipgauge.sources.warehouse import Warehouse
+from shipgauge.schemas import DEPLOYMENTS, INCIDENT_LINKS, INCIDENTS, TableSpec
+from shipgauge.sources.files import Scratch, scratch_space
+from shipgauge.sources.warehouse import Table, Warehouse
 from shipgauge.streaming.runner import POLL_INTERVAL, Batch, start
 
 
@@ -31,24 +32,32 @@ def _seen_times(table: TableSpec, *identity: str) -> TableSpec:
 _SEEN_DEPLOYMENTS = _seen_times(DEPLOYMENTS, "deployment_id", "repository")
 _SEEN_INCIDENTS = _seen_times(INCIDENTS, "repository", "issue_number")
 
-INCIDENT_LINKS = TableSpec(
-    "incident_links",
-    (
-        Field("deployment_id", "string"),
-        Field("repository", "string"),
-        Field("deployment_time", "timestamp_ntz"),
-        Field("issue_number", "bigint"),
-        Field("incident_time", "timestamp_ntz"),
-        Field("minutes_after_deployment", "bigint"),
-    ),
-    key=("deployment_id", "repository", "deployment_time", "issue_number", "incident_time"),
-    dated_by="deployment_time",
-    fixed_date=True,
-)
 
+def _unseen(seen: Table, rows: DataFrame, scratch: Scratch) -> tuple[DataFrame, list[date]]:
+    """The distinct rows that ``seen`` does not hold yet, and their dates."""
+    new = scratch.save(seen.missing(rows.distinct()))
+    return new, seen.days_of(new)
 
-def _and_shifted(days: Iterable[date], shift: int) -> set[date]:
-    return {day + timedelta(days=offset) for day in days for offset in (0, shift)}
+
+def _link_batch(warehouse: Warehouse, batch: Batch, scratch: Scratch) -> None:
+    seen_deployments, seen_incidents = map(warehouse.table, (_SEEN_DEPLOYMENTS, _SEEN_INCIDENTS))
+    (deployed, deployed_days), (opened, opened_days) = in_parallel(
+        warehouse.spark,
+        lambda: _unseen(seen_deployments, batch.rows(DEPLOYMENTS), scratch),
+        lambda: _unseen(seen_incidents, batch.rows(INCIDENTS), scratch),
+    )
+    opened_before = seen_incidents.read(days_around(deployed_days, after=1))
+    deployed_before = seen_deployments.read(days_around(opened_days, before=1))
+    pairs = incident_pairs(deployed, opened_before.unionByName(opened)).unionByName(
+        incident_pairs(deployed_before, opened)
+    )
+    # Rows are noted as seen only after their pairs are safe, so a replay misses none.
+    warehouse.table(INCIDENT_LINKS).insert_missing(scratch.save(pairs))
+    in_parallel(
+        warehouse.spark,
+        lambda: seen_deployments.append(deployed),
+        lambda: seen_incidents.append(opened),
+    )
 
 
 def link_incidents(
@@ -63,32 +72,25 @@ def link_incidents(
     """
 
     def process(batch: Batch) -> None:
-        seen_deployments, seen_incidents = map(warehouse.table, (_SEEN_DEPLOYMENTS, _SEEN_INCIDENTS))
-
-        def unseen(stream: TableSpec, state: TableSpec) -> tuple[DataFrame, list[date]]:
-            table = warehouse.table(state)
-            rows = batch.scratch.save(table.missing(batch.rows[stream].distinct()))
-            return rows, table.days_of(rows)
-
-        (deployed, deployed_days), (opened, opened_days) = in_parallel(
-            warehouse.spark,
-            [partial(unseen, DEPLOYMENTS, _SEEN_DEPLOYMENTS), partial(unseen, INCIDENTS, _SEEN_INCIDENTS)],
-        )
-        all_incidents = seen_incidents.read(_and_shifted(deployed_days, 1)).unionByName(opened)
-        older_deployments = seen_deployments.read(_and_shifted(opened_days, -1))
-        pairs = incident_pairs(deployed, all_incidents).unionByName(incident_pairs(older_deployments, opened))
-        # Rows are noted as seen only after their pairs are safe, so a replay misses none.
-        warehouse.table(INCIDENT_LINKS).insert_missing(batch.scratch.save(pairs))
-        in_parallel(
-            warehouse.spark,
-            [partial(seen_deployments.append, deployed), partial(seen_incidents.append, opened)],
-        )
+        with scratch_space(warehouse.spark) as scratch:
+            _link_batch(warehouse, batch, scratch)
 
     streams = {
         DEPLOYMENTS: deployments.select(_SEEN_DEPLOYMENTS.columns),
         INCIDENTS: incidents.select(_SEEN_INCIDENTS.columns),
     }
-    return start(warehouse, "incident_links", streams, process, every)
+    return start(warehouse, "links", streams, process, every)
+
+
+def _with_fewer_repeats(stream: DataFrame) -> DataFrame:
+    """Drop repeats within each Arrow batch, since a stream's ``dropDuplicates`` shuffles all."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grouped = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from grouped.aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct, stream.schema)
 
 
 def live_incident_links(deployments: DataFrame, incidents: DataFrame, max_delay: str) -> DataFrame:
@@ -100,7 +102,8 @@ def live_incident_links(deployments: DataFrame, incidents: DataFrame, max_delay:
 
     def first_sightings(stream: DataFrame, state: TableSpec, side: str) -> DataFrame:
         return (
-            stream.select(*state.columns, to_instant("created_at").alias(f"{side}_instant"))
+            _with_fewer_repeats(stream.select(state.columns))
+            .withColumn(f"{side}_instant", to_instant("created_at"))
             .withWatermark(f"{side}_instant", max_delay)
             .dropDuplicates()
             .withColumnRenamed("created_at", f"{side}_time")
@@ -108,17 +111,18 @@ def live_incident_links(deployments: DataFrame, incidents: DataFrame, max_delay:
 
     deployed = first_sightings(deployments, _SEEN_DEPLOYMENTS, "deployment")
     opened_on = day_of("incident_time")
-    # Offering an incident to two dates makes the date a key, which spreads a busy repository's state.
+    # Offering an incident to two dates makes the date a key, which spreads a busy repository.
     opened = (
         first_sightings(incidents, _SEEN_INCIDENTS, "incident")
         .withColumn("date", F.explode(F.array(opened_on, F.date_sub(opened_on, 1))))
         .withColumnRenamed("repository", "incident_repository")
     )
-    start_of_window = F.col("deployment_instant")
+    window_start = F.col("deployment_instant")
     linked = [
         F.col("repository") == F.col("incident_repository"),
         day_of("deployment_time") == F.col("date"),
-        F.col("incident_instant").between(start_of_window, start_of_window + span(hours=WINDOW_HOURS)),
+        F.col("incident_instant").between(window_start, window_start + span(hours=WINDOW_HOURS)),
     ]
     minutes = minutes_between("deployment_time", "incident_time")
-    return deployed.join(opened, linked).withColumn("minutes_after_deployment", minutes).select(INCIDENT_LINKS.columns)
+    pairs = deployed.join(opened, linked).withColumn("minutes_after_deployment", minutes)
+    return pairs.select(INCIDENT_LINKS.columns)

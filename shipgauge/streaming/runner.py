@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shipgauge.operators.frames import stack
 from shipgauge.schemas import TableSpec
-from shipgauge.sources.files import Scratch, scratch_space
+from shipgauge.sources.files import Scratch
 from shipgauge.sources.warehouse import Warehouse
 
 POLL_INTERVAL = "5 minutes"
@@ -19,15 +19,22 @@ POLL_INTERVAL = "5 minutes"
 
 @dataclass(frozen=True)
 class Batch:
-    """One micro-batch: its new ``rows`` from each stream, and a place for intermediate results."""
+    """One micro-batch of several streams. Each row has a column per table, all but one null."""
 
     number: int
-    rows: Mapping[TableSpec, DataFrame]
-    scratch: Scratch
+    arrived: DataFrame
+
+    def rows(self, table: TableSpec) -> DataFrame:
+        """What the stream of one table brought."""
+        return self.arrived.where(F.col(table.name).isNotNull()).select(f"{table.name}.*")
+
+    def saved(self, scratch: Scratch) -> Batch:
+        """The same batch, computed once. Otherwise every use reads the sources again."""
+        return replace(self, arrived=scratch.save(self.arrived))
 
 
 def triggered(writer: DataStreamWriter, every: str | None) -> DataStreamWriter:
-    """Run at an interval such as ``"5 minutes"`` or, with ``None``, once over all that has landed."""
+    """Run at an interval such as ``"5 minutes"`` or, with ``None``, once over all that landed."""
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 
 
@@ -35,23 +42,16 @@ def start(
     warehouse: Warehouse,
     name: str,
     streams: Mapping[TableSpec, DataFrame],
-    process: Callable[[Batch], object],
+    process: Callable[[Batch], None],
     every: str | None,
 ) -> StreamingQuery:
     """Start one query over all ``streams``, so that the warehouse keeps a single writer.
 
-    The checkpoint lies in the warehouse, under ``name``, and so always matches its tables.
+    The checkpoint lies in the warehouse, and so always matches its tables. It is named after
+    ``name`` and the streamed tables.
     """
-
-    def handle(arrived: DataFrame, number: int) -> None:
-        with scratch_space(warehouse.spark) as scratch:
-            saved = scratch.save(arrived)
-            rows = {
-                table: saved.where(F.col(table.name).isNotNull()).select(f"{table.name}.*")
-                for table in streams
-            }
-            process(Batch(number, rows, scratch))
-
-    together = stack(rows.select(F.struct("*").alias(table.name)) for table, rows in streams.items())
-    writer = together.writeStream.foreachBatch(handle)
-    return triggered(writer, every).start(checkpointLocation=f"{warehouse.root}/checkpoints/{name}")
+    tables = sorted(streams, key=lambda table: table.name)
+    together = stack(streams[table].select(F.struct("*").alias(table.name)) for table in tables)
+    writer = together.writeStream.foreachBatch(lambda rows, number: process(Batch(number, rows)))
+    checkpoint = warehouse.path("-".join([f"checkpoints/{name}", *(t.name for t in tables)]))
+    return triggered(writer, every).start(checkpointLocation=checkpoint)
