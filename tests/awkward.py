@@ -25,10 +25,13 @@ from tests import records
 
 _REPOSITORIES = [
     *["acme/api"] * 5,
-    *["acme/web", "Acme/API", "acme/api ", "acme/会員", "acme/\U0001f680", "acme/～"],
+    *["acme/web", "Acme/API", "acme/api ", "acme/会員", "acme/\U0001f680", "acme/\uff5e"],
     *(f"fork/{letter}" for letter in "edcba"),
 ]
-_ENVIRONMENTS = [*["production"] * 5, "Production ", " production", "staging", "STAGING", "prod", ""]
+_ENVIRONMENTS = [
+    *["production"] * 5,
+    *["Production ", " production", "staging", "STAGING", "prod", ""],
+]
 _STATUSES = [*["SUCCESS"] * 5, "success ", " SUCCESS", "FAILURE", "error", "pending", "INACTIVE"]
 _STATES = ["open", "open", "closed", "closed", "CLOSED", "closed ", "Open"]
 _PRODUCTS = ["Basket", "Basket", "Ledger", "Finder", "basket", "### Severity", "", None]
@@ -37,7 +40,7 @@ _ODD_LABELS = [None, "incident, production", "[1]", '["a"] x', '{"a": 1}', '["a"
 _TEAMS = [["Core"], ["Web", "Core"], ["Web", "Web", ""], ["Core", None], ["x" * 256], [], None]
 _FORMS = [
     "### Product Affected\n\nBasket\n\n### Severity\n\nHigh",
-    "### Product Affected \r\n \r\n　Led ger\t\r\n### Severity\r\n",
+    "### Product Affected\u00a0\r\n\u2003\r\n\u3000Led ger\t\r\n### Severity\r\n",
     "### Product Affected\n\n### Severity\n\nLow",
     "### Product\nFinder\nsee ### Product Affected\n" + "x" * 256,
     "### Product Affected Basket\nProduct Affected\nLedger",
@@ -131,7 +134,8 @@ class _Maker(Random):
         return record | self.rarely({}, too_long, *lacking, chance=chance)
 
     def feed(self, table: TableSpec, make: Callable[..., dict], numbers: range) -> list[dict]:
-        may_lack = [n for n in ("environment", "commit_sha", "merge_commit_sha") if n in table.columns]
+        nullable_in_feeds = ("environment", "commit_sha", "merge_commit_sha")
+        may_lack = [name for name in nullable_in_feeds if name in table.columns]
         sightings = [
             self.sighting(table, make(self.choice(numbers), _POLLED), may_lack, chance=0.15)
             for _ in range(3 * len(numbers))

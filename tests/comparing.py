@@ -1,4 +1,4 @@
-"""Comparing a Spark result with what DuckDB computes from the same files."""
+"""Comparing a Spark result with expected rows, or with what DuckDB makes of the same files."""
 
 from __future__ import annotations
 
@@ -43,6 +43,18 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def data_files(folder: Path | str) -> set[str]:
+    """The Parquet files under a folder. Spark never writes two files under one name."""
+    return {str(path) for path in Path(folder).rglob("*.parquet") if path.is_file()}
+
+
+def values(rows: DataFrame, *columns: str) -> list:
+    """The rows in ascending order with nulls last: tuples, or bare values of a single column."""
+    found = [tuple(row) for row in rows.select(*columns or "*").collect()]
+    found.sort(key=lambda row: [(value is None, value) for value in row])
+    return [row[0] if len(row) == 1 else row for row in found]
+
+
 def _sort_key(row: tuple) -> str:
     return repr([f"{value:.6g}" if isinstance(value, float) else value for value in row])
 

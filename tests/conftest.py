@@ -6,6 +6,7 @@ import os
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
+import hypothesis
 import pytest
 from pyspark.sql import SparkSession
 
@@ -14,6 +15,12 @@ from shipgauge.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
 from tests.records import write_folder
 
+# Each example costs a Spark job, so there are few of them and each has many rows.
+hypothesis.settings.register_profile(
+    "spark", max_examples=8, deadline=None, derandomize=True, database=None
+)
+hypothesis.settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:

@@ -24,6 +24,7 @@ from shipgauge.schemas import (
     PULL_REQUESTS,
     REPOSITORIES,
     TEAM_RESPONSES,
+    Field,
     TableSpec,
 )
 
@@ -33,6 +34,7 @@ _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
     "bigint": pa.int64(),
+    "double": pa.float64(),
     "boolean": pa.bool_(),
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
@@ -204,11 +206,19 @@ def frame(spark: SparkSession, spec: TableSpec, rows: Iterable[dict]) -> DataFra
     return spark.createDataFrame(_arrow_table(spec, rows), spec.ddl)
 
 
+def table(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A frame with columns such as ``"a string, b int"``."""
+    fields = tuple(Field(*column.split()) for column in schema.split(", "))
+    spec = TableSpec("table", fields, key=(), dated_by="")
+    return frame(spark, spec, (dict(zip(spec.columns, row, strict=True)) for row in rows))
+
+
 def land(folder: Path | str, spec: TableSpec, rows: Iterable[dict]) -> None:
-    """Add a file with the rows to a table of a data folder."""
-    table = Path(folder, f"{spec.name}.parquet")
-    table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow_table(spec, rows), table / f"{uuid.uuid4().hex}.parquet")
+    """Add a file with the rows to a table of a data folder. A stream sees it only when whole."""
+    unfinished = Path(folder, f"{spec.name}.parquet", "_landing")
+    unfinished.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(_arrow_table(spec, rows), unfinished)
+    unfinished.rename(unfinished.with_name(f"{uuid.uuid4().hex}.parquet"))
 
 
 def write_folder(folder: Path, tables: Mapping[TableSpec, Iterable[dict]]) -> str:
