@@ -147,8 +147,9 @@ def stream_incident_alerts(
     every: str | None = None,
 ) -> DataFrame:
     """Emit deployment-incident pairs from a stream-stream join that waits ``max_delay`` at most."""
-    folder = output_folder(spark, output_dir, "alerts")
-    feeds = (read_stream(spark, data_dir, spec) for spec in (DEPLOYMENT_FEED, INCIDENT_FEED))
+    feeds = [read_stream(spark, data_dir, spec) for spec in (DEPLOYMENT_FEED, INCIDENT_FEED)]
+    output = output_folder(spark, output_dir, "alerts")
     writer = triggered(live_incident_links(*feeds, max_delay).writeStream.format("parquet"), every)
-    writer.start(f"{folder}/alerts", checkpointLocation=f"{folder}/checkpoint").awaitTermination()
-    return spark.read.schema(INCIDENT_LINKS.ddl).parquet(f"{folder}/alerts")
+    query = writer.start(output.path("alerts"), checkpointLocation=output.path("checkpoint"))
+    query.awaitTermination()
+    return spark.read.schema(INCIDENT_LINKS.ddl).parquet(output.path("alerts"))

@@ -38,6 +38,14 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(autouse=True)
+def working_directory_stays_clean() -> Iterator[None]:
+    """Fails a test whose job wrote to a relative path instead of the location that it was given."""
+    before = set(Path.cwd().glob("[!.]*"))
+    yield
+    assert set(Path.cwd().glob("[!.]*")) == before
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     """Changes a Spark setting until the end of the test."""

@@ -134,8 +134,9 @@ def test_alerts_pair_across_batches_and_ignore_repeats(spark, tmp_path):
     data_dir = write_folder(tmp_path / "data", {INCIDENT_FEED: observed(incident())})
     for arriving, expected in [([], []), (["D1", "D1"], ["D1"]), (["D1", "D2"], ["D1", "D2"])]:
         land(data_dir, DEPLOYMENT_FEED, observed(*map(deployment, arriving)))
-        alerts = streams.stream_incident_alerts(spark, data_dir, str(tmp_path / "alerts"))
+        alerts = streams.stream_incident_alerts(spark, data_dir, str(tmp_path / "output"))
         assert values(alerts, "deployment_id") == expected
+    assert values(spark.read.parquet(str(tmp_path / "output/alerts"))) == values(alerts)
 
 
 def test_a_missing_table_is_not_taken_for_an_empty_stream(spark, tmp_path):
