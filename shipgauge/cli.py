@@ -19,10 +19,17 @@ from pyspark.sql import SparkSession
 
 from shipgauge import plans
 from shipgauge.functions.times import as_utc, utc_now
-from shipgauge.jobs import upkeep
+from shipgauge.jobs import landing, upkeep
 from shipgauge.session import build_session
 
-_UPKEEP = (upkeep.init, upkeep.compact, upkeep.reports)
+_OTHER_COMMANDS = (
+    upkeep.copy_history,
+    upkeep.init,
+    upkeep.compact,
+    upkeep.reports,
+    upkeep.sql,
+    landing.landed_page_coverage,
+)
 
 # In Python these have defaults that suit a trial run. A command takes the real time, and insists
 # on being told the rest.
@@ -106,7 +113,7 @@ def _arguments(target: Callable[..., Any], given: Mapping[str, Any]) -> dict[str
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("shipgauge", description="Software-delivery analytics.")
     commands = parser.add_subparsers(metavar="COMMAND", required=True)
-    for function in (*_UPKEEP, *plans.by_name().values()):
+    for function in (*_OTHER_COMMANDS, *plans.by_name().values()):
         about = inspect.getdoc(function).replace("``", "")
         command = commands.add_parser(
             function.__name__, help=about.splitlines()[0], description=about

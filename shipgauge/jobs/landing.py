@@ -2,37 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipgauge.operators.frames import stack
 from shipgauge.operators.polls import listing_sizes, page_coverage
-from shipgauge.schemas import PAGES_OF, TableSpec
+from shipgauge.schemas import PAGES_OF
 from shipgauge.sources.files import scratch_space
 from shipgauge.sources.outputs import OutputFolder
 from shipgauge.sources.pages import read_landed_pages
 
 
-def landed_page_coverage(folders: Mapping[TableSpec, str], output: OutputFolder) -> DataFrame:
-    """Show per source and repository what came in, and where the API's cap may hide records.
+def landed_page_coverage(spark: SparkSession, landing_dir: str, output_dir: str) -> DataFrame:
+    """Per source and repository: what came in, and where the API's cap may hide records.
 
-    ``folders`` says where the responses for each stored table have landed. The lines are parsed
-    once; unusable ones are published as ``quarantine`` and the result as ``coverage``.
+    ``landing_dir`` has a folder named after each page table, in which every line is the bare body
+    of a response. The lines are parsed once; unusable ones go to ``quarantine`` under
+    ``output_dir`` and the result to ``coverage``.
     """
-    spark = output.spark
     is_bad = F.col("fault").isNotNull()
     lines = stack(
-        read_landed_pages(spark, folder, table).select(
-            F.lit(PAGES_OF[table].name).alias("source"),
+        read_landed_pages(spark, f"{landing_dir}/{pages.name}", table).select(
+            F.lit(pages.name).alias("source"),
             "file",
             F.col("fault").alias("reason"),
             F.when(is_bad, F.col("body")).alias("line"),
             listing_sizes().alias("listings"),
         )
-        for table, folder in folders.items()
+        for table, pages in PAGES_OF.items()
     )
+    output = OutputFolder(spark, output_dir)
     with scratch_space(spark) as scratch:
         lines = scratch.save(lines)
         output.publish("quarantine", lines.where(F.col("reason").isNotNull()).drop("listings"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipgauge.functions.times import period_of
@@ -18,7 +18,9 @@ from shipgauge.operators.frequency import deployment_outcomes
 from shipgauge.operators.incident_links import cfr_analysis, recent_incident_pairs
 from shipgauge.operators.lead_times import lead_time_analysis, lead_time_samples
 from shipgauge.operators.restores import restore_time_by_repository
+from shipgauge.schemas import DAILY_METRICS, FACT_TABLES, REPOSITORIES
 from shipgauge.sources.outputs import OutputFolder
+from shipgauge.sources.tables import has_table, read_table, read_tables
 
 # The data sets of the dashboard, and the time that dates a row of each.
 _MODEL_TIMES = {
@@ -44,6 +46,17 @@ def dashboard_model(tables: DeliveryTables) -> dict[str, DataFrame]:
     }
 
 
+def load_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Name a data folder's tables and both analysis views in this session, as they are now."""
+    named = dashboard_model(DeliveryTables(*read_tables(spark, data_dir, *FACT_TABLES)))
+    for spec in (REPOSITORIES, DAILY_METRICS):
+        if has_table(spark, data_dir, spec):
+            named[spec.name] = read_table(spark, data_dir, spec)
+    for name, rows in named.items():
+        rows.createOrReplaceTempView(name)
+    return named
+
+
 def describe_model(model: Mapping[str, DataFrame]) -> DataFrame:
     """Rows and distinct repositories per data set of :func:`dashboard_model` and month."""
     dated = stack(

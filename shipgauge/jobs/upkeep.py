@@ -1,4 +1,4 @@
-"""Setting a warehouse up and looking after it."""
+"""Setting a warehouse up, looking after it, and looking into it."""
 
 from __future__ import annotations
 
@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from shipgauge.functions.times import days_around, utc_now
 from shipgauge.jobs import derived
 from shipgauge.jobs.parallel import for_each
+from shipgauge.jobs.publishing import load_tables
 from shipgauge.jobs.reporting import read_reports
 from shipgauge.jobs.storing import import_history, layout_for, maintain
-from shipgauge.schemas import FACT_TABLES, INCIDENT_LINKS, REPOSITORIES
+from shipgauge.schemas import INCIDENT_LINKS, STORED_TABLES
+from shipgauge.sources.database import Database, read_foreign
+from shipgauge.sources.outputs import OutputFolder
 from shipgauge.sources.warehouse import Layout, Warehouse, stored_layout
 
-_STORED = (*FACT_TABLES, REPOSITORIES)
-
 
 def _existing(spark: SparkSession, warehouse_dir: str) -> Warehouse:
     if stored_layout(spark, warehouse_dir) is None:
@@ -24,6 +25,15 @@ def _existing(spark: SparkSession, warehouse_dir: str) -> Warehouse:
     return Warehouse(spark, warehouse_dir)
 
 
+def copy_history(
+    spark: SparkSession, history_dir: str, database: Database, id_column: str = "id"
+) -> None:
+    """Copy the four stored tables out of a SQL database into a data folder, ready for ``init``."""
+    output = OutputFolder(spark, history_dir)
+    for spec in STORED_TABLES:
+        output.publish(f"{spec.name}.parquet", read_foreign(spark, spec, database, id_column))
+
+
 def init(
     spark: SparkSession,
     warehouse_dir: str,
@@ -37,11 +47,11 @@ def init(
     record's date shifts further between sightings, which lets merges read only recent partitions.
     Tables that exist stay as they are, so this can be run again to change that promise.
     """
-    history = _STORED if history_dir else ()
+    history = STORED_TABLES if history_dir else ()
     suitable = layout_for(spark, warehouse_dir, history_dir, history)
     warehouse = Warehouse(spark, warehouse_dir, Layout(grain or suitable.grain, max_drift_days))
     import_history(warehouse, history_dir, history)
-    for spec in _STORED:
+    for spec in STORED_TABLES:
         warehouse.table(spec).create()
     maintain(warehouse, derived.DAILY_METRICS, utc_now())
 
@@ -50,7 +60,7 @@ def compact(spark: SparkSession, warehouse_dir: str, first_date: date, last_date
     """Merge the small files that frequent runs have left in the partitions of some dates."""
     warehouse = _existing(spark, warehouse_dir)
     days = days_around([first_date], after=(last_date - first_date).days)
-    tables = (*_STORED, *(table.spec for table in derived.DERIVED_TABLES), INCIDENT_LINKS)
+    tables = (*STORED_TABLES, *(table.spec for table in derived.DERIVED_TABLES), INCIDENT_LINKS)
     for_each(spark, tables, lambda spec: warehouse.table(spec).compact(days))
 
 
@@ -58,3 +68,9 @@ def reports(spark: SparkSession, warehouse_dir: str, job: str) -> DataFrame:
     """The run reports of a job, such as ``collect_deployments``, newest first."""
     found = read_reports(_existing(spark, warehouse_dir), job)
     return found.orderBy(F.desc("run"), *found.columns)
+
+
+def sql(spark: SparkSession, data_dir: str, query: str) -> DataFrame:
+    """Run Spark SQL over the tables of a data folder and the two analysis views."""
+    load_tables(spark, data_dir)
+    return spark.sql(query)

@@ -37,7 +37,7 @@ FEATURES = (
 _HISTORY = ("clean_releases", "troubled_releases", "incidents", "last_week_incidents")
 _SHOWN = ("deployment_id", "repository", "created_at", "has_incident")
 _FRIDAY = 4
-_RISK_STEPS = 100_000
+_RISK_STEPS = 1_000
 
 
 def _history_events(releases: DataFrame, incidents: DataFrame) -> DataFrame:
@@ -140,7 +140,7 @@ def score(model: PipelineModel, features: DataFrame) -> DataFrame:
 def quality(scored: DataFrame) -> DataFrame:
     """One row: the scored ``releases``, their ``incident_rate``, ``roc_auc`` and ``brier_score``.
 
-    The curve is drawn over risks cut to five decimals, which bounds its length.
+    The curve is drawn over risks cut to three decimals, which bounds its length.
     """
     steps = scored.groupBy(F.floor(F.col("risk") * _RISK_STEPS).alias("step")).agg(
         F.sum("has_incident").cast("double").alias("troubled"),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shipgauge.operators import audits, validation
 from shipgauge.operators.frames import stack
 from shipgauge.plans.inputs import AS_OF, delivery_tables
-from shipgauge.schemas import DEPLOYMENTS, FACT_TABLES, INCIDENTS, PULL_REQUESTS, REPOSITORIES
+from shipgauge.schemas import DEPLOYMENTS, INCIDENTS, PULL_REQUESTS, STORED_TABLES
 from shipgauge.sources.pages import NODES_PER_LISTING
 from shipgauge.sources.tables import read_table, read_tables
 
@@ -26,8 +26,9 @@ def overall_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each stored table break each rule that Parquet cannot enforce."""
-    tables = (*FACT_TABLES, REPOSITORIES)
-    return stack(validation.rule_report(read_table(spark, data_dir, spec), spec) for spec in tables)
+    return stack(
+        validation.rule_report(read_table(spark, data_dir, spec), spec) for spec in STORED_TABLES
+    )
 
 
 def incidents_by_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,9 @@ from shipgauge.schemas import (
     PAGES_OF,
     PULL_REQUEST_PAGES,
     PULL_REQUESTS,
+    RAW_TABLES,
     REPOSITORIES,
+    STORED_TABLES,
     TEAM_RESPONSES,
 )
 from shipgauge.settings import DEFAULT_SETTINGS, CollectorSettings
@@ -92,9 +94,8 @@ def collect_all_and_summarize(
     run_at: datetime = RUN_AT,
 ) -> DataFrame:
     """Run all three collectors with one set of settings, then summarize what is stored."""
-    history = (*FACT_TABLES, REPOSITORIES)
-    require_tables(spark, data_dir, (*PAGES_OF.values(), TEAM_RESPONSES))
-    warehouse = open_warehouse(spark, data_dir, warehouse_dir, *history)
+    require_tables(spark, data_dir, RAW_TABLES)
+    warehouse = open_warehouse(spark, data_dir, warehouse_dir, *STORED_TABLES)
     pages = {table: read_table(spark, data_dir, spec) for table, spec in PAGES_OF.items()}
     teams = read_table(spark, data_dir, TEAM_RESPONSES)
     collectors.collect_all(warehouse, pages, teams, run_at, settings)

@@ -27,7 +27,7 @@ from shipgauge.schemas import (
     INCIDENTS,
     PAGES_OF,
     PULL_REQUESTS,
-    REPOSITORIES,
+    STORED_TABLES,
     TEAM_RESPONSES,
     TableSpec,
 )
@@ -81,7 +81,7 @@ def stream_all_pages(
     every: str | None = None,
 ) -> DataFrame:
     """Keep all five tables current from the three kinds of pages, and summarize what is stored."""
-    warehouse = open_warehouse(spark, data_dir, warehouse_dir, *FACT_TABLES, REPOSITORIES)
+    warehouse = open_warehouse(spark, data_dir, warehouse_dir, *STORED_TABLES)
     maintain(warehouse, derived.DAILY_METRICS, utc_now())
     pages = {table: read_stream(spark, data_dir, spec) for table, spec in PAGES_OF.items()}
     team_responses = partial(read_table, spark, data_dir, TEAM_RESPONSES)

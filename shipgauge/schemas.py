@@ -133,6 +133,7 @@ REPOSITORIES = TableSpec(
 )
 
 FACT_TABLES = (DEPLOYMENTS, PULL_REQUESTS, INCIDENTS)
+STORED_TABLES = (*FACT_TABLES, REPOSITORIES)
 
 # In a warehouse, a fact also records which sighting gave its values and which gave its creation
 # time, so that a sighting that arrives late can be put in its place. Both are null in imported
@@ -252,3 +253,5 @@ TEAM_RESPONSES = TableSpec(
     dated_by="collected_at",
     fixed_date=True,
 )
+
+RAW_TABLES = (*PAGES_OF.values(), TEAM_RESPONSES)

@@ -10,11 +10,11 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shipgauge.schemas import DAILY_METRICS, FACT_TABLES, REPOSITORIES, TableSpec
+from shipgauge.schemas import DAILY_METRICS, STORED_TABLES, TableSpec
 from shipgauge.sources import files
 from shipgauge.sources.warehouse import Warehouse
 
-TABLES = (*FACT_TABLES, REPOSITORIES, DAILY_METRICS)
+TABLES = (*STORED_TABLES, DAILY_METRICS)
 
 
 def _minutes_between(start: str, end: str) -> str:

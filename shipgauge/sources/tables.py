@@ -1,4 +1,7 @@
-"""Reading tables. A data folder holds each as ``<name>.parquet``, a file or a folder."""
+"""Reading tables. A data folder holds each as ``<name>.parquet``, a file or a folder.
+
+Raw responses may instead be landed as JSON lines with the same columns, under ``<name>.jsonl``.
+"""
 
 from __future__ import annotations
 
@@ -9,12 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipgauge.functions.times import as_utc
-from shipgauge.schemas import TableSpec
+from shipgauge.schemas import RAW_TABLES, TableSpec
 from shipgauge.sources import files
 
 # For each grain of a warehouse, the column that partitions its tables.
 PARTITION_COLUMNS = {"month": "period_month", "day": "period_day"}
 
+_STREAM_OPTIONS = {
+    "mode": "FAILFAST",
+    # By default Spark would ignore a file that lands with a modification time over a week old.
+    "maxFileAge": "36500d",
+    # A backlog is worked off in several batches, so that a stop does not lose all progress.
+    "maxBytesPerTrigger": 256 * 2**30,
+}
+
 
 class SchemaError(ValueError):
     """A table lacks a declared column or stores it with another type."""
@@ -24,6 +35,15 @@ def table_path(data_dir: str, spec: TableSpec) -> str:
     return f"{data_dir}/{spec.name}.parquet"
 
 
+def _storage(spark: SparkSession, data_dir: str, spec: TableSpec) -> tuple[str, str]:
+    """The name and the format under which a data folder holds a table."""
+    if spec in RAW_TABLES and files.exists(spark, f"{data_dir}/{spec.name}.jsonl"):
+        if files.exists(spark, table_path(data_dir, spec)):
+            raise ValueError(f"{data_dir!r} holds {spec.name} both as Parquet and as JSON lines")
+        return f"{spec.name}.jsonl", "json"
+    return f"{spec.name}.parquet", "parquet"
+
+
 def partition_of(when: date, grain: str) -> date:
     """The first day of the partition that holds a date or time."""
     day = as_utc(when).date() if isinstance(when, datetime) else when
@@ -38,7 +58,8 @@ def read_table(
     ``since`` says that the caller needs no row dated earlier. A warehouse's older partitions then
     stay closed, but the caller must still filter the rows.
     """
-    rows = spark.read.schema(spec.ddl).parquet(table_path(data_dir, spec))
+    name, file_format = _storage(spark, data_dir, spec)
+    rows = spark.read.load(f"{data_dir}/{name}", file_format, spec.ddl, mode="FAILFAST")
     for grain, column in PARTITION_COLUMNS.items():
         if since and column in rows.columns:
             rows = rows.where(F.col(column) >= partition_of(since, grain).isoformat())
@@ -51,23 +72,24 @@ def read_tables(
     return [read_table(spark, data_dir, spec, since) for spec in specs]
 
 
-def read_stream(
-    spark: SparkSession, data_dir: str, spec: TableSpec, files_per_batch: int | None = None
-) -> DataFrame:
+def read_stream(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """A table as a stream that picks up files as they land."""
     require_tables(spark, data_dir, [spec])
-    # By default Spark would ignore a file that lands with a modification time over a week old.
-    reader = spark.readStream.schema(spec.ddl).option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    name, file_format = _storage(spark, data_dir, spec)
     # The file source accepts a single file only when it is named by a pattern.
-    return reader.parquet(f"{data_dir}/{{{spec.name}.parquet}}").select(spec.columns)
+    pattern = f"{data_dir}/{{{name}}}"
+    stream = spark.readStream.load(pattern, file_format, spec.ddl, **_STREAM_OPTIONS)
+    return stream.select(spec.columns)
+
+
+def has_table(spark: SparkSession, data_dir: str, spec: TableSpec) -> bool:
+    name, _ = _storage(spark, data_dir, spec)
+    return files.exists(spark, f"{data_dir}/{name}")
 
 
 def require_tables(spark: SparkSession, data_dir: str, specs: Iterable[TableSpec]) -> None:
     """Fail unless all the tables are there."""
-    missing = [spec.name for spec in specs if not files.exists(spark, table_path(data_dir, spec))]
-    if missing:
+    if missing := [spec.name for spec in specs if not has_table(spark, data_dir, spec)]:
         raise FileNotFoundError(f"{data_dir!r} lacks these tables: {', '.join(missing)}")
 
 

@@ -17,18 +17,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shipgauge.schemas import (
     DEPLOYMENTS,
-    FACT_TABLES,
     FEED_OF,
     INCIDENTS,
-    PAGES_OF,
     PULL_REQUESTS,
-    REPOSITORIES,
-    TEAM_RESPONSES,
+    RAW_TABLES,
+    STORED_TABLES,
     Field,
     TableSpec,
 )
 
-INPUT_TABLES = (*FACT_TABLES, REPOSITORIES, *FEED_OF.values(), *PAGES_OF.values(), TEAM_RESPONSES)
+INPUT_TABLES = (*STORED_TABLES, *FEED_OF.values(), *RAW_TABLES)
 
 _ARROW_TYPES = {
     "string": pa.string(),

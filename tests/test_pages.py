@@ -1,15 +1,17 @@
 """Reading raw pages and filtering their nodes. Bodies are made up, and corrupted on purpose."""
 
 import json
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from shipgauge.jobs.landing import landed_page_coverage
 from shipgauge.operators import sightings
+from shipgauge.plans.polls import polled_deployments
+from shipgauge.plans.streams import stream_deployment_pages
 from shipgauge.schemas import DEPLOYMENTS, INCIDENTS, PAGES_OF, PULL_REQUESTS
 from shipgauge.settings import DEFAULT_SETTINGS, CollectorSettings
-from shipgauge.sources.outputs import OutputFolder
 from shipgauge.sources.pages import API_ERRORS, HTTP_FAILURE, UNREADABLE, parse_pages
 from tests.comparing import values
 from tests.records import NOON, body, deployment, frame, incident, page, pull_request
@@ -145,17 +147,30 @@ def test_unusable_settings_are_refused(setting):
 def test_landed_lines_are_counted_or_quarantined(spark, tmp_path):
     full = body(DEPLOYMENTS, [deployment(f"D{n}") for n in range(50)])
     few = body(DEPLOYMENTS, [deployment(), deployment(repository=None)])
-    landed = tmp_path / "landed"
-    landed.mkdir()
-    (landed / "first.jsonl").write_text(f"{full}\n<html>\n")
-    (landed / "second.jsonl").write_text(f'{few}\n{{"errors": []}}\n')
+    for pages in PAGES_OF.values():
+        (tmp_path / pages.name).mkdir()
+    (tmp_path / "deployment_pages/first.jsonl").write_text(f"{full}\n<html>\n")
+    (tmp_path / "deployment_pages/second.jsonl").write_text(f'{few}\n{{"errors": []}}\n')
 
-    output = OutputFolder(spark, tmp_path / "output")
-    assert values(landed_page_coverage({DEPLOYMENTS: str(landed)}, output)) == [
+    assert values(landed_page_coverage(spark, str(tmp_path), f"{tmp_path}/output")) == [
         ("deployment_pages", "acme/api", 2, 51, 1),
         ("deployment_pages", None, 1, 1, 0),
     ]
-    assert values(spark.read.parquet(output.path("quarantine")), "reason", "line") == [
+    assert values(spark.read.parquet(f"{tmp_path}/output/quarantine"), "reason", "line") == [
         (API_ERRORS, '{"errors": []}'),
         (UNREADABLE, "<html>"),
     ]
+
+
+@pytest.mark.parametrize("query", [polled_deployments, stream_deployment_pages])
+def test_a_page_table_can_be_landed_as_json_lines(spark, tmp_path, query):
+    pages = [page(1, DEPLOYMENTS, deployment()), page(2, DEPLOYMENTS, http_status=None, body=None)]
+    lines = (json.dumps(row, default=datetime.isoformat) for row in pages)
+    (tmp_path / "deployment_pages.jsonl").write_text("\n".join(lines))
+    assert values(query(spark, str(tmp_path))) == [tuple(deployment().values())]
+
+
+def test_a_broken_json_line_is_not_silently_dropped(spark, tmp_path):
+    (tmp_path / "deployment_pages.jsonl").write_text('{"page_id": 1, "bo')
+    with pytest.raises(Py4JJavaError, match="MALFORMED_RECORD"):
+        polled_deployments(spark, str(tmp_path)).collect()

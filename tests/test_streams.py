@@ -108,7 +108,7 @@ def test_a_running_stream_stores_and_reports_each_batch(spark, warehouse, tmp_pa
     data_dir = str(tmp_path / "data")
     nodes = [deployment("D1"), deployment("old", created_at=at("01-01")), deployment(None)]
     land(data_dir, DEPLOYMENT_PAGES, [page(1, DEPLOYMENTS, *nodes)])
-    pages = read_stream(spark, data_dir, DEPLOYMENT_PAGES, files_per_batch=1)
+    pages = read_stream(spark, data_dir, DEPLOYMENT_PAGES)
     query = ingest_pages(warehouse, {DEPLOYMENTS: pages}, every="1 second")
     try:
         query.processAllAvailable()
