@@ -36,7 +36,7 @@ def utc_now() -> datetime:
 
 def moment(value: datetime) -> Column:
     """A time literal."""
-    return F.lit(as_utc(value).isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{as_utc(value).isoformat()}'")
 
 
 def span(days: int = 0, hours: int = 0, minutes: int = 0) -> Column:
@@ -73,13 +73,12 @@ def period_of(time: ColumnOrName, grain: str) -> Column:
 
 
 def minute_number(time: ColumnOrName) -> Column:
-    """Whole minutes since 1970, rounded down."""
-    days = F.unix_date(day_of(time)).cast("bigint")
-    return days * MINUTES_PER_DAY + F.hour(time) * MINUTES_PER_HOUR + F.minute(time)
+    """Whole minutes since year 1. From a later origin, earlier times would be cut upward."""
+    return (as_column(time) - moment(datetime.min)).cast("interval minute").cast("bigint")
 
 
 def time_bucket(time: ColumnOrName, hours: int) -> Column:
-    """The number of the ``hours``-long stretch that holds ``time``, counted from 1970."""
+    """The number of the ``hours``-long stretch that holds ``time``, counted from a midnight."""
     return F.floor(minute_number(time) / (hours * MINUTES_PER_HOUR))
 
 

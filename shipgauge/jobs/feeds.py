@@ -15,8 +15,9 @@ from shipgauge.jobs.reporting import known_entries, write_report
 from shipgauge.jobs.storing import commit, stage_merge
 from shipgauge.operators.frames import stack
 from shipgauge.operators.merges import Policy
-from shipgauge.operators.repositories import merge_repositories
+from shipgauge.operators.repositories import distinct_repositories, merge_repositories
 from shipgauge.operators.sightings import feed_sightings, lacks_merge_commit
+from shipgauge.operators.skew import narrowed
 from shipgauge.operators.validation import InvalidRecords, feed_findings, is_valid, with_violations
 from shipgauge.schemas import FEED_OF, PULL_REQUESTS, REPOSITORIES, TableSpec
 from shipgauge.sources.files import scratch_space
@@ -85,9 +86,11 @@ def register_repositories(
 ) -> int:
     """Register the deploying repositories and fill in unknown teams. Returns the rows written."""
     table = warehouse.table(REPOSITORIES)
-    register = table.read()
-    merged = merge_repositories(register, deployments, team_responses, run_at)
     with scratch_space(warehouse.spark) as scratch:
+        deploying = scratch.save(distinct_repositories(deployments))
+        register = narrowed(table.read(), deploying.toDF("name"), ["name"])
+        responses = narrowed(team_responses, deploying, ["repository"])
+        merged = merge_repositories(register, deploying, responses, run_at)
         changes = table.stage_replacement(register, merged, scratch)
         changes.apply()
     return changes.written

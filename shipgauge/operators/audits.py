@@ -14,6 +14,7 @@ from shipgauge.operators.failure_rates import failure_counts
 from shipgauge.operators.frames import labelled_values, side_by_side, stack, top, top_per_group
 from shipgauge.operators.incident_links import WINDOW_HOURS, linked_incidents
 from shipgauge.operators.lead_times import commit_overlap
+from shipgauge.operators.skew import narrowed
 from shipgauge.schemas import DEPLOYMENTS, INCIDENTS, PULL_REQUESTS, TableSpec
 
 # What the lists of newest rows show between a record's key and its collection time.
@@ -59,7 +60,8 @@ def pr_link_stats(
 ) -> DataFrame:
     """One row: freshly collected pull requests, the deployments of their commits, the commits."""
     fresh = pull_requests.where(is_recent("collected_at", as_of, hours=hours))
-    return commit_overlap(fresh, deployments).select(
+    commits = fresh.select(F.col("merge_commit_sha").alias("commit_sha"))
+    return commit_overlap(fresh, narrowed(deployments, commits, ["commit_sha"])).select(
         F.col("pull_requests").alias("pr_count"),
         F.col("matched_deployments").alias("deployment_count"),
         F.col("merge_commits").alias("unique_commits"),

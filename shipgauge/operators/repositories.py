@@ -20,8 +20,8 @@ _TEAM_LENGTH = REPOSITORIES.field("team").max_length
 
 
 def distinct_repositories(rows: DataFrame) -> DataFrame:
-    """The ``name`` of every repository that occurs in ``rows``."""
-    return rows.select(F.col("repository").alias("name")).distinct()
+    """Every ``repository`` that occurs in ``rows``."""
+    return rows.select("repository").distinct()
 
 
 def _team_names() -> Column:
@@ -58,11 +58,11 @@ def repository_team_names(responses: DataFrame) -> DataFrame:
 
 
 def first_known_teams(responses: DataFrame) -> DataFrame:
-    """Per ``name``, the ``team`` text of the first response that has one that fits the register."""
+    """Per repository, the ``team`` text of the first response with one that fits the register."""
     return (
         responses.withColumn("team", F.array_join(_team_names(), TEAM_SEPARATOR))
         .where(F.length("team") <= _TEAM_LENGTH)
-        .groupBy(F.col("repository").alias("name"))
+        .groupBy("repository")
         .agg(F.min_by("team", F.struct("collected_at", "response_id")).alias("team"))
     )
 
@@ -77,8 +77,8 @@ def merge_repositories(
     """
     deploying = (
         distinct_repositories(deployments)
-        .join(first_known_teams(responses), "name", "left")
-        .withColumnRenamed("team", "found")
+        .join(first_known_teams(responses), "repository", "left")
+        .toDF("name", "found")
     )
     is_new = F.col("created_at").isNull()
     gains_team = F.col("team").isNull() & F.col("found").isNotNull()

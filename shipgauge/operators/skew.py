@@ -18,12 +18,30 @@ _SLOTS = 16_384
 _PIECES_PER_PARTITION = 4
 _MAX_PIECES = 2_048
 _MIN_PIECE_ROWS = 500
+_HASH_BYTES = 8
+
+
+def _broadcast_threshold(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= _broadcast_threshold(rows)
+
+
+def narrowed(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Those of ``rows`` that have a key of ``wanted``, and possibly others. Nothing is shuffled.
+
+    This spares a large table the shuffle of an exact join with a few rows that Spark cannot tell
+    are few. They are counted at once, and their hashes are broadcast if within the threshold.
+    """
+    _require_same_key_types(rows, wanted, on)
+    hashes = wanted.select(F.xxhash64(*on).alias("_hash"))
+    if fits_broadcast(rows) or hashes.count() * _HASH_BYTES > _broadcast_threshold(rows):
+        return rows
+    return rows.join(F.broadcast(hashes), F.xxhash64(*on) == F.col("_hash"), "semi")
 
 
 def _pieces_per_key(rows: DataFrame, on: Sequence[str]) -> Column:

@@ -93,36 +93,44 @@ def _with_fewer_repeats(stream: DataFrame) -> DataFrame:
     return stream.mapInArrow(distinct, stream.schema)
 
 
-def live_incident_links(deployments: DataFrame, incidents: DataFrame, max_delay: str) -> DataFrame:
+def _first_sightings(stream: DataFrame, state: TableSpec, side: str, max_delay: str) -> DataFrame:
+    return (
+        _with_fewer_repeats(stream.select(state.columns))
+        .withColumn(f"{side}_instant", to_instant("created_at"))
+        .withWatermark(f"{side}_instant", max_delay)
+        .dropDuplicates()
+        .withColumnRenamed("created_at", f"{side}_time")
+    )
+
+
+def live_incident_links(
+    deployments: DataFrame, incidents: DataFrame, max_delay: str, pieces: int = 8
+) -> DataFrame:
     """A stream of linked pairs for alerting, with no table in between.
 
     This is a stream-stream join whose state a watermark bounds. A record that is first seen more
     than ``max_delay`` (such as ``"3 days"``) behind the newest one may be missed.
-    """
 
-    def first_sightings(stream: DataFrame, state: TableSpec, side: str) -> DataFrame:
-        return (
-            _with_fewer_repeats(stream.select(state.columns))
-            .withColumn(f"{side}_instant", to_instant("created_at"))
-            .withWatermark(f"{side}_instant", max_delay)
-            .dropDuplicates()
-            .withColumnRenamed("created_at", f"{side}_time")
-        )
-
-    deployed = first_sightings(deployments, _SEEN_DEPLOYMENTS, "deployment")
+    The deployments of a repository and date are dealt into ``pieces``, so that today's work of a
+    monorepo is shared by several tasks. An incident goes to every piece of its two possible dates.
+    """
+    deployed = _first_sightings(deployments, _SEEN_DEPLOYMENTS, "deployment", max_delay).select(
+        "*",
+        day_of("deployment_time").alias("date"),
+        F.pmod(F.hash("deployment_id"), F.lit(pieces)).alias("piece"),
+    )
     opened_on = day_of("incident_time")
-    # Offering an incident to two dates makes the date a key, which spreads a busy repository.
-    opened = (
-        first_sightings(incidents, _SEEN_INCIDENTS, "incident")
-        .withColumn("date", F.explode(F.array(opened_on, F.date_sub(opened_on, 1))))
-        .withColumnRenamed("repository", "incident_repository")
+    opened = _first_sightings(incidents, _SEEN_INCIDENTS, "incident", max_delay).select(
+        "*",
+        F.explode(F.array(opened_on, F.date_sub(opened_on, 1))).alias("date"),
+        F.explode(F.lit(list(range(pieces)))).alias("piece"),
+    )
+    same_piece = [deployed[name] == opened[name] for name in ("repository", "date", "piece")]
+    start_time = F.col("deployment_instant")
+    in_window = F.col("incident_instant").between(start_time, start_time + span(hours=WINDOW_HOURS))
+    return (
+        deployed.join(opened, [*same_piece, in_window])
+        .drop(opened["repository"])
+        .withColumn("minutes_after_deployment", minutes_between("deployment_time", "incident_time"))
+        .select(INCIDENT_LINKS.columns)
     )
-    window_start = F.col("deployment_instant")
-    linked = [
-        F.col("repository") == F.col("incident_repository"),
-        day_of("deployment_time") == F.col("date"),
-        F.col("incident_instant").between(window_start, window_start + span(hours=WINDOW_HOURS)),
-    ]
-    minutes = minutes_between("deployment_time", "incident_time")
-    pairs = deployed.join(opened, linked).withColumn("minutes_after_deployment", minutes)
-    return pairs.select(INCIDENT_LINKS.columns)

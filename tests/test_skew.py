@@ -3,8 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from shipgauge.operators.skew import balanced_join, fits_broadcast, lookup
-from tests.comparing import assert_same_rows
+from shipgauge.operators.skew import balanced_join, fits_broadcast, lookup, narrowed
+from tests.comparing import assert_same_rows, values
 
 ROWS = 30_000
 SPREAD_BY = (["a"], ["b"])
@@ -78,6 +78,13 @@ def test_only_a_side_under_the_threshold_fits_a_broadcast(spark):
     assert not fits_broadcast(spark.range(10**9))
 
 
+def test_a_table_is_narrowed_only_by_keys_that_fit_a_broadcast(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", 80)
+    rows = spark.range(1_000)
+    assert values(narrowed(rows, rows.where("id < 10"), ["id"])) == list(range(10))
+    assert narrowed(rows, rows.where("id < 11"), ["id"]) is rows
+
+
 def test_keys_of_different_types_are_refused(spark, nothing_is_small):
     table = spark.range(10).select(F.col("id").cast("int").alias("key"))
     with pytest.raises(TypeError, match="key"):

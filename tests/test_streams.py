@@ -21,6 +21,8 @@ from shipgauge.schemas import (
 )
 from shipgauge.sources.tables import read_stream
 from shipgauge.streaming.ingestion import ingest_pages
+from shipgauge.streaming.links import live_incident_links
+from shipgauge.streaming.runner import triggered
 from tests.awkward import awkward_tables
 from tests.comparing import assert_matches_sql, data_files, stated_in_sql, values
 from tests.faults import stopped_at
@@ -139,6 +141,21 @@ def test_alerts_pair_across_batches_and_ignore_repeats(spark, tmp_path):
     assert values(spark.read.parquet(str(tmp_path / "output/alerts"))) == values(alerts)
 
 
+def test_the_watermark_frees_the_state_of_the_alert_join(spark, tmp_path):
+    times = [at("01-10"), at("03-10")]
+    tables = {
+        DEPLOYMENT_FEED: observed(*(deployment(created_at=time) for time in times)),
+        INCIDENT_FEED: observed(*(incident(created_at=time) for time in times)),
+    }
+    data_dir = write_folder(tmp_path / "data", tables)
+    feeds = (read_stream(spark, data_dir, spec) for spec in tables)
+    writer = triggered(live_incident_links(*feeds, "1 day", pieces=1).writeStream, every=None)
+    query = writer.format("noop").start(checkpointLocation=str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    held = [sum(part.numRowsTotal for part in p.stateOperators) for p in query.recentProgress]
+    assert held == [10, 5]
+
+
 def test_a_missing_table_is_not_taken_for_an_empty_stream(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="deployment_feed"):
         read_stream(spark, str(tmp_path), DEPLOYMENT_FEED)

@@ -13,7 +13,7 @@ from shipgauge.jobs.feeds import store_feeds
 from shipgauge.jobs.storing import import_history, maintain
 from shipgauge.operators.merges import Policy
 from shipgauge.schemas import DAILY_METRICS, DEPLOYMENTS, FEED_OF, INCIDENTS, PULL_REQUESTS
-from shipgauge.sources.files import scratch_space, shared_folder
+from shipgauge.sources.files import exists, scratch_space, shared_folder
 from shipgauge.sources.outputs import OutputFolder
 from shipgauge.sources.tables import SchemaError
 from shipgauge.sources.warehouse import Layout, Warehouse
@@ -155,13 +155,15 @@ def test_history_with_a_wrong_schema_is_refused(spark, tmp_path, warehouse, chan
 
 def test_scratch_space_lies_in_the_shared_folder_and_goes_even_on_failure(spark):
     with pytest.raises(ZeroDivisionError), scratch_space(spark) as scratch:
-        assert scratch.save(spark.range(3)).count() == 3 and data_files(scratch.path)
+        assert scratch.save(spark.range(3)).count() == 3 and exists(spark, scratch.path)
         raise ZeroDivisionError
-    assert Path(scratch.path).parent == Path(spark.conf.get("spark.checkpoint.dir"))
-    assert not Path(scratch.path).exists()
+    assert scratch.path.startswith(shared_folder(spark))
+    assert not exists(spark, scratch.path)
 
 
-def test_a_cluster_never_falls_back_to_a_local_folder():
+def test_a_cluster_uses_the_folder_that_it_names_and_never_a_local_one():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
+    assert shared_folder(named) == "hdfs:///shared"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
