@@ -45,7 +45,7 @@ class CollectorsFailed(ExceptionGroup):
 
 @dataclass(frozen=True)
 class _Run:
-    """One collector's pages, judged: the ``rejected`` polls and the ``nodes`` of the others."""
+    """One collector's pages, screened: the ``rejected`` polls and the ``nodes`` of the others."""
 
     warehouse: Warehouse
     table: TableSpec
@@ -84,7 +84,7 @@ class _Run:
 
 
 @contextmanager
-def _judge_polls(
+def _screen_polls(
     warehouse: Warehouse,
     table: TableSpec,
     pages: DataFrame,
@@ -112,7 +112,7 @@ def collect_deployments(
     The report counts the deployments seen by repository and by status.
     """
     maintain(warehouse, derived.DAILY_METRICS, run_at)
-    with _judge_polls(warehouse, DEPLOYMENTS, pages, settings, run_at) as run:
+    with _screen_polls(warehouse, DEPLOYMENTS, pages, settings, run_at) as run:
         deployments = storable_records(run.nodes)
         registered, written = in_parallel(
             warehouse.spark,
@@ -135,7 +135,7 @@ def collect_pull_requests(
 
     The report counts them by repository, before those without a merge commit are dropped.
     """
-    with _judge_polls(warehouse, PULL_REQUESTS, pages, settings, run_at) as run:
+    with _screen_polls(warehouse, PULL_REQUESTS, pages, settings, run_at) as run:
         written = run.store(Policy.LATEST)
         skipped = F.col("skipped")
         merged = run.counted().where(skipped.isNull() | (skipped == NO_MERGE_COMMIT))
@@ -153,7 +153,7 @@ def collect_incidents(
 
     The report counts them by repository and by state.
     """
-    with _judge_polls(warehouse, INCIDENTS, pages, settings, run_at) as run:
+    with _screen_polls(warehouse, INCIDENTS, pages, settings, run_at) as run:
         written = run.store(Policy.LATEST)
         kept = run.counted("state").where(F.col("skipped").isNull())
         run.report(written, batches.incident_summary(kept))

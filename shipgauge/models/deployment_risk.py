@@ -48,10 +48,10 @@ def _history_events(releases: DataFrame, incidents: DataFrame) -> DataFrame:
         named = (count.alias(name) for name, count in counts.items())
         return rows.select("repository", known.alias("created_at"), *named)
 
-    judged = created + span(hours=WINDOW_HOURS)
+    settled = created + span(hours=WINDOW_HOURS)
     return stack(
         [
-            events(releases, judged, clean_releases=1 - troubled, troubled_releases=troubled),
+            events(releases, settled, clean_releases=1 - troubled, troubled_releases=troubled),
             events(incidents, created, incidents=F.lit(1), last_week_incidents=F.lit(1)),
             events(incidents, created + span(days=7), last_week_incidents=F.lit(-1)),
         ]

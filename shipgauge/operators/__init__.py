@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. They read no files and no clock."""
+"""Transformations from DataFrames to DataFrames. They open no tables and read no clock."""

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, time
 from fractions import Fraction
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -18,17 +19,18 @@ from pyspark.sql import functions as F
 
 from shipgauge.functions import tiers
 from shipgauge.functions.ratios import percent, ratio
-from shipgauge.functions.states import is_one_of, is_release, is_restored
+from shipgauge.functions.states import is_one_of, is_release
 from shipgauge.functions.times import MINUTES_PER_HOUR, day_of, moment, period_of
 from shipgauge.operators.failure_rates import failure_counts
-from shipgauge.operators.frames import side_by_side, stack
+from shipgauge.operators.frames import side_by_side, stack, with_subtotals
 from shipgauge.operators.frequency import days_spanned, outcome_counts
 from shipgauge.operators.incident_links import (
     flag_failed_deployments,
     linked_incidents,
     recovery_minutes,
 )
-from shipgauge.operators.lead_times import commit_overlap, lead_minutes
+from shipgauge.operators.lead_statistics import lead_minutes
+from shipgauge.operators.lead_times import commit_overlap
 from shipgauge.operators.quantiles import MEDIAN, weighted_quantiles
 from shipgauge.operators.repositories import repository_owners
 from shipgauge.operators.restores import restore_minutes
@@ -127,7 +129,7 @@ def _hour_statistics(
     hours = (
         F.when(F.col("kind") == kind, F.col(name) / MINUTES_PER_HOUR).alias(f"{name}_{kind}_hours")
         for kind in minutes
-        for name in ("mean", *fractions)
+        for name in fractions
     )
     return found.select(*by, *hours)
 
@@ -158,7 +160,7 @@ def _summarize_tables(tables: DeliveryTables, by: Sequence[str]) -> DataFrame:
         by,
         _deployment_days(deployments, incidents, by),
         also=[pull_requests, incidents] if by else [],
-        lead=lead_minutes(pull_requests, deployments, pull_request_columns=by),
+        lead=lead_minutes(pull_requests, deployments, by),
         restore=restore_minutes(incidents, by),
     )
 
@@ -197,7 +199,7 @@ def metric_trends(tables: DeliveryTables, grain: str = "week") -> DataFrame:
         by,
         _deployment_days(deployments, incidents, by),
         also=[incidents],
-        lead=lead_minutes(tables.pull_requests, deployments, deployment_columns=by),
+        lead=lead_minutes(tables.pull_requests, deployments, by, of_deployment=True),
         restore=restore_minutes(incidents, by),
     )
     return summary.select(
@@ -221,17 +223,17 @@ def metrics_by_team(tables: DeliveryTables, repositories: DataFrame) -> DataFram
     deployments, pull_requests, incidents = tables
     owners = repository_owners(repositories)
 
-    def by_team(minutes: DataFrame, origin: DataFrame) -> DataFrame:
-        return lookup(minutes, owners, ["repository"], ["minutes"], sized_by=origin)
+    def by_team(rows: DataFrame, origin: DataFrame = pull_requests) -> DataFrame:
+        owned = lookup(rows, owners, ["repository"], rows.columns, sized_by=origin)
+        return owned.drop("repository")
 
     days = _deployment_days(deployments, incidents, ["repository"])
-    lead = lead_minutes(pull_requests, deployments, pull_request_columns=["repository"])
     others = stack(rows.select("repository") for rows in (pull_requests, incidents)).distinct()
     summary = _summarize(
         ["team"],
         days.join(owners, "repository", "left"),
         also=[others.join(owners, "repository", "left")],
-        lead=by_team(lead, pull_requests),
+        lead=lead_minutes(pull_requests, deployments, ["repository"], regroup=by_team),
         restore=by_team(restore_minutes(incidents, ["repository"]), incidents),
     )
     return summary.select("team", "total_deployments", *_FOUR_METRICS)
@@ -247,7 +249,7 @@ def sliced_metrics(
         by,
         _deployment_days(selected.deployments, selected.incidents_of_any_date, by),
         also=[selected.incidents],
-        lead=lead_minutes(tables.pull_requests, selected.deployments, deployment_columns=by),
+        lead=lead_minutes(tables.pull_requests, selected.deployments, by, of_deployment=True),
         restore=restore_minutes(selected.incidents, by),
     )
     return summary.select(*by, "total_deployments", *_FOUR_METRICS)
@@ -261,18 +263,10 @@ def slicer_totals(tables: DeliveryTables) -> DataFrame:
     """
     by = ["month", "repository", "environment"]
     deployments = tables.deployments.withColumn("month", period_of("created_at", "month"))
-
-    def in_every_combination(facts: DataFrame) -> DataFrame:
-        for name in by:
-            facts = facts.withColumn(name, F.explode(F.array(name, F.lit(None))))
-        return facts
-
-    lead = lead_minutes(tables.pull_requests, deployments, deployment_columns=by)
-    summary = _summarize(
-        by,
-        in_every_combination(_deployment_days(deployments, tables.incidents, by)),
-        lead=in_every_combination(lead),
-    )
+    totalled = partial(with_subtotals, columns=by)
+    days = totalled(_deployment_days(deployments, tables.incidents, by))
+    lead = lead_minutes(tables.pull_requests, deployments, by, of_deployment=True, regroup=totalled)
+    summary = _summarize(by, days, lead=lead)
     measures = ("total_deployments", "active_days", "cfr_percent", "median_lead_hours")
     return summary.select(*by, *measures)
 
@@ -297,7 +291,7 @@ def _measure_pages() -> dict[str, tuple[dict[str, Column], dict[str, Column]]]:
                 "Deployed Pull Requests": F.col("deployed_pull_requests"),
                 "Deployed Pull Requests %": percent("deployed_pull_requests", "pull_requests"),
                 "Median Lead Time (Hours)": F.col("median_lead_hours"),
-                "Mean Lead Time (Hours)": F.col("mean_lead_hours"),
+                "P75 Lead Time (Hours)": F.col("p75_lead_hours"),
                 "P90 Lead Time (Hours)": F.col("p90_lead_hours"),
             },
             {"Performance Level": tiers.lead_tier("median_lead_hours", tiers.LEAD_TIME_TIERS)},
@@ -331,6 +325,8 @@ def dashboard_measures(tables: DeliveryTables) -> DataFrame:
     """The dashboard's 28 cards, seven per page: a numeric ``value`` or, for a tier, a ``label``."""
     deployments, pull_requests, incidents = tables
     followed, day = F.col("has_incident") == 1, day_of("created_at")
+    restored = restore_minutes(incidents)
+    fractions = MEDIAN | {"p75": Fraction(3, 4), "p90": Fraction(9, 10)}
     parts = [
         flag_failed_deployments(deployments, incidents).agg(
             *outcome_counts("deployments", "successful", "failed"),
@@ -341,13 +337,17 @@ def dashboard_measures(tables: DeliveryTables) -> DataFrame:
             F.count_if(is_release() & followed).alias("followed_releases"),
         ),
         commit_overlap(pull_requests, deployments),
-        incidents.agg(F.count("*").alias("incidents"), F.count_if(is_restored()).alias("restored")),
+        incidents.agg(F.count("*").alias("incidents")),
+        restored.agg(
+            F.count("*").alias("restored"),
+            (F.avg("minutes") / MINUTES_PER_HOUR).alias("mean_restore_hours"),
+        ),
         linked_incidents(incidents, deployments).agg(F.count("*").alias("linked")),
         _hour_statistics(
             [],
-            MEDIAN | {"p90": Fraction(9, 10)},
-            lead=lead_minutes(pull_requests, deployments),
-            restore=restore_minutes(incidents),
+            fractions,
+            lead=lead_minutes(pull_requests, deployments, fractions=fractions),
+            restore=restored,
             recovery=recovery_minutes(deployments, incidents),
         ),
     ]

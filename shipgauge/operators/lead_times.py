@@ -8,22 +8,17 @@ when it was opened. Negative lead times come from wrong commit dates and are kep
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shipgauge.functions.ratios import rounded_hours
 from shipgauge.functions.states import has_succeeded, is_production, is_release
-from shipgauge.functions.tiers import LEAD_TIME_TIERS, lead_tier
-from shipgauge.functions.times import MINUTES_PER_HOUR, minute_number, minutes_between, period_of
-from shipgauge.operators.frames import side_by_side, stack, top
-from shipgauge.operators.quantiles import weighted_quantiles
+from shipgauge.functions.times import minutes_between
+from shipgauge.operators.frames import stack, top
 from shipgauge.operators.skew import balanced_join, lookup
 from shipgauge.operators.timelines import as_of_join
 
-HISTOGRAM_EDGES = (0, 1, 24, 168, 720)
-
 _COMMIT = "merge_commit_sha"
 _PULL_REQUEST = ("repository", "pr_number")
 
@@ -87,40 +82,6 @@ def _earliest(deployments: DataFrame, per: Sequence[str]) -> DataFrame:
     return deployments.groupBy(*per).agg(first.alias("first")).select(*per, "first.*")
 
 
-def lead_minutes(
-    pull_requests: DataFrame,
-    deployments: DataFrame,
-    pull_request_columns: Sequence[str] = (),
-    deployment_columns: Sequence[str] = (),
-) -> DataFrame:
-    """Lead times as ``minutes`` with a ``weight``, the number of pairs that a row stands for.
-
-    Both sides are counted per commit and minute before they meet, so a commit that is redeployed
-    all year costs a row per minute at most. The named columns of each side are kept for grouping.
-    """
-    started = pull_requests.select(
-        _COMMIT, *pull_request_columns, minute_number(work_started()).alias("_started")
-    )
-    deployed = deployments.select(
-        F.col("commit_sha").alias(_COMMIT),
-        *deployment_columns,
-        minute_number("created_at").alias("_deployed"),
-    )
-    met = balanced_join(
-        started.groupBy(started.columns).agg(F.count("*").alias("_changes")),
-        deployed.groupBy(deployed.columns).agg(F.count("*").alias("_deployments")),
-        [_COMMIT],
-        spread_by=(started.columns, deployed.columns),
-        sized_by=(started, deployed),
-    )
-    return met.select(
-        *pull_request_columns,
-        *deployment_columns,
-        (F.col("_deployed") - F.col("_started")).alias("minutes"),
-        (F.col("_changes") * F.col("_deployments")).alias("weight"),
-    )
-
-
 def lead_time_analysis(
     pull_requests: DataFrame,
     deployments: DataFrame,
@@ -248,68 +209,3 @@ def lead_time_to_next_release(pull_requests: DataFrame, deployments: DataFrame)
         (F.col("release.commit_sha") == F.col(_COMMIT)).alias("same_commit"),
         minutes_between(work_started(), "release.created_at").alias("lead_time_minutes"),
     )
-
-
-def lead_time_histogram(
-    pull_requests: DataFrame, deployments: DataFrame, edges: Sequence[int] = HISTOGRAM_EDGES
-) -> DataFrame:
-    """Pairs per bucket of hours, empty buckets included. The outer buckets are open-ended."""
-    if not edges or any(lower >= upper for lower, upper in pairwise(edges)):
-        raise ValueError(f"edges must be given in strictly rising order: {edges}")
-    bounds = list(pairwise([None, *edges, None]))
-    bucket = sum((F.col("minutes") >= edge * MINUTES_PER_HOUR).cast("int") for edge in edges)
-    buckets = [
-        F.struct(
-            F.lit(number).alias("bucket"),
-            F.lit(lower).cast("int").alias("from_hours"),
-            F.lit(upper).cast("int").alias("to_hours"),
-            F.zeroifnull(F.sum(F.when(F.col("bucket") == number, F.col("weight")))).alias("pairs"),
-        )
-        for number, (lower, upper) in enumerate(bounds)
-    ]
-    return (
-        lead_minutes(pull_requests, deployments)
-        .withColumn("bucket", bucket)
-        .agg(F.array(*buckets).alias("buckets"))
-        .select(F.inline("buckets"))
-    )
-
-
-def median_lead_time(
-    pull_requests: DataFrame, deployments: DataFrame, by: Sequence[str] = ()
-) -> DataFrame:
-    """Per group of pull requests: its ``pairs`` and their exact ``median_lead_hours``, or null."""
-    minutes = lead_minutes(pull_requests, deployments, pull_request_columns=by)
-    medians = weighted_quantiles(minutes, by, "minutes", "weight")
-    groups = pull_requests.groupBy(*by).agg(F.count("*").alias("pull_requests"))
-    return side_by_side([groups, medians], by).select(
-        *by,
-        F.zeroifnull("count").alias("pairs"),
-        (F.col("median") / MINUTES_PER_HOUR).alias("median_lead_hours"),
-    )
-
-
-def lead_time_tier(medians: DataFrame) -> DataFrame:
-    """Add ``tier`` to the result of :func:`median_lead_time`."""
-    return medians.withColumn("tier", lead_tier("median_lead_hours", LEAD_TIME_TIERS))
-
-
-def approx_lead_time_percentiles(
-    pull_requests: DataFrame,
-    deployments: DataFrame,
-    percentiles: Sequence[int] = (50, 90, 99),
-    accuracy: int = 2_000,
-) -> DataFrame:
-    """Estimated lead time percentiles per deployment month and environment, in one pass.
-
-    Each is off by at most ``1 / accuracy`` of its group's ranks.
-    """
-    fractions = [percentile / 100 for percentile in percentiles]
-    estimates = F.percentile_approx(F.col("lead_time_minutes").cast("double"), fractions, accuracy)
-    return (
-        commit_pairs(pull_requests, deployments)
-        .groupBy(period_of("deployed_at", "month").alias("month"), "environment")
-        .agg(F.count("*").alias("pairs"), estimates.alias("estimates"))
-        .withColumns({f"p{p}_minutes": F.col("estimates")[i] for i, p in enumerate(percentiles)})
-        .drop("estimates")
-    )

@@ -7,13 +7,14 @@ blocks are opened.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shipgauge.functions.ratios import whole_quotient
+from shipgauge.operators.frames import group_key
 
 MEDIAN = {"median": Fraction(1, 2)}
 
@@ -30,7 +31,7 @@ def _counted_values(rows: DataFrame, by: Sequence[str], value: str, weight: str)
     The result has two readers, which share its shuffle only if both take all its rows and columns.
     The keys are therefore made non-null, so that joining on them adds no filter.
     """
-    group = F.struct(*by) if by else F.lit(0)
+    group = group_key(by)
     counted = rows.groupBy(*by, value).agg(F.sum(weight).alias(weight))
     return counted.select(
         F.xxhash64(group).alias("group_hash"),
@@ -42,21 +43,50 @@ def _counted_values(rows: DataFrame, by: Sequence[str], value: str, weight: str)
 
 
 def _placed_blocks(values: DataFrame) -> DataFrame:
-    """Each block's ``size``, the weight ``before`` it, and its group's ``count`` and ``sum``."""
+    """Each block's ``size``, the weight ``before`` it, and its group's ``count``."""
     in_order = Window.partitionBy(*_GROUP).orderBy("least")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     blocks = values.groupBy(*_BLOCK).agg(
-        F.min("value").alias("least"),
-        F.sum("weight").alias("size"),
-        F.sum(F.col("weight").cast("double") * F.col("value")).alias("sum"),
+        F.min("value").alias("least"), F.sum("weight").alias("size")
     )
     return blocks.withColumns(
-        {
-            "before": F.sum("size").over(so_far) - F.col("size"),
-            "count": F.sum("size").over(whole),
-            "sum": F.sum("sum").over(whole),
-        }
+        {"before": F.sum("size").over(so_far) - F.col("size"), "count": F.sum("size").over(whole)}
+    )
+
+
+def _ranks(fraction: Fraction) -> tuple[Column, Column, Column]:
+    """``low``, ``high`` and ``share``: the quantile lies that far between the two ranks' values."""
+    if not 0 <= fraction <= 1:
+        raise ValueError(f"quantiles lie between 0 and 1: {fraction}")
+    steps = (F.col("count") - 1) * fraction.numerator
+    share = (steps % fraction.denominator) / fraction.denominator
+    low = whole_quotient(steps, F.lit(fraction.denominator)) + 1
+    return low, low + F.ceil(share), share
+
+
+def _value_at(rank: Column) -> Column:
+    return F.min(F.when(F.col("rank") >= rank, F.col("value")))
+
+
+def _from_wanted_blocks(
+    values: DataFrame,
+    by: Sequence[str],
+    fractions: Collection[Fraction],
+    aggregates: Mapping[str, Column],
+) -> DataFrame:
+    """Rank the values in the blocks that hold the quantiles, and aggregate them per group."""
+    is_wanted = F.lit(False)
+    for low, high, _ in map(_ranks, fractions):
+        is_wanted |= (F.col("before") < high) & (F.col("before") + F.col("size") >= low)
+    within_block = Window.partitionBy(*_BLOCK).orderBy("value")
+    so_far = within_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        values.join(_placed_blocks(values).where(is_wanted), list(_BLOCK))
+        .withColumn("rank", F.col("before") + F.sum("weight").over(so_far))
+        .groupBy("group", "count")
+        .agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+        .select(*(F.col("group")[name].alias(name) for name in by), "count", *aggregates)
     )
 
 
@@ -67,32 +97,23 @@ def weighted_quantiles(
     weight: str,
     fractions: Mapping[str, Fraction] = MEDIAN,
 ) -> DataFrame:
-    """Per ``by`` group: ``count``, ``mean`` and an interpolated quantile for each of ``fractions``.
+    """Per ``by`` group: its ``count`` and an interpolated quantile for each of ``fractions``.
 
     A row stands for ``weight`` occurrences of its integer ``value``; neither may be null. Null is
     a group like any other, and groups without rows do not appear.
     """
-    if not all(0 <= fraction <= 1 for fraction in fractions.values()):
-        raise ValueError(f"quantiles lie between 0 and 1: {fractions}")
-
-    is_wanted, quantiles = F.lit(False), []
+    quantiles = {}
     for name, fraction in fractions.items():
-        # The quantile lies `share` of the way from the value of rank `low` to that of rank `high`.
-        steps = (F.col("count") - 1) * fraction.numerator
-        share = (steps % fraction.denominator) / fraction.denominator
-        low = whole_quotient(steps, F.lit(fraction.denominator)) + 1
-        high = low + F.ceil(share)
-        is_wanted |= (F.col("before") < high) & (F.col("before") + F.col("size") >= low)
-        lower, upper = (F.min(F.when(F.col("rank") >= at, F.col("value"))) for at in (low, high))
-        quantiles.append((lower + (upper - lower) * share).alias(name))
-
+        low, high, share = _ranks(fraction)
+        quantiles[name] = _value_at(low) + (_value_at(high) - _value_at(low)) * share
     values = _counted_values(rows, by, value, weight)
-    within_block = Window.partitionBy(*_BLOCK).orderBy("value")
-    so_far = within_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        values.join(_placed_blocks(values).where(is_wanted), list(_BLOCK))
-        .withColumn("rank", F.col("before") + F.sum("weight").over(so_far))
-        .groupBy("group", "count")
-        .agg((F.max("sum") / F.col("count")).alias("mean"), *quantiles)
-        .select(*(F.col("group")[name].alias(name) for name in by), "count", "mean", *fractions)
-    )
+    return _from_wanted_blocks(values, by, fractions.values(), quantiles)
+
+
+def quantile_neighbours(
+    rows: DataFrame, by: Sequence[str], value: str, weight: str, fractions: Collection[Fraction]
+) -> DataFrame:
+    """Per group, the ``neighbours`` between which :func:`weighted_quantiles` interpolates."""
+    ranks = (rank for low, high, _ in map(_ranks, fractions) for rank in (low, high))
+    neighbours = {"neighbours": F.array(*map(_value_at, ranks))}
+    return _from_wanted_blocks(_counted_values(rows, by, value, weight), by, fractions, neighbours)

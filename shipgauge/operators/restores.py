@@ -51,15 +51,20 @@ def restore_time_by_repository(incidents: DataFrame) -> DataFrame:
 
 def median_restore_time(incidents: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Per group: its ``incidents``, the restored ones, and their median and mean hours."""
+    minutes = F.when(is_restored(), minutes_between("created_at", "closed_at"))
     counts = incidents.groupBy(*by).agg(
-        F.count("*").alias("incidents"), F.count_if(is_restored()).alias("closed_incidents")
+        F.count("*").alias("incidents"),
+        F.count(minutes).alias("closed_incidents"),
+        F.avg(minutes).alias("mean"),
     )
-    hours = weighted_quantiles(restore_minutes(incidents, by), by, "minutes", "weight").select(
+    medians = weighted_quantiles(restore_minutes(incidents, by), by, "minutes", "weight")
+    return side_by_side([counts, medians], by).select(
         *by,
+        "incidents",
+        "closed_incidents",
         (F.col("median") / MINUTES_PER_HOUR).alias("median_restore_hours"),
         (F.col("mean") / MINUTES_PER_HOUR).alias("mean_restore_hours"),
     )
-    return side_by_side([counts, hours], by)
 
 
 def restore_time_tier(medians: DataFrame) -> DataFrame:

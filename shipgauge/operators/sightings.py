@@ -195,14 +195,14 @@ def assess_pages(pages: DataFrame, table: TableSpec, settings: CollectorSettings
     a poll are old news; these carry no record, which keeps the result small.
     """
     is_node = F.col("position").isNotNull()
-    judged = page_sightings(pages, table, settings, keep_bad_pages=True).withColumns(
+    screened = page_sightings(pages, table, settings, keep_bad_pages=True).withColumns(
         {
             "skipped": F.when(is_node, skip_reason(table, settings)),
             "violations": F.when(is_node, violations(table)),
         }
     )
     needed = is_node & (F.col("skipped").isNull() | ~is_valid())
-    return judged.select(
+    return screened.select(
         *PAGES_OF[table].columns,
         "fault",
         "position",

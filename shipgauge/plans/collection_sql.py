@@ -7,7 +7,7 @@ def _accepted(kept: str, valid: str, pages: str) -> str:
     return f"""(
         SELECT * FROM {kept}
         WHERE poll_id NOT IN (
-            SELECT poll_id FROM {terms.judged_pages(pages)} WHERE fault IS NOT NULL
+            SELECT poll_id FROM {terms.screened_pages(pages)} WHERE fault IS NOT NULL
         )
         QUALIFY bool_and({valid}) OVER (PARTITION BY poll_id)
     )"""

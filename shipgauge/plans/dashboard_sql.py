@@ -133,7 +133,8 @@ UNION ALL SELECT 'Lead Time for Changes', * FROM (
     UNION ALL SELECT 'Deployed Pull Requests %', coalesce(avg(if(deployed, 100, 0)), 0), NULL
         FROM changes
     UNION ALL SELECT 'Median Lead Time (Hours)', median_lead_hours, NULL FROM card
-    UNION ALL SELECT 'Mean Lead Time (Hours)', avg(lead_minutes) / 60, NULL FROM facts
+    UNION ALL SELECT 'P75 Lead Time (Hours)', quantile_cont(lead_minutes, 0.75) / 60, NULL
+        FROM facts
     UNION ALL SELECT 'P90 Lead Time (Hours)', quantile_cont(lead_minutes, 0.9) / 60, NULL FROM facts
     UNION ALL SELECT 'Performance Level', NULL, lead_tier || CASE lead_tier
         WHEN 'Elite' THEN ' (<1 day)' WHEN 'High' THEN ' (1-7 days)'

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shipgauge.operators import lead_times
+from shipgauge.operators import lead_statistics, lead_times
 from shipgauge.schemas import DEPLOYMENTS, PULL_REQUESTS
 from shipgauge.sources.tables import read_tables
 
@@ -49,15 +49,15 @@ def lead_time_samples(spark: SparkSession, data_dir: str, n: int = 10) -> DataFr
 
 def lead_time_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of lead times over buckets of hours."""
-    return lead_times.lead_time_histogram(*_changes(spark, data_dir))
+    return lead_statistics.lead_time_histogram(*_changes(spark, data_dir))
 
 
 def lead_time_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each repository's median lead time, with its performance tier."""
-    medians = lead_times.median_lead_time(*_changes(spark, data_dir), ["repository"])
-    return lead_times.lead_time_tier(medians)
+    medians = lead_statistics.median_lead_time(*_changes(spark, data_dir), ["repository"])
+    return lead_statistics.lead_time_tier(medians)
 
 
 def approx_lead_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median and tail lead times per month and environment."""
-    return lead_times.approx_lead_time_percentiles(*_changes(spark, data_dir))
+    return lead_statistics.approx_lead_time_percentiles(*_changes(spark, data_dir))

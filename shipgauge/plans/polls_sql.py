@@ -18,7 +18,7 @@ from shipgauge.plans.terms_sql import (
     VALID_PULL_REQUEST,
     first_deployments,
     form_answer,
-    judged_pages,
+    screened_pages,
     latest_incidents,
     latest_pull_requests,
 )
@@ -34,14 +34,14 @@ POLLED_PULL_REQUESTS = latest_pull_requests(STORABLE_PULL_REQUESTS)
 POLLED_INCIDENTS = latest_incidents(STORABLE_INCIDENTS)
 
 _ALL_PAGES = " UNION ALL ".join(
-    f"SELECT '{source}' AS source, * FROM {judged_pages(source)}"
+    f"SELECT '{source}' AS source, * FROM {screened_pages(source)}"
     for source in ("deployment_pages", "pull_request_pages", "issue_pages")
 )
 
 POLL_HEALTH = f"""
-WITH judged AS ({_ALL_PAGES}), good_polls AS (
+WITH screened AS ({_ALL_PAGES}), good_polls AS (
     SELECT source, organization, min(collected_at) AS polled_at
-    FROM judged GROUP BY source, organization, poll_id HAVING count(fault) = 0
+    FROM screened GROUP BY source, organization, poll_id HAVING count(fault) = 0
 ), waits AS (
     SELECT source, organization, max(polled_at) AS last_good_poll,
         max(gap) // 1000000 AS longest_gap_seconds
@@ -60,7 +60,7 @@ SELECT * FROM (
         count(*) FILTER (fault = 'unreadable') AS unreadable_pages,
         count(DISTINCT poll_id) AS polls,
         count(DISTINCT poll_id) FILTER (fault IS NOT NULL) AS failed_polls
-    FROM judged GROUP BY ALL
+    FROM screened GROUP BY ALL
 ) LEFT JOIN waits USING (source, organization)
 """
 
@@ -69,7 +69,7 @@ def _rejected(source: str, kept: str, valid: str) -> str:
     return f"""
         SELECT '{source}' AS source, poll_id, collected_at, page_id, organization,
             coalesce(fault, 'invalid_node') AS reason
-        FROM {judged_pages(source)}
+        FROM {screened_pages(source)}
         WHERE fault IS NOT NULL OR page_id IN (SELECT page_id FROM {kept} WHERE NOT {valid})
         QUALIFY row_number() OVER (PARTITION BY poll_id ORDER BY collected_at, page_id) = 1"""
 

@@ -157,7 +157,7 @@ _LISTINGS = "$.data.organization.repositories.nodes"
 _WHITE_SPACE = r"[\t-\r\x{85}\p{Z}]"
 
 
-def judged_pages(pages: str) -> str:
+def screened_pages(pages: str) -> str:
     return f"""(
         SELECT *, CASE
             WHEN http_status IS DISTINCT FROM 200 THEN 'http_failure'
@@ -178,7 +178,7 @@ def listings(pages: str, child: str) -> str:
                 unnest(listed) AS listing, generate_subscripts(listed, 1) AS listing_index
             FROM (
                 SELECT *, json_extract(doc, '{_LISTINGS}[*]') AS listed
-                FROM {judged_pages(pages)} WHERE fault IS NULL
+                FROM {screened_pages(pages)} WHERE fault IS NULL
             )
         )
     )"""

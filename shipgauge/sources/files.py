@@ -102,6 +102,11 @@ class Scratch:
         return self.spark.read.schema(rows.schema).parquet(path)
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """``rows`` as read back from the shared folder, where they stay for a lazy result to use."""
+    return Scratch(rows.sparkSession, shared_folder(rows.sparkSession)).save(rows)
+
+
 @contextmanager
 def scratch_space(
     spark: SparkSession, parent: str | None = None, keep_on_failure: bool = False

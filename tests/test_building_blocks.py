@@ -34,7 +34,7 @@ def test_quantiles_are_exact(spark, rows):
     frame = table(spark, "name string, minutes bigint, n bigint", rows)
     found = weighted_quantiles(frame, ["name"], "minutes", "n", FRACTIONS).collect()
     assert {row[0]: row[1:] for row in found} == {
-        group: pytest.approx((len(xs), np.mean(xs), *np.percentile(xs, [0, 50, 90, 100])), abs=1e-6)
+        group: pytest.approx((len(xs), *np.percentile(xs, [0, 50, 90, 100])), abs=1e-6)
         for group, xs in repeated.items()
     }
 

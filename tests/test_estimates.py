@@ -4,6 +4,7 @@ import math
 
 import pytest
 
+from shipgauge.operators import lead_statistics
 from shipgauge.plans.frequency import approx_deployment_reach
 from shipgauge.plans.lead_time import approx_lead_time_percentiles
 from shipgauge.plans.terms_sql import LEAD_MINUTES, SAME_COMMIT
@@ -43,6 +44,15 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir):
 
 
 def test_percentiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
+    check_percentiles(spark, data_dir)
+
+
+def test_percentiles_of_much_shared_commits(spark, awkward_data, monkeypatch):
+    monkeypatch.setattr(lead_statistics, "_MAX_JOINED_CHANGES", 2)
+    check_percentiles(spark, awkward_data)
+
+
+def check_percentiles(spark, data_dir):
     estimates = approx_lead_time_percentiles(spark, data_dir)
     for found, (month, environment, minutes) in beside(estimates, SORTED_LEAD_TIMES, data_dir):
         count = len(minutes)
