@@ -16,9 +16,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shipgauge.operators.frames import group_key, stack
+from shipgauge.operators.frames import stack
 from shipgauge.operators.quantiles import quantile_neighbours
-from shipgauge.operators.skew import balanced_join, lookup
+from shipgauge.operators.skew import balanced_join, lookup, spread_out
 from shipgauge.sources.files import checkpointed
 
 # Stretches start out 2**15 minutes long, about three weeks, and each pass splits them in 2**5.
@@ -79,7 +79,7 @@ def summarized_differences(
         # A target and the minutes of a pair of stretches are each off by less than one stretch.
         is_near = _has_target_within(2 << bits)
         known = known.unionByName(rough.where(~is_near).select(known.columns))
-        pairs = rough.where(is_near).select(pairs.columns)
+        pairs = spread_out(rough.where(is_near).select(pairs.columns))
         for side in sides:
             pairs = side.split(pairs, bits - _STEP_BITS)
     return known.unionByName(measured(pairs, 0).select(known.columns))
@@ -101,8 +101,11 @@ def _with_targets(
     if not fractions:
         return rough.withColumn("targets", fixed)
     everything = stack([known, rough.select(known.columns)])
-    targets = quantile_neighbours(everything, by, "minutes", "weight", fractions).select(
-        group_key(by).alias("group"), F.concat("neighbours", fixed).alias("targets")
-    )
-    grouped = rough.withColumn("group", group_key(by))
-    return lookup(grouped, checkpointed(targets), ["group"], rough.columns, "inner")
+    found = quantile_neighbours(everything, by, "minutes", "weight", fractions)
+    found = checkpointed(found.withColumn("targets", F.concat("neighbours", fixed)))
+    if not by:
+        return rough.withColumn("targets", found.select("targets").scalar())
+    # As a struct, a null group matches too.
+    group = F.struct(*by).alias("group")
+    targets = found.select(group, "targets")
+    return lookup(rough.select("*", group), targets, ["group"], rough.columns)

@@ -25,11 +25,6 @@ def side_by_side(frames: Iterable[DataFrame], by: Sequence[str]) -> DataFrame:
     return stacked.groupBy(*by).agg(*(F.max(name).alias(name) for name in values))
 
 
-def group_key(by: Sequence[str]) -> Column:
-    """One value that stands for a group and, unlike the group's columns, is never null."""
-    return F.struct(*by) if by else F.lit(0)
-
-
 def with_subtotals(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Each row once for every subset of ``columns``, with the others set to null."""
     for name in columns:

@@ -44,14 +44,22 @@ def narrowed(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame
     return rows.join(F.broadcast(hashes), F.xxhash64(*on) == F.col("_hash"), "semi")
 
 
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread_out(rows: DataFrame) -> DataFrame:
+    """Deal distinct rows that are about to multiply over all tasks, however small they are yet."""
+    return rows.repartition(_shuffle_partitions(rows), *rows.columns)
+
+
 def _pieces_per_key(rows: DataFrame, on: Sequence[str]) -> Column:
     """Into how many pieces to deal a key so that each is a fraction of an average partition.
 
     The subquery behind the column shuffles at most ``_SLOTS`` counts per task and yields a map of
     fewer than ``_MAX_PIECES`` entries, whatever the size of ``rows``.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    all_pieces = min(partitions * _PIECES_PER_PARTITION, _MAX_PIECES)
+    all_pieces = min(_shuffle_partitions(rows) * _PIECES_PER_PARTITION, _MAX_PIECES)
     slot = F.pmod(F.xxhash64(*on), F.lit(_SLOTS))
     counted = (
         rows.groupBy(slot.alias("slot"))
