@@ -131,14 +131,13 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run one command, and show or save its result."""
     parser = build_parser()
     given = parser.parse_args(argv)
-    try:
-        arguments = _arguments(given.function, vars(given))
-    except ValueError as error:
-        parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shipgauge").setLevel(logging.INFO)
-
-    result = given.function(spark or build_session(), **arguments)
+    try:
+        arguments = _arguments(given.function, vars(given))
+        result = given.function(spark or build_session(), **arguments)
+    except (ValueError, FileNotFoundError, FileExistsError) as error:
+        parser.exit(2, f"{parser.prog}: error: {error}\n")
     if result is not None and given.save:
         result.write.parquet(given.save)
     elif result is not None:

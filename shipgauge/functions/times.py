@@ -7,7 +7,7 @@ fall into a daylight-saving gap. Nothing here does.
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import UTC, date, datetime, timedelta
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -62,7 +62,8 @@ def day_of(time: ColumnOrName) -> Column:
 
 def days_around(days: Iterable[date], before: int = 0, after: int = 0) -> set[date]:
     """The dates themselves and those up to ``before`` days earlier or ``after`` days later."""
-    return {day + timedelta(days=shift) for day in days for shift in range(-before, after + 1)}
+    numbers = {day.toordinal() + shift for day in days for shift in range(-before, after + 1)}
+    return {date.fromordinal(number) for number in numbers if 1 <= number <= date.max.toordinal()}
 
 
 def period_of(time: ColumnOrName, grain: str) -> Column:

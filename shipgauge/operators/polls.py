@@ -55,13 +55,15 @@ def poll_health(outcomes: DataFrame) -> DataFrame:
         F.max(F.when(~F.col("failed"), F.col("polled_at"))).alias("good_at"),
     )
     gap = (F.col("good_at") - F.col("good_before")).cast("bigint")
+    # Good polls that all share one instant have no gap between instants, yet are 0 seconds apart.
+    several_good = F.sum("polls") - F.sum("failed_polls") > 1
     return (
         running(instants, by, ["polled_at"], previous={"good_before": "good_at"})
         .groupBy(*by)
         .agg(
             *(F.sum(name).alias(name) for name in (*counts, "polls", "failed_polls")),
             F.max("good_at").alias("last_good_poll"),
-            F.max(gap).alias("longest_gap_seconds"),
+            F.when(several_good, F.zeroifnull(F.max(gap))).alias("longest_gap_seconds"),
         )
     )
 

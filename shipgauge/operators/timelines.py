@@ -8,7 +8,7 @@ hours then run independently from these starting values.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,6 +21,35 @@ def _last_value(name: str) -> Column:
     return F.last(name, ignorenulls=True)
 
 
+def _carried_in(
+    hourly: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    summed: Collection[str],
+    carried: Collection[str],
+    newest_first: bool,
+) -> DataFrame:
+    """One ``_start`` row per group and hour, with the sums and last values of the hours before."""
+    direction, final_by = (F.desc, F.min_by) if newest_first else (F.asc, F.max_by)
+
+    def final_value(name: str) -> Column:
+        return final_by(name, F.when(F.col(name).isNotNull(), F.struct(*order)))
+
+    summaries = hourly.groupBy(*by, "_hour").agg(
+        *(F.sum(name).alias(name) for name in summed),
+        *(final_value(name).alias(name) for name in carried),
+    )
+    hours = Window.partitionBy(*by).orderBy(direction("_hour"))
+    earlier = hours.rowsBetween(Window.unboundedPreceding, -1)
+    return summaries.select(
+        *by,
+        "_hour",
+        *(F.sum(name).over(earlier).alias(name) for name in summed),
+        *(_last_value(name).over(earlier).alias(name) for name in carried),
+        F.lit(True).alias("_start"),
+    )
+
+
 def running(
     rows: DataFrame,
     by: Sequence[str],
@@ -40,29 +69,10 @@ def running(
     sums, latest, previous = sums or {}, latest or {}, previous or {}
     summed = sorted(set(sums.values()))
     carried = {f"_last_{old}": F.col(old) for old in (*latest.values(), *previous.values())}
-    direction, final_by = (F.desc, F.min_by) if newest_first else (F.asc, F.max_by)
-
-    def final_value(name: str) -> Column:
-        return final_by(name, F.when(F.col(name).isNotNull(), F.struct(*order)))
-
     hourly = rows.withColumns({"_hour": time_bucket(order[0], 1), **carried})
-    summaries = hourly.groupBy(*by, "_hour").agg(
-        *(F.sum(name).alias(name) for name in summed),
-        *(final_value(name).alias(name) for name in carried),
-    )
-    earlier_hours = (
-        Window.partitionBy(*by)
-        .orderBy(direction("_hour"))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    starts = summaries.select(
-        *by,
-        "_hour",
-        *(F.sum(name).over(earlier_hours).alias(name) for name in summed),
-        *(_last_value(name).over(earlier_hours).alias(name) for name in carried),
-        F.lit(True).alias("_start"),
-    )
+    starts = _carried_in(hourly, by, order, summed, carried, newest_first)
 
+    direction = F.desc if newest_first else F.asc
     hour = Window.partitionBy(*by, "_hour").orderBy(
         F.desc_nulls_last("_start"), *(direction(name) for name in order)
     )

@@ -143,13 +143,14 @@ def stream_incident_alerts(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    max_delay: str = "7 days",
+    delay_hours: int = 168,
     every: str | None = None,
 ) -> DataFrame:
-    """Emit deployment-incident pairs from a stream-stream join that waits ``max_delay`` at most."""
+    """Emit deployment-incident pairs from a stream-stream join that waits ``delay_hours``."""
     feeds = [read_stream(spark, data_dir, spec) for spec in (DEPLOYMENT_FEED, INCIDENT_FEED)]
     output = output_folder(spark, output_dir, "alerts")
-    writer = triggered(live_incident_links(*feeds, max_delay).writeStream.format("parquet"), every)
+    alerts = live_incident_links(*feeds, delay_hours)
+    writer = triggered(alerts.writeStream.format("parquet"), every)
     query = writer.start(output.path("alerts"), checkpointLocation=output.path("checkpoint"))
     query.awaitTermination()
     return spark.read.schema(INCIDENT_LINKS.ddl).parquet(output.path("alerts"))

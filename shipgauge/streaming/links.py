@@ -93,34 +93,37 @@ def _with_fewer_repeats(stream: DataFrame) -> DataFrame:
     return stream.mapInArrow(distinct, stream.schema)
 
 
-def _first_sightings(stream: DataFrame, state: TableSpec, side: str, max_delay: str) -> DataFrame:
+def _first_sightings(stream: DataFrame, state: TableSpec, side: str, delay_hours: int) -> DataFrame:
+    # One record that is dated far into the future would push the watermark past all the others.
+    plausible = stream.where(F.col("created_at") <= F.col("collected_at") + span(hours=delay_hours))
     return (
-        _with_fewer_repeats(stream.select(state.columns))
+        _with_fewer_repeats(plausible.select(state.columns))
         .withColumn(f"{side}_instant", to_instant("created_at"))
-        .withWatermark(f"{side}_instant", max_delay)
+        .withWatermark(f"{side}_instant", f"{delay_hours} hours")
         .dropDuplicates()
         .withColumnRenamed("created_at", f"{side}_time")
     )
 
 
 def live_incident_links(
-    deployments: DataFrame, incidents: DataFrame, max_delay: str, pieces: int = 8
+    deployments: DataFrame, incidents: DataFrame, delay_hours: int, pieces: int = 8
 ) -> DataFrame:
     """A stream of linked pairs for alerting, with no table in between.
 
     This is a stream-stream join whose state a watermark bounds. A record that is first seen more
-    than ``max_delay`` (such as ``"3 days"``) behind the newest one may be missed.
+    than ``delay_hours`` behind the newest one may be missed, and one that is dated as far ahead of
+    its own poll is ignored. :func:`link_incidents` misses nothing.
 
     The deployments of a repository and date are dealt into ``pieces``, so that today's work of a
     monorepo is shared by several tasks. An incident goes to every piece of its two possible dates.
     """
-    deployed = _first_sightings(deployments, _SEEN_DEPLOYMENTS, "deployment", max_delay).select(
+    deployed = _first_sightings(deployments, _SEEN_DEPLOYMENTS, "deployment", delay_hours).select(
         "*",
         day_of("deployment_time").alias("date"),
         F.pmod(F.hash("deployment_id"), F.lit(pieces)).alias("piece"),
     )
     opened_on = day_of("incident_time")
-    opened = _first_sightings(incidents, _SEEN_INCIDENTS, "incident", max_delay).select(
+    opened = _first_sightings(incidents, _SEEN_INCIDENTS, "incident", delay_hours).select(
         "*",
         F.explode(F.array(opened_on, F.date_sub(opened_on, 1))).alias("date"),
         F.explode(F.lit(list(range(pieces)))).alias("piece"),

@@ -191,9 +191,16 @@ class _Maker(Random):
         return self.sample(rows, len(rows))
 
 
-def awkward_tables(seed: int) -> dict[TableSpec, list[dict]]:
+class _SimultaneousMaker(_Maker):
+    """Draws records in which everything happens at one instant."""
+
+    def time(self, anchors: list[datetime]) -> datetime:
+        return _HISTORY[-1]
+
+
+def awkward_tables(seed: int, simultaneous: bool = False) -> dict[TableSpec, list[dict]]:
     """The rows of every input table. Half of the polled records are stored already."""
-    maker = _Maker(seed)
+    maker = _SimultaneousMaker(seed) if simultaneous else _Maker(seed)
     tables = {REPOSITORIES: maker.register(), TEAM_RESPONSES: maker.team_responses()}
     for table, make, count in (
         (DEPLOYMENTS, maker.deployment, 400),

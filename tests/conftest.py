@@ -87,6 +87,12 @@ def awkward_data(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_folder(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def simultaneous_data(tmp_path_factory: pytest.TempPathFactory) -> str:
+    tables = awkward_tables(seed=3, simultaneous=True)
+    return write_folder(tmp_path_factory.mktemp("simultaneous"), tables)
+
+
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_folder(tmp_path_factory.mktemp("empty"), {})

@@ -114,7 +114,7 @@ def observed(*records: dict, first_id: int = 1) -> list[dict]:
 
 
 def _iso(time: datetime | str | None) -> str | None:
-    return f"{time:%Y-%m-%dT%H:%M:%SZ}" if isinstance(time, datetime) else time
+    return time.isoformat(timespec="seconds") + "Z" if isinstance(time, datetime) else time
 
 
 def _member(name: str, value: object) -> dict | None:

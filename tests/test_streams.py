@@ -1,7 +1,7 @@
 """Arrival order, repeats, the cut into batches and restarts do not change what streams store."""
 
 import os
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 
@@ -27,6 +27,7 @@ from tests.awkward import awkward_tables
 from tests.comparing import assert_matches_sql, data_files, stated_in_sql, values
 from tests.faults import stopped_at
 from tests.records import (
+    NOON,
     at,
     deployment,
     incident,
@@ -142,20 +143,34 @@ def test_alerts_pair_across_batches_and_ignore_repeats(spark, tmp_path):
 
 
 def test_the_watermark_frees_the_state_of_the_alert_join(spark, tmp_path):
-    times = [at("01-10"), at("03-10")]
+    times = [{"created_at": time, "collected_at": time} for time in (at("01-10"), at("03-10"))]
     tables = {
-        DEPLOYMENT_FEED: observed(*(deployment(created_at=time) for time in times)),
-        INCIDENT_FEED: observed(*(incident(created_at=time) for time in times)),
+        DEPLOYMENT_FEED: observed(*(deployment(**when) for when in times)),
+        INCIDENT_FEED: observed(*(incident(**when) for when in times)),
     }
     data_dir = write_folder(tmp_path / "data", tables)
     feeds = (read_stream(spark, data_dir, spec) for spec in tables)
-    writer = triggered(live_incident_links(*feeds, "1 day", pieces=1).writeStream, every=None)
+    writer = triggered(live_incident_links(*feeds, 24, pieces=1).writeStream, every=None)
     query = writer.format("noop").start(checkpointLocation=str(tmp_path / "checkpoint"))
     query.awaitTermination()
     held = [sum(part.numRowsTotal for part in p.stateOperators) for p in query.recentProgress]
     assert held == [10, 5]
 
 
+@pytest.mark.parametrize(
+    "name", ["stream_change_failure_rate", "stream_incident_links", "stream_incident_alerts"]
+)
+def test_placeholder_dates_neither_stop_nor_blind_a_stream(spark, tmp_path, name):
+    data_dir = write_folder(tmp_path / "data", {})
+    for times in ([datetime.min, datetime.max], [NOON]):
+        deployed = (deployment(str(time), created_at=time) for time in times)
+        opened = (incident(time.year, created_at=time) for time in times)
+        land(data_dir, DEPLOYMENT_FEED, observed(*deployed, first_id=times[0].year))
+        land(data_dir, INCIDENT_FEED, observed(*opened, first_id=times[0].year))
+        result = getattr(streams, name)(spark, data_dir, str(tmp_path / "output"))
+    assert assert_matches_sql(result, stated_in_sql()[name], data_dir) > 0
+
+
 def test_a_missing_table_is_not_taken_for_an_empty_stream(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="deployment_feed"):
         read_stream(spark, str(tmp_path), DEPLOYMENT_FEED)
