@@ -47,6 +47,32 @@ class _Side:
         return lookup(pairs, parts, same_stretch, pairs.columns, "inner").drop("whole")
 
 
+def _has_target_within(minutes: int) -> Column:
+    return F.exists("targets", lambda target: F.abs(target - F.col("minutes")) <= minutes)
+
+
+def _with_targets(
+    rough: DataFrame,
+    known: DataFrame,
+    by: Sequence[str],
+    fractions: Collection[Fraction],
+    thresholds: Sequence[int],
+) -> DataFrame:
+    """Add the ``targets`` of each row's group: the minutes near which it must become exact."""
+    fixed = F.lit(list(thresholds)).cast("array<bigint>")
+    if not fractions:
+        return rough.withColumn("targets", fixed)
+    everything = stack([known, rough.select(known.columns)])
+    found = quantile_neighbours(everything, by, "minutes", "weight", fractions)
+    found = checkpointed(found.withColumn("targets", F.concat("neighbours", fixed)))
+    if not by:
+        return rough.withColumn("targets", found.select("targets").scalar())
+    # As a struct, a null group matches too.
+    group = F.struct(*by).alias("group")
+    targets = found.select(group, "targets")
+    return lookup(rough.select("*", group), targets, ["group"], rough.columns)
+
+
 def summarized_differences(
     starts: DataFrame,
     ends: DataFrame,
@@ -83,29 +109,3 @@ def summarized_differences(
         for side in sides:
             pairs = side.split(pairs, bits - _STEP_BITS)
     return known.unionByName(measured(pairs, 0).select(known.columns))
-
-
-def _has_target_within(minutes: int) -> Column:
-    return F.exists("targets", lambda target: F.abs(target - F.col("minutes")) <= minutes)
-
-
-def _with_targets(
-    rough: DataFrame,
-    known: DataFrame,
-    by: Sequence[str],
-    fractions: Collection[Fraction],
-    thresholds: Sequence[int],
-) -> DataFrame:
-    """Add the ``targets`` of each row's group: the minutes near which it must become exact."""
-    fixed = F.lit(list(thresholds)).cast("array<bigint>")
-    if not fractions:
-        return rough.withColumn("targets", fixed)
-    everything = stack([known, rough.select(known.columns)])
-    found = quantile_neighbours(everything, by, "minutes", "weight", fractions)
-    found = checkpointed(found.withColumn("targets", F.concat("neighbours", fixed)))
-    if not by:
-        return rough.withColumn("targets", found.select("targets").scalar())
-    # As a struct, a null group matches too.
-    group = F.struct(*by).alias("group")
-    targets = found.select(group, "targets")
-    return lookup(rough.select("*", group), targets, ["group"], rough.columns)

@@ -85,6 +85,14 @@ def flag_failed_deployments(
     return _mark_followed(deployments, incidents, window_hours)
 
 
+def linked_deployments(
+    deployments: DataFrame, incidents: DataFrame, window_hours: int = WINDOW_HOURS
+) -> DataFrame:
+    """The deployments that at least one incident links to, each once."""
+    flagged = flag_failed_deployments(deployments, incidents, window_hours)
+    return flagged.where(F.col("has_incident") == 1).drop("has_incident")
+
+
 def linked_incidents(
     incidents: DataFrame, deployments: DataFrame, window_hours: int = WINDOW_HOURS
 ) -> DataFrame:
@@ -214,7 +222,7 @@ def recent_incident_pairs(
     reported = incidents.where(is_recent("created_at", as_of, days=days)).select(
         "repository", "issue_number", "title", "product", "created_at"
     )
-    linked = flag_failed_deployments(recent, reported, window_hours).where("has_incident = 1")
+    linked = linked_deployments(recent, reported, window_hours)
     cutoff = linked.orderBy(F.desc("created_at")).limit(n).agg(F.min("created_at")).scalar()
     contenders = top_per_group(
         linked.where(F.col("created_at") >= cutoff),
@@ -248,7 +256,7 @@ def incident_preceding_deployment(
     expired = created + span(hours=window_hours) + F.expr("INTERVAL 1 MICROSECOND")
     enters = F.col("candidates") == 1
     events = (
-        deployments.where(is_release())
+        linked_deployments(deployments.where(is_release()), incidents, window_hours)
         .withColumn("candidates", F.explode(F.lit([1, -1])))
         .select(
             "repository",
@@ -295,6 +303,12 @@ def cfr_by_product(
     )
 
 
+def _in_minutes(deployments: DataFrame, window_hours: int) -> DataFrame:
+    bucketed = _bucketed(deployments, "created_at", window_hours)
+    timed = bucketed.withColumn("minute", minute_number("created_at"))
+    return timed.withColumnRenamed("created_at", "deployment_time")
+
+
 def recovery_minutes(
     deployments: DataFrame,
     incidents: DataFrame,
@@ -308,14 +322,9 @@ def recovery_minutes(
     window's first and last minute do the exact instants decide what is linked.
     """
     groups = ["repository", *(name for name in by if name != "repository")]
-    window_minutes = window_hours * MINUTES_PER_HOUR
-    deployed = _bucketed(deployments, "created_at", window_hours).select(
-        *groups,
-        "_bucket",
-        F.col("created_at").alias("deployment_time"),
-        minute_number("created_at").alias("minute"),
-    )
-    restored = incidents.where(is_restored()).select(
+    incidents = incidents.where(is_restored())
+    linked = _in_minutes(linked_deployments(deployments, incidents, window_hours), window_hours)
+    restored = incidents.select(
         "repository",
         "issue_number",
         F.col("created_at").alias("incident_time"),
@@ -324,21 +333,20 @@ def recovery_minutes(
     )
 
     def meet(partners: DataFrame, on: str, detail: str) -> DataFrame:
-        counts = deployed.groupBy(*groups, on, detail).agg(F.count("*").alias("weight"))
         return balanced_join(
-            counts,
+            linked.groupBy(*groups, on, detail).agg(F.count("*").alias("weight")),
             partners,
             ["repository", on],
             spread_by=([detail], ["issue_number"]),
-            sized_by=(deployed, partners),
+            sized_by=(_in_minutes(deployments, window_hours), partners),
         )
 
-    minute, opened = F.col("minute"), F.col("opened")
+    minute, last = F.col("minute"), F.col("opened")
+    first = last - window_hours * MINUTES_PER_HOUR
     near = _bucketed(restored, "incident_time", window_hours, shifts=(0, -1))
-    ends = restored.withColumn("minute", F.explode(F.array(opened - window_minutes, opened)))
-    well_inside = (minute > opened - window_minutes) & (minute < opened)
+    ends = restored.withColumn("minute", F.explode(F.array(first, last)))
     parts = (
-        meet(near, "_bucket", "minute").where(well_inside),
+        meet(near, "_bucket", "minute").where((minute > first) & (minute < last)),
         meet(ends, "minute", "deployment_time").where(_is_linked(window_hours)),
     )
     return stack(

@@ -18,34 +18,37 @@ from shipgauge.operators.differences import summarized_differences
 from shipgauge.operators.frames import side_by_side
 from shipgauge.operators.lead_times import commit_pairs, work_started
 from shipgauge.operators.quantiles import MEDIAN, weighted_quantiles
-from shipgauge.operators.skew import balanced_join, lookup
+from shipgauge.operators.skew import lookup
 
 HISTOGRAM_EDGES = (0, 1, 24, 168, 720)
 
-# A commit that more pull requests share is never joined to its deployments.
-_MAX_JOINED_CHANGES = 256
+# A commit that more pull requests share is never joined, so a deployment meets at most this many.
+_MAX_JOINED_CHANGES = 64
 
 
 def _much_shared_commits(pull_requests: DataFrame) -> DataFrame:
-    changes = pull_requests.groupBy(F.col("merge_commit_sha").alias("commit_sha")).count()
-    return changes.where(F.col("count") > _MAX_JOINED_CHANGES).select("commit_sha")
+    """Their ``commit_hash``. A commit that is taken for one by collision is only slower."""
+    changes = pull_requests.groupBy(F.xxhash64("merge_commit_sha").alias("commit_hash")).count()
+    return changes.where(F.col("count") > _MAX_JOINED_CHANGES).select("commit_hash")
 
 
-def _per_minute(rows: DataFrame, columns: Sequence[str], time: Column) -> DataFrame:
-    """Counts per commit and minute, so that even a commit deployed all year has few rows."""
-    minutes = rows.groupBy("commit_sha", *columns, minute_number(time).alias("minute"))
-    return minutes.agg(F.count("*").alias("weight"))
+def _timed(rows: DataFrame, commit: str, time: Column, columns: Sequence[str]) -> DataFrame:
+    minute, weight = minute_number(time).alias("minute"), F.lit(1).cast("bigint").alias("weight")
+    return rows.select(F.col(commit).alias("commit_sha"), *columns, minute, weight)
 
 
-def _joined(starts: DataFrame, ends: DataFrame, sized_by: tuple[DataFrame, DataFrame]) -> DataFrame:
-    starts = starts.withColumnsRenamed({"minute": "_start", "weight": "_changes"})
-    spread_by = (starts.columns, ends.columns)
-    return (
-        balanced_join(starts, ends, ["commit_sha"], spread_by, sized_by=sized_by)
-        .withColumn("minutes", F.col("minute") - F.col("_start"))
-        .withColumn("weight", F.col("weight") * F.col("_changes"))
-        .drop("commit_sha", "minute", "_start", "_changes")
-    )
+def _per_minute(timed: DataFrame, shared: DataFrame, how: str) -> DataFrame:
+    """Counts per minute of the ``shared`` commits (``semi``) or of all others (``anti``)."""
+    key = timed.drop("weight").columns
+    counts = timed.groupBy(key).agg(F.sum("weight").alias("weight"))
+    hashed = counts.withColumn("commit_hash", F.xxhash64("commit_sha"))
+    return lookup(hashed, shared, ["commit_hash"], key, how).drop("commit_hash")
+
+
+def _joined(starts: DataFrame, ends: DataFrame, by: Sequence[str]) -> DataFrame:
+    starts = starts.withColumnRenamed("minute", "start")
+    pairs = lookup(ends.drop("weight"), starts, ["commit_sha"], ["deployment_id"], "inner")
+    return pairs.select(*by, (F.col("minute") - F.col("start")).alias("minutes"), "weight")
 
 
 def lead_minutes(
@@ -67,18 +70,16 @@ def lead_minutes(
     ``thresholds`` are exact. Nothing else may be read from the rows, because the pairs of a
     much-shared commit are only summarized. Whether there is such a commit is checked at once.
     """
-    merged = pull_requests.withColumnRenamed("merge_commit_sha", "commit_sha")
-    starts = _per_minute(merged, () if of_deployment else by, work_started())
-    ends = _per_minute(deployments, by if of_deployment else (), F.col("created_at"))
+    start_by, end_by = ((), by) if of_deployment else (by, ())
+    starts = _timed(pull_requests, "merge_commit_sha", work_started(), start_by)
+    ends = _timed(deployments, "commit_sha", F.col("created_at"), [*end_by, "deployment_id"])
     shared = _much_shared_commits(pull_requests)
     if shared.isEmpty():
-        return regroup(_joined(starts, ends, sized_by=(merged, deployments)))
-
-    def by_sharing(side: DataFrame, how: str) -> DataFrame:
-        return lookup(side, shared, ["commit_sha"], side.columns, how)
+        return regroup(_joined(starts, ends, by))
 
-    others = _joined(by_sharing(starts, "anti"), ends, sized_by=(merged, deployments))
-    starts, ends = by_sharing(starts, "semi"), by_sharing(ends, "semi")
+    others = _joined(_per_minute(starts, shared, "anti"), ends, by)
+    starts = _per_minute(starts, shared, "semi")
+    ends = _per_minute(ends.drop("deployment_id"), shared, "semi")
     sides = (starts, regroup(ends)) if of_deployment else (regroup(starts), ends)
     return summarized_differences(
         *sides, "commit_sha", regroup(others), fractions.values(), thresholds

@@ -14,10 +14,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# With eight slots for every piece, repeating partners adds about an eighth to an even side at most.
 _SLOTS = 16_384
-_PIECES_PER_PARTITION = 4
 _MAX_PIECES = 2_048
+_PIECES_PER_PARTITION = 4
 _MIN_PIECE_ROWS = 500
+
 _HASH_BYTES = 8
 
 
