@@ -25,6 +25,7 @@ from shipgauge.session import build_session
 _OTHER_COMMANDS = (
     upkeep.copy_history,
     upkeep.init,
+    upkeep.rebuild,
     upkeep.compact,
     upkeep.reports,
     upkeep.sql,
@@ -49,6 +50,10 @@ class _Parameter(NamedTuple):
     default: Any
 
 
+def _about(target: Callable[..., Any]) -> str:
+    return inspect.getdoc(target).replace("``", "")
+
+
 def _parameters(target: Callable[..., Any]) -> list[_Parameter]:
     """The parameters of a function or dataclass, without the session."""
     hints, found = get_type_hints(target), []
@@ -83,12 +88,13 @@ def _value_syntax(parameter: _Parameter) -> dict[str, Any]:
     return {"type": value, "metavar": kind.__name__.upper()}
 
 
-def _add_options(parser: argparse.ArgumentParser, parameters: Sequence[_Parameter]) -> None:
+def _add_options(parser: Any, parameters: Sequence[_Parameter]) -> None:
     """One option per parameter, and one per field where a parameter is a dataclass."""
     for parameter in parameters:
         name, default = parameter.name, parameter.default
         if is_dataclass(parameter.kind):
-            _add_options(parser, _parameters(parameter.kind))
+            group = parser.add_argument_group(name, _about(parameter.kind))
+            _add_options(group, _parameters(parameter.kind))
             continue
         if name in _CLOCKS:
             presence = {"default": utc_now(), "help": "default: now"}
@@ -114,7 +120,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("shipgauge", description="Software-delivery analytics.")
     commands = parser.add_subparsers(metavar="COMMAND", required=True)
     for function in (*_OTHER_COMMANDS, *plans.by_name().values()):
-        about = inspect.getdoc(function).replace("``", "")
+        about = _about(function)
         command = commands.add_parser(
             function.__name__, help=about.splitlines()[0], description=about
         )

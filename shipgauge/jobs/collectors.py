@@ -2,7 +2,8 @@
 
 A collector takes a poll whole or not at all. One bad page, or one invalid node among those that it
 would keep, rejects the poll; later polls overlap it, and a backfill can recover the rest. Each
-collector returns the rows that it wrote per table and leaves a report under ``collect_<table>``.
+collector records such polls with their reason, returns the rows that it wrote per table, and leaves
+a report under ``collect_<table>`` that also says how many nodes each of its filters dropped.
 """
 
 from __future__ import annotations

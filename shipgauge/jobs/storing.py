@@ -19,7 +19,7 @@ from shipgauge.jobs.parallel import for_each, in_parallel
 from shipgauge.operators.frames import stack
 from shipgauge.operators.merges import Policy, collapse_observations, reconcile
 from shipgauge.schemas import TableSpec
-from shipgauge.sources.files import Scratch, size_in_bytes
+from shipgauge.sources.files import Scratch, scratch_space, size_in_bytes
 from shipgauge.sources.tables import check_schema, read_table, require_tables, table_path
 from shipgauge.sources.warehouse import Changes, Layout, Warehouse, stored_layout
 
@@ -54,13 +54,27 @@ def import_history(warehouse: Warehouse, data_dir: str, specs: Iterable[TableSpe
     for_each(spark, missing, load)
 
 
-def maintain(warehouse: Warehouse, derived: DerivedTable, run_at: datetime) -> None:
-    """Build a derived table unless it exists. From then on every commit keeps it current."""
+def maintain(
+    warehouse: Warehouse, derived: DerivedTable, run_at: datetime, check: bool = False
+) -> None:
+    """Build a derived table unless it exists. From then on every commit keeps it current.
+
+    With ``check``, a table that exists is computed anew and corrected where it differs.
+    """
     for source in derived.sources:
         # No history can be imported into a table that exists, which would go past the commits.
         warehouse.table(source).create()
-    if not warehouse.has(derived.spec):
-        warehouse.table(derived.spec).insert_missing(derived.build(warehouse, run_at))
+    table = warehouse.table(derived.spec)
+    if table.is_created() and not check:
+        return
+    rows = derived.build(warehouse, run_at)
+    if not table.has_partitions():
+        table.append(rows)
+        return
+    with scratch_space(warehouse.spark) as scratch:
+        changes = table.stage_replacement(table.read(), rows, scratch, ignoring=["calculated_at"])
+        changes.apply()
+    logger.info("rows corrected in %s: %d", derived.spec.name, changes.written + changes.removed)
 
 
 def stage_merge(

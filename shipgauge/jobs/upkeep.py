@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,6 +56,16 @@ def init(
     maintain(warehouse, derived.DAILY_METRICS, utc_now())
 
 
+def rebuild(spark: SparkSession, warehouse_dir: str, run_at: datetime) -> None:
+    """Recompute the maintained derived tables from the records, and correct the rows that differ.
+
+    This is needed only after records were edited by hand or a stopped job was never repeated.
+    """
+    warehouse = _existing(spark, warehouse_dir)
+    for maintained in (table for table in derived.DERIVED_TABLES if warehouse.has(table.spec)):
+        maintain(warehouse, maintained, run_at, check=True)
+
+
 def compact(spark: SparkSession, warehouse_dir: str, first_date: date, last_date: date) -> None:
     """Merge the small files that frequent runs have left in the partitions of some dates."""
     warehouse = _existing(spark, warehouse_dir)

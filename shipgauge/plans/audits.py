@@ -6,7 +6,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shipgauge.operators import audits, validation
+from shipgauge.operators import audits, blind_spots, validation
 from shipgauge.operators.frames import stack
 from shipgauge.plans.inputs import AS_OF, delivery_tables
 from shipgauge.schemas import DEPLOYMENTS, INCIDENTS, PULL_REQUESTS, STORED_TABLES
@@ -31,6 +31,11 @@ def validate_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def metric_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per repository, the stored records that a metric cannot use, by cause."""
+    return blind_spots.metric_blind_spots(*delivery_tables(spark, data_dir))
+
+
 def incidents_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open and closed incidents."""
     return audits.incidents_by_state(read_table(spark, data_dir, INCIDENTS))

@@ -1,6 +1,15 @@
 """The checks on stored tables in DuckDB SQL."""
 
-from shipgauge.plans.terms_sql import AS_OF, LINKED, overall_summary, two_decimals
+from shipgauge.plans.terms_sql import (
+    AS_OF,
+    FAILED,
+    IN_PRODUCTION,
+    LINKED,
+    RESTORED,
+    SUCCEEDED,
+    overall_summary,
+    two_decimals,
+)
 
 
 def _profile(table: str) -> str:
@@ -30,6 +39,30 @@ COLLECTION_PROFILE = " UNION ALL ".join(
 
 OVERALL_SUMMARY = overall_summary("deployments", "pull_requests", "incidents")
 
+METRIC_BLIND_SPOTS = f"""
+SELECT repository, coalesce(COLUMNS(* EXCLUDE (repository)), 0)
+FROM (
+    SELECT repository, count(*) AS deployments,
+        count(*) FILTER (trim(environment, ' ') ILIKE 'prod%' AND NOT {IN_PRODUCTION})
+            AS misnamed_production,
+        count(*) FILTER ({IN_PRODUCTION} AND ({SUCCEEDED} OR {FAILED}) IS NOT TRUE)
+            AS production_without_outcome
+    FROM deployments d GROUP BY ALL
+) FULL JOIN (
+    SELECT repository, count(*) AS pull_requests,
+        count(*) FILTER (merge_commit_sha NOT IN (SELECT commit_sha FROM deployments))
+            AS undeployed_pull_requests,
+        count(*) - count(first_commit_date) AS without_first_commit
+    FROM pull_requests GROUP BY repository
+) USING (repository) FULL JOIN (
+    SELECT repository, count(*) AS incidents,
+        count(*) FILTER (NOT {RESTORED}) AS unrestored_incidents,
+        count(*) FILTER (lower(rtrim(state, ' ')) = 'closed' AND closed_at IS NULL)
+            AS closed_without_time
+    FROM incidents i GROUP BY ALL
+) USING (repository)
+"""
+
 INCIDENTS_BY_STATE = "SELECT state, count(*) AS count FROM incidents GROUP BY ALL"
 
 PR_LINK_STATS = f"""

@@ -3,6 +3,7 @@
 import os
 from datetime import date, datetime
 from decimal import Decimal
+from itertools import permutations
 from pathlib import Path
 
 import pytest
@@ -73,16 +74,26 @@ def test_shuffled_batches_and_a_stop_give_the_whole_result(
     assert_matches_sql(land_and_run(2), stated_in_sql()[name], data_dir)
 
 
-def test_a_late_incident_revises_the_day_before(spark, warehouse, tmp_path):
-    data_dir = write_folder(tmp_path / "data", {DEPLOYMENT_FEED: observed(deployment())})
-
-    def rates():
-        found = streams.stream_change_failure_rate(spark, data_dir, warehouse.root)
-        return values(found, "date", "cfr_percentage")
-
-    assert rates() == [(date(2024, 1, 10), Decimal("0.00"))]
-    land(data_dir, INCIDENT_FEED, observed(incident(created_at=at("01-11 12:00"))))
-    assert rates() == [(date(2024, 1, 10), Decimal("100.00"))]
+@pytest.mark.parametrize(
+    "order", list(permutations([DEPLOYMENT_FEED, INCIDENT_FEED])), ids=lambda order: order[0].name
+)
+@pytest.mark.parametrize(
+    ("query", "column", "expected"),
+    [
+        (streams.stream_change_failure_rate, "cfr_percentage", Decimal("100.00")),
+        (streams.stream_incident_links, "minutes_after_deployment", 24 * 60),
+    ],
+)
+def test_a_link_across_midnight_forms_whichever_side_comes_late(
+    spark, warehouse, tmp_path, order, query, column, expected
+):
+    data_dir = write_folder(tmp_path / "data", {})
+    record = {DEPLOYMENT_FEED: deployment(), INCIDENT_FEED: incident(created_at=at("01-11 12:00"))}
+    found = []
+    for feed in order:
+        land(data_dir, feed, observed(record[feed]))
+        found.append(values(query(spark, data_dir, warehouse.root), column))
+    assert expected not in found[0] and found[1] == [expected]
 
 
 def test_pairs_follow_a_pull_request_to_another_commit(spark, warehouse, tmp_path):

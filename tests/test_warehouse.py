@@ -108,6 +108,23 @@ def test_the_rollup_follows_a_deployment_to_another_day(warehouse):
     assert values(rollup, "date", "successful_deployments") == [(MARCH.date(), 1)]
 
 
+def test_rebuilding_undoes_what_an_abandoned_job_derived(spark, warehouse):
+    for table in derived.DERIVED_TABLES:
+        maintain(warehouse, table, NOON)
+    store(warehouse, PULL_REQUESTS, pull_request())
+    store(warehouse, DEPLOYMENTS, deployment("kept"))
+
+    def derived_rows():
+        return [values(warehouse.read(table.spec)) for table in derived.DERIVED_TABLES]
+
+    before = derived_rows()
+    with stopped_at("deployments"):
+        store(warehouse, DEPLOYMENTS, deployment("abandoned", created_at=MARCH))
+    assert list(map(len, derived_rows())) == [2, 2, 2]
+    upkeep.rebuild(spark, warehouse.root, MARCH)
+    assert derived_rows() == before
+
+
 def test_compacting_merges_files_and_keeps_rows(spark, warehouse):
     for number in range(3):
         store(warehouse, INCIDENTS, incident(number))
