@@ -8,7 +8,7 @@ slicer says otherwise, deployments of every environment and status count.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime, time
 from fractions import Fraction
 from functools import partial
@@ -19,18 +19,12 @@ from pyspark.sql import functions as F
 
 from shipgauge.functions import tiers
 from shipgauge.functions.ratios import percent, ratio
-from shipgauge.functions.states import is_one_of, is_release
+from shipgauge.functions.states import is_one_of
 from shipgauge.functions.times import MINUTES_PER_HOUR, day_of, moment, period_of
 from shipgauge.operators.failure_rates import failure_counts
 from shipgauge.operators.frames import side_by_side, stack, with_subtotals
-from shipgauge.operators.frequency import days_spanned, outcome_counts
-from shipgauge.operators.incident_links import (
-    flag_failed_deployments,
-    linked_incidents,
-    recovery_minutes,
-)
+from shipgauge.operators.frequency import days_spanned
 from shipgauge.operators.lead_statistics import lead_minutes
-from shipgauge.operators.lead_times import commit_overlap
 from shipgauge.operators.quantiles import MEDIAN, weighted_quantiles
 from shipgauge.operators.repositories import repository_owners
 from shipgauge.operators.restores import restore_minutes
@@ -87,6 +81,12 @@ def _in_dates(first: date | None, last: date | None) -> Column:
     return selected
 
 
+def _active(register: DataFrame | None) -> DataFrame:
+    if register is None:
+        raise ValueError("selecting active repositories takes the register")
+    return register.where("is_active").select(F.col("name").alias("repository"))
+
+
 def apply_slicers(
     tables: DeliveryTables, slicers: Slicers, register: DataFrame | None = None
 ) -> Slice:
@@ -94,33 +94,27 @@ def apply_slicers(
 
     The repository ``register`` is needed only for ``active_only``.
     """
-    if slicers.active_only and register is None:
-        raise ValueError("selecting active repositories takes the register")
-
-    def in_repositories(rows: DataFrame, spread_by: str) -> DataFrame:
-        if slicers.repositories:
-            rows = rows.where(F.col("repository").isin(*slicers.repositories))
-        if slicers.active_only:
-            active = register.where("is_active").select(F.col("name").alias("repository"))
-            rows = lookup(rows, active, ["repository"], [spread_by], "semi")
-        return rows
-
-    in_dates = _in_dates(slicers.first_date, slicers.last_date)
-    deployments, incidents = tables.deployments.where(in_dates), tables.incidents
+    deployments, _, incidents = tables
     if slicers.environments:
         deployments = deployments.where(is_one_of("environment", slicers.environments))
     if slicers.products:
         incidents = incidents.where(F.col("product").isin(*slicers.products))
-    deployments = in_repositories(deployments, "deployment_id")
-    incidents = in_repositories(incidents, "issue_number")
-    return Slice(deployments, incidents.where(in_dates), incidents)
+    if slicers.repositories:
+        named = F.col("repository").isin(*slicers.repositories)
+        deployments, incidents = deployments.where(named), incidents.where(named)
+    if slicers.active_only:
+        active = _active(register)
+        deployments = lookup(deployments, active, ["repository"], ["deployment_id"], "semi")
+        incidents = lookup(incidents, active, ["repository"], ["issue_number"], "semi")
+    in_dates = _in_dates(slicers.first_date, slicers.last_date)
+    return Slice(deployments.where(in_dates), incidents.where(in_dates), incidents)
 
 
 def _deployment_days(deployments: DataFrame, incidents: DataFrame, by: Sequence[str]) -> DataFrame:
     return failure_counts(deployments, incidents, [*by, day_of("created_at").alias("date")])
 
 
-def _hour_statistics(
+def hour_quantiles(
     by: Sequence[str], fractions: dict[str, Fraction] = MEDIAN, **minutes: DataFrame
 ) -> DataFrame:
     """Columns such as ``median_lead_hours`` for several kinds of minutes, from one shared pass."""
@@ -144,7 +138,7 @@ def _summarize(
         F.count_distinct("date").alias("active_days"),
         days_spanned(F.col("date")).alias("calendar_days"),
     )
-    parts = [totals, _hour_statistics(by, **minutes), *(rows.select(*by) for rows in also)]
+    parts = [totals, hour_quantiles(by, **minutes), *(rows.select(*by) for rows in also)]
     return (
         side_by_side(parts, by)
         .fillna(0, ["total_deployments", "deployments_with_incidents", "active_days"])
@@ -244,7 +238,8 @@ def sliced_metrics(
 ) -> DataFrame:
     """The four metrics per repository under the slicers. Lead times go by the deployment."""
     by = ["repository"]
-    selected = apply_slicers(tables, slicers, register)
+    # Joining the register to the result is far cheaper than joining it to every record.
+    selected = apply_slicers(tables, replace(slicers, active_only=False))
     summary = _summarize(
         by,
         _deployment_days(selected.deployments, selected.incidents_of_any_date, by),
@@ -252,6 +247,10 @@ def sliced_metrics(
         lead=lead_minutes(tables.pull_requests, selected.deployments, by, of_deployment=True),
         restore=restore_minutes(selected.incidents, by),
     )
+    if slicers.active_only:
+        # Plain equality would push a null filter into the medians, which then share no shuffle.
+        active = _active(register).toDF("active")
+        summary = summary.join(active, F.col("repository").eqNullSafe(F.col("active")), "semi")
     return summary.select(*by, "total_deployments", *_FOUR_METRICS)
 
 
@@ -269,99 +268,3 @@ def slicer_totals(tables: DeliveryTables) -> DataFrame:
     summary = _summarize(by, days, lead=lead)
     measures = ("total_deployments", "active_days", "cfr_percent", "median_lead_hours")
     return summary.select(*by, *measures)
-
-
-def _measure_pages() -> dict[str, tuple[dict[str, Column], dict[str, Column]]]:
-    """For each dashboard page, its numbers and its tier."""
-    return {
-        "Deployment Frequency": (
-            {
-                "Total Deployments": F.col("deployments"),
-                "Successful Deployments": F.col("successful"),
-                "Failed Deployments": F.col("failed"),
-                "Success Rate %": percent("successful", "deployments"),
-                "Active Days": F.col("active_days"),
-                "Daily Deployment Rate": ratio("deployments", "active_days"),
-            },
-            {"Frequency Level": tiers.frequency_tier("deployments", "calendar_days")},
-        ),
-        "Lead Time for Changes": (
-            {
-                "Total Pull Requests": F.col("pull_requests"),
-                "Deployed Pull Requests": F.col("deployed_pull_requests"),
-                "Deployed Pull Requests %": percent("deployed_pull_requests", "pull_requests"),
-                "Median Lead Time (Hours)": F.col("median_lead_hours"),
-                "P75 Lead Time (Hours)": F.col("p75_lead_hours"),
-                "P90 Lead Time (Hours)": F.col("p90_lead_hours"),
-            },
-            {"Performance Level": tiers.lead_tier("median_lead_hours", tiers.LEAD_TIME_TIERS)},
-        ),
-        "Change Failure Rate": (
-            {
-                "Deployments With Incidents": F.col("followed"),
-                "CFR %": percent("followed", "deployments"),
-                "Releases": F.col("releases"),
-                "Releases With Incidents": F.col("followed_releases"),
-                "Release CFR %": percent("followed_releases", "releases"),
-                "Linked Incidents": F.col("linked"),
-            },
-            {"CFR Category": tiers.failure_tier("followed", "deployments", tiers.CFR_TIERS)},
-        ),
-        "Time to Restore": (
-            {
-                "Total Incidents": F.col("incidents"),
-                "Restored Incidents": F.col("restored"),
-                "Unrestored Incidents": F.col("incidents") - F.col("restored"),
-                "Median MTTR (Hours)": F.col("median_restore_hours"),
-                "Mean MTTR (Hours)": F.col("mean_restore_hours"),
-                "Median Deployment MTTR (Hours)": F.col("median_recovery_hours"),
-            },
-            {"MTTR Level": tiers.restore_tier("median_restore_hours")},
-        ),
-    }
-
-
-def dashboard_measures(tables: DeliveryTables) -> DataFrame:
-    """The dashboard's 28 cards, seven per page: a numeric ``value`` or, for a tier, a ``label``."""
-    deployments, pull_requests, incidents = tables
-    followed, day = F.col("has_incident") == 1, day_of("created_at")
-    restored = restore_minutes(incidents)
-    fractions = MEDIAN | {"p75": Fraction(3, 4), "p90": Fraction(9, 10)}
-    parts = [
-        flag_failed_deployments(deployments, incidents).agg(
-            *outcome_counts("deployments", "successful", "failed"),
-            F.count_distinct(day).alias("active_days"),
-            days_spanned(day).alias("calendar_days"),
-            F.count_if(followed).alias("followed"),
-            F.count_if(is_release()).alias("releases"),
-            F.count_if(is_release() & followed).alias("followed_releases"),
-        ),
-        commit_overlap(pull_requests, deployments),
-        incidents.agg(F.count("*").alias("incidents")),
-        restored.agg(
-            F.count("*").alias("restored"),
-            (F.avg("minutes") / MINUTES_PER_HOUR).alias("mean_restore_hours"),
-        ),
-        linked_incidents(incidents, deployments).agg(F.count("*").alias("linked")),
-        _hour_statistics(
-            [],
-            fractions,
-            lead=lead_minutes(pull_requests, deployments, fractions=fractions),
-            restore=restored,
-            recovery=recovery_minutes(deployments, incidents),
-        ),
-    ]
-    cards = []
-    for page, (numbers, labels) in _measure_pages().items():
-        shown = {name: (value.cast("double"), F.lit(None)) for name, value in numbers.items()}
-        shown |= {name: (F.lit(None), label) for name, label in labels.items()}
-        cards += (
-            F.struct(
-                F.lit(page).alias("page"),
-                F.lit(name).alias("measure"),
-                value.alias("value"),
-                label.alias("label"),
-            )
-            for name, (value, label) in shown.items()
-        )
-    return side_by_side(parts, []).select(F.inline(F.array(*cards)))

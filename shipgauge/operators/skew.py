@@ -79,7 +79,8 @@ def _pieces_per_key(rows: DataFrame, on: Sequence[str]) -> Column:
 
 
 def _own_piece(spread_by: Sequence[str], pieces: Column) -> Column:
-    return F.pmod(F.xxhash64(*spread_by), pieces)
+    # Unless it is visibly non-null, Spark computes a join key a second time to filter out nulls.
+    return F.coalesce(F.pmod(F.xxhash64(*spread_by), pieces), F.lit(0))
 
 
 def _every_piece(pieces: Column) -> Column:

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shipgauge.operators import dashboard
+from shipgauge.operators import cards, dashboard
 from shipgauge.operators.dashboard import DeliveryTables, Slicers
 from shipgauge.plans.inputs import delivery_tables, output_folder
 from shipgauge.schemas import DEPLOYMENTS, INCIDENTS, PULL_REQUESTS, REPOSITORIES
@@ -55,7 +55,7 @@ def slicer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dashboard_template_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 28 cards of the dashboard's four detail pages."""
-    return dashboard.dashboard_measures(delivery_tables(spark, data_dir))
+    return cards.dashboard_measures(delivery_tables(spark, data_dir))
 
 
 def refresh_sliced_dashboard(

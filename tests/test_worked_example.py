@@ -204,6 +204,8 @@ def test_only_registered_repositories_can_be_active(spark, tables):
     rows = [records.repository(API, is_active=False), records.repository(WEB)]
     register, slicers = frame(spark, REPOSITORIES, rows), Slicers(active_only=True)
     assert values(dashboard.sliced_metrics(tables, slicers, register), "repository") == [WEB]
+    for rows in dashboard.apply_slicers(tables, slicers, register):
+        assert set(values(rows, "repository")) == {WEB}
     with pytest.raises(ValueError, match="register"):
         dashboard.sliced_metrics(tables, slicers)
 
