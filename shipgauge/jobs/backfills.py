@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shipgauge.jobs.parallel import in_parallel
 from shipgauge.jobs.quarantine import set_aside_nodes, set_aside_pages
-from shipgauge.jobs.reporting import report_name
+from shipgauge.jobs.reporting import keep_report
 from shipgauge.jobs.storing import commit, stage_merge
 from shipgauge.operators.merges import Policy, describe_repairs, last_states, repair_closures
 from shipgauge.operators.sightings import assess_pages, page_sightings, storable_records
@@ -48,7 +48,7 @@ def backfill_deployments(
         changes = stage_pages(warehouse, DEPLOYMENTS, assessed, Policy.FIRST_SEEN, scratch)
         commit(warehouse, {DEPLOYMENTS: changes}, run_at, scratch)
         added = changes.new_rows.select(DEPLOYMENTS.columns)
-        return warehouse.publish(report_name("backfill_deployments", run_at), added)
+        return keep_report(warehouse, "backfill_deployments", run_at, added)
 
 
 def backfill_pull_requests(
@@ -65,7 +65,7 @@ def backfill_pull_requests(
         action = F.when(F.col("previous").isNull(), "inserted").otherwise("updated")
         columns = (f"row.{name}" for name in PULL_REQUESTS.columns)
         upserted = changes.versions.select(*columns, action.alias("action"))
-        return warehouse.publish(report_name("backfill_pull_requests", run_at), upserted)
+        return keep_report(warehouse, "backfill_pull_requests", run_at, upserted)
 
 
 def backfill_incident_closures(
@@ -89,4 +89,4 @@ def backfill_incident_closures(
         )
         commit(warehouse, {INCIDENTS: changes}, run_at, scratch)
         repaired = describe_repairs(changes.versions)
-        return warehouse.publish(report_name("backfill_incident_closures", run_at), repaired)
+        return keep_report(warehouse, "backfill_incident_closures", run_at, repaired)

@@ -17,8 +17,8 @@ def landed_page_coverage(spark: SparkSession, landing_dir: str, output_dir: str)
     """Per source and repository: what came in, and where the API's cap may hide records.
 
     ``landing_dir`` has a folder named after each page table, in which every line is the bare body
-    of a response. The lines are parsed once; unusable ones go to ``quarantine`` under
-    ``output_dir`` and the result to ``coverage``.
+    of a response. The lines are parsed once; a new version under ``output_dir`` gets the unusable
+    ones as ``quarantine`` and the result as ``coverage``.
     """
     is_bad = F.col("fault").isNotNull()
     lines = stack(
@@ -31,7 +31,7 @@ def landed_page_coverage(spark: SparkSession, landing_dir: str, output_dir: str)
         )
         for table, pages in PAGES_OF.items()
     )
-    output = OutputFolder(spark, output_dir)
+    output = OutputFolder(spark, output_dir).next_version()
     with scratch_space(spark) as scratch:
         lines = scratch.save(lines)
         output.publish("quarantine", lines.where(F.col("reason").isNotNull()).drop("listings"))

@@ -1,6 +1,8 @@
 """Run reports: ``(dimension, name, count)`` rows that a job leaves in the warehouse.
 
-They are tables rather than log lines because a breakdown by repository has no bound.
+They are tables rather than log lines because a breakdown by repository has no bound. A run is a
+time or a stream's batch number. Repeating one adds an ``attempt``, which shows only what was left
+to do, and leaves the earlier reports as they are.
 """
 
 from __future__ import annotations
@@ -12,16 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipgauge.operators.frames import labelled_values, stack
-from shipgauge.sources import files
 from shipgauge.sources.warehouse import Warehouse
 
 
-def report_name(job: str, run: datetime | int) -> str:
-    """Where in a warehouse the report of a run lies. A run is a time or a stream's batch number."""
-    label = f"{run:%Y%m%dT%H%M%S}" if isinstance(run, datetime) else run
-    return f"reports/{job}/run={label}"
-
-
 def as_entries(dimension: str, figures: DataFrame) -> DataFrame:
     """Report rows from a one-row frame, one per column."""
     values = {name: F.col(name).cast("bigint") for name in figures.columns}
@@ -35,16 +30,20 @@ def known_entries(spark: SparkSession, dimension: str, counts: Mapping[str, int]
     return as_entries(dimension, spark.range(1, numPartitions=1).select(*columns))
 
 
-def write_report(warehouse: Warehouse, job: str, run: datetime | int, *parts: DataFrame) -> None:
-    """Store the report of one run, in place of an earlier attempt's."""
-    rows = stack(parts).select("dimension", "name", "count").hint("rebalance")
-    warehouse.publish(report_name(job, run), rows)
+def keep_report(warehouse: Warehouse, job: str, run: datetime | int, rows: DataFrame) -> DataFrame:
+    """Store rows of any shape as the report of a run, and return them as read back."""
+    label = f"{run:%Y%m%dT%H%M%S}" if isinstance(run, datetime) else run
+    path = warehouse.numbered_path(f"reports/{job}/run={label}/attempt=")
+    rows.write.parquet(path)
+    return warehouse.spark.read.schema(rows.schema).parquet(path)
 
 
-def has_report(warehouse: Warehouse, job: str, run: datetime | int) -> bool:
-    return files.exists(warehouse.spark, warehouse.path(f"{report_name(job, run)}/_SUCCESS"))
+def write_report(warehouse: Warehouse, job: str, run: datetime | int, *parts: DataFrame) -> None:
+    """Store the ``(dimension, name, count)`` rows of all ``parts`` as the report of a run."""
+    entries = stack(parts).select("dimension", "name", "count")
+    keep_report(warehouse, job, run, entries.hint("rebalance"))
 
 
 def read_reports(warehouse: Warehouse, job: str) -> DataFrame:
-    """The reports of all runs of a job, told apart by ``run``."""
+    """The reports of all runs of a job, told apart by ``run`` and ``attempt``."""
     return warehouse.spark.read.parquet(warehouse.path(f"reports/{job}"))

@@ -77,7 +77,7 @@ def compact(spark: SparkSession, warehouse_dir: str, first_date: date, last_date
 def reports(spark: SparkSession, warehouse_dir: str, job: str) -> DataFrame:
     """The run reports of a job, such as ``collect_deployments``, newest first."""
     found = read_reports(_existing(spark, warehouse_dir), job)
-    return found.orderBy(F.desc("run"), *found.columns)
+    return found.orderBy(F.desc("run"), F.desc("attempt"), *found.columns)
 
 
 def sql(spark: SparkSession, data_dir: str, query: str) -> DataFrame:

@@ -45,9 +45,14 @@ def _merged(
 def validate_feeds(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Check polled records against the stored tables' rules, and split the feeds accordingly."""
+    """Check polled records against the stored tables' rules, and split the feeds accordingly.
+
+    The ``clean`` feeds and the ``quarantine`` go to a new version under ``output_dir``. With
+    ``strict``, a null or length violation fails the job instead.
+    """
     observed = {table: read_table(spark, data_dir, feed) for table, feed in FEED_OF.items()}
-    return feeds.validate_feeds(observed, output_folder(spark, output_dir, "feeds"), strict)
+    output = output_folder(spark, output_dir, "feeds").next_version()
+    return feeds.validate_feeds(observed, output, strict)
 
 
 def merge_deployments(

@@ -1,7 +1,8 @@
 """Training the models on earlier records and scoring later ones.
 
-Each job writes its ``model``, the ``scores`` and the ``quality`` reached on them under
-``output_dir``. Given the ``model_dir`` of an earlier run, it scores with that and trains nothing.
+Each run writes its ``model``, the ``scores`` and the ``quality`` reached on them to a new folder
+under ``output_dir``: ``v1``, ``v2`` and so on. Given the ``model_dir`` of an earlier run, it scores
+with that and trains nothing.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ SCORE_FROM = datetime(2023, 12, 1)
 
 def _report(quality: DataFrame, output: OutputFolder) -> None:
     figures = output.publish("quality", quality).first().asDict()
-    logger.info("the scores in %s reached %s", output.root, figures)
+    logger.info("quality reached: %s", figures)
 
 
 def deployment_risk_model(
@@ -43,13 +44,13 @@ def deployment_risk_model(
     The model learns only from releases whose outcome was settled by then.
     """
     tables = delivery_tables(spark, data_dir)
-    output = output_folder(spark, output_dir, "risk_model")
+    output = output_folder(spark, output_dir, "risk_model").next_version()
     with scratch_space(spark) as scratch:
         features = scratch.save(deployment_risk.release_features(*tables))
         if model_dir is None:
             settled = score_from - timedelta(hours=WINDOW_HOURS)
             model = deployment_risk.train(features, before=settled)
-            model.write().overwrite().save(output.path("model"))
+            model.save(output.path("model"))
         else:
             model = deployment_risk.load(spark, model_dir)
         later = features.where(F.col("created_at") >= moment(score_from))
@@ -67,7 +68,7 @@ def incident_product_model(
 ) -> DataFrame:
     """The likely product of incidents that name none, and of all from ``score_from`` on."""
     incidents = read_table(spark, data_dir, INCIDENTS)
-    output = output_folder(spark, output_dir, "product_model")
+    output = output_folder(spark, output_dir, "product_model").next_version()
     if model_dir is None:
         model = output.publish("model", incident_product.train(incidents, before=score_from))
     else:

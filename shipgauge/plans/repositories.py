@@ -33,10 +33,10 @@ def repository_families(
 ) -> DataFrame:
     """Groups of forks and mirrors, whose lead times get mixed because they share commits.
 
-    Finding them takes several passes, so the result is kept as ``families`` under ``output_dir``.
+    Finding them takes several passes, so the result is kept in a new version under ``output_dir``.
     """
     deployments, pull_requests = read_tables(spark, data_dir, DEPLOYMENTS, PULL_REQUESTS)
-    output = output_folder(spark, output_dir, "repositories")
+    output = output_folder(spark, output_dir, "repositories").next_version()
     with scratch_space(spark) as passes:
         families = repositories.repository_families(deployments, pull_requests, passes.save)
         return output.publish("families", families)

@@ -12,6 +12,8 @@ _SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A stream repeats a few hundred generated classes in every batch; the default keeps 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # A page's body can reach a megabyte, and by default 4,096 rows are held in memory at once.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -1,11 +1,16 @@
-"""Folders for results that replace those of an earlier run."""
+"""Folders for results, which either replace those of earlier runs or are numbered beside them."""
 
 from __future__ import annotations
 
+import logging
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shipgauge.sources import files
 
+logger = logging.getLogger(__name__)
+
 _MARK = "_shipgauge"
 
 
@@ -28,6 +33,17 @@ class OutputFolder:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def numbered_path(self, prefix: str) -> str:
+        """The path of ``prefix`` followed by the first number that no earlier run has used."""
+        paths = (self.path(f"{prefix}{number}") for number in count(1))
+        return next(path for path in paths if not files.exists(self.spark, path))
+
+    def next_version(self) -> OutputFolder:
+        """A new subfolder for all the results of one run: ``v1``, then ``v2`` and so on."""
+        version = OutputFolder(self.spark, self.numbered_path("v"))
+        logger.info("writing to %s", version.root)
+        return version
+
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Write ``rows`` in place of the last result of that name, and read them back."""
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")

@@ -15,7 +15,7 @@ from shipgauge.functions.times import utc_now
 from shipgauge.jobs.backfills import stage_pages
 from shipgauge.jobs.feeds import register_repositories, store_feeds
 from shipgauge.jobs.parallel import for_each
-from shipgauge.jobs.reporting import has_report, known_entries, write_report
+from shipgauge.jobs.reporting import known_entries, write_report
 from shipgauge.jobs.storing import commit
 from shipgauge.operators.batches import skip_counts
 from shipgauge.operators.merges import Policy
@@ -73,10 +73,9 @@ def ingest_pages(
 def _stage_and_report(
     warehouse: Warehouse, batch: Batch, scratch: Scratch, table: TableSpec
 ) -> Changes:
-    """Report the rows to store and the nodes skipped. A replay, which stores less, does not."""
-    assessed, job = batch.rows(table), f"stream_{table.name}"
+    """Stage a table's share of the batch, and report the rows to store and the nodes skipped."""
+    assessed = batch.rows(table)
     changes = stage_pages(warehouse, table, assessed, _POLICIES[table], scratch)
-    if not has_report(warehouse, job, batch.number):
-        written = known_entries(warehouse.spark, "written", {table.name: changes.written})
-        write_report(warehouse, job, batch.number, written, skip_counts(assessed))
+    written = known_entries(warehouse.spark, "written", {table.name: changes.written})
+    write_report(warehouse, f"stream_{table.name}", batch.number, written, skip_counts(assessed))
     return changes

@@ -120,6 +120,8 @@ def test_a_backfill_sets_only_the_bad_input_aside(
         found = backfill(spark, deployment_polls, warehouse.root, environments)
         assert values(found, "deployment_id") == added
     assert values(warehouse.read(DEPLOYMENTS), "deployment_id") == [*expected, "stored"]
+    reported = read_reports(warehouse, "backfill_deployments")
+    assert values(reported, "attempt", "deployment_id") == [(1, name) for name in expected]
     pages = warehouse.read(quarantine.bad_pages(DEPLOYMENTS))
     assert values(pages, "page_id", "body", "reason") == [(3, "<html>", "unreadable")]
     nodes = warehouse.read(quarantine.invalid_nodes(DEPLOYMENTS))

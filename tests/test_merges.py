@@ -120,7 +120,7 @@ def test_invalid_observations_are_quarantined_once_and_reported(spark, warehouse
     )
     feed = frame(spark, PULL_REQUEST_FEED, rows * 2)
     assert merge_feed(warehouse, PULL_REQUESTS, feed, Policy.LATEST, NOON) == {"pull_requests": 1}
-    assert values(read_reports(warehouse, "merge_pull_requests").drop("run")) == [
+    assert values(read_reports(warehouse, "merge_pull_requests").drop("run", "attempt")) == [
         ("observations", "invalid", 2),
         ("observations", "without_merge_commit", 1),
         ("written", "pull_requests", 1),

@@ -33,7 +33,7 @@ def test_risk_ranks_later_releases_and_reports_how_well(spark, request, tmp_path
     clean, troubled = (np.array([r.risk for r in scores if r.has_incident == n]) for n in (0, 1))
     area = (np.sign(troubled[:, None] - clean).mean() + 1) / 2
     assert area >= least
-    reported = spark.read.parquet(str(tmp_path / "quality")).first()
+    reported = spark.read.parquet(str(tmp_path / "v1/quality")).first()
     assert (reported.releases, reported.roc_auc) == (len(scores), pytest.approx(area, abs=1e-3))
 
 
@@ -42,7 +42,8 @@ def test_products_of_later_incidents_are_mostly_right(spark, request, tmp_path,
     scores = incident_product_model(spark, request.getfixturevalue(data), str(tmp_path)).collect()
     accuracy = np.mean([r.known_product == r.predicted_product for r in scores if r.known_product])
     assert accuracy >= least
-    assert spark.read.parquet(str(tmp_path / "quality")).first().accuracy == pytest.approx(accuracy)
+    reported = spark.read.parquet(str(tmp_path / "v1/quality")).first()
+    assert reported.accuracy == pytest.approx(accuracy)
 
 
 @pytest.mark.parametrize("data", ["awkward_data", "empty_data"])
@@ -65,11 +66,12 @@ def test_every_later_row_gets_a_prediction(spark, request, data, job, sql, predi
 def test_a_saved_or_retrained_model_gives_the_same_scores(
     spark, sample_data, tmp_path, configure, job
 ):
-    first = values(job(spark, sample_data, str(tmp_path / "first")))
-    loaded = job(spark, sample_data, str(tmp_path / "next"), model_dir=f"{tmp_path}/first/model")
-    assert not (tmp_path / "next/model").exists()
+    first = values(job(spark, sample_data, str(tmp_path)))
+    loaded = job(spark, sample_data, str(tmp_path), model_dir=str(tmp_path / "v1/model"))
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
-    for scores in (loaded, job(spark, sample_data, str(tmp_path / "first"))):
+    retrained = job(spark, sample_data, str(tmp_path))
+    assert sorted(path.parent.name for path in tmp_path.glob("*/model")) == ["v1", "v3"]
+    for scores in (loaded, retrained):
         assert values(scores) == [(*row[:-1], pytest.approx(row[-1], abs=1e-6)) for row in first]
 
 

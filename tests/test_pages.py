@@ -156,7 +156,7 @@ def test_landed_lines_are_counted_or_quarantined(spark, tmp_path):
         ("deployment_pages", "acme/api", 2, 51, 1),
         ("deployment_pages", None, 1, 1, 0),
     ]
-    assert values(spark.read.parquet(f"{tmp_path}/output/quarantine"), "reason", "line") == [
+    assert values(spark.read.parquet(f"{tmp_path}/output/v1/quarantine"), "reason", "line") == [
         (API_ERRORS, '{"errors": []}'),
         (UNREADABLE, "<html>"),
     ]
