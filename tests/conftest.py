@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import contextlib
 import os
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -22,6 +23,20 @@ hypothesis.settings.register_profile(
 hypothesis.settings.load_profile("spark")
 
 
+@pytest.fixture(scope="session", autouse=True)
+def working_directory(tmp_path_factory: pytest.TempPathFactory) -> Iterator[Path]:
+    with contextlib.chdir(tmp_path_factory.mktemp("working")):
+        yield Path.cwd()
+
+
+@pytest.fixture(autouse=True)
+def working_directory_stays_clean(working_directory: Path) -> Iterator[None]:
+    """Fails a test whose job wrote to a relative path instead of the location that it was given."""
+    before = set(working_directory.glob("[!.]*"))
+    yield
+    assert set(working_directory.glob("[!.]*")) == before
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A session in a zone with daylight saving, so that any dependence on the zone shows."""
@@ -39,14 +54,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
-@pytest.fixture(autouse=True)
-def working_directory_stays_clean() -> Iterator[None]:
-    """Fails a test whose job wrote to a relative path instead of the location that it was given."""
-    before = set(Path.cwd().glob("[!.]*"))
-    yield
-    assert set(Path.cwd().glob("[!.]*")) == before
-
-
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     """Changes a Spark setting until the end of the test."""
@@ -72,14 +79,18 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+def _samples(config: pytest.Config, scale: str) -> str:
+    return str(config.invocation_params.dir / os.environ["TEST_DATA_DIR"] / scale)
+
+
 @pytest.fixture(scope="session")
-def sample_data() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def sample_data(pytestconfig: pytest.Config) -> str:
+    return _samples(pytestconfig, "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def large_sample_data() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+def large_sample_data(pytestconfig: pytest.Config) -> str:
+    return _samples(pytestconfig, "sf0.1")
 
 
 @pytest.fixture(scope="session")
