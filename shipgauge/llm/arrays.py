@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 
 
 def text_slices(batch: pa.RecordBatch, name: str, size: int) -> Iterator[pa.RecordBatch]:
@@ -87,3 +88,38 @@ def dealt(hashes: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.n
     order = np.argsort(shard, kind="stable")
     bounds = run_bounds(shard[order])
     return order, shard[order[bounds[:-1]]].astype(np.int32), bounds
+
+
+def records_of(layout: np.dtype, *columns: np.ndarray | int) -> np.ndarray:
+    """A structured array with the given fields, of which the first is an array."""
+    records = np.empty(len(columns[0]), layout)
+    for name, column in zip(layout.names, columns, strict=True):
+        records[name] = column
+    return records
+
+
+def packed(parts: Iterable[np.ndarray]) -> pa.Array:
+    """Each array of records as one binary value. Laid out byte by byte, ids and counts shrink well."""
+    compressor = zstandard.ZstdCompressor(level=1)
+    planes = (part.view(np.uint8).reshape(-1, part.itemsize).T.tobytes() for part in parts)
+    return pa.array([compressor.compress(data) for data in planes], pa.binary())
+
+
+def unpacked(parcels: pa.Array | pa.ChunkedArray, layout: np.dtype) -> np.ndarray:
+    """All records in the values that :func:`packed` made. Nulls hold none."""
+    reader = zstandard.ZstdDecompressor()
+    parts = [np.zeros((0, layout.itemsize), np.uint8)]
+    for parcel in parcels.drop_null():
+        planes = np.frombuffer(reader.decompress(parcel.as_py()), np.uint8)
+        parts.append(planes.reshape(layout.itemsize, -1).T)
+    return np.ascontiguousarray(np.concatenate(parts)).view(layout).ravel()
+
+
+def parcels(records: np.ndarray, keys: np.ndarray, shards: int) -> tuple[np.ndarray, pa.Array]:
+    """Deal records by a 64-bit key: the shards in use, and one packed value for each.
+
+    Shuffling these instead of a row per record takes a fraction of the bytes and of the time.
+    """
+    order, numbers, bounds = dealt(scrambled(np.ascontiguousarray(keys)), shards)
+    records = records.take(order)
+    return numbers, packed(records[start:end] for start, end in pairwise(bounds))

@@ -9,10 +9,21 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipgauge.llm import byte_bpe, packing, repeats
+from shipgauge.llm import (
+    byte_bpe,
+    licenses,
+    main_text,
+    near_duplicates,
+    neighbours,
+    packing,
+    pii,
+    repeats,
+    search,
+    toxicity,
+)
 from shipgauge.llm.tasks import text_or_empty
 
 END_OF_DOCUMENT = 2
@@ -33,6 +44,36 @@ def _vocabulary(name: str, tokenizer_dir: str | None) -> str:
     return os.path.join(folder, name)
 
 
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The license notices of each document, their licenses, and that of the first as ``license``."""
+    named = F.col("licenses.license")
+    return licenses.scan(_texts(spark, data_dir)).select(
+        "doc_id",
+        F.get(named, 0).alias("license"),
+        F.size(named).cast("long").alias("n_notices"),
+        F.array_join(F.array_sort(F.array_distinct(named)), ",").alias("all_licenses"),
+        F.to_json("licenses").alias("notices"),
+    )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's strictly matched personal data by kind, and all spans that would be redacted."""
+
+    def listed(spans: str) -> Column:
+        parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(parts, ",")
+
+    def number_of(kind: str) -> Column:
+        return F.size(F.filter("base_spans", lambda span: span["kind"] == kind)).cast("long")
+
+    return pii.find(_texts(spark, data_dir)).select(
+        "doc_id",
+        *(number_of(kind).alias(f"n_{kind}") for kind in pii.KINDS),
+        F.sha2(listed("base_spans"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
 def byte_bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -47,6 +88,13 @@ def byte_bpe_round_trip(
     )
 
 
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without what surrounds it."""
+    pages = read(spark, data_dir, "pages").select("page_id", "url", "html")
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return main_text.extract(pages).select("page_id", "url", "text", n_chars)
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats 100 or more earlier bytes, and a digest of the rest."""
     n_bytes = F.octet_length(text_or_empty()).cast("long")
@@ -59,6 +107,17 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of each document, by links of 75 percent similarity in shingles of five words."""
+    return near_duplicates.near_duplicate_groups(_texts(spark, data_dir))
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings of each one whose id is divisible by 100."""
+    vectors = read(spark, data_dir, "embeddings")
+    return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 100 == 0))
+
+
 def packed(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The pieces of ``documents``, with their ids, in sequences of 4,096 tokens."""
     vocabulary = _vocabulary("word_bpe_49k.json", tokenizer_dir)
@@ -70,3 +129,30 @@ def sequence_packing(
 ) -> DataFrame:
     """Where each piece of each document lies in cost-balanced sequences of 4,096 tokens."""
     return packed(_texts(spark, data_dir), tokenizer_dir).drop("ids")
+
+
+def bm25_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best matches among all documents for the whole text of each whose id is divisible by 20."""
+    documents = _texts(spark, data_dir)
+    queries = documents.where(F.col("doc_id") % 20 == 0).withColumnRenamed("doc_id", "query_id")
+    return search.top_k(search.build_index(documents), queries)
+
+
+def _is_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """A model of the folder's labelled documents, but for the fifth that is held out to test it."""
+    labels = read(spark, data_dir, "labels").where(~_is_held_out())
+    return toxicity.train(_texts(spark, data_dir), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, and whether it was held out from training."""
+    return toxicity.score(_texts(spark, data_dir), toxicity_model(spark, data_dir)).select(
+        "doc_id",
+        _is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )

@@ -156,3 +156,18 @@ def attach(
     if spread_by:
         return lookup(rows, table, on, spread_by, how)
     return rows.join(table, list(on), how)
+
+
+def one_row_per_id(documents: DataFrame) -> DataFrame:
+    """Keep one row with the longest text for each ``doc_id``. Only repeated ids are shuffled."""
+    counted = documents.where(F.col("doc_id").isNotNull()).groupBy("doc_id").count()
+    repeated = stored(counted.where(F.col("count") > 1).select("doc_id"))
+    if repeated.isEmpty():
+        return documents
+    single, several = (
+        columns_of(documents, attach(documents, repeated, ["doc_id"], how, row_bytes=8))
+        for how in ("anti", "semi")
+    )
+    order = F.struct(F.length(text_or_empty()), F.xxhash64(F.to_json(F.struct("*"))))
+    chosen = several.groupBy("doc_id").agg(F.max_by(F.struct("*"), order).alias("row"))
+    return single.union(chosen.select("row.*"))
