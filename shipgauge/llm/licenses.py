@@ -38,7 +38,8 @@ _WORD = re.compile(r"[^\W\d_]+|\d+(?:\.\d+)*")
 _SPELLINGS = {"licence": "license", "licenced": "licensed", "v": "version"}
 
 _MARGIN_CHARS = 200
-_LEAST_REDUCTION = 0.3
+# A whole notice saves about half as much in a block as alone, where no entropy coding pays off.
+_LEAST_REDUCTION = 0.15
 _NOTICES = (
     "licenses array<struct<license: string, start: int, end: int, reduction: double, "
     "similarity: double, missing: array<string>, added: array<string>>>"

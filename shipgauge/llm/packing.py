@@ -27,7 +27,8 @@ from shipgauge.llm import tasks
 from shipgauge.llm.arrays import bytes_of, lists_of, offsets_of, owners_of, ranges
 from shipgauge.llm.words import TokenMemo, kept_by_worker, split_at_spaces
 
-_WORDS_PER_CALL = 2048
+_WORDS_PER_CALL = 256
+_SEPARATOR = " ~ "
 _PIECES = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
     "sequence_id long, offset long, cost double, ids array<int>"
@@ -42,19 +43,30 @@ class _TextTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         marks_word_ends = json.loads(definition)["model"].get("end_of_word_suffix")
-        drops_spaces = not any(self._encode(list(" \t\n\v\f\r")))
-        self._memo = TokenMemo(self._encode) if marks_word_ends and drops_spaces else None
-
-    def _encode(self, texts: list[str]) -> Iterator[bytes]:
-        for start in range(0, len(texts), _WORDS_PER_CALL):
-            some = texts[start : start + _WORDS_PER_CALL]
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield array("i", encoding.ids).tobytes()
+        *spaces, separator = self._encode([*" \t\n\v\f\r", _SEPARATOR])
+        self._separator = np.frombuffer(separator, np.int32)
+        by_words = marks_word_ends and not any(spaces) and len(self._separator) == 1
+        self._memo = TokenMemo(self._encode_words) if by_words else None
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [array("i", encoding.ids).tobytes() for encoding in encodings]
+
+    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
+        """A text costs the library more than a word does, so words go in together where they can."""
+        for first in range(0, len(words), _WORDS_PER_CALL):
+            some = words[first : first + _WORDS_PER_CALL]
+            (ids,) = self._encode([_SEPARATOR.join(some)])
+            cuts = 4 * np.flatnonzero(np.frombuffer(ids, np.int32) == self._separator)
+            if len(cuts) == len(some) - 1:
+                yield from (ids[a + 4 : b] for a, b in pairwise([-4, *cuts.tolist(), len(ids)]))
+            else:
+                yield from self._encode(some)
 
     def ids_of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self._memo:
             return self._memo.ids_of(split_at_spaces(texts))
-        encoded = list(self._encode(texts.fill_null("").to_pylist()))
+        encoded = self._encode(texts.fill_null("").to_pylist())
         data, offsets = bytes_of(pa.array(encoded, pa.large_binary()))
         return data.view(np.int32), offsets // 4
 
