@@ -59,15 +59,13 @@ class _Finder:
     kind: str
     hint: str
     pattern: str
-    accepts: Callable[[Column], Column] = lambda value: F.lit(True)
+    accepts: Callable[[Column], Column] | None = None
 
-    def found(self, text: Column, describe: Callable[[Column], list[Column]]) -> Column:
-        def span(match: Column) -> Column:
-            place = (match[name].alias(name) for name in ("start", "end"))
-            return F.struct(F.lit(self.kind).alias("kind"), *place, *describe(match))
-
-        valid = F.filter(spans.matches(text, self.pattern), lambda m: self.accepts(m["value"]))
-        return F.when(text.rlike(self.hint), F.transform(valid, span)).otherwise(F.array())
+    def found(self, text: Column) -> Column:
+        found = spans.matches(text, self.pattern, self.kind)
+        if self.accepts:
+            found = F.filter(found, lambda match: self.accepts(match["value"]))
+        return F.when(text.rlike(self.hint), found).otherwise(F.array())
 
 
 # Possessive repeats and the look-behinds change no match. They keep the search linear in a long run
@@ -83,7 +81,10 @@ _BASE = (
 _NAME, _LABEL = r"[\p{L}\p{N}._%+-]", r"[\p{L}\p{N}-]++"
 _AT, _DOT = r"(?: ?@ ?| ?[\[({]at[\])}] ?| at )", r"(?:\.| ?[\[({]dot[\])}] ?| dot )"
 _DOMAIN = "(?:com|org|net|edu|gov|info|io|de|fr|es|uk|it|nl|ch|eu|ca|au|br|jp|ru)"
-_MAIL_HINT = rf"(?i)@|[\[({{]at|[ \[({{]dot[ \])}}]|\.{_DOMAIN}\b"
+# A hint that starts with one class of characters passes over prose several times faster.
+_MAIL_SIGNS = r"[0-9:@.\[({ ]"
+_MAIL_WORDS = rf"(?i:(?<=\.){_DOMAIN}\b|dot[ \])}}]|at[\])}}])"
+_MAIL_HINT = rf"{_MAIL_SIGNS}(?:(?<=@)|{_MAIL_WORDS})"
 _ALONE = r"(?<![\w+])(?<![0-9][.:/-])"
 _GENERATORS = (
     _Finder("email", _MAIL_HINT, rf"(?i)(?<!{_NAME}){_NAME}++{_AT}{_LABEL}(?:{_DOT}{_LABEL})++"),
@@ -93,7 +94,7 @@ _GENERATORS = (
     _Finder("phone", "[0-9]", rf"{_ALONE}(?:\+\d[ -]?)?(?:\(\d{{3}}\) ?|\d{{3}}\W)\d{{3}}\W\d{{4}}\b"),
     _Finder("phone", "[0-9]", rf"{_ALONE}(?:\(\d{{2,5}}\) ?|\+)?\d{{2,15}}(?:[ ./-]\d{{2,8}}){{0,4}}\b"),
 )
-_ANY_HINT = rf"[0-9:]|{_MAIL_HINT}"
+_ANY_HINT = rf"{_MAIL_SIGNS}(?:(?<=[0-9:@])|{_MAIL_WORDS})"
 
 # Words that announce each kind of value, and words that announce some other number.
 _CUES = {
@@ -105,11 +106,11 @@ _CUES = {
 _OTHER_CUES = r"order|invoice|isbn|version|serial|tracking|page|total|\b(id|ref|sku|build)\b|[$€£]"
 
 
-def _features(kind: str, match: Column) -> Column:
-    value, before, after = match["value"], F.lower(match["before"]), match["after"]
+def _features(match: Column) -> Column:
+    kind, value, before = match["kind"], match["value"], F.lower(match["before"])
     signs = ("[0-9]", "[0-9]+", r"\p{L}", " ", r"\.", "-", "/", ":", "::", r"[\[({]", "@", r"\bdot\b")
     features = [
-        *(F.lit(kind == other) for other in KINDS),
+        *(kind == name for name in KINDS),
         F.length(value),
         *(F.regexp_count(value, F.lit(sign)) for sign in signs),
         F.length(F.regexp_extract(value, "[0-9]+", 0)),
@@ -120,25 +121,27 @@ def _features(kind: str, match: Column) -> Column:
         value.rlike(rf"(?i)\W{_DOMAIN}$"),
         _is_card(value),
         _is_address(value),
-        before.rlike(_CUES[kind]),
+        F.coalesce(*(F.when(kind == name, before.rlike(cues)) for name, cues in _CUES.items())),
         before.rlike(_OTHER_CUES),
-        after.rlike("^[.:/-][0-9]"),
+        match["after"].rlike("^[.:/-][0-9]"),
     ]
     return F.array(*(feature.cast("int") for feature in features))
 
 
+def _span(match: Column) -> Column:
+    return F.struct(*(match[name].alias(name) for name in ("kind", "start", "end")))
+
+
 def _base_spans(text: Column) -> Column:
-    found = F.concat(*(finder.found(text, lambda match: []) for finder in _BASE))
+    found = F.transform(F.concat(*(finder.found(text) for finder in _BASE)), _span)
     return F.when(text.rlike("[0-9@]"), found).otherwise(F.array())
 
 
 def _candidates(text: Column) -> Column:
     """What the generators propose: ``kind``, ``start``, ``end`` and ``features``."""
-
-    def proposed(generator: _Finder) -> Column:
-        return generator.found(text, lambda m: [_features(generator.kind, m).alias("features")])
-
-    return F.when(text.rlike(_ANY_HINT), F.concat(*map(proposed, _GENERATORS))).otherwise(F.array())
+    found = F.concat(*(generator.found(text) for generator in _GENERATORS))
+    described = F.transform(found, lambda match: _span(match).withField("features", _features(match)))
+    return F.when(text.rlike(_ANY_HINT), described).otherwise(F.array())
 
 
 @dataclass(frozen=True)
@@ -155,8 +158,7 @@ class SpanModel:
         log_odds = f"{self.slope!r}D * ({self.trees.sql('c.features')}) + {self.intercept!r}D"
         cuts = " ".join(f"WHEN '{kind}' THEN {cut!r}D" for kind, cut in self.thresholds.items())
         is_likely = f"1 / (1 + exp(-({log_odds}))) >= CASE c.kind {cuts} END"
-        chosen = F.expr(f"filter({candidates}, c -> {is_likely})")
-        return F.transform(chosen, lambda span: span.dropFields("features"))
+        return F.transform(F.expr(f"filter({candidates}, c -> {is_likely})"), _span)
 
 
 def train(
@@ -171,13 +173,14 @@ def train(
         F.xxhash64("text").alias("draw"), "spans", F.inline(_candidates(text_or_empty()))
     )
 
-    def is_same(span: Column) -> Column:
-        kind, start, end = (span[name] == F.col(name) for name in ("kind", "start", "end"))
-        return kind & start & end
+    def holds(span: Column) -> Column:
+        return (span["start"] <= F.col("start")) & (F.col("end") <= span["end"])
 
-    is_true = F.coalesce(F.exists("spans", is_same), F.lit(False)).cast("int")
-    sample = proposed.orderBy("draw", "start", "features").limit(max_candidates)
-    rows = sample.select(F.pmod("draw", F.lit(4)) == 0, "kind", "features", is_true).collect()
+    # A part of a true span is neither right nor wrong, and is not learned from.
+    is_true = F.coalesce(F.array_contains("spans", F.struct("kind", "start", "end")), F.lit(False))
+    clear = proposed.withColumn("is_true", F.when(is_true, 1).when(~F.exists("spans", holds), 0))
+    sample = clear.dropna(subset=["is_true"]).orderBy("draw", "start", "features").limit(max_candidates)
+    rows = sample.select(F.pmod("draw", F.lit(4)) == 0, "kind", "features", "is_true").collect()
     if len({(row[0], row[3]) for row in rows}) < 4:
         raise ValueError("too few true and false candidates to fit and calibrate a model")
     held_out, kinds, features, outcomes = map(np.array, zip(*rows))

@@ -42,8 +42,8 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     return using(values, scanned)
 
 
-def matches(text: Column, pattern: str) -> Column:
-    """The leftmost matches that do not overlap: ``value``, ``start``, ``end``, ``before``, ``after``.
+def matches(text: Column, pattern: str, kind: str) -> Column:
+    """Leftmost, separate matches: ``kind``, ``value``, ``start``, ``end``, ``before`` and ``after``.
 
     The last two are the nearest characters, up to the neighbouring match. Positions come from the
     lengths of the matches and the gaps, so the text is walked twice however many there are.
@@ -52,6 +52,7 @@ def matches(text: Column, pattern: str) -> Column:
     def located(parts: Column) -> Column:
         def match(ends: Column, value: Column, number: Column) -> Column:
             return F.struct(
+                F.lit(kind).alias("kind"),
                 value.alias("value"),
                 (ends[number + 1] - F.length(value)).alias("start"),
                 ends[number + 1].alias("end"),

@@ -222,7 +222,8 @@ def _language_models(examples: DataFrame, smoothing: Smoothing, scratch: Scratch
     alone = _Table(key, lower[symbol] * (sum(seen) / symbols[symbol].sum(axis=1))[:, None])
 
     first, second = by_pair.keys >> _WORD_BITS, by_pair.keys & _WORD_MASK
-    kept = np.maximum(by_pair.values - smoothing.discount, 0) / by_first.get(first, 1.0)
+    history_counts = np.maximum(by_first.get(first, 0.0), 1)
+    kept = np.maximum(by_pair.values - smoothing.discount, 0) / history_counts
     spent = _totals(first, kept)
     upper = kept + (1 - spent.get(first, 0.0)) * alone.get(second, 0.0)
     return ToxicityModel(
