@@ -94,12 +94,17 @@ def annotated_sentences(count: int, seed: int = 0) -> list[dict]:
     chance = random.Random(seed)
     sentences = []
     for _ in range(count):
-        cue, form, kind = _mention(chance)
-        words = [_word(chance) for _ in range(chance.randint(0, 3))]
-        before = "".join(f"{word} " for word in (*words, cue) if word)
-        value = _filled(form, chance)
+        text, spans = "".join(f"{_word(chance)} " for _ in range(chance.randint(0, 3))), []
+        mentions = [_mention(chance)]
+        # Next to another value, the generators also propose spans that run from one into the other.
+        if mentions[0][2] and chance.random() < 0.4:
+            kind = chance.choice(list(_EVIDENT))
+            mentions.append(("", chance.choice(_EVIDENT[kind]), kind))
+        for cue, form, kind in mentions:
+            text, value = text + (cue and f"{cue} "), _filled(form, chance)
+            if kind:
+                spans.append({"kind": kind, "start": len(text), "end": len(text) + len(value)})
+            text += f"{value} "
         after = chance.choice(["", ". ", ", ", " ", " ", "!! ", "\n"])
-        span = {"kind": kind, "start": len(before), "end": len(before) + len(value)}
-        text = before + value + (after and after + _word(chance))
-        sentences.append({"text": text, "spans": [span] if kind else []})
+        sentences.append({"text": text[:-1] + (after and after + _word(chance)), "spans": spans})
     return sentences
