@@ -21,10 +21,12 @@ from shipgauge import plans
 from shipgauge.functions.times import as_utc, utc_now
 from shipgauge.jobs import landing, upkeep
 from shipgauge.session import build_session
+from shipgauge.sources.swaps import UnfinishedWrite
 
 _OTHER_COMMANDS = (
     upkeep.copy_history,
     upkeep.init,
+    upkeep.import_rows,
     upkeep.rebuild,
     upkeep.compact,
     upkeep.reports,
@@ -142,7 +144,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     try:
         arguments = _arguments(given.function, vars(given))
         result = given.function(spark or build_session(), **arguments)
-    except (ValueError, FileNotFoundError, FileExistsError) as error:
+    except (ValueError, FileNotFoundError, FileExistsError, UnfinishedWrite) as error:
         parser.exit(2, f"{parser.prog}: error: {error}\n")
     if result is not None and given.save:
         result.write.parquet(given.save)

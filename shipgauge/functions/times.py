@@ -51,11 +51,6 @@ def parse_time(text: Column) -> Column:
     return moment(datetime(1970, 1, 1)) + F.unix_micros(instant) * F.expr("INTERVAL 1 MICROSECOND")
 
 
-def to_instant(time: ColumnOrName) -> Column:
-    """The time as a zoned ``timestamp``, which watermarks require."""
-    return F.concat(as_column(time).cast("string"), F.lit("Z")).cast("timestamp_ltz")
-
-
 def day_of(time: ColumnOrName) -> Column:
     return as_column(time).cast("date")
 

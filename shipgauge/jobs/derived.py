@@ -19,7 +19,7 @@ from shipgauge.operators.failure_rates import release_failure_rates
 from shipgauge.operators.frames import stack
 from shipgauge.operators.frequency import daily_deployment_metrics
 from shipgauge.operators.lead_times import commit_pairs
-from shipgauge.operators.skew import lookup
+from shipgauge.operators.skew import lookup, narrowed
 from shipgauge.schemas import DEPLOYMENTS, INCIDENTS, PULL_REQUESTS, TableSpec
 from shipgauge.sources.files import Scratch
 from shipgauge.sources.warehouse import Changes, Table, Warehouse
@@ -77,6 +77,7 @@ def _update_lead_times(table: Table, pending: Pending, _: datetime, scratch: Scr
     """Pair anew the changed deployments, and the pull requests whose commit or start changed.
 
     Even a new record may have stored pairs: those of a run that stopped before storing the record.
+    Stored tables are cut down to the keys and commits of the changes before anything is shuffled.
     """
     pull_requests, deployments = pending[PULL_REQUESTS], pending[DEPLOYMENTS]
 
@@ -85,17 +86,20 @@ def _update_lead_times(table: Table, pending: Pending, _: datetime, scratch: Scr
         return F.struct(*(f"{version}.{name}" for name in names))
 
     def stored_pairs(pairs: DataFrame, records: DataFrame, spec: TableSpec) -> DataFrame:
-        return lookup(pairs, records.select(*spec.key), spec.key, table.spec.key, "semi")
-
-    moved = pull_requests.versions.where(pairing("row") != pairing("previous")).select("row.*")
-    stale = [
-        stored_pairs(table.read(), moved, PULL_REQUESTS),
-        stored_pairs(table.read(deployments.days), deployments.new_rows, DEPLOYMENTS),
-    ]
-    fresh = [
-        _pairs(moved, deployments.untouched()),
-        _pairs(pull_requests.result(), deployments.new_rows),
-    ]
+        near = narrowed(pairs, records, spec.key)
+        return lookup(near, records.select(*spec.key), spec.key, table.spec.key, "semi")
+
+    stale, fresh = [], []
+    if pull_requests.days:
+        moved = pull_requests.versions.where(pairing("row") != pairing("previous")).select("row.*")
+        commits = moved.select(F.col("merge_commit_sha").alias("commit_sha"))
+        stale.append(stored_pairs(table.read(), moved, PULL_REQUESTS))
+        fresh.append(_pairs(moved, narrowed(deployments.untouched(), commits, commits.columns)))
+    if deployments.days:
+        deployed = deployments.new_rows
+        commits = deployed.select(F.col("commit_sha").alias("merge_commit_sha"))
+        stale.append(stored_pairs(table.read(deployments.days), deployed, DEPLOYMENTS))
+        fresh.append(_pairs(narrowed(pull_requests.result(), commits, commits.columns), deployed))
     return table.stage_replacement(stack(stale).distinct(), stack(fresh), scratch)
 
 

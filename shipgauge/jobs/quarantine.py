@@ -43,6 +43,21 @@ def rejected_polls(table: TableSpec) -> TableSpec:
     return _about_pages(table, "polls", ("poll_id",), _REASON, _VIOLATIONS)
 
 
+def refused_imports(table: TableSpec) -> TableSpec:
+    """Where the rows that could not be imported into ``table`` are kept."""
+    origin = (Field("observation_id", "bigint"), Field("imported_at", "timestamp_ntz"))
+    fields = (Field("digest", "string"), *origin, *table.fields, _VIOLATIONS)
+    name = f"quarantine/{table.name}_imports"
+    return TableSpec(name, fields, ("digest", "imported_at"), "imported_at", fixed_date=True)
+
+
+def set_aside_imports(warehouse: Warehouse, table: TableSpec, refused: DataFrame) -> None:
+    """Keep refused rows. Their keys may be missing or shared, so a digest tells them apart."""
+    values = (F.col(name).cast("string") for name in ("observation_id", *table.columns))
+    digest = F.sha2(F.to_json(F.array(*values)), 256)
+    _keep(warehouse, refused_imports(table), refused.withColumn("digest", digest))
+
+
 def set_aside_observations(warehouse: Warehouse, table: TableSpec, checked: DataFrame) -> None:
     """Keep the rows of a feed that have ``violations``."""
     _keep(warehouse, invalid_observations(table), checked.where(~is_valid()))

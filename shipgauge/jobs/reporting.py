@@ -1,8 +1,8 @@
 """Run reports: ``(dimension, name, count)`` rows that a job leaves in the warehouse.
 
 They are tables rather than log lines because a breakdown by repository has no bound. A run is a
-time or a stream's batch number. Repeating one adds an ``attempt``, which shows only what was left
-to do, and leaves the earlier reports as they are.
+time or a stream's batch number. Repeating a timed run adds an ``attempt``, which shows only what was
+left to do, and leaves the earlier reports as they are. A batch is reported once, however often it runs.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipgauge.operators.frames import labelled_values, stack
+from shipgauge.sources import files
 from shipgauge.sources.warehouse import Warehouse
 
 
@@ -44,6 +45,31 @@ def write_report(warehouse: Warehouse, job: str, run: datetime | int, *parts: Da
     keep_report(warehouse, job, run, entries.hint("rebalance"))
 
 
+def _draft(warehouse: Warehouse, job: str, batch: int) -> str:
+    return warehouse.path(f"_staging/{job}_report_{batch}")
+
+
+def _batch_report(warehouse: Warehouse, job: str, batch: int) -> str:
+    return warehouse.path(f"reports/{job}/run={batch}/attempt=1")
+
+
+def draft_report(warehouse: Warehouse, job: str, batch: int, *parts: DataFrame) -> None:
+    """Note what a batch is about to do. Only its first attempt sees all of that, so its draft stays."""
+    spark, draft = warehouse.spark, _draft(warehouse, job, batch)
+    if files.exists(spark, draft) or files.exists(spark, _batch_report(warehouse, job, batch)):
+        return
+    entries = stack(parts).select("dimension", "name", "count")
+    written = files.new_folder(spark, "report", warehouse.path("_staging"))
+    entries.hint("rebalance").write.parquet(written)
+    files.move(spark, written, draft)
+
+
+def release_report(warehouse: Warehouse, job: str, batch: int) -> None:
+    """Show the draft of a batch that has been committed."""
+    if files.exists(warehouse.spark, draft := _draft(warehouse, job, batch)):
+        files.move(warehouse.spark, draft, _batch_report(warehouse, job, batch))
+
+
 def read_reports(warehouse: Warehouse, job: str) -> DataFrame:
     """The reports of all runs of a job, told apart by ``run`` and ``attempt``."""
     return warehouse.spark.read.parquet(warehouse.path(f"reports/{job}"))

@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 
 from shipgauge.functions.times import days_around, utc_now
 from shipgauge.jobs import derived
+from shipgauge.jobs.importing import import_with_defaults
 from shipgauge.jobs.parallel import for_each
 from shipgauge.jobs.publishing import load_tables
 from shipgauge.jobs.reporting import read_reports
-from shipgauge.jobs.storing import import_history, layout_for, maintain
+from shipgauge.jobs.storing import import_history, maintain
 from shipgauge.schemas import INCIDENT_LINKS, STORED_TABLES
 from shipgauge.sources.database import Database, read_foreign
 from shipgauge.sources.outputs import OutputFolder
+from shipgauge.sources.tables import has_table, require_tables, table_path
 from shipgauge.sources.warehouse import Layout, Warehouse, stored_layout
 
 
@@ -43,19 +45,29 @@ def init(
 ) -> None:
     """Create a warehouse's five tables, empty or from the data folder ``history_dir``.
 
-    ``grain`` is month or day, by default as suits the history. ``max_drift_days`` promises that no
+    ``grain`` is month, the default, or day for a large history. ``max_drift_days`` promises that no
     record's date shifts further between sightings, which lets merges read only recent partitions.
     Tables that exist stay as they are, so this can be run again to change that promise.
     """
     history = STORED_TABLES if history_dir else ()
-    suitable = layout_for(spark, warehouse_dir, history_dir, history)
-    warehouse = Warehouse(spark, warehouse_dir, Layout(grain or suitable.grain, max_drift_days))
+    require_tables(spark, history_dir, history)
+    grain = grain or (stored_layout(spark, warehouse_dir) or Layout()).grain
+    warehouse = Warehouse(spark, warehouse_dir, Layout(grain, max_drift_days))
     import_history(warehouse, history_dir, history)
     for spec in STORED_TABLES:
         warehouse.table(spec).create()
     maintain(warehouse, derived.DAILY_METRICS, utc_now())
 
 
+def import_rows(spark: SparkSession, warehouse_dir: str, rows_dir: str, run_at: datetime) -> None:
+    """Insert the stored tables that ``rows_dir`` holds, filling omitted columns with their defaults."""
+    present = [spec for spec in STORED_TABLES if has_table(spark, rows_dir, spec)]
+    if not present:
+        raise FileNotFoundError(f"{rows_dir!r} holds none of the stored tables")
+    imports = {spec: spark.read.parquet(table_path(rows_dir, spec)) for spec in present}
+    import_with_defaults(_existing(spark, warehouse_dir), imports, run_at)
+
+
 def rebuild(spark: SparkSession, warehouse_dir: str, run_at: datetime) -> None:
     """Recompute the maintained derived tables from the records, and correct the rows that differ.
 

@@ -138,9 +138,9 @@ def score(model: PipelineModel, features: DataFrame) -> DataFrame:
 
 
 def quality(scored: DataFrame) -> DataFrame:
-    """One row: the scored ``releases``, their ``incident_rate``, ``roc_auc`` and ``brier_score``.
+    """One row: the scored ``releases``, ``incident_rate``, ``approx_roc_auc`` and ``brier_score``.
 
-    The curve is drawn over risks cut to three decimals, which bounds its length.
+    The area is an estimate: its curve is drawn over risks cut to three decimals, to bound its length.
     """
     steps = scored.groupBy(F.floor(F.col("risk") * _RISK_STEPS).alias("step")).agg(
         F.sum("has_incident").cast("double").alias("troubled"),
@@ -153,6 +153,6 @@ def quality(scored: DataFrame) -> DataFrame:
     return steps.withColumn("clean_below", clean_below).agg(
         F.zeroifnull(releases).cast("bigint").alias("releases"),
         (F.sum("troubled") / releases).alias("incident_rate"),
-        F.try_divide(ranked_right, F.sum("troubled") * F.sum("clean")).alias("roc_auc"),
+        F.try_divide(ranked_right, F.sum("troubled") * F.sum("clean")).alias("approx_roc_auc"),
         (F.sum("squared_error") / releases).alias("brier_score"),
     )

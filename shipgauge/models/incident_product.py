@@ -23,9 +23,6 @@ _MODEL_SCHEMA = "clue string, product string, prior double, weight double"
 # Every incident has this clue, so the commonest product is a candidate if nothing else is known.
 _ANY_INCIDENT = "incident"
 
-# Scores are exponentiated; beyond this one a double would overflow, and the vote is settled anyway.
-_MAX_SCORE = 600.0
-
 
 def known_product() -> Column:
     """The lower-cased product; null if it is missing, empty or a stray form heading."""
@@ -102,12 +99,17 @@ def predict(model: DataFrame, incidents: DataFrame) -> DataFrame:
         .groupBy(*incident, "product")
         .agg(F.max("prior").alias("prior"), (F.log(F.max("prior")) + votes).alias("score"))
     )
-    odds = F.exp(F.when(F.col("score") > _MAX_SCORE, _MAX_SCORE).otherwise(F.col("score")))
-    unvoted = F.greatest(1 - F.sum("prior"), F.lit(0.0))
-    return candidates.groupBy(*incident).agg(
+    scores = F.array_append(F.collect_list("score"), F.log(1 - F.sum("prior")))
+    decided = candidates.groupBy(*incident).agg(
         F.max_by("product", F.struct("score", "product")).alias("predicted_product"),
-        F.coalesce(F.max(odds) / (F.sum(odds) + unvoted), F.lit(0.0)).alias("confidence"),
+        F.max("score").alias("winning"),
+        F.array_sort(F.array_compact(scores)).alias("scores"),
     )
+    # One score stands for all products without a vote. Relative to the top one, none overflows.
+    top = F.array_max("scores")
+    all_odds = F.aggregate("scores", F.lit(0.0), lambda total, score: total + F.exp(score - top))
+    confidence = F.coalesce(F.try_divide(F.exp(F.col("winning") - top), all_odds), F.lit(0.0))
+    return decided.select(*incident, "predicted_product", confidence.alias("confidence"))
 
 
 def quality(predictions: DataFrame) -> DataFrame:

@@ -24,6 +24,18 @@ from shipgauge.operators.lead_times import commit_overlap
 from shipgauge.operators.quantiles import MEDIAN
 from shipgauge.operators.restores import restore_minutes
 
+# The measures that define the four metrics. The other cards are this library's own additions.
+STANDARD_MEASURES = (
+    "Total Deployments",
+    "Daily Deployment Rate",
+    "Median Lead Time (Hours)",
+    "Performance Level",
+    "Deployments With Incidents",
+    "CFR %",
+    "CFR Category",
+    "Median MTTR (Hours)",
+)
+
 
 def _measure_pages() -> dict[str, tuple[dict[str, Column], dict[str, Column]]]:
     """For each dashboard page, its numbers and its tier."""
@@ -76,7 +88,10 @@ def _measure_pages() -> dict[str, tuple[dict[str, Column], dict[str, Column]]]:
 
 
 def dashboard_measures(tables: DeliveryTables) -> DataFrame:
-    """The dashboard's 28 cards, seven per page: a numeric ``value`` or, for a tier, a ``label``."""
+    """The dashboard's 28 cards, seven per page: a numeric ``value`` or, for a tier, a ``label``.
+
+    ``is_standard`` marks the eight ``STANDARD_MEASURES``.
+    """
     deployments, pull_requests, incidents = tables
     followed, day = F.col("has_incident") == 1, day_of("created_at")
     restored = restore_minutes(incidents)
@@ -115,6 +130,7 @@ def dashboard_measures(tables: DeliveryTables) -> DataFrame:
                 F.lit(name).alias("measure"),
                 value.alias("value"),
                 label.alias("label"),
+                F.lit(name in STANDARD_MEASURES).alias("is_standard"),
             )
             for name, (value, label) in shown.items()
         )

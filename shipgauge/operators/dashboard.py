@@ -24,6 +24,7 @@ from shipgauge.functions.times import MINUTES_PER_HOUR, day_of, moment, period_o
 from shipgauge.operators.failure_rates import failure_counts
 from shipgauge.operators.frames import side_by_side, stack, with_subtotals
 from shipgauge.operators.frequency import days_spanned
+from shipgauge.operators.incident_links import WINDOW_HOURS
 from shipgauge.operators.lead_statistics import lead_minutes
 from shipgauge.operators.quantiles import MEDIAN, weighted_quantiles
 from shipgauge.operators.repositories import repository_owners
@@ -72,12 +73,13 @@ class Slice(NamedTuple):
     incidents_of_any_date: DataFrame
 
 
-def _in_dates(first: date | None, last: date | None) -> Column:
+def in_dates(slicers: Slicers) -> Column:
+    """Whether a record was created on one of the selected dates."""
     created, selected = F.col("created_at"), F.lit(True)
-    if first:
-        selected &= created >= moment(datetime.combine(first, time.min))
-    if last:
-        selected &= created <= moment(datetime.combine(last, time.max))
+    if slicers.first_date:
+        selected &= created >= moment(datetime.combine(slicers.first_date, time.min))
+    if slicers.last_date:
+        selected &= created <= moment(datetime.combine(slicers.last_date, time.max))
     return selected
 
 
@@ -87,6 +89,34 @@ def _active(register: DataFrame | None) -> DataFrame:
     return register.where("is_active").select(F.col("name").alias("repository"))
 
 
+def _of_repositories(
+    rows: DataFrame, identity: str, slicers: Slicers, register: DataFrame | None
+) -> DataFrame:
+    if slicers.repositories:
+        rows = rows.where(F.col("repository").isin(*slicers.repositories))
+    if slicers.active_only:
+        rows = lookup(rows, _active(register), ["repository"], [identity], "semi")
+    return rows
+
+
+def slice_deployments(
+    deployments: DataFrame, slicers: Slicers, register: DataFrame | None = None
+) -> DataFrame:
+    """The deployments of the selected environments, repositories and dates."""
+    if slicers.environments:
+        deployments = deployments.where(is_one_of("environment", slicers.environments))
+    return _of_repositories(deployments.where(in_dates(slicers)), "deployment_id", slicers, register)
+
+
+def slice_incidents(
+    incidents: DataFrame, slicers: Slicers, register: DataFrame | None = None
+) -> DataFrame:
+    """The incidents of the selected products and repositories, whatever their date."""
+    if slicers.products:
+        incidents = incidents.where(F.col("product").isin(*slicers.products))
+    return _of_repositories(incidents, "issue_number", slicers, register)
+
+
 def apply_slicers(
     tables: DeliveryTables, slicers: Slicers, register: DataFrame | None = None
 ) -> Slice:
@@ -94,24 +124,16 @@ def apply_slicers(
 
     The repository ``register`` is needed only for ``active_only``.
     """
-    deployments, _, incidents = tables
-    if slicers.environments:
-        deployments = deployments.where(is_one_of("environment", slicers.environments))
-    if slicers.products:
-        incidents = incidents.where(F.col("product").isin(*slicers.products))
-    if slicers.repositories:
-        named = F.col("repository").isin(*slicers.repositories)
-        deployments, incidents = deployments.where(named), incidents.where(named)
-    if slicers.active_only:
-        active = _active(register)
-        deployments = lookup(deployments, active, ["repository"], ["deployment_id"], "semi")
-        incidents = lookup(incidents, active, ["repository"], ["issue_number"], "semi")
-    in_dates = _in_dates(slicers.first_date, slicers.last_date)
-    return Slice(deployments.where(in_dates), incidents.where(in_dates), incidents)
+    deployments = slice_deployments(tables.deployments, slicers, register)
+    incidents = slice_incidents(tables.incidents, slicers, register)
+    return Slice(deployments, incidents.where(in_dates(slicers)), incidents)
 
 
-def _deployment_days(deployments: DataFrame, incidents: DataFrame, by: Sequence[str]) -> DataFrame:
-    return failure_counts(deployments, incidents, [*by, day_of("created_at").alias("date")])
+def _deployment_days(
+    deployments: DataFrame, incidents: DataFrame, by: Sequence[str], window_hours: int = WINDOW_HOURS
+) -> DataFrame:
+    day = day_of("created_at").alias("date")
+    return failure_counts(deployments, incidents, [*by, day], window_hours)
 
 
 def hour_quantiles(
@@ -147,34 +169,49 @@ def _summarize(
     )
 
 
-def _summarize_tables(tables: DeliveryTables, by: Sequence[str]) -> DataFrame:
+def _summarize_tables(
+    tables: DeliveryTables,
+    by: Sequence[str],
+    selected: Slice | None = None,
+    window_hours: int = WINDOW_HOURS,
+) -> DataFrame:
     """The measures by columns that all three tables have. Lead times go by the pull request's."""
-    deployments, pull_requests, incidents = tables
+    deployments, incidents, incidents_of_any_date = selected or apply_slicers(tables, Slicers())
     return _summarize(
         by,
-        _deployment_days(deployments, incidents, by),
-        also=[pull_requests, incidents] if by else [],
-        lead=lead_minutes(pull_requests, deployments, by),
+        _deployment_days(deployments, incidents_of_any_date, by, window_hours),
+        also=[tables.pull_requests, incidents] if by else [],
+        lead=lead_minutes(tables.pull_requests, deployments, by),
         restore=restore_minutes(incidents, by),
     )
 
 
-def scorecard(tables: DeliveryTables, by: Sequence[str] = ()) -> DataFrame:
-    """The four metrics, each with its performance tier: one row, or one per ``by`` group.
+def _rated(applies: Column) -> list[Column | str]:
+    """The four metrics, each followed by its tier in the rows where that ``applies``."""
+    rated = {
+        "daily_rate": ("frequency", tiers.frequency_tier("total_deployments", "calendar_days")),
+        "median_lead_hours": ("lead", tiers.lead_tier("median_lead_hours")),
+        "cfr_percent": ("cfr", tiers.failure_tier("deployments_with_incidents", "total_deployments")),
+        "median_restore_hours": ("restore", tiers.restore_tier("median_restore_hours")),
+    }
+    return [
+        column
+        for metric, (name, tier) in rated.items()
+        for column in (metric, F.when(applies, tier).alias(f"{name}_tier"))
+    ]
+
+
+def scorecard(
+    tables: DeliveryTables,
+    by: Sequence[str] = (),
+    selected: Slice | None = None,
+    window_hours: int = WINDOW_HOURS,
+) -> DataFrame:
+    """The four metrics of all or the ``selected`` rows, with their tiers: one row, or one per group.
 
     The frequency tier counts the calendar days from a group's first deployment to its last.
     """
-    return _summarize_tables(tables, by).select(
-        *by,
-        "daily_rate",
-        tiers.frequency_tier("total_deployments", "calendar_days").alias("frequency_tier"),
-        "median_lead_hours",
-        tiers.lead_tier("median_lead_hours").alias("lead_tier"),
-        "cfr_percent",
-        tiers.failure_tier("deployments_with_incidents", "total_deployments").alias("cfr_tier"),
-        "median_restore_hours",
-        tiers.restore_tier("median_restore_hours").alias("restore_tier"),
-    )
+    return _summarize_tables(tables, by, selected, window_hours).select(*by, *_rated(F.lit(True)))
 
 
 def scorecard_by_organization(tables: DeliveryTables) -> DataFrame:
@@ -184,19 +221,40 @@ def scorecard_by_organization(tables: DeliveryTables) -> DataFrame:
     return scorecard(owned, ["organization"])
 
 
-def metric_trends(tables: DeliveryTables, grain: str = "week") -> DataFrame:
-    """The four metrics per period: restore times by the incident's date, the rest by deployment."""
-    by = [grain]
-    deployments = tables.deployments.withColumn(grain, period_of("created_at", grain))
-    incidents = tables.incidents.withColumn(grain, period_of("created_at", grain))
-    summary = _summarize(
+def _summarize_periods(
+    tables: DeliveryTables, selected: Slice, grain: str, window_hours: int, with_whole: bool = False
+) -> DataFrame:
+    by, period = [grain], period_of("created_at", grain)
+    deployments = selected.deployments.withColumn(grain, period)
+    incidents = selected.incidents.withColumn(grain, period)
+    totalled = partial(with_subtotals, columns=by if with_whole else [])
+    whole = deployments.sparkSession.range(1).select(F.lit(None).cast("date").alias(grain))
+    return _summarize(
         by,
-        _deployment_days(deployments, incidents, by),
-        also=[incidents],
-        lead=lead_minutes(tables.pull_requests, deployments, by, of_deployment=True),
-        restore=restore_minutes(incidents, by),
+        totalled(_deployment_days(deployments, selected.incidents_of_any_date, by, window_hours)),
+        also=[incidents, whole] if with_whole else [incidents],
+        lead=lead_minutes(tables.pull_requests, deployments, by, of_deployment=True, regroup=totalled),
+        restore=totalled(restore_minutes(incidents, by)),
     )
-    return summary.select(
+
+
+def executive_page(
+    tables: DeliveryTables, selected: Slice, grain: str = "week", window_hours: int = WINDOW_HOURS
+) -> DataFrame:
+    """The :func:`metric_trends` of a selection and, with a null period, its :func:`scorecard`."""
+    summary = _summarize_periods(tables, selected, grain, window_hours, with_whole=True)
+    return summary.select(grain, "total_deployments", *_rated(F.col(grain).isNull()))
+
+
+def metric_trends(
+    tables: DeliveryTables,
+    grain: str = "week",
+    selected: Slice | None = None,
+    window_hours: int = WINDOW_HOURS,
+) -> DataFrame:
+    """The four metrics per period: restore times by the incident's date, the rest by deployment."""
+    selected = selected or apply_slicers(tables, Slicers())
+    return _summarize_periods(tables, selected, grain, window_hours).select(
         grain,
         "total_deployments",
         "daily_rate",

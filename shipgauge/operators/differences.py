@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from shipgauge.operators.frames import stack
 from shipgauge.operators.quantiles import quantile_neighbours
 from shipgauge.operators.skew import balanced_join, lookup, spread_out
-from shipgauge.sources.files import checkpointed
+from shipgauge.sources.files import Scratch, checkpointed, scratch_space
 
 # Stretches start out 2**15 minutes long, about three weeks, and each pass splits them in 2**5.
 _FIRST_BITS = 15
@@ -57,6 +57,7 @@ def _with_targets(
     by: Sequence[str],
     fractions: Collection[Fraction],
     thresholds: Sequence[int],
+    scratch: Scratch,
 ) -> DataFrame:
     """Add the ``targets`` of each row's group: the minutes near which it must become exact."""
     fixed = F.lit(list(thresholds)).cast("array<bigint>")
@@ -64,7 +65,7 @@ def _with_targets(
         return rough.withColumn("targets", fixed)
     everything = stack([known, rough.select(known.columns)])
     found = quantile_neighbours(everything, by, "minutes", "weight", fractions)
-    found = checkpointed(found.withColumn("targets", F.concat("neighbours", fixed)))
+    found = scratch.save(found.withColumn("targets", F.concat("neighbours", fixed)))
     if not by:
         return rough.withColumn("targets", found.select("targets").scalar())
     # As a struct, a null group matches too.
@@ -86,8 +87,8 @@ def summarized_differences(
     ``starts`` and ``ends`` have ``key``, ``minute`` and ``weight``. Their other columns form the
     groups, and ``known`` has those too. Per group, the result has the true total weight, the true
     quantiles at ``fractions`` and the true weight below each of ``thresholds``, but no true mean.
+    The stand-ins are left in the shared folder for the result to read; nothing else is.
     """
-    sides = _Side("start", checkpointed(starts)), _Side("end", checkpointed(ends))
     by = known.drop("minutes", "weight").columns
     groups = [f"start_of.{name}" if name in starts.columns else f"end_of.{name}" for name in by]
 
@@ -96,16 +97,22 @@ def summarized_differences(
         weight = F.col("start_weight") * F.col("end_weight")
         return pairs.select("*", *groups, minutes.alias("minutes"), weight.alias("weight"))
 
-    first = [side.stretches(_FIRST_BITS).select("*", f"{side.name}_of.{key}") for side in sides]
-    pairs = balanced_join(*first, [key], spread_by=(first[0].columns, first[1].columns)).drop(key)
-    for bits in range(_FIRST_BITS, 0, -_STEP_BITS):
-        known = checkpointed(known.groupBy(*by, "minutes").agg(F.sum("weight").alias("weight")))
-        rough = checkpointed(measured(pairs, bits))
-        rough = _with_targets(rough, known, by, fractions, thresholds)
-        # A target and the minutes of a pair of stretches are each off by less than one stretch.
-        is_near = _has_target_within(2 << bits)
-        known = known.unionByName(rough.where(~is_near).select(known.columns))
-        pairs = spread_out(rough.where(is_near).select(pairs.columns))
-        for side in sides:
-            pairs = side.split(pairs, bits - _STEP_BITS)
-    return known.unionByName(measured(pairs, 0).select(known.columns))
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*by, "minutes").agg(F.sum("weight").alias("weight"))
+
+    with scratch_space(known.sparkSession) as scratch:
+        sides = _Side("start", scratch.save(starts)), _Side("end", scratch.save(ends))
+        ordinary, settled = scratch.save(summed(known)), []
+        first = [side.stretches(_FIRST_BITS).select("*", f"{side.name}_of.{key}") for side in sides]
+        pairs = balanced_join(*first, [key], (first[0].columns, first[1].columns)).drop(key)
+        for bits in range(_FIRST_BITS, 0, -_STEP_BITS):
+            rough, others = scratch.save(measured(pairs, bits)), stack([ordinary, *settled])
+            rough = _with_targets(rough, others, by, fractions, thresholds, scratch)
+            # A target and the minutes of a pair of stretches are each off by less than one stretch.
+            is_near = _has_target_within(2 << bits)
+            settled.append(rough.where(~is_near).select(known.columns))
+            pairs = spread_out(rough.where(is_near).select(pairs.columns))
+            for side in sides:
+                pairs = side.split(pairs, bits - _STEP_BITS)
+        settled.append(measured(pairs, 0).select(known.columns))
+        return known.unionByName(checkpointed(summed(stack(settled))))

@@ -5,18 +5,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shipgauge.functions.ratios import percent, ratio, rounded_percent
 from shipgauge.functions.states import has_failed, has_succeeded
 from shipgauge.functions.tiers import frequency_tier
 from shipgauge.functions.times import day_of, is_recent, moment, period_of
-from shipgauge.operators.frames import labelled_values, stack
+from shipgauge.operators.frames import labelled_values
 
 # 2**14 registers give distinct counts a standard error of about 0.8 percent.
 _SKETCH_BITS = 14
 
+_ALL = "*"
+_PARTS = 4_096
+
 
 def outcome_counts(total: str, successful: str, failed: str) -> list[Column]:
     """Aggregates under the given names. Unfinished deployments count only in the total."""
@@ -88,14 +91,21 @@ def deployment_share(
     deployments: DataFrame, dimensions: Sequence[str] = ("repository", "environment")
 ) -> DataFrame:
     """For each value of each dimension, its deployments and their percentage of all deployments."""
-    counts = stack(
-        deployments.groupBy(F.lit(name).alias("dimension"), F.col(name).alias("name")).agg(
-            F.count("*").alias("deployments")
-        )
-        for name in dimensions
+    values = {name: F.col(name) for name in dimensions} | {_ALL: F.lit(None)}
+    counts = (
+        deployments.select(labelled_values(values, "dimension", "name"))
+        .groupBy("dimension", "name")
+        .agg(F.count("*").alias("deployments"))
+    )
+    # The grand total goes to every part of the counts, which spares a second scan.
+    is_total, own_part = F.col("dimension") == _ALL, F.pmod(F.hash("name"), F.lit(_PARTS))
+    parts = F.when(is_total, F.sequence(F.lit(0), F.lit(_PARTS - 1))).otherwise(F.array(own_part))
+    return (
+        counts.withColumn("part", F.explode(parts))
+        .withColumn("total", F.max("deployments").over(Window.partitionBy("part")))
+        .where(~is_total)
+        .select(*counts.columns, percent("deployments", "total").alias("share_percent"))
     )
-    total = deployments.agg(F.count("*")).scalar()
-    return counts.withColumn("share_percent", percent("deployments", total))
 
 
 def daily_deployment_rate(deployments: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -127,22 +127,41 @@ def incident_pairs(
     """
     deployed = _bucketed(deployments, "created_at", window_hours)
     opened = _bucketed(incidents, "created_at", window_hours, shifts=(0, -1))
-    pairs = balanced_join(
-        deployed.withColumnRenamed("created_at", "deployment_time"),
-        opened.withColumnRenamed("created_at", "incident_time"),
-        _BUCKET,
-        spread_by=(["deployment_id"], ["issue_number"]),
-    )
-    pairs = pairs.where(_is_linked(window_hours)).drop("_bucket", "_shift")
+    deployed = deployed.withColumnRenamed("created_at", "deployment_time")
+    opened = opened.withColumnRenamed("created_at", "incident_time")
     if keep_unlinked:
-        flagged = flag_failed_deployments(deployments, incidents, window_hours)
-        unlinked = flagged.where(F.col("has_incident") == 0).drop("has_incident")
-        pairs = stack([pairs, unlinked.withColumnRenamed("created_at", "deployment_time")])
-    return pairs.withColumn(
+        pairs = lookup(deployed, opened, _BUCKET, ["deployment_id"], where=_is_linked(window_hours))
+    else:
+        near = balanced_join(deployed, opened, _BUCKET, (["deployment_id"], ["issue_number"]))
+        pairs = near.where(_is_linked(window_hours))
+    return pairs.drop("_bucket", "_shift").withColumn(
         "minutes_after_deployment", minutes_between("deployment_time", "incident_time")
     )
 
 
+def deployment_incidents(
+    deployments: DataFrame, incidents: DataFrame, window_hours: int = WINDOW_HOURS
+) -> DataFrame:
+    """Every linked pair, whatever the deployment's environment and status."""
+    deployed = ["deployment_id", "repository", "environment", "status"]
+    details = {name: f"incident_{name}" for name in ("title", "state", "closed_at")}
+    reported = incidents.select("repository", "issue_number", "created_at", "product", *details)
+    pairs = incident_pairs(
+        deployments.select(*deployed, "created_at"), reported.withColumnsRenamed(details), window_hours
+    )
+    return pairs.select(
+        *deployed,
+        "deployment_time",
+        "issue_number",
+        "incident_title",
+        "product",
+        "incident_state",
+        "incident_time",
+        "incident_closed_at",
+        "minutes_after_deployment",
+    )
+
+
 def cfr_analysis(
     deployments: DataFrame, incidents: DataFrame, window_hours: int = WINDOW_HOURS
 ) -> DataFrame:

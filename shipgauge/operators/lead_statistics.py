@@ -16,20 +16,20 @@ from shipgauge.functions.tiers import LEAD_TIME_TIERS, lead_tier
 from shipgauge.functions.times import MINUTES_PER_HOUR, minute_number, period_of
 from shipgauge.operators.differences import summarized_differences
 from shipgauge.operators.frames import side_by_side
-from shipgauge.operators.lead_times import commit_pairs, work_started
+from shipgauge.operators.lead_times import work_started
 from shipgauge.operators.quantiles import MEDIAN, weighted_quantiles
-from shipgauge.operators.skew import lookup
+from shipgauge.operators.skew import balanced_join, lookup
 
 HISTOGRAM_EDGES = (0, 1, 24, 168, 720)
 
-# A commit that more pull requests share is never joined, so a deployment meets at most this many.
+# A commit is joined unless both tables hold it more often, so there are at most this many pairs a row.
 _MAX_JOINED_CHANGES = 64
 
 
-def _much_shared_commits(pull_requests: DataFrame) -> DataFrame:
+def _frequent_commits(rows: DataFrame, commit: str) -> DataFrame:
     """Their ``commit_hash``. A commit that is taken for one by collision is only slower."""
-    changes = pull_requests.groupBy(F.xxhash64("merge_commit_sha").alias("commit_hash")).count()
-    return changes.where(F.col("count") > _MAX_JOINED_CHANGES).select("commit_hash")
+    counted = rows.groupBy(F.xxhash64(commit).alias("commit_hash")).count()
+    return counted.where(F.col("count") > _MAX_JOINED_CHANGES).select("commit_hash")
 
 
 def _timed(rows: DataFrame, commit: str, time: Column, columns: Sequence[str]) -> DataFrame:
@@ -45,9 +45,13 @@ def _per_minute(timed: DataFrame, shared: DataFrame, how: str) -> DataFrame:
     return lookup(hashed, shared, ["commit_hash"], key, how).drop("commit_hash")
 
 
-def _joined(starts: DataFrame, ends: DataFrame, by: Sequence[str]) -> DataFrame:
-    starts = starts.withColumnRenamed("minute", "start")
-    pairs = lookup(ends.drop("weight"), starts, ["commit_sha"], ["deployment_id"], "inner")
+def _joined(starts: DataFrame, ends: DataFrame, by: Sequence[str], crowded: bool) -> DataFrame:
+    """The pairs. Deployments may always crowd on a commit, and ``starts`` if they are ``crowded``."""
+    starts, ends = starts.withColumnRenamed("minute", "start"), ends.drop("weight")
+    if crowded:
+        pairs = balanced_join(ends, starts, ["commit_sha"], (["deployment_id"], starts.columns))
+    else:
+        pairs = lookup(ends, starts, ["commit_sha"], ["deployment_id"], "inner")
     return pairs.select(*by, (F.col("minute") - F.col("start")).alias("minutes"), "weight")
 
 
@@ -67,17 +71,19 @@ def lead_minutes(
     ``regroup`` can map rows from these to other groups, such as from repositories to their teams.
 
     Per group, the total weight, the quantiles at ``fractions`` and the weight below each of
-    ``thresholds`` are exact. Nothing else may be read from the rows, because the pairs of a
-    much-shared commit are only summarized. Whether there is such a commit is checked at once.
+    ``thresholds`` are exact. Nothing else may be read from the rows, because the pairs of a commit
+    that is frequent in both tables are only summarized. Whether there is one is checked at once.
     """
     start_by, end_by = ((), by) if of_deployment else (by, ())
     starts = _timed(pull_requests, "merge_commit_sha", work_started(), start_by)
     ends = _timed(deployments, "commit_sha", F.col("created_at"), [*end_by, "deployment_id"])
-    shared = _much_shared_commits(pull_requests)
-    if shared.isEmpty():
-        return regroup(_joined(starts, ends, by))
+    much_merged = _frequent_commits(pull_requests, "merge_commit_sha")
+    shared = much_merged.intersect(_frequent_commits(deployments, "commit_sha"))
+    crowded = not much_merged.isEmpty()
+    if not crowded or shared.isEmpty():
+        return regroup(_joined(starts, ends, by, crowded))
 
-    others = _joined(_per_minute(starts, shared, "anti"), ends, by)
+    others = _joined(_per_minute(starts, shared, "anti"), ends, by, crowded)
     starts = _per_minute(starts, shared, "semi")
     ends = _per_minute(ends.drop("deployment_id"), shared, "semi")
     sides = (starts, regroup(ends)) if of_deployment else (regroup(starts), ends)
@@ -132,31 +138,15 @@ def lead_time_tier(medians: DataFrame) -> DataFrame:
 
 
 def approx_lead_time_percentiles(
-    pull_requests: DataFrame,
-    deployments: DataFrame,
-    percentiles: Sequence[int] = (50, 90, 99),
-    accuracy: int = 2_000,
+    pull_requests: DataFrame, deployments: DataFrame, percentiles: Sequence[int] = (50, 90, 99)
 ) -> DataFrame:
-    """Estimated lead time percentiles per deployment month and environment, from one sketch each.
+    """Lead time percentiles per deployment month and environment, interpolated between two ranks.
 
-    Each is off by at most ``1 / accuracy`` of its group's ranks. A sketch must see every pair, so
-    where a much-shared commit makes those too many, the exact percentiles are found instead.
+    A sketch would have to see every pair. Counting minutes does not, and has no error of rank.
     """
     by = ["month", "environment"]
     fractions = {f"p{number}_minutes": Fraction(number, 100) for number in percentiles}
-    if not _much_shared_commits(pull_requests).isEmpty():
-        monthly = deployments.withColumn("month", period_of("created_at", "month"))
-        minutes = lead_minutes(pull_requests, monthly, by, of_deployment=True, fractions=fractions)
-        exact = weighted_quantiles(minutes, by, "minutes", "weight", fractions)
-        return exact.withColumnRenamed("count", "pairs")
-
-    minutes = F.col("lead_time_minutes").cast("double")
-    estimates = F.percentile_approx(minutes, list(map(float, fractions.values())), accuracy)
-    return (
-        commit_pairs(pull_requests, deployments)
-        .withColumn("month", period_of("deployed_at", "month"))
-        .groupBy(*by)
-        .agg(F.count("*").alias("pairs"), estimates.alias("estimates"))
-        .withColumns({name: F.col("estimates")[index] for index, name in enumerate(fractions)})
-        .drop("estimates")
-    )
+    monthly = deployments.withColumn("month", period_of("created_at", "month"))
+    minutes = lead_minutes(pull_requests, monthly, by, of_deployment=True, fractions=fractions)
+    found = weighted_quantiles(minutes, by, "minutes", "weight", fractions)
+    return found.withColumnRenamed("count", "pairs")

@@ -15,7 +15,16 @@ from pyspark.sql import functions as F
 from shipgauge.functions.states import has_finished
 from shipgauge.functions.times import minutes_between
 from shipgauge.operators.frames import stack
-from shipgauge.schemas import DEPLOYMENTS, INCIDENTS, PROVENANCE, PULL_REQUESTS, TableSpec
+from shipgauge.schemas import (
+    DEPLOYMENTS,
+    INCIDENTS,
+    PULL_REQUESTS,
+    SIGHTING_ORDER,
+    TableSpec,
+    with_provenance,
+)
+
+_STATE = ("state", "closed_at", "state_seen")
 
 
 class Policy(StrEnum):
@@ -35,8 +44,17 @@ class Policy(StrEnum):
     """The last version, nulls included, with the creation time of the first."""
 
 
-def _chosen(row: Column, policy: Policy) -> Column:
-    is_sighting, seen = F.col("is_sighting"), F.col("seen")
+def _with_last_state(row: Column) -> Column:
+    """A repair may have brought an incident a later state than its last collected sighting has."""
+    order = F.struct(F.coalesce("state_seen", "seen"), "is_sighting")
+    last = F.max_by(F.struct(*_STATE), order)
+    for name in _STATE:
+        row = row.withField(name, last[name])
+    return row
+
+
+def _chosen(table: TableSpec, policy: Policy) -> Column:
+    row, is_sighting, seen = _whole_row(table), F.col("is_sighting"), F.col("seen")
     match Policy(policy):
         case Policy.FIRST_SEEN:
             return F.min_by(row, F.struct(is_sighting, seen))
@@ -48,25 +66,30 @@ def _chosen(row: Column, policy: Policy) -> Column:
             first = F.min(F.struct("first_seen", "created_at"))
             last = F.max_by(row, F.struct(seen, is_sighting))
             last = last.withField("created_at", first["created_at"])
-            return last.withField("first_seen", first["first_seen"])
+            last = last.withField("first_seen", first["first_seen"])
+            return _with_last_state(last) if table == INCIDENTS else last
 
 
 def _whole_row(table: TableSpec) -> Column:
-    return F.struct(*table.extended(*PROVENANCE).columns)
+    return F.struct(*with_provenance(table).columns)
 
 
 def _as_versions(sightings: DataFrame, table: TableSpec) -> DataFrame:
     """Sightings, raw or already collapsed, in the form of stored rows."""
     first_seen = F.col("first_seen" if "first_seen" in sightings.columns else "seen")
     return sightings.select(
-        *table.columns, "seen", first_seen.alias("first_seen"), F.lit(True).alias("is_sighting")
+        *table.columns,
+        "seen",
+        first_seen.alias("first_seen"),
+        F.lit(None).cast(SIGHTING_ORDER).alias("state_seen"),
+        F.lit(True).alias("is_sighting"),
     )
 
 
 def collapse_observations(sightings: DataFrame, table: TableSpec, policy: Policy) -> DataFrame:
     """One row per record, with its provenance. Merging these equals merging all the sightings."""
     versions = _as_versions(sightings, table).groupBy(*table.key)
-    return versions.agg(_chosen(_whole_row(table), policy).alias("row")).select("row.*")
+    return versions.agg(_chosen(table, policy).alias("row")).select("row.*")
 
 
 def reconcile(
@@ -78,7 +101,7 @@ def reconcile(
     return (
         stack([_as_versions(sightings, table), stored.withColumn("is_sighting", F.lit(False))])
         .groupBy(*table.key)
-        .agg(_chosen(row, policy).alias("row"), previous.alias("previous"))
+        .agg(_chosen(table, policy).alias("row"), previous.alias("previous"))
         .select("row", "previous")
     )
 
@@ -113,25 +136,29 @@ def last_states(sightings: DataFrame) -> DataFrame:
 
 
 def repair_closures(stored: DataFrame, states: DataFrame) -> DataFrame:
-    """``row`` and ``previous`` of the stored incidents that :func:`last_states` contradict.
+    """``row`` and ``previous`` of the stored incidents of which :func:`last_states` know more.
 
-    Only the state and the closing time change, and never back to those of an older sighting.
+    Only the state and the closing time change, and never back to those of an older sighting. A state
+    that is merely confirmed is noted too, so that an older sighting cannot undo it when collected.
     """
-    last = F.col("last")
-    is_news = F.col("seen").isNull() | (last["seen"] > F.col("seen"))
-    same_state = F.lower(F.rtrim("state")) == F.rtrim(last["state"])
-    same = same_state & F.col("closed_at").eqNullSafe(last["closed_at"])
+    last, known = F.col("last"), F.coalesce("state_seen", "seen")
     row = previous = _whole_row(INCIDENTS)
-    for name in ("seen", "state", "closed_at"):
-        row = row.withField(name, last[name])
-    outdated = stored.join(states, list(INCIDENTS.key)).where(is_news & ~same)
-    return outdated.select(row.alias("row"), previous.alias("previous"))
+    for name, source in zip(_STATE, ("state", "closed_at", "seen"), strict=True):
+        row = row.withField(name, last[source])
+    row = F.when(_agree(row, previous), row.withField("state", F.col("state"))).otherwise(row)
+    news = stored.join(states, list(INCIDENTS.key)).where(known.isNull() | (last["seen"] > known))
+    return news.select(row.alias("row"), previous.alias("previous"))
+
+
+def _agree(row: Column, previous: Column) -> Column:
+    same_state = F.lower(F.rtrim(previous["state"])) == F.lower(F.rtrim(row["state"]))
+    return same_state & previous["closed_at"].eqNullSafe(row["closed_at"])
 
 
 def describe_repairs(repairs: DataFrame) -> DataFrame:
-    """The result of :func:`repair_closures` as old and new values, with the restore time gained."""
+    """What :func:`repair_closures` corrects, as old and new values, with the restore time gained."""
     minutes = minutes_between("row.created_at", "row.closed_at")
-    return repairs.select(
+    return repairs.where(~_agree(F.col("row"), F.col("previous"))).select(
         "row.repository",
         "row.issue_number",
         F.col("previous.state").alias("old_state"),

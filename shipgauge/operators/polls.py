@@ -68,6 +68,41 @@ def poll_health(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def incomplete_polls(parsed: DataFrame) -> DataFrame:
+    """The polls of each ``source`` that have no good page, miss one, or end on one that promises more."""
+    poll, number, is_good = ["source", "poll_id"], F.col("page_number"), F.col("is_good")
+    place = F.struct("page_number", "page_id", "organization", "collected_at")
+    pages = parsed.select(
+        *poll, place.alias("place"), F.isnull("fault").alias("is_good"), "has_next_page"
+    )
+    ending = F.struct("page_number", "page_id", "has_next_page")
+    summary = pages.select("*", "place.*").groupBy(*poll).agg(
+        F.min("place").alias("first"),
+        F.max(F.when(is_good, ending)).alias("last"),
+        F.count_distinct(F.when(is_good, F.col("page_id"))).alias("good_pages"),
+        F.count_distinct(F.when(~is_good, F.col("page_id"))).alias("bad_pages"),
+        F.count_distinct(F.when(is_good & (number >= 1), number)).alias("delivered"),
+    )
+    last_page, has_next_page = F.col("last.page_number"), F.col("last.has_next_page")
+    missing = F.when(last_page < 1, 0).otherwise(last_page - F.col("delivered"))
+    reason = (
+        F.when(F.col("good_pages") == 0, "no_good_page")
+        .when(missing > 0, "gap")
+        .when(~has_next_page.eqNullSafe(False), "unfinished")
+    )
+    return summary.where(reason.isNotNull()).select(
+        *poll,
+        "first.organization",
+        "first.collected_at",
+        reason.alias("reason"),
+        "good_pages",
+        "bad_pages",
+        last_page.alias("last_page"),
+        has_next_page,
+        missing.alias("missing_pages"),
+    )
+
+
 def _count_outcomes(sightings: DataFrame, reason: Column, number: str, records: str) -> DataFrame:
     outcome = F.coalesce(reason, F.lit("kept")).alias("outcome")
     return (

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shipgauge.functions.issues import distinct_labels, parse_labels
 from shipgauge.functions.ratios import rounded_hours, whole_quotient
-from shipgauge.functions.states import is_restored
+from shipgauge.functions.states import has_failed, has_finished, is_restored
 from shipgauge.functions.tiers import restore_tier
 from shipgauge.functions.times import MINUTES_PER_HOUR, minutes_between, moment
 from shipgauge.operators.frames import side_by_side
@@ -146,3 +146,29 @@ def outage_episodes(incidents: DataFrame, as_of: datetime) -> DataFrame:
         )
         .withColumn("duration_minutes", minutes_between("started_at", "ended_at"))
     )
+
+
+def failed_deployment_recovery(deployments: DataFrame) -> DataFrame:
+    """Each unbroken run of failures in a repository and environment, with the success that ends it.
+
+    Deployments without an outcome interrupt nothing. The failures of a run are those that share their
+    next success, or that have none yet.
+    """
+    by, order = ["repository", "environment"], ["created_at", "deployment_id"]
+    success = F.when(~has_failed(), F.struct(*order)).alias("success")
+    finished = deployments.where(has_finished()).select(*by, *order, success)
+    return (
+        running(finished, by, order, latest={"recovery": "success"}, newest_first=True)
+        .where(F.col("success").isNull())
+        .groupBy(*by, "recovery")
+        .agg(F.min(F.struct(*order)).alias("first"), F.count("*").alias("failures"))
+        .select(
+            *by,
+            F.col("first.deployment_id").alias("failed_deployment_id"),
+            F.col("first.created_at").alias("failed_at"),
+            "failures",
+            F.col("recovery.deployment_id").alias("recovery_deployment_id"),
+            F.col("recovery.created_at").alias("recovered_at"),
+            minutes_between("first.created_at", "recovery.created_at").alias("recovery_minutes"),
+        )
+    )

@@ -19,6 +19,7 @@ _SLOTS = 16_384
 _MAX_PIECES = 2_048
 _PIECES_PER_PARTITION = 4
 _MIN_PIECE_ROWS = 500
+_DRAWS = 3
 
 _HASH_BYTES = 8
 
@@ -55,27 +56,58 @@ def spread_out(rows: DataFrame) -> DataFrame:
     return rows.repartition(_shuffle_partitions(rows), *rows.columns)
 
 
-def _pieces_per_key(rows: DataFrame, on: Sequence[str]) -> Column:
+def _pieces_per_key(rows: DataFrame, on: Sequence[str], drawn_by: Sequence[str] = ()) -> Column:
     """Into how many pieces to deal a key so that each is a fraction of an average partition.
 
     The subquery behind the column shuffles at most ``_SLOTS`` counts per task and yields a map of
     fewer than ``_MAX_PIECES`` entries, whatever the size of ``rows``.
+
+    With ``drawn_by``, columns that tell rows apart, a few rows of each crowded slot are drawn, and
+    only their keys are dealt. A key with several pieces is then certain to occur in ``rows``.
     """
     all_pieces = min(_shuffle_partitions(rows) * _PIECES_PER_PARTITION, _MAX_PIECES)
-    slot = F.pmod(F.xxhash64(*on), F.lit(_SLOTS))
+    slot, identity = F.pmod(F.xxhash64(*on), F.lit(_SLOTS)), F.xxhash64(F.lit(1), *on)
+    draws = (F.xxhash64(F.lit(n), *on, *drawn_by) for n in range(_DRAWS if drawn_by else 0))
+    drawn = F.array(*(F.min_by(identity, draw) for draw in draws)).cast("array<bigint>")
     counted = (
         rows.groupBy(slot.alias("slot"))
-        .count()
+        .agg(F.struct(F.count("*").alias("count"), drawn.alias("keys")).alias("found"))
         .agg(
-            F.collect_list(F.struct("slot", "count")).alias("slots"),
-            F.greatest(F.sum("count") / all_pieces, F.lit(_MIN_PIECE_ROWS)).alias("piece_rows"),
+            F.collect_list(F.struct("slot", "found")).alias("slots"),
+            F.greatest(F.sum("found.count") / all_pieces, F.lit(_MIN_PIECE_ROWS)).alias("size"),
         )
     )
-    pieces = F.transform_values(
-        F.map_from_entries("slots"), lambda _, count: F.floor(count / F.col("piece_rows"))
+    sized = F.transform_values(
+        F.map_from_entries("slots"),
+        lambda _, found: found.withField("pieces", F.floor(found["count"] / F.col("size"))),
     )
-    crowded = counted.select(F.map_filter(pieces, lambda _, number: number > 1)).scalar()
-    return F.coalesce(F.try_element_at(crowded, slot), F.lit(1))
+    crowded = F.map_filter(sized, lambda _, found: found["pieces"] > 1)
+
+    def by_key(found: Column) -> Column:
+        return F.transform(F.array_distinct(found["keys"]), lambda k: F.struct(k, found["pieces"]))
+
+    if drawn_by:
+        pieces = F.map_from_entries(F.flatten(F.transform(F.map_values(crowded), by_key)))
+    else:
+        pieces = F.transform_values(crowded, lambda _, found: found["pieces"])
+    own = F.try_element_at(counted.select(pieces).scalar(), identity if drawn_by else slot)
+    return F.coalesce(own, F.lit(1))
+
+
+def pieces_in_sql(source: str, counted_key: str, key: str) -> str:
+    """SQL for the number of pieces of ``key``, by how crowded ``counted_key`` is in ``source``."""
+    return f"""coalesce(try_element_at((
+        SELECT map_from_entries(collect_list(struct(slot, pieces)))
+        FROM (
+            SELECT slot,
+                floor(n / greatest(sum(n) OVER () / {_MAX_PIECES}, {_MIN_PIECE_ROWS})) AS pieces
+            FROM (
+                SELECT pmod(xxhash64({counted_key}), {_SLOTS}) AS slot, count(*) AS n
+                FROM {source} GROUP BY 1
+            )
+        )
+        WHERE pieces > 1
+    ), pmod(xxhash64({key}), {_SLOTS})), 1)"""
 
 
 def _own_piece(spread_by: Sequence[str], pieces: Column) -> Column:
@@ -87,6 +119,17 @@ def _every_piece(pieces: Column) -> Column:
     return F.explode(F.sequence(F.lit(0), pieces - 1))
 
 
+def _joined(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, where: Column | None
+) -> DataFrame:
+    if where is None:
+        return rows.join(table, list(on), how)
+    others = {name: f"_other_{name}" for name in on}
+    same_key = [F.col(name) == F.col(other) for name, other in others.items()]
+    joined = rows.join(table.withColumnsRenamed(others), [*same_key, where], how)
+    return joined.drop(*others.values())
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -94,22 +137,24 @@ def lookup(
     spread_by: Sequence[str],
     how: str = "left",
     sized_by: DataFrame | None = None,
+    where: Column | None = None,
 ) -> DataFrame:
     """Join ``rows``, which may crowd on a key, to a ``table`` with few rows per key.
 
     ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. ``spread_by`` names columns that tell the
     rows of one key apart. If ``rows`` is costly to compute, ``sized_by`` gives a cheaper frame with
-    the same crowded keys; it only steers the balance, never the result.
+    the same crowded keys; it only steers the balance, never the result. ``where`` is a further
+    condition of the join.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a lookup cannot be a {how!r} join")
     if fits_broadcast(table):
-        return rows.join(table, list(on), how)
+        return _joined(rows, table, on, how, where)
     _require_same_key_types(rows, table, on)
     pieces = _pieces_per_key(rows if sized_by is None else sized_by, on)
     dealt = rows.withColumn("_piece", _own_piece(spread_by, pieces))
     repeated = table.withColumn("_piece", _every_piece(pieces))
-    return dealt.join(repeated, [*on, "_piece"], how).drop("_piece")
+    return _joined(dealt, repeated, [*on, "_piece"], how, where).drop("_piece")
 
 
 def balanced_join(
@@ -129,8 +174,11 @@ def balanced_join(
     if fits_broadcast(right) or (how == "inner" and fits_broadcast(left)):
         return left.join(right, list(on), how)
     _require_same_key_types(left, right, on)
-    left_pieces, right_pieces = (_pieces_per_key(side, on) for side in sized_by or (left, right))
-    left_by, right_by = spread_by
+    (left_by, right_by), (left_size, right_size) = spread_by, sized_by or (left, right)
+    left_pieces = _pieces_per_key(left_size, on)
+    right_pieces = (
+        _pieces_per_key(right_size, on) if how == "inner" else _pieces_per_key(right, on, right_by)
+    )
     salted_left = left.withColumns(
         {"_left": _own_piece(left_by, left_pieces), "_right": _every_piece(right_pieces)}
     )
@@ -141,14 +189,11 @@ def balanced_join(
     if how == "inner":
         return salted_left.join(salted_right, key).drop("_left", "_right")
 
-    # A repeated row can miss in one piece and match in another. Whether it has any partner is
-    # therefore asked separately, of the crowded slots alone.
-    is_repeated = right_pieces > 1
+    # A row is repeated only if its key has partners, so its misses in single pieces mean nothing.
+    salted_left = salted_left.withColumn("_repeated", right_pieces > 1)
     joined = salted_left.join(salted_right.withColumn("_matched", F.lit(True)), key, "left")
-    settled = joined.where(F.col("_matched") | ~is_repeated).drop("_left", "_right", "_matched")
-    partners = right.where(is_repeated).select(*on).distinct()
-    unmatched = lookup(left.where(is_repeated), partners, on, left_by, "anti", sized_by=left)
-    return settled.unionByName(unmatched, allowMissingColumns=True)
+    settled = joined.where(F.col("_matched") | ~F.col("_repeated"))
+    return settled.drop("_left", "_right", "_matched", "_repeated")
 
 
 def _require_same_key_types(left: DataFrame, right: DataFrame, on: Sequence[str]) -> None:

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shipgauge.functions.times import moment
 from shipgauge.operators.frames import labelled_values, side_by_side
 from shipgauge.operators.skew import lookup
-from shipgauge.schemas import TableSpec
+from shipgauge.schemas import Default, SchemaError, TableSpec
 
 DUPLICATE_KEY = "duplicate_key"
 
@@ -18,6 +20,20 @@ class InvalidRecords(ValueError):
     """Records break the rules of their table, and the caller asked not to set them aside."""
 
 
+def with_defaults(rows: DataFrame, table: TableSpec, run_at: datetime) -> DataFrame:
+    """Add the columns of ``table`` that ``rows`` omit, with their defaults. A given null stays null."""
+    defaults = {Default.NULL: None, Default.TRUE: True, Default.RUN_TIME: moment(run_at)}
+    given, added = dict(rows.dtypes), {}
+    for field in table.fields:
+        if field.name not in given:
+            if field.required and field.default is Default.NULL:
+                raise SchemaError(f"{table.name}: {field.name} is required and has no default")
+            added[field.name] = F.lit(defaults[field.default]).cast(field.type)
+        elif given[field.name] != field.type:
+            raise SchemaError(f"{table.name}: {field.name} should be {field.type}")
+    return rows.withColumns(added)
+
+
 def _breaches(table: TableSpec) -> dict[str, Column]:
     """For each rule on a single row, the test that the row breaks it."""
     tests = {}

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from datetime import date
+from dataclasses import replace
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shipgauge.jobs.parallel import for_each
+from shipgauge.jobs.publishing import dashboard_pages, publish_tables
 from shipgauge.operators import cards, dashboard
-from shipgauge.operators.dashboard import DeliveryTables, Slicers
-from shipgauge.plans.inputs import delivery_tables, output_folder
+from shipgauge.operators.dashboard import DeliveryTables, Slice, Slicers
+from shipgauge.operators.incident_links import WINDOW_HOURS
+from shipgauge.plans.inputs import AS_OF, EVERYTHING, delivery_tables, output_folder, register_for
 from shipgauge.schemas import DEPLOYMENTS, INCIDENTS, PULL_REQUESTS, REPOSITORIES
+from shipgauge.sources.files import scratch_space
 from shipgauge.sources.tables import read_table, read_tables
 
 # The view that the dashboard opens with: the last quarter of the stored history.
@@ -20,11 +25,34 @@ OPENING_VIEW = Slicers(
     environments=("production", "staging"),
     products=("Basket", "Ledger", "Finder"),
 )
+PRODUCTION_LAST_QUARTER = replace(
+    OPENING_VIEW,
+    first_date=date(2023, 10, 1),
+    last_date=date(2023, 12, 31),
+    environments=("production",),
+)
+
+
+def _tables_for(spark: SparkSession, data_dir: str, slicers: Slicers) -> DeliveryTables:
+    since = slicers.first_date
+    deployments, incidents = read_tables(spark, data_dir, DEPLOYMENTS, INCIDENTS, since=since)
+    return DeliveryTables(deployments, read_table(spark, data_dir, PULL_REQUESTS), incidents)
+
 
+def _selection(spark: SparkSession, data_dir: str, slicers: Slicers) -> tuple[DeliveryTables, Slice]:
+    tables = _tables_for(spark, data_dir, slicers)
+    return tables, dashboard.apply_slicers(tables, slicers, register_for(spark, data_dir, slicers))
 
-def scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The executive page: the four metrics over all data, each with its performance tier."""
-    return dashboard.scorecard(delivery_tables(spark, data_dir))
+
+def scorecard(
+    spark: SparkSession,
+    data_dir: str,
+    slicers: Slicers = EVERYTHING,
+    window_hours: int = WINDOW_HOURS,
+) -> DataFrame:
+    """The executive page: the four metrics, each with its performance tier."""
+    tables, selected = _selection(spark, data_dir, slicers)
+    return dashboard.scorecard(tables, selected=selected, window_hours=window_hours)
 
 
 def scorecard_by_organization(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,9 +60,16 @@ def scorecard_by_organization(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.scorecard_by_organization(delivery_tables(spark, data_dir))
 
 
-def metric_trends(spark: SparkSession, data_dir: str, grain: str = "week") -> DataFrame:
+def metric_trends(
+    spark: SparkSession,
+    data_dir: str,
+    grain: str = "week",
+    slicers: Slicers = EVERYTHING,
+    window_hours: int = WINDOW_HOURS,
+) -> DataFrame:
     """Trend lines of the four metrics."""
-    return dashboard.metric_trends(delivery_tables(spark, data_dir), grain)
+    tables, selected = _selection(spark, data_dir, slicers)
+    return dashboard.metric_trends(tables, grain, selected, window_hours)
 
 
 def metrics_by_repository(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,9 +103,27 @@ def refresh_sliced_dashboard(
 
     An empty slicer selects everything. The result goes to ``sliced_metrics`` under ``output_dir``.
     """
-    since = slicers.first_date
-    deployments, incidents = read_tables(spark, data_dir, DEPLOYMENTS, INCIDENTS, since=since)
-    tables = DeliveryTables(deployments, read_table(spark, data_dir, PULL_REQUESTS), incidents)
-    register = read_table(spark, data_dir, REPOSITORIES) if slicers.active_only else None
-    metrics = dashboard.sliced_metrics(tables, slicers, register)
+    tables = _tables_for(spark, data_dir, slicers)
+    metrics = dashboard.sliced_metrics(tables, slicers, register_for(spark, data_dir, slicers))
     return output_folder(spark, output_dir, "dashboard").publish("sliced_metrics", metrics)
+
+
+def refresh_dashboard_pages(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    slicers: Slicers = PRODUCTION_LAST_QUARTER,
+    as_of: datetime = AS_OF,
+    window_hours: int = WINDOW_HOURS,
+) -> DataFrame:
+    """Write all five dashboard pages under one set of slicers, and return the executive page.
+
+    The selection is made once. The pages replace those of the last refresh together, or not at all.
+    The result has a row per week, and one with a null week and the tiers for the whole selection.
+    """
+    tables, selected = _selection(spark, data_dir, slicers)
+    output = output_folder(spark, output_dir, "dashboard")
+    with scratch_space(spark) as scratch:
+        saved = for_each(spark, Slice._fields, lambda name: scratch.save(getattr(selected, name)))
+        pages = dashboard_pages(tables, Slice(**saved), as_of, window_hours)
+        return publish_tables(pages, output)["executive/scorecard_and_trends"]

@@ -112,7 +112,27 @@ WHERE repository IS NOT NULL
 GROUP BY repository
 """
 
-DASHBOARD_TEMPLATE_MEASURES = f"""
+_IN_QUARTER = "CAST(created_at AS DATE) BETWEEN DATE '2023-10-01' AND DATE '2023-12-31'"
+
+REFRESH_DASHBOARD_PAGES = f"""
+WITH of_products AS (
+    SELECT * FROM incidents WHERE {_IS_ACTIVE} AND product IN ('Basket', 'Ledger', 'Finder')
+), selected AS (
+    SELECT * FROM {flagged("deployments", "of_products")}
+    WHERE {_IS_ACTIVE} AND {_IN_QUARTER} AND lower(rtrim(environment, ' ')) = 'production'
+), facts AS (
+    SELECT * FROM {_facts("selected", f"(SELECT * FROM of_products WHERE {_IN_QUARTER})")}
+    WHERE created_at IS NOT NULL
+)
+SELECT CAST(NULL AS DATE) AS week, n AS total_deployments, {_RATED}
+FROM (SELECT {_TO_RATE} FROM facts)
+UNION ALL BY NAME
+SELECT CAST(date_trunc('week', created_at) AS DATE) AS week,
+    {_TOTAL}, {_DAILY_RATE}, {_LEAD}, {_CFR}, {_RESTORE}
+FROM facts GROUP BY 1
+"""
+
+_CARDS = f"""
 WITH card AS ({SCORECARD}), d AS {flagged()}, facts AS {_facts()},
     releases AS (SELECT * FROM d WHERE {RELEASED}),
     changes AS (
@@ -164,3 +184,11 @@ UNION ALL SELECT 'Time to Restore', * FROM (
     UNION ALL SELECT 'MTTR Level', NULL, restore_tier FROM card
 )
 """
+
+DASHBOARD_TEMPLATE_MEASURES = f"""
+SELECT *, measure IN (
+    'Total Deployments', 'Daily Deployment Rate', 'Median Lead Time (Hours)', 'Performance Level',
+    'Deployments With Incidents', 'CFR %', 'CFR Category', 'Median MTTR (Hours)'
+) AS is_standard
+FROM ({_CARDS})
+"""

@@ -7,7 +7,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from shipgauge.operators import failure_rates, incident_links
-from shipgauge.plans.inputs import AS_OF
+from shipgauge.operators.dashboard import Slicers
+from shipgauge.operators.incident_links import WINDOW_HOURS
+from shipgauge.plans.inputs import AS_OF, EVERYTHING, linkable_incidents, selected_deployments
 from shipgauge.schemas import DEPLOYMENTS, INCIDENTS
 from shipgauge.sources.tables import read_tables
 
@@ -16,6 +18,10 @@ def _events(spark: SparkSession, data_dir: str, since: datetime | None = None) -
     return read_tables(spark, data_dir, DEPLOYMENTS, INCIDENTS, since=since)
 
 
+def _selected(spark: SparkSession, data_dir: str, slicers: Slicers) -> list[DataFrame]:
+    return [read(spark, data_dir, slicers) for read in (selected_deployments, linkable_incidents)]
+
+
 def daily_change_failure_rate(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, days: int = 30
 ) -> DataFrame:
@@ -29,32 +35,56 @@ def rolling_change_failure_rate(spark: SparkSession, data_dir: str, days: int =
     return failure_rates.rolling_change_failure_rate(*_events(spark, data_dir), days)
 
 
-def cfr_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+def cfr_tier(
+    spark: SparkSession,
+    data_dir: str,
+    slicers: Slicers = EVERYTHING,
+    window_hours: int = WINDOW_HOURS,
+) -> DataFrame:
     """The change failure rate of each repository and environment, with its performance tier."""
-    by = ["repository", "environment"]
-    return failure_rates.cfr_tier(failure_rates.change_failure_rate(*_events(spark, data_dir), by))
+    events, by = _selected(spark, data_dir, slicers), ["repository", "environment"]
+    return failure_rates.cfr_tier(failure_rates.change_failure_rate(*events, by, window_hours))
 
 
-def cfr_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+def cfr_by_product(
+    spark: SparkSession,
+    data_dir: str,
+    slicers: Slicers = EVERYTHING,
+    window_hours: int = WINDOW_HOURS,
+) -> DataFrame:
     """The change failure rate by the product that the incidents name."""
-    return incident_links.cfr_by_product(*_events(spark, data_dir))
+    return incident_links.cfr_by_product(*_selected(spark, data_dir, slicers), window_hours)
 
 
-def cfr_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+def cfr_analysis(spark: SparkSession, data_dir: str, window_hours: int = WINDOW_HOURS) -> DataFrame:
     """Every release with each incident that followed it."""
-    return incident_links.cfr_analysis(*_events(spark, data_dir))
+    return incident_links.cfr_analysis(*_events(spark, data_dir), window_hours)
 
 
-def flag_failed_deployments(spark: SparkSession, data_dir: str) -> DataFrame:
+def deployment_incidents(
+    spark: SparkSession,
+    data_dir: str,
+    slicers: Slicers = EVERYTHING,
+    window_hours: int = WINDOW_HOURS,
+) -> DataFrame:
+    """The link table: every deployment, of any environment and status, with each incident after it."""
+    return incident_links.deployment_incidents(*_selected(spark, data_dir, slicers), window_hours)
+
+
+def flag_failed_deployments(
+    spark: SparkSession, data_dir: str, window_hours: int = WINDOW_HOURS
+) -> DataFrame:
     """Every deployment, marked with whether an incident followed it."""
-    return incident_links.flag_failed_deployments(*_events(spark, data_dir)).select(
+    return incident_links.flag_failed_deployments(*_events(spark, data_dir), window_hours).select(
         "deployment_id", "repository", "environment", "status", "created_at", "has_incident"
     )
 
 
-def production_incident_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def production_incident_links(
+    spark: SparkSession, data_dir: str, window_hours: int = WINDOW_HOURS
+) -> DataFrame:
     """Every production deployment, whatever its status, with the incidents that followed it."""
-    return incident_links.production_incident_links(*_events(spark, data_dir))
+    return incident_links.production_incident_links(*_events(spark, data_dir), window_hours)
 
 
 def recent_incident_pairs(

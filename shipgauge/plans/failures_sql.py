@@ -95,3 +95,11 @@ QUALIFY row_number() OVER (
     PARTITION BY i.repository, issue_number ORDER BY d.created_at DESC, deployment_id
 ) = 1
 """
+
+DEPLOYMENT_INCIDENTS = f"""
+SELECT deployment_id, d.repository, environment, status, d.created_at AS deployment_time,
+    issue_number, title AS incident_title, product, state AS incident_state,
+    i.created_at AS incident_time, closed_at AS incident_closed_at,
+    {MINUTES_AFTER} AS minutes_after_deployment
+FROM deployments d JOIN incidents i ON {LINKED}
+"""

@@ -7,7 +7,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from shipgauge.operators import frequency
-from shipgauge.plans.inputs import AS_OF
+from shipgauge.operators.dashboard import Slicers
+from shipgauge.plans.inputs import AS_OF, EVERYTHING, selected_deployments
 from shipgauge.schemas import DEPLOYMENTS
 from shipgauge.sources.tables import read_table
 
@@ -30,25 +31,33 @@ def deployment_outcomes(
     return frequency.deployment_outcomes(recent, as_of, days)
 
 
-def deployment_success_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def deployment_success_rate(
+    spark: SparkSession, data_dir: str, slicers: Slicers = EVERYTHING
+) -> DataFrame:
     """Successes and failures as percentages of each repository's deployments."""
-    deployments = read_table(spark, data_dir, DEPLOYMENTS)
+    deployments = selected_deployments(spark, data_dir, slicers)
     return frequency.deployment_success_rate(deployments, ["repository"])
 
 
-def deployment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def deployment_trend(
+    spark: SparkSession, data_dir: str, slicers: Slicers = EVERYTHING
+) -> DataFrame:
     """Deployments per day and per week."""
-    return frequency.deployment_trend(read_table(spark, data_dir, DEPLOYMENTS))
+    return frequency.deployment_trend(selected_deployments(spark, data_dir, slicers))
 
 
-def deployment_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def deployment_share(
+    spark: SparkSession, data_dir: str, slicers: Slicers = EVERYTHING
+) -> DataFrame:
     """Each repository's and each environment's share of all deployments."""
-    return frequency.deployment_share(read_table(spark, data_dir, DEPLOYMENTS))
+    return frequency.deployment_share(selected_deployments(spark, data_dir, slicers))
 
 
-def deployment_frequency_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+def deployment_frequency_tier(
+    spark: SparkSession, data_dir: str, slicers: Slicers = EVERYTHING
+) -> DataFrame:
     """Each repository's deployments per active and per calendar day, with its performance tier."""
-    deployments = read_table(spark, data_dir, DEPLOYMENTS)
+    deployments = selected_deployments(spark, data_dir, slicers)
     rates = frequency.daily_deployment_rate(deployments, ["repository"])
     return frequency.deployment_frequency_tier(rates).drop("calendar_days")
 

@@ -6,24 +6,47 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shipgauge.jobs.storing import import_history, layout_for
-from shipgauge.operators.dashboard import DeliveryTables
-from shipgauge.schemas import FACT_TABLES, FEED_OF, TableSpec
+from shipgauge.jobs.storing import import_history
+from shipgauge.operators import dashboard
+from shipgauge.operators.dashboard import DeliveryTables, Slicers
+from shipgauge.schemas import DEPLOYMENTS, FACT_TABLES, FEED_OF, INCIDENTS, REPOSITORIES, TableSpec
 from shipgauge.sources.files import new_folder
 from shipgauge.sources.outputs import OutputFolder
-from shipgauge.sources.tables import read_table, read_tables
-from shipgauge.sources.warehouse import Warehouse
+from shipgauge.sources.tables import read_table, read_tables, require_tables
+from shipgauge.sources.warehouse import Warehouse, stored_layout
 
 # Queries never read the clock, so that they can be repeated. By default, reports look back from the
 # end of the stored history and merges are stamped with the end of the polls that follow it.
 AS_OF = datetime(2024, 1, 31)
 RUN_AT = datetime(2024, 3, 1)
 
+EVERYTHING = Slicers()
+
 
 def delivery_tables(spark: SparkSession, data_dir: str) -> DeliveryTables:
     return DeliveryTables(*read_tables(spark, data_dir, *FACT_TABLES))
 
 
+def register_for(spark: SparkSession, data_dir: str, slicers: Slicers) -> DataFrame | None:
+    """The repository register, if the slicers need it."""
+    return read_table(spark, data_dir, REPOSITORIES) if slicers.active_only else None
+
+
+def selected_deployments(spark: SparkSession, data_dir: str, slicers: Slicers) -> DataFrame:
+    deployments = read_table(spark, data_dir, DEPLOYMENTS, since=slicers.first_date)
+    return dashboard.slice_deployments(deployments, slicers, register_for(spark, data_dir, slicers))
+
+
+def linkable_incidents(spark: SparkSession, data_dir: str, slicers: Slicers) -> DataFrame:
+    """The incidents that can mark a selected deployment, which include those after the last date."""
+    incidents = read_table(spark, data_dir, INCIDENTS, since=slicers.first_date)
+    return dashboard.slice_incidents(incidents, slicers, register_for(spark, data_dir, slicers))
+
+
+def selected_incidents(spark: SparkSession, data_dir: str, slicers: Slicers) -> DataFrame:
+    return linkable_incidents(spark, data_dir, slicers).where(dashboard.in_dates(slicers))
+
+
 def distinct_observations(
     spark: SparkSession, data_dir: str, table: TableSpec, *columns: str
 ) -> DataFrame:
@@ -42,6 +65,8 @@ def open_warehouse(
 ) -> Warehouse:
     """A warehouse that has the ``history`` tables, imported from ``data_dir`` on first use."""
     root = new_folder(spark, "warehouse") if warehouse_dir is None else warehouse_dir
-    warehouse = Warehouse(spark, root, layout_for(spark, root, data_dir, history))
+    if stored_layout(spark, root) is None:
+        require_tables(spark, data_dir, history)
+    warehouse = Warehouse(spark, root)
     import_history(warehouse, data_dir, history)
     return warehouse

@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shipgauge.operators import lead_statistics, lead_times
-from shipgauge.schemas import DEPLOYMENTS, PULL_REQUESTS
-from shipgauge.sources.tables import read_tables
+from shipgauge.operators.dashboard import Slicers
+from shipgauge.plans.inputs import EVERYTHING, selected_deployments
+from shipgauge.schemas import PULL_REQUESTS
+from shipgauge.sources.tables import read_table
 
 
-def _changes(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return read_tables(spark, data_dir, PULL_REQUESTS, DEPLOYMENTS)
+def _changes(spark: SparkSession, data_dir: str, slicers: Slicers = EVERYTHING) -> list[DataFrame]:
+    pull_requests = read_table(spark, data_dir, PULL_REQUESTS)
+    return [pull_requests, selected_deployments(spark, data_dir, slicers)]
 
 
 def lead_time_analysis(
@@ -47,17 +50,19 @@ def lead_time_samples(spark: SparkSession, data_dir: str, n: int = 10) -> DataFr
     return lead_times.lead_time_samples(*_changes(spark, data_dir), n)
 
 
-def lead_time_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def lead_time_histogram(
+    spark: SparkSession, data_dir: str, slicers: Slicers = EVERYTHING
+) -> DataFrame:
     """The distribution of lead times over buckets of hours."""
-    return lead_statistics.lead_time_histogram(*_changes(spark, data_dir))
+    return lead_statistics.lead_time_histogram(*_changes(spark, data_dir, slicers))
 
 
-def lead_time_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+def lead_time_tier(spark: SparkSession, data_dir: str, slicers: Slicers = EVERYTHING) -> DataFrame:
     """Each repository's median lead time, with its performance tier."""
-    medians = lead_statistics.median_lead_time(*_changes(spark, data_dir), ["repository"])
+    medians = lead_statistics.median_lead_time(*_changes(spark, data_dir, slicers), ["repository"])
     return lead_statistics.lead_time_tier(medians)
 
 
 def approx_lead_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated median and tail lead times per month and environment."""
+    """Median and tail lead times per month and environment."""
     return lead_statistics.approx_lead_time_percentiles(*_changes(spark, data_dir))

@@ -80,15 +80,23 @@ def polled_incidents(
     return _records(kept, INCIDENTS, Policy.LATEST)
 
 
-def poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per collector and organization: how often polls failed, why, and the longest gap."""
-    parsed = stack(
+def _all_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stack(
         parse_pages(read_table(spark, data_dir, pages), table)
         .drop("listings")
         .withColumn("source", F.lit(pages.name))
         for table, pages in PAGES_OF.items()
     )
-    return polls.poll_health(polls.poll_outcomes(parsed))
+
+
+def poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per collector and organization: how often polls failed, why, and the longest gap."""
+    return polls.poll_health(polls.poll_outcomes(_all_pages(spark, data_dir)))
+
+
+def incomplete_polls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Polls that did not deliver every page: one is missing, or the last announces another."""
+    return polls.incomplete_polls(_all_pages(spark, data_dir))
 
 
 def rejected_polls(

@@ -64,6 +64,31 @@ SELECT * FROM (
 ) LEFT JOIN waits USING (source, organization)
 """
 
+INCOMPLETE_POLLS = f"""
+WITH screened AS (
+    SELECT *, CAST(doc ->> '$.data.organization.repositories.pageInfo.hasNextPage' AS BOOLEAN) AS more
+    FROM ({_ALL_PAGES})
+), polls AS (
+    SELECT source, poll_id, first(organization ORDER BY page_number, page_id) AS organization,
+        first(collected_at ORDER BY page_number, page_id) AS collected_at,
+        count(DISTINCT page_id) FILTER (fault IS NULL) AS good_pages,
+        count(DISTINCT page_id) FILTER (fault IS NOT NULL) AS bad_pages,
+        max(page_number) FILTER (fault IS NULL) AS last_page,
+        last(more ORDER BY page_number, page_id) FILTER (fault IS NULL) AS has_next_page,
+        list(page_number) FILTER (fault IS NULL) AS numbers
+    FROM screened GROUP BY source, poll_id
+), gaps AS (
+    SELECT *, len([n FOR n IN generate_series(1, last_page) IF NOT list_contains(numbers, n)])
+        AS missing_pages
+    FROM polls
+)
+SELECT source, poll_id, organization, collected_at,
+    CASE WHEN good_pages = 0 THEN 'no_good_page' WHEN missing_pages > 0 THEN 'gap'
+        WHEN has_next_page IS NOT false THEN 'unfinished' END AS reason,
+    good_pages, bad_pages, last_page, has_next_page, missing_pages
+FROM gaps WHERE reason IS NOT NULL
+"""
+
 
 def _rejected(source: str, kept: str, valid: str) -> str:
     return f"""

@@ -7,7 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from shipgauge.operators import restores
-from shipgauge.plans.inputs import AS_OF
+from shipgauge.operators.dashboard import Slicers
+from shipgauge.plans.inputs import AS_OF, EVERYTHING, selected_incidents
 from shipgauge.schemas import DEPLOYMENTS, INCIDENTS
 from shipgauge.sources.tables import read_table, read_tables
 
@@ -22,9 +23,12 @@ def restore_time_by_repository(spark: SparkSession, data_dir: str) -> DataFrame:
     return restores.restore_time_by_repository(read_table(spark, data_dir, INCIDENTS))
 
 
-def restore_time_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+def restore_time_tier(
+    spark: SparkSession, data_dir: str, slicers: Slicers = EVERYTHING
+) -> DataFrame:
     """Each repository's median and mean time to restore, with its performance tier."""
-    medians = restores.median_restore_time(read_table(spark, data_dir, INCIDENTS), ["repository"])
+    incidents = selected_incidents(spark, data_dir, slicers)
+    medians = restores.median_restore_time(incidents, ["repository"])
     return restores.restore_time_tier(medians).drop("incidents")
 
 
@@ -39,11 +43,18 @@ def deployment_restore_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return restores.deployment_restore_time(deployments, incidents, ["repository"])
 
 
-def incident_timeline(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def incident_timeline(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, slicers: Slicers = EVERYTHING
+) -> DataFrame:
     """Every incident with its opening and closing times, and its duration or current age."""
-    return restores.incident_timeline(read_table(spark, data_dir, INCIDENTS), as_of)
+    return restores.incident_timeline(selected_incidents(spark, data_dir, slicers), as_of)
 
 
 def outage_episodes(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Overlapping incidents folded into outages, so that one reported twice is timed once."""
     return restores.outage_episodes(read_table(spark, data_dir, INCIDENTS), as_of)
+
+
+def failed_deployment_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each run of failed deployments lasted, also where nobody opened an incident."""
+    return restores.failed_deployment_recovery(read_table(spark, data_dir, DEPLOYMENTS))

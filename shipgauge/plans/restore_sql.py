@@ -2,9 +2,11 @@
 
 from shipgauge.plans.terms_sql import (
     AS_OF,
+    FAILED,
     LINKED,
     RESTORE_MINUTES,
     RESTORED,
+    SUCCEEDED,
     label_list,
     minutes,
     two_decimals,
@@ -81,3 +83,21 @@ SELECT repository, min(created_at) AS started_at, max(ended) AS ended_at, count(
 FROM numbered
 GROUP BY repository, episode
 """
+
+FAILED_DEPLOYMENT_RECOVERY = f"""
+WITH finished AS (
+    SELECT *, {FAILED} AS failed, count(*) FILTER ({SUCCEEDED}) OVER (
+        PARTITION BY repository, environment ORDER BY created_at, deployment_id
+    ) AS successes
+    FROM deployments d WHERE {FAILED} OR {SUCCEEDED}
+), runs AS (
+    SELECT repository, environment, successes + 1 AS successes,
+        first(deployment_id ORDER BY created_at, deployment_id) AS failed_deployment_id,
+        min(created_at) AS failed_at, count(*) AS failures
+    FROM finished WHERE failed GROUP BY 1, 2, 3
+)
+SELECT repository, environment, failed_deployment_id, failed_at, failures,
+    deployment_id AS recovery_deployment_id, created_at AS recovered_at,
+    {minutes("failed_at", "created_at")} AS recovery_minutes
+FROM runs LEFT JOIN (FROM finished WHERE NOT failed) USING (repository, environment, successes)
+"""

@@ -15,7 +15,7 @@ from shipgauge.functions.times import utc_now
 from shipgauge.jobs import derived
 from shipgauge.jobs.storing import maintain
 from shipgauge.operators.audits import overall_summary
-from shipgauge.plans.inputs import open_warehouse, output_folder
+from shipgauge.plans.inputs import open_warehouse
 from shipgauge.schemas import (
     DEPLOYMENT_FEED,
     DEPLOYMENT_PAGES,
@@ -35,8 +35,7 @@ from shipgauge.settings import DEFAULT_SETTINGS, CollectorSettings
 from shipgauge.sources.tables import read_stream, read_table
 from shipgauge.sources.warehouse import Warehouse
 from shipgauge.streaming.ingestion import ingest_feeds, ingest_pages
-from shipgauge.streaming.links import link_incidents, live_incident_links
-from shipgauge.streaming.runner import triggered
+from shipgauge.streaming.links import link_incidents
 
 
 def _ingest(warehouse: Warehouse, data_dir: str, every: str | None, *tables: TableSpec) -> None:
@@ -137,20 +136,3 @@ def stream_incident_links(
     feeds = (read_stream(spark, data_dir, spec) for spec in (DEPLOYMENT_FEED, INCIDENT_FEED))
     link_incidents(warehouse, *feeds, every).awaitTermination()
     return warehouse.read(INCIDENT_LINKS)
-
-
-def stream_incident_alerts(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    delay_hours: int = 168,
-    every: str | None = None,
-) -> DataFrame:
-    """Emit deployment-incident pairs from a stream-stream join that waits ``delay_hours``."""
-    feeds = [read_stream(spark, data_dir, spec) for spec in (DEPLOYMENT_FEED, INCIDENT_FEED)]
-    output = output_folder(spark, output_dir, "alerts")
-    alerts = live_incident_links(*feeds, delay_hours)
-    writer = triggered(alerts.writeStream.format("parquet"), every)
-    query = writer.start(output.path("alerts"), checkpointLocation=output.path("checkpoint"))
-    query.awaitTermination()
-    return spark.read.schema(INCIDENT_LINKS.ddl).parquet(output.path("alerts"))

@@ -40,24 +40,10 @@ FROM {terms.latest_pull_requests(terms.OBSERVED_PULL_REQUESTS)} p
 JOIN {_DEPLOYMENTS} d ON {terms.SAME_COMMIT}
 """
 
-
-def _links(counted: str) -> str:
-    return f"""
-        WITH d AS (
-            SELECT DISTINCT deployment_id, repository, created_at
-            FROM deployment_feed WHERE {counted}
-        ), i AS (
-            SELECT DISTINCT repository, issue_number, created_at
-            FROM incident_feed WHERE {counted}
-        )
-        SELECT deployment_id, d.repository, d.created_at AS deployment_time, issue_number,
-            i.created_at AS incident_time, {terms.MINUTES_AFTER} AS minutes_after_deployment
-        FROM d JOIN i ON {terms.LINKED}"""
-
-
-STREAM_INCIDENT_LINKS = _links("true")
-
-# Nothing after 1970 is late when all files are read in one batch.
-STREAM_INCIDENT_ALERTS = _links(
-    "created_at > '1970-01-01' AND created_at <= collected_at + INTERVAL 168 HOUR"
-)
+STREAM_INCIDENT_LINKS = f"""
+WITH d AS (SELECT DISTINCT deployment_id, repository, created_at FROM deployment_feed),
+    i AS (SELECT DISTINCT repository, issue_number, created_at FROM incident_feed)
+SELECT deployment_id, d.repository, d.created_at AS deployment_time, issue_number,
+    i.created_at AS incident_time, {terms.MINUTES_AFTER} AS minutes_after_deployment
+FROM d JOIN i ON {terms.LINKED}
+"""

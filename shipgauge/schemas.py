@@ -6,6 +6,19 @@ All times are ``timestamp_ntz`` values holding UTC, so no result depends on the
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from enum import Enum
+
+
+class SchemaError(ValueError):
+    """Rows lack a declared column or hold it with another type."""
+
+
+class Default(Enum):
+    """What a column holds in rows that are imported without it."""
+
+    NULL = "null"
+    TRUE = "true"
+    RUN_TIME = "run time"
 
 
 @dataclass(frozen=True)
@@ -17,6 +30,7 @@ class Field:
     required: bool = False
     max_length: int | None = None
     empty_is_null: bool = False
+    default: Default = Default.NULL
 
 
 @dataclass(frozen=True)
@@ -57,6 +71,10 @@ def _time(name: str, required: bool = False) -> Field:
     return Field(name, "timestamp_ntz", required)
 
 
+def _stamp(name: str) -> Field:
+    return Field(name, "timestamp_ntz", required=True, default=Default.RUN_TIME)
+
+
 def _number(name: str) -> Field:
     return Field(name, "bigint", required=True)
 
@@ -74,7 +92,7 @@ DEPLOYMENTS = TableSpec(
         _text("creator", 255),
         _text("status", 50),
         _time("status_updated_at"),
-        _time("collected_at", required=True),
+        _stamp("collected_at"),
     ),
     key=("deployment_id",),
     dated_by="created_at",
@@ -92,7 +110,7 @@ PULL_REQUESTS = TableSpec(
         Field("merge_commit_sha", "string", required=True, max_length=40, empty_is_null=True),
         _text("base_branch", 255, required=True),
         _time("first_commit_date"),
-        _time("collected_at", required=True),
+        _stamp("collected_at"),
     ),
     key=("repository", "pr_number"),
     # Polls look back by merge time, so their updates fall into the newest partitions.
@@ -112,7 +130,7 @@ INCIDENTS = TableSpec(
         _text("product", 255),
         _text("creator", 255),
         _text("url", 500),
-        _time("collected_at", required=True),
+        _stamp("collected_at"),
     ),
     key=("repository", "issue_number"),
     dated_by="created_at",
@@ -124,9 +142,9 @@ REPOSITORIES = TableSpec(
         _text("name", 255, required=True),
         _text("team", 255),
         _text("product", 255),
-        Field("is_active", "boolean", required=True),
-        _time("created_at", required=True),
-        _time("updated_at", required=True),
+        Field("is_active", "boolean", required=True, default=Default.TRUE),
+        _stamp("created_at"),
+        _stamp("updated_at"),
     ),
     key=("name",),
     dated_by="created_at",
@@ -140,6 +158,14 @@ STORED_TABLES = (*FACT_TABLES, REPOSITORIES)
 # history, which comes before every sighting.
 SIGHTING_ORDER = "struct<collected_at:timestamp_ntz,source_id:bigint,position:bigint>"
 PROVENANCE = (Field("seen", SIGHTING_ORDER), Field("first_seen", SIGHTING_ORDER))
+# An incident's state and closing time can come from a later sighting than its other values.
+STATE_PROVENANCE = Field("state_seen", SIGHTING_ORDER)
+
+
+def with_provenance(table: TableSpec) -> TableSpec:
+    """A fact table as a warehouse stores it."""
+    return table.extended(*PROVENANCE, *([STATE_PROVENANCE] if table == INCIDENTS else []))
+
 
 # Tables derived from the stored records.
 

@@ -10,6 +10,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shipgauge.operators.skew import pieces_in_sql
 from shipgauge.schemas import DAILY_METRICS, STORED_TABLES, TableSpec
 from shipgauge.sources import files
 from shipgauge.sources.warehouse import Warehouse
@@ -22,13 +23,41 @@ def _minutes_between(start: str, end: str) -> str:
     return f"{days} + 60 * (hour({end}) - hour({start})) + minute({end}) - minute({start})"
 
 
-# Unmatched pull requests are added separately, because adaptive execution can split the
-# deployments of a much-deployed commit in an inner join but not in a left join.
+def _deployed_pieces(key: str) -> str:
+    return pieces_in_sql("{database}.deployments", "commit_sha", key)
+
+
+def _merged_pieces(key: str) -> str:
+    return pieces_in_sql("{database}.pull_requests", "merge_commit_sha", key)
+
+
+def _released_pieces(key: str) -> str:
+    return pieces_in_sql("{database}.deployments", "repository, date(created_at)", key)
+
+
+# The rows of a crowded commit are dealt into pieces, and their partners go to every piece. Unmatched
+# pull requests are therefore added separately.
 _LEAD_TIME_VIEW = f"""
-WITH pairs AS (
-    SELECT p.*, d.deployment_id, d.environment, d.created_at AS deployed_at, d.status
-    FROM {{database}}.pull_requests p
-    JOIN {{database}}.deployments d ON d.commit_sha = p.merge_commit_sha
+WITH merged AS (
+    SELECT *, explode(sequence(0, deployed_pieces - 1)) AS deployed_piece
+    FROM (
+        SELECT *, {_deployed_pieces("merge_commit_sha")} AS deployed_pieces,
+            pmod(xxhash64(repository, pr_number), {_merged_pieces("merge_commit_sha")}) AS piece
+        FROM {{database}}.pull_requests
+    )
+), deployed AS (
+    SELECT *, explode(sequence(0, merged_pieces - 1)) AS merged_piece
+    FROM (
+        SELECT *, {_merged_pieces("commit_sha")} AS merged_pieces,
+            pmod(xxhash64(deployment_id), {_deployed_pieces("commit_sha")}) AS piece
+        FROM {{database}}.deployments
+    )
+), pairs AS (
+    SELECT p.* EXCEPT (deployed_pieces, piece, deployed_piece),
+        d.deployment_id, d.environment, d.created_at AS deployed_at, d.status
+    FROM merged p
+    JOIN deployed d ON d.commit_sha = p.merge_commit_sha
+        AND d.piece = p.deployed_piece AND d.merged_piece = p.piece
     UNION ALL
     SELECT p.*, NULL, NULL, NULL, NULL
     FROM {{database}}.pull_requests p
@@ -46,11 +75,18 @@ FROM (SELECT *, coalesce(first_commit_date, created_at) AS started_at FROM pairs
 """
 
 # An incident is offered to the releases of its own date and the one before, which makes the date
-# a join key and spreads a busy repository over many tasks.
+# a join key and spreads a busy repository over many tasks. A crowded date is dealt further.
 _CFR_VIEW = f"""
-WITH offered AS (
+WITH dated AS (
     SELECT *, explode(array(date(created_at), date_sub(date(created_at), 1))) AS release_date
     FROM {{database}}.incidents
+), offered AS (
+    SELECT *, explode(sequence(0, pieces - 1)) AS piece
+    FROM (SELECT *, {_released_pieces("repository, release_date")} AS pieces FROM dated)
+), deployed AS (
+    SELECT *,
+        pmod(xxhash64(deployment_id), {_released_pieces("repository, date(created_at)")}) AS piece
+    FROM {{database}}.deployments
 )
 SELECT
     d.deployment_id, d.repository, d.environment, d.created_at AS deployment_time, d.status,
@@ -59,9 +95,10 @@ SELECT
     i.state AS incident_state, i.labels AS incident_labels, i.creator AS incident_creator,
     {_minutes_between("d.created_at", "i.created_at")} AS minutes_after_deployment,
     CAST(minutes_after_deployment / 60.0 AS DECIMAL(10, 2)) AS hours_after_deployment
-FROM {{database}}.deployments d
+FROM deployed d
 LEFT JOIN offered i
     ON i.repository = d.repository
+    AND i.piece = d.piece
     AND i.release_date = date(d.created_at)
     AND i.created_at BETWEEN d.created_at AND d.created_at + INTERVAL 24 HOURS
 WHERE lower(rtrim(d.environment)) = 'production' AND lower(rtrim(d.status)) = 'success'
@@ -95,11 +132,13 @@ def _register_table(warehouse: Warehouse, database: str, spec: TableSpec) -> Non
             raise ValueError(f"{name} exists already and is not this warehouse's table")
     else:
         quoted = location.replace("'", r"\'")
+        # Read as one tree of files, the table has no column for its partitions. Each file holds one
+        # period, so its statistics still let a filter on the date skip it.
         spark.sql(
-            f"CREATE TABLE {name} ({spec.ddl}, {table.partition_column} date) USING parquet "
-            f"PARTITIONED BY ({table.partition_column}) LOCATION '{quoted}'"
+            f"CREATE TABLE {name} ({spec.ddl}) USING parquet "
+            f"OPTIONS (recursiveFileLookup true) LOCATION '{quoted}'"
         )
-    spark.catalog.recoverPartitions(name)
+    spark.catalog.refreshTable(name)
 
 
 def object_sizes(spark: SparkSession, database: str) -> DataFrame:

@@ -5,6 +5,7 @@ They go through Hadoop, so every location that Spark can write to works.
 
 from __future__ import annotations
 
+import functools
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -32,9 +33,30 @@ def has_child(spark: SparkSession, folder: str, pattern: str = "*") -> bool:
     return system.exists(location) and len(system.listStatus(location, matches)) > 0
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    system, location = _locate(spark, path)
-    return system.getContentSummary(location).getLength()
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's entries."""
+    system, location = _locate(spark, folder)
+    return sorted(status.getPath().getName() for status in system.listStatus(location))
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that is free."""
+    system, location = _locate(spark, target)
+    system.mkdirs(location.getParent())
+    if system.exists(location) or not system.rename(_locate(spark, source)[1], location):
+        raise OSError(f"cannot move {source!r} to {target!r}")
+
+
+def stored_columns(scan: DataFrame) -> list[set[str]]:
+    """The lower-cased columns of the first and the last Parquet file of a scan. No job is run."""
+    spark, paths, found = scan.sparkSession, scan._jdf.inputFiles(), []
+    java, settings = spark._jvm, spark._jsc.hadoopConfiguration()
+    for number in {0, len(paths) - 1} if len(paths) else ():
+        path = getattr(java, "org.apache.hadoop.fs.Path")(getattr(java, "java.net.URI")(paths[number]))
+        footer = getattr(java, "org.apache.parquet.hadoop.ParquetFileReader").readFooter(settings, path)
+        schema = footer.getFileMetaData().getSchema()
+        found.append({schema.getFieldName(n).lower() for n in range(schema.getFieldCount())})
+    return found
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -72,6 +94,11 @@ def is_single_process(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+@functools.cache
+def _temporary_folder() -> str:
+    return tempfile.mkdtemp(prefix="shipgauge-")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder in ``spark.checkpoint.dir``, which all executors see and none takes with it.
 
@@ -83,8 +110,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not is_single_process(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shipgauge-"))
-    return context.getCheckpointDir()
+    return _temporary_folder()
 
 
 def new_folder(spark: SparkSession, purpose: str, parent: str | None = None) -> str:

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shipgauge.sources import files
+from shipgauge.sources import files, swaps
 
 logger = logging.getLogger(__name__)
 
@@ -44,8 +46,28 @@ class OutputFolder:
         logger.info("writing to %s", version.root)
         return version
 
+    def superseded_path(self) -> str:
+        """A new folder for what a run replaces. Once that run has ended, nothing reads it again."""
+        return files.new_folder(self.spark, "run", self.path("_superseded"))
+
+    @contextmanager
+    def replacing(self, names: list[str]) -> Iterator[str]:
+        """A folder in which to write the results ``names``. They replace the last ones together.
+
+        If the block fails, the last ones stay as they are.
+        """
+        swaps.undo(self.spark, self.root)
+        staging = self.path("_staging")
+        with files.scratch_space(self.spark, staging, keep_on_failure=True) as prepared:
+            yield prepared.path
+            swaps.swap(self.spark, self.root, names, prepared.path, self.superseded_path())
+
+    def read_back(self, name: str, rows: DataFrame) -> DataFrame:
+        """The result ``name``, which was written from ``rows``."""
+        return self.spark.read.schema(rows.schema).parquet(self.path(name)).select(rows.columns)
+
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Write ``rows`` in place of the last result of that name, and read them back."""
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.parquet(self.path(name))
-        return self.spark.read.schema(rows.schema).parquet(self.path(name))
+        with self.replacing([name]) as folder:
+            rows.write.parquet(f"{folder}/{name}")
+        return self.read_back(name, rows)

@@ -5,8 +5,13 @@ Everything here works row by row, so it applies to batches and to streams alike.
 
 from __future__ import annotations
 
+import operator
+import re
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
 
 from shipgauge.schemas import DEPLOYMENTS, INCIDENTS, PULL_REQUESTS, TableSpec
 
@@ -40,7 +45,7 @@ _NODES = {
     ),
 }
 
-_BODY = """errors string, data struct<organization struct<repositories struct<
+_DATA = """struct<organization struct<repositories struct<
     pageInfo struct<hasNextPage boolean, endCursor string>,
     nodes array<struct<name string, owner struct<login string>,
         {child} struct<nodes array<struct<{node}>>>>>>>>"""
@@ -65,22 +70,49 @@ def _unframe(framed: Column) -> Column:
     return F.when(whole, F.get(framed["bodies"], 0))
 
 
+def _holds_other_than_text(value: Column, shape: DataType) -> Column:
+    if isinstance(shape, StructType):
+        members = (_holds_other_than_text(value[field.name], field.dataType) for field in shape)
+        return reduce(operator.or_, members)
+    if isinstance(shape, ArrayType):
+        return F.exists(value, lambda item: _holds_other_than_text(item, shape.elementType))
+    if isinstance(shape, VariantType):
+        return ~F.schema_of_variant(value).isin("STRING", "VOID")
+    return F.lit(False)
+
+
+def _is_mistyped(body: Column, data: str) -> Column:
+    """Whether a member that should be a string is not. The JSON reader would turn it into one.
+
+    Only a body in which such a name precedes another kind of value, or is escaped, is read for this.
+    """
+    names = "|".join(sorted(set(re.findall(r"(\w+) string", data))))
+    is_suspect = body.rlike(rf'"(?:{names})"\s*+:\s*+[^"n]') | body.rlike(r"\\u00[4-7]")
+    untyped = re.sub(r"\bstring\b", "variant", data)
+    members = F.try_variant_get(F.try_parse_json(body), "$.data", untyped)
+    found = _holds_other_than_text(F.array(members), ArrayType(DataType.fromDDL(untyped)))
+    return F.coalesce(F.when(is_suspect, found), F.lit(False))
+
+
 def parse_pages(pages: DataFrame, table: TableSpec) -> DataFrame:
-    """Add ``fault``, null for a good page, and the ``listings`` of a good page's repositories.
+    """Add ``fault``, null for a good page, ``has_next_page``, and a good page's ``listings``.
 
     ``table`` is the stored table whose records the pages carry.
     """
     child, node = _NODES[table]
     answered = F.col("http_status").eqNullSafe(200)
     text = F.when(answered, F.col("body"))
+    data = _DATA.format(child=child, node=node)
+    typed = F.when(~_is_mistyped(text, data), text)
     # A generator keeps the optimizer from copying the parse into every filter and projection.
-    framed = F.explode(F.array(_parse_framed(text, _BODY.format(child=child, node=node))))
+    framed = F.explode(F.array(_parse_framed(typed, f"errors string, data {data}")))
     body = _unframe(F.col("_framed"))
     # Errors count even beside data of the wrong shape, so such a body is read again for them alone.
     errors = F.when(body.isNotNull(), body["errors"]).otherwise(
         _unframe(_parse_framed(text, "errors string"))["errors"]
     )
-    listed = body["data"]["organization"]["repositories"]["nodes"]
+    repositories = body["data"]["organization"]["repositories"]
+    listed, has_next_page = repositories["nodes"], repositories["pageInfo"]["hasNextPage"]
     fault = (
         F.when(~answered, HTTP_FAILURE)
         .when(errors.isNotNull(), API_ERRORS)
@@ -93,8 +125,8 @@ def parse_pages(pages: DataFrame, table: TableSpec) -> DataFrame:
             entry[child]["nodes"].alias("nodes"),
         ),
     )
-    parsed = pages.withColumn("_framed", framed)
-    return parsed.select(*pages.columns, fault.alias("fault"), listings.alias("listings"))
+    added = {"fault": fault, "has_next_page": has_next_page, "listings": listings}
+    return pages.withColumn("_framed", framed).withColumns(added).drop("_framed")
 
 
 def page_nodes(parsed: DataFrame, keep_bad_pages: bool = False) -> DataFrame:
@@ -103,7 +135,7 @@ def page_nodes(parsed: DataFrame, keep_bad_pages: bool = False) -> DataFrame:
     Positions order the nodes of a page as its body does. With ``keep_bad_pages`` each bad page adds
     a row without a position, and only those rows keep their ``body``.
     """
-    page = [name for name in parsed.columns if name != "listings"]
+    page = [name for name in parsed.columns if name not in ("has_next_page", "listings")]
     nodes = (
         parsed.withColumn("body", F.when(F.col("listings").isNull(), F.col("body")))
         .select(*page, F.posexplode_outer("listings").alias("listing_index", "listing"))

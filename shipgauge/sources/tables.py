@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipgauge.functions.times import as_utc
-from shipgauge.schemas import RAW_TABLES, TableSpec
+from shipgauge.schemas import RAW_TABLES, SIGHTING_ORDER, SchemaError, TableSpec
 from shipgauge.sources import files
+from shipgauge.sources.swaps import require_settled
 
 # For each grain of a warehouse, the column that partitions its tables.
 PARTITION_COLUMNS = {"month": "period_month", "day": "period_day"}
@@ -27,10 +28,6 @@ _STREAM_OPTIONS = {
 }
 
 
-class SchemaError(ValueError):
-    """A table lacks a declared column or stores it with another type."""
-
-
 def table_path(data_dir: str, spec: TableSpec) -> str:
     return f"{data_dir}/{spec.name}.parquet"
 
@@ -50,10 +47,18 @@ def partition_of(when: date, grain: str) -> date:
     return day.replace(day=1) if grain == "month" else day
 
 
+def _require_columns(scan: DataFrame, spec: TableSpec) -> None:
+    """Under a declared schema, a missing column would be read as nulls. Only provenance may be."""
+    needed = [field.name for field in spec.fields if field.type != SIGHTING_ORDER]
+    for stored in files.stored_columns(scan):
+        if missing := [name for name in needed if name not in stored]:
+            raise SchemaError(f"{spec.name} lacks these columns: {', '.join(missing)}")
+
+
 def read_table(
     spark: SparkSession, data_dir: str, spec: TableSpec, since: date | None = None
 ) -> DataFrame:
-    """A table with its declared schema; nothing is inferred.
+    """A table with its declared schema; nothing is inferred. One that is half written is refused.
 
     ``since`` says that the caller needs no row dated earlier. A warehouse's older partitions then
     stay closed, but the caller must still filter the rows.
@@ -61,6 +66,9 @@ def read_table(
     require_tables(spark, data_dir, [spec])
     name, file_format = _storage(spark, data_dir, spec)
     rows = spark.read.load(f"{data_dir}/{name}", file_format, spec.ddl, mode="FAILFAST")
+    require_settled(spark, f"{data_dir}/{name}")
+    if file_format == "parquet":
+        _require_columns(rows, spec)
     for grain, column in PARTITION_COLUMNS.items():
         if since and column in rows.columns:
             rows = rows.where(F.col(column) >= partition_of(since, grain).isoformat())
@@ -74,8 +82,8 @@ def read_tables(
 
 
 def read_stream(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    """A table as a stream that picks up files as they land."""
-    require_tables(spark, data_dir, [spec])
+    """A table as a stream that picks up files as they land. What has landed is checked first."""
+    read_table(spark, data_dir, spec)
     name, file_format = _storage(spark, data_dir, spec)
     # The file source accepts a single file only when it is named by a pattern.
     pattern = f"{data_dir}/{{{name}}}"

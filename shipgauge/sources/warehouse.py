@@ -1,14 +1,13 @@
 """The warehouse: plain Parquet folders, partitioned by date, that any tool can read.
 
-New rows are appended. Changing or removing a row rewrites only the partitions concerned, through
-Spark's dynamic partition overwrite. A warehouse has one writer at a time. It is also a data folder,
-so every report can be pointed at it.
+New rows are appended. Changing or removing a row rewrites only the partitions concerned, which
+are written aside and swapped in. A warehouse has one writer at a time. It is also a data folder, so
+every report can be pointed at it.
 """
 
 from __future__ import annotations
 
 import json
-import posixpath
 import secrets
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass
@@ -18,15 +17,12 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from shipgauge.functions.times import day_of, days_around, period_of
-from shipgauge.schemas import FACT_TABLES, PROVENANCE, TableSpec
-from shipgauge.sources import files
+from shipgauge.schemas import FACT_TABLES, TableSpec, with_provenance
+from shipgauge.sources import files, swaps
 from shipgauge.sources.files import Scratch, scratch_space
 from shipgauge.sources.outputs import OutputFolder
 from shipgauge.sources.tables import PARTITION_COLUMNS, partition_of, read_table, table_path
 
-# From this size on, a year of history fills a file of a useful size per day.
-_DAILY_GRAIN_BYTES = 16 * 2**30
-
 
 @dataclass(frozen=True)
 class Layout:
@@ -46,11 +42,6 @@ class Layout:
         if self.max_drift_days is not None and self.max_drift_days < 0:
             raise ValueError(f"max_drift_days must not be negative: {self.max_drift_days}")
 
-    @classmethod
-    def for_history(cls, size_in_bytes: int) -> Layout:
-        """Months keep a small history in few files; days keep a large one's rewrites small."""
-        return cls("day" if size_in_bytes >= _DAILY_GRAIN_BYTES else "month")
-
 
 def stored_layout(spark: SparkSession, root: str) -> Layout | None:
     """The layout of the warehouse at ``root``, if there is one."""
@@ -81,9 +72,9 @@ class Warehouse(OutputFolder):
         return Table(self, spec).no_rows()
 
     def table(self, spec: TableSpec) -> Table:
-        """Open a table for writing, first finishing any rewrite that a stopped run began."""
-        table = Table(self, spec.extended(*PROVENANCE) if spec in FACT_TABLES else spec)
-        table.finish_rewrite()
+        """Open a table for writing, first undoing any change that a stopped run began."""
+        table = Table(self, with_provenance(spec) if spec in FACT_TABLES else spec)
+        table.recover()
         return table
 
     @property
@@ -171,10 +162,11 @@ class Table:
         kinds = {"inserted": previous.isNull(), "removed": row.isNull(), "updated": row != previous}
         kind = F.coalesce(*(F.when(applies, name) for name, applies in kinds.items()))
         versions = scratch.save(versions.select(row, previous, kind.alias("change")))
-        days = (F.collect_set(day_of(version[self.spec.dated_by])) for version in (row, previous))
+        days, old_days = (F.collect_set(day_of(side[self.spec.dated_by])) for side in (row, previous))
         found = versions.where(change.isNotNull()).agg(
             *(F.count_if(change == name).alias(name) for name in kinds),
-            F.array_union(*days).alias("days"),
+            F.array_union(days, old_days).alias("days"),
+            old_days.alias("old_days"),
         )
         return Changes(self, versions, **found.first().asDict())
 
@@ -230,49 +222,39 @@ class Table:
         self.append(self.missing(rows))
 
     def apply(self, changes: Changes) -> None:
-        """Write staged changes. If computing the new rows fails, the table stays as it was."""
-        if changes.updated or changes.removed:
-            partitions = self._partitions_of(changes.days)
-            kept = self._read_partitions(partitions).join(changes.old_rows, self._key, "anti")
-            self._rewrite(partitions, kept.unionByName(changes.new_rows))
-        elif changes.inserted:
-            self.append(changes.new_rows)
+        """Write staged changes, all or none. A partition that only gains rows keeps its files."""
+        if changes.days:
+            rows, partitions = changes.new_rows, self._partitions_of(changes.old_days)
+            if partitions:
+                kept = self._read_partitions(partitions).join(changes.old_rows, self._key, "anti")
+                rows = kept.unionByName(rows)
+            self._swap_in(rows, partitions)
         self.create()
 
     def compact(self, days: Collection[date]) -> None:
         """Write the partitions that hold ``days`` anew, in files of a useful size."""
         if partitions := self._present(self._partitions_of(days)):
-            self._rewrite(partitions, self._read_partitions(partitions))
-
-    def finish_rewrite(self) -> None:
-        """Copy the partitions that a pending rewrite has prepared over the table's own."""
-        note = files.read_note(self.spark, f"{self.path}/_pending")
-        if not note:
-            return
-        pending, column = json.loads(note), self.partition_column
-        prepared = self.warehouse.path(f"staging/{pending['folder']}")
-        reader = self.spark.read.schema(f"{self.spec.ddl}, {column} date")
-        writer = reader.parquet(prepared).write.partitionBy(column)
-        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
-        for partition in pending["partitions"]:
-            # Dynamic overwrite would leave a partition alone that has lost all its rows.
-            if not files.exists(self.spark, f"{prepared}/{partition}"):
-                self.no_rows().write.mode("overwrite").parquet(f"{self.path}/{partition}")
-        self._refresh_catalog()
-        files.write_note(self.spark, f"{self.path}/_pending")
+            self._swap_in(self._read_partitions(partitions), partitions)
 
-    def _rewrite(self, partitions: Sequence[str], rows: DataFrame) -> None:
-        """Replace whole partitions.
+    def recover(self) -> None:
+        """Return to the rows from before a change whose writer was lost."""
+        if swaps.undo(self.spark, self.path):
+            self._refresh_catalog()
 
-        Spark swaps partitions one by one, so a stop in between could lose rows. The new partitions
-        are therefore written aside and noted first, and the next writer can complete the swap.
-        """
-        staging = self.warehouse.path("staging")
-        with scratch_space(self.spark, staging, keep_on_failure=True) as prepared:
+    def _swap_in(self, rows: DataFrame, replaced: Sequence[str]) -> None:
+        """Let ``rows`` take the place of the ``replaced`` partitions, and join any others."""
+        spark, staging = self.spark, self.warehouse.path("_staging")
+        with scratch_space(spark, staging, keep_on_failure=True) as prepared:
             self._partitioned(rows).parquet(prepared.path)
-            pending = {"folder": posixpath.basename(prepared.path), "partitions": partitions}
-            files.write_note(self.spark, f"{self.path}/_pending", json.dumps(pending))
-            self.finish_rewrite()
+            added = [
+                f"{partition}/{name}"
+                for partition in files.children(spark, prepared.path)
+                if partition.startswith(self.partition_column) and partition not in replaced
+                for name in files.children(spark, f"{prepared.path}/{partition}")
+            ]
+            superseded = self.warehouse.superseded_path()
+            swaps.swap(spark, self.path, [*replaced, *added], prepared.path, superseded)
+        self._refresh_catalog()
 
     def _partitioned(self, rows: DataFrame) -> DataFrameWriter:
         """A writer whose tasks split a large partition between them and share small ones."""
@@ -285,7 +267,7 @@ class Table:
         """Show new files to SQL users, if the table has been registered for them."""
         database = self.warehouse.database
         if database and self.spark.catalog.tableExists(name := f"`{database}`.`{self.spec.name}`"):
-            self.spark.catalog.recoverPartitions(name)
+            self.spark.catalog.refreshTable(name)
 
 
 @dataclass(frozen=True)
@@ -293,6 +275,7 @@ class Changes:
     """Changes to a table that are staged but not yet applied, and the dates that they touch.
 
     ``versions`` has a ``row``, the ``previous`` one, and the kind of ``change`` if they differ.
+    ``old_days`` are the dates of the rows that are updated or removed.
     """
 
     table: Table
@@ -301,6 +284,7 @@ class Changes:
     updated: int = 0
     removed: int = 0
     days: Sequence[date] = ()
+    old_days: Sequence[date] = ()
 
     @property
     def written(self) -> int:

@@ -15,7 +15,7 @@ from shipgauge.functions.times import utc_now
 from shipgauge.jobs.backfills import stage_pages
 from shipgauge.jobs.feeds import register_repositories, store_feeds
 from shipgauge.jobs.parallel import for_each
-from shipgauge.jobs.reporting import known_entries, write_report
+from shipgauge.jobs.reporting import draft_report, known_entries, release_report
 from shipgauge.jobs.storing import commit
 from shipgauge.operators.batches import skip_counts
 from shipgauge.operators.merges import Policy
@@ -51,8 +51,8 @@ def ingest_pages(
     """Collect each table from a stream of raw pages, setting bad pages and nodes aside singly.
 
     The pages of a poll may fall into different batches, so no poll is rejected as a whole. Each
-    batch is reported under ``stream_<table>``. If ``team_responses`` is given, it is read anew for
-    every batch to register the deploying repositories.
+    batch is reported under ``stream_<table>`` once it is stored. If ``team_responses`` is given, it is
+    read anew for every batch to register the deploying repositories.
     """
     spark = warehouse.spark
 
@@ -60,22 +60,24 @@ def ingest_pages(
         run_at = utc_now()
         with scratch_space(spark) as scratch:
             batch = batch.saved(scratch)
-            pending = for_each(spark, pages, partial(_stage_and_report, warehouse, batch, scratch))
+            pending = for_each(spark, pages, partial(_stage_and_draft, warehouse, batch, scratch))
             if team_responses and DEPLOYMENTS in pages:
                 deployments = storable_records(batch.rows(DEPLOYMENTS))
                 register_repositories(warehouse, deployments, team_responses(), run_at)
             commit(warehouse, pending, run_at, scratch)
+        for table in pages:
+            release_report(warehouse, f"stream_{table.name}", batch.number)
 
     assessed = {table: assess_pages(stream, table, settings) for table, stream in pages.items()}
     return start(warehouse, "pages", assessed, process, every)
 
 
-def _stage_and_report(
+def _stage_and_draft(
     warehouse: Warehouse, batch: Batch, scratch: Scratch, table: TableSpec
 ) -> Changes:
-    """Stage a table's share of the batch, and report the rows to store and the nodes skipped."""
+    """Stage a table's share of the batch, and note the rows to store and the nodes skipped."""
     assessed = batch.rows(table)
     changes = stage_pages(warehouse, table, assessed, _POLICIES[table], scratch)
     written = known_entries(warehouse.spark, "written", {table.name: changes.written})
-    write_report(warehouse, f"stream_{table.name}", batch.number, written, skip_counts(assessed))
+    draft_report(warehouse, f"stream_{table.name}", batch.number, written, skip_counts(assessed))
     return changes

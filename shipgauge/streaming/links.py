@@ -6,17 +6,14 @@ under both.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import date
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shipgauge.functions.times import day_of, days_around, minutes_between, span, to_instant
+from shipgauge.functions.times import days_around
 from shipgauge.jobs.parallel import in_parallel
-from shipgauge.operators.incident_links import WINDOW_HOURS, incident_pairs
+from shipgauge.operators.incident_links import incident_pairs
 from shipgauge.schemas import DEPLOYMENTS, INCIDENT_LINKS, INCIDENTS, TableSpec
 from shipgauge.sources.files import Scratch, scratch_space
 from shipgauge.sources.warehouse import Table, Warehouse
@@ -80,60 +77,3 @@ def link_incidents(
         INCIDENTS: incidents.select(_SEEN_INCIDENTS.columns),
     }
     return start(warehouse, "links", streams, process, every)
-
-
-def _with_fewer_repeats(stream: DataFrame) -> DataFrame:
-    """Drop repeats within each Arrow batch, since a stream's ``dropDuplicates`` shuffles all."""
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            grouped = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from grouped.aggregate([]).to_batches()
-
-    return stream.mapInArrow(distinct, stream.schema)
-
-
-def _first_sightings(stream: DataFrame, state: TableSpec, side: str, delay_hours: int) -> DataFrame:
-    # One record that is dated far into the future would push the watermark past all the others.
-    plausible = stream.where(F.col("created_at") <= F.col("collected_at") + span(hours=delay_hours))
-    return (
-        _with_fewer_repeats(plausible.select(state.columns))
-        .withColumn(f"{side}_instant", to_instant("created_at"))
-        .withWatermark(f"{side}_instant", f"{delay_hours} hours")
-        .dropDuplicates()
-        .withColumnRenamed("created_at", f"{side}_time")
-    )
-
-
-def live_incident_links(
-    deployments: DataFrame, incidents: DataFrame, delay_hours: int, pieces: int = 8
-) -> DataFrame:
-    """A stream of linked pairs for alerting, with no table in between.
-
-    This is a stream-stream join whose state a watermark bounds. A record that is first seen more
-    than ``delay_hours`` behind the newest one may be missed, and one that is dated as far ahead of
-    its own poll is ignored. :func:`link_incidents` misses nothing.
-
-    The deployments of a repository and date are dealt into ``pieces``, so that today's work of a
-    monorepo is shared by several tasks. An incident goes to every piece of its two possible dates.
-    """
-    deployed = _first_sightings(deployments, _SEEN_DEPLOYMENTS, "deployment", delay_hours).select(
-        "*",
-        day_of("deployment_time").alias("date"),
-        F.pmod(F.hash("deployment_id"), F.lit(pieces)).alias("piece"),
-    )
-    opened_on = day_of("incident_time")
-    opened = _first_sightings(incidents, _SEEN_INCIDENTS, "incident", delay_hours).select(
-        "*",
-        F.explode(F.array(opened_on, F.date_sub(opened_on, 1))).alias("date"),
-        F.explode(F.lit(list(range(pieces)))).alias("piece"),
-    )
-    same_piece = [deployed[name] == opened[name] for name in ("repository", "date", "piece")]
-    start_time = F.col("deployment_instant")
-    in_window = F.col("incident_instant").between(start_time, start_time + span(hours=WINDOW_HOURS))
-    return (
-        deployed.join(opened, [*same_piece, in_window])
-        .drop(opened["repository"])
-        .withColumn("minutes_after_deployment", minutes_between("deployment_time", "incident_time"))
-        .select(INCIDENT_LINKS.columns)
-    )

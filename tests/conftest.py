@@ -43,6 +43,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
+        "spark.ui.liveUpdate.period": "0",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
@@ -80,7 +81,9 @@ def warehouse(spark: SparkSession, tmp_path: Path) -> Warehouse:
 
 
 def _samples(config: pytest.Config, scale: str) -> str:
-    return str(config.invocation_params.dir / os.environ["TEST_DATA_DIR"] / scale)
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return str(config.invocation_params.dir / folder / scale)
 
 
 @pytest.fixture(scope="session")

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameWriter, SparkSession
+
+from shipgauge.sources import files
 
 
 class Stopped(Exception):
@@ -15,18 +17,33 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stopped_at(table: str, after_writing: bool = False) -> Iterator[None]:
-    """Expect the block to fail just before, or just after, its first write to a named table."""
-    write = DataFrameWriter.parquet
+def stopped_at(table: str, after_writing: bool = False, is_lost: bool = True) -> Iterator[None]:
+    """Expect the block to fail just before, or just after, its first write to a named table.
+
+    Moving a file into the table is a write too. A job that ``is_lost`` cannot undo anything either.
+    """
+    write, move, stops = DataFrameWriter.parquet, files.move, []
+    names = (f"/{table}", f"/{table}.parquet")
 
-    def interrupted(writer: DataFrameWriter, path: str) -> None:
-        is_target = path.endswith((f"/{table}", f"/{table}.parquet"))
+    def interrupt(action: Callable[[], None], is_target: bool) -> None:
         if after_writing or not is_target:
-            write(writer, path)
+            action()
         if is_target:
-            raise Stopped(f"simulated stop at {table}")
+            stops.append(Stopped(f"simulated stop at {table}"))
+            raise stops[-1]
+
+    def interrupted_write(writer: DataFrameWriter, path: str) -> None:
+        interrupt(lambda: write(writer, path), path.endswith(names))
+
+    def interrupted_move(spark: SparkSession, source: str, target: str) -> None:
+        leaves, enters = (any(f"{name}/" in f"{p}/" for name in names) for p in (source, target))
+        if stops and is_lost and (leaves or enters):
+            raise stops[0]
+        is_target = enters and "/_superseded/" not in target and not stops
+        interrupt(lambda: move(spark, source, target), is_target)
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(DataFrameWriter, "parquet", interrupted)
+        patch.setattr(DataFrameWriter, "parquet", interrupted_write)
+        patch.setattr(files, "move", interrupted_move)
         with pytest.raises((Stopped, StreamingQueryException), match="simulated stop"):
             yield

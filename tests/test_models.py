@@ -34,7 +34,8 @@ def test_risk_ranks_later_releases_and_reports_how_well(spark, request, tmp_path
     area = (np.sign(troubled[:, None] - clean).mean() + 1) / 2
     assert area >= least
     reported = spark.read.parquet(str(tmp_path / "v1/quality")).first()
-    assert (reported.releases, reported.roc_auc) == (len(scores), pytest.approx(area, abs=1e-3))
+    assert reported.releases == len(scores)
+    assert reported.approx_roc_auc == pytest.approx(area, abs=1e-3)
 
 
 @pytest.mark.parametrize(("data", "least"), [("sample_data", 0.4), ("large_sample_data", 0.7)])

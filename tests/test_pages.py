@@ -36,6 +36,11 @@ PAGES = {
     "inside a list": (200, f"[{GOOD}]", UNREADABLE),
     "single quotes": (200, GOOD.replace('"', "'"), UNREADABLE),
     "text for a number": (200, GOOD.replace('"number": 1', '"number": "one"'), UNREADABLE),
+    "number for a text": (200, body(PULL_REQUESTS, [pull_request(title=123)]), UNREADABLE),
+    "object for a text": (200, body(PULL_REQUESTS, [pull_request(author={"x": 1})]), UNREADABLE),
+    "list for a text": (200, body(PULL_REQUESTS, [pull_request(base_branch=["p"])]), UNREADABLE),
+    "escaped name": (200, GOOD.replace('"title": "Add retries"', '"\\u0074itle": 1'), UNREADABLE),
+    "known name elsewhere": (200, body(PULL_REQUESTS, [pull_request()], cost={"name": 1}), None),
     "no repository list": (200, '{"data": {"organization": null}}', UNREADABLE),
     "html": (200, "<html>Bad gateway</html>", UNREADABLE),
     "empty": (200, "", UNREADABLE),

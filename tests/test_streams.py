@@ -22,8 +22,6 @@ from shipgauge.schemas import (
 )
 from shipgauge.sources.tables import read_stream
 from shipgauge.streaming.ingestion import ingest_pages
-from shipgauge.streaming.links import live_incident_links
-from shipgauge.streaming.runner import triggered
 from tests.awkward import awkward_tables
 from tests.comparing import assert_matches_sql, data_files, stated_in_sql, values
 from tests.faults import stopped_at
@@ -144,33 +142,17 @@ def test_a_running_stream_stores_and_reports_each_batch(spark, warehouse, tmp_pa
     ]
 
 
-def test_alerts_pair_across_batches_and_ignore_repeats(spark, tmp_path):
-    data_dir = write_folder(tmp_path / "data", {INCIDENT_FEED: observed(incident())})
-    for arriving, expected in [([], []), (["D1", "D1"], ["D1"]), (["D1", "D2"], ["D1", "D2"])]:
-        land(data_dir, DEPLOYMENT_FEED, observed(*map(deployment, arriving)))
-        alerts = streams.stream_incident_alerts(spark, data_dir, str(tmp_path / "output"))
-        assert values(alerts, "deployment_id") == expected
-    assert values(spark.read.parquet(str(tmp_path / "output/alerts"))) == values(alerts)
+@pytest.mark.parametrize("stop_at", ["deployments", "stream_deployments"])
+def test_a_batch_is_reported_once_and_only_when_it_is_stored(spark, warehouse, tmp_path, stop_at):
+    data_dir = write_folder(tmp_path / "data", {DEPLOYMENT_PAGES: [page(1, DEPLOYMENTS, deployment())]})
+    with stopped_at(stop_at):
+        streams.stream_deployment_pages(spark, data_dir, warehouse.root)
+    assert not data_files(warehouse.path("reports"))
+    assert streams.stream_deployment_pages(spark, data_dir, warehouse.root).count() == 1
+    assert values(read_reports(warehouse, "stream_deployments"), "name", "count") == [("deployments", 1)]
 
 
-def test_the_watermark_frees_the_state_of_the_alert_join(spark, tmp_path):
-    times = [{"created_at": time, "collected_at": time} for time in (at("01-10"), at("03-10"))]
-    tables = {
-        DEPLOYMENT_FEED: observed(*(deployment(**when) for when in times)),
-        INCIDENT_FEED: observed(*(incident(**when) for when in times)),
-    }
-    data_dir = write_folder(tmp_path / "data", tables)
-    feeds = (read_stream(spark, data_dir, spec) for spec in tables)
-    writer = triggered(live_incident_links(*feeds, 24, pieces=1).writeStream, every=None)
-    query = writer.format("noop").start(checkpointLocation=str(tmp_path / "checkpoint"))
-    query.awaitTermination()
-    held = [sum(part.numRowsTotal for part in p.stateOperators) for p in query.recentProgress]
-    assert held == [10, 5]
-
-
-@pytest.mark.parametrize(
-    "name", ["stream_change_failure_rate", "stream_incident_links", "stream_incident_alerts"]
-)
+@pytest.mark.parametrize("name", ["stream_change_failure_rate", "stream_incident_links"])
 def test_placeholder_dates_neither_stop_nor_blind_a_stream(spark, tmp_path, name):
     data_dir = write_folder(tmp_path / "data", {})
     for times in ([datetime.min, datetime.max], [NOON]):

@@ -1,6 +1,7 @@
 """What a merge reads and writes, and what the library refuses to touch."""
 
 from datetime import date
+from hashlib import sha1
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,14 +13,23 @@ from shipgauge.jobs import derived, upkeep
 from shipgauge.jobs.feeds import store_feeds
 from shipgauge.jobs.storing import import_history, maintain
 from shipgauge.operators.merges import Policy
-from shipgauge.schemas import DAILY_METRICS, DEPLOYMENTS, FEED_OF, INCIDENTS, PULL_REQUESTS
+from shipgauge.schemas import (
+    DAILY_METRICS,
+    DEPLOYMENTS,
+    FEED_OF,
+    INCIDENTS,
+    LEAD_TIMES,
+    PULL_REQUESTS,
+    SchemaError,
+)
 from shipgauge.sources.files import exists, scratch_space, shared_folder
 from shipgauge.sources.outputs import OutputFolder
-from shipgauge.sources.tables import SchemaError
+from shipgauge.sources.swaps import UnfinishedWrite
+from shipgauge.sources.tables import read_stream, read_table
 from shipgauge.sources.warehouse import Layout, Warehouse
 from tests.comparing import data_files, values
 from tests.faults import stopped_at
-from tests.records import NOON, at, deployment, frame, incident, observed, pull_request
+from tests.records import NOON, at, deployment, frame, incident, observed, pull_request, write_folder
 
 JANUARY, FEBRUARY, MARCH = at("01-10"), at("02-10"), at("03-10")
 
@@ -77,15 +87,33 @@ def test_a_failed_merge_leaves_the_table_as_it_was(spark, warehouse):
     assert data_files(warehouse.table(INCIDENTS).path) == before
 
 
-def test_a_swap_that_lost_a_partition_is_completed_by_the_next_writer(warehouse):
-    store(warehouse, INCIDENTS, incident(1), incident(2))
-    old_files = data_files(warehouse.table(INCIDENTS).path)
-    with stopped_at("incidents"):
-        store(warehouse, INCIDENTS, incident(2, title="New", collected_at=MARCH))
-    # The worst moment to stop: the old partition is gone and the new one is not in place.
-    for name in old_files:
-        Path(name).unlink()
-    assert values(warehouse.table(INCIDENTS).read(), "title") == ["Checkout is down", "New"]
+def test_a_partition_that_only_gains_rows_keeps_its_files(warehouse):
+    store(warehouse, INCIDENTS, incident(1, created_at=JANUARY), incident(2, created_at=MARCH))
+    march = Path(warehouse.table(INCIDENTS).path, "period_month=2024-03-01")
+    before = data_files(march)
+    moved_by_months = incident(1, created_at=MARCH, title="New", collected_at=MARCH)
+    store(warehouse, INCIDENTS, moved_by_months, incident(3, created_at=MARCH))
+    assert before < data_files(march)
+    assert values(warehouse.read(INCIDENTS), "issue_number", "created_at", "title") == [
+        (1, JANUARY, "New"),
+        (2, MARCH, "Checkout is down"),
+        (3, MARCH, "Checkout is down"),
+    ]
+
+
+@pytest.mark.parametrize("is_lost", [False, True])
+@pytest.mark.parametrize("after_writing", [False, True])
+def test_a_reader_sees_the_old_table_or_an_error(warehouse, after_writing, is_lost):
+    store(warehouse, INCIDENTS, incident(1, created_at=JANUARY), incident(2, created_at=FEBRUARY))
+    before = values(warehouse.read(INCIDENTS))
+    changes = (incident(n, title="New", created_at=MARCH, collected_at=MARCH) for n in (1, 2, 3))
+    with stopped_at("incidents", after_writing, is_lost):
+        store(warehouse, INCIDENTS, *changes)
+    if is_lost:
+        with pytest.raises(UnfinishedWrite):
+            read_table(warehouse.spark, warehouse.root, INCIDENTS)
+        warehouse.table(INCIDENTS)
+    assert values(read_table(warehouse.spark, warehouse.root, INCIDENTS)) == before
 
 
 def test_files_of_a_killed_write_are_not_adopted(warehouse):
@@ -99,6 +127,30 @@ def test_files_of_a_killed_write_are_not_adopted(warehouse):
     assert values(warehouse.read(INCIDENTS), "issue_number") == [1, 2]
 
 
+def shuffled_bytes(spark):
+    """What all tasks of the session have written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
+def test_a_small_batch_shuffles_none_of_a_long_history(spark, tmp_path, warehouse, configure):
+    commits = [sha1(b"%d" % number).hexdigest() for number in range(40_000)]
+    history = {
+        DEPLOYMENTS: [deployment(commit, commit_sha=commit) for commit in commits],
+        PULL_REQUESTS: [pull_request(n, merge_commit_sha=commit) for n, commit in enumerate(commits)],
+    }
+    configure("spark.sql.autoBroadcastJoinThreshold", 50_000)
+    marks = [shuffled_bytes(spark)]
+    import_history(warehouse, write_folder(tmp_path / "history", history), history)
+    maintain(warehouse, derived.LEAD_TIMES, NOON)
+    marks.append(shuffled_bytes(spark))
+    store(warehouse, DEPLOYMENTS, deployment("new", commit_sha=commits[0]), policy=Policy.EARLIEST)
+    store(warehouse, PULL_REQUESTS, pull_request(-1, merge_commit_sha=commits[1]))
+    assert warehouse.read(LEAD_TIMES).count() == len(commits) + 2
+    assert shuffled_bytes(spark) - marks[1] < (marks[1] - marks[0]) / 100
+
+
 def test_the_rollup_follows_a_deployment_to_another_day(warehouse):
     maintain(warehouse, derived.DAILY_METRICS, NOON)
     first, second = deployment(status="pending", created_at=JANUARY), deployment(created_at=MARCH)
@@ -143,8 +195,12 @@ def test_a_warehouse_remembers_its_layout(spark, tmp_path):
         Warehouse(spark, tmp_path, Layout("month"))
 
 
-def test_a_large_history_is_partitioned_by_day():
-    assert [Layout.for_history(size).grain for size in (0, 10**14)] == ["month", "day"]
+@pytest.mark.parametrize("read", [read_table, read_stream])
+def test_a_missing_column_fails_every_reader(spark, tmp_path, read):
+    rows = frame(spark, DEPLOYMENTS, [deployment()]).drop("status")
+    rows.write.parquet(str(tmp_path / "a folder/deployments.parquet"))
+    with pytest.raises(SchemaError, match="lacks these columns: status"):
+        read(spark, str(tmp_path / "a folder"), DEPLOYMENTS)
 
 
 @pytest.mark.parametrize("kind", [Warehouse, OutputFolder])
