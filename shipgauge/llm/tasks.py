@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import math
+import re
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -112,12 +113,15 @@ def with_computed(
     added = StructType.fromDDL(columns)
     replaced = {name.lower() for name in added.names}
     kept = [place for place, name in enumerate(rows.columns) if name.lower() not in replaced]
-    schema = StructType([*(rows.schema[place] for place in kept), *added]).toNullable()
+    # On its way to Python, a name with a dot would be taken for a path.
+    plain = rows.toDF(*(re.sub("[.`]", f"_{place}_", name) for place, name in enumerate(rows.columns)))
+    schema = StructType([*(plain.schema[place] for place in kept), *added])
 
     def extend(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([*batch.select(kept).columns, *compute(batch)], names=schema.names)
 
-    return map_texts(rows, extend, schema, text)
+    extended = map_texts(plain, extend, schema, text)
+    return extended.toDF(*(rows.columns[place] for place in kept), *added.names)
 
 
 def map_shards(
