@@ -145,8 +145,8 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 def scratch_space(
     spark: SparkSession, parent: str | None = None, keep_on_failure: bool = False
 ) -> Iterator[Scratch]:
-    """A new scratch folder that is removed when the block ends."""
-    path = new_folder(spark, "scratch", parent)
+    """A new scratch folder that is removed when the block ends. Readers of ``parent`` ignore it."""
+    path = f"{parent}/_scratch_{uuid.uuid4().hex}" if parent else new_folder(spark, "scratch")
     system, location = _locate(spark, path)
     keep = keep_on_failure
     try:

@@ -57,8 +57,7 @@ class OutputFolder:
         If the block fails, the last ones stay as they are.
         """
         swaps.undo(self.spark, self.root)
-        staging = self.path("_staging")
-        with files.scratch_space(self.spark, staging, keep_on_failure=True) as prepared:
+        with files.scratch_space(self.spark, self.root, keep_on_failure=True) as prepared:
             yield prepared.path
             swaps.swap(self.spark, self.root, names, prepared.path, self.superseded_path())
 
