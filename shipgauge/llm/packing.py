@@ -182,7 +182,7 @@ def pack(
             "cost": attention_cost(length, crossover),
             "ids": lists_of(np.concatenate(pieces), offsets_of(length)),
         }
-        yield pa.record_batch(columns)
+        yield from pa.table(columns).to_batches()
 
     chunks = _chunks(documents, definition, end_id, capacity, id_type)
     return chunks.repartition(pools).mapInArrow(pack_pool, _PIECES)
