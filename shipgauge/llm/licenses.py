@@ -38,8 +38,7 @@ _WORD = re.compile(r"[^\W\d_]+|\d+(?:\.\d+)*")
 _SPELLINGS = {"licence": "license", "licenced": "licensed", "v": "version"}
 
 _MARGIN_CHARS = 200
-# A whole notice saves about half as much in a block as alone, where no entropy coding pays off.
-_LEAST_REDUCTION = 0.15
+_LEAST_REDUCTION = 0.3
 _NOTICES = (
     "licenses array<struct<license: string, start: int, end: int, reduction: double, "
     "similarity: double, missing: array<string>, added: array<string>>>"
@@ -63,7 +62,8 @@ def _plain(word: str) -> str:
 
 def _compressor(dictionary: bytes | None = None) -> zstandard.ZstdCompressor:
     raw = dictionary and zstandard.ZstdCompressionDict(dictionary, zstandard.DICT_TYPE_RAWCONTENT)
-    return zstandard.ZstdCompressor(level=6, dict_data=raw, write_dict_id=False)
+    # A negative level leaves literals uncoded, so a saving is all matches and no noise of entropy.
+    return zstandard.ZstdCompressor(level=-1, dict_data=raw, write_dict_id=False)
 
 
 class _Template:
@@ -202,7 +202,8 @@ def scan(
 
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
         scanner, texts = kept_by_worker(Scanner, *settings), batch["text"]
-        cued = pc.if_else(pc.match_substring_regex(texts, cues, ignore_case=True), texts, None)
-        return [pa.array([scanner.scan(text) if text else [] for text in cued.to_pylist()], notices)]
+        cued = pc.match_substring_regex(texts, cues, ignore_case=True).to_pylist()
+        found = [scanner.scan(text.as_py()) if has_cue else [] for text, has_cue in zip(texts, cued)]
+        return [pa.array(found, notices)]
 
     return tasks.with_computed(documents, compute, _NOTICES)
