@@ -3,7 +3,7 @@
 A sequence of tokens is the BPE encoding of its bytes exactly if each adjacent pair is the encoding
 of its own bytes. So instead of replaying merges, the encoder takes the longest token at each place
 and backtracks when a pair does not fit. Only one fitting sequence reaches any place, hence no place
-is entered twice. An Aho-Corasick automaton, over bytes read as Latin-1, lists the tokens at each.
+is entered twice. An Aho-Corasick automaton, over bytes read as Latin-1, finds the longest tokens.
 """
 
 from __future__ import annotations
@@ -48,16 +48,23 @@ class Encoder:
         for token in self._ranks:
             self._automaton.add_word(token, token)
         self._automaton.make_automaton()
+        self._shorter = {token: self._longest_prefix(token[:-1]) for token in self._ranks}
         self._split = regex.compile(pattern).findall
         self._fits = functools.lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
         self._memo = TokenMemo(lambda pieces: map(self._encode_piece, pieces))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         pieces = (self._split(text or "") for text in texts.to_pylist())
-        return lists_of(*self._memo.ids_of(pa.array(pieces, pa.list_(pa.string()), size=len(texts))))
+        lists = pa.array(pieces, pa.list_(pa.string()), size=len(texts))
+        return lists_of(*self._memo.ids_of(lists))
+
+    def _longest_prefix(self, data: str) -> str:
+        while data and data not in self._ranks:
+            data = data[:-1]
+        return data
 
     def _stay_apart(self, left: str, right: str) -> bool:
-        """Whether merging the bytes of two tokens by rank ends in those two. ``left`` may be empty."""
+        """Whether merging the bytes of two tokens ends in those two. ``left`` may be empty."""
         parts = list(left + right)
         while len(parts) > 1:
             ranks = [self._ranks.get(first + second, _NO_RANK) for first, second in pairwise(parts)]
@@ -74,16 +81,18 @@ class Encoder:
         return array("i", map(self._ranks.__getitem__, tokens)).tobytes()
 
     def _backtrack(self, data: str) -> list[str]:
-        untried: list[list[str]] = [[] for _ in data]
+        longest_untried = [""] * len(data)
         for last, token in self._automaton.iter(data):
-            untried[last + 1 - len(token)].append(token)
-        fits, tokens, place, end = self._fits, [""], 0, len(data)
+            longest_untried[last + 1 - len(token)] = token
+        fits, shorter, tokens, place, end = self._fits, self._shorter, [""], 0, len(data)
         while place < end:
-            if not untried[place]:
+            if not (token := longest_untried[place]):
                 place -= len(tokens.pop())
-            elif fits(tokens[-1], longest := untried[place].pop()):
-                tokens.append(longest)
-                place += len(longest)
+                continue
+            longest_untried[place] = shorter[token]
+            if fits(tokens[-1], token):
+                tokens.append(token)
+                place += len(token)
         return tokens[1:]
 
 
@@ -110,7 +119,8 @@ def encode(documents: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN)
     """``documents`` with the token ``ids`` of their ``text``. Nothing is shuffled.
 
     Each match of ``pattern`` is encoded separately, and there are no special tokens. Every row is
-    encoded by itself, repeated or not; a null or empty text has no ids. A column ``ids`` is replaced.
+    encoded by itself, repeated or not; a null or empty text has no ids. A column ``ids`` is
+    replaced.
     """
     rank_file = _shared(documents, ranks_path)
 

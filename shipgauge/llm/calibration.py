@@ -16,8 +16,8 @@ def fit_logistic(
 ) -> tuple[float, float]:
     """The slope, never negative, and the intercept of the likeliest logistic curve.
 
-    As in Platt, "Probabilistic Outputs for Support Vector Machines" (1999), the outcomes are moved a
-    little off 0 and 1, which keeps the slope finite when the margins separate them.
+    As in Platt, "Probabilistic Outputs for Support Vector Machines" (1999), the outcomes are moved
+    a little off 0 and 1, which keeps the slope finite when the margins separate them.
     """
     positives, negatives = weights[outcomes == 1].sum(), weights[outcomes == 0].sum()
     targets = np.where(outcomes == 1, (positives + 1) / (positives + 2), 1 / (negatives + 2))

@@ -1,8 +1,8 @@
 """An exact Jaccard join of sets in memory, through an R-tree over their count vectors.
 
-Hashing a set's members into groups and counting each group gives a point. Two sets share at most the
-sum of their coordinates' minima, and the upper corner of a box bounds that sum for all points in it.
-See Zhang et al., "A Transformation-Based Framework for KNN Set Similarity Search" (2020).
+Hashing a set's members into groups and counting each group gives a point. Two sets share at most
+the sum of their coordinates' minima, and the upper corner of a box bounds that sum for all points
+in it. See Zhang et al., "A Transformation-Based Framework for KNN Set Similarity Search" (2020).
 """
 
 from __future__ import annotations

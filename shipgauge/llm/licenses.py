@@ -2,8 +2,8 @@
 
 A block of text that holds a notice compresses much better with that notice as a raw Zstandard
 dictionary than without. The blocks around legal words are compressed with every template, the
-templates are ranked by the bytes that they save, and the leaders are compared word by word. That last
-step tells apart what compresses alike, such as two versions of a license.
+templates are ranked by the bytes that they save, and the leaders are compared word by word. That
+last step tells apart what compresses alike, such as two versions of a license.
 """
 
 from __future__ import annotations
@@ -31,11 +31,16 @@ CUES = (
 
 # Words that make a notice a different one, or its opposite, when they come or go.
 _DECISIVE = frozenset(
-    "not never lesser affero library nc nd sa noncommercial noderivatives noderivs sharealike".split()
+    "not never lesser affero library nc nd sa noncommercial noderivatives sharealike".split()
 )
 _DENIAL = re.compile(r"(?:\bnot|\bnever|n't|\bno longer)\s+(?:\w+\s+){0,2}$", re.IGNORECASE)
 _WORD = re.compile(r"[^\W\d_]+|\d+(?:\.\d+)*")
-_SPELLINGS = {"licence": "license", "licenced": "licensed", "v": "version"}
+_SPELLINGS = {
+    "licence": "license",
+    "licenced": "licensed",
+    "noderivs": "noderivatives",
+    "v": "version",
+}
 
 _MARGIN_CHARS = 200
 _LEAST_REDUCTION = 0.3
@@ -118,7 +123,7 @@ class Scanner:
         return [n for n in kept if not _DENIAL.search(text[max(n.start - 40, 0) : n.start])]
 
     def _blocks(self, text: str) -> Iterator[tuple[int, int]]:
-        """The stretches around cues. A long one comes in parts that overlap by more than a notice."""
+        """The stretches around cues. Long ones come in parts that overlap by more than a notice."""
         stretches: list[list[int]] = []
         for cue in self._cues.finditer(text):
             if not stretches or cue.start() - _MARGIN_CHARS > stretches[-1][1]:
@@ -149,7 +154,7 @@ class Scanner:
         return found
 
     def _ranked(self, words: list[str]) -> list[tuple[float, _Template]]:
-        """Templates by the bytes that they save on a block, as a share of those saved on themselves."""
+        """Templates by the bytes that they save, each with that as a share of a whole match's."""
         block = f" {' '.join(words)} ".encode()
         alone = len(self._compress(block))
         savings = [(alone - len(each.compress(block)), each) for each in self._templates]
@@ -192,7 +197,8 @@ def scan(
     version, or after a denial such as "not", is none. Blocks are chosen by the pattern ``cues``.
 
     Every row is scanned by itself, repeated or not. A null or empty text has no notices. Of equally
-    good templates the one that saves more wins, then the earlier. A column ``licenses`` is replaced.
+    good templates the one that saves more wins, then the earlier. A column ``licenses`` is
+    replaced.
     """
     settings = tuple(map(tuple, templates)), cues, min_similarity
     Scanner(*settings)
@@ -203,7 +209,7 @@ def scan(
     def compute(batch: pa.RecordBatch) -> list[pa.Array]:
         scanner, texts = kept_by_worker(Scanner, *settings), batch["text"]
         cued = pc.match_substring_regex(texts, cues, ignore_case=True).to_pylist()
-        found = [scanner.scan(text.as_py()) if has_cue else [] for text, has_cue in zip(texts, cued)]
+        found = [scanner.scan(text.as_py()) if cue else [] for text, cue in zip(texts, cued)]
         return [pa.array(found, notices)]
 
     return tasks.with_computed(documents, compute, _NOTICES)

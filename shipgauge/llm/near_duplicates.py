@@ -5,8 +5,8 @@ corpus would not fit a task, so the documents are first parted into *cells* that
 
 1. Similar sets share one of their rarest few members. Shingles are counted over the corpus, and
    documents that meet in such a *prefix* fall into one cell. Most documents meet none.
-2. Small cells share a *tile*, which is one task's work. A crowded cell is dealt over many tiles, and a
-   few *hubs* of it go to all of them, which unites a mass of copies in linear time.
+2. Small cells share a *tile*, which is one task's work. A crowded cell is dealt over many tiles,
+   and a few *hubs* of it go to all of them, which unites a mass of copies in linear time.
 3. Whatever is still outside the largest group of a crowded cell then meets all of that cell.
 
 Shingles are compared by 64-bit hashes. Beyond that nothing is estimated, capped or left out.
@@ -297,8 +297,8 @@ def near_duplicate_groups(
     """Per row: ``doc_id``, ``n_shingles`` and ``component_id``, the least id that links lead to.
 
     Words lie between ASCII white space, with A-Z in lower case. A document's set is its distinct
-    shingles of ``width`` words, or all its words as one if it has fewer. Two documents are linked if
-    they share at least ``percent`` of their union. ``tile_bytes`` bounds the text in one task.
+    shingles of ``width`` words, or all its words as one if it has fewer. Two documents are linked
+    if they share at least ``percent`` of their union. ``tile_bytes`` bounds the text in one task.
 
     A text that is null or has no words is linked with nothing. Rows with the same id are one
     document, which has the links of each of its texts. A row without an id has no ``component_id``.

@@ -1,13 +1,13 @@
 """Approximate nearest neighbours by counting collisions in query-centred windows.
 
-Each random projection orders a shard's vectors on a line. A vector *collides* with a query on a line if
-it falls in a window around the query's own projection. Widening the windows stands in for hashing anew
-at a greater radius. A vector that collides on enough lines is measured exactly, and a search ends once
-its k-th best distance is within the radius. See Huang et al., "Query-Aware Locality-Sensitive Hashing
-for Approximate Nearest Neighbor Search" (2015).
-
-Vectors are dealt by id into shards and queries into blocks, both of bounded size, and each block meets
-each shard in a task of its own. Copies of one vector therefore crowd nothing.
+Each random projection orders a shard's vectors on a line. A vector *collides* with a query on a
+line if it falls in a window around the query's own projection. Widening the windows stands in for
+hashing anew at a greater radius. A vector that collides on enough lines is measured exactly, and a
+search ends once its k-th best distance is within the radius. See Huang et al., "Query-Aware
+Locality-Sensitive Hashing for Approximate Nearest Neighbor Search" (2015).
+
+Vectors are dealt by id into shards and queries into blocks, both of bounded size, and each block
+meets each shard in a task of its own. Copies of one vector therefore crowd nothing.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.fl
 
 @dataclass(frozen=True)
 class Hashing:
-    """``recall`` is the chance that a vector right at the radius is measured; nearer ones fare better."""
+    """``recall`` is the chance that a vector at the radius is measured; nearer ones do better."""
 
     lines: int = 128
     recall: float = 0.97
@@ -81,7 +81,7 @@ class CollisionIndex:
     def search(
         self, query_ids: np.ndarray, queries: np.ndarray, k: int
     ) -> list[tuple[np.ndarray, np.ndarray]]:
-        """The ids and distances of the ``k`` nearest vectors found for each query, but for its own id."""
+        """The ids and distances of the ``k`` nearest other vectors found for each query."""
         centres = queries @ self._directions.T
         radii = self._first_radii(centres, k)
         windows = np.stack([self._places(centres)] * 2, axis=2)
@@ -137,12 +137,12 @@ def nearest(
     hashing: Hashing = Hashing(),
     shard_rows: int = 16_384,
 ) -> DataFrame:
-    """The ``k`` nearest ``vectors`` found for each query: ``query_id``, ``rank``, ``vec_id``, ``score``.
+    """Each query's ``k`` nearest ``vectors`` found: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
-    Both inputs have ``vec_id`` and ``embedding``. The score is the exact Euclidean distance in double
-    precision; ties go to the smaller id, and a query never finds its own. Vectors that are null, zero,
-    without an id, or hold a null or non-finite value take no part. Of several under one id the least
-    counts. Only vectors of one length are compared. Other columns are ignored.
+    Both inputs have ``vec_id`` and ``embedding``. The score is the exact Euclidean distance in
+    double precision; ties go to the smaller id, and a query never finds its own. Vectors that are
+    null, zero, without an id, or hold a null or non-finite value take no part. Of several under one
+    id the least counts. Only vectors of one length are compared. Other columns are ignored.
     """
     count, dimensions = vectors.agg(F.count("*"), F.max(F.array_size("embedding"))).first()
     shard_rows = max(min(shard_rows, _SHARD_VALUES // (dimensions or 1)), 1)

@@ -54,7 +54,7 @@ class _TextTokenizer:
         return [array("i", encoding.ids).tobytes() for encoding in encodings]
 
     def _encode_words(self, words: list[str]) -> Iterator[bytes]:
-        """A text costs the library more than a word does, so words go in together where they can."""
+        """A text costs the library more than a word does, so words go in together if they can."""
         for first in range(0, len(words), _WORDS_PER_CALL):
             some = words[first : first + _WORDS_PER_CALL]
             (ids,) = self._encode([_SEPARATOR.join(some)])
@@ -77,7 +77,7 @@ def attention_cost(tokens: int | np.ndarray, crossover: float) -> float | np.nda
 
 
 def assign(lengths: Sequence[int], capacity: int, crossover: float) -> np.ndarray:
-    """Place items in as few sequences as can hold them: rows of item, skip, length, sequence, offset.
+    """Place items in the fewest sequences possible: rows of item, skip, length, sequence, offset.
 
     The longest waiting item goes to the cheapest sequence with room for it. If none has room, it
     fills the roomiest, and the rest of it, ``skip`` tokens in, waits for its turn.
@@ -146,9 +146,9 @@ def pack(
 ) -> DataFrame:
     """One row per piece of a document, with its ``ids`` and its place in a sequence.
 
-    A document is the ids of its ``text`` followed by ``end_id``; ``doc_tokens`` counts them. A piece
-    holds ``length`` of them from ``start`` on and lies at ``offset`` in ``sequence_id``, without
-    gaps. ``ids_crc32`` is over the ids as little-endian 32-bit integers. A pool takes about
+    A document is the ids of its ``text`` followed by ``end_id``; ``doc_tokens`` counts them. A
+    piece holds ``length`` of them from ``start`` on and lies at ``offset`` in ``sequence_id``,
+    without gaps. ``ids_crc32`` is over the ids as little-endian 32-bit integers. A pool takes about
     ``pool_bytes`` of text and pads less than one sequence in all. Sequence ids are not consecutive.
 
     A null or empty text is the end id alone. Every row is packed, also if its id is null or

@@ -18,8 +18,8 @@ def _names(listed: str) -> frozenset[str]:
 _CONTAINERS = _names("article center div form main section td")
 _BLOCKS = _CONTAINERS | _names(
     "address aside blockquote caption dd details dialog dl dt fieldset figcaption figure footer h1 "
-    "h2 h3 h4 h5 h6 header hgroup hr legend li menu nav ol p pre summary table tbody tfoot th thead "
-    "tr ul"
+    "h2 h3 h4 h5 h6 header hgroup hr legend li menu nav ol p pre summary table tbody tfoot th "
+    "thead tr ul"
 )
 _VOID = _names("area base br col embed hr img input link meta param source track wbr")
 _RAW_TEXT = _names("iframe noembed noframes noscript script style textarea title")
@@ -42,12 +42,14 @@ _FURNITURE_TAGS = _names(
 _FURNITURE_WORDS = _names(
     "ad ads adsense adslot advert advertisement advertising adverts alert banner breadcrumb "
     "breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies "
-    "copyright dialog disclaimer discussion disqus foot footer gdpr masthead menu menubar modal nav "
-    "navbar navigation newsletter notice notices overlay pager pagination popup promo recommended "
-    "related replies reply respond search share sharing sidebar signup social sponsor sponsored "
-    "subscribe toolbar topbar widget"
+    "copyright dialog disclaimer discussion disqus foot footer gdpr masthead menu menubar modal "
+    "nav navbar navigation newsletter notice notices overlay pager pagination popup promo "
+    "recommended related replies reply respond search share sharing sidebar signup social sponsor "
+    "sponsored subscribe toolbar topbar widget"
 )
-_ARTICLE_WORDS = _names("article articlebody content entry main post story")
+_ARTICLE_WORDS = _names("article entry post story")
+_CONTENT_WORDS = _ARTICLE_WORDS | _names("content main")
+_MENU_TAGS = _names("center div dl ol section table ul")
 
 _MARKUP = re.compile(
     r"""<(?:(/?)([A-Za-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|))*+)(?:>|\Z)"""
@@ -62,6 +64,7 @@ _STATE_CLASS = re.compile("(has|no|with|is|tag|category)[-_]")
 _SERIAL_NUMBER = re.compile(r"(?<=[-_])\d+|\d\d+")
 _LONG_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*")
 
+_MENU_SHARE = 0.7
 _PARENT_SHARE = 0.5
 _ARTICLE_BONUS = 2.5
 _NAME_BONUS = 1.25
@@ -70,7 +73,7 @@ _HEADLINE_BONUS = 2.5
 
 @dataclass(frozen=True)
 class _Tag:
-    """What a start tag says. ``step`` is its name and classes, without what varies between pages."""
+    """What a start tag says. ``step`` is its name and classes, less what varies between pages."""
 
     name: str
     classes: str = ""
@@ -79,6 +82,7 @@ class _Tag:
     is_furniture: bool = False
     is_suspect: bool = False
     is_header: bool = False
+    is_article: bool = False
 
 
 @functools.lru_cache(maxsize=4096)
@@ -92,7 +96,7 @@ def _read_tag(name: str, attributes: str) -> _Tag:
     words = {word.lower() for word in _NAME_WORD.findall(" ".join(labels))}
     is_hidden = "hidden" in values or values.get("aria-hidden") == "true"
     is_hidden = is_hidden or bool(_INVISIBLE.search(values.get("style", "")))
-    name_bonus = _NAME_BONUS if name == "main" or words & _ARTICLE_WORDS else 1.0
+    name_bonus = _NAME_BONUS if name == "main" or words & _CONTENT_WORDS else 1.0
     return _Tag(
         name=name,
         classes=values.get("class", ""),
@@ -101,6 +105,7 @@ def _read_tag(name: str, attributes: str) -> _Tag:
         is_furniture=is_hidden or name in _FURNITURE_TAGS,
         is_suspect=name == "form" or bool(words & _FURNITURE_WORDS),
         is_header=name == "header" or "header" in words,
+        is_article=name in ("article", "main") or bool(words & _ARTICLE_WORDS),
     )
 
 
@@ -112,7 +117,9 @@ class _Element:
     in_link: bool = False
     in_article: bool = False
     chars: int = 0
+    link_chars: int = 0
     holds_lead: bool = False
+    holds_prose: bool = False
     is_dropped: bool = False
     prose: float = 0.0
     has_headline: bool = False
@@ -129,7 +136,7 @@ class _Block:
 
 
 def _tokens(page: str) -> Iterator[tuple[str, bool, str, str]]:
-    """Each stretch of text with the tag after it: whether it is an end tag, its name, its attributes."""
+    """Each stretch of text and the next tag: whether it is an end tag, its name, its attributes."""
     place = 0
     while markup := _MARKUP.search(page, place):
         slash, name, attributes = markup.groups("")
@@ -141,7 +148,7 @@ def _tokens(page: str) -> Iterator[tuple[str, bool, str, str]]:
 
 
 class Outline:
-    """The text of a page by containers. Time and memory are linear in the page, however it nests."""
+    """The text of a page by containers. Time and memory are linear, however deeply it nests."""
 
     def __init__(self, page: str):
         self._open = [_Element(_Tag("body", step="body"))]
@@ -185,13 +192,13 @@ class Outline:
             if ended > (fence if is_block else self._open[-1].block_depth):
                 self._close(ended)
         if name not in _VOID and (is_block or name == "a" or not attributes.endswith("/")):
-            parent, depth = self._open[-1], len(self._open)
+            tag, parent, depth = _read_tag(name, attributes), self._open[-1], len(self._open)
             element = _Element(
-                _read_tag(name, attributes),
+                tag,
                 parent,
                 block_depth=depth if is_block else parent.block_depth,
                 in_link=parent.in_link or (name == "a" and "href" in attributes.lower()),
-                in_article=parent.in_article or name == "article",
+                in_article=parent.in_article or tag.is_article,
                 holds_lead=name in ("h1", "main"),
             )
             self._depths[name].append(depth)
@@ -212,20 +219,25 @@ class Outline:
         root, *elements = self._elements
         for element in reversed(elements):
             element.parent.chars += element.chars
+            element.parent.link_chars += element.chars if element.in_link else element.link_chars
             element.parent.holds_lead |= element.holds_lead
+            is_prose = element.tag.name == "p" and element.chars > 2 * element.link_chars
+            element.parent.holds_prose |= element.holds_prose or (is_prose and not element.in_link)
         for element in elements:
             tag = element.tag
             is_wrapper = element.holds_lead and 2 * element.chars > root.chars
             is_title = element.holds_lead and element.in_article
+            is_menu = tag.name in _MENU_TAGS and element.link_chars > _MENU_SHARE * element.chars
             element.is_dropped = (
                 element.parent.is_dropped
                 or tag.is_furniture
+                or (is_menu and not element.holds_lead and not element.holds_prose)
                 or (tag.is_suspect and not is_wrapper)
                 or (tag.is_header and not is_title and (tag.name == "header" or not is_wrapper))
             )
 
     def _weigh(self) -> None:
-        """Text counts for its container, links against it, and half as much for each one further out."""
+        """Text counts for its container, links against it, and half for each one further out."""
         for block in self._blocks:
             for element, text in block.pieces:
                 if not element.is_dropped:
@@ -260,7 +272,7 @@ class Outline:
         return max(ends, key=lambda element: element.score, default=None)
 
     def text(self, paths: Sequence[Sequence[str]] = ()) -> str:
-        """The blocks under the first of ``paths`` that the page has, or else under its best container.
+        """The blocks under the first of ``paths`` that the page has, else under its best container.
 
         Siblings of that container with the very same classes continue it.
         """

@@ -1,11 +1,11 @@
 """Finding and redacting email addresses, IP addresses, card numbers and phone numbers.
 
-Strict patterns with a validity test give the *base* spans, which always count. Loose generators then
-propose candidates, which may overlap. Boosted trees score each by its format and its surroundings, and
-those that reach the calibrated threshold of their kind are added.
+Strict patterns with a validity test give the *base* spans, which always count. Loose generators
+then propose candidates, which may overlap. Boosted trees score each by its format and its
+surroundings, and those that reach the calibrated threshold of their kind are added.
 
-A corpus passes through SQL expressions only, the trees included: no Python runs on the executors and
-nothing is shuffled.
+A corpus passes through SQL expressions only, the trees included: no Python runs on the executors
+and nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -90,9 +90,9 @@ _GENERATORS = (
     _Finder("email", _MAIL_HINT, rf"(?i)(?<!{_NAME}){_NAME}++{_AT}{_LABEL}(?:{_DOT}{_LABEL})++"),
     _Finder("ip", r"\.\]?[0-9]", rf"{_ALONE}\d{{1,3}}(?:(?:\.|\[\.\])\d{{1,3}}){{3}}(?!\d)"),
     _Finder("ip", ":", r"(?<![\w:])\p{XDigit}{1,4}(?:::?\p{XDigit}{1,4}){1,7}(?![\w:])"),
-    _Finder("card", "[0-9]", r"(?<!\w)(?:\d{13,19}|\d{4}([ .-])\d{4,6}\1\d{4,5}(?:\1\d{4})?)(?!\w)"),
-    _Finder("phone", "[0-9]", rf"{_ALONE}(?:\+\d[ -]?)?(?:\(\d{{3}}\) ?|\d{{3}}\W)\d{{3}}\W\d{{4}}\b"),
-    _Finder("phone", "[0-9]", rf"{_ALONE}(?:\(\d{{2,5}}\) ?|\+)?\d{{2,15}}(?:[ ./-]\d{{2,8}}){{0,4}}\b"),
+    _Finder("card", r"\d", r"(?<!\w)(?:\d{13,19}|\d{4}([ .-])\d{4,6}\1\d{4,5}(?:\1\d{4})?)(?!\w)"),
+    _Finder("phone", r"\d", _ALONE + r"(?:\+\d[ -]?)?(?:\(\d{3}\) ?|\d{3}\W)\d{3}\W\d{4}\b"),
+    _Finder("phone", r"\d", _ALONE + r"(?:\(\d{2,5}\) ?|\+)?\d{2,15}(?:[ ./-]\d{2,8}){0,4}\b"),
 )
 _ANY_HINT = rf"{_MAIL_SIGNS}(?:(?<=[0-9:@])|{_MAIL_WORDS})"
 
@@ -108,7 +108,7 @@ _OTHER_CUES = r"order|invoice|isbn|version|serial|tracking|page|total|\b(id|ref|
 
 def _features(match: Column) -> Column:
     kind, value, before = match["kind"], match["value"], F.lower(match["before"])
-    signs = ("[0-9]", "[0-9]+", r"\p{L}", " ", r"\.", "-", "/", ":", "::", r"[\[({]", "@", r"\bdot\b")
+    signs = (r"\d", r"\d+", r"\p{L}", " ", r"\.", "-", "/", ":", "::", r"[\[({]", "@", r"\bdot\b")
     features = [
         *(kind == name for name in KINDS),
         F.length(value),
@@ -140,7 +140,7 @@ def _base_spans(text: Column) -> Column:
 def _candidates(text: Column) -> Column:
     """What the generators propose: ``kind``, ``start``, ``end`` and ``features``."""
     found = F.concat(*(generator.found(text) for generator in _GENERATORS))
-    described = F.transform(found, lambda match: _span(match).withField("features", _features(match)))
+    described = F.transform(found, lambda one: _span(one).withField("features", _features(one)))
     return F.when(text.rlike(_ANY_HINT), described).otherwise(F.array())
 
 
@@ -179,13 +179,15 @@ def train(
     # A part of a true span is neither right nor wrong, and is not learned from.
     is_true = F.coalesce(F.array_contains("spans", F.struct("kind", "start", "end")), F.lit(False))
     clear = proposed.withColumn("is_true", F.when(is_true, 1).when(~F.exists("spans", holds), 0))
-    sample = clear.dropna(subset=["is_true"]).orderBy("draw", "start", "features").limit(max_candidates)
+    labelled = clear.where(F.col("is_true").isNotNull())
+    sample = labelled.orderBy("draw", "start", "features").limit(max_candidates)
     rows = sample.select(F.pmod("draw", F.lit(4)) == 0, "kind", "features", "is_true").collect()
     if len({(row[0], row[3]) for row in rows}) < 4:
         raise ValueError("too few true and false candidates to fit and calibrate a model")
     held_out, kinds, features, outcomes = map(np.array, zip(*rows))
     trees = BoostedTrees.fit(features[~held_out], outcomes[~held_out])
-    kinds, margins, outcomes = kinds[held_out], trees.margins(features[held_out]), outcomes[held_out]
+    kinds, outcomes = kinds[held_out], outcomes[held_out]
+    margins = trees.margins(features[held_out])
     slope, intercept = fit_logistic(margins, outcomes, np.ones(len(outcomes)))
     scores = logistic(slope * margins + intercept)
     thresholds = {
@@ -217,7 +219,8 @@ def _with_spans(documents: DataFrame, model: SpanModel | None, base: str, found:
         return F.struct(rank.alias("rank"), span.alias("span"))
 
     # A base span stays even where a longer candidate covers it.
-    united = F.array_sort(F.transform(F.concat(base, spans.outermost(F.concat(base, added))), keyed))
+    widest = spans.outermost(F.concat(base, added))
+    united = F.array_sort(F.transform(F.concat(base, widest), keyed))
     distinct = spans.using(
         united["span"],
         lambda ordered: F.filter(ordered, lambda span, n: ~span.eqNullSafe(F.get(ordered, n - 1))),
@@ -231,8 +234,8 @@ def find(documents: DataFrame, model: SpanModel | None = None) -> DataFrame:
     """``documents`` with the ``base_spans`` of their ``text``, and with all its ``spans``.
 
     Both list ``kind``, ``start`` and exclusive ``end``, in code points, by kind as in ``KINDS`` and
-    then by start. Base spans are the leftmost matches of a kind that do not overlap, less those that
-    fail its test. A candidate inside another span is not added.
+    then by start. Base spans are the leftmost matches of a kind that do not overlap, less those
+    that fail its test. A candidate inside another span is not added.
 
     Every row is searched by itself, repeated or not. A null or empty text has no spans. Columns of
     the two names are replaced.
@@ -241,7 +244,7 @@ def find(documents: DataFrame, model: SpanModel | None = None) -> DataFrame:
 
 
 def redact(documents: DataFrame, model: SpanModel | None = None) -> DataFrame:
-    """``documents`` with a mark such as ``[EMAIL]`` in their ``text`` for each span of :func:`find`.
+    """``documents`` with a mark like ``[EMAIL]`` in their ``text`` for each span of :func:`find`.
 
     A text without spans, a null one too, and all other columns stay as they are.
     """

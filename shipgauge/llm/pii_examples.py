@@ -1,4 +1,4 @@
-"""Annotated sentences from which the default model of personal data learns. All of them are made up.
+"""Annotated sentences, all made up, from which the default model of personal data learns.
 
 Each holds values of the four kinds, in forms that strict patterns miss, or harmless look-alikes.
 """
@@ -18,7 +18,7 @@ _EVIDENT = {
     ),
     "ip": (
         *("O.O.O.O", "O[.]O[.]O[.]O", "O.O.O[.]O", "2xxx:xxx:xxxx:x:xxxx:xxx:xxxx:xxxx"),
-        *("2xxx:xxxx:xxxx:xxxx:xxxx:xxxx:xxxx:xxxx", "2xxx:xxx::xxxx:xx", "fe80::xxx:xxxx:xxxx:xxxx"),
+        *("2xxx" + ":xxxx" * 7, "2xxx:xxx::xxxx:xx", "fe80::xxx:xxxx:xxxx:xxxx"),
     ),
     "card": (
         *("4##############C", "4### #### #### ###C", "52##-####-####-###C", "55#############C"),
@@ -49,7 +49,7 @@ _CUES = {
     "card": ("card", "credit card number:", "Visa", "Kreditkarte", "carte", "tarjeta"),
     "phone": ("call", "Tel.", "phone:", "mobile", "fax", "Telefon", "call me on", "teléfono"),
 }
-_OTHER_CUES = ("order", "invoice no.", "ISBN", "version", "serial", "tracking id", "page", "total $")
+_OTHER_CUES = ("order", "invoice no.", "ISBN", "version", "serial", "tracking id", "page", "sum $")
 _DOMAINS = ("com", "org", "net", "edu", "de", "fr", "es", "io", "uk")
 
 
@@ -90,7 +90,7 @@ def _mention(chance: random.Random) -> tuple[str, str, str | None]:
 
 
 def annotated_sentences(count: int, seed: int = 0) -> list[dict]:
-    """``count`` records of a ``text`` and its ``spans``, each with ``kind``, ``start`` and ``end``."""
+    """``count`` records of a ``text`` and its ``spans``: ``kind``, ``start`` and ``end``."""
     chance = random.Random(seed)
     sentences = []
     for _ in range(count):

@@ -1,8 +1,9 @@
 """The corpus operators applied to the tables of a data folder. Each takes ``(spark, data_dir)``.
 
 The folder holds ``documents`` (doc_id, text), ``labels`` (doc_id, toxic), ``pages`` (page_id, url,
-html) and ``embeddings`` (vec_id, embedding), each as ``<name>.parquet``. Where an operator's output is
-as large as the corpus, the query reports its size and a digest, by which two runs can be compared.
+html) and ``embeddings`` (vec_id, embedding), each as ``<name>.parquet``. Where an operator's output
+is as large as the corpus, the query reports its size and a digest, by which two runs can be
+compared.
 """
 
 from __future__ import annotations
@@ -45,7 +46,7 @@ def _vocabulary(name: str, tokenizer_dir: str | None) -> str:
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The license notices of each document, their licenses, and that of the first as ``license``."""
+    """The license notices of each document, their licenses, and the first one's as ``license``."""
     named = F.col("licenses.license")
     return licenses.scan(_texts(spark, data_dir)).select(
         "doc_id",
@@ -57,7 +58,7 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's strictly matched personal data by kind, and all spans that would be redacted."""
+    """Each document's strictly matched personal data by kind, and all spans to be redacted."""
 
     def listed(spans: str) -> Column:
         parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
@@ -132,7 +133,7 @@ def sequence_packing(
 
 
 def bm25_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten best matches among all documents for the whole text of each whose id is divisible by 20."""
+    """The ten best matches for the whole text of each document whose id is divisible by 20."""
     documents = _texts(spark, data_dir)
     queries = documents.where(F.col("doc_id") % 20 == 0).withColumnRenamed("doc_id", "query_id")
     return search.top_k(search.build_index(documents), queries)

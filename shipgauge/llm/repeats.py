@@ -1,8 +1,8 @@
 """Removal of repeated passages with a logarithmic family of suffix arrays.
 
 Every slice of the corpus gets a sparse suffix array, which is cut into shards by the first bytes of
-its suffixes. A shard takes the arriving runs in batches, scans each batch against its levels for long
-matches, and merges levels of equal size; see :mod:`shipgauge.llm.suffix_levels`.
+its suffixes. A shard takes the arriving runs in batches, scans each batch against its levels for
+long matches, and merges levels of equal size; see :mod:`shipgauge.llm.suffix_levels`.
 
 Neither kind of crowding reaches a shard. Copies of a passage collapse in each slice before the
 shuffle, and a phrase that is frequent in varying surroundings is passed over as an anchor.
@@ -163,10 +163,10 @@ def cut_repeats(
     """``documents`` with the ``removed`` byte ranges of their UTF-8 texts and the bytes ``kept``.
 
     A byte is removed if it lies in a string of ``min_bytes`` bytes that also starts earlier: in a
-    document with a smaller ``doc_id``, or further up in the same one. Occurrences may overlap, never
-    cross documents, and are judged on the input. ``removed`` lists the maximal runs as ``start`` and
-    exclusive ``end``. ``shard_bytes``, the text indexed per shard, and ``batch_entries`` bound the
-    memory of a task and do not affect the result.
+    document with a smaller ``doc_id``, or further up in the same one. Occurrences may overlap,
+    never cross documents, and are judged on the input. ``removed`` lists the maximal runs as
+    ``start`` and exclusive ``end``. ``shard_bytes``, the text indexed per shard, and
+    ``batch_entries`` bound the memory of a task and do not affect the result.
 
     Rows with the same id and text are one document, and each gets its result. Different texts under
     one id are ordered by their hashes. A row without an id takes no part and keeps all its bytes.

@@ -1,4 +1,4 @@
-"""Column expressions for stretches of a text. Positions count code points from 0; ends are exclusive.
+"""Column expressions for stretches of a text, in code points from 0 and with exclusive ends.
 
 Everything here works inside one row, so it needs no shuffle and no key to tell rows apart.
 """
@@ -43,7 +43,7 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
 
 def matches(text: Column, pattern: str, kind: str) -> Column:
-    """Leftmost, separate matches: ``kind``, ``value``, ``start``, ``end``, ``before`` and ``after``.
+    """Leftmost, separate matches: ``kind``, ``value``, ``start``, ``end``, ``before``, ``after``.
 
     The last two are the nearest characters, up to the neighbouring match. Positions come from the
     lengths of the matches and the gaps, so the text is walked twice however many there are.

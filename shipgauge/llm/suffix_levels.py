@@ -64,8 +64,9 @@ def _neighbour_prefixes(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 class Windows:
     """Builds and compares the suffix arrays that find repeats of ``length`` bytes.
 
-    An entry's ``context`` has the anchor at ``reach``. Its windows cover ``behind`` bytes before the
-    anchor and ``ahead`` bytes from it; the rest is zero. ``version`` tells texts of one id apart.
+    An entry's ``context`` has the anchor at ``reach``. Its windows cover ``behind`` bytes before
+    the anchor and ``ahead`` bytes from it; the rest is zero. ``version`` tells texts of one id
+    apart.
     """
 
     length: int

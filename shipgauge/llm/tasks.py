@@ -114,7 +114,7 @@ def with_computed(
     replaced = {name.lower() for name in added.names}
     kept = [place for place, name in enumerate(rows.columns) if name.lower() not in replaced]
     # On its way to Python, a name with a dot would be taken for a path.
-    plain = rows.toDF(*(re.sub("[.`]", f"_{place}_", name) for place, name in enumerate(rows.columns)))
+    plain = rows.toDF(*(re.sub("[.`]", f"_{n}_", name) for n, name in enumerate(rows.columns)))
     schema = StructType([*(plain.schema[place] for place in kept), *added])
 
     def extend(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -149,7 +149,7 @@ def attach(
     row_bytes: Column | int = 16,
     spread_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Join wide ``rows`` to a narrow ``table`` that is cheap to read, without moving them if possible.
+    """Join wide ``rows``, in place if possible, to a narrow ``table`` that is cheap to read.
 
     The table is measured by ``row_bytes`` and broadcast if it is within ``MAX_BROADCAST_BYTES``.
     Beyond that both sides are shuffled, and crowded keys are salted with the ``spread_by`` columns.

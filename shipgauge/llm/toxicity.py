@@ -38,9 +38,12 @@ _CLASSES = ("ordinary", "toxic")
 
 @dataclass(frozen=True)
 class Smoothing:
-    """``discount`` is taken from every count. An expression keeps a count per class if its G statistic
-    reaches ``min_evidence`` and its odds differ by ``min_ratio``; of each kind, at most the strongest
-    ``max_expressions`` do, which bounds the model that is broadcast at about 32 MB."""
+    """How counts become probabilities.
+
+    ``discount`` is taken from every count. An expression keeps a count per class if its G statistic
+    reaches ``min_evidence`` and its odds differ by ``min_ratio``; of each kind, at most the
+    strongest ``max_expressions`` do, which bounds the model that is broadcast at about 32 MB.
+    """
 
     discount: float = 0.75
     min_evidence: float = 15.0
@@ -143,7 +146,8 @@ def _counts(examples: DataFrame) -> DataFrame:
         previous = _preceding(words, offsets)
         classes = batch["toxic"].to_numpy().repeat(np.diff(offsets))
         contexts = 2 * _preceding(previous, offsets) + classes
-        found = _distinct(arrays.records_of(_OCCURRENCE, (previous << _WORD_BITS) | words, contexts))
+        pairs = (previous << _WORD_BITS) | words
+        found = _distinct(arrays.records_of(_OCCURRENCE, pairs, contexts))
         parcels = arrays.parcels(found, found["pair"], shards)
         yield pa.record_batch([*parcels], names=["shard", "occurrences"])
 
@@ -261,10 +265,11 @@ def train(
 
 
 def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``documents`` with the ``log_ratio`` per word and the ``score``, from 0 to 1, of their ``text``.
+    """``documents`` with the ``log_ratio`` per word of their ``text``, and a ``score`` from 0 to 1.
 
-    Nothing but the text enters a score, and nothing is shuffled. A text that is null or has no words
-    scores like one made of words that both classes share. Columns of the two names are replaced.
+    Nothing but the text enters a score, and nothing is shuffled. A text that is null or has no
+    words scores like one made of words that both classes share. Columns of the two names are
+    replaced.
     """
     return _scored(documents, model, "log_ratio", "score")
 

@@ -62,10 +62,12 @@ def test_groups_in_crowded_and_small_cells(spark, nothing_is_broadcast):
     texts += [f"{passage} {prose(chance, chance.randint(1, 30))}" for _ in range(50)]
     texts += [text for _ in range(20) for text in drifting(chance, 80, 3)]
     texts += [None, None, "", " \n", " \n", "One two", "one\tTWO ", "É", "é", "one two three"]
-    texts += ["a b c d e f g", "a b c d e f g h", "a b c d e f", "x " * 900, "x " * 5, "a\xa0b", "a b"]
+    texts += ["a b c d e f g", "a b c d e f g h", "a b c d e f", "x " * 900, "x " * 5]
+    texts += ["a\xa0b", "a b"]
     texts += [long_text, edited(long_text, chance, 500)]
     by_id = dict(zip(chance.sample(range(-99, 10**12), len(texts)), texts))
-    found = near_duplicates.near_duplicate_groups(documents(spark, by_id.items()), tile_bytes=30_000)
+    given = documents(spark, by_id.items())
+    found = near_duplicates.near_duplicate_groups(given, tile_bytes=30_000)
     assert values(found) == groups(by_id)
 
 

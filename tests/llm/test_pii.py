@@ -35,7 +35,7 @@ def base_spans(text: str | None) -> list[tuple[str, int, int]]:
             return 13 <= len(digits) <= 19 and passes_luhn(digits)
         return kind == "email" or 9 <= len(digits) <= 15
 
-    found = ((kind, m) for kind, pattern in patterns.items() for m in re.finditer(pattern, text or ""))
+    found = ((kind, m) for kind in patterns for m in re.finditer(patterns[kind], text or ""))
     return [(kind, *match.span()) for kind, match in found if is_valid(kind, match[0])]
 
 

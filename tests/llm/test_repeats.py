@@ -29,7 +29,9 @@ def repeated_runs(texts: dict[int, str | None], length: int) -> dict[int, list[t
     return runs
 
 
-@pytest.mark.parametrize(("length", "letters"), [(2, "abcdefgh"), (14, "ab"), (20, "a\0"), (100, "é")])
+@pytest.mark.parametrize(
+    ("length", "letters"), [(2, "abcdefgh"), (14, "ab"), (20, "a\0"), (100, "é")]
+)
 @pytest.mark.parametrize("seed", range(5))
 def test_levels_find_every_repeat_whatever_the_order_of_batches(length, letters, seed):
     chance = random.Random(seed)

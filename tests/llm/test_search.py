@@ -55,7 +55,7 @@ def test_shards_blocks_and_waves_give_the_exact_result(spark):
 
 
 def test_blocks_that_cannot_reach_the_threshold_are_skipped():
-    texts = ["plain plain plain " + "rare " * (n % 3 == 0) + "pad " * (n // 900) for n in range(2700)]
+    texts = ["plain " * 3 + "rare " * (n % 3 == 0) + "pad " * (n // 900) for n in range(2700)]
     shard = Shard.of(np.arange(2700), pa.array(texts))
     ranking, wanted = Bm25(), hashes_of(pa.array(["rare"]))
     weights = ranking.weight(np.array([900]), 2700)

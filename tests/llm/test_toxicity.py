@@ -37,9 +37,11 @@ def model(spark):
     chance = random.Random(1)
     rude = [build(chance) for build in RUDE.values() for _ in range(25)]
     texts = rude + [rude[0]] * 300 + [ordinary(chance) for _ in range(600)]
-    marks = [(n, int(n < 375)) for n in range(len(texts))] + [(0, 0), (400, None), (None, 1), (-1, 0)]
+    marks = [(n, int(n < 375)) for n in range(len(texts))]
+    marks += [(0, 0), (400, None), (None, 1), (-1, 0)]
     rows = [*enumerate(texts), (None, "ka"), (-1, None)]
-    return toxicity.train(documents(spark, rows).withColumn("toxic", F.lit(1)), labels(spark, marks))
+    given = documents(spark, rows).withColumn("toxic", F.lit(1))
+    return toxicity.train(given, labels(spark, marks))
 
 
 @pytest.mark.parametrize("level", RUDE)
