@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
-Each stage takes ``(spark, docs, data_dir)``. All but the last return the columns of their input, and
-each result is written as Parquet and read again, so a lost executor costs one stage's work at most.
+Each stage takes ``(spark, docs, data_dir)``. All but the last return the columns of their input,
+and each result is written as Parquet and read again, so a lost executor costs one stage's work at
+most.
 """
 
 from __future__ import annotations
