@@ -1,4 +1,4 @@
-"""Inserting rows from outside, as a SQL database would: with defaults, and under the tables' rules."""
+"""Inserting rows from outside as a SQL database would: with defaults, under the tables' rules."""
 
 from __future__ import annotations
 
@@ -39,7 +39,8 @@ def _stage_import(
 
     holders = stored.union(new).select(*key, record.alias("holder"))
     rivals = lookup(valid, holders, key, valid.columns, "inner").where(record != F.col("holder"))
-    refused = stack([checked.where(~is_valid()), rivals.withColumn("violations", F.lit([DUPLICATE_KEY]))])
+    duplicates = rivals.withColumn("violations", F.lit([DUPLICATE_KEY]))
+    refused = stack([checked.where(~is_valid()), duplicates])
     set_aside_imports(warehouse, spec, refused.withColumn("imported_at", moment(run_at)))
     return table.stage_insertion(stack([table.no_rows(), new]), scratch)
 
@@ -49,9 +50,10 @@ def import_with_defaults(
 ) -> dict[str, int]:
     """Insert each table's rows, filling omitted columns with defaults. Returns the rows written.
 
-    An import that omits a required column without a default fails before anything is written. Stored
-    rows never change. Of the valid rows with a new key, that with the least ``observation_id`` is
-    inserted. Every row that the table then does not hold is quarantined with the rule that it breaks.
+    An import that omits a required column without a default fails before anything is written.
+    Stored rows never change. Of the valid rows with a new key, that with the least
+    ``observation_id`` is inserted. Every row that the table then does not hold is quarantined with
+    the rule that it breaks.
     """
     filled = {spec: with_defaults(rows, spec, run_at) for spec, rows in imports.items()}
     with scratch_space(warehouse.spark) as scratch:
@@ -63,7 +65,7 @@ def import_with_defaults(
 
 
 def stored_records(warehouse: Warehouse) -> DataFrame:
-    """Every stored row's ``table_name`` and ``record_id``, with its times and whether it is active."""
+    """Every stored row's ``table_name`` and ``record_id``, its times, and whether it is active."""
     return stack(
         warehouse.read(spec).select(
             F.lit(spec.name).alias("table_name"),

@@ -15,7 +15,11 @@ from shipgauge.operators import audits, failure_rates, frequency, incident_links
 from shipgauge.operators.dashboard import DeliveryTables, Slice, executive_page
 from shipgauge.operators.frames import stack
 from shipgauge.operators.incident_links import WINDOW_HOURS, cfr_analysis, recent_incident_pairs
-from shipgauge.operators.lead_statistics import lead_time_histogram, lead_time_tier, median_lead_time
+from shipgauge.operators.lead_statistics import (
+    lead_time_histogram,
+    lead_time_tier,
+    median_lead_time,
+)
 from shipgauge.operators.lead_times import lead_time_analysis, lead_time_samples
 from shipgauge.schemas import DAILY_METRICS, FACT_TABLES, REPOSITORIES
 from shipgauge.sources.files import has_child
@@ -49,7 +53,7 @@ def publish_tables(
 
     def write(folder: str, name: str) -> None:
         writer(name).parquet(f"{folder}/{name}")
-        if name in (dated_by or {}) and not has_child(output.spark, f"{folder}/{name}", f"{month}=*"):
+        if not has_child(output.spark, f"{folder}/{name}", "[!_]*"):
             # Without a row there is no partition, and so no file to tell a reader the columns.
             tables[name].limit(0).write.mode("append").parquet(f"{folder}/{name}")
 

@@ -1,8 +1,9 @@
 """Run reports: ``(dimension, name, count)`` rows that a job leaves in the warehouse.
 
 They are tables rather than log lines because a breakdown by repository has no bound. A run is a
-time or a stream's batch number. Repeating a timed run adds an ``attempt``, which shows only what was
-left to do, and leaves the earlier reports as they are. A batch is reported once, however often it runs.
+time or a stream's batch number. Repeating a timed run adds an ``attempt``, which shows only what
+was left to do, and leaves the earlier reports as they are. A batch is reported once, however often
+it runs.
 """
 
 from __future__ import annotations
@@ -54,7 +55,7 @@ def _batch_report(warehouse: Warehouse, job: str, batch: int) -> str:
 
 
 def draft_report(warehouse: Warehouse, job: str, batch: int, *parts: DataFrame) -> None:
-    """Note what a batch is about to do. Only its first attempt sees all of that, so its draft stays."""
+    """Note what a batch is about to do. Only its first attempt sees it all, so that draft stays."""
     spark, draft = warehouse.spark, _draft(warehouse, job, batch)
     if files.exists(spark, draft) or files.exists(spark, _batch_report(warehouse, job, batch)):
         return

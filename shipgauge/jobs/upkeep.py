@@ -60,7 +60,7 @@ def init(
 
 
 def import_rows(spark: SparkSession, warehouse_dir: str, rows_dir: str, run_at: datetime) -> None:
-    """Insert the stored tables that ``rows_dir`` holds, filling omitted columns with their defaults."""
+    """Insert the stored tables that ``rows_dir`` holds, filling omitted columns with defaults."""
     present = [spec for spec in STORED_TABLES if has_table(spark, rows_dir, spec)]
     if not present:
         raise FileNotFoundError(f"{rows_dir!r} holds none of the stored tables")

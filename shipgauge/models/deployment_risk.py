@@ -140,7 +140,7 @@ def score(model: PipelineModel, features: DataFrame) -> DataFrame:
 def quality(scored: DataFrame) -> DataFrame:
     """One row: the scored ``releases``, ``incident_rate``, ``approx_roc_auc`` and ``brier_score``.
 
-    The area is an estimate: its curve is drawn over risks cut to three decimals, to bound its length.
+    The area is an estimate: its curve is drawn over risks cut to three decimals, to keep it short.
     """
     steps = scored.groupBy(F.floor(F.col("risk") * _RISK_STEPS).alias("step")).agg(
         F.sum("has_incident").cast("double").alias("troubled"),

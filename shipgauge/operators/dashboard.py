@@ -105,7 +105,8 @@ def slice_deployments(
     """The deployments of the selected environments, repositories and dates."""
     if slicers.environments:
         deployments = deployments.where(is_one_of("environment", slicers.environments))
-    return _of_repositories(deployments.where(in_dates(slicers)), "deployment_id", slicers, register)
+    deployments = deployments.where(in_dates(slicers))
+    return _of_repositories(deployments, "deployment_id", slicers, register)
 
 
 def slice_incidents(
@@ -130,7 +131,10 @@ def apply_slicers(
 
 
 def _deployment_days(
-    deployments: DataFrame, incidents: DataFrame, by: Sequence[str], window_hours: int = WINDOW_HOURS
+    deployments: DataFrame,
+    incidents: DataFrame,
+    by: Sequence[str],
+    window_hours: int = WINDOW_HOURS,
 ) -> DataFrame:
     day = day_of("created_at").alias("date")
     return failure_counts(deployments, incidents, [*by, day], window_hours)
@@ -188,10 +192,11 @@ def _summarize_tables(
 
 def _rated(applies: Column) -> list[Column | str]:
     """The four metrics, each followed by its tier in the rows where that ``applies``."""
+    failure_tier = tiers.failure_tier("deployments_with_incidents", "total_deployments")
     rated = {
         "daily_rate": ("frequency", tiers.frequency_tier("total_deployments", "calendar_days")),
         "median_lead_hours": ("lead", tiers.lead_tier("median_lead_hours")),
-        "cfr_percent": ("cfr", tiers.failure_tier("deployments_with_incidents", "total_deployments")),
+        "cfr_percent": ("cfr", failure_tier),
         "median_restore_hours": ("restore", tiers.restore_tier("median_restore_hours")),
     }
     return [
@@ -207,7 +212,7 @@ def scorecard(
     selected: Slice | None = None,
     window_hours: int = WINDOW_HOURS,
 ) -> DataFrame:
-    """The four metrics of all or the ``selected`` rows, with their tiers: one row, or one per group.
+    """The four metrics of all or the ``selected`` rows, with tiers: one row, or one per group.
 
     The frequency tier counts the calendar days from a group's first deployment to its last.
     """
@@ -228,12 +233,13 @@ def _summarize_periods(
     deployments = selected.deployments.withColumn(grain, period)
     incidents = selected.incidents.withColumn(grain, period)
     totalled = partial(with_subtotals, columns=by if with_whole else [])
+    lead = lead_minutes(tables.pull_requests, deployments, by, of_deployment=True, regroup=totalled)
     whole = deployments.sparkSession.range(1).select(F.lit(None).cast("date").alias(grain))
     return _summarize(
         by,
         totalled(_deployment_days(deployments, selected.incidents_of_any_date, by, window_hours)),
         also=[incidents, whole] if with_whole else [incidents],
-        lead=lead_minutes(tables.pull_requests, deployments, by, of_deployment=True, regroup=totalled),
+        lead=lead,
         restore=totalled(restore_minutes(incidents, by)),
     )
 

@@ -147,7 +147,9 @@ def deployment_incidents(
     details = {name: f"incident_{name}" for name in ("title", "state", "closed_at")}
     reported = incidents.select("repository", "issue_number", "created_at", "product", *details)
     pairs = incident_pairs(
-        deployments.select(*deployed, "created_at"), reported.withColumnsRenamed(details), window_hours
+        deployments.select(*deployed, "created_at"),
+        reported.withColumnsRenamed(details),
+        window_hours,
     )
     return pairs.select(
         *deployed,

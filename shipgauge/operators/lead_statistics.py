@@ -22,7 +22,7 @@ from shipgauge.operators.skew import balanced_join, lookup
 
 HISTOGRAM_EDGES = (0, 1, 24, 168, 720)
 
-# A commit is joined unless both tables hold it more often, so there are at most this many pairs a row.
+# A commit is joined unless both tables hold it more often, which leaves this many pairs per row.
 _MAX_JOINED_CHANGES = 64
 
 
@@ -46,7 +46,7 @@ def _per_minute(timed: DataFrame, shared: DataFrame, how: str) -> DataFrame:
 
 
 def _joined(starts: DataFrame, ends: DataFrame, by: Sequence[str], crowded: bool) -> DataFrame:
-    """The pairs. Deployments may always crowd on a commit, and ``starts`` if they are ``crowded``."""
+    """The pairs. Deployments may always crowd on a commit, ``starts`` only if ``crowded``."""
     starts, ends = starts.withColumnRenamed("minute", "start"), ends.drop("weight")
     if crowded:
         pairs = balanced_join(ends, starts, ["commit_sha"], (["deployment_id"], starts.columns))

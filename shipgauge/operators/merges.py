@@ -138,8 +138,9 @@ def last_states(sightings: DataFrame) -> DataFrame:
 def repair_closures(stored: DataFrame, states: DataFrame) -> DataFrame:
     """``row`` and ``previous`` of the stored incidents of which :func:`last_states` know more.
 
-    Only the state and the closing time change, and never back to those of an older sighting. A state
-    that is merely confirmed is noted too, so that an older sighting cannot undo it when collected.
+    Only the state and the closing time change, and never back to those of an older sighting. A
+    state that is merely confirmed is noted too, so that an older sighting cannot undo it when
+    collected.
     """
     last, known = F.col("last"), F.coalesce("state_seen", "seen")
     row = previous = _whole_row(INCIDENTS)
@@ -156,7 +157,7 @@ def _agree(row: Column, previous: Column) -> Column:
 
 
 def describe_repairs(repairs: DataFrame) -> DataFrame:
-    """What :func:`repair_closures` corrects, as old and new values, with the restore time gained."""
+    """What :func:`repair_closures` corrects: old and new values, and the restore time gained."""
     minutes = minutes_between("row.created_at", "row.closed_at")
     return repairs.where(~_agree(F.col("row"), F.col("previous"))).select(
         "row.repository",

@@ -69,7 +69,7 @@ def poll_health(outcomes: DataFrame) -> DataFrame:
 
 
 def incomplete_polls(parsed: DataFrame) -> DataFrame:
-    """The polls of each ``source`` that have no good page, miss one, or end on one that promises more."""
+    """The polls that have no good page, miss one, or end on one that announces another."""
     poll, number, is_good = ["source", "poll_id"], F.col("page_number"), F.col("is_good")
     place = F.struct("page_number", "page_id", "organization", "collected_at")
     pages = parsed.select(

@@ -151,8 +151,8 @@ def outage_episodes(incidents: DataFrame, as_of: datetime) -> DataFrame:
 def failed_deployment_recovery(deployments: DataFrame) -> DataFrame:
     """Each unbroken run of failures in a repository and environment, with the success that ends it.
 
-    Deployments without an outcome interrupt nothing. The failures of a run are those that share their
-    next success, or that have none yet.
+    Deployments without an outcome interrupt nothing. The failures of a run are those that share
+    their next success, or that have none yet.
     """
     by, order = ["repository", "environment"], ["created_at", "deployment_id"]
     success = F.when(~has_failed(), F.struct(*order)).alias("success")

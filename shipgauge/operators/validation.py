@@ -21,7 +21,7 @@ class InvalidRecords(ValueError):
 
 
 def with_defaults(rows: DataFrame, table: TableSpec, run_at: datetime) -> DataFrame:
-    """Add the columns of ``table`` that ``rows`` omit, with their defaults. A given null stays null."""
+    """Add the columns of ``table`` that ``rows`` omit, with defaults. A given null stays null."""
     defaults = {Default.NULL: None, Default.TRUE: True, Default.RUN_TIME: moment(run_at)}
     given, added = dict(rows.dtypes), {}
     for field in table.fields:

@@ -39,7 +39,9 @@ def _tables_for(spark: SparkSession, data_dir: str, slicers: Slicers) -> Deliver
     return DeliveryTables(deployments, read_table(spark, data_dir, PULL_REQUESTS), incidents)
 
 
-def _selection(spark: SparkSession, data_dir: str, slicers: Slicers) -> tuple[DeliveryTables, Slice]:
+def _selection(
+    spark: SparkSession, data_dir: str, slicers: Slicers
+) -> tuple[DeliveryTables, Slice]:
     tables = _tables_for(spark, data_dir, slicers)
     return tables, dashboard.apply_slicers(tables, slicers, register_for(spark, data_dir, slicers))
 

@@ -67,7 +67,7 @@ def deployment_incidents(
     slicers: Slicers = EVERYTHING,
     window_hours: int = WINDOW_HOURS,
 ) -> DataFrame:
-    """The link table: every deployment, of any environment and status, with each incident after it."""
+    """Every deployment, of any environment and status, with each incident that followed it."""
     return incident_links.deployment_incidents(*_selected(spark, data_dir, slicers), window_hours)
 
 

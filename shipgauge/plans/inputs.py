@@ -38,7 +38,7 @@ def selected_deployments(spark: SparkSession, data_dir: str, slicers: Slicers) -
 
 
 def linkable_incidents(spark: SparkSession, data_dir: str, slicers: Slicers) -> DataFrame:
-    """The incidents that can mark a selected deployment, which include those after the last date."""
+    """The incidents that can mark a selected deployment, also those after the last date."""
     incidents = read_table(spark, data_dir, INCIDENTS, since=slicers.first_date)
     return dashboard.slice_incidents(incidents, slicers, register_for(spark, data_dir, slicers))
 

@@ -66,7 +66,8 @@ SELECT * FROM (
 
 INCOMPLETE_POLLS = f"""
 WITH screened AS (
-    SELECT *, CAST(doc ->> '$.data.organization.repositories.pageInfo.hasNextPage' AS BOOLEAN) AS more
+    SELECT *,
+        CAST(doc ->> '$.data.organization.repositories.pageInfo.hasNextPage' AS BOOLEAN) AS more
     FROM ({_ALL_PAGES})
 ), polls AS (
     SELECT source, poll_id, first(organization ORDER BY page_number, page_id) AS organization,

@@ -35,8 +35,8 @@ def _released_pieces(key: str) -> str:
     return pieces_in_sql("{database}.deployments", "repository, date(created_at)", key)
 
 
-# The rows of a crowded commit are dealt into pieces, and their partners go to every piece. Unmatched
-# pull requests are therefore added separately.
+# The rows of a crowded commit are dealt into pieces, and their partners go to every piece.
+# Unmatched pull requests are therefore added separately.
 _LEAD_TIME_VIEW = f"""
 WITH merged AS (
     SELECT *, explode(sequence(0, deployed_pieces - 1)) AS deployed_piece

@@ -50,10 +50,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
 def stored_columns(scan: DataFrame) -> list[set[str]]:
     """The lower-cased columns of the first and the last Parquet file of a scan. No job is run."""
     spark, paths, found = scan.sparkSession, scan._jdf.inputFiles(), []
-    java, settings = spark._jvm, spark._jsc.hadoopConfiguration()
+    uri = getattr(spark._jvm, "java.net.URI")
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
     for number in {0, len(paths) - 1} if len(paths) else ():
-        path = getattr(java, "org.apache.hadoop.fs.Path")(getattr(java, "java.net.URI")(paths[number]))
-        footer = getattr(java, "org.apache.parquet.hadoop.ParquetFileReader").readFooter(settings, path)
+        path = hadoop_path(uri(paths[number]))
+        footer = reader.readFooter(spark._jsc.hadoopConfiguration(), path)
         schema = footer.getFileMetaData().getSchema()
         found.append({schema.getFieldName(n).lower() for n in range(schema.getFieldCount())})
     return found

@@ -84,7 +84,8 @@ def _holds_other_than_text(value: Column, shape: DataType) -> Column:
 def _is_mistyped(body: Column, data: str) -> Column:
     """Whether a member that should be a string is not. The JSON reader would turn it into one.
 
-    Only a body in which such a name precedes another kind of value, or is escaped, is read for this.
+    Only a body in which such a name precedes another kind of value, or is escaped, is read for
+    this.
     """
     names = "|".join(sorted(set(re.findall(r"(\w+) string", data))))
     is_suspect = body.rlike(rf'"(?:{names})"\s*+:\s*+[^"n]') | body.rlike(r"\\u00[4-7]")

@@ -1,8 +1,9 @@
 """Replacing several entries of a folder so that a failure leaves all of them as they were.
 
 New entries are written aside and then renamed into place. Those that they replace are renamed to
-another folder and stay there: nothing is deleted, so the swap can be undone at any point. A note lists
-the entries while it lasts. Readers refuse a folder with that note, and the next writer undoes the swap.
+another folder and stay there: nothing is deleted, so the swap can be undone at any point. A note
+lists the entries while it lasts. Readers refuse a folder with that note, and the next writer undoes
+the swap.
 """
 
 from __future__ import annotations

@@ -162,7 +162,8 @@ class Table:
         kinds = {"inserted": previous.isNull(), "removed": row.isNull(), "updated": row != previous}
         kind = F.coalesce(*(F.when(applies, name) for name, applies in kinds.items()))
         versions = scratch.save(versions.select(row, previous, kind.alias("change")))
-        days, old_days = (F.collect_set(day_of(side[self.spec.dated_by])) for side in (row, previous))
+        dated_by = self.spec.dated_by
+        days, old_days = (F.collect_set(day_of(version[dated_by])) for version in (row, previous))
         found = versions.where(change.isNotNull()).agg(
             *(F.count_if(change == name).alias(name) for name in kinds),
             F.array_union(days, old_days).alias("days"),

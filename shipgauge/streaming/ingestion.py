@@ -51,8 +51,8 @@ def ingest_pages(
     """Collect each table from a stream of raw pages, setting bad pages and nodes aside singly.
 
     The pages of a poll may fall into different batches, so no poll is rejected as a whole. Each
-    batch is reported under ``stream_<table>`` once it is stored. If ``team_responses`` is given, it is
-    read anew for every batch to register the deploying repositories.
+    batch is reported under ``stream_<table>`` once it is stored. If ``team_responses`` is given, it
+    is read anew for every batch to register the deploying repositories.
     """
     spark = warehouse.spark
 

@@ -144,12 +144,14 @@ def test_a_running_stream_stores_and_reports_each_batch(spark, warehouse, tmp_pa
 
 @pytest.mark.parametrize("stop_at", ["deployments", "stream_deployments"])
 def test_a_batch_is_reported_once_and_only_when_it_is_stored(spark, warehouse, tmp_path, stop_at):
-    data_dir = write_folder(tmp_path / "data", {DEPLOYMENT_PAGES: [page(1, DEPLOYMENTS, deployment())]})
+    pages = [page(1, DEPLOYMENTS, deployment())]
+    data_dir = write_folder(tmp_path / "data", {DEPLOYMENT_PAGES: pages})
     with stopped_at(stop_at):
         streams.stream_deployment_pages(spark, data_dir, warehouse.root)
     assert not data_files(warehouse.path("reports"))
     assert streams.stream_deployment_pages(spark, data_dir, warehouse.root).count() == 1
-    assert values(read_reports(warehouse, "stream_deployments"), "name", "count") == [("deployments", 1)]
+    reported = read_reports(warehouse, "stream_deployments")
+    assert values(reported, "name", "count") == [("deployments", 1)]
 
 
 @pytest.mark.parametrize("name", ["stream_change_failure_rate", "stream_incident_links"])

@@ -29,7 +29,16 @@ from shipgauge.sources.tables import read_stream, read_table
 from shipgauge.sources.warehouse import Layout, Warehouse
 from tests.comparing import data_files, values
 from tests.faults import stopped_at
-from tests.records import NOON, at, deployment, frame, incident, observed, pull_request, write_folder
+from tests.records import (
+    NOON,
+    at,
+    deployment,
+    frame,
+    incident,
+    observed,
+    pull_request,
+    write_folder,
+)
 
 JANUARY, FEBRUARY, MARCH = at("01-10"), at("02-10"), at("03-10")
 
@@ -138,7 +147,7 @@ def test_a_small_batch_shuffles_none_of_a_long_history(spark, tmp_path, warehous
     commits = [sha1(b"%d" % number).hexdigest() for number in range(40_000)]
     history = {
         DEPLOYMENTS: [deployment(commit, commit_sha=commit) for commit in commits],
-        PULL_REQUESTS: [pull_request(n, merge_commit_sha=commit) for n, commit in enumerate(commits)],
+        PULL_REQUESTS: [pull_request(n, merge_commit_sha=sha) for n, sha in enumerate(commits)],
     }
     configure("spark.sql.autoBroadcastJoinThreshold", 50_000)
     marks = [shuffled_bytes(spark)]
