@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from shipgauge.llm import tasks
 from shipgauge.llm.arrays import bytes_of, dealt, lists_of, run_bounds, scrambled
+from shipgauge.llm.spans import using
 from shipgauge.llm.suffix_levels import (
     COMMON_SLOTS,
     SPAN,
@@ -44,11 +45,13 @@ _RUNS = pa.schema({"shard": pa.int32(), "entries": pa.list_(pa.binary()), "spans
 def _common_slots(texts: DataFrame, windows: Windows, shard_bytes: int) -> np.ndarray:
     """The slots of the grams that could fill a tenth of a shard. They steer only the balance."""
     stride = max(shard_bytes // _SAMPLES_PER_SHARD, windows.length)
-    data = F.col("text").cast("binary")
     first = F.pmod(F.xxhash64("doc_id"), F.lit(stride)).cast("int") + 1
     last = F.octet_length("text") - windows.gram + 1
     places = F.when(first <= last, F.sequence(first, last, F.lit(stride)))
-    sampled = F.transform(places, lambda place: F.substring(data, place, windows.gram))
+    sampled = using(
+        F.col("text").cast("binary"),
+        lambda data: F.transform(places, lambda place: F.substring(data, place, windows.gram)),
+    )
     counted = texts.select(F.explode(sampled).alias("gram")).groupBy("gram").count()
     common = counted.where(F.col("count") >= _COMMON_SAMPLES).orderBy(F.desc("count"), "gram")
     grams = b"".join(row.gram for row in common.limit(_MAX_COMMON_GRAMS).collect())
