@@ -89,10 +89,12 @@ def incident_state_history(observations: DataFrame) -> DataFrame:
     """One row per unbroken run of equal state in an incident's observations, with its validity."""
     key, order = list(INCIDENTS.key), ["collected_at", "observation_id"]
     states = observations.select(*key, *order, F.lower(F.rtrim("state")).alias("state"))
-    marked = running(states, key, order, previous={"before": "state"}).withColumn(
+    # One incident can fill a poll, so no task sorts more than a block of 65,536 observation ids.
+    stretch = F.struct("collected_at", F.shiftright("observation_id", 16).alias("block"))
+    marked = running(states, key, order, previous={"before": "state"}, stretch=stretch).withColumn(
         "begins", (~F.col("state").eqNullSafe(F.col("before"))).cast("int")
     )
-    numbered = running(marked, key, order, sums={"run": "begins"})
+    numbered = running(marked, key, order, sums={"run": "begins"}, stretch=stretch)
 
     # The observation that begins a run is also sent to the run before, whose end it marks.
     runs_back = F.explode(F.sequence(F.lit(0), F.col("begins")))

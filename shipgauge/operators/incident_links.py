@@ -25,7 +25,7 @@ from shipgauge.functions.times import (
     span,
     time_bucket,
 )
-from shipgauge.operators.frames import stack, top, top_per_group
+from shipgauge.operators.frames import top, top_per_group
 from shipgauge.operators.skew import balanced_join, lookup
 from shipgauge.operators.timelines import as_of_join
 
@@ -324,10 +324,17 @@ def cfr_by_product(
     )
 
 
-def _in_minutes(deployments: DataFrame, window_hours: int) -> DataFrame:
-    bucketed = _bucketed(deployments, "created_at", window_hours)
-    timed = bucketed.withColumn("minute", minute_number("created_at"))
-    return timed.withColumnRenamed("created_at", "deployment_time")
+def _meeting_places(deployments: DataFrame, window_hours: int) -> DataFrame:
+    """Each deployment twice: by its minute in its bucket, and ``at_edge`` by its instant."""
+    minute, created = minute_number("created_at"), F.col("created_at")
+    at_edge = F.col("at_edge")
+    return deployments.withColumn("at_edge", F.explode(F.lit([False, True]))).withColumns(
+        {
+            "place": F.when(at_edge, minute).otherwise(time_bucket("created_at", window_hours)),
+            "minute": minute,
+            "deployment_time": F.when(at_edge, created),
+        }
+    )
 
 
 def recovery_minutes(
@@ -344,32 +351,27 @@ def recovery_minutes(
     """
     groups = ["repository", *(name for name in by if name != "repository")]
     incidents = incidents.where(is_restored())
-    linked = _in_minutes(linked_deployments(deployments, incidents, window_hours), window_hours)
-    restored = incidents.select(
+    minute, last = F.col("minute"), minute_number("incident_time")
+    first = last - window_hours * MINUTES_PER_HOUR
+    bucket = time_bucket("incident_time", window_hours)
+    places = [(False, bucket), (False, bucket - 1), (True, first), (True, last)]
+    visits = (F.struct(F.lit(edge).alias("at_edge"), at.alias("place")) for edge, at in places)
+    restored = incidents.withColumnRenamed("created_at", "incident_time").select(
         "repository",
         "issue_number",
-        F.col("created_at").alias("incident_time"),
-        minute_number("created_at").alias("opened"),
+        "incident_time",
         minute_number("closed_at").alias("closed"),
+        F.inline(F.array(*visits)),
     )
-
-    def meet(partners: DataFrame, on: str, detail: str) -> DataFrame:
-        return balanced_join(
-            linked.groupBy(*groups, on, detail).agg(F.count("*").alias("weight")),
-            partners,
-            ["repository", on],
-            spread_by=([detail], ["issue_number"]),
-            sized_by=(_in_minutes(deployments, window_hours), partners),
-        )
-
-    minute, last = F.col("minute"), F.col("opened")
-    first = last - window_hours * MINUTES_PER_HOUR
-    near = _bucketed(restored, "incident_time", window_hours, shifts=(0, -1))
-    ends = restored.withColumn("minute", F.explode(F.array(first, last)))
-    parts = (
-        meet(near, "_bucket", "minute").where((minute > first) & (minute < last)),
-        meet(ends, "minute", "deployment_time").where(_is_linked(window_hours)),
-    )
-    return stack(
-        part.select(*by, (F.col("closed") - minute).alias("minutes"), "weight") for part in parts
+    place, detail = ["at_edge", "place"], ["minute", "deployment_time"]
+    linked = _meeting_places(linked_deployments(deployments, incidents, window_hours), window_hours)
+    met = balanced_join(
+        linked.groupBy(*groups, *place, *detail).agg(F.count("*").alias("weight")),
+        restored,
+        ["repository", *place],
+        spread_by=(detail, ["issue_number"]),
+        sized_by=(_meeting_places(deployments, window_hours), restored),
     )
+    is_inside = (minute > first) & (minute < last)
+    pairs = met.where(F.when(F.col("at_edge"), _is_linked(window_hours)).otherwise(is_inside))
+    return pairs.select(*by, (F.col("closed") - minute).alias("minutes"), "weight")

@@ -59,17 +59,20 @@ def running(
     latest: Mapping[str, str] | None = None,
     previous: Mapping[str, str] | None = None,
     newest_first: bool = False,
+    stretch: Column | None = None,
 ) -> DataFrame:
     """Add running values per ``by`` group. Each mapping goes from a new column to its source.
 
     ``order`` starts with a time column and must be unique within a group. ``sums`` add up to and
     including the row, ``latest`` take the last non-null value up to and including it, and
-    ``previous`` the last non-null value before it.
+    ``previous`` the last non-null value before it. Where even an hour can be crowded, ``stretch``
+    cuts the timeline more finely: it is any value that never falls as ``order`` rises.
     """
     sums, latest, previous = sums or {}, latest or {}, previous or {}
     summed = sorted(set(sums.values()))
     carried = {f"_last_{old}": F.col(old) for old in (*latest.values(), *previous.values())}
-    hourly = rows.withColumns({"_hour": time_bucket(order[0], 1), **carried})
+    stretch = time_bucket(order[0], 1) if stretch is None else stretch
+    hourly = rows.withColumns({"_hour": stretch, **carried})
     starts = _carried_in(hourly, by, order, summed, carried, newest_first)
 
     direction = F.desc if newest_first else F.asc

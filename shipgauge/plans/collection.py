@@ -2,6 +2,7 @@
 
 On first use the warehouse imports the stored tables of ``data_dir``, which is never written to.
 Without ``warehouse_dir`` each call starts a new warehouse under ``spark.checkpoint.dir``.
+With ``polled_since``, a collector neither reads nor parses the pages of earlier polls.
 """
 
 from __future__ import annotations
@@ -9,8 +10,10 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shipgauge.functions.issues import parse_labels
+from shipgauge.functions.times import moment
 from shipgauge.jobs import backfills, collectors
 from shipgauge.operators.audits import overall_summary
 from shipgauge.plans.inputs import RUN_AT, open_warehouse
@@ -27,12 +30,20 @@ from shipgauge.schemas import (
     REPOSITORIES,
     STORED_TABLES,
     TEAM_RESPONSES,
+    TableSpec,
 )
 from shipgauge.settings import DEFAULT_SETTINGS, CollectorSettings
-from shipgauge.sources.tables import read_table, read_tables, require_tables
+from shipgauge.sources.tables import read_table, require_tables
 from shipgauge.sources.warehouse import Warehouse
 
 
+def _pages(
+    spark: SparkSession, data_dir: str, spec: TableSpec, since: datetime | None
+) -> DataFrame:
+    pages = read_table(spark, data_dir, spec, since)
+    return pages if since is None else pages.where(F.col("collected_at") >= moment(since))
+
+
 def _other_deployments(warehouse: Warehouse, data_dir: str) -> DataFrame | None:
     """The deployments to check links against, if the warehouse collects none itself."""
     if warehouse.has(DEPLOYMENTS):
@@ -46,9 +57,11 @@ def collect_deployments(
     warehouse_dir: str | None = None,
     settings: CollectorSettings = DEFAULT_SETTINGS,
     run_at: datetime = RUN_AT,
+    polled_since: datetime | None = None,
 ) -> DataFrame:
     """Collect deployments, with the repository register and daily rollup, and return the table."""
-    pages, teams = read_tables(spark, data_dir, DEPLOYMENT_PAGES, TEAM_RESPONSES)
+    pages = _pages(spark, data_dir, DEPLOYMENT_PAGES, polled_since)
+    teams = read_table(spark, data_dir, TEAM_RESPONSES)
     warehouse = open_warehouse(spark, data_dir, warehouse_dir, DEPLOYMENTS, REPOSITORIES)
     collectors.collect_deployments(warehouse, pages, teams, run_at, settings)
     return warehouse.read(DEPLOYMENTS)
@@ -60,9 +73,10 @@ def collect_pull_requests(
     warehouse_dir: str | None = None,
     settings: CollectorSettings = DEFAULT_SETTINGS,
     run_at: datetime = RUN_AT,
+    polled_since: datetime | None = None,
 ) -> DataFrame:
     """Collect merged pull requests, check how they match deployments, and return the table."""
-    pages = read_table(spark, data_dir, PULL_REQUEST_PAGES)
+    pages = _pages(spark, data_dir, PULL_REQUEST_PAGES, polled_since)
     warehouse = open_warehouse(spark, data_dir, warehouse_dir, PULL_REQUESTS)
     deployments = _other_deployments(warehouse, data_dir)
     collectors.collect_pull_requests(warehouse, pages, run_at, settings)
@@ -76,9 +90,10 @@ def collect_incidents(
     warehouse_dir: str | None = None,
     settings: CollectorSettings = DEFAULT_SETTINGS,
     run_at: datetime = RUN_AT,
+    polled_since: datetime | None = None,
 ) -> DataFrame:
     """Collect production incidents, check their links, and return them with labels as lists."""
-    pages = read_table(spark, data_dir, ISSUE_PAGES)
+    pages = _pages(spark, data_dir, ISSUE_PAGES, polled_since)
     warehouse = open_warehouse(spark, data_dir, warehouse_dir, INCIDENTS)
     deployments = _other_deployments(warehouse, data_dir)
     collectors.collect_incidents(warehouse, pages, run_at, settings)
@@ -92,11 +107,12 @@ def collect_all_and_summarize(
     warehouse_dir: str | None = None,
     settings: CollectorSettings = DEFAULT_SETTINGS,
     run_at: datetime = RUN_AT,
+    polled_since: datetime | None = None,
 ) -> DataFrame:
     """Run all three collectors with one set of settings, then summarize what is stored."""
     require_tables(spark, data_dir, RAW_TABLES)
     warehouse = open_warehouse(spark, data_dir, warehouse_dir, *STORED_TABLES)
-    pages = {table: read_table(spark, data_dir, spec) for table, spec in PAGES_OF.items()}
+    pages = {table: _pages(spark, data_dir, spec, polled_since) for table, spec in PAGES_OF.items()}
     teams = read_table(spark, data_dir, TEAM_RESPONSES)
     collectors.collect_all(warehouse, pages, teams, run_at, settings)
     return overall_summary(*map(warehouse.read, FACT_TABLES))

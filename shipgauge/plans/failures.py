@@ -23,16 +23,22 @@ def _selected(spark: SparkSession, data_dir: str, slicers: Slicers) -> list[Data
 
 
 def daily_change_failure_rate(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, days: int = 30
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = AS_OF,
+    days: int = 30,
+    window_hours: int = WINDOW_HOURS,
 ) -> DataFrame:
     """The share of each repository's recent releases that an incident followed, per day."""
     recent = _events(spark, data_dir, since=as_of - timedelta(days=days))
-    return failure_rates.daily_change_failure_rate(*recent, as_of, days)
+    return failure_rates.daily_change_failure_rate(*recent, as_of, days, window_hours)
 
 
-def rolling_change_failure_rate(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+def rolling_change_failure_rate(
+    spark: SparkSession, data_dir: str, days: int = 30, window_hours: int = WINDOW_HOURS
+) -> DataFrame:
     """Each repository's failure rate over the trailing month, on every day it released."""
-    return failure_rates.rolling_change_failure_rate(*_events(spark, data_dir), days)
+    return failure_rates.rolling_change_failure_rate(*_events(spark, data_dir), days, window_hours)
 
 
 def cfr_tier(
