@@ -7,10 +7,13 @@ most.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipgauge.llm import near_duplicates, pii, queries, repeats, tasks, toxicity
+from shipgauge.session import build_session
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
@@ -60,3 +63,15 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = tasks.stored(stage(spark, docs, data_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it for training.")
+    parser.add_argument("data_dir", help="holds documents.parquet and labels.parquet")
+    parser.add_argument("output_dir", help="a new folder for the packed pieces")
+    given = parser.parse_args()
+    run(build_session(), given.data_dir).write.parquet(given.output_dir)
+
+
+if __name__ == "__main__":
+    main()
