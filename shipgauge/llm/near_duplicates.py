@@ -36,7 +36,7 @@ Save = Callable[[DataFrame], DataFrame]
 # Within a shard, 32 bits of a shingle do for counting: a clash can only enlarge a cell.
 _POSTING = np.dtype([("doc_id", "i8"), ("shingle", "i4")])
 # How many shingles of a document have the same number of holders and the same least holder.
-_SHARE = np.dtype([("doc_id", "i8"), ("holders", "i4"), ("first", "i8"), ("shingles", "i4")])
+_SHARE = np.dtype([("doc_id", "i8"), ("holders", "i4"), ("first", "i8"), ("shingles", "i8")])
 _WHOLE_SET = 0
 _COMMON = 1 << 30
 
@@ -151,7 +151,7 @@ def _prefixes(texts: DataFrame, width: int, percent: int) -> DataFrame:
         uncounted = arrays.records_of(_SHARE, holders[is_common], ranks, common["first"][places], 1)
         digests = np.diff(arrays.offsets_of(arrays.scrambled(hashes))[offsets])
         wholes = arrays.records_of(_SHARE, doc_ids, _WHOLE_SET, digests, np.diff(offsets))
-        shares = np.concatenate([_summed(uncounted), wholes])
+        shares = _summed(np.concatenate([uncounted, wholes]))
         numbers, parcels = arrays.parcels(shares, shares["doc_id"], shards)
         yield pa.record_batch([numbers, [None] * len(numbers), parcels], schema=schema)
 

@@ -68,7 +68,8 @@ _MENU_SHARE = 0.7
 _PARENT_SHARE = 0.5
 _ARTICLE_BONUS = 2.5
 _NAME_BONUS = 1.25
-_HEADLINE_BONUS = 2.5
+_HEADLINE_BONUS = 5.0
+_BODY_CHARS = 250
 
 
 @dataclass(frozen=True)
@@ -244,9 +245,12 @@ class Outline:
                     block.owner.prose += len(text.strip()) * (-0.5 if element.in_link else 1)
                     block.owner.has_headline = block.owner.tag.name == "h1"
         for element in reversed(self._elements[1:]):
-            share = _PARENT_SHARE if element.tag.name in _CONTAINERS else 1
-            element.parent.prose += share * element.prose
-            element.parent.has_headline |= element.has_headline
+            is_container = element.tag.name in _CONTAINERS
+            is_one_part = is_container and element.chars < element.parent.chars
+            element.parent.prose += element.prose * (_PARENT_SHARE if is_one_part else 1)
+            # A headline speaks for the first container in which a body of text joins it.
+            if not is_container or element.prose < _BODY_CHARS:
+                element.parent.has_headline |= element.has_headline
 
     def _best(self) -> _Element | None:
         root, *elements = self._elements
@@ -274,15 +278,16 @@ class Outline:
     def text(self, paths: Sequence[Sequence[str]] = ()) -> str:
         """The blocks under the first of ``paths`` that the page has, else under its best container.
 
-        Siblings of that container with the very same classes continue it.
+        If that container is named like content and has no headline, its like siblings continue it.
         """
         chosen = next(filter(None, map(self._best_at, paths)), None) or self._best()
         if chosen is None:
             return ""
         inside = {chosen}
+        is_part = chosen.tag.bonus == _NAME_BONUS and not chosen.holds_lead
         for element in self._elements[1:]:
             continues = element.parent is chosen.parent and element.tag == chosen.tag
-            if element.parent in inside or (continues and chosen.tag.classes):
+            if element.parent in inside or (continues and is_part):
                 inside.add(element)
         lines = (
             "".join(text for element, text in block.pieces if not element.is_dropped).split()

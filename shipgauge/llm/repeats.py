@@ -19,8 +19,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shipgauge.llm import tasks
-from shipgauge.llm.arrays import bytes_of, dealt, lists_of, run_bounds, scrambled
+from shipgauge.llm import arrays, tasks
 from shipgauge.llm.spans import using
 from shipgauge.llm.suffix_levels import (
     COMMON_SLOTS,
@@ -61,13 +60,8 @@ def _common_slots(texts: DataFrame, windows: Windows, shard_bytes: int) -> np.nd
 
 def _spans_by_shard(spans: np.ndarray, shards: int) -> dict[str, pa.Array]:
     spans = united(spans)
-    order, numbers, bounds = dealt(scrambled(spans["doc_id"].copy()), shards)
-    parts = [spans.take(order[start:end]).tobytes() for start, end in pairwise(bounds)]
-    return {"shard": pa.array(numbers), "spans": pa.array(parts, pa.binary())}
-
-
-def _spans_in(table: pa.Table) -> np.ndarray:
-    return np.frombuffer(b"".join(table["spans"].drop_null().to_pylist()), SPAN)
+    numbers, parcels = arrays.parcels(spans, spans["doc_id"] ^ spans["version"], shards)
+    return {"shard": pa.array(numbers), "spans": parcels}
 
 
 def _sorted_runs(texts: DataFrame, windows: Windows, slots: np.ndarray, shards: int) -> DataFrame:
@@ -76,11 +70,11 @@ def _sorted_runs(texts: DataFrame, windows: Windows, slots: np.ndarray, shards:
     def index(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         common = np.zeros(COMMON_SLOTS, bool)
         common[slots] = True
-        entries, owners, hashes = windows.anchored(*bytes_of(batch["text"]), common)
+        entries, owners, hashes = windows.anchored(*arrays.bytes_of(batch["text"]), common)
         for name in ("doc_id", "version"):
             entries[name] = batch[name].to_numpy()[owners]
         suffix_array, copies = windows.suffix_order(entries)
-        order, numbers, bounds = dealt(scrambled(hashes[suffix_array]), shards)
+        order, numbers, bounds = arrays.dealt(arrays.scrambled(hashes[suffix_array]), shards)
         entries = entries.take(suffix_array[order])
         compressor = zstandard.ZstdCompressor(level=1)
         runs = [windows.packed(entries[start:end], compressor) for start, end in pairwise(bounds)]
@@ -105,11 +99,11 @@ def _batches(runs: pa.ChunkedArray, windows: Windows, size: int) -> Iterator[np.
 
 
 def _spans_per_text(table: pa.Table) -> pa.Table:
-    spans = united(_spans_in(table))
-    bounds = run_bounds(spans["doc_id"], spans["version"])
+    spans = united(arrays.unpacked(table["spans"], SPAN))
+    bounds = arrays.run_bounds(spans["doc_id"], spans["version"])
     texts = {name: spans[name][bounds[:-1]] for name in ("doc_id", "version")}
     edges = np.column_stack([spans["start"], spans["end"]]).ravel()
-    return pa.table(texts | {"edges": lists_of(edges, 2 * bounds)})
+    return pa.table(texts | {"edges": arrays.lists_of(edges, 2 * bounds)})
 
 
 def _repeated_spans(
@@ -123,7 +117,8 @@ def _repeated_spans(
     def match(table: pa.Table) -> pa.Table:
         family = LevelFamily(windows)
         found = [family.add(batch) for batch in _batches(table["entries"], windows, batch_entries)]
-        return pa.table(_spans_by_shard(np.concatenate([_spans_in(table), *found]), shards))
+        found.append(arrays.unpacked(table["spans"], SPAN))
+        return pa.table(_spans_by_shard(np.concatenate(found), shards))
 
     found = tasks.map_shards(runs, shards, match, "shard int, spans binary")
     schema = "doc_id long, version int, edges array<int>"

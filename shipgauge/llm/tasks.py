@@ -23,6 +23,7 @@ from shipgauge.sources import files
 MAX_BROADCAST_BYTES = 32 << 20
 
 _ROW_OVERHEAD_BYTES = 32
+_LEAST_FILL = 1 / 64
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SUPPLIED: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
@@ -67,8 +68,10 @@ def text_bytes(rows: DataFrame, name: str = "text") -> int:
 
 
 def shard_count(spark: SparkSession, amount: float, per_shard: float) -> int:
-    """Enough shards to hold ``amount``, and at least one for every shuffle partition."""
-    return max(math.ceil(amount / per_shard), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    """Enough shards to hold ``amount``, and one per shuffle partition unless they would be tiny."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    needed = amount / per_shard
+    return max(math.ceil(needed), min(partitions, math.ceil(needed / _LEAST_FILL)), 1)
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
