@@ -38,6 +38,13 @@ _SAMPLES_PER_SHARD = 4096
 _COMMON_SAMPLES = 8
 _MAX_COMMON_GRAMS = COMMON_SLOTS // 8
 
+# Which copies collapse in a slice depends on the order of rows. If a task is repeated after a loss
+# and gets its rows in another order, the tasks that read its first output must be repeated too.
+_CONSISTENT_RETRIES = (
+    "spark.sql.shuffle.orderIndependentChecksum.enabled",
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch",
+)
+
 _RUNS = pa.schema({"shard": pa.int32(), "entries": pa.list_(pa.binary()), "spans": pa.binary()})
 
 
@@ -122,7 +129,8 @@ def _repeated_spans(
 
     found = tasks.map_shards(runs, shards, match, "shard int, spans binary")
     schema = "doc_id long, version int, edges array<int>"
-    return tasks.stored(tasks.map_shards(found, shards, _spans_per_text, schema))
+    with tasks.switched_on(texts.sparkSession, *_CONSISTENT_RETRIES):
+        return tasks.stored(tasks.map_shards(found, shards, _spans_per_text, schema))
 
 
 def _with_edges(

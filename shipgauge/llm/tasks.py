@@ -8,6 +8,7 @@ import re
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow as pa
@@ -45,18 +46,26 @@ def supply_library(spark: SparkSession) -> None:
     _SUPPLIED.add(context)
 
 
+@contextmanager
+def switched_on(spark: SparkSession, *settings: str) -> Iterator[None]:
+    """Turn boolean settings of the session on until the block ends."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name in settings:
+            spark.conf.set(name, "true")
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def stored(rows: DataFrame, scratch: files.Scratch | None = None) -> DataFrame:
     """``rows`` as read back from the shared folder, with the shuffle files behind them released.
 
     Without ``scratch`` the copy stays, for a lazy result to read.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with switched_on(rows.sparkSession, _SHUFFLE_CLEANUP):
         return scratch.save(rows) if scratch else files.checkpointed(rows)
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
 
 
 def text_or_empty(name: str = "text") -> Column:
