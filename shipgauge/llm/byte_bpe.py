@@ -141,3 +141,14 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
         return [decode_ids(rank_file.value, batch["ids"])]
 
     return tasks.with_computed(encoded, compute, "decoded binary", text="ids")
+
+
+def round_trip(documents: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """:func:`encode` followed by :func:`decode`, with one Python worker per task instead of two."""
+    rank_file = _shared(documents, ranks_path)
+
+    def compute(batch: pa.RecordBatch) -> list[pa.Array]:
+        ids = kept_by_worker(Encoder, rank_file.value, pattern).encode(batch["text"])
+        return [ids, decode_ids(rank_file.value, ids)]
+
+    return tasks.with_computed(documents, compute, "ids array<int>, decoded binary")

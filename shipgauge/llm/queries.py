@@ -80,8 +80,7 @@ def byte_bpe_round_trip(
 ) -> DataFrame:
     """Encode every document and decode it again: its token count and digests of both results."""
     ranks = _vocabulary("byte_bpe_50k.tiktoken", tokenizer_dir)
-    encoded = byte_bpe.encode(_texts(spark, data_dir), ranks).drop("text")
-    return byte_bpe.decode(encoded, ranks).select(
+    return byte_bpe.round_trip(_texts(spark, data_dir), ranks).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
