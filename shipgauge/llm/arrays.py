@@ -12,7 +12,7 @@ import zstandard
 
 
 def text_slices(batch: pa.RecordBatch, name: str, size: int) -> Iterator[pa.RecordBatch]:
-    """Runs of whole rows in which a text column has about ``size`` bytes, or a list ``size`` items."""
+    """Runs of whole rows in which a column has about ``size`` bytes of text, or items of lists."""
     column = batch[name]
     measure = pc.list_value_length if pa.types.is_nested(column.type) else pc.binary_length
     lengths = measure(column).fill_null(0).to_numpy()
@@ -50,7 +50,9 @@ def owners_of(offsets: np.ndarray) -> np.ndarray:
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The integers of each range, one range after another."""
     offsets = offsets_of(lengths)
-    return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
+    integers = np.repeat(starts - offsets[:-1], lengths)
+    integers += np.arange(offsets[-1])
+    return integers
 
 
 def run_starts(*columns: np.ndarray) -> np.ndarray:
@@ -99,7 +101,7 @@ def records_of(layout: np.dtype, *columns: np.ndarray | int) -> np.ndarray:
 
 
 def packed(parts: Iterable[np.ndarray]) -> pa.Array:
-    """Each array of records as one binary value. Laid out byte by byte, ids and counts shrink well."""
+    """Each array of records as one binary value. Laid out byte by byte, numbers shrink well."""
     compressor = zstandard.ZstdCompressor(level=1)
     planes = (part.view(np.uint8).reshape(-1, part.itemsize).T.tobytes() for part in parts)
     return pa.array([compressor.compress(data) for data in planes], pa.binary())

@@ -1,15 +1,16 @@
 """One shard of an inverted index, and block-max WAND over it for many queries at once.
 
 WAND scores a document only if the upper bounds of the lists that may hold it add up to the query's
-threshold, its k-th best score so far. Ding and Suel, "Faster Top-k Document Retrieval Using Block-Max
-Indexes" (2011), tighten those bounds with a maximum per block of each list. Here all lists share their
-block boundaries, so the cursors of all terms and queries advance together, and the pivot test of a
-block is one array operation. A short list has blocks of one posting, whose bounds are exact.
+threshold, its k-th best score so far. Ding and Suel, "Faster Top-k Document Retrieval Using
+Block-Max Indexes" (2011), tighten those bounds with a maximum per block of each list. Here all
+lists share their block boundaries, so the cursors of all terms and queries advance together, and
+the pivot test of a block is one array operation. A short list has blocks of one posting, whose
+bounds are exact.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -23,6 +24,7 @@ SCORE_DECIMALS = 8
 
 _BLOCK_DOCUMENTS = 128
 _LONG_LIST_SHARE = 1 / 32
+_LONGEST_SHORT_LIST = 16
 _CELLS_AT_ONCE = 1 << 20
 _SLACK = 10.0**-SCORE_DECIMALS
 
@@ -39,7 +41,7 @@ class Shard:
 
     @classmethod
     def of(cls, doc_ids: np.ndarray, texts: pa.Array) -> Shard:
-        """Documents are numbered by their commonest term and their length, which keeps blocks alike."""
+        """Documents are numbered by their commonest term and their length, for tight blocks."""
         vocabulary, codes, offsets = terms_of(texts)
         terms, ranks = np.unique(hashes_of(vocabulary), return_inverse=True)
         keys = np.sort(ranks[codes] * len(texts) + arrays.owners_of(offsets))
@@ -52,12 +54,13 @@ class Shard:
         order = np.lexsort([-lengths, commonest.astype(np.int32)])
         postings = arrays.records_of(POSTING, np.argsort(order)[document], frequency)
         holders = np.bincount(term, minlength=len(terms)).astype(np.int32)
-        return cls(doc_ids[order], lengths[order], terms[holders > 0], holders[holders > 0], postings)
+        is_used = holders > 0
+        return cls(doc_ids[order], lengths[order], terms[is_used], holders[is_used], postings)
 
 
 @dataclass(frozen=True)
 class QueryBlock:
-    """Queries as lists of ``codes`` into sorted ``terms``, whose ``weights`` hold for the corpus."""
+    """Queries as lists of ``codes`` into sorted ``terms``, with the corpus-wide ``weights``."""
 
     ids: np.ndarray
     offsets: np.ndarray
@@ -65,6 +68,15 @@ class QueryBlock:
     terms: np.ndarray
     weights: np.ndarray
 
+    def grouped(self) -> QueryBlock:
+        """The queries by their commonest term and their length, so that neighbours skip alike."""
+        lengths, commonest = np.diff(self.offsets), np.full(len(self.ids), np.inf)
+        np.minimum.at(commonest, arrays.owners_of(self.offsets), self.weights[self.codes])
+        order = np.lexsort([lengths, commonest])
+        codes = self.codes[arrays.ranges(self.offsets[order], lengths[order])]
+        offsets = arrays.offsets_of(lengths[order])
+        return replace(self, ids=self.ids[order], offsets=offsets, codes=codes)
+
 
 @dataclass(frozen=True)
 class Bm25:
@@ -90,21 +102,19 @@ class Leaders:
         self.blocks_skipped = 0
 
     def offer(self, queries: np.ndarray, doc_ids: np.ndarray, scores: np.ndarray) -> None:
-        """Take a row of ``scores`` for each of ``queries``. A score of zero is no match."""
-        qualifies = scores > np.maximum(self.thresholds[queries, None] - _SLACK, 0)
-        rows = np.flatnonzero(qualifies.any(axis=1))
-        queries = queries[rows]
-        offered = np.where(qualifies[rows], scores[rows].round(SCORE_DECIMALS), -np.inf)
-        scores = np.hstack([self.scores[queries], offered])
-        doc_ids = np.hstack([self.doc_ids[queries], np.broadcast_to(doc_ids, offered.shape)])
-        order = np.lexsort([doc_ids, -scores])[:, : self.scores.shape[1]]
-        self.scores[queries] = np.take_along_axis(scores, order, axis=1)
-        self.doc_ids[queries] = np.take_along_axis(doc_ids, order, axis=1)
-        self.thresholds[queries] = np.maximum(self.thresholds[queries], self.scores[queries, -1])
+        """Take scored pairs of a query and a document."""
+        offered_to, k = np.unique(queries), self.scores.shape[1]
+        queries = np.append(offered_to.repeat(k), queries)
+        doc_ids = np.append(self.doc_ids[offered_to], doc_ids)
+        scores = np.append(self.scores[offered_to], scores.round(SCORE_DECIMALS))
+        order = np.lexsort([doc_ids, -scores, queries])
+        best = order[np.searchsorted(queries[order], offered_to)[:, None] + np.arange(k)]
+        self.doc_ids[offered_to], self.scores[offered_to] = doc_ids[best], scores[best]
+        self.thresholds[offered_to] = np.maximum(self.thresholds[offered_to], scores[best[:, -1]])
 
 
 class ShardSearch:
-    """The lists of a shard that a block of queries asks for, with their impacts and block maxima."""
+    """The lists of a shard that some queries ask for, with their impacts and block maxima."""
 
     def __init__(self, shard: Shard, queries: QueryBlock, ranking: Bm25, mean_length: float):
         self._shard, self._queries = shard, queries
@@ -119,48 +129,77 @@ class ShardSearch:
         self._starts, sizes = np.zeros((2, len(queries.terms)), np.int64)
         self._starts[is_held] = arrays.offsets_of(shard.holders)[places]
         sizes[is_held] = shard.holders[places]
-        is_long = sizes > max(len(shard.doc_ids) * _LONG_LIST_SHARE, 1 / _LONG_LIST_SHARE)
-        self._short_sizes = np.where(is_long, 0, sizes)
-        self._long_rows = np.where(is_long, np.cumsum(is_long) - 1, -1)
+        is_long = sizes > max(len(shard.doc_ids) * _LONG_LIST_SHARE, _LONGEST_SHORT_LIST)
+        self._short_sizes = np.where(is_long, 0, sizes).astype(np.int32)
+        self._long_rows = np.where(is_long, np.cumsum(is_long) - 1, -1).astype(np.int32)
 
         postings = arrays.ranges(self._starts[is_long], sizes[is_long])
-        impacts = np.zeros((is_long.sum(), len(shard.doc_ids)))
-        rows = np.arange(len(impacts)).repeat(sizes[is_long])
-        impacts[rows, self._documents[postings]] = self._impacts[postings]
+        self._long_impacts = np.zeros((len(shard.doc_ids), is_long.sum()))
+        lists = np.arange(is_long.sum()).repeat(sizes[is_long])
+        self._long_impacts[self._documents[postings], lists] = self._impacts[postings]
         self._firsts = np.arange(0, len(shard.doc_ids), _BLOCK_DOCUMENTS)
-        self._maxima = np.maximum.reduceat(impacts, self._firsts, axis=1)
-        self._blocks = []
-        for first, maxima in zip(self._firsts, self._maxima.T):
-            span, lists = slice(first, first + _BLOCK_DOCUMENTS), np.flatnonzero(maxima)
-            self._blocks.append((span, lists, impacts[lists, span]))
+        self._blocks, maxima = [], []
+        for impacts in np.split(self._long_impacts.astype(np.float32), self._firsts[1:]):
+            maxima.append(impacts.max(axis=0))
+            self._blocks.append((lists := np.flatnonzero(maxima[-1]), impacts[:, lists]))
+        self._maxima = np.array(maxima)
 
     def run(self, leaders: Leaders) -> None:
         """Offer ``leaders`` every document of the shard that could enter them."""
         offsets = self._queries.offsets
-        visits = arrays.offsets_of(self._short_sizes[self._queries.codes])[offsets[:-1]]
-        cells = np.arange(len(visits)) * (len(self._shard.doc_ids) + len(self._maxima)) + visits
+        sizes = self._short_sizes[self._queries.codes]
+        visits = arrays.offsets_of(sizes)[offsets[:-1]]
+        cells = np.arange(len(visits)) * sum(self._long_impacts.shape) + visits
         for first, end in pairwise(arrays.run_bounds(cells // _CELLS_AT_ONCE)):
-            self._run_some(leaders, first, offsets[first : end + 1])
-
-    def _run_some(self, leaders: Leaders, first: int, offsets: np.ndarray) -> None:
-        codes = self._queries.codes[offsets[0] : offsets[-1]]
-        owners, count = arrays.owners_of(offsets), len(offsets) - 1
-        width = len(self._shard.doc_ids)
-
-        sizes = self._short_sizes[codes]
-        postings = arrays.ranges(self._starts[codes], sizes)
-        cells = (owners * width).repeat(sizes) + self._documents[postings]
-        short = np.bincount(cells, self._impacts[postings], count * width).reshape(count, width)
-
-        rows = self._long_rows[codes]
-        asks = np.zeros((len(self._maxima), count))
-        asks[rows[rows >= 0], owners[rows >= 0]] = 1
-        bounds = np.maximum.reduceat(short, self._firsts, axis=1) + asks.T @ self._maxima
-        for bound, (span, lists, impacts) in zip(bounds.T, self._blocks):
-            needed = np.maximum(leaders.thresholds[first : first + count] - 2 * _SLACK, 0)
-            live = np.flatnonzero(bound > needed)
+            terms = slice(offsets[first], offsets[end])
+            codes, owners = self._queries.codes[terms], arrays.owners_of(offsets[first : end + 1])
+            short = self._short_scores(codes, owners, sizes[terms], end - first)
+            asks = np.zeros((self._maxima.shape[1] + 1, end - first), np.float32)
+            asks[self._long_rows[codes], owners] = 1
+            self._walk_blocks(leaders, first, short, asks[:-1])
+
+    def _short_scores(
+        self, codes: np.ndarray, owners: np.ndarray, sizes: np.ndarray, count: int
+    ) -> np.ndarray:
+        """What the short lists add for each of ``count`` queries and each document."""
+        held, width = np.flatnonzero(sizes), len(self._shard.doc_ids)
+        postings = arrays.ranges(self._starts[codes[held]], sizes[held])
+        cells = (owners[held] * width).repeat(sizes[held])
+        cells += self._documents.take(postings)
+        return np.bincount(cells, self._impacts.take(postings), count * width).reshape(count, width)
+
+    def _walk_blocks(
+        self, leaders: Leaders, first: int, short: np.ndarray, asks: np.ndarray
+    ) -> None:
+        """Skip each block for the queries that its bound rules out, and score it for the others.
+
+        Single precision, with room for its error, picks the documents that are then scored exactly.
+        They are offered at intervals that double, so thresholds rise early and cheaply.
+        """
+        thresholds = leaders.thresholds[first : first + len(short)]
+        tolerance = 1 - (len(asks) + 2) * float(np.finfo(np.float32).eps)
+        bounds = np.maximum.reduceat(short, self._firsts, axis=1).T + self._maxima @ asks
+        waiting = []
+        for number, (start, (lists, impacts)) in enumerate(zip(self._firsts, self._blocks), 1):
+            needed = np.maximum(thresholds * tolerance - _SLACK, 0)
+            live = np.flatnonzero(bounds[number - 1] > needed)
             leaders.blocks_scored += len(live)
-            leaders.blocks_skipped += count - len(live)
+            leaders.blocks_skipped += len(short) - len(live)
             if len(live):
-                scores = asks[lists].take(live, axis=1).T @ impacts + short[live, span]
-                leaders.offer(first + live, self._shard.doc_ids[span], scores)
+                asking = asks[lists] if len(live) == len(short) else asks[lists].take(live, axis=1)
+                rough = short[live, start : start + len(impacts)] + asking.T @ impacts.T
+                rows, places = np.divmod(np.flatnonzero(rough > needed[live, None]), len(impacts))
+                waiting += [(live[rows], start + places)] if len(rows) else []
+            if waiting and (number.bit_count() == 1 or number == len(self._blocks)):
+                queries, documents = map(np.concatenate, zip(*waiting))
+                scores = short[queries, documents] + self._long_scores(asks, queries, documents)
+                leaders.offer(first + queries, self._shard.doc_ids[documents], scores)
+                waiting = []
+
+    def _long_scores(
+        self, asks: np.ndarray, queries: np.ndarray, documents: np.ndarray
+    ) -> np.ndarray:
+        (queries, columns), (documents, rows) = (
+            np.unique(numbers, return_inverse=True) for numbers in (queries, documents)
+        )
+        return (self._long_impacts[documents] @ asks[:, queries].astype(float))[rows, columns]

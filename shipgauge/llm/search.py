@@ -1,11 +1,12 @@
 """Exact top-k BM25 search over a sharded inverted index.
 
-Each slice of the corpus becomes a shard where it is read, without a shuffle. Document counts, lengths
-and term frequencies are summed over all shards, so a score is the same wherever it is computed and the
-shards' best documents merge exactly. See :mod:`shipgauge.llm.block_max` for the search in a shard.
+Each slice of the corpus becomes a shard where it is read, without a shuffle. Document counts,
+lengths and term frequencies are summed over all shards, so a score is the same wherever it is
+computed and the shards' best documents merge exactly. See :mod:`shipgauge.llm.block_max` for the
+search in a shard.
 
-Queries are broadcast in blocks of bounded size. Each block meets the shards in waves of growing size,
-and the k-th best scores of earlier waves are the thresholds that later ones start from.
+Queries are broadcast in blocks of bounded size. Each block meets the shards in waves of growing
+size, and the k-th best scores of earlier waves are the thresholds that later ones start from.
 """
 
 from __future__ import annotations
@@ -74,7 +75,8 @@ def build_index(
         lists = {name: arrays.lists_of(shard[name], [0, len(shard[name])]) for name in _LISTS}
         yield pa.record_batch(lists | {"postings": arrays.packed([shard["postings"]])})
 
-    first_waves = tasks.text_bytes(texts) / shard_bytes / (2 * spark.sparkContext.defaultParallelism)
+    first_wave_bytes = 2 * spark.sparkContext.defaultParallelism * shard_bytes
+    first_waves = tasks.text_bytes(texts) / first_wave_bytes
     draw = F.pmod(F.xxhash64("doc_ids"), F.lit(max(round(first_waves), 1)))
     wave = F.ceil(F.log(float(_WAVE_GROWTH + 1), draw + 1)).cast("int")
     shards = tasks.map_texts(texts, invert, _SHARDS, slice_bytes=shard_bytes)
@@ -106,7 +108,7 @@ def _query_block(queries: DataFrame, index: Index, ranking: Bm25, documents: int
         codes=codes.astype(np.int32),
         terms=terms,
         weights=ranking.weight(known["holders"].to_numpy(), documents),
-    )
+    ).grouped()
 
 
 def _leaders(
@@ -126,8 +128,8 @@ def _leaders(
                 lists = (batch[name][row].values.to_numpy() for name in _LISTS)
                 shard = Shard(*lists, arrays.unpacked(batch["postings"].slice(row, 1), POSTING))
                 ShardSearch(shard, block.value, ranking, mean_length).run(leaders)
-        query, place = np.nonzero(np.isfinite(leaders.scores))
-        found = [block.value.ids[query], leaders.doc_ids[query, place], leaders.scores[query, place]]
+        filled = np.nonzero(np.isfinite(leaders.scores))
+        found = [block.value.ids[filled[0]], leaders.doc_ids[filled], leaders.scores[filled]]
         yield pa.record_batch(found, names=["query_id", "doc_id", "score"])
 
     return shards.mapInArrow(search_shards, _FOUND)
@@ -140,14 +142,15 @@ def top_k(
     ranking: Bm25 = Bm25(),
     block_terms: int = 1 << 21,
 ) -> DataFrame:
-    """The ``k`` best documents of each query: ``query_id``, ``rank``, ``doc_id`` and BM25 ``score``.
+    """Each query's ``k`` best documents: ``query_id``, ``rank``, ``doc_id`` and BM25 ``score``.
 
-    ``queries`` has ``query_id`` and ``text``. Each distinct term of a query counts once, and a match
-    needs one of them. Scores are rounded to eight decimals, so that the order of a sum breaks no tie;
-    ties go to the smaller id. A broadcast block holds about ``block_terms`` terms of queries.
+    ``queries`` has ``query_id`` and ``text``. Each distinct term of a query counts once, and a
+    match needs one of them. Scores are rounded to eight decimals, so that the order of a sum breaks
+    no tie; ties go to the smaller id. A broadcast block holds about ``block_terms`` terms of
+    queries.
 
-    Rows with the same id are one query with all their terms. A query without an id or without a known
-    term finds nothing. Other columns are ignored.
+    Rows with the same id are one query with all their terms. A query without an id or without a
+    known term finds nothing. Other columns are ignored.
     """
     spark = index.spark
     tasks.supply_library(spark)
@@ -159,12 +162,13 @@ def top_k(
 
     def answered(block: QueryBlock, scratch: files.Scratch) -> DataFrame:
         shared = spark.sparkContext.broadcast(block)
-        floors, best = np.zeros(len(block.ids)), None
+        floors, by_id, best = np.zeros(len(block.ids)), np.argsort(block.ids), None
         for wave, *_ in waves:
             shards = index.shards.where(F.col("wave") == wave)
             if best is not None:
                 last = best.where(F.col("position") == k).toArrow()
-                floors[np.searchsorted(block.ids, last["query_id"])] = last["score"].to_numpy()
+                filled = by_id[np.searchsorted(block.ids, last["query_id"], sorter=by_id)]
+                floors[filled] = last["score"].to_numpy()
             found = _leaders(shards, shared, floors, k, ranking, mean_length)
             found = found if best is None else found.union(best.drop("position"))
             ranked = top_per_group(found, ["query_id"], [F.desc("score"), "doc_id"], k)
