@@ -13,6 +13,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -55,7 +56,11 @@ def stored_columns(scan: DataFrame) -> list[set[str]]:
     reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
     for number in {0, len(paths) - 1} if len(paths) else ():
         path = hadoop_path(uri(paths[number]))
-        footer = reader.readFooter(spark._jsc.hadoopConfiguration(), path)
+        try:
+            footer = reader.readFooter(spark._jsc.hadoopConfiguration(), path)
+        except Py4JJavaError:
+            # A broken file fails the scan, and so only the job that needs it.
+            continue
         schema = footer.getFileMetaData().getSchema()
         found.append({schema.getFieldName(n).lower() for n in range(schema.getFieldCount())})
     return found
