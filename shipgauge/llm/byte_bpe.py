@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame
 
 from shipgauge.llm import tasks
 from shipgauge.llm.arrays import lists_of, offsets_of
-from shipgauge.llm.words import TokenMemo, kept_by_worker
+from shipgauge.llm.words import TokenMemo
+from shipgauge.llm.workers import kept_by_worker
 
 # The pieces that GPT-2 vocabularies encode separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 
 from shipgauge.llm import tasks
 from shipgauge.llm.license_texts import TEMPLATES
-from shipgauge.llm.words import kept_by_worker
+from shipgauge.llm.workers import kept_by_worker
 
 CUES = (
     "licen[sc]|copyright|reserved|permission|distribut|warrant|software|conditions|domain|commons|"

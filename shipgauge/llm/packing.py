@@ -26,7 +26,8 @@ from tokenizers import Tokenizer
 
 from shipgauge.llm import tasks
 from shipgauge.llm.arrays import bytes_of, lists_of, offsets_of, owners_of, ranges
-from shipgauge.llm.words import TokenMemo, kept_by_worker, split_at_spaces
+from shipgauge.llm.words import TokenMemo, split_at_spaces
+from shipgauge.llm.workers import kept_by_worker
 
 _WORDS_PER_CALL = 256
 _SEPARATOR = " ~ "

@@ -21,6 +21,7 @@ SPAN = np.dtype([("doc_id", "i8"), ("version", "i4"), ("start", "i4"), ("end", "
 COMMON_SLOTS = 1 << 22
 
 _GRAM_BYTES = 12
+_GRAMS_AT_ONCE = 1 << 15
 _LAST_RANK = np.uint32(1 << 31)
 
 
@@ -35,13 +36,20 @@ def gram_hashes(data: np.ndarray, width: int) -> np.ndarray:
     return hashes
 
 
-def _window_minima(values: np.ndarray, width: int) -> np.ndarray:
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        values = np.minimum(values[:-step], values[step:])
-        covered += step
-    return values
+def _lowest_ranking(hashes: np.ndarray, common: np.ndarray, width: int) -> np.ndarray:
+    """For every ``width`` consecutive grams, the place of the first one with the lowest rank."""
+    places = np.empty(len(hashes) - width + 1, np.uint32)
+    for first in range(0, len(places), _GRAMS_AT_ONCE):
+        some = hashes[first : first + _GRAMS_AT_ONCE + width - 1]
+        ranks = (some >> 1) | (common[some % COMMON_SLOTS] * _LAST_RANK)
+        least = (ranks.astype(np.int64) << 31) | np.arange(first, first + len(some))
+        covered = 1
+        while covered < width:
+            step = min(covered, width - covered)
+            least = np.minimum(least[:-step], least[step:])
+            covered += step
+        places[first : first + len(least)] = least & ((1 << 31) - 1)
+    return places
 
 
 def _as_strings(rows: np.ndarray) -> np.ndarray:
@@ -97,9 +105,7 @@ class Windows:
         if not len(starts):
             return np.zeros(0, self.entry), starts, starts
         hashes = gram_hashes(data, self.gram)
-        ranks = (hashes >> 1) | (common[hashes % COMMON_SLOTS] * _LAST_RANK)
-        ranked = (ranks.astype(np.uint64) << 32) | np.arange(len(ranks), dtype=np.uint32)
-        chosen = _window_minima(ranked, self.reach + 1).astype(np.uint32)[starts]
+        chosen = _lowest_ranking(hashes, common, self.reach + 1)[starts]
         bounds = run_bounds(chosen)
         anchors = chosen[bounds[:-1]].astype(np.int64)
         owners = np.searchsorted(offsets, anchors, side="right") - 1

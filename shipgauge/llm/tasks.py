@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import math
 import re
+import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shipgauge.llm.arrays import text_slices
+from shipgauge.llm.workers import begin_task, release_memory
 from shipgauge.operators.skew import lookup
 from shipgauge.sources import files
 
@@ -104,12 +106,14 @@ def map_texts(
     slice_bytes: int = 2 << 20,
 ) -> DataFrame:
     """Apply ``convert`` to slices of ``rows`` that hold about ``slice_bytes`` of text each."""
+    job = uuid.uuid4().hex
 
     def convert_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        begin_task(job)
         for batch in batches:
             for part in text_slices(batch, text, slice_bytes):
                 yield from convert(part)
-            pa.default_memory_pool().release_unused()
+            release_memory()
 
     supply_library(rows.sparkSession)
     return rows.mapInArrow(convert_all, schema)
@@ -144,9 +148,11 @@ def map_shards(
     by: Sequence[str] = ("shard",),
 ) -> DataFrame:
     """Apply ``convert`` to each ``by`` group. The caller has cut the groups to a bounded size."""
+    job = uuid.uuid4().hex
 
     def convert_one(table):
-        pa.default_memory_pool().release_unused()
+        begin_task(job)
+        release_memory()
         return convert(table)
 
     supply_library(rows.sparkSession)
