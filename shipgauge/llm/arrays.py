@@ -10,6 +10,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 
+# A record starts with numbers, which shrink best laid out byte by byte. Any text follows them.
+_NUMBER_BYTES = 32
+
 
 def text_slices(batch: pa.RecordBatch, name: str, size: int) -> Iterator[pa.RecordBatch]:
     """Runs of whole rows in which a column has about ``size`` bytes of text, or items of lists."""
@@ -84,14 +87,6 @@ def scrambled(values: np.ndarray) -> np.ndarray:
     return (mixed ^ (mixed >> 31)).view(np.int64)
 
 
-def dealt(hashes: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Deal items by hash: a stable order that groups them, the shards in use, and their offsets."""
-    shard = (hashes % shards).astype(np.min_scalar_type(shards))
-    order = np.argsort(shard, kind="stable")
-    bounds = run_bounds(shard[order])
-    return order, shard[order[bounds[:-1]]].astype(np.int32), bounds
-
-
 def records_of(layout: np.dtype, *columns: np.ndarray | int) -> np.ndarray:
     """A structured array with the given fields, of which the first is an array."""
     records = np.empty(len(columns[0]), layout)
@@ -101,27 +96,23 @@ def records_of(layout: np.dtype, *columns: np.ndarray | int) -> np.ndarray:
 
 
 def packed(parts: Iterable[np.ndarray]) -> pa.Array:
-    """Each array of records as one binary value. Laid out byte by byte, numbers shrink well."""
-    compressor = zstandard.ZstdCompressor(level=1)
-    planes = (part.view(np.uint8).reshape(-1, part.itemsize).T.tobytes() for part in parts)
-    return pa.array([compressor.compress(data) for data in planes], pa.binary())
-
-
-def unpacked(parcels: pa.Array | pa.ChunkedArray, layout: np.dtype) -> np.ndarray:
-    """All records in the values that :func:`packed` made. Nulls hold none."""
-    reader = zstandard.ZstdDecompressor()
-    parts = [np.zeros((0, layout.itemsize), np.uint8)]
-    for parcel in parcels.drop_null():
-        planes = np.frombuffer(reader.decompress(parcel.as_py()), np.uint8)
-        parts.append(planes.reshape(layout.itemsize, -1).T)
-    return np.ascontiguousarray(np.concatenate(parts)).view(layout).ravel()
-
-
-def parcels(records: np.ndarray, keys: np.ndarray, shards: int) -> tuple[np.ndarray, pa.Array]:
-    """Deal records by a 64-bit key: the shards in use, and one packed value for each.
-
-    Shuffling these instead of a row per record takes a fraction of the bytes and of the time.
-    """
-    order, numbers, bounds = dealt(scrambled(np.ascontiguousarray(keys)), shards)
-    records = records.take(order)
-    return numbers, packed(records[start:end] for start, end in pairwise(bounds))
+    """Each array of records as one compressed binary value."""
+    compressor, values = zstandard.ZstdCompressor(level=1), []
+    for part in parts:
+        rows = part.view(np.uint8).reshape(-1, part.itemsize)
+        data = rows[:, :_NUMBER_BYTES].T.tobytes() + rows[:, _NUMBER_BYTES:].tobytes()
+        values.append(compressor.compress(data))
+    return pa.array(values, pa.binary())
+
+
+def unpacked(values: Iterable[pa.BinaryScalar], layout: np.dtype) -> np.ndarray:
+    """All records in the values that :func:`packed` made."""
+    reader, numbers = zstandard.ZstdDecompressor(), min(layout.itemsize, _NUMBER_BYTES)
+    frames = [value.as_buffer() for value in values]
+    offsets = offsets_of([zstandard.frame_content_size(frame) for frame in frames])
+    rows = np.empty((offsets[-1] // layout.itemsize, layout.itemsize), np.uint8)
+    for frame, (start, end) in zip(frames, pairwise(offsets // layout.itemsize)):
+        data, count = np.frombuffer(reader.decompress(frame), np.uint8), end - start
+        rows[start:end, :numbers] = data[: numbers * count].reshape(numbers, count).T
+        rows[start:end, numbers:] = data[numbers * count :].reshape(count, rows.shape[1] - numbers)
+    return rows.view(layout).ravel()

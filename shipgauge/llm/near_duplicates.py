@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from shipgauge.llm import arrays, tasks
 from shipgauge.llm.count_tree import merged_labels
+from shipgauge.llm.exchange import PARCELS, Exchange
 from shipgauge.llm.words import hashes_of, words_of
 from shipgauge.operators.components import connected_components
 from shipgauge.operators.skew import lookup
@@ -96,9 +97,9 @@ def _summed(shares: np.ndarray) -> np.ndarray:
     return sums
 
 
-def _shares_of_shard(table: pa.Table, shards: int) -> pa.Table:
+def _shares_of_shard(table: pa.Table, exchange: Exchange) -> pa.Table:
     """Count one shard's shingles, and tell each document about those that it shares."""
-    postings = arrays.unpacked(table["postings"], _POSTING)
+    postings = exchange.open(table, "postings")
     postings = postings.take(np.argsort(postings["shingle"]))
     bounds = arrays.run_bounds(postings["shingle"])
     holders = np.diff(bounds)
@@ -106,13 +107,13 @@ def _shares_of_shard(table: pa.Table, shards: int) -> pa.Table:
     doc_ids = postings["doc_id"][np.repeat(holders > 1, holders)]
     holders = holders[holders > 1]
     counted = arrays.records_of(_SHARE, doc_ids, holders.repeat(holders), first.repeat(holders), 1)
-    shares = np.concatenate([_summed(counted), arrays.unpacked(table["shares"], _SHARE)])
-    return pa.table([*arrays.parcels(shares, shares["doc_id"], shards)], ["shard", "shares"])
+    shares = np.concatenate([_summed(counted), exchange.open(table, "shares")])
+    return pa.table(exchange.send("shares", shares, shares["doc_id"]))
 
 
-def _prefixes_of_shard(table: pa.Table, percent: int) -> pa.Table:
+def _prefixes_of_shard(table: pa.Table, exchange: Exchange, percent: int) -> pa.Table:
     """Keep the shares of each document that reach into its prefix, rarest shingles first."""
-    shares = arrays.unpacked(table["shares"], _SHARE)
+    shares = exchange.open(table, "shares")
     wholes = np.sort(shares[shares["holders"] == _WHOLE_SET], order=["doc_id", "first"])
     bounds = arrays.run_bounds(wholes["doc_id"])
     sizes = np.diff(arrays.offsets_of(wholes["shingles"])[bounds])
@@ -136,7 +137,7 @@ def _prefixes(texts: DataFrame, width: int, percent: int) -> DataFrame:
     shards = tasks.shard_count(texts.sparkSession, total, _SHARD_BYTES)
     known = _common_shingles(texts, width, total / shards)
     shared = texts.sparkSession.sparkContext.broadcast(known)
-    schema = pa.schema({"shard": pa.int32(), "postings": pa.binary(), "shares": pa.binary()})
+    exchange = Exchange.to(shards, postings=_POSTING, shares=_SHARE)
 
     def post(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         hashes, offsets = shingle_sets(batch["text"], width)
@@ -144,22 +145,19 @@ def _prefixes(texts: DataFrame, width: int, percent: int) -> DataFrame:
         holders = doc_ids.repeat(np.diff(offsets))
         is_common, places = arrays.find(common["shingle"], hashes)
         postings = arrays.records_of(_POSTING, holders[~is_common], hashes[~is_common] >> 32)
-        numbers, parcels = arrays.parcels(postings, hashes[~is_common], shards)
-        yield pa.record_batch([numbers, parcels, [None] * len(numbers)], schema=schema)
+        yield exchange.send("postings", postings, hashes[~is_common])
 
         ranks = _COMMON + common["holders"][places]
         uncounted = arrays.records_of(_SHARE, holders[is_common], ranks, common["first"][places], 1)
         digests = np.diff(arrays.offsets_of(arrays.scrambled(hashes))[offsets])
         wholes = arrays.records_of(_SHARE, doc_ids, _WHOLE_SET, digests, np.diff(offsets))
         shares = _summed(np.concatenate([uncounted, wholes]))
-        numbers, parcels = arrays.parcels(shares, shares["doc_id"], shards)
-        yield pa.record_batch([numbers, [None] * len(numbers), parcels], schema=schema)
-
-    posted = tasks.map_texts(texts, post, "shard int, postings binary, shares binary")
-    count = partial(_shares_of_shard, shards=shards)
-    counted = tasks.map_shards(posted, shards, count, "shard int, shares binary")
-    columns = "doc_id long, holders int, first long, typicality double"
-    return tasks.map_shards(counted, shards, partial(_prefixes_of_shard, percent=percent), columns)
+        yield exchange.send("shares", shares, shares["doc_id"])
+
+    posted = tasks.map_texts(texts, post, PARCELS)
+    counted = exchange.deliver(posted, partial(_shares_of_shard, exchange=exchange), PARCELS)
+    cut = partial(_prefixes_of_shard, exchange=exchange, percent=percent)
+    return exchange.deliver(counted, cut, "doc_id long, holders int, first long, typicality double")
 
 
 def _cells(prefixes: DataFrame, save: Save) -> DataFrame:

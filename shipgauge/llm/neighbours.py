@@ -149,8 +149,9 @@ def nearest(
     shards = max(math.ceil(count / shard_rows), 1)
     asked = max(queries.count(), 1)
     most, fewest = (math.ceil(asked / size) for size in _BLOCK_QUERIES)
-    partitions = tasks.shard_count(vectors.sparkSession, shards * fewest, 1)
-    blocks = min(math.ceil(partitions / shards), most)
+    wanted_tiles = tasks.shard_count(vectors.sparkSession, shards * fewest, 1)
+    blocks = min(math.ceil(wanted_tiles / shards), most)
+    partitions = tasks.task_count(vectors.sparkSession, wanted_tiles)
 
     def dealt(rows: DataFrame, own: str, parts: int, other: str, others: int) -> DataFrame:
         places = {

@@ -137,6 +137,17 @@ def _chunks(
     return tasks.map_texts(texts, tokenize, "doc_id long, start long, doc_tokens long, ids binary")
 
 
+def _gathered(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[list[pa.RecordBatch]]:
+    pool, held = [], 0
+    for batch in batches:
+        pool.append(batch)
+        if (held := held + batch.nbytes) >= size:
+            yield pool
+            pool, held = [], 0
+    if pool:
+        yield pool
+
+
 def pack(
     documents: DataFrame,
     tokenizer_path: str,
@@ -158,10 +169,9 @@ def pack(
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     id_type = np.min_scalar_type(max(end_id, *Tokenizer.from_str(definition).get_vocab().values()))
     pools = max(math.ceil((tasks.text_bytes(documents) + 64 * documents.count()) / pool_bytes), 1)
+    partitions = tasks.task_count(documents.sparkSession, pools)
 
-    def pack_pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not (pool := list(batches)):
-            return
+    def pack_pool(pool: list[pa.RecordBatch], first_sequence: int) -> pa.Table:
         order = [(name, "ascending") for name in ("doc_id", "start", "ids")]
         table = pa.Table.from_batches(pool).sort_by(order)
         data, offsets = bytes_of(table["ids"].combine_chunks())
@@ -172,21 +182,29 @@ def pack(
             data.view(id_type)[first : first + count].astype("<i4")
             for first, count in zip(offsets[item] + skip, length)
         ]
+        partition = TaskContext.get().partitionId()
         columns = {
             "doc_id": table["doc_id"].take(item),
             "start": table["start"].to_numpy()[item] + skip,
             "length": length,
             "ids_crc32": pa.array(map(zlib.crc32, pieces), pa.int64()),
             "doc_tokens": table["doc_tokens"].take(item),
-            "sequence_id": sequence * pools + TaskContext.get().partitionId(),
+            "sequence_id": (first_sequence + sequence) * partitions + partition,
             "offset": offset,
             "cost": attention_cost(length, crossover),
             "ids": lists_of(np.concatenate(pieces), offsets_of(length)),
         }
-        yield from pa.table(columns).to_batches()
+        return pa.table(columns)
+
+    def pack_pools(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        used = 0
+        for pool in _gathered(batches, 2 * pool_bytes):
+            pieces = pack_pool(pool, used)
+            used += len(pieces["sequence_id"].unique())
+            yield from pieces.to_batches()
 
     chunks = _chunks(documents, definition, end_id, capacity, id_type)
-    return chunks.repartition(pools).mapInArrow(pack_pool, _PIECES)
+    return chunks.repartition(partitions).mapInArrow(pack_pools, _PIECES)
 
 
 def sequences(pieces: DataFrame, pad_id: int, capacity: int = 4096) -> DataFrame:

@@ -11,15 +11,15 @@ shuffle, and a phrase that is frequent in varying surroundings is passed over as
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import pairwise
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shipgauge.llm import arrays, tasks
+from shipgauge.llm.exchange import PARCELS, Exchange
 from shipgauge.llm.spans import using
 from shipgauge.llm.suffix_levels import (
     COMMON_SLOTS,
@@ -45,8 +45,6 @@ _CONSISTENT_RETRIES = (
     "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch",
 )
 
-_RUNS = pa.schema({"shard": pa.int32(), "entries": pa.list_(pa.binary()), "spans": pa.binary()})
-
 
 def _common_slots(texts: DataFrame, windows: Windows, shard_bytes: int) -> np.ndarray:
     """The slots of the grams that could fill a tenth of a shard. They steer only the balance."""
@@ -65,13 +63,14 @@ def _common_slots(texts: DataFrame, windows: Windows, shard_bytes: int) -> np.nd
     return hashes[:: windows.gram] % COMMON_SLOTS
 
 
-def _spans_by_shard(spans: np.ndarray, shards: int) -> dict[str, pa.Array]:
+def _to_their_texts(spans: np.ndarray, exchange: Exchange) -> pa.RecordBatch:
     spans = united(spans)
-    numbers, parcels = arrays.parcels(spans, spans["doc_id"] ^ spans["version"], shards)
-    return {"shard": pa.array(numbers), "spans": parcels}
+    return exchange.send("spans", spans, spans["doc_id"] ^ spans["version"])
 
 
-def _sorted_runs(texts: DataFrame, windows: Windows, slots: np.ndarray, shards: int) -> DataFrame:
+def _sorted_runs(
+    texts: DataFrame, windows: Windows, slots: np.ndarray, exchange: Exchange
+) -> DataFrame:
     """Each slice's suffix array cut into shards, and the spans that repeat within the slice."""
 
     def index(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -81,32 +80,24 @@ def _sorted_runs(texts: DataFrame, windows: Windows, slots: np.ndarray, shards:
         for name in ("doc_id", "version"):
             entries[name] = batch[name].to_numpy()[owners]
         suffix_array, copies = windows.suffix_order(entries)
-        order, numbers, bounds = arrays.dealt(arrays.scrambled(hashes[suffix_array]), shards)
-        entries = entries.take(suffix_array[order])
-        compressor = zstandard.ZstdCompressor(level=1)
-        runs = [windows.packed(entries[start:end], compressor) for start, end in pairwise(bounds)]
-        yield pa.record_batch([numbers, runs, [None] * len(runs)], schema=_RUNS)
-        found = _spans_by_shard(copies, shards)
-        yield pa.record_batch(found | {"entries": [None] * len(found["shard"])}, schema=_RUNS)
+        yield exchange.send("entries", entries.take(suffix_array), hashes[suffix_array])
+        yield _to_their_texts(copies, exchange)
 
-    return tasks.map_texts(texts, index, "shard int, entries array<binary>, spans binary")
+    return tasks.map_texts(texts, index, PARCELS)
 
 
-def _batches(runs: pa.ChunkedArray, windows: Windows, size: int) -> Iterator[np.ndarray]:
-    reader = zstandard.ZstdDecompressor()
+def _batches(runs: pa.Table, exchange: Exchange, size: int) -> Iterator[np.ndarray]:
     waiting, count = [], 0
-    for run in runs.drop_null():
-        waiting.append(windows.unpacked(run.as_py(), reader))
+    for number in range(len(runs)):
+        waiting.append(exchange.open(runs.slice(number, 1), "entries"))
         count += len(waiting[-1])
-        if count >= size:
-            yield np.concatenate(waiting)
-            waiting, count = [], 0
-    if waiting:
-        yield np.concatenate(waiting)
+        if count >= size or number == len(runs) - 1:
+            batch, waiting, count = np.concatenate(waiting), [], 0
+            yield batch
 
 
-def _spans_per_text(table: pa.Table) -> pa.Table:
-    spans = united(arrays.unpacked(table["spans"], SPAN))
+def _spans_per_text(table: pa.Table, exchange: Exchange) -> pa.Table:
+    spans = united(exchange.open(table, "spans"))
     bounds = arrays.run_bounds(spans["doc_id"], spans["version"])
     texts = {name: spans[name][bounds[:-1]] for name in ("doc_id", "version")}
     edges = np.column_stack([spans["start"], spans["end"]]).ravel()
@@ -119,18 +110,20 @@ def _repeated_spans(
     """Per text with repeats, the ``edges`` of its maximal repeated runs: start, end, start, ..."""
     total = tasks.text_bytes(texts)
     shards = tasks.shard_count(texts.sparkSession, total, shard_bytes)
-    runs = _sorted_runs(texts, windows, _common_slots(texts, windows, total // shards), shards)
+    exchange = Exchange.to(shards, words_per_record=8, entries=windows.entry, spans=SPAN)
+    runs = _sorted_runs(texts, windows, _common_slots(texts, windows, total // shards), exchange)
 
     def match(table: pa.Table) -> pa.Table:
         family = LevelFamily(windows)
-        found = [family.add(batch) for batch in _batches(table["entries"], windows, batch_entries)]
-        found.append(arrays.unpacked(table["spans"], SPAN))
-        return pa.table(_spans_by_shard(np.concatenate(found), shards))
+        found = [family.add(batch) for batch in _batches(table, exchange, batch_entries)]
+        found.append(exchange.open(table, "spans"))
+        return pa.table(_to_their_texts(np.concatenate(found), exchange))
 
-    found = tasks.map_shards(runs, shards, match, "shard int, spans binary")
+    found = exchange.deliver(runs, match, PARCELS)
     schema = "doc_id long, version int, edges array<int>"
+    per_text = exchange.deliver(found, partial(_spans_per_text, exchange=exchange), schema)
     with tasks.switched_on(texts.sparkSession, *_CONSISTENT_RETRIES):
-        return tasks.stored(tasks.map_shards(found, shards, _spans_per_text, schema))
+        return tasks.stored(per_text)
 
 
 def _with_edges(

@@ -12,7 +12,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 
 from shipgauge.llm.arrays import ranges, run_bounds, run_starts
@@ -172,20 +171,6 @@ class Windows:
         found = ahead > 0
         return _spans(entries[found], behind[found], ahead[found])
 
-    def packed(self, entries: np.ndarray, compressor: zstandard.ZstdCompressor) -> list[bytes]:
-        return [compressor.compress(entries[name].tobytes()) for name in self.entry.names]
-
-    def unpacked(self, fields: list[bytes], reader: zstandard.ZstdDecompressor) -> np.ndarray:
-        layout = self.entry
-        columns = [
-            np.frombuffer(reader.decompress(field), layout[name])
-            for name, field in zip(layout.names, fields)
-        ]
-        entries = np.empty(len(columns[0]), layout)
-        for name, column in zip(layout.names, columns):
-            entries[name] = column
-        return entries
-
 
 def _spans(entries: np.ndarray, behind: np.ndarray, ahead: np.ndarray) -> np.ndarray:
     spans = np.empty(len(entries), SPAN)

@@ -26,6 +26,7 @@ from shipgauge.sources import files
 MAX_BROADCAST_BYTES = 32 << 20
 
 _ROW_OVERHEAD_BYTES = 32
+_MOST_TASKS = 100_000
 _LEAST_FILL = 1 / 64
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SUPPLIED: weakref.WeakSet[SparkContext] = weakref.WeakSet()
@@ -85,6 +86,11 @@ def shard_count(spark: SparkSession, amount: float, per_shard: float) -> int:
     return max(math.ceil(needed), min(partitions, math.ceil(needed / _LEAST_FILL)), 1)
 
 
+def task_count(spark: SparkSession, shards: int) -> int:
+    """A task per shard, until there are so many that each task had better take several in turn."""
+    return min(shards, max(_MOST_TASKS, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``rows`` has it."""
     taken = {column.lower() for column in rows.columns}
@@ -142,7 +148,7 @@ def with_computed(
 
 def map_shards(
     rows: DataFrame,
-    partitions: int,
+    shards: int,
     convert: Callable[[pa.Table], pa.Table],
     schema: str,
     by: Sequence[str] = ("shard",),
@@ -156,7 +162,14 @@ def map_shards(
         return convert(table)
 
     supply_library(rows.sparkSession)
-    return rows.repartition(partitions, *by).groupBy(*by).applyInArrow(convert_one, schema)
+    dealt = rows.repartition(task_count(rows.sparkSession, shards), *by)
+    return dealt.groupBy(*by).applyInArrow(convert_one, schema)
+
+
+def is_small(table: DataFrame, row_bytes: Column | int = 16) -> bool:
+    """Whether the rows of ``table``, counted now, are within ``MAX_BROADCAST_BYTES``."""
+    size = table.agg(F.sum(F.lit(row_bytes).cast("long") + _ROW_OVERHEAD_BYTES)).first()[0]
+    return (size or 0) <= MAX_BROADCAST_BYTES
 
 
 def attach(
@@ -172,8 +185,7 @@ def attach(
     The table is measured by ``row_bytes`` and broadcast if it is within ``MAX_BROADCAST_BYTES``.
     Beyond that both sides are shuffled, and crowded keys are salted with the ``spread_by`` columns.
     """
-    size = table.agg(F.sum(F.lit(row_bytes).cast("long") + _ROW_OVERHEAD_BYTES)).first()[0] or 0
-    if size <= MAX_BROADCAST_BYTES:
+    if is_small(table, row_bytes):
         return rows.join(F.broadcast(table), list(on), how)
     if spread_by:
         return lookup(rows, table, on, spread_by, how)

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 
 from shipgauge.llm import arrays, tasks
 from shipgauge.llm.calibration import fit_logistic, logistic
+from shipgauge.llm.exchange import PARCELS, Exchange
 from shipgauge.llm.words import hashes_of, terms_of
 from shipgauge.sources.files import Scratch, scratch_space
 
@@ -117,9 +119,9 @@ def _totals(keys: np.ndarray, counts: np.ndarray) -> _Table:
     return _Table(distinct, np.column_stack(sums))
 
 
-def _counts_of_shard(table: pa.Table) -> pa.Table:
+def _counts_of_shard(table: pa.Table, exchange: Exchange) -> pa.Table:
     """Per class, the count of each pair, and this shard's part of each word's two counts."""
-    occurrences = _distinct(arrays.unpacked(table["occurrences"], _OCCURRENCE))
+    occurrences = _distinct(exchange.open(table, "occurrences"))
     pairs = _totals(occurrences["pair"], np.eye(2, dtype=bool)[occurrences["context"] & 1])
     recurs = pairs.values.sum(axis=1) >= _LEAST_PAIR_COUNT
     kinds = {
@@ -139,6 +141,7 @@ def _counts_of_shard(table: pa.Table) -> pa.Table:
 def _counts(examples: DataFrame) -> DataFrame:
     """Partial counts by ``kind`` and ``key``. Dealing by pair spreads even the commonest word."""
     shards = tasks.shard_count(examples.sparkSession, tasks.text_bytes(examples), _SHARD_BYTES)
+    exchange = Exchange.to(shards, occurrences=_OCCURRENCE)
 
     def deal(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         terms, codes, offsets = terms_of(batch["text"])
@@ -148,12 +151,11 @@ def _counts(examples: DataFrame) -> DataFrame:
         contexts = 2 * _preceding(previous, offsets) + classes
         pairs = (previous << _WORD_BITS) | words
         found = _distinct(arrays.records_of(_OCCURRENCE, pairs, contexts))
-        parcels = arrays.parcels(found, found["pair"], shards)
-        yield pa.record_batch([*parcels], names=["shard", "occurrences"])
+        yield exchange.send("occurrences", found, found["pair"])
 
-    dealt = tasks.map_texts(examples, deal, "shard int, occurrences binary")
+    dealt = tasks.map_texts(examples, deal, PARCELS)
     schema = "kind string, key long, ordinary long, toxic long"
-    return tasks.map_shards(dealt, shards, _counts_of_shard, schema)
+    return exchange.deliver(dealt, partial(_counts_of_shard, exchange=exchange), schema)
 
 
 def _stem_of_each_word(examples: DataFrame) -> DataFrame:
@@ -251,7 +253,11 @@ def train(
     classes = labels.groupBy("doc_id").agg(F.max(is_toxic).alias("toxic")).dropna()
     texts = documents.select("doc_id", tasks.text_or_empty().alias("text"))
     with scratch_space(documents.sparkSession) as scratch:
-        examples = tasks.attach(texts, tasks.stored(classes, scratch), ["doc_id"], "inner")
+        classes = tasks.stored(classes, scratch)
+        if tasks.is_small(classes):
+            examples = texts.join(F.broadcast(classes), "doc_id")
+        else:
+            examples = tasks.stored(texts.join(classes, "doc_id"), scratch)
         model = _language_models(examples.drop("doc_id"), smoothing, scratch)
         # A word's log ratio is within about 50 of zero, which bounds the rows of this histogram.
         rounded = F.round("log_ratio", 3).alias("log_ratio")

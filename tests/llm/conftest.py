@@ -2,7 +2,7 @@
 
 import pytest
 
-from shipgauge.llm import tasks
+from shipgauge.llm import exchange, tasks
 
 
 @pytest.fixture(autouse=True)
@@ -11,6 +11,8 @@ def few_partitions(configure):
 
 
 @pytest.fixture
-def nothing_is_broadcast(monkeypatch, nothing_is_small):
-    """Makes every join take the path that it takes on a corpus too large for broadcasts."""
+def corpus_is_huge(monkeypatch, nothing_is_small):
+    """Makes every join and shuffle take the path that it takes on a very large corpus."""
     monkeypatch.setattr(tasks, "MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(tasks, "_MOST_TASKS", 2)
+    monkeypatch.setattr(exchange, "FANOUT", 2)

@@ -55,7 +55,7 @@ def test_the_bound_rules_out_unrelated_sets():
     assert CountTree(points, np.arange(300)).search(points[7], 75, np.ones(300, bool)) == [7]
 
 
-def test_groups_in_crowded_and_small_cells(spark, nothing_is_broadcast):
+def test_groups_in_crowded_and_small_cells(spark, corpus_is_huge):
     chance = random.Random(2)
     passage, long_text = prose(chance, 50), prose(chance, 30_000)
     texts = drifting(chance, 60, 120) + [prose(chance, 30)] * 90

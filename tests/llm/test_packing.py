@@ -55,6 +55,14 @@ def test_every_id_lies_in_one_piece(spark, name):
     assert max(filled.values()) == 256 and 256 * len(filled) - filled.total() < 3 * 256
 
 
+def test_the_pools_of_one_task_do_not_share_sequences(spark, corpus_is_huge, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 10)
+    given = documents(spark, [(None, "one two three four")] * 300)
+    pieces = packing.pack(given, vocabulary("word_bpe_49k.json"), 2, capacity=20, pool_bytes=100)
+    lengths = [sum(row.lengths) for row in packing.sequences(pieces, 0, capacity=20).collect()]
+    assert sum(lengths) == 1500 and max(lengths) == 20 and len(lengths) > 80
+
+
 @pytest.mark.parametrize(("words", "padding"), [(3, 0), (4, 11)])
 def test_a_sequence_is_padded_unless_its_length_is_a_power_of_two(spark, words, padding):
     given = documents(spark, [(1, "a " * words)])

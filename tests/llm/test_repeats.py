@@ -50,7 +50,7 @@ def test_levels_find_every_repeat_whatever_the_order_of_batches(length, letters,
     assert family.sizes == [1, 2, 8]
 
 
-def test_a_corpus_with_copies_passages_and_long_texts(spark, nothing_is_broadcast):
+def test_a_corpus_with_copies_passages_and_long_texts(spark, corpus_is_huge):
     chance = random.Random(1)
     passage, line = prose(chance, 60), prose(chance, 5)
     texts = [f"{prose(chance, 30)} {line} {prose(chance, 30)}" for _ in range(150)]

@@ -59,6 +59,17 @@ def test_odd_rows_stay_and_keep_their_columns(spark, model):
     assert values(toxicity.without_toxic(given, model)) == [(*row, "mine") for row in clean]
 
 
+def test_a_huge_corpus_gives_the_same_model(spark, request):
+    chance = random.Random(4)
+    texts = [RUDE["word"](chance) if n < 10 else ordinary(chance) for n in range(1200)]
+    marks = labels(spark, [(n, int(n < 10)) for n in range(1200)])
+    given = documents(spark, enumerate(texts)), marks
+    small = toxicity.train(*given).log_ratios(pa.array(texts))
+    request.getfixturevalue("corpus_is_huge")
+    assert toxicity.train(*given).log_ratios(pa.array(texts)).tolist() == small.tolist()
+    assert small[:10].min() > small[10:].max()
+
+
 def test_without_both_classes_nothing_is_toxic(spark):
     rows = documents(spark, [(1, "ka lo")])
     for given, marks in [(rows, [(1, 1)]), (documents(spark, []), [])]:
