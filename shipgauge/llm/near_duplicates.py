@@ -42,6 +42,7 @@ _WHOLE_SET = 0
 _COMMON = 1 << 30
 
 _SHARD_BYTES = 8 << 20
+_TEXT_PER_ID_FILE = 1 << 30
 _BYTES_PER_WORD = 6
 _SAMPLES_PER_SHARD = 256
 _COMMON_SAMPLES = 8
@@ -131,9 +132,8 @@ def _prefixes_of_shard(table: pa.Table, exchange: Exchange, percent: int) -> pa.
     return pa.table(columns | {"typicality": (typicality / sizes[owner])[in_prefix]})
 
 
-def _prefixes(texts: DataFrame, width: int, percent: int) -> DataFrame:
+def _prefixes(texts: DataFrame, total: int, width: int, percent: int) -> DataFrame:
     """Rows of ``doc_id``, ``holders`` and ``first``. Similar documents agree in one of them."""
-    total = tasks.text_bytes(texts)
     shards = tasks.shard_count(texts.sparkSession, total, _SHARD_BYTES)
     known = _common_shingles(texts, width, total / shards)
     shared = texts.sparkSession.sparkContext.broadcast(known)
@@ -252,7 +252,14 @@ def _second_tiles(labelled: DataFrame, strays: DataFrame, tile_bytes: float) ->
 
 def _roots(texts: DataFrame, width: int, percent: int, tile_bytes: int, save: Save) -> DataFrame:
     """Each document that links lead from to a lesser one, with the least."""
-    cells = save(_cells(save(_prefixes(texts, width, percent)), save))
+    corpus_bytes = tasks.text_bytes(texts)
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+
+    def save_ids(rows: DataFrame) -> DataFrame:
+        """Tables of ids are tiny beside the corpus, and too many to be written in tiny files."""
+        return save(rows.coalesce(max(2 * cores, corpus_bytes // _TEXT_PER_ID_FILE)))
+
+    cells = save_ids(_cells(save(_prefixes(texts, corpus_bytes, width, percent)), save_ids))
     worded = texts.where(F.col("text").rlike(r"\S"))
     members = save(tasks.attach(worded, cells, ["doc_id"], "inner", row_bytes=24).distinct())
     total = members.agg(_weight()).first()[0] or 0
@@ -263,18 +270,20 @@ def _roots(texts: DataFrame, width: int, percent: int, tile_bytes: int, save: Sa
         join = partial(_links_of_tile, width=width, percent=percent)
         return tasks.map_shards(rows, tiles, join, "label long, root long")
 
-    crowded = save(_crowded_cells(members, tile_bytes))
-    roots = connected_components(links_in(_first_tiles(members, crowded, tiles)), save)
+    crowded = save_ids(_crowded_cells(members, tile_bytes))
+    roots = connected_components(links_in(_first_tiles(members, crowded, tiles)), save_ids)
     if crowded.isEmpty():
         return roots
     in_crowd = tasks.attach(members, crowded.drop("hubs"), ["cell"], "inner", spread_by=["doc_id"])
     labelled = tasks.attach(in_crowd, roots.toDF("doc_id", "label"), ["doc_id"])
     labelled = labelled.withColumn("label", F.coalesce("label", "doc_id"))
-    strays = save(_strays(labelled, save))
+    strays = save(_strays(labelled, save_ids))
     if strays.isEmpty():
         return roots
     late_links = save(links_in(_second_tiles(labelled, strays, tile_bytes)))
-    return roots if late_links.isEmpty() else connected_components(roots.union(late_links), save)
+    if late_links.isEmpty():
+        return roots
+    return connected_components(roots.union(late_links), save_ids)
 
 
 def _representatives(documents: DataFrame, width: int, percent: int, tile_bytes: int) -> DataFrame:
