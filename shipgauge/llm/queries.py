@@ -1,9 +1,9 @@
 """The corpus operators applied to the tables of a data folder. Each takes ``(spark, data_dir)``.
 
-The folder holds ``documents`` (doc_id, text), ``labels`` (doc_id, toxic), ``pages`` (page_id, url,
-html) and ``embeddings`` (vec_id, embedding), each as ``<name>.parquet``. Where an operator's output
-is as large as the corpus, the query reports its size and a digest, by which two runs can be
-compared.
+The folder holds ``documents`` (doc_id, text, source), ``labels`` (doc_id, toxic), ``benchmark``
+(item_id, text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding), each as
+``<name>.parquet``. Where an operator's output is as large as the corpus, the query reports its size
+and a digest, by which two runs can be compared.
 """
 
 from __future__ import annotations
@@ -17,10 +17,12 @@ from shipgauge.llm import (
     byte_bpe,
     licenses,
     main_text,
+    mixing,
     near_duplicates,
     neighbours,
     packing,
     pii,
+    ranking,
     repeats,
     search,
     toxicity,
@@ -156,3 +158,17 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"),
     )
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by BM25 in whole numbers."""
+    return ranking.rank(_texts(spark, data_dir), read(spark, data_dir, "benchmark"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that a mix as large as the corpus takes from each document.
+
+    The sources weigh 1, 2 and 3 in turn, and none is repeated more than three times.
+    """
+    usage = mixing.mix(read(spark, data_dir, "documents"), weights=(1, 2, 3)).usage()
+    return usage.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")

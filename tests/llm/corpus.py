@@ -6,9 +6,12 @@ import os
 import random
 from collections.abc import Iterable
 
+import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from tests.comparing import assert_same_rows
+
 SYLLABLES = "ka lo mi nu re sto ven ach qué ür th in".split()
 
 
@@ -39,3 +42,16 @@ def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
 
 def vocabulary(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> int:
+    """Compare names, types and rows with DuckDB's over the corpus. Returns the number of rows."""
+    with duckdb.connect() as connection:
+        for table in ("documents", "benchmark", "embeddings"):
+            connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        relation = connection.sql(sql)
+        types = (str(kind).lower().replace("integer", "int") for kind in relation.types)
+        assert actual.dtypes == list(zip(relation.columns, types))
+        expected = relation.fetchall()
+    assert_same_rows(actual, expected)
+    return len(expected)
