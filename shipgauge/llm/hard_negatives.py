@@ -37,16 +37,17 @@ def _quantized(embeddings: DataFrame, scale: int) -> DataFrame:
     """One row per usable id, with its ``label`` as text and a ``vector`` of whole numbers."""
     components = F.col("embedding").cast("array<double>")
     # A null component makes this null, and one that is not finite makes it exceed every number.
-    squares = F.aggregate(components, F.lit(0.0), lambda sum_, x: sum_ + (F.abs(x) * scale + 1) ** 2)
+    squares = F.aggregate(components, F.lit(0.0), lambda s, x: s + (F.abs(x) * scale + 1) ** 2)
     usable = embeddings.where(squares < float(_MOST_SCORE)).dropna(subset=["vec_id", "label"])
     row = F.struct(F.col("label").cast("string").alias("label"), "embedding")
-    single = usable.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.min(row).alias("row"))
+    vec_id = F.col("vec_id").cast("long").alias("vec_id")
+    single = usable.groupBy(vec_id).agg(F.min(row).alias("row"))
     vector = F.transform(components, lambda x: F.floor(x * scale))
     return single.select("vec_id", "row.*").select("vec_id", "label", vector.alias("vector"))
 
 
 def _points(rows: pa.RecordBatch, labels: pa.Array, dimensions: int) -> Points:
-    """``rows`` with their vectors cut or padded with zeros, and labels numbered as in ``labels``."""
+    """``rows`` with vectors cut or padded with zeros, and labels numbered as in ``labels``."""
     values, offsets = arrays.items_of(rows["vector"])
     lengths = np.diff(offsets)
     vectors = np.zeros((len(rows), max(dimensions, lengths.max())))
@@ -63,17 +64,20 @@ def _prepare(shard: pa.RecordBatch, same_label: bool, k: int) -> shards.Search:
     def search(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for first in range(0, len(block), _ANCHORS_AT_ONCE):
             rows = block.slice(first, _ANCHORS_AT_ONCE)
-            band_ids, floors, ceilings = (part.to_numpy() for part in rows["bands"].flatten().flatten())
+            band_ids, floors, ceilings = map(np.asarray, rows["bands"].flatten().flatten())
             anchors, offsets = points(rows), arrays.offsets_of(rows["bands"].value_lengths())
             wanted = Bands(offsets, floors, ceilings)
             bands, ids, scores = best_in_bands(buckets, anchors, wanted, same_label, k)
             anchor_ids = anchors.ids[arrays.owners_of(offsets)[bands]]
-            yield pa.record_batch([anchor_ids, band_ids[bands], ceilings[bands], ids, scores], _FOUND)
+            columns = [anchor_ids, band_ids[bands], ceilings[bands], ids, scores]
+            yield pa.record_batch(columns, _FOUND)
 
     return search
 
 
-def _best(index: DataFrame, anchors: DataFrame, same_label: bool, k: int, scratch: Scratch) -> DataFrame:
+def _best(
+    index: DataFrame, anchors: DataFrame, same_label: bool, k: int, scratch: Scratch
+) -> DataFrame:
     """The first ``k`` rows, with their ``position``, in each of the ``bands`` of each anchor."""
     blocks = tasks.stored(shards.parcelled(anchors, BLOCK_BYTES), scratch)
     prepare = partial(_prepare, same_label=same_label, k=k)
@@ -102,8 +106,8 @@ def mine(
 
     An anchor's positives are the first ``positives`` other rows of its label. For each, the result
     has the first ``negatives`` rows of other labels that score from ``min_percent`` to 100 percent
-    of it, which none does if that score is negative. Its columns are ``anchor_id``, ``positive_id``,
-    ``rank`` (from 1), ``negative_id``, ``positive_score`` and ``negative_score``.
+    of it, which none does if that score is negative. Its columns are ``anchor_id``,
+    ``positive_id``, ``rank`` (from 1), ``negative_id``, ``positive_score`` and ``negative_score``.
 
     A row takes no part if its id, label, vector or any component is null, if a component is not
     finite, or if its score with itself would overflow 64 bits. Of rows that share an id, the least
@@ -116,14 +120,15 @@ def mine(
         index = tasks.stored(shards.parcelled(rows, SHARD_BYTES), scratch)
         anchors = tasks.stored(rows.where(is_anchor), scratch)
 
-        any_score = _band(F.lit(0), F.lit(-_MOST_SCORE), F.lit(_MOST_SCORE))
-        alike = _best(index, anchors.withColumn("bands", F.array(any_score)), True, positives, scratch)
+        best = partial(_best, index, scratch=scratch)
+        any_score = F.array(_band(F.lit(0), F.lit(-_MOST_SCORE), F.lit(_MOST_SCORE)))
+        alike = best(anchors.withColumn("bands", any_score), same_label=True, k=positives)
 
         floor = F.ceil(F.col("score").cast("decimal(20,0)") * min_percent / 100)
         below = F.collect_list(_band(F.col("vec_id"), floor, F.col("score")))
         bands = alike.where(F.col("score") >= 0).groupBy("anchor_id").agg(below)
         banded = anchors.join(bands.toDF("vec_id", "bands"), "vec_id")
-        triples = _best(index, banded, False, negatives, scratch).select(
+        triples = best(banded, same_label=False, k=negatives).select(
             "anchor_id",
             F.col("band_id").alias("positive_id"),
             F.col("position").alias("rank"),

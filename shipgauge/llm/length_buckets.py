@@ -51,7 +51,7 @@ class Points:
 
 @dataclass(frozen=True)
 class Bands:
-    """Closed ranges of scores. Each anchor has at least one, starting at its entry of ``offsets``."""
+    """Closed ranges of scores. Each anchor has at least one, from its entry of ``offsets``."""
 
     offsets: np.ndarray
     floors: np.ndarray

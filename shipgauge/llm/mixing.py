@@ -33,8 +33,8 @@ class Mix:
     * ``queued``: each input row's ``doc_id``, ``source``, ``size``, ``source_size`` and ``target``,
       and a ``ticket`` that tells it from all other rows.
     * ``schedule``: a row for each use of a document, with its ``position`` from 0, ``ticket``,
-      ``doc_id``, ``source``, ``epoch`` from 0, virtual ``finish`` time, the ``start`` of its words in
-      the mix, and how many are ``taken``: all of them, but for the last document.
+      ``doc_id``, ``source``, ``epoch`` from 0, virtual ``finish`` time, the ``start`` of its words
+      in the mix, and how many are ``taken``: all of them, but for the last document.
     """
 
     sources: DataFrame
@@ -62,8 +62,9 @@ def _with_sums_before(
 ) -> DataFrame:
     """Add to about ``count`` rows the sum of each of ``amounts`` over all that precede them.
 
-    Rows are sorted into ranges and summed within them. Spark draws the ranges anew for every job, so
-    they are stored before each learns the sums of the earlier ones, of which there is one row each.
+    Rows are sorted into ranges and summed within them. Spark draws the ranges anew for every job,
+    so they are stored before each learns the sums of the earlier ones, of which there is one row
+    each.
     """
     spark = rows.sparkSession
     ranges = tasks.task_count(spark, tasks.shard_count(spark, count, RANGE_ROWS))
@@ -100,7 +101,8 @@ def _weighted(
         weight = F.get(F.lit([float(weight) for weight in weights]), turn)
         weighted = _with_sums_before(sources, count, by_name, counted, scratch)
         weighted = weighted.withColumn("weight", F.when(weight < float("inf"), weight))
-    return weighted.select("source", "source_size", F.greatest("weight", F.lit(0.0)).alias("weight"))
+    usable = F.greatest("weight", F.lit(0.0)).alias("weight")
+    return weighted.select("source", "source_size", usable)
 
 
 def _with_targets(
@@ -126,7 +128,7 @@ def _with_targets(
 def _queues(
     sized: DataFrame, count: int, sources: DataFrame, seed: int, scratch: Scratch
 ) -> DataFrame:
-    """Each row with a ``ticket`` and with the size that is ``ahead`` of it in its shuffled source."""
+    """Each row with a ``ticket`` and the size that is ``ahead`` of it in its shuffled source."""
     figures = sources.select(_source_key(), "source_size", "target", "size_before")
     row_bytes = F.zeroifnull(F.octet_length("key.source")) + 48
     keyed = sized.select("*", _source_key())
@@ -149,7 +151,8 @@ def _served(
     order, amounts = ["finish", "ticket", "epoch"], {"position": F.lit(1), "start": size}
     served = _with_sums_before(timed, count * max_epochs, order, amounts, scratch)
     taken = F.least(size, budget - F.col("start")).alias("taken")
-    return served.where(F.col("start") < budget).select("position", *identity, "finish", "start", taken)
+    within_budget = served.where(F.col("start") < budget)
+    return within_budget.select("position", *identity, "finish", "start", taken)
 
 
 def mix(
@@ -169,16 +172,18 @@ def mix(
 
     No document is used more than ``max_epochs`` times. A target therefore stops at that multiple of
     its source's size and the excess goes to the other sources, by weight; if none is left, the mix
-    falls short of the budget. A source lags behind its share of any beginning of the mix by less than
-    one of its documents. The same ``seed`` gives the same mix, however the input is partitioned.
-
-    The null source is a source of its own. One without a positive, finite weight is never taken, nor
-    is a document whose size is null or 0; of several weights for one source the greatest counts.
-    Every row is queued on its own, also with a null or repeated id. Equal times go by ticket.
+    falls short of the budget. A source lags behind its share of any beginning of the mix by less
+    than one of its documents. The same ``seed`` gives the same mix, however the input is
+    partitioned.
+
+    The null source is a source of its own. One without a positive, finite weight is never taken,
+    nor is a document whose size is null or 0; of several weights for one source the greatest
+    counts. Every row is queued on its own, also with a null or repeated id. Equal times go by
+    ticket.
     """
     has_weights = isinstance(weights, DataFrame) or len(weights) > 0
     if max_epochs < 1 or (budget or 0) < 0 or not has_weights:
-        raise ValueError("a mix needs weights, at least one epoch and a budget that is not negative")
+        raise ValueError("a mix needs weights, at least one epoch and a budget of 0 or more")
     spark = documents.sparkSession
     measured = F.greatest((word_count() if size is None else size).cast("long"), F.lit(0))
     sized = documents.select("doc_id", F.col("source").cast("string"), measured.alias("size"))

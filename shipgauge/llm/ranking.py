@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,7 @@ BLOCK_BYTES = 1 << 20
 _SLICE_BYTES = 4 << 20
 _SIEVE_SLOTS = 1 << 22
 _SHARDS = "documents long, length long, terms array<string>, holders array<long>, parcel binary"
+_FOUND = "item_id long, doc_id long, score long"
 
 # Each byte as terms see it: A-Z in lower case, and a space for all ASCII but letters and digits.
 _FOLDED = bytes(b if b > 127 or chr(b).isalnum() else ord(" ") for b in range(256)).lower()
@@ -119,11 +121,11 @@ def _sharded(documents: DataFrame, sieve: np.ndarray) -> DataFrame:
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count = partial(_term_counts, sieve=np.unpackbits(packed.value).view(bool))
-        parts = (part for rows in batches for part in arrays.text_slices(rows, "text", _SLICE_BYTES))
-        for shard in shards.gathered(map(count, parts), shard_bytes):
+        slices = (arrays.text_slices(batch, "text", _SLICE_BYTES) for batch in batches)
+        for shard in shards.gathered(map(count, chain.from_iterable(slices)), shard_bytes):
             lengths, terms = shard["length"].to_numpy(), shard["terms"].flatten()
             holders = np.bincount(terms.indices.to_numpy(), minlength=len(terms.dictionary))
-            lists = (arrays.lists_of(items, [0, len(items)]) for items in (terms.dictionary, holders))
+            lists = (arrays.lists_of(part, [0, len(part)]) for part in (terms.dictionary, holders))
             columns = [[np.count_nonzero(lengths)], [lengths.sum()], *lists, shards.sealed(shard)]
             yield pa.record_batch(columns, ["documents", "length", "terms", "holders", "parcel"])
             release_memory()
@@ -156,7 +158,7 @@ def _prepare(
         weights, bounds = arrays.items_of(block["weights"])
         numbers = pc.index_in(block["terms"].flatten(), vocabulary).fill_null(-1).to_numpy()
         asked = zip(np.split(numbers, bounds[1:-1]), np.split(weights, bounds[1:-1]))
-        ids, scores = zip(*(index.best(own[own >= 0], weighs[own >= 0], k) for own, weighs in asked))
+        ids, scores = zip(*(index.best(own[own >= 0], by[own >= 0], k) for own, by in asked))
         item_ids = block["item_id"].to_numpy().repeat(list(map(len, ids)))
         columns = [item_ids, np.concatenate(ids), np.concatenate(scores)]
         yield pa.record_batch(columns, ["item_id", "doc_id", "score"])
@@ -195,7 +197,7 @@ def rank(
         )
         blocks = tasks.stored(shards.parcelled(queries, BLOCK_BYTES), scratch)
         prepare = partial(_prepare, scoring=scoring, documents=count, total=total, k=k)
-        found = shards.search_shards(index, blocks, prepare, "item_id long, doc_id long, score long")
+        found = shards.search_shards(index, blocks, prepare, _FOUND)
         best = top_per_group(found, ["item_id"], [F.desc("score"), "doc_id"], k)
         ranked = best.select("item_id", F.col("position").alias("rank"), "doc_id", "score")
         return tasks.stored(ranked)

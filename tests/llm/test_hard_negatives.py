@@ -14,7 +14,8 @@ from tests.llm.corpus import rows_of
 
 
 def embeddings(spark, rows):
-    return rows_of(spark, rows, vec_id=pa.int64(), embedding=pa.list_(pa.float64()), label=pa.int32())
+    vector = pa.list_(pa.float64())
+    return rows_of(spark, rows, vec_id=pa.int64(), embedding=vector, label=pa.int32())
 
 
 def by_scoring_all(rows, every, positives=5, negatives=5, min_percent=80):
@@ -40,7 +41,8 @@ def clustered(count, dimensions, seed):
     """Vectors of very different lengths around a few directions. A third are one and the same."""
     chance = np.random.default_rng(seed)
     vectors = chance.normal(size=(6, dimensions))[chance.integers(6, size=count)]
-    vectors = (vectors + 0.3 * chance.normal(size=vectors.shape)) * chance.lognormal(size=(count, 1))
+    vectors += 0.3 * chance.normal(size=vectors.shape)
+    vectors *= chance.lognormal(size=(count, 1))
     vectors[::3] = vectors[0]
     return list(zip(range(count), vectors.tolist(), chance.integers(4, size=count).tolist()))
 
@@ -73,8 +75,8 @@ def test_odd_rows(spark):
     vectors = (None, [1.0, None], [math.nan], [math.inf], [-math.inf], [1e30])
     unusable = [(20 + n, vector, 2) for n, vector in enumerate(vectors)]
     unusable += [(30, [1.0], None), (None, [1.0], 2), usable[2], (4, [9.0], 7)]
-    frame = embeddings(spark, usable + unusable).withColumns({"vector": F.lit(1), "score": F.lit(2)})
-    found = mined(frame, 1)
+    frame = embeddings(spark, usable + unusable)
+    found = mined(frame.withColumns({"vector": F.lit(1), "score": F.lit(2)}), 1)
     assert found == by_scoring_all(usable, 1)
     assert (2, 3, 1, 4, 25, 20) in found and max(row[4] for row in found) > 2**53
 

@@ -102,7 +102,7 @@ def test_only_the_seed_changes_the_mix(spark, rows, mixed, corpus_is_huge, monke
     again = mixing.mix(corpus(spark, rows[::-1]).repartition(5), (1, 2, 3))
     assert values(again.schedule) == values(mixed.schedule)
     other = mixing.mix(corpus(spark, rows), (1, 2, 3), seed=1)
-    assert values(other.schedule, "position", "doc_id") != values(mixed.schedule, "position", "doc_id")
+    assert turns(other) != turns(mixed)
 
 
 @pytest.mark.parametrize("budget", [0, 700, 10**9])

@@ -96,7 +96,8 @@ def test_groups_that_cannot_win_are_not_scored(monkeypatch):
     index = MaskIndex(np.arange(5000), np.searchsorted(rows, np.arange(5001)), codes, impacts)
     weights = np.array([1, 2, 7, 40, 40, 40])
     groups, _ = index.grouped(np.arange(6), weights)
-    assert len(set(zip(groups, map(bytes, holds)))) == len(set(groups)) == len(np.unique(holds, axis=0))
+    masks = list(map(bytes, holds))
+    assert len(set(zip(groups, masks))) == len(set(groups)) == len(set(masks))
 
     scored, score = [], index.scores
     monkeypatch.setattr(index, "scores", lambda rows, by: scored.extend(rows) or score(rows, by))
