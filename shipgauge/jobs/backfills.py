@@ -11,12 +11,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shipgauge.jobs.parallel import in_parallel
 from shipgauge.jobs.quarantine import set_aside_nodes, set_aside_pages
 from shipgauge.jobs.reporting import keep_report
 from shipgauge.jobs.storing import commit, stage_merge
 from shipgauge.operators.merges import Policy, describe_repairs, last_states, repair_closures
 from shipgauge.operators.sightings import assess_pages, page_sightings, storable_records
+from shipgauge.parallel import in_parallel
 from shipgauge.schemas import DEPLOYMENTS, INCIDENTS, ISSUE_PAGES, PULL_REQUESTS, TableSpec
 from shipgauge.settings import DEFAULT_SETTINGS, CollectorSettings
 from shipgauge.sources.files import Scratch, scratch_space

@@ -20,18 +20,20 @@ from pyspark.sql import functions as F
 
 from shipgauge.jobs import derived, quarantine
 from shipgauge.jobs.feeds import register_repositories
-from shipgauge.jobs.parallel import for_each, in_parallel
-from shipgauge.jobs.reporting import as_entries, known_entries, write_report
+from shipgauge.jobs.reporting import as_entries, known_entries, skip_entries, write_report
 from shipgauge.jobs.storing import commit, maintain, stage_merge
 from shipgauge.operators import audits, batches
 from shipgauge.operators.merges import Policy
 from shipgauge.operators.sightings import (
     NO_MERGE_COMMIT,
     assess_pages,
+    is_kept,
     rejected_polls,
+    skip_counts,
     storable_records,
 )
 from shipgauge.operators.skew import lookup
+from shipgauge.parallel import for_each, in_parallel
 from shipgauge.schemas import DEPLOYMENTS, INCIDENTS, PULL_REQUESTS, REPOSITORIES, TableSpec
 from shipgauge.settings import DEFAULT_SETTINGS, CollectorSettings
 from shipgauge.sources.files import Scratch, scratch_space
@@ -39,6 +41,8 @@ from shipgauge.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+_NODE = ("page_id", "position", "repository", "skipped", "violations", "record")
+
 
 class CollectorsFailed(ExceptionGroup):
     """Some collectors failed. The others have stored their records."""
@@ -46,20 +50,20 @@ class CollectorsFailed(ExceptionGroup):
 
 @dataclass(frozen=True)
 class _Run:
-    """One collector's pages, screened: the ``rejected`` polls and the ``nodes`` of the others."""
+    """One collector's pages, screened: the ``rejected`` polls and the ``nodes`` of the others.
+
+    Each node is there once. Of those that a filter ``skipped`` only the numbers are left, but for
+    pull requests without a merge commit, which reports count by repository.
+    """
 
     warehouse: Warehouse
     table: TableSpec
     run_at: datetime
     scratch: Scratch
     rejected: DataFrame
+    polls: Mapping[str, int]
     nodes: DataFrame
-
-    def counted(self, *columns: str) -> DataFrame:
-        """What reports count: each node of the accepted polls once, with few of its columns."""
-        details = (f"record.{name}" for name in columns)
-        nodes = self.nodes.select("page_id", "position", "repository", "skipped", *details)
-        return nodes.distinct()
+    skipped: Mapping[str, int]
 
     def store(self, policy: Policy) -> dict[str, int]:
         """Record the rejected polls and merge the records of the others."""
@@ -73,13 +77,14 @@ class _Run:
         return commit(warehouse, {self.table: changes}, self.run_at, self.scratch)
 
     def report(self, written: Mapping[str, int], summary: DataFrame) -> None:
+        spark = self.warehouse.spark
         write_report(
             self.warehouse,
             f"collect_{self.table.name}",
             self.run_at,
-            known_entries(self.warehouse.spark, "written", written),
-            as_entries("polls", self.rejected.agg(F.count("*").alias("rejected"))),
-            batches.skip_counts(self.nodes),
+            known_entries(spark, "written", written),
+            known_entries(spark, "polls", self.polls),
+            skip_entries(spark, self.skipped),
             summary,
         )
 
@@ -92,12 +97,21 @@ def _screen_polls(
     settings: CollectorSettings,
     run_at: datetime,
 ) -> Iterator[_Run]:
-    """Parse the pages once, and keep the outcome for the length of the block."""
+    """Parse the pages once, and keep the outcome for the length of the block.
+
+    Rejected polls and skipped nodes are counted by the passes that stage them.
+    """
     with scratch_space(warehouse.spark) as scratch:
         assessed = scratch.save(assess_pages(pages, table, settings).drop("body"))
-        rejected = scratch.save(rejected_polls(assessed))
-        nodes = lookup(assessed, rejected.select("poll_id"), ["poll_id"], ["page_id"], "anti")
-        yield _Run(warehouse, table, run_at, scratch, rejected, nodes)
+        counted = {"rejected": F.count("*")}
+        rejected, polls = scratch.save_observed(rejected_polls(assessed), counted)
+        accepted = lookup(assessed, rejected.select("poll_id"), ["poll_id"], ["page_id"], "anti")
+        nodes, skipped = scratch.save_observed(
+            accepted.select(*_NODE).distinct(),
+            skip_counts(table, F.col("skipped")),
+            keep=is_kept() | (F.col("skipped") == NO_MERGE_COMMIT),
+        )
+        yield _Run(warehouse, table, run_at, scratch, rejected, polls, nodes, skipped)
 
 
 def collect_deployments(
@@ -121,8 +135,7 @@ def collect_deployments(
             lambda: run.store(policy),
         )
         written[REPOSITORIES.name] = registered
-        kept = run.counted("status").where(F.col("skipped").isNull())
-        run.report(written, batches.deployment_summary(kept))
+        run.report(written, batches.deployment_summary(deployments))
     return written
 
 
@@ -138,9 +151,7 @@ def collect_pull_requests(
     """
     with _screen_polls(warehouse, PULL_REQUESTS, pages, settings, run_at) as run:
         written = run.store(Policy.LATEST)
-        skipped = F.col("skipped")
-        merged = run.counted().where(skipped.isNull() | (skipped == NO_MERGE_COMMIT))
-        run.report(written, batches.repository_summary(merged))
+        run.report(written, batches.repository_summary(run.nodes))
     return written
 
 
@@ -156,8 +167,7 @@ def collect_incidents(
     """
     with _screen_polls(warehouse, INCIDENTS, pages, settings, run_at) as run:
         written = run.store(Policy.LATEST)
-        kept = run.counted("state").where(F.col("skipped").isNull())
-        run.report(written, batches.incident_summary(kept))
+        run.report(written, batches.incident_summary(storable_records(run.nodes)))
     return written
 
 

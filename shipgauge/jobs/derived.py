@@ -6,20 +6,22 @@ are about to be. It adds no deltas, so repeating it does no harm.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shipgauge import schemas
-from shipgauge.functions.times import days_around, moment
+from shipgauge.functions.times import day_of, days_around, moment
 from shipgauge.operators.failure_rates import release_failure_rates
 from shipgauge.operators.frames import stack
 from shipgauge.operators.frequency import daily_deployment_metrics
 from shipgauge.operators.lead_times import commit_pairs
 from shipgauge.operators.skew import lookup, narrowed
+from shipgauge.parallel import in_parallel
 from shipgauge.schemas import DEPLOYMENTS, INCIDENTS, PULL_REQUESTS, TableSpec
 from shipgauge.sources.files import Scratch
 from shipgauge.sources.warehouse import Changes, Table, Warehouse
@@ -29,12 +31,36 @@ Pending = Mapping[TableSpec, Changes]
 
 @dataclass(frozen=True)
 class DerivedTable:
-    """How to ``build`` a table from its ``sources``, and how to ``update`` it when they change."""
+    """How to ``build`` a table from its ``sources``, and how to ``update`` it when they change.
+
+    ``indexes`` are the tables and columns by which an update searches.
+    """
 
     spec: TableSpec
     sources: tuple[TableSpec, ...]
     build: Callable[[Warehouse, datetime], DataFrame]
     update: Callable[[Table, Pending, datetime, Scratch], Changes]
+    indexes: Sequence[tuple[TableSpec, Sequence[str]]] = ()
+
+
+def _dated(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("date", day_of("created_at"))
+
+
+def _recounted(
+    table: Table,
+    touched: DataFrame,
+    stored: DataFrame,
+    deployments: DataFrame,
+    count: Callable[[DataFrame], DataFrame],
+    scratch: Scratch,
+) -> Changes:
+    """Replace the ``stored`` rows of the ``touched`` keys by a ``count`` of their deployments."""
+    key = list(table.spec.key)
+    touched = touched.select(key).distinct()
+    counted = count(narrowed(_dated(deployments), touched, key).drop("date"))
+    old, new = (rows.join(touched, key, "semi") for rows in (stored, counted))
+    return table.stage_replacement(old, new, scratch, ignoring=["calculated_at"])
 
 
 def _rollup(deployments: DataFrame, run_at: datetime) -> DataFrame:
@@ -46,10 +72,14 @@ def _build_rollup(warehouse: Warehouse, run_at: datetime) -> DataFrame:
 
 
 def _update_rollup(table: Table, pending: Pending, run_at: datetime, scratch: Scratch) -> Changes:
-    """Recount the touched days whole. A row keeps its ``calculated_at`` unless a count changes."""
-    days = pending[DEPLOYMENTS].days
-    counted = _rollup(pending[DEPLOYMENTS].result(days), run_at)
-    return table.stage_replacement(table.read(days), counted, scratch, ignoring=["calculated_at"])
+    """Recount the whole day of each repository and environment in which a deployment changed.
+
+    A row keeps its ``calculated_at`` unless a count changes.
+    """
+    deployments = pending[DEPLOYMENTS]
+    near, count = (deployments.days, deployments.repositories), partial(_rollup, run_at=run_at)
+    touched = _dated(deployments.changed_rows)
+    return _recounted(table, touched, table.read(*near), deployments.result(*near), count, scratch)
 
 
 def _build_failure_rates(warehouse: Warehouse, _: datetime) -> DataFrame:
@@ -57,12 +87,17 @@ def _build_failure_rates(warehouse: Warehouse, _: datetime) -> DataFrame:
 
 
 def _update_failure_rates(table: Table, pending: Pending, _: datetime, scratch: Scratch) -> Changes:
-    """Recount the days of changed deployments, and those on and before a changed incident."""
+    """Recount a repository's days of changed deployments, and those on and before an incident."""
     deployments, incidents = pending[DEPLOYMENTS], pending[INCIDENTS]
     days = {*deployments.days, *days_around(incidents.days, before=1)}
-    incident_days = days_around(days, after=1)
-    rates = release_failure_rates(deployments.result(days), incidents.result(incident_days))
-    return table.stage_replacement(table.read(days), rates, scratch)
+    named = deployments.repositories, incidents.repositories
+    repositories = None if None in named else set.union(*named)
+    marked = F.explode(F.array("date", F.date_sub("date", 1)))
+    deployed, opened = _dated(deployments.changed_rows), _dated(incidents.changed_rows)
+    touched = stack([deployed, opened.withColumn("date", marked)])
+    following = incidents.result(days_around(days, after=1), repositories)
+    near, count = (days, repositories), partial(release_failure_rates, incidents=following)
+    return _recounted(table, touched, table.read(*near), deployments.result(*near), count, scratch)
 
 
 def _pairs(pull_requests: DataFrame, deployments: DataFrame) -> DataFrame:
@@ -77,7 +112,8 @@ def _update_lead_times(table: Table, pending: Pending, _: datetime, scratch: Scr
     """Pair anew the changed deployments, and the pull requests whose commit or start changed.
 
     Even a new record may have stored pairs: those of a run that stopped before storing the record.
-    Stored tables are cut down to the keys and commits of the changes before anything is shuffled.
+    The indexes by commit and by pull request tell which dates of the stored tables to read, and
+    those are cut down to the keys and commits of the changes before anything is shuffled.
     """
     pull_requests, deployments = pending[PULL_REQUESTS], pending[DEPLOYMENTS]
 
@@ -93,13 +129,21 @@ def _update_lead_times(table: Table, pending: Pending, _: datetime, scratch: Scr
     if pull_requests.days:
         moved = pull_requests.versions.where(pairing("row") != pairing("previous")).select("row.*")
         commits = moved.select(F.col("merge_commit_sha").alias("commit_sha"))
-        stale.append(stored_pairs(table.read(), moved, PULL_REQUESTS))
-        fresh.append(_pairs(moved, narrowed(deployments.untouched(), commits, commits.columns)))
+        paired_on, deployed_on = in_parallel(
+            table.spark,
+            partial(table.days_holding, moved.select(*PULL_REQUESTS.key)),
+            partial(deployments.table.days_holding, commits),
+        )
+        partners = narrowed(deployments.untouched(deployed_on), commits, commits.columns)
+        stale.append(stored_pairs(table.read(paired_on), moved, PULL_REQUESTS))
+        fresh.append(_pairs(moved, partners))
     if deployments.days:
         deployed = deployments.new_rows
         commits = deployed.select(F.col("commit_sha").alias("merge_commit_sha"))
+        merged_on = pull_requests.table.days_holding(commits)
+        partners = pull_requests.untouched(merged_on).unionByName(pull_requests.new_rows)
         stale.append(stored_pairs(table.read(deployments.days), deployed, DEPLOYMENTS))
-        fresh.append(_pairs(narrowed(pull_requests.result(), commits, commits.columns), deployed))
+        fresh.append(_pairs(narrowed(partners, commits, commits.columns), deployed))
     return table.stage_replacement(stack(stale).distinct(), stack(fresh), scratch)
 
 
@@ -113,7 +157,15 @@ DAILY_FAILURE_RATES = DerivedTable(
 )
 
 LEAD_TIMES = DerivedTable(
-    schemas.LEAD_TIMES, (PULL_REQUESTS, DEPLOYMENTS), _build_lead_times, _update_lead_times
+    schemas.LEAD_TIMES,
+    (PULL_REQUESTS, DEPLOYMENTS),
+    _build_lead_times,
+    _update_lead_times,
+    indexes=(
+        (DEPLOYMENTS, ("commit_sha",)),
+        (PULL_REQUESTS, ("merge_commit_sha",)),
+        (schemas.LEAD_TIMES, PULL_REQUESTS.key),
+    ),
 )
 
 DERIVED_TABLES = (DAILY_METRICS, DAILY_FAILURE_RATES, LEAD_TIMES)

@@ -8,7 +8,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shipgauge.jobs.parallel import for_each, in_parallel
 from shipgauge.jobs.publishing import publish_tables
 from shipgauge.jobs.quarantine import set_aside_observations
 from shipgauge.jobs.reporting import known_entries, write_report
@@ -19,12 +18,40 @@ from shipgauge.operators.repositories import distinct_repositories, merge_reposi
 from shipgauge.operators.sightings import feed_sightings, lacks_merge_commit
 from shipgauge.operators.skew import narrowed
 from shipgauge.operators.validation import InvalidRecords, feed_findings, is_valid, with_violations
+from shipgauge.parallel import for_each, in_parallel
 from shipgauge.schemas import FEED_OF, PULL_REQUESTS, REPOSITORIES, TableSpec
-from shipgauge.sources.files import scratch_space
+from shipgauge.sources.files import Scratch, scratch_space
 from shipgauge.sources.outputs import OutputFolder
 from shipgauge.sources.warehouse import Changes, Warehouse
 
 
+def _quarantine(
+    warehouse: Warehouse, table: TableSpec, checked: DataFrame, scratch: Scratch
+) -> dict[str, int]:
+    """Set a feed's invalid observations aside, counting them in the pass that picks them out."""
+    counts = {"invalid": F.count("*")}
+    if table == PULL_REQUESTS:
+        counts["without_merge_commit"] = F.count_if(lacks_merge_commit())
+    invalid, found = scratch.save_observed(checked.where(~is_valid()).distinct(), counts)
+    if found["invalid"]:
+        set_aside_observations(warehouse, table, invalid)
+    return found
+
+
+def _stage_feed(
+    warehouse: Warehouse, table: TableSpec, feed: DataFrame, policy: Policy, scratch: Scratch
+) -> tuple[Changes, dict[str, int]]:
+    """A staged merge of the valid observations, and the counts of those set aside."""
+    checked = with_violations(feed, table)
+    sightings = feed_sightings(checked.where(is_valid()))
+    changes, invalid = in_parallel(
+        warehouse.spark,
+        lambda: stage_merge(warehouse, table, sightings, policy, scratch),
+        lambda: _quarantine(warehouse, table, checked, scratch),
+    )
+    return changes, invalid
+
+
 def store_feeds(
     warehouse: Warehouse,
     feeds: Mapping[TableSpec, DataFrame],
@@ -32,34 +59,12 @@ def store_feeds(
     run_at: datetime,
 ) -> dict[str, int]:
     """Merge each table's valid observations and quarantine the others. Returns the rows written."""
-    spark = warehouse.spark
-    with scratch_space(spark) as scratch:
+    with scratch_space(warehouse.spark) as scratch:
 
         def stage(table: TableSpec) -> Changes:
-            checked = with_violations(feeds[table], table)
-            sightings = feed_sightings(checked.where(is_valid()))
-            changes, _ = in_parallel(
-                spark,
-                lambda: stage_merge(warehouse, table, sightings, policies[table], scratch),
-                lambda: set_aside_observations(warehouse, table, checked),
-            )
-            return changes
-
-        return commit(warehouse, for_each(spark, feeds, stage), run_at, scratch)
+            return _stage_feed(warehouse, table, feeds[table], policies[table], scratch)[0]
 
-
-def _count_invalid(feed: DataFrame, table: TableSpec) -> dict[str, int]:
-    tests = {"invalid": F.lit(True)}
-    if table == PULL_REQUESTS:
-        tests["without_merge_commit"] = lacks_merge_commit()
-    counts = (
-        with_violations(feed, table)
-        .where(~is_valid())
-        .select("observation_id", *(test.alias(name) for name, test in tests.items()))
-        .distinct()
-        .agg(*(F.count_if(name).alias(name) for name in tests))
-    )
-    return counts.first().asDict()
+        return commit(warehouse, for_each(warehouse.spark, feeds, stage), run_at, scratch)
 
 
 def merge_feed(
@@ -71,11 +76,9 @@ def merge_feed(
     those without a merge commit.
     """
     spark = warehouse.spark
-    written, invalid = in_parallel(
-        spark,
-        lambda: store_feeds(warehouse, {table: feed}, {table: policy}, run_at),
-        lambda: _count_invalid(feed, table),
-    )
+    with scratch_space(spark) as scratch:
+        changes, invalid = _stage_feed(warehouse, table, feed, policy, scratch)
+        written = commit(warehouse, {table: changes}, run_at, scratch)
     parts = known_entries(spark, "written", written), known_entries(spark, "observations", invalid)
     write_report(warehouse, f"merge_{table.name}", run_at, *parts)
     return written

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shipgauge.functions.times import moment
-from shipgauge.jobs.parallel import for_each
 from shipgauge.jobs.quarantine import set_aside_imports
 from shipgauge.jobs.storing import commit
 from shipgauge.operators.frames import stack
 from shipgauge.operators.skew import lookup
 from shipgauge.operators.validation import DUPLICATE_KEY, is_valid, with_defaults, with_violations
+from shipgauge.parallel import for_each
 from shipgauge.schemas import STORED_TABLES, TableSpec
 from shipgauge.sources.files import Scratch, scratch_space
 from shipgauge.sources.warehouse import Changes, Warehouse

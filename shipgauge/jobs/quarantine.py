@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shipgauge.operators.validation import is_valid
 from shipgauge.schemas import FEED_OF, PAGES_OF, Field, TableSpec
 from shipgauge.sources.warehouse import Warehouse
 
@@ -58,9 +57,9 @@ def set_aside_imports(warehouse: Warehouse, table: TableSpec, refused: DataFrame
     _keep(warehouse, refused_imports(table), refused.withColumn("digest", digest))
 
 
-def set_aside_observations(warehouse: Warehouse, table: TableSpec, checked: DataFrame) -> None:
-    """Keep the rows of a feed that have ``violations``."""
-    _keep(warehouse, invalid_observations(table), checked.where(~is_valid()))
+def set_aside_observations(warehouse: Warehouse, table: TableSpec, invalid: DataFrame) -> None:
+    """Keep rows of a feed with their ``violations``."""
+    _keep(warehouse, invalid_observations(table), invalid)
 
 
 def set_aside_pages(warehouse: Warehouse, table: TableSpec, pages: DataFrame) -> None:

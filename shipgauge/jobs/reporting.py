@@ -32,6 +32,11 @@ def known_entries(spark: SparkSession, dimension: str, counts: Mapping[str, int]
     return as_entries(dimension, spark.range(1, numPartitions=1).select(*columns))
 
 
+def skip_entries(spark: SparkSession, skipped: Mapping[str, int]) -> DataFrame:
+    """Report rows for those of a collector's filters that dropped a node."""
+    return known_entries(spark, "skipped", skipped).where(F.col("count") > 0)
+
+
 def keep_report(warehouse: Warehouse, job: str, run: datetime | int, rows: DataFrame) -> DataFrame:
     """Store rows of any shape as the report of a run, and return them as read back."""
     label = f"{run:%Y%m%dT%H%M%S}" if isinstance(run, datetime) else run

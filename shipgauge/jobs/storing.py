@@ -9,19 +9,20 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable
+from contextlib import nullcontext
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from shipgauge.jobs.derived import DERIVED_TABLES, DerivedTable, Pending
-from shipgauge.jobs.parallel import for_each, in_parallel
 from shipgauge.operators.frames import stack
 from shipgauge.operators.merges import Policy, collapse_observations, reconcile
+from shipgauge.parallel import for_each, in_parallel
 from shipgauge.schemas import TableSpec
 from shipgauge.sources.files import Scratch, scratch_space
 from shipgauge.sources.tables import check_schema, read_table, require_tables
-from shipgauge.sources.warehouse import Changes, Warehouse
+from shipgauge.sources.warehouse import Changes, Table, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -57,13 +58,19 @@ def maintain(
     if table.is_created() and not check:
         return
     rows = derived.build(warehouse, run_at)
-    if not table.has_partitions():
+    if table.has_partitions():
+        _correct(table, rows)
+    else:
         table.append(rows)
-        return
-    with scratch_space(warehouse.spark) as scratch:
+    for spec, columns in derived.indexes:
+        warehouse.table(spec).index(columns)
+
+
+def _correct(table: Table, rows: DataFrame) -> None:
+    with scratch_space(table.spark) as scratch:
         changes = table.stage_replacement(table.read(), rows, scratch, ignoring=["calculated_at"])
         changes.apply()
-    logger.info("rows corrected in %s: %d", derived.spec.name, changes.written + changes.removed)
+    logger.info("rows corrected in %s: %d", table.spec.name, changes.written + changes.removed)
 
 
 def stage_merge(
@@ -83,27 +90,37 @@ def stage_merge(
 def commit(
     warehouse: Warehouse, pending: Pending, run_at: datetime, scratch: Scratch
 ) -> dict[str, int]:
-    """Apply staged merges and all that follows from them. Returns the rows written per table."""
-    derived = _stage_derived(warehouse, pending, run_at, scratch)
-    for step in (derived, pending):
-        in_parallel(warehouse.spark, *(changes.apply for changes in step.values()))
+    """Apply staged merges and all that follows from them. Returns the rows written per table.
+
+    Collectors that run side by side take turns here if a table is derived from two of theirs.
+    """
+    changed = {spec for spec, changes in pending.items() if changes.days}
+    affected = (table for table in DERIVED_TABLES if changed.intersection(table.sources))
+    affected = [table for table in affected if warehouse.has(table.spec)]
+    is_shared = any(len(table.sources) > 1 for table in affected)
+    with warehouse.turn if is_shared else nullcontext():
+        derived = _stage_derived(warehouse, affected, pending, run_at, scratch)
+        for step in (derived, pending):
+            in_parallel(warehouse.spark, *(changes.apply for changes in step.values()))
     written = {spec.name: changes.written for spec, changes in {**pending, **derived}.items()}
     logger.info("rows written: %s", written)
     return written
 
 
 def _stage_derived(
-    warehouse: Warehouse, pending: Pending, run_at: datetime, scratch: Scratch
+    warehouse: Warehouse,
+    affected: Iterable[DerivedTable],
+    pending: Pending,
+    run_at: datetime,
+    scratch: Scratch,
 ) -> dict[TableSpec, Changes]:
-    """Work out what ``pending`` changes in each derived table that the warehouse maintains."""
-    changed = {spec for spec, changes in pending.items() if changes.days}
+    """Work out what ``pending`` changes in each of the ``affected`` tables."""
     staged = {}
-    for derived in DERIVED_TABLES:
-        if changed.intersection(derived.sources) and warehouse.has(derived.spec):
-            sources = {
-                spec: pending[spec] if spec in pending else warehouse.table(spec).unchanged()
-                for spec in derived.sources
-            }
-            table = warehouse.table(derived.spec)
-            staged[derived.spec] = derived.update(table, sources, run_at, scratch)
+    for derived in affected:
+        sources = {
+            spec: pending[spec] if spec in pending else warehouse.table(spec).unchanged()
+            for spec in derived.sources
+        }
+        table = warehouse.table(derived.spec)
+        staged[derived.spec] = derived.update(table, sources, run_at, scratch)
     return staged

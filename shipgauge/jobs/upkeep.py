@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,16 +11,18 @@ from pyspark.sql import functions as F
 from shipgauge.functions.times import days_around, utc_now
 from shipgauge.jobs import derived
 from shipgauge.jobs.importing import import_with_defaults
-from shipgauge.jobs.parallel import for_each
 from shipgauge.jobs.publishing import load_tables
 from shipgauge.jobs.reporting import read_reports
 from shipgauge.jobs.storing import import_history, maintain
+from shipgauge.parallel import for_each
 from shipgauge.schemas import INCIDENT_LINKS, STORED_TABLES
 from shipgauge.sources.database import Database, read_foreign
 from shipgauge.sources.outputs import OutputFolder
 from shipgauge.sources.tables import has_table, require_tables, table_path
 from shipgauge.sources.warehouse import Layout, Warehouse, stored_layout
 
+_TABLES = (*STORED_TABLES, *(table.spec for table in derived.DERIVED_TABLES), INCIDENT_LINKS)
+
 
 def _existing(spark: SparkSession, warehouse_dir: str) -> Warehouse:
     if stored_layout(spark, warehouse_dir) is None:
@@ -42,17 +45,24 @@ def init(
     history_dir: str | None = None,
     grain: str | None = None,
     max_drift_days: int | None = None,
+    index_buckets: int | None = None,
+    file_rows: int | None = None,
 ) -> None:
     """Create a warehouse's five tables, empty or from the data folder ``history_dir``.
 
-    ``grain`` is month, the default, or day for a large history. ``max_drift_days`` promises that no
-    record's date shifts further between sightings, which lets merges read only recent partitions.
-    Tables that exist stay as they are, so this can be run again to change that promise.
+    ``grain`` is month, the default, or day for a large history. ``index_buckets`` should be about
+    one per ten million records. ``max_drift_days`` promises that no record's date shifts further
+    between sightings, which lets merges do without an index. ``file_rows`` bounds what an update
+    rewrites. Tables that exist stay as they are, so this can be run again to change all but the
+    grain.
     """
     history = STORED_TABLES if history_dir else ()
     require_tables(spark, history_dir, history)
-    grain = grain or (stored_layout(spark, warehouse_dir) or Layout()).grain
-    warehouse = Warehouse(spark, warehouse_dir, Layout(grain, max_drift_days))
+    sizes = {"grain": grain, "index_buckets": index_buckets, "file_rows": file_rows}
+    given = {name: value for name, value in sizes.items() if value is not None}
+    layout = stored_layout(spark, warehouse_dir) or Layout()
+    layout = replace(layout, max_drift_days=max_drift_days, **given)
+    warehouse = Warehouse(spark, warehouse_dir, layout)
     import_history(warehouse, history_dir, history)
     for spec in STORED_TABLES:
         warehouse.table(spec).create()
@@ -69,11 +79,13 @@ def import_rows(spark: SparkSession, warehouse_dir: str, rows_dir: str, run_at:
 
 
 def rebuild(spark: SparkSession, warehouse_dir: str, run_at: datetime) -> None:
-    """Recompute the maintained derived tables from the records, and correct the rows that differ.
+    """Recompute the indexes and derived tables from the records, and correct the rows that differ.
 
-    This is needed only after records were edited by hand or a stopped job was never repeated.
+    This is needed only after records were edited by hand, a stopped job was never repeated, or the
+    number of index buckets was changed.
     """
     warehouse = _existing(spark, warehouse_dir)
+    for_each(spark, _TABLES, lambda spec: warehouse.table(spec).rebuild_indexes())
     for maintained in (table for table in derived.DERIVED_TABLES if warehouse.has(table.spec)):
         maintain(warehouse, maintained, run_at, check=True)
 
@@ -82,8 +94,7 @@ def compact(spark: SparkSession, warehouse_dir: str, first_date: date, last_date
     """Merge the small files that frequent runs have left in the partitions of some dates."""
     warehouse = _existing(spark, warehouse_dir)
     days = days_around([first_date], after=(last_date - first_date).days)
-    tables = (*STORED_TABLES, *(table.spec for table in derived.DERIVED_TABLES), INCIDENT_LINKS)
-    for_each(spark, tables, lambda spec: warehouse.table(spec).compact(days))
+    for_each(spark, _TABLES, lambda spec: warehouse.table(spec).compact(days))
 
 
 def reports(spark: SparkSession, warehouse_dir: str, job: str) -> DataFrame:

@@ -50,17 +50,6 @@ def repository_summary(
     return _add_up(summary, by, entries.otherwise(F.array(itself)))
 
 
-def skip_counts(assessed: DataFrame) -> DataFrame:
-    """Rows of dimension ``skipped``: how many distinct assessed nodes each filter dropped."""
-    return (
-        assessed.where(F.col("skipped").isNotNull())
-        .select("page_id", "position", F.col("skipped").alias("name"))
-        .distinct()
-        .groupBy(F.lit("skipped").alias("dimension"), "name")
-        .count()
-    )
-
-
 def deployment_summary(sightings: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Counts by repository and status. Unlike in the metrics, only FAILURE is ``failed``."""
     status = F.upper("status")

@@ -162,8 +162,8 @@ def filter_production_incidents(issues: DataFrame) -> DataFrame:
     return issues.where(has_label(names, INCIDENT_LABELS) & has_label(names, PRODUCTION_LABELS))
 
 
-def skip_reason(table: TableSpec, settings: CollectorSettings) -> Column:
-    """The first of a collector's filters that drops a sighting; null if it is kept."""
+def _filters(table: TableSpec, settings: CollectorSettings) -> dict[str, Column]:
+    """A collector's reasons to drop a sighting, in order, and when each applies."""
     if table == DEPLOYMENTS:
         reasons = {
             "other_environment": ~_in_environments(settings.environments),
@@ -184,7 +184,18 @@ def skip_reason(table: TableSpec, settings: CollectorSettings) -> Column:
         }
     else:
         raise ValueError(f"no collector fills {table.name}")
-    return F.coalesce(*(F.when(applies, reason) for reason, applies in reasons.items()))
+    return reasons
+
+
+def skip_reason(table: TableSpec, settings: CollectorSettings) -> Column:
+    """The first of a collector's filters that drops a sighting; null if it is kept."""
+    filters = _filters(table, settings)
+    return F.coalesce(*(F.when(applies, reason) for reason, applies in filters.items()))
+
+
+def skip_counts(table: TableSpec, skipped: Column) -> dict[str, Column]:
+    """For each filter of a table's collector, an aggregate that counts the nodes it ``skipped``."""
+    return {reason: F.count_if(skipped == reason) for reason in _filters(table, DEFAULT_SETTINGS)}
 
 
 def assess_pages(pages: DataFrame, table: TableSpec, settings: CollectorSettings) -> DataFrame:

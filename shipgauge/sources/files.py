@@ -6,15 +6,18 @@ They go through Hadoop, so every location that Spark can write to works.
 from __future__ import annotations
 
 import functools
+import secrets
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from fnmatch import fnmatchcase
+from typing import Any
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -34,10 +37,31 @@ def has_child(spark: SparkSession, folder: str, pattern: str = "*") -> bool:
     return system.exists(location) and len(system.listStatus(location, matches)) > 0
 
 
-def children(spark: SparkSession, folder: str) -> list[str]:
-    """The names of a folder's entries."""
+def _listed(spark: SparkSession, folder: str) -> list[JavaObject]:
     system, location = _locate(spark, folder)
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    return list(system.listStatus(location)) if system.exists(location) else []
+
+
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's entries; none if there is no such folder."""
+    return sorted(status.getPath().getName() for status in _listed(spark, folder))
+
+
+def file_sizes(spark: SparkSession, folder: str, pattern: str) -> dict[str, int]:
+    """The bytes of each ``subfolder/file`` in the subfolders whose names match ``pattern``."""
+    return {
+        f"{name}/{status.getPath().getName()}": status.getLen()
+        for name in children(spark, folder)
+        if fnmatchcase(name, pattern)
+        for status in _listed(spark, f"{folder}/{name}")
+    }
+
+
+def append(writer: DataFrameWriter, path: str) -> None:
+    """Add Parquet files to a folder."""
+    # Under the default attempt number, this commit would adopt the files of a killed one.
+    attempt = 1 + secrets.randbelow(2**31 - 1)
+    writer.option("mapreduce.job.application.attempt.id", attempt).mode("append").parquet(path)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
@@ -142,12 +166,29 @@ class Scratch:
         rows.write.parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def save_observed(
+        self, rows: DataFrame, aggregates: Mapping[str, Column], keep: Column | None = None
+    ) -> tuple[DataFrame, dict[str, Any]]:
+        """As :meth:`save`, with ``aggregates`` of all the rows, which need no job of their own.
+
+        Only rows that meet ``keep`` are saved. The aggregates are taken in the writing tasks, whose
+        figures Spark counts once however often a task runs.
+        """
+        observation = Observation()
+        rows = rows.observe(observation, *(value.alias(name) for name, value in aggregates.items()))
+        return self.save(rows if keep is None else rows.where(keep)), observation.get
+
 
 def checkpointed(rows: DataFrame) -> DataFrame:
     """``rows`` as read back from the shared folder, where they stay for a lazy result to use."""
     return Scratch(rows.sparkSession, shared_folder(rows.sparkSession)).save(rows)
 
 
+def lasting_space(spark: SparkSession, purpose: str) -> Scratch:
+    """A new folder in the shared one, which stays for a lazy result to read."""
+    return Scratch(spark, new_folder(spark, purpose))
+
+
 @contextmanager
 def scratch_space(
     spark: SparkSession, parent: str | None = None, keep_on_failure: bool = False

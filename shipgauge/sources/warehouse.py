@@ -1,46 +1,59 @@
 """The warehouse: plain Parquet folders, partitioned by date, that any tool can read.
 
-New rows are appended. Changing or removing a row rewrites only the partitions concerned, which
-are written aside and swapped in. A warehouse has one writer at a time. It is also a data folder, so
-every report can be pointed at it.
+New rows go to new files. Changing or removing a row rewrites only the file that holds it, which is
+written aside and swapped in. Files are sorted by date, repository and time, so that a reader of a
+few days or repositories skips the rest. A warehouse has one writer at a time. It is also a data
+folder, so every report can be pointed at it.
 """
 
 from __future__ import annotations
 
 import json
-import secrets
+import threading
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from shipgauge.functions.times import day_of, days_around, period_of
+from shipgauge.parallel import in_parallel
 from shipgauge.schemas import FACT_TABLES, TableSpec, with_provenance
 from shipgauge.sources import files, swaps
 from shipgauge.sources.files import Scratch, scratch_space
+from shipgauge.sources.indexes import DateIndex
 from shipgauge.sources.outputs import OutputFolder
+from shipgauge.sources.skipping import MAX_LISTED_VALUES, few_values, is_among
 from shipgauge.sources.tables import PARTITION_COLUMNS, partition_of, read_table, table_path
 
+# Spark skips nothing by a time without zone, so every row also carries its date under this name.
+DAY_COLUMN = PARTITION_COLUMNS["day"]
+
 
 @dataclass(frozen=True)
 class Layout:
     """How a warehouse's tables are partitioned and searched.
 
-    ``grain`` is ``month`` or ``day``. A record's date can shift between sightings, so a merge looks
-    for its key on every date, which reads the table's key columns in full. If the source never
-    shifts a date by more than ``max_drift_days``, stating that lets a merge read only those days.
+    ``grain`` is ``month`` or ``day``. A record's date can shift between sightings, so a merge finds
+    its keys through an index of ``index_buckets`` buckets. If the source never shifts a date by
+    more than ``max_drift_days``, stating that spares the index. No file has more than ``file_rows``
+    rows, which bounds what an update rewrites.
     """
 
     grain: str = "month"
     max_drift_days: int | None = None
+    index_buckets: int = 8
+    file_rows: int = 500_000
 
     def __post_init__(self) -> None:
         if self.grain not in PARTITION_COLUMNS:
             raise ValueError(f"the grain must be month or day, not {self.grain!r}")
         if self.max_drift_days is not None and self.max_drift_days < 0:
             raise ValueError(f"max_drift_days must not be negative: {self.max_drift_days}")
+        if min(self.index_buckets, self.file_rows) < 1:
+            raise ValueError(f"index_buckets and file_rows must be positive: {self}")
 
 
 def stored_layout(spark: SparkSession, root: str) -> Layout | None:
@@ -56,6 +69,7 @@ class Warehouse(OutputFolder):
         super().__init__(spark, root)
         stored = stored_layout(spark, self.root)
         self.layout = layout or stored or Layout()
+        self.turn = threading.Lock()
         if stored and stored.grain != self.layout.grain:
             raise ValueError(f"{self.root!r} is already partitioned by {stored.grain}")
         if stored != self.layout:
@@ -93,7 +107,9 @@ class Table:
         self.warehouse, self.spark, self.spec = warehouse, warehouse.spark, spec
         self.path = table_path(warehouse.root, spec)
         self.partition_column = PARTITION_COLUMNS[warehouse.layout.grain]
+        self.partitioned_name = f"{spec.name}_by_period"
         self._key = list(spec.key)
+        self._is_polled = spec in map(with_provenance, FACT_TABLES)
 
     # Reading.
 
@@ -108,51 +124,104 @@ class Table:
         nulls = (f"CAST(NULL AS {field.type}) AS `{field.name}`" for field in self.spec.fields)
         return self.spark.range(1).selectExpr(*nulls).limit(0)
 
-    def read(self, days: Collection[date] | None = None) -> DataFrame:
-        """All rows, or those dated on ``days``, for which only their partitions are listed."""
+    def read(
+        self, days: Collection[date] | None = None, repositories: Collection[str] | None = None
+    ) -> DataFrame:
+        """All rows, or those of some ``days`` and ``repositories``. Most others stay unread."""
         if days is not None:
-            return self._read_partitions(self._partitions_of(days)).where(self.is_dated(days))
-        if self.has_partitions():
-            return read_table(self.spark, self.warehouse.root, self.spec)
-        return self.no_rows()
-
-    def is_dated(self, days: Collection[date]) -> Column:
-        dates = [day.isoformat() for day in days]
-        return day_of(self.spec.dated_by).isin(dates) if dates else F.lit(False)
+            rows = self._read_days(days).select(self.spec.columns)
+        elif self.has_partitions():
+            rows = read_table(self.spark, self.warehouse.root, self.spec)
+        else:
+            rows = self.no_rows()
+        return rows.where(self.is_of(repositories=repositories))
+
+    def is_of(
+        self, days: Collection[date] | None = None, repositories: Collection[str] | None = None
+    ) -> Column:
+        """Whether a row is of one of ``days`` and ``repositories``. None stands for any."""
+        selected = F.lit(True)
+        for column, values in ((f"date({self.spec.dated_by})", days), ("repository", repositories)):
+            if values is not None:
+                selected &= is_among(column, values)
+        return selected
 
     def days_of(self, rows: DataFrame) -> list[date]:
         """The distinct dates of ``rows``. The calendar bounds their number."""
         return rows.agg(F.collect_set(day_of(self.spec.dated_by))).first()[0]
 
+    def _partitions_of(self, days: Collection[date]) -> list[str]:
+        """The names of the existing partition folders that hold ``days``."""
+        periods = {partition_of(day, self.warehouse.layout.grain) for day in days}
+        names = (f"{self.partition_column}={period}" for period in sorted(periods))
+        return [name for name in names if files.exists(self.spark, f"{self.path}/{name}")]
+
+    def _scan(self, names: Sequence[str]) -> DataFrame:
+        """Some partitions or files, with each row's ``_file``. No other folder is listed."""
+        if not names:
+            unknown = {DAY_COLUMN: F.lit(None).cast("date"), "_file": F.lit("")}
+            return self.no_rows().withColumns(unknown)
+        reader = self.spark.read.schema(f"{self.spec.ddl}, {DAY_COLUMN} date")
+        file = F.substring_index("_metadata.file_path", "/", -2)
+        return reader.parquet(*(f"{self.path}/{name}" for name in names)).withColumn("_file", file)
+
+    def _read_days(self, days: Collection[date]) -> DataFrame:
+        # Files of a single day leave the column out, as their folder is named after it.
+        may_match = F.col(DAY_COLUMN).isNull() | is_among(DAY_COLUMN, days)
+        return self._scan(self._partitions_of(days)).where(may_match & self.is_of(days))
+
+    # Searching.
+
+    def index(self, columns: Sequence[str]) -> DateIndex:
+        """The index by ``columns``. It is built on first use, and every write then keeps it up."""
+        index = DateIndex(self.warehouse, self.spec, columns)
+        if not index.is_built():
+            self._build(index)
+        return index
+
+    def rebuild_indexes(self) -> None:
+        """Index the rows as they are now, in as many buckets as the layout now has."""
+        for index in DateIndex.all_of(self.warehouse, self.spec):
+            self._build(index)
+
+    def days_holding(self, wanted: DataFrame) -> list[date]:
+        """At least the dates of all stored rows that agree with a ``wanted`` row in its columns."""
+        return self.index(wanted.columns).days_of(wanted) if self.has_partitions() else []
+
     def matching(self, rows: DataFrame) -> DataFrame:
         """The stored rows that have the key of any of ``rows``, whose keys are distinct.
 
-        Keys and dates are searched first, so other columns are read only where there is a match.
+        Only dates that can hold those keys are read. In the semi-join, Spark can broadcast a small
+        batch and leave the table in place.
         """
-        days = self.days_of(self._search(rows)) if self.has_partitions() else []
-        return self.read(days).join(rows, self._key, "semi")
+        return self.read(self._days_to_search(rows)).join(rows, self._key, "semi")
 
     def missing(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows``, whose keys are distinct, that are not stored."""
-        return rows.join(self._search(rows), self._key, "anti") if self.has_partitions() else rows
-
-    def _search(self, rows: DataFrame) -> DataFrame:
-        """A semi-join, in which Spark can broadcast a small batch and leave the table in place."""
-        drift = 0 if self.spec.fixed_date else self.warehouse.layout.max_drift_days
-        days = None if drift is None else days_around(self.days_of(rows), drift, drift)
-        return self.read(days).join(rows, self._key, "semi")
+        return rows.join(self.matching(rows), self._key, "anti") if self.has_partitions() else rows
 
-    def _partitions_of(self, days: Collection[date]) -> list[str]:
-        """The names of the partition folders that hold ``days``."""
-        periods = {partition_of(day, self.warehouse.layout.grain) for day in days}
-        return [f"{self.partition_column}={period}" for period in sorted(periods)]
-
-    def _present(self, partitions: Sequence[str]) -> list[str]:
-        return [name for name in partitions if files.exists(self.spark, f"{self.path}/{name}")]
-
-    def _read_partitions(self, partitions: Sequence[str]) -> DataFrame:
-        paths = [f"{self.path}/{name}" for name in self._present(partitions)]
-        return self.spark.read.schema(self.spec.ddl).parquet(*paths) if paths else self.no_rows()
+    @property
+    def _drift(self) -> int | None:
+        """How many days apart two versions of a row can be dated, if that is known."""
+        if self.spec.fixed_date:
+            return 0
+        return self.warehouse.layout.max_drift_days if self._is_polled else None
+
+    def _days_to_search(self, rows: DataFrame) -> Collection[date]:
+        if self._drift is None:
+            return self.days_holding(rows.select(self._key))
+        return days_around(self.days_of(rows), self._drift, self._drift)
+
+    def _files_holding(self, rows: DataFrame, days: Collection[date]) -> list[str]:
+        """The files with the stored ``rows``, which are of ``days``. Any scan lists as many."""
+        if not days:
+            return []
+        holding = self._read_days(days).join(rows, self._key, "semi").select("_file").distinct()
+        return sorted(row[0] for row in holding.collect())
+
+    def _build(self, index: DateIndex) -> None:
+        rows = self.read() if self.has_partitions() else None
+        index.build(rows, self.warehouse.layout.index_buckets)
 
     # Staging changes.
 
@@ -161,15 +230,15 @@ class Table:
         row, previous, change = F.col("row"), F.col("previous"), F.col("change")
         kinds = {"inserted": previous.isNull(), "removed": row.isNull(), "updated": row != previous}
         kind = F.coalesce(*(F.when(applies, name) for name, applies in kinds.items()))
-        versions = scratch.save(versions.select(row, previous, kind.alias("change")))
-        dated_by = self.spec.dated_by
-        days, old_days = (F.collect_set(day_of(version[dated_by])) for version in (row, previous))
-        found = versions.where(change.isNotNull()).agg(
-            *(F.count_if(change == name).alias(name) for name in kinds),
-            F.array_union(days, old_days).alias("days"),
-            old_days.alias("old_days"),
+        days, old_days = (
+            F.collect_set(F.when(change.isNotNull(), day_of(version[self.spec.dated_by])))
+            for version in (row, previous)
         )
-        return Changes(self, versions, **found.first().asDict())
+        figures = {name: F.count_if(change == name) for name in kinds}
+        figures |= {"days": F.array_union(days, old_days), "old_days": old_days}
+        versions = versions.select(row, previous, kind.alias("change"))
+        versions, found = scratch.save_observed(versions, figures)
+        return Changes(self, versions, **found)
 
     def stage_insertion(self, rows: DataFrame, scratch: Scratch) -> Changes:
         """The changes that add ``rows``, whose keys are distinct and known to be new."""
@@ -210,64 +279,105 @@ class Table:
             files.write_note(self.spark, f"{self.path}/_created")
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows whose keys are distinct and known to be new."""
-        # Under the default attempt number, this commit would adopt the files of a killed one.
-        attempt = 1 + secrets.randbelow(2**31 - 1)
-        writer = self._partitioned(rows).option("mapreduce.job.application.attempt.id", attempt)
-        writer.mode("append").parquet(self.path)
+        """Add rows whose keys are distinct and known to be new, all or none."""
+        self._swap_in(rows, [], self._as_new(rows))
         self.create()
-        self._refresh_catalog()
 
     def insert_missing(self, rows: DataFrame) -> None:
         """Append those of ``rows``, whose keys are distinct, that are not stored yet."""
         self.append(self.missing(rows))
 
     def apply(self, changes: Changes) -> None:
-        """Write staged changes, all or none. A partition that only gains rows keeps its files."""
+        """Write staged changes, all or none. Only files that hold a changed row are replaced."""
         if changes.days:
-            rows, partitions = changes.new_rows, self._partitions_of(changes.old_days)
-            if partitions:
-                kept = self._read_partitions(partitions).join(changes.old_rows, self._key, "anti")
-                rows = kept.unionByName(rows)
-            self._swap_in(rows, partitions)
+            rows = changes.new_rows
+            if replaced := self._files_holding(changes.old_rows, changes.old_days):
+                kept = self._scan(replaced).join(changes.old_rows, self._key, "anti")
+                rows = kept.select(self.spec.columns).unionByName(rows)
+            self._swap_in(rows, replaced, changes.versions)
         self.create()
 
     def compact(self, days: Collection[date]) -> None:
         """Write the partitions that hold ``days`` anew, in files of a useful size."""
-        if partitions := self._present(self._partitions_of(days)):
-            self._swap_in(self._read_partitions(partitions), partitions)
+        if partitions := self._partitions_of(days):
+            self._swap_in(self._scan(partitions), partitions)
 
     def recover(self) -> None:
         """Return to the rows from before a change whose writer was lost."""
         if swaps.undo(self.spark, self.path):
             self._refresh_catalog()
 
-    def _swap_in(self, rows: DataFrame, replaced: Sequence[str]) -> None:
-        """Let ``rows`` take the place of the ``replaced`` partitions, and join any others."""
+    def _swap_in(
+        self, rows: DataFrame, replaced: Sequence[str], versions: DataFrame | None = None
+    ) -> None:
+        """Let ``rows`` take the place of the ``replaced`` files or partitions, and join the others.
+
+        The indexes learn of the changed ``versions``, and the catalog of new partitions, before the
+        rows appear. If they never do, neither is wrong.
+        """
         spark, staging = self.spark, self.warehouse.path("_staging")
+        indexes = [] if versions is None else self._indexes()
+        additions = (partial(index.add, self._entering(index, versions)) for index in indexes)
         with scratch_space(spark, staging, keep_on_failure=True) as prepared:
-            self._partitioned(rows).parquet(prepared.path)
+            in_parallel(spark, partial(self._partitioned(rows).parquet, prepared.path), *additions)
+            written = files.children(spark, prepared.path)
+            partitions = [name for name in written if name.startswith(self.partition_column)]
+            self._announce(partitions)
             added = [
-                f"{partition}/{name}"
-                for partition in files.children(spark, prepared.path)
-                if partition.startswith(self.partition_column) and partition not in replaced
-                for name in files.children(spark, f"{prepared.path}/{partition}")
+                name
+                for partition in partitions
+                if partition not in replaced
+                for name in self._entries_to_move(prepared.path, partition)
             ]
             superseded = self.warehouse.superseded_path()
             swaps.swap(spark, self.path, [*replaced, *added], prepared.path, superseded)
         self._refresh_catalog()
 
+    def _entries_to_move(self, prepared: str, partition: str) -> list[str]:
+        """A new partition moves in as a folder, and one that exists file by file."""
+        if not files.exists(self.spark, f"{self.path}/{partition}"):
+            return [partition]
+        names = files.children(self.spark, f"{prepared}/{partition}")
+        return [f"{partition}/{name}" for name in names]
+
+    def _indexes(self) -> list[DateIndex]:
+        """A table that polls are merged into has the index of its keys from its first row on."""
+        if self._is_polled and self._drift is None:
+            self.index(self._key)
+        return DateIndex.all_of(self.warehouse, self.spec)
+
+    def _entering(self, index: DateIndex, versions: DataFrame) -> DataFrame:
+        """The rows that are new to an index. Most updates leave its columns and the date alone."""
+        row, previous, time = F.col("row"), F.col("previous"), self.spec.dated_by
+        entry, old_entry = (
+            F.struct(*(version[name] for name in index.columns), day_of(version[time]))
+            for version in (row, previous)
+        )
+        return versions.where(row.isNotNull() & (entry != old_entry)).select("row.*")
+
     def _partitioned(self, rows: DataFrame) -> DataFrameWriter:
         """A writer whose tasks split a large partition between them and share small ones."""
-        column = self.partition_column
-        period = period_of(self.spec.dated_by, self.warehouse.layout.grain).alias(column)
-        balanced = rows.select(*self.spec.columns, period).hint("rebalance", column)
-        return balanced.write.partitionBy(column)
+        column, time, layout = self.partition_column, self.spec.dated_by, self.warehouse.layout
+        periods = {column: period_of(time, layout.grain), DAY_COLUMN: day_of(time)}
+        balanced = rows.select(self.spec.columns).withColumns(periods).hint("rebalance", column)
+        order = [*periods, *(name for name in ("repository", time) if name in self.spec.columns)]
+        writer = balanced.sortWithinPartitions(order).write
+        return writer.option("maxRecordsPerFile", layout.file_rows).partitionBy(column)
 
-    def _refresh_catalog(self) -> None:
-        """Show new files to SQL users, if the table has been registered for them."""
+    # Keeping SQL users' names current, if the table has been registered for them.
+
+    def _registered(self, *names: str) -> list[str]:
         database = self.warehouse.database
-        if database and self.spark.catalog.tableExists(name := f"`{database}`.`{self.spec.name}`"):
+        qualified = (f"`{database}`.`{name}`" for name in names if database)
+        return [name for name in qualified if self.spark.catalog.tableExists(name)]
+
+    def _announce(self, partitions: Sequence[str]) -> None:
+        clauses = " ".join("PARTITION ({} = '{}')".format(*name.split("=")) for name in partitions)
+        for name in self._registered(self.partitioned_name) if partitions else ():
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {clauses}")
+
+    def _refresh_catalog(self) -> None:
+        for name in self._registered(self.spec.name, self.partitioned_name):
             self.spark.catalog.refreshTable(name)
 
 
@@ -299,14 +409,30 @@ class Changes:
     def old_rows(self) -> DataFrame:
         return self._rows("previous", "updated", "removed")
 
-    def result(self, days: Collection[date] | None = None) -> DataFrame:
-        """The table, or its rows on ``days``, as it will be once the changes are applied."""
-        added = self.new_rows if days is None else self.new_rows.where(self.table.is_dated(days))
-        return self.untouched(days).unionByName(added)
-
-    def untouched(self, days: Collection[date] | None = None) -> DataFrame:
-        """The stored rows, or those on ``days``, that the changes leave as they are."""
-        stored = self.table.read(days)
+    @property
+    def changed_rows(self) -> DataFrame:
+        """Both versions of every row that changes."""
+        return self.new_rows.unionByName(self.old_rows)
+
+    @cached_property
+    def repositories(self) -> set[str] | None:
+        """The repositories of the changed rows, or None if there are too many to list."""
+        if not self.days or self.written + self.removed > MAX_LISTED_VALUES:
+            return None if self.days else set()
+        return few_values(self.changed_rows.select("repository"))
+
+    def result(
+        self, days: Collection[date], repositories: Collection[str] | None = None
+    ) -> DataFrame:
+        """The rows of some days and repositories, as they will be once the changes are applied."""
+        added = self.new_rows.where(self.table.is_of(days, repositories))
+        return self.untouched(days, repositories).unionByName(added)
+
+    def untouched(
+        self, days: Collection[date], repositories: Collection[str] | None = None
+    ) -> DataFrame:
+        """The stored rows of some days and repositories that the changes leave as they are."""
+        stored = self.table.read(days, repositories)
         if self.updated or self.removed:
             return stored.join(self.old_rows, list(self.table.spec.key), "anti")
         return stored

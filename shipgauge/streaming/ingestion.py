@@ -5,21 +5,21 @@ Derived tables that the warehouse maintains are brought up to date with every ba
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shipgauge.functions.times import utc_now
 from shipgauge.jobs.backfills import stage_pages
 from shipgauge.jobs.feeds import register_repositories, store_feeds
-from shipgauge.jobs.parallel import for_each
-from shipgauge.jobs.reporting import draft_report, known_entries, release_report
+from shipgauge.jobs.reporting import draft_report, known_entries, release_report, skip_entries
 from shipgauge.jobs.storing import commit
-from shipgauge.operators.batches import skip_counts
 from shipgauge.operators.merges import Policy
-from shipgauge.operators.sightings import assess_pages, storable_records
+from shipgauge.operators.sightings import assess_pages, skip_counts, storable_records
+from shipgauge.parallel import for_each
 from shipgauge.schemas import DEPLOYMENTS, INCIDENTS, PULL_REQUESTS, TableSpec
 from shipgauge.settings import DEFAULT_SETTINGS, CollectorSettings
 from shipgauge.sources.files import Scratch, scratch_space
@@ -29,6 +29,8 @@ from shipgauge.streaming.runner import POLL_INTERVAL, Batch, start
 # Under these policies the tables do not depend on how sightings are cut into batches.
 _POLICIES = {DEPLOYMENTS: Policy.EARLIEST, PULL_REQUESTS: Policy.LATEST, INCIDENTS: Policy.LATEST}
 
+_Skipped = Mapping[TableSpec, Mapping[str, int]]
+
 
 def ingest_feeds(
     warehouse: Warehouse, feeds: Mapping[TableSpec, DataFrame], every: str | None = POLL_INTERVAL
@@ -59,8 +61,9 @@ def ingest_pages(
     def process(batch: Batch) -> None:
         run_at = utc_now()
         with scratch_space(spark) as scratch:
-            batch = batch.saved(scratch)
-            pending = for_each(spark, pages, partial(_stage_and_draft, warehouse, batch, scratch))
+            batch, skipped = _screened(batch, pages, scratch)
+            stage = partial(_stage_and_draft, warehouse, batch, skipped, scratch)
+            pending = for_each(spark, pages, stage)
             if team_responses and DEPLOYMENTS in pages:
                 deployments = storable_records(batch.rows(DEPLOYMENTS))
                 register_repositories(warehouse, deployments, team_responses(), run_at)
@@ -72,12 +75,27 @@ def ingest_pages(
     return start(warehouse, "pages", assessed, process, every)
 
 
+def _screened(
+    batch: Batch, tables: Collection[TableSpec], scratch: Scratch
+) -> tuple[Batch, _Skipped]:
+    """The batch, parsed once and without copies, and the nodes that each filter skipped in it.
+
+    Skipped nodes are saved only if they are invalid, and so have a record to be set aside.
+    """
+    counts = {table: skip_counts(table, F.col(table.name)["skipped"]) for table in tables}
+    named = {f"{t.name} {reason}": count for t in tables for reason, count in counts[t].items()}
+    parts = (F.col(t.name)[part].isNotNull() for t in tables for part in ("record", "fault"))
+    needed, found = scratch.save_observed(batch.arrived.distinct(), named, keep=F.greatest(*parts))
+    skipped = {t: {reason: found[f"{t.name} {reason}"] for reason in counts[t]} for t in tables}
+    return Batch(batch.number, needed), skipped
+
+
 def _stage_and_draft(
-    warehouse: Warehouse, batch: Batch, scratch: Scratch, table: TableSpec
+    warehouse: Warehouse, batch: Batch, skipped: _Skipped, scratch: Scratch, table: TableSpec
 ) -> Changes:
     """Stage a table's share of the batch, and note the rows to store and the nodes skipped."""
-    assessed = batch.rows(table)
-    changes = stage_pages(warehouse, table, assessed, _POLICIES[table], scratch)
+    changes = stage_pages(warehouse, table, batch.rows(table), _POLICIES[table], scratch)
     written = known_entries(warehouse.spark, "written", {table.name: changes.written})
-    draft_report(warehouse, f"stream_{table.name}", batch.number, written, skip_counts(assessed))
+    dropped = skip_entries(warehouse.spark, skipped[table])
+    draft_report(warehouse, f"stream_{table.name}", batch.number, written, dropped)
     return changes

@@ -9,11 +9,12 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shipgauge.functions.times import days_around
-from shipgauge.jobs.parallel import in_parallel
+from shipgauge.functions.times import day_of, days_around
 from shipgauge.operators.incident_links import incident_pairs
+from shipgauge.parallel import in_parallel
 from shipgauge.schemas import DEPLOYMENTS, INCIDENT_LINKS, INCIDENTS, TableSpec
 from shipgauge.sources.files import Scratch, scratch_space
 from shipgauge.sources.warehouse import Table, Warehouse
@@ -32,8 +33,9 @@ _SEEN_INCIDENTS = _seen_times(INCIDENTS, "repository", "issue_number")
 
 def _unseen(seen: Table, rows: DataFrame, scratch: Scratch) -> tuple[DataFrame, list[date]]:
     """The distinct rows that ``seen`` does not hold yet, and their dates."""
-    new = scratch.save(seen.missing(rows.distinct()))
-    return new, seen.days_of(new)
+    days = {"days": F.collect_set(day_of("created_at"))}
+    new, found = scratch.save_observed(seen.missing(rows.distinct()), days)
+    return new, found["days"]
 
 
 def _link_batch(warehouse: Warehouse, batch: Batch, scratch: Scratch) -> None:
