@@ -4,27 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import datetime
-from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipgauge.functions.times import period_of
-from shipgauge.jobs.parallel import for_each
 from shipgauge.operators import audits, failure_rates, frequency, incident_links, restores
 from shipgauge.operators.dashboard import DeliveryTables, Slice, executive_page
 from shipgauge.operators.frames import stack
 from shipgauge.operators.incident_links import WINDOW_HOURS, cfr_analysis, recent_incident_pairs
 from shipgauge.operators.lead_statistics import (
+    count_commits,
     lead_time_histogram,
     lead_time_tier,
     median_lead_time,
 )
-from shipgauge.operators.lead_times import lead_time_analysis, lead_time_samples
+from shipgauge.operators.lead_times import commit_overlap, lead_time_analysis, lead_time_samples
+from shipgauge.parallel import for_each
 from shipgauge.schemas import DAILY_METRICS, FACT_TABLES, REPOSITORIES
-from shipgauge.sources.files import has_child
+from shipgauge.sources.files import Scratch
 from shipgauge.sources.outputs import OutputFolder
-from shipgauge.sources.tables import PARTITION_COLUMNS, has_table, read_table, read_tables
+from shipgauge.sources.tables import has_table, read_table, read_tables
 
 # The data sets of the dashboard, and the time that dates a row of each.
 MODEL_TIMES = {
@@ -36,48 +36,42 @@ MODEL_TIMES = {
 }
 
 
-def publish_tables(
-    tables: Mapping[str, DataFrame], output: OutputFolder, dated_by: Mapping[str, str] | None = None
-) -> dict[str, DataFrame]:
-    """Write each table to the folder of its name, all or none, and return them as read back.
+def publish_tables(tables: Mapping[str, DataFrame], output: OutputFolder) -> dict[str, DataFrame]:
+    """Write each table to the folder of its name, all or none, and return them as read back."""
 
-    A table for which ``dated_by`` names a column is partitioned by that column's month.
-    """
-    month = PARTITION_COLUMNS["month"]
-
-    def writer(name: str) -> DataFrameWriter:
-        if name not in (dated_by or {}):
-            return tables[name].write
-        dated = tables[name].withColumn(month, period_of(dated_by[name], "month"))
-        return dated.hint("rebalance", month).write.partitionBy(month)
-
-    def write(folder: str, name: str) -> None:
-        writer(name).parquet(f"{folder}/{name}")
-        if not has_child(output.spark, f"{folder}/{name}", "[!_]*"):
-            # Without a row there is no partition, and so no file to tell a reader the columns.
-            tables[name].limit(0).write.mode("append").parquet(f"{folder}/{name}")
-
-    with output.replacing(list(tables)) as prepared:
-        for_each(output.spark, tables, partial(write, prepared))
+    def write(name: str) -> None:
+        tables[name].write.parquet(f"{replacement.folder}/{name}")
+
+    with output.replacing(tables) as replacement:
+        for_each(output.spark, tables, write)
     return {name: output.read_back(name, rows) for name, rows in tables.items()}
 
 
 def dashboard_pages(
-    tables: DeliveryTables, selected: Slice, as_of: datetime, window_hours: int = WINDOW_HOURS
+    tables: DeliveryTables,
+    selected: Slice,
+    as_of: datetime,
+    scratch: Scratch,
+    window_hours: int = WINDOW_HOURS,
 ) -> dict[str, DataFrame]:
-    """The data sets of the dashboard's five pages for one selection, as ``page/data_set``."""
+    """The data sets of the dashboard's five pages for one selection, as ``page/data_set``.
+
+    All that shows lead times reads one table of commit counts, which is kept in ``scratch``.
+    """
     deployments, incidents, incidents_of_any_date = selected
     changes, events = (tables.pull_requests, deployments), (deployments, incidents_of_any_date)
     by = ["repository"]
     rates = failure_rates.change_failure_rate(*events, [*by, "environment"], window_hours)
     restored = restores.median_restore_time(incidents, by)
+    weekly = deployments.withColumn("week", period_of("created_at", "week"))
+    commits = count_commits(tables.pull_requests, weekly, by, ["week"], scratch)
     return {
-        "executive/scorecard_and_trends": executive_page(tables, selected, "week", window_hours),
+        "executive/scorecard_and_trends": executive_page(selected, commits, "week", window_hours),
         "frequency/deployment_trend": frequency.deployment_trend(deployments),
         "frequency/deployment_share": frequency.deployment_share(deployments),
         "frequency/deployment_success_rate": frequency.deployment_success_rate(deployments, by),
-        "lead_time/lead_time_histogram": lead_time_histogram(*changes),
-        "lead_time/lead_time_tier": lead_time_tier(median_lead_time(*changes, by)),
+        "lead_time/lead_time_histogram": lead_time_histogram(commits),
+        "lead_time/lead_time_tier": lead_time_tier(median_lead_time(commits, by)),
         "lead_time/pr_correlation_rate": audits.pr_correlation_rate(*changes),
         "failure_rate/cfr_tier": failure_rates.cfr_tier(rates),
         "failure_rate/cfr_by_product": incident_links.cfr_by_product(*events, window_hours),
@@ -121,13 +115,17 @@ def describe_model(model: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def verification_report(tables: DeliveryTables, as_of: datetime) -> dict[str, DataFrame]:
+def verification_report(
+    tables: DeliveryTables, as_of: datetime, scratch: Scratch
+) -> dict[str, DataFrame]:
     """Fourteen result sets that together show whether all four metrics are being collected.
 
     They share one ``as_of`` and one state of the tables: a frame lists its files when it is read,
-    so files that land while the report is written are seen by none of them.
+    so files that land while the report is written are seen by none of them. The commits of both
+    tables are matched once, into ``scratch``.
     """
     deployments, pull_requests, incidents = tables
+    overlap = scratch.save(commit_overlap(pull_requests, deployments))
     profiles = {
         f"{name}_profile": audits.collection_profile({name: rows}, as_of)
         for name, rows in tables._asdict().items()
@@ -138,12 +136,12 @@ def verification_report(tables: DeliveryTables, as_of: datetime) -> dict[str, Da
         "recent_incidents": audits.recent_incidents(incidents, ["collected_at"]),
         "deployment_outcomes": frequency.deployment_outcomes(deployments, as_of),
         "incidents_by_state": audits.incidents_by_state(incidents),
-        "pr_correlation_rate": audits.pr_correlation_rate(pull_requests, deployments),
+        "pr_correlation_rate": audits.correlation_rate(overlap),
         "lead_time_samples": lead_time_samples(pull_requests, deployments),
         "recent_incident_pairs": recent_incident_pairs(deployments, incidents, as_of),
         "daily_change_failure_rate": failure_rates.daily_change_failure_rate(
             deployments, incidents, as_of
         ),
         "restore_time_by_repository": restores.restore_time_by_repository(incidents),
-        "overall_summary": audits.overall_summary(*tables),
+        "overall_summary": audits.summary_of(overlap, deployments, incidents),
     }

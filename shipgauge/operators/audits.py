@@ -75,8 +75,13 @@ def pr_correlation_rate(pull_requests: DataFrame, deployments: DataFrame) -> Dat
     pass 100 and ``undeployed_prs`` can be negative. ``linked_prs`` counts the pull requests that
     match.
     """
+    return correlation_rate(commit_overlap(pull_requests, deployments))
+
+
+def correlation_rate(overlap: DataFrame) -> DataFrame:
+    """:func:`pr_correlation_rate` from a ``commit_overlap`` that is at hand."""
     total, matched = F.col("pull_requests"), F.col("matched_deployments")
-    return commit_overlap(pull_requests, deployments).select(
+    return overlap.select(
         total.alias("total_prs"),
         matched.alias("prs_with_deployments"),
         (total - matched).alias("undeployed_prs"),
@@ -107,9 +112,14 @@ def overall_summary(
     deployments: DataFrame, pull_requests: DataFrame, incidents: DataFrame
 ) -> DataFrame:
     """Five ``(metric, count)`` rows: the table sizes, and how many rows each link reaches."""
+    return summary_of(commit_overlap(pull_requests, deployments), deployments, incidents)
+
+
+def summary_of(overlap: DataFrame, deployments: DataFrame, incidents: DataFrame) -> DataFrame:
+    """:func:`overall_summary` from a ``commit_overlap`` that is at hand."""
     counts = [
         failure_counts(deployments, incidents),
-        commit_overlap(pull_requests, deployments),
+        overlap,
         incidents.agg(F.count("*").alias("incidents")),
     ]
     metrics = {

@@ -19,7 +19,7 @@ from shipgauge.operators.incident_links import (
     linked_incidents,
     recovery_minutes,
 )
-from shipgauge.operators.lead_statistics import lead_minutes
+from shipgauge.operators.lead_statistics import count_commits
 from shipgauge.operators.lead_times import commit_overlap
 from shipgauge.operators.quantiles import MEDIAN
 from shipgauge.operators.restores import restore_minutes
@@ -115,7 +115,7 @@ def dashboard_measures(tables: DeliveryTables) -> DataFrame:
         hour_quantiles(
             [],
             fractions,
-            lead=lead_minutes(pull_requests, deployments, fractions=fractions),
+            lead=count_commits(pull_requests, deployments).lead_minutes(fractions=fractions),
             restore=restored,
             recovery=recovery_minutes(deployments, incidents),
         ),

@@ -25,11 +25,12 @@ from shipgauge.operators.failure_rates import failure_counts
 from shipgauge.operators.frames import side_by_side, stack, with_subtotals
 from shipgauge.operators.frequency import days_spanned
 from shipgauge.operators.incident_links import WINDOW_HOURS
-from shipgauge.operators.lead_statistics import lead_minutes
+from shipgauge.operators.lead_statistics import CommitCounts, count_commits
 from shipgauge.operators.quantiles import MEDIAN, weighted_quantiles
 from shipgauge.operators.repositories import repository_owners
 from shipgauge.operators.restores import restore_minutes
 from shipgauge.operators.skew import lookup
+from shipgauge.sources.files import Scratch
 
 _FOUR_METRICS = ("daily_rate", "cfr_percent", "median_lead_hours", "median_restore_hours")
 
@@ -185,7 +186,7 @@ def _summarize_tables(
         by,
         _deployment_days(deployments, incidents_of_any_date, by, window_hours),
         also=[tables.pull_requests, incidents] if by else [],
-        lead=lead_minutes(tables.pull_requests, deployments, by),
+        lead=count_commits(tables.pull_requests, deployments, by).lead_minutes(by),
         restore=restore_minutes(incidents, by),
     )
 
@@ -227,28 +228,31 @@ def scorecard_by_organization(tables: DeliveryTables) -> DataFrame:
 
 
 def _summarize_periods(
-    tables: DeliveryTables, selected: Slice, grain: str, window_hours: int, with_whole: bool = False
+    selected: Slice, commits: CommitCounts, grain: str, window_hours: int, with_whole: bool = False
 ) -> DataFrame:
     by, period = [grain], period_of("created_at", grain)
     deployments = selected.deployments.withColumn(grain, period)
     incidents = selected.incidents.withColumn(grain, period)
     totalled = partial(with_subtotals, columns=by if with_whole else [])
-    lead = lead_minutes(tables.pull_requests, deployments, by, of_deployment=True, regroup=totalled)
     whole = deployments.sparkSession.range(1).select(F.lit(None).cast("date").alias(grain))
     return _summarize(
         by,
         totalled(_deployment_days(deployments, selected.incidents_of_any_date, by, window_hours)),
         also=[incidents, whole] if with_whole else [incidents],
-        lead=lead,
+        lead=commits.lead_minutes(by, regroup=totalled),
         restore=totalled(restore_minutes(incidents, by)),
     )
 
 
 def executive_page(
-    tables: DeliveryTables, selected: Slice, grain: str = "week", window_hours: int = WINDOW_HOURS
+    selected: Slice, commits: CommitCounts, grain: str = "week", window_hours: int = WINDOW_HOURS
 ) -> DataFrame:
-    """The :func:`metric_trends` of a selection and, with a null period, its :func:`scorecard`."""
-    summary = _summarize_periods(tables, selected, grain, window_hours, with_whole=True)
+    """The :func:`metric_trends` of a selection and, with a null period, its :func:`scorecard`.
+
+    ``commits`` are those of the selected deployments, counted by a column named after the
+    ``grain``.
+    """
+    summary = _summarize_periods(selected, commits, grain, window_hours, with_whole=True)
     return summary.select(grain, "total_deployments", *_rated(F.col(grain).isNull()))
 
 
@@ -260,7 +264,9 @@ def metric_trends(
 ) -> DataFrame:
     """The four metrics per period: restore times by the incident's date, the rest by deployment."""
     selected = selected or apply_slicers(tables, Slicers())
-    return _summarize_periods(tables, selected, grain, window_hours).select(
+    dated = selected.deployments.withColumn(grain, period_of("created_at", grain))
+    commits = count_commits(tables.pull_requests, dated, deployment_by=[grain])
+    return _summarize_periods(selected, commits, grain, window_hours).select(
         grain,
         "total_deployments",
         "daily_rate",
@@ -287,28 +293,33 @@ def metrics_by_team(tables: DeliveryTables, repositories: DataFrame) -> DataFram
 
     days = _deployment_days(deployments, incidents, ["repository"])
     others = stack(rows.select("repository") for rows in (pull_requests, incidents)).distinct()
+    commits = count_commits(pull_requests, deployments, ["repository"])
     summary = _summarize(
         ["team"],
         days.join(owners, "repository", "left"),
         also=[others.join(owners, "repository", "left")],
-        lead=lead_minutes(pull_requests, deployments, ["repository"], regroup=by_team),
+        lead=commits.lead_minutes(["repository"], regroup=by_team),
         restore=by_team(restore_minutes(incidents, ["repository"]), incidents),
     )
     return summary.select("team", "total_deployments", *_FOUR_METRICS)
 
 
 def sliced_metrics(
-    tables: DeliveryTables, slicers: Slicers, register: DataFrame | None = None
+    tables: DeliveryTables,
+    slicers: Slicers,
+    register: DataFrame | None = None,
+    scratch: Scratch | None = None,
 ) -> DataFrame:
     """The four metrics per repository under the slicers. Lead times go by the deployment."""
     by = ["repository"]
     # Joining the register to the result is far cheaper than joining it to every record.
     selected = apply_slicers(tables, replace(slicers, active_only=False))
+    commits = count_commits(tables.pull_requests, selected.deployments, (), by, scratch)
     summary = _summarize(
         by,
         _deployment_days(selected.deployments, selected.incidents_of_any_date, by),
         also=[selected.incidents],
-        lead=lead_minutes(tables.pull_requests, selected.deployments, by, of_deployment=True),
+        lead=commits.lead_minutes(by),
         restore=restore_minutes(selected.incidents, by),
     )
     if slicers.active_only:
@@ -328,7 +339,7 @@ def slicer_totals(tables: DeliveryTables) -> DataFrame:
     deployments = tables.deployments.withColumn("month", period_of("created_at", "month"))
     totalled = partial(with_subtotals, columns=by)
     days = totalled(_deployment_days(deployments, tables.incidents, by))
-    lead = lead_minutes(tables.pull_requests, deployments, by, of_deployment=True, regroup=totalled)
-    summary = _summarize(by, days, lead=lead)
+    commits = count_commits(tables.pull_requests, deployments, deployment_by=by)
+    summary = _summarize(by, days, lead=commits.lead_minutes(by, regroup=totalled))
     measures = ("total_deployments", "active_days", "cfr_percent", "median_lead_hours")
     return summary.select(*by, *measures)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from shipgauge.operators.frames import stack
 from shipgauge.operators.quantiles import quantile_neighbours
 from shipgauge.operators.skew import balanced_join, lookup, spread_out
-from shipgauge.sources.files import Scratch, checkpointed, scratch_space
+from shipgauge.sources.files import Scratch, scratch_space
 
 # Stretches start out 2**15 minutes long, about three weeks, and each pass splits them in 2**5.
 _FIRST_BITS = 15
@@ -79,6 +79,7 @@ def summarized_differences(
     ends: DataFrame,
     key: str,
     known: DataFrame,
+    folder: Scratch,
     fractions: Collection[Fraction] = (),
     thresholds: Sequence[int] = (),
 ) -> DataFrame:
@@ -87,7 +88,7 @@ def summarized_differences(
     ``starts`` and ``ends`` have ``key``, ``minute`` and ``weight``. Their other columns form the
     groups, and ``known`` has those too. Per group, the result has the true total weight, the true
     quantiles at ``fractions`` and the true weight below each of ``thresholds``, but no true mean.
-    The stand-ins are left in the shared folder for the result to read; nothing else is.
+    The stand-ins are left in ``folder`` for the result to read; nothing else is.
     """
     by = known.drop("minutes", "weight").columns
     groups = [f"start_of.{name}" if name in starts.columns else f"end_of.{name}" for name in by]
@@ -115,4 +116,4 @@ def summarized_differences(
             for side in sides:
                 pairs = side.split(pairs, bits - _STEP_BITS)
         settled.append(measured(pairs, 0).select(known.columns))
-        return known.unionByName(checkpointed(summed(stack(settled))))
+        return known.unionByName(folder.save(summed(stack(settled))))

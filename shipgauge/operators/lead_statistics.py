@@ -1,11 +1,13 @@
 """The distribution of lead times over all pairs of a pull request and a deployment of its commit.
 
-The work grows with the rows of the two tables, never with the number of pairs.
+The two tables are matched once, into a stored table of counts from which every measure is read. The
+work grows with the rows of the tables, never with the number of pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from fractions import Fraction
 from itertools import pairwise
 
@@ -15,10 +17,11 @@ from pyspark.sql import functions as F
 from shipgauge.functions.tiers import LEAD_TIME_TIERS, lead_tier
 from shipgauge.functions.times import MINUTES_PER_HOUR, minute_number, period_of
 from shipgauge.operators.differences import summarized_differences
-from shipgauge.operators.frames import side_by_side
+from shipgauge.operators.frames import side_by_side, stack
 from shipgauge.operators.lead_times import work_started
 from shipgauge.operators.quantiles import MEDIAN, weighted_quantiles
 from shipgauge.operators.skew import balanced_join, lookup
+from shipgauge.sources.files import Scratch, lasting_space
 
 HISTOGRAM_EDGES = (0, 1, 24, 168, 720)
 
@@ -55,46 +58,93 @@ def _joined(starts: DataFrame, ends: DataFrame, by: Sequence[str], crowded: bool
     return pairs.select(*by, (F.col("minute") - F.col("start")).alias("minutes"), "weight")
 
 
-def lead_minutes(
-    pull_requests: DataFrame,
-    deployments: DataFrame,
-    by: Sequence[str] = (),
-    *,
-    of_deployment: bool = False,
-    regroup: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    fractions: Mapping[str, Fraction] = MEDIAN,
-    thresholds: Sequence[int] = (),
-) -> DataFrame:
-    """Lead times as ``minutes`` with a ``weight``, the number of pairs that a row stands for.
+@dataclass(frozen=True)
+class CommitCounts:
+    """One stored table from which all lead-time measures of a job are read.
+
+    Its rows of ``kind`` pair count the pairs of each group by their ``minutes``. The pairs of a
+    commit that is frequent in both tables are too many to form. Its pull requests and its
+    deployments are counted per ``minute`` instead, as rows of the kinds start and end.
+    """
+
+    rows: DataFrame
+    pull_requests: DataFrame
+    change_by: Sequence[str]
+    has_unpaired: bool
+    folder: Scratch
+
+    def lead_minutes(
+        self,
+        by: Sequence[str] = (),
+        *,
+        regroup: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        fractions: Mapping[str, Fraction] = MEDIAN,
+        thresholds: Sequence[int] = (),
+    ) -> DataFrame:
+        """Lead times as ``minutes`` with a ``weight``, the number of pairs that a row stands for.
+
+        ``by`` names counted columns, either of the pull request or of the deployment. ``regroup``
+        can map rows from these to other groups, such as from repositories to their teams.
+
+        Per group, the total weight, the quantiles at ``fractions`` and the weight below each of
+        ``thresholds`` are exact. Nothing else may be read from the rows, because the pairs of a
+        commit that is frequent in both tables are only summarized.
+        """
+        paired = regroup(self._of_kind("pair", *by, "minutes"))
+        if not self.has_unpaired:
+            return paired
+        of_change = set(by) <= set(self.change_by)
+        grouped, other = ("start", "end") if of_change else ("end", "start")
+        sides = {
+            grouped: regroup(self._of_kind(grouped, "commit_sha", *by, "minute")),
+            other: self._of_kind(other, "commit_sha", "minute"),
+        }
+        return summarized_differences(
+            sides["start"],
+            sides["end"],
+            "commit_sha",
+            paired,
+            self.folder,
+            fractions.values(),
+            thresholds,
+        )
+
+    def _of_kind(self, kind: str, *columns: str) -> DataFrame:
+        return self.rows.where(F.col("kind") == kind).select(*columns, "weight")
 
-    ``by`` names the columns of the pull request, or ``of_deployment``, that form the groups.
-    ``regroup`` can map rows from these to other groups, such as from repositories to their teams.
 
-    Per group, the total weight, the quantiles at ``fractions`` and the weight below each of
-    ``thresholds`` are exact. Nothing else may be read from the rows, because the pairs of a commit
-    that is frequent in both tables are only summarized. Whether there is one is checked at once.
+def count_commits(
+    pull_requests: DataFrame,
+    deployments: DataFrame,
+    change_by: Sequence[str] = (),
+    deployment_by: Sequence[str] = (),
+    scratch: Scratch | None = None,
+) -> CommitCounts:
+    """Match the tables by commit, keeping the columns of each by which lead times may be grouped.
+
+    The counts are stored at once. Without ``scratch`` they go to a new folder under
+    ``spark.checkpoint.dir``, which stays for lazy results to read and is all that they leave
+    behind, whatever the tables hold.
     """
-    start_by, end_by = ((), by) if of_deployment else (by, ())
-    starts = _timed(pull_requests, "merge_commit_sha", work_started(), start_by)
-    ends = _timed(deployments, "commit_sha", F.col("created_at"), [*end_by, "deployment_id"])
+    folder = scratch or lasting_space(pull_requests.sparkSession, "commit_counts")
+    starts = _timed(pull_requests, "merge_commit_sha", work_started(), change_by)
+    ends = _timed(deployments, "commit_sha", F.col("created_at"), [*deployment_by, "deployment_id"])
     much_merged = _frequent_commits(pull_requests, "merge_commit_sha")
     shared = much_merged.intersect(_frequent_commits(deployments, "commit_sha"))
     crowded = not much_merged.isEmpty()
-    if not crowded or shared.isEmpty():
-        return regroup(_joined(starts, ends, by, crowded))
-
-    others = _joined(_per_minute(starts, shared, "anti"), ends, by, crowded)
-    starts = _per_minute(starts, shared, "semi")
-    ends = _per_minute(ends.drop("deployment_id"), shared, "semi")
-    sides = (starts, regroup(ends)) if of_deployment else (regroup(starts), ends)
-    return summarized_differences(
-        *sides, "commit_sha", regroup(others), fractions.values(), thresholds
-    )
-
-
-def lead_time_histogram(
-    pull_requests: DataFrame, deployments: DataFrame, edges: Sequence[int] = HISTOGRAM_EDGES
-) -> DataFrame:
+    has_unpaired, kinds = crowded and not shared.isEmpty(), {}
+    if has_unpaired:
+        kinds["start"] = _per_minute(starts, shared, "semi")
+        kinds["end"] = _per_minute(ends.drop("deployment_id"), shared, "semi")
+        starts = _per_minute(starts, shared, "anti")
+    by = [*change_by, *deployment_by]
+    pairs = _joined(starts, ends, by, crowded).groupBy(*by, "minutes")
+    kinds["pair"] = pairs.agg(F.sum("weight").alias("weight"))
+    rows = folder.save(stack(part.withColumn("kind", F.lit(kind)) for kind, part in kinds.items()))
+    return CommitCounts(rows, pull_requests, change_by, has_unpaired, folder)
+
+
+def lead_time_histogram(commits: CommitCounts, edges: Sequence[int] = HISTOGRAM_EDGES) -> DataFrame:
     """Pairs per bucket of hours, empty buckets included. The outer buckets are open-ended."""
     if not edges or any(lower >= upper for lower, upper in pairwise(edges)):
         raise ValueError(f"edges must be given in strictly rising order: {edges}")
@@ -111,20 +161,17 @@ def lead_time_histogram(
         for number, (lower, upper) in enumerate(bounds)
     ]
     return (
-        lead_minutes(pull_requests, deployments, fractions={}, thresholds=thresholds)
+        commits.lead_minutes(fractions={}, thresholds=thresholds)
         .withColumn("bucket", bucket)
         .agg(F.array(*buckets).alias("buckets"))
         .select(F.inline("buckets"))
     )
 
 
-def median_lead_time(
-    pull_requests: DataFrame, deployments: DataFrame, by: Sequence[str] = ()
-) -> DataFrame:
+def median_lead_time(commits: CommitCounts, by: Sequence[str] = ()) -> DataFrame:
     """Per group of pull requests: its ``pairs`` and their exact ``median_lead_hours``, or null."""
-    minutes = lead_minutes(pull_requests, deployments, by)
-    medians = weighted_quantiles(minutes, by, "minutes", "weight")
-    groups = pull_requests.groupBy(*by).agg(F.count("*").alias("pull_requests"))
+    medians = weighted_quantiles(commits.lead_minutes(by), by, "minutes", "weight")
+    groups = commits.pull_requests.groupBy(*by).agg(F.count("*").alias("pull_requests"))
     return side_by_side([groups, medians], by).select(
         *by,
         F.zeroifnull("count").alias("pairs"),
@@ -147,6 +194,7 @@ def approx_lead_time_percentiles(
     by = ["month", "environment"]
     fractions = {f"p{number}_minutes": Fraction(number, 100) for number in percentiles}
     monthly = deployments.withColumn("month", period_of("created_at", "month"))
-    minutes = lead_minutes(pull_requests, monthly, by, of_deployment=True, fractions=fractions)
+    commits = count_commits(pull_requests, monthly, deployment_by=by)
+    minutes = commits.lead_minutes(by, fractions=fractions)
     found = weighted_quantiles(minutes, by, "minutes", "weight", fractions)
     return found.withColumnRenamed("count", "pairs")

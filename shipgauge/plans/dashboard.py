@@ -7,11 +7,11 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shipgauge.jobs.parallel import for_each
 from shipgauge.jobs.publishing import dashboard_pages, publish_tables
 from shipgauge.operators import cards, dashboard
 from shipgauge.operators.dashboard import DeliveryTables, Slice, Slicers
 from shipgauge.operators.incident_links import WINDOW_HOURS
+from shipgauge.parallel import for_each
 from shipgauge.plans.inputs import AS_OF, EVERYTHING, delivery_tables, output_folder, register_for
 from shipgauge.schemas import DEPLOYMENTS, INCIDENTS, PULL_REQUESTS, REPOSITORIES
 from shipgauge.sources.files import scratch_space
@@ -105,9 +105,10 @@ def refresh_sliced_dashboard(
 
     An empty slicer selects everything. The result goes to ``sliced_metrics`` under ``output_dir``.
     """
-    tables = _tables_for(spark, data_dir, slicers)
-    metrics = dashboard.sliced_metrics(tables, slicers, register_for(spark, data_dir, slicers))
-    return output_folder(spark, output_dir, "dashboard").publish("sliced_metrics", metrics)
+    tables, register = _tables_for(spark, data_dir, slicers), register_for(spark, data_dir, slicers)
+    with scratch_space(spark) as scratch:
+        metrics = dashboard.sliced_metrics(tables, slicers, register, scratch)
+        return output_folder(spark, output_dir, "dashboard").publish("sliced_metrics", metrics)
 
 
 def refresh_dashboard_pages(
@@ -127,5 +128,5 @@ def refresh_dashboard_pages(
     output = output_folder(spark, output_dir, "dashboard")
     with scratch_space(spark) as scratch:
         saved = for_each(spark, Slice._fields, lambda name: scratch.save(getattr(selected, name)))
-        pages = dashboard_pages(tables, Slice(**saved), as_of, window_hours)
+        pages = dashboard_pages(tables, Slice(**saved), as_of, scratch, window_hours)
         return publish_tables(pages, output)["executive/scorecard_and_trends"]

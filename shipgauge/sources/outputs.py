@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,14 @@ logger = logging.getLogger(__name__)
 _MARK = "_shipgauge"
 
 
+@dataclass(frozen=True)
+class Replacement:
+    """A ``folder`` in which to write results, and the ``names`` of those that they replace."""
+
+    folder: str
+    names: list[str]
+
+
 class OutputFolder:
     """A folder that holds only what the library wrote.
 
@@ -51,15 +60,16 @@ class OutputFolder:
         return files.new_folder(self.spark, "run", self.path("_superseded"))
 
     @contextmanager
-    def replacing(self, names: list[str]) -> Iterator[str]:
-        """A folder in which to write the results ``names``. They replace the last ones together.
+    def replacing(self, names: Iterable[str] = ()) -> Iterator[Replacement]:
+        """Let the block write results, and name more of them. They replace the last ones together.
 
         If the block fails, the last ones stay as they are.
         """
         swaps.undo(self.spark, self.root)
         with files.scratch_space(self.spark, self.root, keep_on_failure=True) as prepared:
-            yield prepared.path
-            swaps.swap(self.spark, self.root, names, prepared.path, self.superseded_path())
+            yield (replacement := Replacement(prepared.path, list(names)))
+            superseded = self.superseded_path()
+            swaps.swap(self.spark, self.root, replacement.names, prepared.path, superseded)
 
     def read_back(self, name: str, rows: DataFrame) -> DataFrame:
         """The result ``name``, which was written from ``rows``."""
@@ -67,6 +77,6 @@ class OutputFolder:
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Write ``rows`` in place of the last result of that name, and read them back."""
-        with self.replacing([name]) as folder:
-            rows.write.parquet(f"{folder}/{name}")
+        with self.replacing([name]) as replacement:
+            rows.write.parquet(f"{replacement.folder}/{name}")
         return self.read_back(name, rows)

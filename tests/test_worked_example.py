@@ -97,15 +97,17 @@ def test_forks_and_redeployments_can_be_left_out(pull_requests, deployments, opt
 
 
 def test_a_median_of_exactly_one_day_is_not_elite(pull_requests, deployments):
-    medians = lead_statistics.median_lead_time(pull_requests, deployments)
+    commits = lead_statistics.count_commits(pull_requests, deployments)
+    medians = lead_statistics.median_lead_time(commits)
     assert values(lead_statistics.lead_time_tier(medians)) == [(5, 24.0, "High (1-7 days)")]
 
 
 def test_histogram_edges_belong_to_the_upper_bucket(pull_requests, deployments):
-    histogram = lead_statistics.lead_time_histogram(pull_requests, deployments, edges=(1, 24))
+    commits = lead_statistics.count_commits(pull_requests, deployments)
+    histogram = lead_statistics.lead_time_histogram(commits, edges=(1, 24))
     assert values(histogram) == [(0, None, 1, 0), (1, 1, 24, 2), (2, 24, None, 3)]
     with pytest.raises(ValueError, match="rising"):
-        lead_statistics.lead_time_histogram(pull_requests, deployments, edges=(24, 1))
+        lead_statistics.lead_time_histogram(commits, edges=(24, 1))
 
 
 def test_the_window_includes_both_ends(deployments, incidents):
