@@ -26,7 +26,7 @@ from shipgauge.functions.times import (
     time_bucket,
 )
 from shipgauge.operators.frames import top, top_per_group
-from shipgauge.operators.skew import balanced_join, lookup
+from shipgauge.operators.skew import balanced_join, lookup, witnessed_left_join
 from shipgauge.operators.timelines import as_of_join
 
 WINDOW_HOURS = 24
@@ -114,6 +114,16 @@ def linked_incidents(
     return near.where(preceded).select(*incidents.columns)
 
 
+def _left_joined(deployed: DataFrame, opened: DataFrame, window_hours: int) -> DataFrame:
+    """A linked deployment links to the last incident of its bucket or to the first of the next."""
+    time, here = F.col("incident_time"), F.col("_shift") == 0
+    identity = F.xxhash64("issue_number", time)
+    witnesses = F.max_by(identity, F.when(here, time)), F.min_by(identity, F.when(~here, time))
+    return witnessed_left_join(
+        deployed, opened, _BUCKET, _is_linked(window_hours), ["deployment_id"], identity, witnesses
+    )
+
+
 def incident_pairs(
     deployments: DataFrame,
     incidents: DataFrame,
@@ -130,7 +140,7 @@ def incident_pairs(
     deployed = deployed.withColumnRenamed("created_at", "deployment_time")
     opened = opened.withColumnRenamed("created_at", "incident_time")
     if keep_unlinked:
-        pairs = lookup(deployed, opened, _BUCKET, ["deployment_id"], where=_is_linked(window_hours))
+        pairs = _left_joined(deployed, opened, window_hours)
     else:
         near = balanced_join(deployed, opened, _BUCKET, (["deployment_id"], ["issue_number"]))
         pairs = near.where(_is_linked(window_hours))

@@ -20,6 +20,7 @@ _MAX_PIECES = 2_048
 _PIECES_PER_PARTITION = 4
 _MIN_PIECE_ROWS = 500
 _DRAWS = 3
+_MAX_CROWDS = 256
 
 _HASH_BYTES = 8
 
@@ -56,6 +57,10 @@ def spread_out(rows: DataFrame) -> DataFrame:
     return rows.repartition(_shuffle_partitions(rows), *rows.columns)
 
 
+def _all_pieces(rows: DataFrame) -> int:
+    return min(_shuffle_partitions(rows) * _PIECES_PER_PARTITION, _MAX_PIECES)
+
+
 def _pieces_per_key(rows: DataFrame, on: Sequence[str], drawn_by: Sequence[str] = ()) -> Column:
     """Into how many pieces to deal a key so that each is a fraction of an average partition.
 
@@ -65,7 +70,7 @@ def _pieces_per_key(rows: DataFrame, on: Sequence[str], drawn_by: Sequence[str]
     With ``drawn_by``, columns that tell rows apart, a few rows of each crowded slot are drawn, and
     only their keys are dealt. A key with several pieces is then certain to occur in ``rows``.
     """
-    all_pieces = min(_shuffle_partitions(rows) * _PIECES_PER_PARTITION, _MAX_PIECES)
+    all_pieces = _all_pieces(rows)
     slot, identity = F.pmod(F.xxhash64(*on), F.lit(_SLOTS)), F.xxhash64(F.lit(1), *on)
     draws = (F.xxhash64(F.lit(n), *on, *drawn_by) for n in range(_DRAWS if drawn_by else 0))
     drawn = F.array(*(F.min_by(identity, draw) for draw in draws)).cast("array<bigint>")
@@ -110,6 +115,42 @@ def pieces_in_sql(source: str, counted_key: str, key: str) -> str:
     ), pmod(xxhash64({key}), {_SLOTS})), 1)"""
 
 
+def _crowd(rows: DataFrame, on: Sequence[str], witnesses: Sequence[Column]) -> Column:
+    """The ``pieces`` and ``witnesses`` of a key among the most crowded of ``rows``, else null.
+
+    The subquery behind the column yields a map of at most ``_MAX_CROWDS`` entries. Its keys start
+    with their hash, which makes them quick to tell apart.
+    """
+    key, count = F.struct(F.xxhash64(*on).alias("hash"), *on), F.col("count")
+    pieces = F.least(F.floor(count / _MIN_PIECE_ROWS), F.lit(_all_pieces(rows))).alias("pieces")
+    crowds = (
+        rows.groupBy(*on)
+        .agg(F.count("*").alias("count"), F.array_compact(F.array(*witnesses)).alias("witnesses"))
+        .where(count >= 2 * _MIN_PIECE_ROWS)
+        .orderBy(count.desc(), *on)
+        .limit(_MAX_CROWDS)
+        .agg(F.map_from_entries(F.collect_list(F.struct(key, F.struct(pieces, "witnesses")))))
+    )
+    return F.try_element_at(crowds.scalar(), key)
+
+
+def crowd_in_sql(source: str, on: Sequence[str], witnesses: str, key: Sequence[str]) -> str:
+    """SQL for the ``pieces`` and ``witnesses`` of a ``key`` that ``source`` crowds ``on``."""
+    counted, own = ", ".join(on), ", ".join(key)
+    named = ", ".join(f"{value} AS {name}" for value, name in zip(key, on, strict=True))
+    return f"""try_element_at((
+        SELECT map_from_entries(collect_list(struct(
+            struct(xxhash64({counted}), {counted}),
+            struct(least(n div {_MIN_PIECE_ROWS}, {_MAX_PIECES}) AS pieces, witnesses)
+        )))
+        FROM (
+            SELECT {counted}, count(*) AS n, array_compact(array({witnesses})) AS witnesses
+            FROM {source} GROUP BY {counted} HAVING n >= {2 * _MIN_PIECE_ROWS}
+            ORDER BY n DESC, {counted} LIMIT {_MAX_CROWDS}
+        )
+    ), struct(xxhash64({own}), {named}))"""
+
+
 def _own_piece(spread_by: Sequence[str], pieces: Column) -> Column:
     # Unless it is visibly non-null, Spark computes a join key a second time to filter out nulls.
     return F.coalesce(F.pmod(F.xxhash64(*spread_by), pieces), F.lit(0))
@@ -196,6 +237,42 @@ def balanced_join(
     return settled.drop("_left", "_right", "_matched", "_repeated")
 
 
+def witnessed_left_join(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    where: Column,
+    spread_by: Sequence[str],
+    identity: Column,
+    witnesses: Sequence[Column],
+) -> DataFrame:
+    """A left join, on a key and a further condition, in which either side may crowd on the key.
+
+    Once a key's right rows are dealt into pieces, a left row that finds no partner in one piece may
+    still have some in another. So the caller names ``witnesses``, aggregates that pick for each key
+    the ``identity``, a hash, of a few right rows: a left row with any partner must have one of
+    these. They all go to the first piece, and only a miss there yields a row of nulls.
+    ``spread_by`` tells left rows apart.
+    """
+    if fits_broadcast(right):
+        return _joined(left, right, on, "left", where)
+    _require_same_key_types(left, right, on)
+    left_pieces, crowd = _pieces_per_key(left, on), _crowd(right, on, witnesses)
+    right_pieces = F.coalesce(F.col("_crowd.pieces"), F.lit(1))
+    is_dealt = ~F.array_contains("_crowd.witnesses", identity)
+    own_piece = F.coalesce(F.when(is_dealt, F.pmod(identity, right_pieces)), F.lit(0))
+    salted_left = left.withColumn("_crowd", crowd).withColumns(
+        {"_left": _own_piece(spread_by, left_pieces), "_right": _every_piece(right_pieces)}
+    )
+    salted_right = right.withColumn("_crowd", crowd).withColumns(
+        {"_left": _every_piece(left_pieces), "_right": own_piece, "_matched": F.lit(True)}
+    )
+    sides = (side.drop("_crowd") for side in (salted_left, salted_right))
+    joined = _joined(*sides, [*on, "_left", "_right"], "left", where)
+    settled = joined.where(F.col("_matched") | (F.col("_right") == 0))
+    return settled.drop("_left", "_right", "_matched")
+
+
 def _require_same_key_types(left: DataFrame, right: DataFrame, on: Sequence[str]) -> None:
     """Equal values of different types hash differently and would disagree about their pieces."""
     for name in on:

@@ -1,5 +1,11 @@
 """Opening a warehouse to SQL users by name.
 
+The five tables have exactly their declared columns, and so none that Spark could prune partitions
+by. Each is therefore registered a second time, as ``<table>_by_period``, with its partitions known
+to the catalog. The function ``<table>_between(first_date, last_date)`` returns the declared columns
+from there, without listing or opening any other period. Spark finds such a function only in the
+current database, so say ``USE`` first.
+
 The views are stored as SQL text, so they are resolved anew by every query and show rows that are
 added later. They return what ``lead_time_analysis`` and ``cfr_analysis`` return.
 """
@@ -10,12 +16,13 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shipgauge.operators.skew import pieces_in_sql
-from shipgauge.schemas import DAILY_METRICS, STORED_TABLES, TableSpec
+from shipgauge.operators.skew import crowd_in_sql, pieces_in_sql
+from shipgauge.schemas import DAILY_METRICS, FACT_TABLES, STORED_TABLES, TableSpec
 from shipgauge.sources import files
-from shipgauge.sources.warehouse import Warehouse
+from shipgauge.sources.warehouse import DAY_COLUMN, Table, Warehouse
 
 TABLES = (*STORED_TABLES, DAILY_METRICS)
+VIEWS = ("vw_lead_time_analysis", "vw_cfr_analysis")
 
 
 def _minutes_between(start: str, end: str) -> str:
@@ -23,126 +30,159 @@ def _minutes_between(start: str, end: str) -> str:
     return f"{days} + 60 * (hour({end}) - hour({start})) + minute({end}) - minute({start})"
 
 
-def _deployed_pieces(key: str) -> str:
-    return pieces_in_sql("{database}.deployments", "commit_sha", key)
-
-
-def _merged_pieces(key: str) -> str:
-    return pieces_in_sql("{database}.pull_requests", "merge_commit_sha", key)
+# Both views are left joins that are salted on both sides, as in ``skew.witnessed_left_join``.
+_OWN_PIECE = """CASE WHEN NOT array_contains(crowd.witnesses, identity)
+    THEN pmod(identity, crowd.pieces) ELSE 0 END"""
 
 
-def _released_pieces(key: str) -> str:
-    return pieces_in_sql("{database}.deployments", "repository, date(created_at)", key)
+def _lead_time_analysis(pull_requests: str, deployments: str) -> str:
+    def pieces(key: str) -> str:
+        return pieces_in_sql(pull_requests, "merge_commit_sha", key)
 
+    def crowd(key: str) -> str:
+        return crowd_in_sql(deployments, ["commit_sha"], "min(xxhash64(deployment_id))", [key])
 
-# The rows of a crowded commit are dealt into pieces, and their partners go to every piece.
-# Unmatched pull requests are therefore added separately.
-_LEAD_TIME_VIEW = f"""
-WITH merged AS (
-    SELECT *, explode(sequence(0, deployed_pieces - 1)) AS deployed_piece
-    FROM (
-        SELECT *, {_deployed_pieces("merge_commit_sha")} AS deployed_pieces,
-            pmod(xxhash64(repository, pr_number), {_merged_pieces("merge_commit_sha")}) AS piece
-        FROM {{database}}.pull_requests
-    )
-), deployed AS (
-    SELECT *, explode(sequence(0, merged_pieces - 1)) AS merged_piece
-    FROM (
-        SELECT *, {_merged_pieces("commit_sha")} AS merged_pieces,
-            pmod(xxhash64(deployment_id), {_deployed_pieces("commit_sha")}) AS piece
-        FROM {{database}}.deployments
+    return f"""
+    WITH merged AS (
+        SELECT *, explode(sequence(0, coalesce(crowd.pieces, 1) - 1)) AS deployed_piece
+        FROM (
+            SELECT *, coalesce(first_commit_date, created_at) AS started_at,
+                pmod(xxhash64(repository, pr_number), {pieces("merge_commit_sha")}) AS piece,
+                {crowd("merge_commit_sha")} AS crowd
+            FROM {pull_requests}
+        )
+    ), deployed AS (
+        SELECT *, explode(sequence(0, pieces - 1)) AS merged_piece, {_OWN_PIECE} AS piece
+        FROM (
+            SELECT *, xxhash64(deployment_id) AS identity,
+                {pieces("commit_sha")} AS pieces, {crowd("commit_sha")} AS crowd
+            FROM {deployments}
+        )
     )
-), pairs AS (
-    SELECT p.* EXCEPT (deployed_pieces, piece, deployed_piece),
-        d.deployment_id, d.environment, d.created_at AS deployed_at, d.status
+    SELECT
+        p.repository || '#' || pr_number AS pr_id, pr_number, p.repository, title AS pr_title,
+        author, p.created_at AS pr_created_at, merged_at AS pr_merged_at, first_commit_date,
+        merge_commit_sha, base_branch, deployment_id, environment, d.created_at AS deployed_at,
+        status AS deployment_status,
+        {_minutes_between("started_at", "d.created_at")} AS lead_time_minutes,
+        CAST(lead_time_minutes / 60.0 AS DECIMAL(10, 2)) AS lead_time_hours,
+        {_minutes_between("p.created_at", "d.created_at")} AS lead_time_from_pr_minutes
     FROM merged p
-    JOIN deployed d ON d.commit_sha = p.merge_commit_sha
-        AND d.piece = p.deployed_piece AND d.merged_piece = p.piece
-    UNION ALL
-    SELECT p.*, NULL, NULL, NULL, NULL
-    FROM {{database}}.pull_requests p
-    ANTI JOIN (SELECT DISTINCT commit_sha FROM {{database}}.deployments) d
-        ON d.commit_sha = p.merge_commit_sha
-)
-SELECT
-    repository || '#' || pr_number AS pr_id, pr_number, repository, title AS pr_title, author,
-    created_at AS pr_created_at, merged_at AS pr_merged_at, first_commit_date, merge_commit_sha,
-    base_branch, deployment_id, environment, deployed_at, status AS deployment_status,
-    {_minutes_between("started_at", "deployed_at")} AS lead_time_minutes,
-    CAST(lead_time_minutes / 60.0 AS DECIMAL(10, 2)) AS lead_time_hours,
-    {_minutes_between("created_at", "deployed_at")} AS lead_time_from_pr_minutes
-FROM (SELECT *, coalesce(first_commit_date, created_at) AS started_at FROM pairs)
-"""
-
-# An incident is offered to the releases of its own date and the one before, which makes the date
-# a join key and spreads a busy repository over many tasks. A crowded date is dealt further.
-_CFR_VIEW = f"""
-WITH dated AS (
-    SELECT *, explode(array(date(created_at), date_sub(date(created_at), 1))) AS release_date
-    FROM {{database}}.incidents
-), offered AS (
-    SELECT *, explode(sequence(0, pieces - 1)) AS piece
-    FROM (SELECT *, {_released_pieces("repository, release_date")} AS pieces FROM dated)
-), deployed AS (
-    SELECT *,
-        pmod(xxhash64(deployment_id), {_released_pieces("repository, date(created_at)")}) AS piece
-    FROM {{database}}.deployments
-)
-SELECT
-    d.deployment_id, d.repository, d.environment, d.created_at AS deployment_time, d.status,
-    d.creator AS deployer, i.repository || '#' || i.issue_number AS incident_id, i.issue_number,
-    i.title AS incident_title, i.product AS incident_product, i.created_at AS incident_time,
-    i.state AS incident_state, i.labels AS incident_labels, i.creator AS incident_creator,
-    {_minutes_between("d.created_at", "i.created_at")} AS minutes_after_deployment,
-    CAST(minutes_after_deployment / 60.0 AS DECIMAL(10, 2)) AS hours_after_deployment
-FROM deployed d
-LEFT JOIN offered i
-    ON i.repository = d.repository
-    AND i.piece = d.piece
-    AND i.release_date = date(d.created_at)
-    AND i.created_at BETWEEN d.created_at AND d.created_at + INTERVAL 24 HOURS
-WHERE lower(rtrim(d.environment)) = 'production' AND lower(rtrim(d.status)) = 'success'
-"""
-
-VIEWS = {"vw_lead_time_analysis": _LEAD_TIME_VIEW, "vw_cfr_analysis": _CFR_VIEW}
+    LEFT JOIN deployed d ON d.commit_sha = p.merge_commit_sha
+        AND d.piece <=> p.deployed_piece AND d.merged_piece <=> p.piece
+    WHERE p.deployed_piece = 0 OR d.identity IS NOT NULL
+    """
+
+
+def _cfr_analysis(deployments: str, incidents: str) -> str:
+    """An incident is offered to the releases of its own date and the one before."""
+    dated = f"""(
+        SELECT *, xxhash64(issue_number) AS identity,
+            explode(array(date(created_at), date_sub(date(created_at), 1))) AS release_date
+        FROM {incidents}
+    )"""
+    witnesses = """max_by(identity, if(date(created_at) = release_date, created_at, NULL)),
+        min_by(identity, if(date(created_at) > release_date, created_at, NULL))"""
+
+    def pieces(date: str) -> str:
+        return pieces_in_sql(deployments, "repository, date(created_at)", f"repository, {date}")
+
+    def crowd(date: str) -> str:
+        return crowd_in_sql(dated, ["repository", "release_date"], witnesses, ["repository", date])
+
+    return f"""
+    WITH released AS (
+        SELECT *, explode(sequence(0, coalesce(crowd.pieces, 1) - 1)) AS offered_piece
+        FROM (
+            SELECT *, pmod(xxhash64(deployment_id), {pieces("date(created_at)")}) AS piece,
+                {crowd("date(created_at)")} AS crowd
+            FROM {deployments}
+            WHERE lower(rtrim(environment)) = 'production' AND lower(rtrim(status)) = 'success'
+        )
+    ), offered AS (
+        SELECT *, explode(sequence(0, pieces - 1)) AS released_piece, {_OWN_PIECE} AS piece
+        FROM (
+            SELECT *, {pieces("release_date")} AS pieces, {crowd("release_date")} AS crowd
+            FROM {dated}
+        )
+    )
+    SELECT
+        d.deployment_id, d.repository, d.environment, d.created_at AS deployment_time, d.status,
+        d.creator AS deployer, i.repository || '#' || i.issue_number AS incident_id, i.issue_number,
+        i.title AS incident_title, i.product AS incident_product, i.created_at AS incident_time,
+        i.state AS incident_state, i.labels AS incident_labels, i.creator AS incident_creator,
+        {_minutes_between("d.created_at", "i.created_at")} AS minutes_after_deployment,
+        CAST(minutes_after_deployment / 60.0 AS DECIMAL(10, 2)) AS hours_after_deployment
+    FROM released d
+    LEFT JOIN offered i ON i.repository = d.repository AND i.release_date = date(d.created_at)
+        AND i.piece <=> d.offered_piece AND i.released_piece <=> d.piece
+        AND i.created_at BETWEEN d.created_at AND d.created_at + INTERVAL 24 HOURS
+    WHERE d.offered_piece = 0 OR i.identity IS NOT NULL
+    """
+
+
+def _is_between(table: Table) -> str:
+    """Whether a row is dated from ``first_date`` to ``last_date``, in terms that Spark skips by."""
+    periods = f"{DAY_COLUMN} BETWEEN first_date AND last_date"
+    if table.partition_column != DAY_COLUMN:
+        months = f"{table.partition_column} BETWEEN trunc(first_date, 'month') AND last_date"
+        periods = f"{months} AND ({DAY_COLUMN} IS NULL OR {periods})"
+    return f"{periods} AND date({table.spec.dated_by}) BETWEEN first_date AND last_date"
 
 
 def register(warehouse: Warehouse, database: str) -> None:
-    """Name the five tables and both views in ``database``. Doing so again changes nothing."""
+    """Name the tables, views and functions in ``database``. Doing so again changes nothing.
+
+    A session that writes to the warehouse tells its own catalog of new partitions. If SQL users do
+    not share that catalog, registering again shows them what has been added.
+    """
     if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", database):
         raise ValueError(f"not a plain database name: {database!r}")
     spark = warehouse.spark
     # The database gets a folder of its own, so that dropping it leaves the warehouse intact.
-    location = files.qualified(spark, f"{warehouse.root}/catalog").replace("'", r"\'")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
+    location = _quoted(files.qualified(spark, warehouse.path("catalog")))
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {location}")
     for spec in TABLES:
-        _register_table(warehouse, database, spec)
-    for name, query in VIEWS.items():
-        text = query.format(database=f"`{database}`")
-        spark.sql(f"CREATE OR REPLACE VIEW `{database}`.{name} AS {text}")
+        _register_table(warehouse.table(spec), database, spec)
+    deployments, pull_requests, incidents = (f"`{database}`.{spec.name}" for spec in FACT_TABLES)
+    queries = _lead_time_analysis(pull_requests, deployments), _cfr_analysis(deployments, incidents)
+    for name, query in zip(VIEWS, queries, strict=True):
+        spark.sql(f"CREATE OR REPLACE VIEW `{database}`.{name} AS {query}")
     warehouse.remember_database(database)
 
 
-def _register_table(warehouse: Warehouse, database: str, spec: TableSpec) -> None:
-    spark, table = warehouse.spark, warehouse.table(spec)
-    name, location = f"`{database}`.{spec.name}", files.qualified(spark, table.path)
-    if spark.catalog.tableExists(name):
-        found = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()
-        if found is None or files.qualified(spark, found["data_type"]) != location:
-            raise ValueError(f"{name} exists already and is not this warehouse's table")
-    else:
-        quoted = location.replace("'", r"\'")
-        # Read as one tree of files, the table has no column for its partitions. Each file holds one
-        # period, so its statistics still let a filter on the date skip it.
-        spark.sql(
-            f"CREATE TABLE {name} ({spec.ddl}) USING parquet "
-            f"OPTIONS (recursiveFileLookup true) LOCATION '{quoted}'"
-        )
-    spark.catalog.refreshTable(name)
+def _quoted(text: str) -> str:
+    return "'" + text.replace("'", r"\'") + "'"
+
+
+def _register_table(table: Table, database: str, declared: TableSpec) -> None:
+    spark, period = table.spark, table.partition_column
+    plain, partitioned = f"`{database}`.{declared.name}", f"`{database}`.{table.partitioned_name}"
+    columns = ", ".join([declared.ddl, *(f"{name} date" for name in sorted({DAY_COLUMN, period}))])
+    # Read as one tree of files, a table has no column for its partitions.
+    _create(table, plain, f"({declared.ddl}) USING parquet OPTIONS (recursiveFileLookup true)")
+    _create(table, partitioned, f"({columns}) USING parquet PARTITIONED BY ({period})")
+    spark.sql(f"REPAIR TABLE {partitioned} SYNC PARTITIONS")
+    spark.catalog.refreshTable(plain)
+    spark.sql(
+        f"CREATE OR REPLACE FUNCTION {plain}_between(first_date DATE, last_date DATE) "
+        f"RETURNS TABLE RETURN SELECT {', '.join(declared.columns)} "
+        f"FROM {partitioned} WHERE {_is_between(table)}"
+    )
+
+
+def _create(table: Table, name: str, definition: str) -> None:
+    spark, location = table.spark, files.qualified(table.spark, table.path)
+    if not spark.catalog.tableExists(name):
+        spark.sql(f"CREATE TABLE {name} {definition} LOCATION {_quoted(location)}")
+        return
+    found = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()
+    if found is None or files.qualified(spark, found["data_type"]) != location:
+        raise ValueError(f"{name} exists already and is not this warehouse's table")
 
 
 def object_sizes(spark: SparkSession, database: str) -> DataFrame:
-    """The ``name``, ``kind`` and ``row_count`` of each registered table and view."""
+    """The ``name``, ``kind`` and ``row_count`` of the five tables and both views."""
     kinds = {spec.name: "table" for spec in TABLES} | dict.fromkeys(VIEWS, "view")
     counts = (
         f"SELECT '{name}' AS name, '{kind}' AS kind, count(*) AS row_count FROM `{database}`.{name}"
