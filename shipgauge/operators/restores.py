@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shipgauge.functions.issues import distinct_labels, parse_labels
 from shipgauge.functions.ratios import rounded_hours, whole_quotient
 from shipgauge.functions.states import has_failed, has_finished, is_restored
 from shipgauge.functions.tiers import restore_tier
-from shipgauge.functions.times import MINUTES_PER_HOUR, minutes_between, moment
+from shipgauge.functions.times import MINUTES_PER_HOUR, day_of, minutes_between, moment
 from shipgauge.operators.frames import side_by_side
 from shipgauge.operators.incident_links import WINDOW_HOURS, recovery_minutes
 from shipgauge.operators.quantiles import weighted_quantiles
@@ -172,3 +172,42 @@ def failed_deployment_recovery(deployments: DataFrame) -> DataFrame:
             minutes_between("first.created_at", "recovery.created_at").alias("recovery_minutes"),
         )
     )
+
+
+def _oldest_outstanding(lives: DataFrame, today: Column) -> DataFrame:
+    """The ``oldest_open_at`` of each repository and date, with work in proportion to these rows.
+
+    Of the incidents that end on one date only the oldest matters, so the calendar bounds a
+    repository's candidates. Each leads from when all older ones have ended until its own end.
+    """
+    candidates = lives.groupBy("repository", F.least("ends_on", today).alias("until")).agg(
+        F.min("created_at").alias("oldest_open_at")
+    )
+    older = Window.partitionBy("repository").orderBy("oldest_open_at", "until")
+    others_end = F.max("until").over(older.rowsBetween(Window.unboundedPreceding, -1))
+    leads = candidates.withColumn("since", F.greatest(day_of("oldest_open_at"), others_end))
+    length = F.datediff("until", "since")
+    days = leads.where(length > 0).withColumn("day", F.explode(F.sequence(F.lit(0), length - 1)))
+    return days.select("repository", F.date_add("since", "day").alias("date"), "oldest_open_at")
+
+
+def incident_backlog(incidents: DataFrame, as_of: datetime) -> DataFrame:
+    """Per repository and whole day before ``as_of``: incidents opened, restored and left open.
+
+    A quiet day has a row if there is a ``backlog``. No incident ends before it starts, and one that
+    is not restored never ends.
+    """
+    today = day_of(moment(as_of))
+    ends_on = F.when(is_restored(), day_of(F.greatest("created_at", "closed_at")))
+    lives = incidents.select("repository", "created_at", ends_on.alias("ends_on"))
+    events = F.posexplode(F.array(day_of("created_at"), "ends_on")).alias("ends", "date")
+    flows = (
+        lives.select("repository", events)
+        .where(F.col("date") < today)
+        .groupBy("repository", "date")
+        .agg(F.sum(1 - F.col("ends")).alias("opened"), F.sum("ends").alias("restored"))
+    )
+    days = side_by_side([flows, _oldest_outstanding(lives, today)], ["repository", "date"])
+    so_far = Window.partitionBy("repository").orderBy("date")
+    backlog = F.sum(F.col("opened") - F.col("restored")).over(so_far).alias("backlog")
+    return days.fillna(0).select(*flows.columns, backlog, "oldest_open_at")

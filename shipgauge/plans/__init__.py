@@ -22,6 +22,7 @@ TOPICS = (
     "lead_time",
     "failures",
     "restore",
+    "versions",
     "dashboard",
     "repositories",
     "predictions",

@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 from shipgauge.functions.issues import parse_labels
 from shipgauge.functions.times import moment
 from shipgauge.jobs import backfills, collectors
+from shipgauge.operators import unlinked
 from shipgauge.operators.audits import overall_summary
+from shipgauge.operators.sightings import page_sightings
+from shipgauge.parallel import in_parallel
 from shipgauge.plans.inputs import RUN_AT, open_warehouse
 from shipgauge.schemas import (
     DEPLOYMENT_PAGES,
@@ -33,7 +36,7 @@ from shipgauge.schemas import (
     TableSpec,
 )
 from shipgauge.settings import DEFAULT_SETTINGS, CollectorSettings
-from shipgauge.sources.tables import read_table, require_tables
+from shipgauge.sources.tables import read_table, read_tables, require_tables
 from shipgauge.sources.warehouse import Warehouse
 
 
@@ -118,6 +121,31 @@ def collect_all_and_summarize(
     return overall_summary(*map(warehouse.read, FACT_TABLES))
 
 
+def unlinked_deployment_reasons(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    settings: CollectorSettings = DEFAULT_SETTINGS,
+    run_at: datetime = RUN_AT,
+) -> DataFrame:
+    """Collect deployments and pull requests, then say why each unlinked deployment has no change.
+
+    The result also gives the lookback, if any, that would have reached its pull request.
+    """
+    inputs = read_tables(spark, data_dir, DEPLOYMENT_PAGES, PULL_REQUEST_PAGES, TEAM_RESPONSES)
+    deployed, merged, teams = inputs
+    history = (DEPLOYMENTS, PULL_REQUESTS, REPOSITORIES)
+    warehouse = open_warehouse(spark, data_dir, warehouse_dir, *history)
+    in_parallel(
+        spark,
+        lambda: collectors.collect_deployments(warehouse, deployed, teams, run_at, settings),
+        lambda: collectors.collect_pull_requests(warehouse, merged, run_at, settings),
+    )
+    stored = warehouse.read(DEPLOYMENTS), warehouse.read(PULL_REQUESTS)
+    sightings = page_sightings(merged, PULL_REQUESTS)
+    return unlinked.unlinked_deployment_reasons(*stored, sightings, settings)
+
+
 def backfill_deployments(
     spark: SparkSession,
     data_dir: str,

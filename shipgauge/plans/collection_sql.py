@@ -34,6 +34,27 @@ WITH deployed AS ({COLLECT_DEPLOYMENTS}), merged AS ({COLLECT_PULL_REQUESTS}),
 {terms.overall_summary("deployed", "merged", "reported")}
 """
 
+UNLINKED_DEPLOYMENT_REASONS = f"""
+WITH evidence AS (
+    SELECT merge_commit_sha AS commit_sha, count(*) FILTER (base_branch = 'main') AS on_main,
+        min((greatest(epoch_us(collected_at) - epoch_us(merged_at), 0) + 3599999999) // 3600000000)
+            FILTER (base_branch = 'main' AND merged_at IS NOT NULL) AS lookback_hours
+    FROM {terms.SIGHTED_PULL_REQUESTS} WHERE merge_commit_sha <> ''
+    GROUP BY ALL
+)
+SELECT deployment_id, repository, environment, commit_sha,
+    CASE
+        WHEN on_main IS NULL THEN 'not_seen'
+        WHEN on_main = 0 THEN 'other_branch'
+        WHEN lookback_hours IS NULL THEN 'not_merged'
+        WHEN lookback_hours > 48 THEN 'too_old'
+        ELSE 'not_stored'
+    END AS reason,
+    lookback_hours
+FROM {COLLECT_DEPLOYMENTS} LEFT JOIN evidence USING (commit_sha)
+WHERE commit_sha NOT IN (SELECT merge_commit_sha FROM {COLLECT_PULL_REQUESTS})
+"""
+
 BACKFILL_DEPLOYMENTS = terms.first_deployments(f"""(
     SELECT * FROM {terms.SIGHTED_DEPLOYMENTS}
     WHERE environment IN ('production', 'staging') AND {terms.VALID_DEPLOYMENT}

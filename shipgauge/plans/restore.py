@@ -58,3 +58,8 @@ def outage_episodes(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF)
 def failed_deployment_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each run of failed deployments lasted, also where nobody opened an incident."""
     return restores.failed_deployment_recovery(read_table(spark, data_dir, DEPLOYMENTS))
+
+
+def incident_backlog(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Each repository's unresolved incidents day by day, and since when the oldest is open."""
+    return restores.incident_backlog(read_table(spark, data_dir, INCIDENTS), as_of)

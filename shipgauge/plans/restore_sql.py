@@ -101,3 +101,21 @@ SELECT repository, environment, failed_deployment_id, failed_at, failures,
     {minutes("failed_at", "created_at")} AS recovery_minutes
 FROM runs LEFT JOIN (FROM finished WHERE NOT failed) USING (repository, environment, successes)
 """
+
+INCIDENT_BACKLOG = f"""
+WITH lives AS (
+    SELECT repository, created_at, CAST(created_at AS DATE) AS starts_on,
+        CAST(if({RESTORED}, greatest(created_at, closed_at), NULL) AS DATE) AS ends_on
+    FROM incidents i
+), days AS (
+    SELECT *, starts_on + CAST(unnest(
+        generate_series(0, least(ends_on, CAST({AS_OF} AS DATE) - 1) - starts_on)
+    ) AS INTEGER) AS date
+    FROM lives
+)
+SELECT repository, date, count(*) FILTER (date = starts_on) AS opened,
+    count(*) FILTER (date = ends_on) AS restored, count(*) - restored AS backlog,
+    min(created_at) FILTER (date IS DISTINCT FROM ends_on) AS oldest_open_at
+FROM days
+GROUP BY repository, date
+"""
