@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shipgauge.llm import tasks
-from shipgauge.sources.files import Scratch, new_folder, scratch_space
+from shipgauge.sources.files import Scratch, lasting_space, scratch_space
 
 RANGE_ROWS = 2_000_000
 
@@ -187,13 +187,14 @@ def mix(
     spark = documents.sparkSession
     measured = F.greatest((word_count() if size is None else size).cast("long"), F.lit(0))
     sized = documents.select("doc_id", F.col("source").cast("string"), measured.alias("size"))
-    lasting = Scratch(spark, new_folder(spark, "mix"))
+    lasting = lasting_space(spark, "mix")
     with scratch_space(spark) as scratch:
         sized = tasks.stored(sized, scratch)
         totals = F.sum("size").alias("source_size"), F.count("*").alias("rows")
-        sources = tasks.stored(sized.groupBy("source").agg(*totals), scratch)
-        counted = sources.agg(F.count("*"), F.sum("rows"), F.sum("source_size")).first()
-        names, rows, words = (figure or 0 for figure in counted)
+        figures = {"names": F.count("*"), "rows": F.sum("rows"), "words": F.sum("source_size")}
+        sources = sized.groupBy("source").agg(*totals)
+        sources, found = tasks.stored_observed(sources, figures, scratch)
+        names, rows, words = (found[name] or 0 for name in figures)
         budget = words if budget is None else budget
         sources = _weighted(sources, names, weights, scratch)
         sources = _with_targets(sources, names, budget, max_epochs, scratch)

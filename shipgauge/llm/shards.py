@@ -36,11 +36,13 @@ def opened(parcel: pa.Buffer | bytes) -> pa.RecordBatch:
     return pa.ipc.open_stream(parcel, options=options).read_next_batch()
 
 
-def gathered(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``size`` bytes."""
+def gathered(
+    batches: Iterable[pa.RecordBatch], size: int, most_rows: float = math.inf
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes, or of ``most_rows`` if that is less."""
     held, held_bytes = [], 0.0
     for batch in batches:
-        row_bytes = batch.nbytes / max(len(batch), 1)
+        row_bytes = max(batch.nbytes / max(len(batch), 1), size / most_rows)
         while len(batch):
             held.append(batch.slice(0, math.ceil((size - held_bytes) / row_bytes)))
             batch, held_bytes = batch.slice(len(held[-1])), held_bytes + len(held[-1]) * row_bytes
@@ -51,11 +53,11 @@ def gathered(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.Record
         yield pa.concat_batches(held)
 
 
-def parcelled(rows: DataFrame, size: int) -> DataFrame:
-    """``rows`` as parcels of about ``size`` bytes before compression. Nothing is shuffled."""
+def parcelled(rows: DataFrame, size: int, most_rows: float = math.inf) -> DataFrame:
+    """``rows``, :func:`gathered` into parcels. Nothing is shuffled."""
 
     def seal_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in gathered(batches, size):
+        for batch in gathered(batches, size, most_rows):
             yield pa.record_batch({"parcel": sealed(batch)})
 
     tasks.supply_library(rows.sparkSession)

@@ -8,7 +8,7 @@ import re
 import uuid
 import weakref
 import zipfile
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -71,6 +71,14 @@ def stored(rows: DataFrame, scratch: files.Scratch | None = None) -> DataFrame:
         return scratch.save(rows) if scratch else files.checkpointed(rows)
 
 
+def stored_observed(
+    rows: DataFrame, aggregates: Mapping[str, Column], scratch: files.Scratch
+) -> tuple[DataFrame, dict]:
+    """As :func:`stored`, with ``aggregates`` of the rows from the same pass."""
+    with switched_on(rows.sparkSession, _SHUFFLE_CLEANUP):
+        return scratch.save_observed(rows, aggregates)
+
+
 def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 

@@ -1,244 +1,38 @@
 """Toxicity scores from two Kneser-Ney language models, one of toxic and one of ordinary text.
 
-A text's score rises with the difference of its two log-likelihoods per word. Each model backs off
-from a pair of words to the word's continuation count, from there to its stem, and from there to
-counts that both classes share. A class keeps its own count only for an expression whose use differs
-clearly between the classes. All others, the rare ones above all, have one shared estimate, which
-cancels in the difference instead of adding the noise of the smaller class.
-
-An occurrence counts once per distinct word before it, so a text copied a million times weighs like
-one. The counts cover all labelled documents; only the expressions that differ leave the cluster.
+A text's score rises with the difference of its two log-likelihoods per word. The models of
+``kneser_ney`` cover all labelled documents and stay in Spark; ``term_sums`` joins texts to them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass, replace
-from functools import partial
+import math
+from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shipgauge.llm import arrays, tasks
-from shipgauge.llm.calibration import fit_logistic, logistic
-from shipgauge.llm.exchange import PARCELS, Exchange
-from shipgauge.llm.words import hashes_of, terms_of
+from shipgauge.llm import tasks
+from shipgauge.llm.calibration import fit_logistic
+from shipgauge.llm.kneser_ney import UNIT, LogRatios, Smoothing, estimate, keys_of
+from shipgauge.llm.term_sums import digest_of_text, term_sums
 from shipgauge.sources.files import Scratch, scratch_space
 
-# Words are 31-bit hashes, and 0 stands before a text. The lowest bit of a context is the class.
-_OCCURRENCE = np.dtype([("pair", "i8"), ("context", "u4")])
-_WORD_BITS = 31
-_WORD_MASK = (1 << _WORD_BITS) - 1
-_STEM_BYTES = 5
-_SHARD_BYTES = 8 << 20
-_LEAST_PAIR_COUNT = 3
-_CLASSES = ("ordinary", "toxic")
-
-
-@dataclass(frozen=True)
-class Smoothing:
-    """How counts become probabilities.
-
-    ``discount`` is taken from every count. An expression keeps a count per class if its G statistic
-    reaches ``min_evidence`` and its odds differ by ``min_ratio``; of each kind, at most the
-    strongest ``max_expressions`` do, which bounds the model that is broadcast at about 32 MB.
-    """
-
-    discount: float = 0.75
-    min_evidence: float = 15.0
-    min_ratio: float = 8.0
-    max_expressions: int = 500_000
-
-
-@dataclass(frozen=True)
-class _Table:
-    """Values by sorted integer keys."""
-
-    keys: np.ndarray
-    values: np.ndarray
-
-    def get(self, wanted: np.ndarray, otherwise: np.ndarray | float) -> np.ndarray:
-        found, places = arrays.find(self.keys, wanted)
-        values = np.broadcast_to(otherwise, wanted.shape + self.values.shape[1:]).astype(float)
-        values[found] = self.values[places]
-        return values
-
-
-def _keys(strings: pa.Array) -> np.ndarray:
-    return hashes_of(strings) & _WORD_MASK
-
-
-def _stems(terms: pa.Array) -> np.ndarray:
-    return _keys(pc.binary_slice(terms.cast(pa.binary()), 0, _STEM_BYTES))
-
-
-def _preceding(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    before = np.roll(values, 1)
-    before[offsets[offsets < len(values)]] = 0
-    return before
-
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Logarithms of the toxic over the ordinary probability, at each level of the back-off."""
+    """The ratios of both language models, and the logistic curve from their mean to a score."""
 
-    pairs: _Table
-    backoffs: _Table
-    words: _Table
-    stems: _Table
-    shared: float
+    ratios: LogRatios
     slope: float = 0.0
-    intercept: float = -np.inf
-
-    def log_ratios(self, texts: pa.Array) -> np.ndarray:
-        """The toxic less the ordinary log-likelihood of each text, per word."""
-        terms, codes, offsets = terms_of(texts)
-        keys = _keys(terms)
-        alone = self.words.get(keys, self.stems.get(_stems(terms), self.shared))[codes]
-        previous = _preceding(keys[codes], offsets)
-        backed_off = self.backoffs.get(previous, 0.0) + alone
-        ratios = self.pairs.get((previous << _WORD_BITS) | keys[codes], backed_off)
-        lengths = np.diff(offsets)
-        sums = np.bincount(arrays.owners_of(offsets), ratios, len(lengths))
-        return np.where(lengths > 0, sums / np.maximum(lengths, 1), self.shared)
-
-
-def _distinct(occurrences: np.ndarray) -> np.ndarray:
-    key = arrays.scrambled(occurrences["pair"].copy()) + occurrences["context"]
-    occurrences = occurrences.take(np.argsort(key))
-    return occurrences[arrays.run_starts(occurrences["pair"], occurrences["context"])]
-
-
-def _totals(keys: np.ndarray, counts: np.ndarray) -> _Table:
-    """The sum of each of the two columns of ``counts`` by key."""
-    distinct, codes = np.unique(keys, return_inverse=True)
-    sums = [np.bincount(codes, column, len(distinct)) for column in counts.T]
-    return _Table(distinct, np.column_stack(sums))
-
-
-def _counts_of_shard(table: pa.Table, exchange: Exchange) -> pa.Table:
-    """Per class, the count of each pair, and this shard's part of each word's two counts."""
-    occurrences = _distinct(exchange.open(table, "occurrences"))
-    pairs = _totals(occurrences["pair"], np.eye(2, dtype=bool)[occurrences["context"] & 1])
-    recurs = pairs.values.sum(axis=1) >= _LEAST_PAIR_COUNT
-    kinds = {
-        "pair": _Table(pairs.keys[recurs], pairs.values[recurs]),
-        "history": _totals(pairs.keys >> _WORD_BITS, pairs.values),
-        "word": _totals(pairs.keys & _WORD_MASK, pairs.values > 0),
-    }
-    return pa.concat_tables(
-        pa.table(
-            [pa.repeat(kind, len(part.keys)), part.keys, *part.values.T.astype(np.int64)],
-            ["kind", "key", *_CLASSES],
-        )
-        for kind, part in kinds.items()
-    )
-
-
-def _counts(examples: DataFrame) -> DataFrame:
-    """Partial counts by ``kind`` and ``key``. Dealing by pair spreads even the commonest word."""
-    shards = tasks.shard_count(examples.sparkSession, tasks.text_bytes(examples), _SHARD_BYTES)
-    exchange = Exchange.to(shards, occurrences=_OCCURRENCE)
+    intercept: float = -math.inf
 
-    def deal(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        terms, codes, offsets = terms_of(batch["text"])
-        words = _keys(terms)[codes]
-        previous = _preceding(words, offsets)
-        classes = batch["toxic"].to_numpy().repeat(np.diff(offsets))
-        contexts = 2 * _preceding(previous, offsets) + classes
-        pairs = (previous << _WORD_BITS) | words
-        found = _distinct(arrays.records_of(_OCCURRENCE, pairs, contexts))
-        yield exchange.send("occurrences", found, found["pair"])
 
-    dealt = tasks.map_texts(examples, deal, PARCELS)
-    schema = "kind string, key long, ordinary long, toxic long"
-    return exchange.deliver(dealt, partial(_counts_of_shard, exchange=exchange), schema)
-
-
-def _stem_of_each_word(examples: DataFrame) -> DataFrame:
-    def listed(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        terms = terms_of(batch["text"])[0]
-        yield pa.record_batch({"key": _keys(terms), "stem": _stems(terms)})
-
-    stems = tasks.map_texts(examples, listed, "key long, stem long", slice_bytes=8 << 20)
-    return stems.groupBy("key").agg(F.min("stem").alias("stem"))
-
-
-def _summed(counts: DataFrame, *by: str | Column) -> DataFrame:
-    return counts.groupBy(*by).agg(*(F.sum(name).alias(name) for name in _CLASSES))
-
-
-def _collected(counts: DataFrame) -> _Table:
-    table = counts.select("key", *_CLASSES).toArrow().sort_by("key")
-    values = np.column_stack([table[name].to_numpy() for name in _CLASSES]).astype(float)
-    return _Table(table["key"].to_numpy(), values)
-
-
-def _distinctive(counts: DataFrame, totals: np.ndarray, smoothing: Smoothing) -> DataFrame:
-    """The expressions whose counts divide between the classes clearly otherwise than ``totals``."""
-    seen = F.col("ordinary") + F.col("toxic")
-    shares = dict(zip(_CLASSES, (totals / totals.sum()).tolist()))
-    surplus = {name: F.col(name) / (seen * share) for name, share in shares.items()}
-    evidence = 2 * sum(F.col(name) * F.coalesce(F.log(surplus[name]), F.lit(0)) for name in shares)
-    differs = F.greatest(*surplus.values()) >= smoothing.min_ratio * F.least(*surplus.values())
-    clear = counts.where(differs & (evidence >= smoothing.min_evidence))
-    return clear.orderBy(evidence.desc(), "key").limit(smoothing.max_expressions)
-
-
-def _interpolated(counts: np.ndarray, discount: float) -> np.ndarray:
-    """Each class's distribution, with the discounted mass spread by the counts of both."""
-    kept = np.maximum(counts - discount, 0)
-    shared = counts.sum(axis=1, keepdims=True) / counts.sum()
-    return (kept + (counts - kept).sum(axis=0) * shared) / counts.sum(axis=0)
-
-
-def _log_ratio(keys: np.ndarray, probabilities: np.ndarray) -> _Table:
-    return _Table(keys, np.log(probabilities[:, 1] / probabilities[:, 0]))
-
-
-def _language_models(examples: DataFrame, smoothing: Smoothing, scratch: Scratch) -> ToxicityModel:
-    counts = tasks.stored(_counts(examples), scratch)
-    pairs, histories, words = (
-        counts.where(F.col("kind") == kind) for kind in ("pair", "history", "word")
-    )
-    words = tasks.stored(_summed(words, "key").join(_stem_of_each_word(examples), "key"), scratch)
-    totals = np.array([(count or 0) + 1.0 for count in _summed(words).first()])
-
-    own_words = tasks.stored(_distinctive(words, totals, smoothing), scratch)
-    other_words = words.join(F.broadcast(own_words), "key", "anti")
-    stems = _summed(other_words, F.col("stem").alias("key"))
-    by_word, by_stem = _collected(own_words), _collected(_distinctive(stems, totals, smoothing))
-    rest = totals - by_word.values.sum(axis=0) - by_stem.values.sum(axis=0)
-    symbols = np.vstack([by_word.values, by_stem.values, rest])
-    lower = _interpolated(symbols, smoothing.discount)
-    word_rows = _Table(by_word.keys, np.arange(len(by_word.keys)))
-    stem_rows = _Table(by_stem.keys, np.arange(len(by_stem.keys)) + len(by_word.keys))
-
-    own_pairs = tasks.stored(_distinctive(pairs, totals, smoothing), scratch)
-    firsts = own_pairs.select(F.shiftright("key", _WORD_BITS).alias("key"))
-    seconds = own_pairs.select(F.col("key").bitwiseAND(_WORD_MASK).alias("key"))
-    by_pair = _collected(own_pairs)
-    by_first = _collected(_summed(histories.join(F.broadcast(firsts), "key", "semi"), "key"))
-    followers = words.join(F.broadcast(seconds), "key", "semi").toArrow().sort_by("key")
-    key, stem, *seen = (followers[name].to_numpy() for name in ("key", "stem", *_CLASSES))
-    symbol = word_rows.get(key, stem_rows.get(stem, -1)).astype(int)
-    alone = _Table(key, lower[symbol] * (sum(seen) / symbols[symbol].sum(axis=1))[:, None])
-
-    first, second = by_pair.keys >> _WORD_BITS, by_pair.keys & _WORD_MASK
-    history_counts = np.maximum(by_first.get(first, 0.0), 1)
-    kept = np.maximum(by_pair.values - smoothing.discount, 0) / history_counts
-    spent = _totals(first, kept)
-    upper = kept + (1 - spent.get(first, 0.0)) * alone.get(second, 0.0)
-    return ToxicityModel(
-        pairs=_log_ratio(by_pair.keys, upper),
-        backoffs=_log_ratio(spent.keys, 1 - spent.values),
-        words=_log_ratio(by_word.keys, lower[word_rows.values]),
-        stems=_log_ratio(by_stem.keys, lower[stem_rows.values]),
-        shared=float(np.log(lower[-1, 1] / lower[-1, 0])),
-    )
+def _log_ratios(documents: DataFrame, ratios: LogRatios, scratch: Scratch) -> DataFrame:
+    """The ``digest`` of each distinct text, and its ``log_ratio`` per word if it has words."""
+    per_word = (F.try_divide("sum", "words") + ratios.constant) / UNIT
+    sums = term_sums(documents, ratios.terms, keys_of, scratch)
+    return sums.select("digest", per_word.alias("log_ratio"))
 
 
 def train(
@@ -247,7 +41,8 @@ def train(
     """Fit both models, and the curve from their difference to a score, on all labelled documents.
 
     ``labels`` has ``doc_id`` and ``toxic``, 0 or 1. Null ids and labels are ignored, and an id is
-    toxic if any of its labels says so. Without examples of both classes, every score is 0.
+    toxic if any of its labels says so. Copies of a text count once in each class. Without words of
+    both classes, every score is 0. The models stay under ``spark.checkpoint.dir``.
     """
     is_toxic = (F.col("toxic").cast("int") != 0).cast("int")
     classes = labels.groupBy("doc_id").agg(F.max(is_toxic).alias("toxic")).dropna()
@@ -258,41 +53,50 @@ def train(
             examples = texts.join(F.broadcast(classes), "doc_id")
         else:
             examples = tasks.stored(texts.join(classes, "doc_id"), scratch)
-        model = _language_models(examples.drop("doc_id"), smoothing, scratch)
+        with scratch_space(documents.sparkSession) as counting:
+            ratios = estimate(examples.drop("doc_id"), smoothing, counting)
+        labelled = examples.select(digest_of_text().alias("digest"), "toxic").distinct()
+        measured = _log_ratios(examples, ratios, scratch).dropna().join(labelled, "digest")
         # A word's log ratio is within about 50 of zero, which bounds the rows of this histogram.
         rounded = F.round("log_ratio", 3).alias("log_ratio")
-        histogram = score(examples, model).groupBy(rounded, "toxic").count().toArrow()
+        histogram = tasks.stored(measured.groupBy(rounded, "toxic").count(), scratch).toArrow()
     histogram = histogram.sort_by([("log_ratio", "ascending"), ("toxic", "ascending")])
-    ratios, outcomes, weights = (column.to_numpy() for column in histogram.columns)
+    margins, outcomes, weights = (column.to_numpy() for column in histogram.columns)
     if len(set(outcomes)) < 2:
-        return model
-    slope, intercept = fit_logistic(ratios, outcomes, weights)
-    return replace(model, slope=slope, intercept=intercept)
+        return ToxicityModel(ratios)
+    return ToxicityModel(ratios, *fit_logistic(margins, outcomes, weights))
 
 
-def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``documents`` with the ``log_ratio`` per word of their ``text``, and a ``score`` from 0 to 1.
+def _scores(documents: DataFrame, model: ToxicityModel) -> DataFrame:
+    """The ``digest``, ``log_ratio`` and ``score`` of each distinct text."""
+    margin = model.slope * F.col("log_ratio") + model.intercept
+    with scratch_space(documents.sparkSession) as scratch:
+        measured = _log_ratios(documents, model.ratios, scratch)
+        return tasks.stored(measured.withColumn("score", F.zeroifnull(1 / (1 + F.exp(-margin)))))
 
-    Nothing but the text enters a score, and nothing is shuffled. A text that is null or has no
-    words scores like one made of words that both classes share. Columns of the two names are
-    replaced.
-    """
-    return _scored(documents, model, "log_ratio", "score")
 
+def _by_text(documents: DataFrame, table: DataFrame, how: str) -> DataFrame:
+    """Join ``documents`` to a table of digests. A mass of copies is spread by ``doc_id``."""
+    digest = tasks.unused_name(documents, "digest")
+    keyed = documents.withColumn(digest, digest_of_text())
+    table = table.withColumnRenamed("digest", digest)
+    return tasks.attach(keyed, table, [digest], how, 24, spread_by=["doc_id"]).drop(digest)
 
-def _scored(documents: DataFrame, model: ToxicityModel, *names: str) -> DataFrame:
-    tasks.supply_library(documents.sparkSession)
-    shared = documents.sparkSession.sparkContext.broadcast(model)
 
-    def compute(batch: pa.RecordBatch) -> list[pa.Array]:
-        ratios = shared.value.log_ratios(batch["text"])
-        scores = logistic(shared.value.slope * ratios + shared.value.intercept)
-        return [pa.array(ratios), pa.array(scores)]
+def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
+    """``documents`` with the ``log_ratio`` per word of their ``text``, and a ``score`` from 0 to 1.
 
-    return tasks.with_computed(documents, compute, ", ".join(f"{name} double" for name in names))
+    Nothing but the text enters a score. Every row gets one, also if its ``doc_id`` is null or
+    repeated. A text that is null or has no words scores 0 and has no ratio. Columns of the two
+    names are replaced.
+    """
+    return _by_text(documents.drop("log_ratio", "score"), _scores(documents, model), "left")
 
 
 def without_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """The rows of ``documents`` that score under ``threshold``, unchanged."""
-    names = [tasks.unused_name(documents, name) for name in ("log_ratio", "score")]
-    return _scored(documents, model, *names).where(F.col(names[1]) < threshold).drop(*names)
+    """The rows of ``documents`` that :func:`score` under ``threshold``, unchanged.
+
+    Repeated rows stay or go together. Null and empty texts stay under any positive threshold.
+    """
+    rejected = _scores(documents, model).where(F.col("score") >= threshold).select("digest")
+    return _by_text(documents, rejected, "anti")

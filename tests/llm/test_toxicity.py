@@ -1,16 +1,19 @@
-"""Toxicity scores, by held-out accuracy. The rude words are made up for the tests."""
+"""Toxicity scores, against plain models and by held-out accuracy. The rude words are made up."""
 
 import random
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from shipgauge.llm import toxicity
+from shipgauge.llm import term_sums, toxicity
 from shipgauge.llm.calibration import fit_logistic, logistic, threshold_for
+from shipgauge.llm.kneser_ney import Smoothing
 from tests.comparing import values
 from tests.llm.corpus import documents, prose, rows_of, word
+from tests.llm.plain_kneser_ney import PlainModels
 
 
 def labels(spark, rows):
@@ -59,15 +62,56 @@ def test_odd_rows_stay_and_keep_their_columns(spark, model):
     assert values(toxicity.without_toxic(given, model)) == [(*row, "mine") for row in clean]
 
 
-def test_a_huge_corpus_gives_the_same_model(spark, request):
+def log_ratios(rows, model):
+    return [ratio for _, ratio in values(toxicity.score(rows, model), "doc_id", "log_ratio")]
+
+
+@pytest.mark.parametrize(
+    ("smoothing", "head_rows"), [(Smoothing(), 10**6), (Smoothing(0.75, 0.5, ((4, 0.3),)), 150)]
+)
+def test_log_ratios_equal_those_of_plain_models(spark, monkeypatch, smoothing, head_rows):
+    monkeypatch.setattr(term_sums, "HEAD_ROWS", head_rows)
+    chance = random.Random(5)
+    examples = [(build(chance), 1) for build in RUDE.values() for _ in range(12)]
+    examples += [(ordinary(chance), 0) for _ in range(90)] + examples[:3] + [(examples[0][0], 0)]
+    marks = labels(spark, [(n, toxic) for n, (_, toxic) in enumerate(examples)])
+    texts = [text for text, _ in examples] + [build(chance) for build in RUDE.values()]
+    texts += [prose(chance, 300), "blargunseen", "unseen stems get lost"]
+    rows, plain = documents(spark, enumerate(texts)), PlainModels(examples, smoothing)
+    found = log_ratios(rows.repartition(3), toxicity.train(rows, marks, smoothing))
+    assert found == pytest.approx(list(map(plain.log_ratio, texts)), abs=1e-6)
+    for history, toxic in product(["", "get", "ka", "zonk", "unseen"], (0, 1)):
+        chances = (plain.pair(history, word, toxic) for word in plain.outcomes())
+        assert sum(chances) == pytest.approx(1)
+
+
+def test_many_slightly_telling_words_add_up(spark):
+    chance, words = random.Random(6), [f"w{n}" for n in range(3000)]
+    weights = {0: None, 1: [3] * 300 + [1] * 2700}
+    classes = [int(n % 5 == 0) for n in range(3000)]
+    texts = [" ".join(chance.choices(words, weights[toxic], k=200)) for toxic in classes]
+    rows = documents(spark, enumerate(texts))
+    model = toxicity.train(rows, labels(spark, enumerate(classes[:2000])))
+    scores = values(toxicity.score(rows.where("doc_id >= 2000"), model), "doc_id", "score")
+    assert np.mean([(score >= 0.5) == classes[n] for n, score in scores]) >= 0.99
+
+
+def test_a_text_without_words_is_not_toxic_even_if_most_texts_are(spark):
+    rows = documents(spark, [*((n, f"ka {n}") for n in range(9)), (9, None), (10, "?")])
+    model = toxicity.train(rows, labels(spark, [(n, int(n > 0)) for n in range(9)]))
+    assert values(toxicity.without_toxic(rows.where("doc_id > 0"), model), "doc_id") == [9, 10]
+
+
+def test_a_huge_corpus_gives_the_same_model(spark, request, monkeypatch):
     chance = random.Random(4)
     texts = [RUDE["word"](chance) if n < 10 else ordinary(chance) for n in range(1200)]
     marks = labels(spark, [(n, int(n < 10)) for n in range(1200)])
     given = documents(spark, enumerate(texts)), marks
-    small = toxicity.train(*given).log_ratios(pa.array(texts))
+    small = log_ratios(given[0], toxicity.train(*given))
     request.getfixturevalue("corpus_is_huge")
-    assert toxicity.train(*given).log_ratios(pa.array(texts)).tolist() == small.tolist()
-    assert small[:10].min() > small[10:].max()
+    monkeypatch.setattr(term_sums, "HEAD_ROWS", 0)
+    assert log_ratios(given[0], toxicity.train(*given)) == small
+    assert min(small[:10]) > max(small[10:])
 
 
 def test_without_both_classes_nothing_is_toxic(spark):
