@@ -6,8 +6,11 @@ import functools
 import html
 import re
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
+
+import xxhash
 
 
 def _names(listed: str) -> frozenset[str]:
@@ -47,9 +50,17 @@ _FURNITURE_WORDS = _names(
     "recommended related replies reply respond search share sharing sidebar signup social sponsor "
     "sponsored subscribe toolbar topbar widget"
 )
+# Of those, the words for what readers write, and the words that a section may as well be about.
+_COMMENT_WORDS = _names("comment commentlist comments disqus replies reply respond")
+_TOPIC_WORDS = _names(
+    "alert consent copyright dialog discussion foot modal navigation recommended related search "
+    "sharing social"
+)
 _ARTICLE_WORDS = _names("article entry post story")
 _CONTENT_WORDS = _ARTICLE_WORDS | _names("content main")
 _MENU_TAGS = _names("center div dl ol section table ul")
+_LIST_TAGS = _names("dl ol ul")
+_HEADINGS = _names("h1 h2 h3 h4 h5 h6")
 
 _MARKUP = re.compile(
     r"""<(?:(/?)([A-Za-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|))*+)(?:>|\Z)"""
@@ -60,7 +71,10 @@ _RAW_END = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-_STATE_CLASS = re.compile("(has|no|with|is|tag|category)[-_]")
+_STATE_CLASS = re.compile(
+    "(has|no|with|is|tag|category)[-_]|[a-z]+[-_](open|closed|enabled|disabled|allowed)$"
+)
+_LAYOUT_NAME = re.compile("(content|main)[-_]((and|with)[-_])?sidebar")
 _SERIAL_NUMBER = re.compile(r"(?<=[-_])\d+|\d\d+")
 _LONG_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*")
 
@@ -70,11 +84,28 @@ _ARTICLE_BONUS = 2.5
 _NAME_BONUS = 1.25
 _HEADLINE_BONUS = 5.0
 _BODY_CHARS = 250
+_DOUBTED_SCORE = 150
+_PROSE_LINK_SHARE = 0.3
+
+
+def _hash(text: str, seed: int = 0) -> int:
+    return xxhash.xxh3_64_intdigest(text.encode(errors="replace"), seed) >> 1
+
+
+class Consensus(NamedTuple):
+    """What a host's pages agree on: paths that mostly win or lose, and link lists that recur."""
+
+    winners: Collection[int] = ()
+    losers: Collection[int] = ()
+    menus: Collection[int] = ()
 
 
 @dataclass(frozen=True)
 class _Tag:
-    """What a start tag says. ``step`` is its name and classes, less what varies between pages."""
+    """What a start tag says. ``step`` is its name and classes, less what varies between pages.
+
+    ``id_words`` are the words for furniture in its id, if nothing else makes it suspect.
+    """
 
     name: str
     classes: str = ""
@@ -82,19 +113,27 @@ class _Tag:
     bonus: float = 1.0
     is_furniture: bool = False
     is_suspect: bool = False
+    is_comment: bool = False
+    may_be_layout: bool = False
+    id_words: frozenset[str] = frozenset()
     is_header: bool = False
     is_article: bool = False
 
 
+def _words(*labels: str) -> frozenset[str]:
+    return frozenset(word.lower() for word in _NAME_WORD.findall(" ".join(labels)))
+
+
 @functools.lru_cache(maxsize=4096)
 def _read_tag(name: str, attributes: str) -> _Tag:
     values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
     classes = [part for part in values.get("class", "").split() if not _STATE_CLASS.match(part)]
-    labels = [*classes, values.get("role", ""), values.get("itemprop", "")]
-    if not re.fullmatch("h[1-6]|span|a", name):
+    words = _words(*classes, values.get("role", ""), values.get("itemprop", ""))
+    has_suspect_role = name == "form" or bool(words & _FURNITURE_WORDS)
+    if name not in _HEADINGS and name not in ("span", "a"):
         # The id of a heading or an anchor is made from its wording and says nothing of its role.
-        labels.append(values.get("id", ""))
-    words = {word.lower() for word in _NAME_WORD.findall(" ".join(labels))}
+        words |= _words(values.get("id", ""))
+    suspect_words = words & _FURNITURE_WORDS
     is_hidden = "hidden" in values or values.get("aria-hidden") == "true"
     is_hidden = is_hidden or bool(_INVISIBLE.search(values.get("style", "")))
     name_bonus = _NAME_BONUS if name == "main" or words & _CONTENT_WORDS else 1.0
@@ -104,7 +143,10 @@ def _read_tag(name: str, attributes: str) -> _Tag:
         step=".".join([name, *sorted({_SERIAL_NUMBER.sub("#", part) for part in classes})]),
         bonus=_ARTICLE_BONUS if name == "article" else name_bonus,
         is_furniture=is_hidden or name in _FURNITURE_TAGS,
-        is_suspect=name == "form" or bool(words & _FURNITURE_WORDS),
+        is_suspect=has_suspect_role or bool(suspect_words),
+        is_comment=bool(words & _COMMENT_WORDS),
+        may_be_layout=name == "form" or bool(_LAYOUT_NAME.search(attributes)),
+        id_words=frozenset() if has_suspect_role else suspect_words,
         is_header=name == "header" or "header" in words,
         is_article=name in ("article", "main") or bool(words & _ARTICLE_WORDS),
     )
@@ -114,20 +156,34 @@ def _read_tag(name: str, attributes: str) -> _Tag:
 class _Element:
     tag: _Tag
     parent: _Element | None = None
+    path: int = 0
     block_depth: int = 0
     in_link: bool = False
     in_article: bool = False
     chars: int = 0
     link_chars: int = 0
     holds_lead: bool = False
+    holds_main: bool = False
+    holds_article: bool = False
+    holds_heading: bool = False
     holds_prose: bool = False
+    holds_list: bool = False
+    follows_prose: bool = False
+    leads_away: bool = False
+    is_aside: bool = False
     is_dropped: bool = False
+    is_link_list: bool = False
+    doubts: int = 0
     prose: float = 0.0
     has_headline: bool = False
 
     @property
     def score(self) -> float:
-        return self.prose * self.tag.bonus * (_HEADLINE_BONUS if self.has_headline else 1)
+        """No amount of text lifts a container in suspect surroundings above a short paragraph."""
+        score = self.prose * self.tag.bonus * (_HEADLINE_BONUS if self.has_headline else 1)
+        if self.doubts and score > 0:
+            return score / (1 + score / _DOUBTED_SCORE) / self.doubts**2
+        return score
 
 
 @dataclass(slots=True)
@@ -163,7 +219,8 @@ class Outline:
                 self._add_text(" ")
             elif name and name not in _FRAME and name not in _RAW_TEXT:
                 self._end(name) if is_end else self._start(name, attributes)
-        self._drop_furniture()
+        self._sum_up()
+        self._set_furniture_aside()
         self._weigh()
 
     def _add_text(self, text: str) -> None:
@@ -197,10 +254,16 @@ class Outline:
             element = _Element(
                 tag,
                 parent,
+                path=_hash(tag.step, parent.path) if is_block else parent.path,
                 block_depth=depth if is_block else parent.block_depth,
                 in_link=parent.in_link or (name == "a" and "href" in attributes.lower()),
                 in_article=parent.in_article or tag.is_article,
                 holds_lead=name in ("h1", "main"),
+                holds_main=name == "main",
+                holds_article=name in ("article", "main"),
+                holds_heading=name in _HEADINGS,
+                holds_list=name in _LIST_TAGS,
+                leads_away=name == "a" and "//" in attributes,
             )
             self._depths[name].append(depth)
             self._open.append(element)
@@ -215,36 +278,64 @@ class Outline:
         if name in _BLOCKS or self._open[-1].block_depth != block_depth:
             self._begin_block()
 
-    def _drop_furniture(self) -> None:
-        """A form or a name is not held against what wraps the headline and most of the page."""
-        root, *elements = self._elements
-        for element in reversed(elements):
-            element.parent.chars += element.chars
-            element.parent.link_chars += element.chars if element.in_link else element.link_chars
-            element.parent.holds_lead |= element.holds_lead
+    def _sum_up(self) -> None:
+        for element in reversed(self._elements[1:]):
+            parent = element.parent
+            parent.chars += element.chars
+            parent.link_chars += element.chars if element.in_link else element.link_chars
             is_prose = element.tag.name == "p" and element.chars > 2 * element.link_chars
-            element.parent.holds_prose |= element.holds_prose or (is_prose and not element.in_link)
-        for element in elements:
-            tag = element.tag
-            is_wrapper = element.holds_lead and 2 * element.chars > root.chars
-            is_title = element.holds_lead and element.in_article
-            is_menu = tag.name in _MENU_TAGS and element.link_chars > _MENU_SHARE * element.chars
+            element.holds_prose |= is_prose and not element.in_link
+            parent.holds_prose |= element.holds_prose
+            parent.holds_lead |= element.holds_lead
+            parent.holds_main |= element.holds_main
+            parent.holds_article |= element.holds_article and not element.tag.is_comment
+            parent.holds_heading |= element.holds_heading
+            parent.holds_list |= element.holds_list
+            parent.leads_away |= element.leads_away
+
+    def _set_furniture_aside(self) -> None:
+        """What is set aside is no part of any text around it.
+
+        If only its name speaks against it, it may still be or hold the article, under a penalty.
+        """
+        has_article, with_prose = self._elements[0].holds_article, set()
+        for element in self._elements[1:]:
+            tag, parent = element.tag, element.parent
+            element.follows_prose = parent.is_link_list or parent in with_prose
+            if element.holds_prose:
+                with_prose.add(parent)
+            is_links = tag.name in _MENU_TAGS and element.link_chars > _MENU_SHARE * element.chars
+            is_links = is_links and not element.holds_lead and not element.holds_prose
+            may_cite = element.follows_prose and (element.in_article or element.leads_away)
+            element.is_link_list = is_links and element.holds_list and may_cite
+            is_banner = tag.is_header and not (element.holds_heading and element.in_article)
             element.is_dropped = (
-                element.parent.is_dropped
+                parent.is_dropped
                 or tag.is_furniture
-                or (is_menu and not element.holds_lead and not element.holds_prose)
-                or (tag.is_suspect and not is_wrapper)
-                or (tag.is_header and not is_title and (tag.name == "header" or not is_wrapper))
+                or (is_links and not element.is_link_list)
+                or (is_banner and tag.name == "header")
+                or (tag.is_comment and not element.holds_lead)
             )
+            is_doubted = is_banner or (tag.is_suspect and not _is_excused(element, has_article))
+            is_doubted = is_doubted and not element.holds_main
+            element.doubts = parent.doubts + is_doubted
+            element.is_aside = element.is_dropped or is_doubted
 
     def _weigh(self) -> None:
         """Text counts for its container, links against it, and half for each one further out."""
         for block in self._blocks:
+            owner = block.owner
+            block.pieces = [
+                piece
+                for piece in block.pieces
+                if not piece[0].is_dropped and piece[0].doubts == owner.doubts
+            ]
             for element, text in block.pieces:
-                if not element.is_dropped:
-                    block.owner.prose += len(text.strip()) * (-0.5 if element.in_link else 1)
-                    block.owner.has_headline = block.owner.tag.name == "h1"
+                owner.prose += len(text.strip()) * (-0.5 if element.in_link else 1)
+                owner.has_headline = owner.tag.name == "h1"
         for element in reversed(self._elements[1:]):
+            if element.is_aside or element.is_link_list:
+                continue
             is_container = element.tag.name in _CONTAINERS
             is_one_part = is_container and element.chars < element.parent.chars
             element.parent.prose += element.prose * (_PARENT_SHARE if is_one_part else 1)
@@ -252,46 +343,78 @@ class Outline:
             if not is_container or element.prose < _BODY_CHARS:
                 element.parent.has_headline |= element.has_headline
 
-    def _best(self) -> _Element | None:
+    @functools.cached_property
+    def _contenders(self) -> list[_Element]:
+        """The containers with prose, best first. A doubted one must look like an article too."""
         root, *elements = self._elements
-        containers = (element for element in elements if element.tag.name in _CONTAINERS)
-        best = max([*containers, root], key=lambda element: element.score)
-        return best if best.score > 0 else None
-
-    def best_path(self) -> list[str] | None:
-        """The steps down to the container with the highest score, if any holds prose."""
-        steps, element = [], self._best()
-        while element:
-            steps.append(element.tag.step)
-            element = element.parent
-        return steps[::-1] or None
-
-    def _best_at(self, path: Sequence[str]) -> _Element | None:
-        reached = {self._elements[0]: 1}
-        for element in self._elements[1:]:
-            steps = reached.get(element.parent, len(path))
-            if steps < len(path) and element.tag.step == path[steps] and not element.is_dropped:
-                reached[element] = steps + 1
-        ends = (element for element, steps in reached.items() if steps == len(path))
-        return max(ends, key=lambda element: element.score, default=None)
+        containers = [element for element in elements if element.tag.name in _CONTAINERS]
+        articles = (element for element in containers if element.tag.name in ("article", "main"))
+        has_article = any(not (article.doubts or article.is_dropped) for article in articles)
+
+        def contends(element: _Element) -> bool:
+            is_whole = element.holds_heading or element.prose >= _BODY_CHARS
+            is_led = element.holds_article or element.has_headline
+            return not element.doubts or (is_whole and (is_led or not has_article))
+
+        contenders = (each for each in (*containers, root) if each.prose > 0 and contends(each))
+        return sorted(contenders, key=lambda element: -element.score)
+
+    def paths(self) -> list[int]:
+        """The distinct paths of tags and classes to containers with prose, hashed, best first."""
+        return list(dict.fromkeys(element.path for element in self._contenders))
+
+    def link_lists(self) -> dict[_Element, int]:
+        """A hash of the wording of each list of links that may be an article's own sources."""
+        list_of, blocks = {}, defaultdict(list)
+        for element in self._elements:
+            if element.is_link_list or element.parent in list_of:
+                list_of[element] = list_of.get(element.parent, element)
+        for block in self._blocks if list_of else ():
+            if block.owner in list_of:
+                blocks[list_of[block.owner]].append(block)
+        return {element: _hash(_joined(own)) for element, own in blocks.items()}
+
+    def _chosen(self, host: Consensus) -> _Element:
+        """The page's best container, unless the host's pages know a better one that this page has.
+
+        A best container that the host has not outvoted may be a rare layout. It gives way only to
+        one that holds an article, not to a teaser.
+        """
+        own = self._contenders[0]
+        agreed = next((each for each in self._contenders if each.path in host.winners), own)
+        is_article = agreed.has_headline or (agreed.prose >= _BODY_CHARS and not own.holds_heading)
+        return agreed if is_article or own.path in host.losers else own
 
-    def text(self, paths: Sequence[Sequence[str]] = ()) -> str:
-        """The blocks under the first of ``paths`` that the page has, else under its best container.
+    def text(self, host: Consensus = Consensus()) -> str:
+        """The blocks of the chosen container, without what is set aside within it.
 
         If that container is named like content and has no headline, its like siblings continue it.
         """
-        chosen = next(filter(None, map(self._best_at, paths)), None) or self._best()
-        if chosen is None:
+        if not self._contenders:
             return ""
+        chosen, lists = self._chosen(host), self.link_lists() if host.menus else {}
         inside = {chosen}
         is_part = chosen.tag.bonus == _NAME_BONUS and not chosen.holds_lead
         for element in self._elements[1:]:
-            continues = element.parent is chosen.parent and element.tag == chosen.tag
-            if element.parent in inside or (continues and is_part):
+            if element.parent in inside:
+                if not element.is_aside and lists.get(element) not in host.menus:
+                    inside.add(element)
+            elif is_part and element.parent is chosen.parent and element.tag == chosen.tag:
                 inside.add(element)
-        lines = (
-            "".join(text for element, text in block.pieces if not element.is_dropped).split()
-            for block in self._blocks
-            if block.owner in inside
-        )
-        return "\n".join(" ".join(words) for words in lines if words)
+        return _joined(block for block in self._blocks if block.owner in inside)
+
+
+def _is_excused(element: _Element, page_has_article: bool) -> bool:
+    """Whether a suspect name is that of a layout around the article, or of a section's topic."""
+    tag = element.tag
+    if tag.may_be_layout and (element.holds_lead or element.holds_article):
+        return True
+    is_prose = element.holds_prose and element.link_chars < _PROSE_LINK_SHARE * element.chars
+    is_topic = tag.id_words <= _TOPIC_WORDS or (tag.name == "section" and element.holds_heading)
+    is_section = element.parent.in_article or (element.holds_heading and not page_has_article)
+    return bool(tag.id_words) and is_prose and is_topic and is_section
+
+
+def _joined(blocks: Iterable[_Block]) -> str:
+    lines = ("".join(text for _, text in block.pieces).split() for block in blocks)
+    return "\n".join(" ".join(words) for words in lines if words)
