@@ -33,8 +33,9 @@ _MOZILLA = "This Source Code Form is subject to the terms of the Mozilla Public
 _UNLICENSE = "This is free and unencumbered software released into the public domain."
 
 _GNU = """This program is free software: you can redistribute it and/or modify it under the terms of
-the {name} as published by the Free Software Foundation, either version {version} of the License, or
-(at your option) any later version."""
+the {name}"""
+_PUBLISHED = "as published by the Free Software Foundation"
+_ANY_LATER = "or (at your option) any later version"
 
 _GNU_FAMILIES = {
     "GPL": ("GNU General Public License", ("2", "3")),
@@ -49,39 +50,62 @@ _COMMONS_TERMS = {
 }
 _COMMONS_KINDS = ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
 
+# What else licenses are called where a notice only names them.
+_SHORT_NAMES = {
+    "MIT": ("MIT", "MIT License"),
+    "ISC": ("ISC", "ISC License"),
+    "BSD-2-Clause": ("BSD 2-Clause", "BSD 2-Clause License", "2-Clause BSD License"),
+    "BSD-3-Clause": ("BSD 3-Clause", "BSD 3-Clause License", "3-Clause BSD License"),
+    "Apache-2.0": ("Apache 2.0", "Apache License, Version 2.0"),
+    "MPL-2.0": ("MPL 2.0", "Mozilla Public License, version 2.0"),
+    "CC0-1.0": ("CC0 1.0", "CC0 1.0 Universal"),
+}
+
+
+def _named(identifier: str, name: str) -> Iterator[tuple[str, str]]:
+    """The ways of putting a work under a name. A name of one word needs more words around it."""
+    yield identifier, f"License: {name}"
+    if " " in name:
+        yield identifier, f"under the {name}"
+    else:
+        yield from ((identifier, f"{verb} under {name}") for verb in ("licensed", "released"))
+
+
+def _gnu_notices(family: str, name: str, version: str) -> Iterator[tuple[str, str]]:
+    """A short notice that says neither "only" nor "or later" leaves that open, as its id does."""
+    identifier, grant = f"{family}-{float(version)}", _GNU.format(name=name)
+    only, or_later = f"{identifier}-only", f"{identifier}-or-later"
+    yield only, f"{grant} {_PUBLISHED}, version {version} of the License."
+    yield only, f"{grant} version {version} {_PUBLISHED}."
+    yield or_later, f"{grant} {_PUBLISHED}, either version {version} of the License, {_ANY_LATER}."
+    yield or_later, f"under the {name}, version {version} {_ANY_LATER}"
+    for spelling in (name, f"GNU {family}", family):
+        for suffix in ("", " only", " or later"):
+            named = f"{spelling} v{version}{suffix}"
+            yield from _named(identifier + suffix.replace(" ", "-"), named)
+
 
 def _notices() -> Iterator[tuple[str, str]]:
     yield "MIT", _MIT
-    yield "MIT", "under the MIT License"
     yield "ISC", _ISC
-    yield "ISC", "under the ISC License"
     yield "BSD-2-Clause", _BSD
-    yield "BSD-2-Clause", "under the BSD 2-Clause License"
     yield "BSD-3-Clause", f"{_BSD} {_BSD_ENDORSEMENT}"
-    yield "BSD-3-Clause", "under the BSD 3-Clause License"
     yield "Apache-2.0", _APACHE
-    yield "Apache-2.0", "under the Apache License, Version 2.0"
     yield "MPL-2.0", _MOZILLA
-    yield "MPL-2.0", "under the Mozilla Public License, version 2.0"
     yield "Unlicense", _UNLICENSE
-    yield "CC0-1.0", "under CC0 1.0 Universal"
     yield "CC0-1.0", "CC0 1.0 Universal Public Domain Dedication"
+    yield "LicenseRef-All-Rights-Reserved", "All rights reserved."
+    for identifier, names in _SHORT_NAMES.items():
+        for name in names:
+            yield from _named(identifier, name)
     for family, (name, versions) in _GNU_FAMILIES.items():
         for version in versions:
-            identifier = f"{family}-{float(version)}"
-            yield identifier, f"under the {name}, version {version}"
-            yield f"{identifier}-or-later", _GNU.format(name=name, version=version)
+            yield from _gnu_notices(family, name, version)
     for kind in _COMMONS_KINDS:
         terms = "-".join(_COMMONS_TERMS[term] for term in kind.split("-"))
         for version in ("3.0", "4.0"):
-            yield f"CC-{kind}-{version}", f"licensed under CC {kind} {version}"
+            yield from _named(f"CC-{kind}-{version}", f"CC {kind} {version}")
             yield f"CC-{kind}-{version}", f"Creative Commons {terms} {version}"
 
 
-_IDENTIFIERS = dict(_notices())
-
-TEMPLATES: tuple[tuple[str, str], ...] = (
-    *_notices(),
-    *((identifier, f"SPDX-License-Identifier: {identifier}") for identifier in _IDENTIFIERS),
-    ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
-)
+TEMPLATES: tuple[tuple[str, str], ...] = tuple(_notices())

@@ -3,7 +3,8 @@
 A block of text that holds a notice compresses much better with that notice as a raw Zstandard
 dictionary than without. The blocks around legal words are compressed with every template, the
 templates are ranked by the bytes that they save, and the leaders are compared word by word. That
-last step tells apart what compresses alike, such as two versions of a license.
+last step tells apart what compresses alike, such as two versions of a license. An SPDX tag names
+its licenses itself, and is read whole.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import functools
 import re
 from collections.abc import Iterator, Sequence
 from difflib import Match, SequenceMatcher
-from itertools import pairwise
+from itertools import pairwise, permutations
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -26,22 +27,35 @@ from shipgauge.llm.workers import kept_by_worker
 
 CUES = (
     "licen[sc]|copyright|reserved|permission|distribut|warrant|software|conditions|domain|commons|"
-    r"\bcc[ -]?(?:by|0)"
+    r"\bcc[ -]?(?:by|0)|gpl|\b(?:mpl|bsd|apache)|released"
 )
 
-# Words that make a notice a different one, or its opposite, when they come or go.
-_DECISIVE = frozenset(
-    "not never lesser affero library nc nd sa noncommercial noderivatives sharealike".split()
+_NEGATIONS = frozenset(("not", "never"))
+# A denial reaches over a line break only where the sentence goes on in lower case.
+_GAP = r"(?:[^\S\n]+|\s+(?=(?-i:[a-z])))"
+_DENIAL = re.compile(rf"(?i)(?:\bnot|\bnever|n't|\bno longer){_GAP}(?:\w+{_GAP}){{0,2}}.\Z")
+# A word, after any filling that notices put in or leave out: "the terms of the GPLv3" is "GPL 3".
+_WORD = re.compile(
+    r"(?i)(?:\b(?:the|terms\W+of)\W+|(?:version|v)\W*(?=\d))*+"
+    r"([^\W\d_]+?(?=v\d)|[^\W\d_]+|\d+(?:\.\d+)*|(?<=\d)\+)"
 )
-_DENIAL = re.compile(r"(?:\bnot|\bnever|n't|\bno longer)\s+(?:\w+\s+){0,2}$", re.IGNORECASE)
-_WORD = re.compile(r"[^\W\d_]+|\d+(?:\.\d+)*")
 _SPELLINGS = {
     "licence": "license",
     "licenced": "licensed",
     "noderivs": "noderivatives",
-    "v": "version",
+    "+": "or later",
 }
+_SPDX_NAME = r"[A-Za-z0-9](?:[\w.+-]*[\w+])?"
+_SPDX_TAG = re.compile(
+    r"(?i:SPDX-License-Identifier):[ \t(]*"
+    rf"({_SPDX_NAME}(?:[ \t)]+(?:AND|OR|WITH)[ \t(]+{_SPDX_NAME})*)"
+)
+_SPDX_PART = re.compile(rf"\b(?:WITH[ \t(]+{_SPDX_NAME}|(?:AND|OR)(?=[ \t(]))|({_SPDX_NAME})")
 
+_WORD_GAP = " " * 2
+_SIBLING_WORDS = 2
+_SHORT_NOTICE_WORDS = 12
+_BARE_NAME_WORDS = 4
 _MARGIN_CHARS = 200
 _LEAST_REDUCTION = 0.3
 _NOTICES = (
@@ -60,9 +74,29 @@ class Notice(NamedTuple):
     added: list[str]
 
 
-def _plain(word: str) -> str:
-    word = word.lower().removesuffix(".0")
-    return _SPELLINGS.get(word, word)
+class _Token(NamedTuple):
+    word: str
+    start: int
+    end: int
+
+
+def _tokens(text: str) -> list[_Token]:
+    words = ((match[1].lower().removesuffix(".0"), match.span(1)) for match in _WORD.finditer(text))
+    return [_Token(part, *at) for word, at in words for part in _SPELLINGS.get(word, word).split()]
+
+
+def _tagged(text: str) -> Iterator[Notice]:
+    """Every license in the expressions of SPDX tags. An exception is no license."""
+    for tag in _SPDX_TAG.finditer(text):
+        for part in _SPDX_PART.finditer(text, *tag.span(1)):
+            if part[1]:
+                start = tag.start() if part.start() == tag.start(1) else part.start()
+                yield Notice(part[1], start, part.end(), 1.0, 1.0, [], [])
+
+
+def _spaced(words: Sequence[str]) -> bytes:
+    """Wide gaps make even a notice of two words too long for the compressor to step over."""
+    return _WORD_GAP.join(["", *words, ""]).encode()
 
 
 def _compressor(dictionary: bytes | None = None) -> zstandard.ZstdCompressor:
@@ -74,12 +108,32 @@ def _compressor(dictionary: bytes | None = None) -> zstandard.ZstdCompressor:
 class _Template:
     def __init__(self, license_id: str, text: str):
         self.license = license_id
-        self.words = [_plain(word) for word in _WORD.findall(text)]
-        wording = f" {' '.join(self.words)} ".encode()
+        self.words = [token.word for token in _tokens(text)]
+        self.is_short = len(self.words) < _SHORT_NOTICE_WORDS
+        self.is_label = self.is_short and ":" in text
+        wording = _spaced(self.words)
         self.compress = _compressor(wording).compress
         self.own_saving = max(len(_compressor().compress(wording)) - len(self.compress(wording)), 1)
 
 
+def _deciding_words(templates: Sequence[_Template]) -> dict[str, set[str]]:
+    """For each license, the few words in which a template of it differs from another license's.
+
+    Such a word, like "lesser", "later" or "only", makes a notice another one when it comes or goes.
+    """
+    deciding = {template.license: set(_NEGATIONS) for template in templates}
+    worded = [(template.license, set(template.words)) for template in templates]
+    for (own, words), (other, other_words) in permutations(worded, 2):
+        if own != other and len(difference := words ^ other_words) <= _SIBLING_WORDS:
+            if len(words & other_words) > _SIBLING_WORDS:
+                deciding[own] |= {word for word in difference if not word[0].isdigit()}
+    # A word that tells nothing between two notices of one license tells nothing between licenses.
+    for (own, words), (other, other_words) in permutations(worded, 2):
+        if own == other and len(words ^ other_words) <= _SIBLING_WORDS:
+            deciding[own] -= words ^ other_words
+    return deciding
+
+
 def _closest_stretch(runs: list[Match]) -> list[Match]:
     """The consecutive runs of equal words that gain most over the words added between them."""
     best, best_gain, first, gain = runs[:0], 0.0, 0, 0.0
@@ -99,6 +153,7 @@ class Scanner:
 
     def __init__(self, templates: Sequence[tuple[str, str]], cues: str, min_similarity: float):
         self._templates = [_Template(*template) for template in templates]
+        self._deciding = _deciding_words(self._templates)
         self._cues = re.compile(cues, re.IGNORECASE)
         if not all(self._cues.search(text) for _, text in templates):
             raise ValueError("every template needs a word that the cues match")
@@ -114,13 +169,14 @@ class Scanner:
             for start, end in self._blocks(text)
             for notice in self._in_block(text[start:end])
         ]
+        found += _tagged(text)
         kept: list[Notice] = []
         for notice in sorted(found, key=lambda notice: (notice.start, -notice.end)):
             if not kept or notice.start >= kept[-1].end:
                 kept.append(notice)
             elif notice.end - notice.start > kept[-1].end - kept[-1].start:
                 kept[-1] = notice
-        return [n for n in kept if not _DENIAL.search(text[max(n.start - 40, 0) : n.start])]
+        return [n for n in kept if not _DENIAL.search(text, max(n.start - 40, 0), n.start + 1)]
 
     def _blocks(self, text: str) -> Iterator[tuple[int, int]]:
         """The stretches around cues. Long ones come in parts that overlap by more than a notice."""
@@ -135,27 +191,28 @@ class Scanner:
 
     def _notices_in_block(self, block: str) -> list[Notice]:
         """The best confirmed template, and then in the same way those to either side of it."""
-        found, waiting = [], [list(_WORD.finditer(block))]
+        found, waiting = [], [_tokens(block)]
         while waiting:
             tokens = waiting.pop()
-            if not tokens or not self._cues.search(block, tokens[0].start(), tokens[-1].end()):
+            if not tokens or not self._cues.search(block, tokens[0].start, tokens[-1].end):
                 continue
-            words = [_plain(token[0]) for token in tokens]
+            words = [token.word for token in tokens]
             best, best_merit = None, 0
             for reduction, template in self._ranked(words):
                 if len(template.words) > best_merit:
                     merit, notice = self._confirmed(template, reduction, words, tokens)
-                    if merit > best_merit:
+                    is_label = notice and ":" in block[notice.start : notice.end]
+                    if merit > best_merit and (is_label or not template.is_label):
                         best, best_merit = notice, merit
             if best:
                 found.append(best)
-                waiting.append([token for token in tokens if token.end() <= best.start])
-                waiting.append([token for token in tokens if token.start() >= best.end])
+                waiting.append([token for token in tokens if token.end <= best.start])
+                waiting.append([token for token in tokens if token.start >= best.end])
         return found
 
     def _ranked(self, words: list[str]) -> list[tuple[float, _Template]]:
         """Templates by the bytes that they save, each with that as a share of a whole match's."""
-        block = f" {' '.join(words)} ".encode()
+        block = _spaced(words)
         alone = len(self._compress(block))
         savings = [(alone - len(each.compress(block)), each) for each in self._templates]
         savings.sort(key=lambda entry: -entry[0])
@@ -163,9 +220,11 @@ class Scanner:
         return [entry for entry in reductions if entry[0] >= _LEAST_REDUCTION]
 
     def _confirmed(
-        self, template: _Template, reduction: float, words: list[str], tokens: list[re.Match]
-    ) -> tuple[int, Notice | None]:
-        """The words that agree less those that differ, and the notice if they are enough."""
+        self, template: _Template, reduction: float, words: list[str], tokens: list[_Token]
+    ) -> tuple[float, Notice | None]:
+        """How well the template explains the text, and the notice if enough words agree."""
+        if template.is_short and not set(words).issuperset(template.words[1:]):
+            return 0, None
         matcher = SequenceMatcher(None, template.words, words, autojunk=False)
         runs = _closest_stretch(matcher.get_matching_blocks()[:-1])
         agreeing = {place for run in runs for place in range(run.a, run.a + run.size)}
@@ -174,13 +233,14 @@ class Scanner:
         similarity = len(agreeing) / (len(agreeing) + max(len(missing), len(added) / 2))
         lacks_version = any(word[0].isdigit() for word in missing)
         # In a notice of a few words, only the opening one can be spared.
-        lacks_name = len(template.words) < 12 and len(missing) > (0 not in agreeing)
-        is_altered = lacks_version or lacks_name or not _DECISIVE.isdisjoint(missing + added)
-        if similarity < self._min_similarity or is_altered:
+        lacks_name = template.is_short and len(missing) > (0 not in agreeing)
+        is_broken = lacks_version or lacks_name or (added and len(agreeing) <= _BARE_NAME_WORDS)
+        is_another = not self._deciding[template.license].isdisjoint(missing + added)
+        if similarity < self._min_similarity or is_broken or is_another:
             return 0, None
-        start, end = tokens[runs[0].b].start(), tokens[runs[-1].b + runs[-1].size - 1].end()
+        start, end = tokens[runs[0].b].start, tokens[runs[-1].b + runs[-1].size - 1].end
         notice = Notice(template.license, start, end, reduction, similarity, missing, added)
-        return len(agreeing) - len(missing) - len(added), notice
+        return len(agreeing) - len(missing) / len(template.words) - len(added) / 2, notice
 
 
 def scan(
@@ -193,8 +253,9 @@ def scan(
 
     A notice has its ``license``, its ``start`` and exclusive ``end`` in code points, the size
     ``reduction`` that nominated it, its word ``similarity``, and the words ``missing`` from and
-    ``added`` to the template. Case, punctuation and line breaks do not count. A notice with another
-    version, or after a denial such as "not", is none. Blocks are chosen by the pattern ``cues``.
+    ``added`` to the template. Case, line breaks and filling such as "the" do not count, nor does
+    punctuation but for the colon in "License: MIT". A notice with another version, or after a
+    denial such as "not", is none. Blocks are chosen by the pattern ``cues``.
 
     Every row is scanned by itself, repeated or not. A null or empty text has no notices. Of equally
     good templates the one that saves more wins, then the earlier. A column ``licenses`` is

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shipgauge.llm import licenses
 from shipgauge.llm.license_texts import TEMPLATES
 from tests.comparing import values
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import documents, edited, prose
 
 SCANNER = licenses.Scanner(TEMPLATES, licenses.CUES, 0.8)
 MIT = TEMPLATES[0][1]
@@ -39,6 +39,9 @@ def test_differences_in_wording_are_listed():
         "Released under the Artistic License.",
         "under the BSD 4-Clause License",
         "She lost her driving license, and all seats are reserved.",
+        "Eine License mit Foto.",
+        "She studied software under MIT professors.",
+        "It is no longer\nreleased under the MIT License.",
         MIT.replace("is hereby", "is not hereby"),
     ],
 )
@@ -46,6 +49,56 @@ def test_look_alikes_are_not_confirmed(text):
     assert SCANNER.scan(text) == []
 
 
+GNU = (
+    "This program is free software; you can redistribute it and/or modify it under the terms of "
+    "the GNU General Public License as published by the Free Software Foundation; "
+)
+WORDINGS = {
+    GNU + "version 2 of the License.": ["GPL-2.0-only"],
+    GNU + "version 3 of the License only.": ["GPL-3.0-only"],
+    GNU + "either version 2 of the License.": ["GPL-2.0-only"],
+    GNU + "version 3 of the License, or later.": ["GPL-3.0-or-later"],
+    GNU + "either version 2, or (at your option) any later version.": ["GPL-2.0-or-later"],
+    GNU.replace("General", "Lesser General") + "version 3 of the License.": ["LGPL-3.0-only"],
+    "// SPDX-License-Identifier: MIT-0": ["MIT-0"],
+    "SPDX-License-Identifier: BSD-3-Clause-Clear.": ["BSD-3-Clause-Clear"],
+    "SPDX-License-Identifier: MIT OR Apache-2.0": ["MIT", "Apache-2.0"],
+    "SPDX-License-Identifier: (GPL-2.0+ WITH Linux-syscall-note) AND ISC": ["GPL-2.0+", "ISC"],
+    "Licensed under the Apache License 2.0.": ["Apache-2.0"],
+    "Released under the terms of the MIT license.": ["MIT"],
+    "License: MIT": ["MIT"],
+    "Licensed under GPLv3.": ["GPL-3.0"],
+    "Licensed under the LGPLv2.1+": ["LGPL-2.1-or-later"],
+    "Distributed under the GNU AGPL version 3 only.": ["AGPL-3.0-only"],
+    "Do not copy\nAll rights reserved.": ["LicenseRef-All-Rights-Reserved"],
+}
+
+
+@pytest.mark.parametrize("wording", WORDINGS, ids=lambda wording: wording[-45:])
+def test_common_wordings_name_the_right_license(wording):
+    assert [notice.license for notice in SCANNER.scan(wording)] == WORDINGS[wording]
+
+
+class ExhaustiveScanner(licenses.Scanner):
+    """Compares every template with the whole text, without cues or compression."""
+
+    def _blocks(self, text):
+        yield 0, len(text)
+
+    def _ranked(self, words):
+        return [(1.0, template) for template in self._templates]
+
+
+def test_cues_and_compression_lose_nothing_that_comparing_everything_finds():
+    chance, exhaustive = random.Random(3), ExhaustiveScanner(TEMPLATES, "", 0.8)
+    wordings = [*WORDINGS, *(wording for _, wording in TEMPLATES)]
+    for wording in wordings * 2:
+        other = edited(chance.choice(wordings), chance, chance.randint(0, 2))
+        text = "\n".join(f"{prose(chance, chance.randint(1, 90))}\n{n}" for n in (wording, other))
+        found, expected = ([n.license for n in each.scan(text)] for each in (SCANNER, exhaustive))
+        assert found == expected and found, text
+
+
 def test_many_notices_in_one_long_text():
     lines = ["Licensed under CC BY-NC 4.0.", "All rights reserved.", "Under the MIT licence!"] * 60
     found = [notice.license for notice in SCANNER.scan("\n".join(lines))]
