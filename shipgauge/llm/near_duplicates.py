@@ -4,7 +4,8 @@ Every link is found by the count-vector R-tree of :mod:`shipgauge.llm.count_tree
 corpus would not fit a task, so the documents are first parted into *cells* that no link crosses:
 
 1. Similar sets share one of their rarest few members. Shingles are counted over the corpus, and
-   documents that meet in such a *prefix* fall into one cell. Most documents meet none.
+   documents that meet in such a *prefix* fall into one cell, unless what is left of both from there
+   on is too little for their sizes. Most documents meet none, even if they share a long template.
 2. Small cells share a *tile*, which is one task's work. A crowded cell is dealt over many tiles,
    and a few *hubs* of it go to all of them, which unites a mass of copies in linear time.
 3. Whatever is still outside the largest group of a crowded cell then meets all of that cell.
@@ -38,6 +39,7 @@ Save = Callable[[DataFrame], DataFrame]
 _POSTING = np.dtype([("doc_id", "i8"), ("shingle", "i4")])
 # How many shingles of a document have the same number of holders and the same least holder.
 _SHARE = np.dtype([("doc_id", "i8"), ("holders", "i4"), ("first", "i8"), ("shingles", "i8")])
+_PREFIXES = "doc_id long, holders int, first long, size long, room long, typicality double"
 _WHOLE_SET = 0
 _COMMON = 1 << 30
 
@@ -126,14 +128,21 @@ def _prefixes_of_shard(table: pa.Table, exchange: Exchange, percent: int) -> pa.
     before = arrays.offsets_of(shares["shingles"])
     from_here = before[np.searchsorted(owner, owner, side="right")] - before[:-1]
     # The rarest shingle that two similar sets share is followed by all others that they share.
-    in_prefix = (100 * from_here >= percent * sizes[owner]) | ~has_one_set[owner]
+    size = np.where(has_one_set, sizes, 0)[owner]
+    in_prefix = 100 * from_here >= percent * size
+    # Similar sets share percent / (100 + percent) of their summed sizes, which bounds the other's.
+    room = (100 + percent) * from_here // percent - size
     typicality = np.bincount(owner, shares["shingles"] * np.log(shares["holders"]))[owner]
     columns = {name: shares[name][in_prefix] for name in ("doc_id", "holders", "first")}
+    columns |= {"size": size[in_prefix], "room": room[in_prefix]}
     return pa.table(columns | {"typicality": (typicality / sizes[owner])[in_prefix]})
 
 
 def _prefixes(texts: DataFrame, total: int, width: int, percent: int) -> DataFrame:
-    """Rows of ``doc_id``, ``holders`` and ``first``. Similar documents agree in one of them."""
+    """Rows of ``doc_id``, ``holders`` and ``first``. Similar documents agree in one of them.
+
+    There, the ``size`` of each is within the other's ``room``.
+    """
     shards = tasks.shard_count(texts.sparkSession, total, _SHARD_BYTES)
     known = _common_shingles(texts, width, total / shards)
     shared = texts.sparkSession.sparkContext.broadcast(known)
@@ -157,15 +166,24 @@ def _prefixes(texts: DataFrame, total: int, width: int, percent: int) -> DataFra
     posted = tasks.map_texts(texts, post, PARCELS)
     counted = exchange.deliver(posted, partial(_shares_of_shard, exchange=exchange), PARCELS)
     cut = partial(_prefixes_of_shard, exchange=exchange, percent=percent)
-    return exchange.deliver(counted, cut, "doc_id long, holders int, first long, typicality double")
+    return exchange.deliver(counted, cut, _PREFIXES)
 
 
 def _cells(prefixes: DataFrame, save: Save) -> DataFrame:
-    """The ``cell`` and ``typicality`` of each document that may have a link."""
-    key = ["holders", "first"]
-    meetings = prefixes.groupBy(*key).agg(F.min("doc_id").alias("host"), F.count("*").alias("met"))
-    guests = lookup(prefixes, meetings.where(F.col("met") > 1), key, ["doc_id"], "inner")
-    guests = save(guests.select("doc_id", "host", "typicality"))
+    """The ``cell`` and ``typicality`` of each document that may have a link.
+
+    The smaller of two similar sets has room for its own size. Only such sets can host a meeting.
+    """
+    key, size, room = ["holders", "first"], F.col("size"), F.col("room")
+    meetings = prefixes.groupBy(*key).agg(
+        F.min(F.when(size <= room, F.col("doc_id"))).alias("host"),
+        F.min(size).alias("least_size"),
+        F.max(room).alias("most_room"),
+        F.count("*").alias("met"),
+    )
+    guests = lookup(prefixes, meetings.dropna().where(F.col("met") > 1), key, ["doc_id"], "inner")
+    fits = (F.col("least_size") <= room) & (size <= F.col("most_room"))
+    guests = save(guests.where(fits).select("doc_id", "host", "typicality"))
     roots = connected_components(guests.select("doc_id", "host"), save).toDF("doc_id", "cell")
     members = guests.groupBy("doc_id").agg(F.max("typicality").alias("typicality"))
     return members.join(roots, "doc_id", "left").withColumn("cell", F.coalesce("cell", "doc_id"))
@@ -319,7 +337,7 @@ def near_duplicate_groups(
 
     texts = documents.select(F.col("doc_id").cast("long"), tasks.text_or_empty().alias("text"))
     sized = tasks.map_texts(texts, measure, "doc_id long, n_shingles long")
-    grouped = sized.join(roots, "doc_id", "left")
+    grouped = lookup(sized, roots, ["doc_id"], ["n_shingles"], sized_by=texts)
     return grouped.withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
 
@@ -331,5 +349,5 @@ def without_near_duplicates(
     Of several rows with that id, one with the longest text stays. Rows without an id all stay.
     """
     copies = _representatives(documents, width, percent, tile_bytes).select("doc_id")
-    kept = tasks.attach(documents, copies, ["doc_id"], "anti", row_bytes=8)
+    kept = tasks.attach(documents, copies, ["doc_id"], "anti", row_bytes=8, spread_by=["text"])
     return tasks.one_row_per_id(tasks.columns_of(documents, kept))

@@ -13,6 +13,7 @@ from shipgauge.llm import near_duplicates
 from shipgauge.llm.count_tree import CountTree, count_vectors, merged_labels
 from tests.comparing import values
 from tests.llm.corpus import documents, edited, prose
+from tests.test_warehouse import shuffled_bytes
 
 
 def shingles(text: str | None) -> set[tuple]:
@@ -71,6 +72,34 @@ def test_groups_in_crowded_and_small_cells(spark, corpus_is_huge):
     assert values(found) == groups(by_id)
 
 
+def test_texts_that_share_a_template_but_stay_apart_cost_no_more_than_their_size(spark):
+    chance, costs = random.Random(3), []
+    template = prose(chance, 200)
+    for count in (1000, 2000):
+        texts = [f"{template} {prose(chance, 45)}" for _ in range(count)]
+        given, before = documents(spark, enumerate([*texts, texts[7]])), shuffled_bytes(spark)
+        found = near_duplicates.near_duplicate_groups(given, tile_bytes=200_000)
+        assert values(found.where("doc_id != component_id")) == [(count, 241, 7)]
+        costs.append(shuffled_bytes(spark) - before)
+    assert costs[1] <= 2 * costs[0] and costs[1] < sum(map(len, texts)) / 2
+
+
+def test_texts_on_both_sides_of_the_threshold_around_a_template(spark):
+    chance = random.Random(4)
+    templates = {least: prose(chance, 64) for least in (0, 4, 10, 11)}
+    texts = [f"{t} {prose(chance, n)}" for least, t in templates.items() for n in range(least, 25)]
+    by_id = dict(enumerate([*texts, f"{templates[10]} {prose(chance, 10)}"]))
+    found = near_duplicates.near_duplicate_groups(documents(spark, by_id.items()))
+    assert values(found) == groups(by_id)
+
+
+def test_null_and_repeated_ids(spark):
+    first, second = (prose(random.Random(seed), 30) for seed in range(2))
+    rows = [(1, first), (2, first), (2, second), (3, second), (3, second), (None, first)]
+    found = values(near_duplicates.near_duplicate_groups(documents(spark, rows)))
+    assert found == [(n, 26, n and 1) for n, _ in rows]
+
+
 def test_one_row_of_each_group_stays(spark):
     first, second, third = (prose(random.Random(seed), 30) for seed in range(3))
     rows = [(1, first), (1, first), (2, first), (3, second + " more"), (3, third[:99])]
