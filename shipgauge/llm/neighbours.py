@@ -6,14 +6,16 @@ hashing anew at a greater radius. A vector that collides on enough lines is meas
 search ends once its k-th best distance is within the radius. See Huang et al., "Query-Aware
 Locality-Sensitive Hashing for Approximate Nearest Neighbor Search" (2015).
 
-Vectors are dealt by id into shards and queries into blocks, both of bounded size, and each block
-meets each shard in a task of its own. Copies of one vector therefore crowd nothing.
+The vectors are shuffled once, by id, so that copies of one crowd nothing, and stored in shards of
+bounded size. A shard's lines are sorted once, and all queries then pass it.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from statistics import NormalDist
 
 import numpy as np
@@ -21,14 +23,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shipgauge.llm import tasks
+from shipgauge.llm import shards, tasks
 from shipgauge.llm.arrays import items_of
 from shipgauge.operators.frames import top_per_group
+from shipgauge.sources.files import scratch_space
 
-_SHARD_VALUES = 1 << 22
-_BLOCK_QUERIES = (32, 512)
+_BLOCK_BYTES = 1 << 20
+_ROWS_PER_INDEX = 16_384
+_QUERIES_AT_ONCE = 256
 _FINE_GROWTH = 1.15
-_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+_FOUND = "query_id long, vec_id long, score double"
 
 
 @dataclass(frozen=True)
@@ -121,13 +125,30 @@ def _usable(rows: DataFrame) -> DataFrame:
     is_finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
     is_usable = F.col("vec_id").isNotNull() & is_finite & F.exists(vector, lambda value: value != 0)
     by_id = rows.where(is_usable).groupBy(F.col("vec_id").cast("long").alias("vec_id"))
-    single = by_id.agg(F.min("embedding").alias("embedding"))
-    return single.withColumn("dimensions", F.size("embedding"))
+    return by_id.agg(F.min("embedding").alias("embedding"))
 
 
-def _matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    values = items_of(table["embedding"])[0].astype(np.float64)
-    return table["vec_id"].to_numpy(), values.reshape(len(table), -1)
+def _matrices(rows: pa.RecordBatch, most: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The ids and vectors of up to ``most`` rows of one length at a time."""
+    lengths = rows["embedding"].value_lengths().to_numpy()
+    for length in np.unique(lengths):
+        for part in pa.table(rows.filter(lengths == length)).to_batches(most):
+            values = items_of(part["embedding"])[0].astype(np.float64)
+            yield part["vec_id"].to_numpy(), values.reshape(len(part), length)
+
+
+def _prepare(shard: pa.RecordBatch, hashing: Hashing, k: int) -> shards.Search:
+    parts = _matrices(shard, _ROWS_PER_INDEX)
+    indexes = [(held.shape[1], CollisionIndex(ids, held, hashing)) for ids, held in parts]
+
+    def search(block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for query_ids, points in _matrices(block, _QUERIES_AT_ONCE):
+            for index in (index for length, index in indexes if length == points.shape[1]):
+                ids, scores = zip(*index.search(query_ids, points, k))
+                found = [query_ids.repeat([*map(len, ids)]), *map(np.concatenate, (ids, scores))]
+                yield pa.record_batch(found, ["query_id", "vec_id", "score"])
+
+    return search
 
 
 def nearest(
@@ -135,7 +156,7 @@ def nearest(
     queries: DataFrame,
     k: int = 10,
     hashing: Hashing = Hashing(),
-    shard_rows: int = 16_384,
+    shard_bytes: int = 4 << 20,
 ) -> DataFrame:
     """Each query's ``k`` nearest ``vectors`` found: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
@@ -144,34 +165,11 @@ def nearest(
     null, zero, without an id, or hold a null or non-finite value take no part. Of several under one
     id the least counts. Only vectors of one length are compared. Other columns are ignored.
     """
-    count, dimensions = vectors.agg(F.count("*"), F.max(F.array_size("embedding"))).first()
-    shard_rows = max(min(shard_rows, _SHARD_VALUES // (dimensions or 1)), 1)
-    shards = max(math.ceil(count / shard_rows), 1)
-    asked = max(queries.count(), 1)
-    most, fewest = (math.ceil(asked / size) for size in _BLOCK_QUERIES)
-    wanted_tiles = tasks.shard_count(vectors.sparkSession, shards * fewest, 1)
-    blocks = min(math.ceil(wanted_tiles / shards), most)
-    partitions = tasks.task_count(vectors.sparkSession, wanted_tiles)
-
-    def dealt(rows: DataFrame, own: str, parts: int, other: str, others: int) -> DataFrame:
-        places = {
-            own: F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int"),
-            other: F.explode(F.sequence(F.lit(0), F.lit(others - 1))),
-        }
-        tile = ["shard", "block", "dimensions"]
-        return _usable(rows).withColumns(places).repartition(partitions, *tile).groupBy(*tile)
-
-    def search(held, asking):
-        if not len(held) or not len(asking):
-            return _FOUND.empty_table()
-        query_ids, points = _matrix(asking)
-        ids, scores = zip(*CollisionIndex(*_matrix(held), hashing).search(query_ids, points, k))
-        columns = [query_ids.repeat([*map(len, ids)]), np.concatenate(ids), np.concatenate(scores)]
-        return pa.table(columns, schema=_FOUND)
-
-    tasks.supply_library(vectors.sparkSession)
-    indexed = dealt(vectors, "shard", shards, "block", blocks)
-    tiles = indexed.cogroup(dealt(queries, "block", blocks, "shard", shards))
-    found = tiles.applyInArrow(search, "query_id long, vec_id long, score double")
-    ranked = top_per_group(found, ["query_id"], ["score", "vec_id"], k)
-    return ranked.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
+    with scratch_space(vectors.sparkSession) as scratch:
+        index = shards.parcelled(_usable(vectors), shard_bytes, _ROWS_PER_INDEX)
+        blocks = shards.parcelled(_usable(queries), _BLOCK_BYTES)
+        stored = (tasks.stored(parcels, scratch) for parcels in (index, blocks))
+        found = shards.search_shards(*stored, partial(_prepare, hashing=hashing, k=k), _FOUND)
+        best = top_per_group(found, ["query_id"], ["score", "vec_id"], k)
+        ranked = best.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
+        return tasks.stored(ranked)

@@ -33,10 +33,13 @@ def test_recall_is_high_although_few_vectors_are_measured(spread, share_measured
     assert index.measured < share_measured * len(queries) * len(points)
 
 
-def test_shards_and_blocks_merge(spark):
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_shards_and_blocks_merge(spark, request, broadcasts):
+    if not broadcasts:
+        request.getfixturevalue("corpus_is_huge")
     points = np.random.default_rng(2).normal(size=(900, 16))
     rows = vectors(spark, enumerate(points.tolist()))
-    found = values(neighbours.nearest(rows, rows.where("vec_id % 20 = 0"), shard_rows=500))
+    found = values(neighbours.nearest(rows, rows.where("vec_id % 20 = 0"), shard_bytes=30_000))
     assert [row[:2] for row in found] == [(q, n) for q in range(0, 900, 20) for n in range(1, 11)]
     assert np.mean([other in true_neighbours(points, q) for q, _, other, _ in found]) >= 0.95
     for query, _, other, score in found:
