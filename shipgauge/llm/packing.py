@@ -14,21 +14,25 @@ import math
 import zlib
 from array import array
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shipgauge.llm import tasks
-from shipgauge.llm.arrays import bytes_of, lists_of, offsets_of, owners_of, ranges
+from shipgauge.llm.arrays import bytes_of, lists_of, offsets_of, owners_of, ranges, run_bounds
 from shipgauge.llm.words import TokenMemo, split_at_spaces
 from shipgauge.llm.workers import kept_by_worker
 
+_ROW_BYTES = 64
+_BYTES_BESIDE_IDS = 28
 _WORDS_PER_CALL = 256
 _SEPARATOR = " ~ "
 _PIECES = (
@@ -137,15 +141,20 @@ def _chunks(
     return tasks.map_texts(texts, tokenize, "doc_id long, start long, doc_tokens long, ids binary")
 
 
-def _gathered(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[list[pa.RecordBatch]]:
-    pool, held = [], 0
-    for batch in batches:
-        pool.append(batch)
-        if (held := held + batch.nbytes) >= size:
-            yield pool
-            pool, held = [], 0
-    if pool:
-        yield pool
+def _pools(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[list[pa.RecordBatch]]:
+    """Chunks in pools of about ``size`` bytes, cut at the same rows however they are batched."""
+
+    def numbered() -> Iterator[tuple[int, pa.RecordBatch]]:
+        passed = 0
+        for batch in batches:
+            lengths = pc.binary_length(batch["ids"]).to_numpy() + _BYTES_BESIDE_IDS
+            starts = passed + offsets_of(lengths)
+            numbers, passed = starts[:-1] // size, starts[-1]
+            for first, end in pairwise(run_bounds(numbers)):
+                yield numbers[first], batch.slice(first, end - first)
+
+    for _, parts in groupby(numbered(), itemgetter(0)):
+        yield [part for _, part in parts]
 
 
 def pack(
@@ -168,7 +177,8 @@ def pack(
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     id_type = np.min_scalar_type(max(end_id, *Tokenizer.from_str(definition).get_vocab().values()))
-    pools = max(math.ceil((tasks.text_bytes(documents) + 64 * documents.count()) / pool_bytes), 1)
+    total = tasks.text_bytes(documents) + _ROW_BYTES * documents.count()
+    pools = max(math.ceil(total / pool_bytes), 1)
     partitions = tasks.task_count(documents.sparkSession, pools)
 
     def pack_pool(pool: list[pa.RecordBatch], first_sequence: int) -> pa.Table:
@@ -198,13 +208,16 @@ def pack(
 
     def pack_pools(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         used = 0
-        for pool in _gathered(batches, 2 * pool_bytes):
+        for pool in _pools(batches, 2 * pool_bytes):
             pieces = pack_pool(pool, used)
             used += len(pieces["sequence_id"].unique())
             yield from pieces.to_batches()
 
     chunks = _chunks(documents, definition, end_id, capacity, id_type)
-    return chunks.repartition(partitions).mapInArrow(pack_pools, _PIECES)
+    # In an order of their own values, a retried task cuts its chunks into the same pools.
+    order = [F.xxhash64("doc_id", "start"), *chunks.columns]
+    dealt = chunks.repartition(partitions).sortWithinPartitions(order)
+    return dealt.mapInArrow(pack_pools, _PIECES)
 
 
 def sequences(pieces: DataFrame, pad_id: int, capacity: int = 4096) -> DataFrame:

@@ -28,6 +28,7 @@ from shipgauge.llm import (
     toxicity,
 )
 from shipgauge.llm.tasks import text_or_empty
+from shipgauge.sources.files import scratch_space
 
 END_OF_DOCUMENT = 2
 
@@ -137,7 +138,8 @@ def bm25_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best matches for the whole text of each document whose id is divisible by 20."""
     documents = _texts(spark, data_dir)
     queries = documents.where(F.col("doc_id") % 20 == 0).withColumnRenamed("doc_id", "query_id")
-    return search.top_k(search.build_index(documents), queries)
+    with scratch_space(spark) as scratch:
+        return search.top_k(search.build_index(documents, scratch.path), queries)
 
 
 def _is_held_out() -> Column:

@@ -139,8 +139,10 @@ def _with_edges(
     )
     version, edges = (tasks.unused_name(documents, name) for name in ("version", "edges"))
     spans = _repeated_spans(texts, Windows(min_bytes), shard_bytes, batch_entries)
+    # Rows without an id match nothing, so they may take any version that keeps them apart.
+    own = F.when(F.isnull("doc_id"), F.spark_partition_id()).otherwise(F.hash("text"))
     marked = tasks.attach(
-        documents.withColumn(version, F.hash("text")),
+        documents.withColumn(version, own),
         spans.toDF("doc_id", version, edges),
         ["doc_id", version],
         row_bytes=32 + 4 * F.size(edges),

@@ -88,18 +88,29 @@ def outermost(spans: Column) -> Column:
 
 
 def replaced(text: Column, spans: Column, substitute: Callable[[Column], Column]) -> Column:
-    """``text`` with a substitute for each of its :func:`outermost` spans."""
+    """``text`` with a substitute for each of its :func:`outermost` spans.
 
-    def rewritten(ordered: Column) -> Column:
+    Finding a position means walking the text, so it is cut into chunks once and gaps come from
+    those.
+    """
+
+    def rewritten(ordered: Column, chunks: Column) -> Column:
         def end_before(number: Column) -> Column:
             return F.coalesce(F.get(ordered, number - 1)["end"], F.lit(0))
 
         def piece(span: Column, number: Column) -> Column:
-            gap = F.greatest(span["start"] - end_before(number), F.lit(0))
-            return F.concat(F.substr(text, end_before(number) + 1, gap), substitute(span))
+            start = end_before(number)
+            skip, gap = start % _CHUNK, F.greatest(span["start"] - start, F.lit(0))
+            first, count = ((chars / _CHUNK).cast("int") + 1 for chars in (start, skip + gap))
+            around = F.array_join(F.slice(chunks, first, count), "")
+            return F.concat(F.substr(around, skip + 1, gap), substitute(span))
 
         tail = F.substr(text, end_before(F.size(ordered)) + 1)
-        pieces = F.array_join(F.transform(ordered, piece), "")
-        return F.when(F.size(ordered) > 0, F.concat(pieces, tail)).otherwise(text)
+        return F.concat(F.array_join(F.transform(ordered, piece), ""), tail)
+
+    def if_any(ordered: Column) -> Column:
+        chunks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHUNK}}}"), 0)
+        changed = using(chunks, lambda cut: rewritten(ordered, cut))
+        return F.when(F.size(ordered) > 0, changed).otherwise(text)
 
-    return using(outermost(spans), rewritten)
+    return using(outermost(spans), if_any)

@@ -24,6 +24,39 @@ def test_an_item_is_cut_only_if_no_sequence_has_room():
     assert placed[2:].tolist() == [[2, 0, 3, 0, 7], [2, 3, 3, 1, 7]]
 
 
+def by_scanning(lengths, capacity, crossover):
+    count = -(-sum(lengths) // capacity)
+    rooms, costs, placed = [capacity] * count, [0.0] * count, []
+    waiting = [(length, item, 0) for item, length in enumerate(lengths)]
+    while waiting:
+        waiting.sort(key=lambda entry: (-entry[0], entry[1]))
+        length, item, skip = waiting.pop(0)
+        number = min(range(count), key=lambda n: (-min(rooms[n], length), costs[n], n))
+        taken = min(rooms[number], length)
+        placed.append([item, skip, taken, number, capacity - rooms[number]])
+        rooms[number] -= taken
+        costs[number] += taken + taken * taken / crossover
+        waiting += [(length - taken, item, skip + taken)] * (taken < length)
+    return placed
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_the_heaps_choose_as_a_scan_of_all_sequences_does(seed):
+    lengths = np.random.default_rng(seed).integers(1 + seed, 33, 150).tolist()
+    assert packing.assign(lengths, 32, 8).tolist() == by_scanning(lengths, 32, 8)
+
+
+def test_the_layout_depends_neither_on_row_order_nor_on_batches(spark, corpus_is_huge, configure):
+    chance, layouts = random.Random(2), []
+    rows = [(n, prose(chance, chance.randint(1, 30))) for n in range(300)]
+    for batch_rows in (7, 1000):
+        configure("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+        given = documents(spark, chance.sample(rows, len(rows))).coalesce(1)
+        pieces = packing.pack(given, vocabulary("word_bpe_49k.json"), 2, 64, pool_bytes=2_000)
+        layouts.append(sorted(pieces.collect()))
+    assert layouts[0] == layouts[1]
+
+
 def test_costs_are_balanced():
     lengths = np.random.default_rng(1).integers(1, 1500, 3000)
     placed = packing.assign(lengths.tolist(), 4096, 1000)
@@ -58,7 +91,7 @@ def test_every_id_lies_in_one_piece(spark, name):
 def test_the_pools_of_one_task_do_not_share_sequences(spark, corpus_is_huge, configure):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 10)
     given = documents(spark, [(None, "one two three four")] * 300)
-    pieces = packing.pack(given, vocabulary("word_bpe_49k.json"), 2, capacity=20, pool_bytes=100)
+    pieces = packing.pack(given, vocabulary("word_bpe_49k.json"), 2, capacity=20, pool_bytes=190)
     lengths = [sum(row.lengths) for row in packing.sequences(pieces, 0, capacity=20).collect()]
     assert sum(lengths) == 1500 and max(lengths) == 20 and len(lengths) > 80
 

@@ -5,6 +5,7 @@ All addresses and numbers here are made up for the tests.
 
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -81,6 +82,16 @@ def test_redaction(spark):
     assert sorted(values(redacted), key=str) == sorted(expected, key=str)
 
 
+def test_a_long_text_with_many_spans_is_redacted_about_as_fast_as_it_is_searched(spark):
+    gaps = ["é🚀\n" * (n % 7) + "word " * (n % 11 + 90 * (n % 500 == 0)) for n in range(16_000)]
+    given = documents(spark, [(1, "".join(f"{gap}kim@mail.example.com " for gap in gaps))])
+    found, redacted, marks = pii.find(given), pii.redact(given), [time.perf_counter()]
+    assert len(found.collect()[0].spans) == len(gaps)
+    marks.append(time.perf_counter())
+    assert redacted.collect()[0].text == "".join(f"{gap}[EMAIL] " for gap in gaps)
+    assert time.perf_counter() - marks[1] < 4 * (marks[1] - marks[0])
+
+
 def test_nothing_leaves_the_jvm_or_its_task(spark, capsys):
     pii.redact(spark.range(3).select(F.col("id").cast("string").alias("text"))).explain()
     assert not re.findall("Python|Pandas|Arrow|Exchange", capsys.readouterr().out)

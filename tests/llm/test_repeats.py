@@ -89,5 +89,10 @@ def test_of_two_texts_under_one_id_one_keeps_the_passage(spark):
     assert sorted(map(len, values(cut, "kept"))) == [1, 1 + len(text.encode())]
 
 
+def test_input_columns_named_like_the_results_are_replaced(spark):
+    given = documents(spark, [(1, "x" * 101)]).withColumns({"removed": F.lit(0), "kept": F.lit(0)})
+    assert values(repeats.cut_repeats(given)) == [(1, "x" * 101, [(1, 101)], b"x")]
+
+
 def test_no_documents(spark):
     assert repeats.cut_repeats(documents(spark, [])).collect() == []
