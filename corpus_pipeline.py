@@ -2,7 +2,7 @@
 
 Each stage takes ``(spark, docs, data_dir)``. All but the last return the columns of their input,
 and each result is written as Parquet and read again, so a lost executor costs one stage's work at
-most.
+most. Only the last result stays. Every stage takes texts of any length, and gives no rows for none.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shipgauge.llm import near_duplicates, pii, queries, repeats, tasks, toxicity
 from shipgauge.session import build_session
+from shipgauge.sources.files import Scratch, scratch_space
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
@@ -24,27 +25,47 @@ def _recounted(docs: DataFrame) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop what a model of the folder's labelled documents rejects. Null and empty texts stay."""
+    """Drop what a model of the folder's labelled documents rejects.
+
+    Null and empty texts stay. A row is judged by its text alone, so repeated rows stay or go
+    together, whatever their id. Other columns pass through under any name.
+    """
     return toxicity.without_toxic(docs, queries.toxicity_model(spark, data_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one row of the least id of each group. Texts without words are in no group and stay."""
+    """Keep one row of the least id of each group of near copies.
+
+    Texts without words and rows without an id are in no group and stay. Of rows that share an id,
+    one with the longest text stays. Other columns pass through under any name.
+    """
     return near_duplicates.without_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep a long passage only where it first occurs. A document that loses all its words goes."""
+    """Keep a long passage only where it first occurs. A document that loses all its words goes.
+
+    Null and empty texts, and rows without an id, stay as they are. Other columns pass through under
+    any name, and ``n_chars`` follows the text.
+    """
     return _recounted(repeats.without_repeats(docs))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace addresses, card numbers and phone numbers by marks. Every row stays."""
+    """Replace addresses, card numbers and phone numbers by marks. Every row stays.
+
+    A row is redacted by itself, repeated or not, and a null text stays null. Other columns pass
+    through under any name, and ``n_chars`` follows the text.
+    """
     return _recounted(pii.redact(docs))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The pieces of every row, with their token ids and their places in sequences."""
+    """The pieces of every row, with their token ids and their places in sequences.
+
+    A null or empty text is the end id alone. Rows with a null or repeated id are packed like any
+    other. Other columns are ignored.
+    """
     return queries.packed(docs)
 
 
@@ -57,12 +78,18 @@ STAGES = [
 ]
 
 
+def _pieces(spark: SparkSession, data_dir: str, scratch: Scratch) -> DataFrame:
+    docs = queries.read(spark, data_dir, "documents")
+    *cleaning, (_, last) = STAGES
+    for _, stage in cleaning:
+        docs = tasks.stored(stage(spark, docs, data_dir), scratch)
+    return last(spark, docs, data_dir)
+
+
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` of a data folder."""
-    docs = queries.read(spark, data_dir, "documents")
-    for _, stage in STAGES:
-        docs = tasks.stored(stage(spark, docs, data_dir))
-    return docs
+    with scratch_space(spark) as scratch:
+        return tasks.stored(_pieces(spark, data_dir, scratch))
 
 
 def main() -> None:
@@ -70,7 +97,8 @@ def main() -> None:
     parser.add_argument("data_dir", help="holds documents.parquet and labels.parquet")
     parser.add_argument("output_dir", help="a new folder for the packed pieces")
     given = parser.parse_args()
-    run(build_session(), given.data_dir).write.parquet(given.output_dir)
+    with scratch_space(spark := build_session()) as scratch:
+        _pieces(spark, given.data_dir, scratch).write.parquet(given.output_dir)
 
 
 if __name__ == "__main__":
