@@ -54,13 +54,14 @@ def lead_time_histogram(
     spark: SparkSession, data_dir: str, slicers: Slicers = EVERYTHING
 ) -> DataFrame:
     """The distribution of lead times over buckets of hours."""
-    return lead_statistics.lead_time_histogram(*_changes(spark, data_dir, slicers))
+    commits = lead_statistics.count_commits(*_changes(spark, data_dir, slicers))
+    return lead_statistics.lead_time_histogram(commits)
 
 
 def lead_time_tier(spark: SparkSession, data_dir: str, slicers: Slicers = EVERYTHING) -> DataFrame:
     """Each repository's median lead time, with its performance tier."""
-    medians = lead_statistics.median_lead_time(*_changes(spark, data_dir, slicers), ["repository"])
-    return lead_statistics.lead_time_tier(medians)
+    commits = lead_statistics.count_commits(*_changes(spark, data_dir, slicers), ["repository"])
+    return lead_statistics.lead_time_tier(lead_statistics.median_lead_time(commits, ["repository"]))
 
 
 def approx_lead_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
