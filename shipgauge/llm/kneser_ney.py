@@ -12,8 +12,8 @@ would be noise for a rare expression, and most expressions are rare. So the shar
 mean that starts from the share at the level below and moves to the observed one as evidence mounts.
 No expression is left out, however rare or ordinary.
 
-The result is one table that grows with the text: the logarithm of the toxic over the ordinary
-probability of a word is the sum of the ``term`` of each of the four :func:`keys_of` it.
+The result is one table that grows with the text: the logarithm of a text's toxic over its ordinary
+probability is the sum of a ``term`` for each of its pairs, words and stems.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from shipgauge.llm import arrays, tasks
 from shipgauge.llm.exchange import PARCELS, Exchange
+from shipgauge.llm.term_sums import Uses
 from shipgauge.llm.words import hashes_of, terms_of
 from shipgauge.operators.frames import stack
 from shipgauge.sources.files import Scratch
@@ -38,16 +39,16 @@ from shipgauge.sources.files import Scratch
 # Fractions of counts and logarithms are multiples of 1 / UNIT, so no sum depends on its order.
 UNIT = 1 << 28
 
-# Words and stems are 31-bit hashes, and the word 0 stands before a text. A key has its kind, then a
-# first word and a second.
+# Words and stems are 31-bit hashes. A key has its kind, then a first word and a second.
 _WORD_BITS = 31
 _WORD_MASK = (1 << _WORD_BITS) - 1
-_PAIR, _WORD, _STEM, _HISTORY = (kind << 2 * _WORD_BITS for kind in (0, 1, -1, -2))
+_WORD, _STEM = (kind << 2 * _WORD_BITS for kind in (1, -1))
 _STEM_BYTES = 5
 
 # The context is the word before a pair, and its lowest bit the class.
 _OCCURRENCE = np.dtype([("pair", "i8"), ("context", "u4")])
 _SHARD_BYTES = 8 << 20
+_COUNTS = ["key", "count", "toxic", "followers"]
 _CLASSES = ("ordinary", "toxic")
 
 
@@ -86,26 +87,38 @@ def _hashed(strings: pa.Array) -> np.ndarray:
 
 
 def _stems(words: pa.Array) -> np.ndarray:
-    return _hashed(pc.binary_slice(words.cast(pa.binary()), 0, _STEM_BYTES))
+    stems = pc.binary_slice(words.cast(pa.binary()), 0, _STEM_BYTES).dictionary_encode()
+    return _hashed(stems.dictionary)[stems.indices.to_numpy()]
 
 
-def _preceding(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    before = np.roll(values, 1)
-    before[offsets[offsets < len(values)]] = 0
-    return before
-
-
-def keys_of(texts: pa.Array) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
-    """For each kind of key, some keys and each word's place among them; and each text's offset."""
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """As ``terms_of``, with the empty word, number 0, after each text and so before the next."""
     vocabulary, codes, offsets = terms_of(texts)
-    words, before = np.append(0, _hashed(vocabulary)), _preceding(codes + 1, offsets)
-    pairs = (words[before] << _WORD_BITS) | words[codes + 1]
+    vocabulary = pa.concat_arrays([pa.array([""], vocabulary.type), vocabulary])
+    ended = np.insert(codes.astype(np.int64) + 1, offsets[1:], 0)
+    return vocabulary, ended, offsets + np.arange(len(offsets))
+
+
+def keys_of(texts: pa.Array) -> tuple[list[Uses], np.ndarray]:
+    """The stems, words and pairs that some texts use, and how many words each text has."""
+    vocabulary, codes, offsets = _words(texts)
+    owners, text_bits = arrays.owners_of(offsets), len(texts).bit_length()
+
+    def counted(numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        uses = np.sort((numbers << text_bits) | owners)
+        bounds = arrays.run_bounds(uses)
+        uses = uses[bounds[:-1]]
+        return uses >> text_bits, uses & ((1 << text_bits) - 1), np.diff(bounds)
+
+    words, of_words = _hashed(vocabulary), counted(codes)
+    pairs, *of_pairs = counted(np.roll(codes, 1) * len(words) + codes)
+    is_new = arrays.run_starts(pairs)
+    first, second = np.divmod(pairs[is_new], len(words))
     return [
-        (_STEM | _stems(vocabulary), codes),
-        (_WORD | words, codes + 1),
-        (_HISTORY | words, before),
-        np.unique(pairs, return_inverse=True),
-    ], offsets
+        Uses(_STEM | _stems(vocabulary), *of_words),
+        Uses(_WORD | words, *of_words),
+        Uses((words[first] << _WORD_BITS) | words[second], np.cumsum(is_new) - 1, *of_pairs),
+    ], np.diff(offsets) - 1
 
 
 # Counting.
@@ -117,24 +130,27 @@ def _distinct(occurrences: np.ndarray) -> np.ndarray:
     return occurrences[arrays.run_starts(occurrences["pair"], occurrences["context"])]
 
 
-def _totals(keys: np.ndarray, toxic: np.ndarray) -> pa.Table:
-    distinct, codes, counts = np.unique(keys, return_inverse=True, return_counts=True)
-    sums = np.zeros(len(distinct), np.int64)
-    np.add.at(sums, codes, toxic)
-    return pa.table({"key": distinct, "count": counts, "toxic": sums})
+def _sums(groups: np.ndarray, values: np.ndarray | int, size: int) -> np.ndarray:
+    sums = np.zeros(size, np.int64)
+    np.add.at(sums, groups, values)
+    return sums
 
 
 def _counts_of_shard(table: pa.Table, exchange: Exchange, discount: float) -> pa.Table:
-    """This shard's part of each word's two counts, and the pairs that keep a count of their own.
+    """This shard's part of each word's counts, and the pairs that keep a count of their own.
 
-    A pair counts once for its second word, and that count is as toxic as the pair's occurrences.
+    A pair is one of the ``followers`` of its first word. It counts once for its second, and that
+    count is as toxic as the pair's occurrences.
     """
     occurrences = _distinct(exchange.open(table, "occurrences"))
-    pairs = _totals(occurrences["pair"], (occurrences["context"] & 1).astype(np.int64) * UNIT)
-    keys, counts, toxic = (column.to_numpy() for column in pairs.columns)
-    words = _totals(_WORD | (keys & _WORD_MASK), toxic // counts)
-    histories = _totals(_HISTORY | (keys >> _WORD_BITS), np.zeros_like(keys))
-    return pa.concat_tables([pairs.filter(counts > discount), words, histories])
+    pairs, places, counts = np.unique(occurrences["pair"], return_inverse=True, return_counts=True)
+    toxic = UNIT * _sums(places[occurrences["context"] & 1 == 1], 1, len(pairs))
+    words, places = np.unique([pairs >> _WORD_BITS, pairs & _WORD_MASK], return_inverse=True)
+    first, second = places.reshape(2, len(pairs))
+    parts = ((second, 1), (second, toxic // counts), (first, 1))
+    of_words = pa.table([_WORD | words, *(_sums(*part, len(words)) for part in parts)], _COUNTS)
+    of_pairs = pa.table([pairs, counts, toxic, np.zeros_like(pairs)], _COUNTS)
+    return pa.concat_tables([of_words, of_pairs.filter(counts > discount)])
 
 
 def _counts(examples: DataFrame, discount: float) -> DataFrame:
@@ -147,24 +163,23 @@ def _counts(examples: DataFrame, discount: float) -> DataFrame:
     exchange = Exchange.to(shards, occurrences=_OCCURRENCE)
 
     def deal(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        vocabulary, codes, offsets = terms_of(batch["text"])
+        vocabulary, codes, offsets = _words(batch["text"])
         words = _hashed(vocabulary)[codes]
-        previous = _preceding(words, offsets)
         classes = batch["toxic"].to_numpy().repeat(np.diff(offsets))
-        contexts = 2 * _preceding(previous, offsets) + classes
-        pairs = (previous << _WORD_BITS) | words
+        contexts = 2 * np.where(np.roll(codes, 1) == 0, 0, np.roll(words, 2)) + classes
+        pairs = (np.roll(words, 1) << _WORD_BITS) | words
         found = _distinct(arrays.records_of(_OCCURRENCE, pairs, contexts))
         yield exchange.send("occurrences", found, found["pair"])
 
     dealt = tasks.map_texts(examples, deal, PARCELS)
     count = partial(_counts_of_shard, exchange=exchange, discount=discount)
-    parts = exchange.deliver(dealt, count, "key long, count long, toxic long")
-    return parts.groupBy("key").agg(F.sum("count").alias("count"), F.sum("toxic").alias("toxic"))
+    parts = exchange.deliver(dealt, count, ", ".join(f"{name} long" for name in _COUNTS))
+    return parts.groupBy("key").agg(*(F.sum(name).alias(name) for name in _COUNTS[1:]))
 
 
 def _stem_of_each_word(examples: DataFrame) -> DataFrame:
     def listed(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        words = terms_of(batch["text"])[0]
+        words = _words(batch["text"])[0]
         yield pa.record_batch({"key": _WORD | _hashed(words), "parent": _STEM | _stems(words)})
 
     stems = tasks.map_texts(examples, listed, "key long, parent long", slice_bytes=4 << 20)
@@ -242,15 +257,12 @@ def estimate(examples: DataFrame, smoothing: Smoothing, scratch: Scratch) -> Log
     """Both models of ``examples``, which have a ``text`` and are ``toxic``, 1, or not, 0."""
     key, count = F.col("key"), F.col("count")
     counts = tasks.stored(_counts(examples, smoothing.pair_discount), scratch)
-    pairs, words, histories = (
-        counts.where(key.between(kind, kind + (1 << 2 * _WORD_BITS) - 1))
-        for kind in (_PAIR, _WORD, _HISTORY)
-    )
+    pairs, words = counts.where(key < _WORD), counts.where(key >= _WORD)
     toxic_share = (F.sum(F.col("toxic") / UNIT) + 0.5) / (F.sum(count) + 1)
     words = words.join(_stem_of_each_word(examples), "key")
     words, found = tasks.stored_observed(words, {"share": toxic_share}, scratch)
     if found["share"] is None:
-        return LogRatios(tasks.stored(_terms(counts, F.lit(1))), 0)
+        return LogRatios(_terms(counts, F.lit(1)), 0)
     shares = {"ordinary": 1 - found["share"], "toxic": found["share"]}
 
     def level(rows: DataFrame) -> tuple[DataFrame, _Context, int]:
@@ -270,23 +282,21 @@ def estimate(examples: DataFrame, smoothing: Smoothing, scratch: Scratch) -> Log
 
     pairs = pairs.withColumn("parent", key.bitwiseAND(_WORD_MASK) + _WORD)
     pairs = _with_kept(_below(pairs, words, of_words.of_rows()), smoothing.pair_discount, smoothing)
-    pairs = tasks.stored(pairs.drop("odds"), scratch)
-    history = F.shiftright(key, _WORD_BITS) + _HISTORY
-    kept_after = pairs.select(history.alias("key"), "kept_ordinary", "kept_toxic")
-    sums = (total.alias(name) for name, total in _kept_sums().items())
-    histories = stack([histories, kept_after]).groupBy(key).agg(F.sum(count).alias("count"), *sums)
-    histories = tasks.stored(histories, scratch).withColumn("followers", count)
+    history = (F.shiftright(key, _WORD_BITS) + _WORD).alias("history")
+    pairs = tasks.stored(pairs.drop("odds", "followers"), scratch).select("*", history)
+    kept_after = pairs.groupBy(F.col("history").alias("key"))
+    kept_after = kept_after.agg(*(total.alias(name) for name, total in _kept_sums().items()))
     freed = smoothing.pair_discount * F.col("followers")
-    of_history = _Context({name: F.col(name) for name in _CLASSES}, freed, shares)
-    followed = histories.select(key.alias("history"), "followers")
-    pairs = pairs.withColumn("history", history)
+    after_word = _Context({name: F.zeroifnull(name) for name in _CLASSES}, freed, shares)
+    followed = words.select(key.alias("history"), "followers")
     pairs = tasks.attach(pairs, followed, ["history"], "inner", spread_by=["key"])
 
+    # Each word of a text is also the history of the next, so its term covers both roles.
+    both_roles = of_words.own_ratio() * after_word.backoff_ratio()
     terms = [
         _terms(stems, of_stems.own_ratio()),
-        _terms(words, of_words.own_ratio()),
-        _terms(histories, of_history.backoff_ratio()),
-        _terms(pairs, of_history.own_ratio()),
+        _terms(words.join(kept_after, "key", "left"), both_roles),
+        _terms(pairs, after_word.own_ratio()),
     ]
     unseen = math.log(of_stems.backoff_ratio() * of_words.backoff_ratio())
-    return LogRatios(tasks.stored(stack(terms)), round(unseen * UNIT))
+    return LogRatios(stack(terms), round(unseen * UNIT))

@@ -38,13 +38,6 @@ _SAMPLES_PER_SHARD = 4096
 _COMMON_SAMPLES = 8
 _MAX_COMMON_GRAMS = COMMON_SLOTS // 8
 
-# Which copies collapse in a slice depends on the order of rows. If a task is repeated after a loss
-# and gets its rows in another order, the tasks that read its first output must be repeated too.
-_CONSISTENT_RETRIES = (
-    "spark.sql.shuffle.orderIndependentChecksum.enabled",
-    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch",
-)
-
 
 def _common_slots(texts: DataFrame, windows: Windows, shard_bytes: int) -> np.ndarray:
     """The slots of the grams that could fill a tenth of a shard. They steer only the balance."""
@@ -122,7 +115,8 @@ def _repeated_spans(
     found = exchange.deliver(runs, match, PARCELS)
     schema = "doc_id long, version int, edges array<int>"
     per_text = exchange.deliver(found, partial(_spans_per_text, exchange=exchange), schema)
-    with tasks.switched_on(texts.sparkSession, *_CONSISTENT_RETRIES):
+    # Which copies collapse in a slice depends on the order of rows.
+    with tasks.retrying_in_full(texts.sparkSession):
         return tasks.stored(per_text)
 
 

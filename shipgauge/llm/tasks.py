@@ -9,7 +9,7 @@ import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 
 import pyarrow as pa
@@ -62,6 +62,12 @@ def switched_on(spark: SparkSession, *settings: str) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+def retrying_in_full(spark: SparkSession) -> AbstractContextManager[None]:
+    """If a task gives other output when run again after a loss, repeat its readers too."""
+    checksums = "spark.sql.shuffle.orderIndependentChecksum"
+    return switched_on(spark, f"{checksums}.enabled", f"{checksums}.enableFullRetryOnMismatch")
+
+
 def stored(rows: DataFrame, scratch: files.Scratch | None = None) -> DataFrame:
     """``rows`` as read back from the shared folder, with the shuffle files behind them released.
 

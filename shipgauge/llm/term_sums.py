@@ -2,8 +2,8 @@
 
 This is a join of words and table. A bounded *head* of the table, the keys that are asked for most,
 is broadcast and looked up where the texts are read, so that no common key is shuffled or crowds a
-task. All other keys travel to the shards of the remaining table, unless a sieve of fixed size shows
-that it lacks them. Terms are whole numbers, so a sum does not depend on where its terms were found.
+task. All other keys travel to the shards of the table, unless a sieve of fixed size shows that it
+lacks them. Terms are whole numbers, so a sum does not depend on where its terms were found.
 """
 
 from __future__ import annotations
@@ -11,22 +11,22 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shipgauge.llm import arrays, shards, tasks
 from shipgauge.llm.exchange import PARCELS, Exchange
+from shipgauge.parallel import in_parallel
 from shipgauge.sources.files import Scratch
 
 HEAD_ROWS = 500_000
 
-# Sets of keys, each with every word's place in it, and the offset of each text among the words.
-KeysOf = Callable[[pa.Array], tuple[Sequence[tuple[np.ndarray, np.ndarray]], np.ndarray]]
-
 _SIEVE_WORDS = 1 << 20
 _SAMPLED_SHARE = 0.001
 _LEAST_SAMPLES = 16
@@ -34,138 +34,169 @@ _TEXT_PER_SHARD = 16 << 20
 _TEXT_PER_ENTRY = 16
 _ENTRY_BYTES_AT_ONCE = 8 << 20
 
+# A text is known by its slice, which is the same throughout a parcel, and its number within that.
 _ENTRY = np.dtype([("key", "i8"), ("term", "i8")])
-_REQUEST = np.dtype([("key", "i8"), ("digest", "i8"), ("times", "i4")])
-_SUM = np.dtype([("digest", "i8"), ("sum", "i8"), ("words", "i8")])
+_REQUEST = np.dtype([("key", "i8"), ("slice", "i8"), ("number", "i4"), ("times", "i4")])
+_SUM = np.dtype([("sum", "i8"), ("slice", "i8"), ("number", "i4")])
+_TEXT = np.dtype([("digest", "i8"), ("words", "i4"), ("own", _SUM)])
+
+
+class Uses(NamedTuple):
+    """Distinct ``keys``, and for each use of one its place among them, the text, and how often."""
+
+    keys: np.ndarray
+    places: np.ndarray
+    texts: np.ndarray
+    times: np.ndarray
+
+
+# The uses of each kind of key by some texts, and the number of words of each text.
+KeysOf = Callable[[pa.Array], tuple[Sequence[Uses], np.ndarray]]
 
 
 def digest_of_text() -> Column:
-    """What tells texts apart. Copies share it, and are summed once."""
+    """What tells texts apart. Copies share it."""
     return F.xxhash64(tasks.text_or_empty())
 
 
 @dataclass(frozen=True)
 class _Head:
-    """Sorted ``keys`` with their ``terms``, and a ``sieve`` with a bit set for every other key."""
+    """Sorted ``keys`` with their ``terms``, and a ``sieve`` in which every key has set two bits."""
 
     keys: np.ndarray
     terms: np.ndarray
     sieve: np.ndarray
 
     def look_up(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each key's term or 0, and whether the rest of the table has to be asked for it."""
-        found, places = arrays.find(self.keys, keys)
-        terms = np.zeros(len(keys), np.int64)
-        terms[found] = self.terms[places]
-        bits = self.sieve[((keys >> 6) ^ (keys >> 44)) % _SIEVE_WORDS] >> (keys & 63)
-        return terms, ~found & (bits & 1 == 1)
-
-
-def _sieve(entries: DataFrame) -> np.ndarray:
-    word = F.pmod(F.expr("shiftright(key, 6) ^ shiftright(key, 44)"), F.lit(_SIEVE_WORDS))
-    bit = F.expr("shiftleft(1L, int(key & 63))")
-    words, bits = entries.groupBy(word).agg(F.bit_or(bit)).toArrow().columns
-    sieve = np.zeros(_SIEVE_WORDS, np.int64)
-    sieve[words.to_numpy()] = bits.to_numpy()
+        """Each key's term or 0, and whether the whole table has to be asked for it."""
+        folded, terms = keys ^ (keys >> 29), np.zeros(len(keys), np.int64)
+        bits = (1 << (folded & 63)) | (1 << (folded >> 6 & 63))
+        is_open = self.sieve[folded >> 12 & (len(self.sieve) - 1)] & bits == bits
+        passed = np.flatnonzero(is_open)
+        found, places = arrays.find(self.keys, keys[passed])
+        terms[passed[found]], is_open[passed[found]] = self.terms[places], False
+        return terms, is_open
+
+
+def _sieve(entries: DataFrame, rows: int) -> np.ndarray:
+    sieve = np.zeros(min(1 << (rows // 4).bit_length(), _SIEVE_WORDS), np.int64)
+    folded = entries.selectExpr("key ^ (key >> 29) AS folded")
+    bits = F.expr("bit_or((1L << int(folded & 63)) | (1L << int((folded >> 6) & 63)))")
+    words = folded.groupBy(F.expr(f"(folded >> 12) & {len(sieve) - 1}")).agg(bits).toArrow()
+    sieve[words[0].to_numpy()] = words[1].to_numpy()
     return sieve
 
 
-def _with_demand(
-    table: DataFrame, texts: DataFrame, keys_of: KeysOf, scratch: Scratch
-) -> DataFrame:
-    """Rank entries by their ``count``, or by a sample of the texts if those use them more often."""
+def _commonest(entries: DataFrame, total: int, texts: DataFrame, keys_of: KeysOf) -> pa.Table:
+    """The entries with a large share of all counts, and those that a sample of texts uses most."""
 
     def listed(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for keys, places in keys_of(batch["text"])[0]:
-            yield pa.record_batch({"key": keys, "uses": np.bincount(places, minlength=len(keys))})
+        for uses in keys_of(batch["text"])[0]:
+            yield pa.record_batch({"key": uses.keys[uses.places]})
 
-    sampled = tasks.map_texts(texts.sample(_SAMPLED_SHARE, seed=1), listed, "key long, uses long")
-    counted = sampled.groupBy("key").agg(F.sum("uses").alias("uses"))
-    common = tasks.stored(counted.where(F.col("uses") >= _LEAST_SAMPLES), scratch)
-    expected = F.greatest("count", F.col("uses") / _SAMPLED_SHARE)
-    return tasks.attach(table, common, ["key"]).withColumn("demand", F.floor(4 * F.log2(expected)))
-
-
-def _split(ranked: DataFrame) -> tuple[_Head, DataFrame, int]:
-    """The head, the other entries and their number. Demand is a logarithm, so it has few values."""
-    sizes = sorted(ranked.groupBy("demand").count().collect(), reverse=True)
-    totals = accumulate(rows for _, rows in sizes)
-    left_over = [size for size, total in zip(sizes, totals) if total > HEAD_ROWS]
-    in_head = F.col("demand") > left_over[0][0] if left_over else F.lit(True)
-    head, rest = (ranked.where(side).select("key", "term") for side in (in_head, ~in_head))
-    keys, terms = (column.to_numpy() for column in head.toArrow().sort_by("key").columns)
-    return _Head(keys, terms, _sieve(rest)), rest, sum(rows for _, rows in left_over)
-
-
-def _in_runs(requests: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One request for each text and key, in their old order, and how many there were of each."""
-    order = np.argsort(arrays.scrambled(requests["key"].copy()) + requests["digest"])
-    bounds = arrays.run_bounds(requests["key"][order], requests["digest"][order])
-    repeats = np.zeros(len(requests), np.int64)
-    repeats[order[bounds[:-1]]] = np.diff(bounds)
-    return requests[repeats > 0], repeats[repeats > 0]
+    sampled = tasks.map_texts(texts.sample(_SAMPLED_SHARE, seed=1), listed, "key long")
+    users = sampled.groupBy("key").agg(F.count("*").alias("users"))
+    popular = users.where(F.col("users") >= _LEAST_SAMPLES).orderBy(F.desc("users"))
+    is_common = F.col("users").isNotNull() | (F.col("count") / max(total, 1) * HEAD_ROWS > 1)
+    marked = entries.join(F.broadcast(popular.limit(HEAD_ROWS)), "key", "left")
+    return marked.where(is_common).select("key", "term").toArrow().sort_by("key")
 
 
 def _ask(
     batch: pa.RecordBatch, head: _Head, keys_of: KeysOf, exchange: Exchange
 ) -> Iterator[pa.RecordBatch]:
     """Send on each distinct text's sum over the head, and a request for each of its other keys."""
+    name = batch["row"][0].as_py()
     digests, firsts = np.unique(batch["digest"].to_numpy(), return_index=True)
-    kinds, offsets = keys_of(batch["text"].take(firsts))
-    sums, asking, requests = np.zeros(len(digests), np.int64), digests.repeat(np.diff(offsets)), []
-    for keys, places in kinds:
-        terms, is_elsewhere = head.look_up(keys)
-        sums += np.diff(arrays.offsets_of(terms[places])[offsets])
-        words = np.flatnonzero(is_elsewhere[places])
-        requests.append(arrays.records_of(_REQUEST, keys[places[words]], asking[words], 0))
-    requests, times = _in_runs(np.concatenate(requests))
-    requests["times"] = times
-    # With the requests of a text side by side, its digest compresses to almost nothing.
-    requests = requests.take(np.argsort(requests["digest"], kind="stable"))
-    yield exchange.send("requests", requests, requests["key"])
-    yield exchange.send("sums", arrays.records_of(_SUM, digests, sums, np.diff(offsets)), digests)
+    kinds, words = keys_of(batch["text"].take(firsts))
+    sums, requests = np.zeros(len(digests), np.int64), []
+    for keys, places, texts, times in kinds:
+        terms, is_open = head.look_up(keys)
+        np.add.at(sums, texts, terms[places] * times)
+        asked = np.flatnonzero(is_open[places])
+        requests.append((keys[places[asked]], texts[asked], times[asked]))
+    keys, texts, times = map(np.concatenate, zip(*requests))
+    # In the order of their texts, the numbers compress to almost nothing.
+    order = np.argsort(texts.astype(np.min_scalar_type(len(digests))), kind="stable")
+    keys = keys[order]
+    requests = arrays.records_of(_REQUEST, keys, name, texts[order], times[order])
+    yield exchange.send("requests", requests, keys)
+    own = arrays.records_of(_SUM, sums, name, np.arange(len(sums)))
+    yield exchange.send("texts", arrays.records_of(_TEXT, digests, words, own), own["slice"])
 
 
 def _answer(parcels: pa.Table, exchange: Exchange) -> pa.Table:
-    """One shard's part of the sum of each text."""
-    entries = exchange.open(parcels, "entries")
-    entries = entries.take(np.argsort(entries["key"]))
-    requests, _ = _in_runs(exchange.open(parcels, "requests"))
-    found, places = arrays.find(entries["key"].copy(), requests["key"])
-    digests, owners = np.unique(requests["digest"][found], return_inverse=True)
-    sums = np.zeros(len(digests), np.int64)
-    np.add.at(sums, owners, entries["term"][places] * requests["times"][found])
-    of_head = exchange.open(parcels, "sums")
-    of_head = of_head.take(np.unique(of_head["digest"], return_index=True)[1])
-    parts = np.concatenate([arrays.records_of(_SUM, digests, sums, 0), of_head])
-    return pa.table({name: parts[name] for name in _SUM.names})
-
-
-def term_sums(
-    documents: DataFrame, table: DataFrame, keys_of: KeysOf, scratch: Scratch
-) -> DataFrame:
-    """For the ``digest`` of each distinct text, its ``words`` and the ``sum`` of their terms.
-
-    ``table`` has distinct ``key`` values, each with its ``term`` and a ``count`` that says how
-    common it is. A key that it lacks adds nothing.
-    """
-    spark = documents.sparkSession
-    texts = documents.select(tasks.text_or_empty().alias("text"))
-    head, rest, rows = _split(_with_demand(table.where("term != 0"), texts, keys_of, scratch))
-    shared = spark.sparkContext.broadcast(head)
-    load = tasks.text_bytes(texts) + rows * _TEXT_PER_ENTRY
-    layouts = {"entries": _ENTRY, "requests": _REQUEST, "sums": _SUM}
-    exchange = Exchange.to(tasks.shard_count(spark, load, _TEXT_PER_SHARD), **layouts)
-
-    def ask(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        return _ask(batch, shared.value, keys_of, exchange)
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in shards.gathered(batches, _ENTRY_BYTES_AT_ONCE):
-            entries = arrays.records_of(_ENTRY, *(column.to_numpy() for column in batch.columns))
-            yield exchange.send("entries", entries, entries["key"])
-
-    asked = tasks.map_texts(texts.withColumn("digest", digest_of_text()), ask, PARCELS)
-    sent, answer = asked.union(rest.mapInArrow(deal, PARCELS)), partial(_answer, exchange=exchange)
-    parts = exchange.deliver(sent, answer, "digest long, sum long, words long")
-    return parts.groupBy("digest").agg(F.sum("sum").alias("sum"), F.sum("words").alias("words"))
+    """Send this shard's part of each text's sum to where the text's slice is added up."""
+    parcels = parcels.sort_by("parcel")
+    entries, requests, texts = (exchange.open(parcels, k) for k in ("entries", "requests", "texts"))
+    places = pc.index_in(requests["key"], pa.array(entries["key"])).fill_null(-1).to_numpy()
+    requests, places = requests[places >= 0], places[places >= 0]
+    bounds = arrays.run_bounds(requests["slice"], requests["number"])
+    sums = np.diff(arrays.offsets_of(entries["term"][places] * requests["times"])[bounds])
+    asking = requests.take(bounds[:-1])
+    sums = arrays.records_of(_SUM, sums, asking["slice"], asking["number"])
+    passed_on = exchange.send("texts", texts, texts["own"]["slice"])
+    return pa.Table.from_batches([exchange.send("sums", sums, sums["slice"]), passed_on])
+
+
+def _add_up(parcels: pa.Table, exchange: Exchange) -> pa.Table:
+    texts, parts = exchange.open(parcels, "texts"), exchange.open(parcels, "sums")
+    texts = texts.take(np.lexsort([texts["own"]["number"], texts["own"]["slice"]]))
+    sums, slices = texts["own"]["sum"].copy(), texts["own"]["slice"].copy()
+    np.add.at(sums, np.searchsorted(slices, parts["slice"]) + parts["number"], parts["sum"])
+    return pa.table({"digest": texts["digest"], "sum": sums, "words": texts["words"]})
+
+
+@dataclass(frozen=True)
+class TermTable:
+    """Stored ``entries``, their number, and the head that is known everywhere."""
+
+    entries: DataFrame
+    rows: int
+    head: Broadcast[_Head]
+    keys_of: KeysOf
+
+    @classmethod
+    def of(cls, terms: DataFrame, keys_of: KeysOf, texts: DataFrame, folder: Scratch) -> TermTable:
+        """Store ``terms``: distinct values of ``key``, each with its ``term`` and ``count``.
+
+        Counts and ``texts``, which are like those to be summed, only tell which keys are common.
+        """
+        spark, figures = terms.sparkSession, {"rows": F.count("*"), "total": F.sum("count")}
+        entries, found = tasks.stored_observed(terms, figures, folder)
+        tasks.supply_library(spark)
+        common, sieve = in_parallel(
+            spark,
+            partial(_commonest, entries, found["total"] or 0, texts, keys_of),
+            partial(_sieve, entries, found["rows"]),
+        )
+        head = _Head(common["key"].to_numpy(), common["term"].to_numpy(), sieve)
+        return cls(entries, found["rows"], spark.sparkContext.broadcast(head), keys_of)
+
+    def sums(self, documents: DataFrame, scratch: Scratch | None = None) -> DataFrame:
+        """For the ``digest`` of each distinct text, its ``words`` and the ``sum`` of its terms.
+
+        A key that the table lacks adds nothing. The result is stored.
+        """
+        spark, head, keys_of = documents.sparkSession, self.head, self.keys_of
+        texts = documents.select(tasks.text_or_empty().alias("text"))
+        load = tasks.text_bytes(texts) + self.rows * _TEXT_PER_ENTRY
+        layouts = {"entries": _ENTRY, "requests": _REQUEST, "sums": _SUM, "texts": _TEXT}
+        exchange = Exchange.to(tasks.shard_count(spark, load, _TEXT_PER_SHARD), **layouts)
+
+        def ask(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            return _ask(batch, head.value, keys_of, exchange)
+
+        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in shards.gathered(batches, _ENTRY_BYTES_AT_ONCE):
+                entries = arrays.records_of(_ENTRY, *map(np.asarray, batch.columns))
+                yield exchange.send("entries", entries, entries["key"])
+
+        named = {"digest": digest_of_text(), "row": F.monotonically_increasing_id()}
+        asked = tasks.map_texts(texts.withColumns(named), ask, PARCELS)
+        sent = asked.union(self.entries.select(*_ENTRY.names).mapInArrow(deal, PARCELS))
+        answers = exchange.deliver(sent, partial(_answer, exchange=exchange), PARCELS)
+        schema = "digest long, sum long, words int"
+        sums = exchange.deliver(answers, partial(_add_up, exchange=exchange), schema)
+        with tasks.retrying_in_full(spark):
+            return tasks.stored(sums.distinct(), scratch)

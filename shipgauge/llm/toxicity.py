@@ -7,32 +7,41 @@ A text's score rises with the difference of its two log-likelihoods per word. Th
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shipgauge.llm import tasks
 from shipgauge.llm.calibration import fit_logistic
-from shipgauge.llm.kneser_ney import UNIT, LogRatios, Smoothing, estimate, keys_of
-from shipgauge.llm.term_sums import digest_of_text, term_sums
-from shipgauge.sources.files import Scratch, scratch_space
+from shipgauge.llm.kneser_ney import UNIT, Smoothing, estimate, keys_of
+from shipgauge.llm.term_sums import TermTable, digest_of_text
+from shipgauge.sources.files import Scratch, lasting_space, scratch_space
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The ratios of both language models, and the logistic curve from their mean to a score."""
+    """The log ratios of both language models, and the logistic curve from their mean to a score."""
 
-    ratios: LogRatios
+    terms: TermTable
+    constant: int
     slope: float = 0.0
     intercept: float = -math.inf
 
+    def scores(self, documents: DataFrame, scratch: Scratch | None = None) -> DataFrame:
+        """The ``digest``, ``log_ratio`` and ``score`` of each distinct text. Its end is a word."""
+        per_word = (F.col("sum") / (F.col("words") + 1) + self.constant) / UNIT
+        ratio = F.when(F.col("words") > 0, per_word)
+        chance = F.zeroifnull(1 / (1 + F.exp(-(self.slope * ratio + self.intercept))))
+        sums = self.terms.sums(documents, scratch)
+        return sums.select("digest", ratio.alias("log_ratio"), chance.alias("score"))
 
-def _log_ratios(documents: DataFrame, ratios: LogRatios, scratch: Scratch) -> DataFrame:
-    """The ``digest`` of each distinct text, and its ``log_ratio`` per word if it has words."""
-    per_word = (F.try_divide("sum", "words") + ratios.constant) / UNIT
-    sums = term_sums(documents, ratios.terms, keys_of, scratch)
-    return sums.select("digest", per_word.alias("log_ratio"))
+
+def _language_models(examples: DataFrame, texts: DataFrame, smoothing: Smoothing) -> ToxicityModel:
+    folder = lasting_space(texts.sparkSession, "toxicity")
+    with scratch_space(texts.sparkSession) as scratch:
+        ratios = estimate(examples, smoothing, scratch)
+        return ToxicityModel(TermTable.of(ratios.terms, keys_of, texts, folder), ratios.constant)
 
 
 def train(
@@ -53,26 +62,18 @@ def train(
             examples = texts.join(F.broadcast(classes), "doc_id")
         else:
             examples = tasks.stored(texts.join(classes, "doc_id"), scratch)
-        with scratch_space(documents.sparkSession) as counting:
-            ratios = estimate(examples.drop("doc_id"), smoothing, counting)
+        model = _language_models(examples.drop("doc_id"), texts.drop("doc_id"), smoothing)
         labelled = examples.select(digest_of_text().alias("digest"), "toxic").distinct()
-        measured = _log_ratios(examples, ratios, scratch).dropna().join(labelled, "digest")
+        measured = model.scores(examples, scratch).dropna().join(labelled, "digest")
         # A word's log ratio is within about 50 of zero, which bounds the rows of this histogram.
         rounded = F.round("log_ratio", 3).alias("log_ratio")
         histogram = tasks.stored(measured.groupBy(rounded, "toxic").count(), scratch).toArrow()
     histogram = histogram.sort_by([("log_ratio", "ascending"), ("toxic", "ascending")])
     margins, outcomes, weights = (column.to_numpy() for column in histogram.columns)
     if len(set(outcomes)) < 2:
-        return ToxicityModel(ratios)
-    return ToxicityModel(ratios, *fit_logistic(margins, outcomes, weights))
-
-
-def _scores(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """The ``digest``, ``log_ratio`` and ``score`` of each distinct text."""
-    margin = model.slope * F.col("log_ratio") + model.intercept
-    with scratch_space(documents.sparkSession) as scratch:
-        measured = _log_ratios(documents, model.ratios, scratch)
-        return tasks.stored(measured.withColumn("score", F.zeroifnull(1 / (1 + F.exp(-margin)))))
+        return model
+    slope, intercept = fit_logistic(margins, outcomes, weights)
+    return replace(model, slope=slope, intercept=intercept)
 
 
 def _by_text(documents: DataFrame, table: DataFrame, how: str) -> DataFrame:
@@ -90,7 +91,7 @@ def score(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     repeated. A text that is null or has no words scores 0 and has no ratio. Columns of the two
     names are replaced.
     """
-    return _by_text(documents.drop("log_ratio", "score"), _scores(documents, model), "left")
+    return _by_text(documents.drop("log_ratio", "score"), model.scores(documents), "left")
 
 
 def without_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -98,5 +99,5 @@ def without_toxic(documents: DataFrame, model: ToxicityModel, threshold: float =
 
     Repeated rows stay or go together. Null and empty texts stay under any positive threshold.
     """
-    rejected = _scores(documents, model).where(F.col("score") >= threshold).select("digest")
+    rejected = model.scores(documents).where(F.col("score") >= threshold).select("digest")
     return _by_text(documents, rejected, "anti")

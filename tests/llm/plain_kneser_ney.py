@@ -6,7 +6,8 @@ from collections import defaultdict
 
 
 def words_of(text: str) -> list[str]:
-    return re.findall(r"[^\W_]+", text.lower())
+    """The empty word ends every text."""
+    return [*re.findall(r"[^\W_]+", text.lower()), ""]
 
 
 def stem_of(word: str | bytes) -> bytes:
