@@ -12,8 +12,10 @@ else.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from datetime import date
+from posixpath import dirname
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -87,8 +89,10 @@ class DateIndex:
         own = {f"bucket={number}" for number in numbers}
         if not (present := own.intersection(files.children(self.spark, self.path))):
             return []
-        held = self._read(present)
-        found = held.where(is_among("hash", few)) if few else held.join(hashes, "hash", "semi")
+        if few:
+            found = self._read(present).where(is_among("hash", few))
+        else:
+            found = self._read(present).join(hashes.distinct(), "hash", "semi")
         return [row.date for row in found.select("date").distinct().collect()]
 
     @property
@@ -116,7 +120,9 @@ class DateIndex:
     def _merge_small_files(self) -> None:
         """The merged files come first and the small ones go after, so no entry is ever missing."""
         sizes = files.file_sizes(self.spark, self.path, "bucket=*")
-        if small := [name for name, size in sizes.items() if size < _SMALL_FILE_BYTES]:
+        small = [name for name, size in sizes.items() if size < _SMALL_FILE_BYTES]
+        per_bucket = Counter(map(dirname, small))
+        if small := [name for name in small if per_bucket[dirname(name)] > 1]:
             self._write(self._read(small).distinct(), self.path, self._buckets)
             superseded = self.folder.superseded_path()
             for name in small:
