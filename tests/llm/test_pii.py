@@ -6,7 +6,9 @@ All addresses and numbers here are made up for the tests.
 import random
 import re
 import time
+from itertools import cycle
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -62,6 +64,51 @@ def test_held_out_precision_and_recall(spark):
     assert sum(recalled) / len(recalled) > 0.95
 
 
+# Written by hand, in forms and after words that the made-up training sentences do not have.
+UNSEEN_VALUES = (
+    ("you can reach", "o_neil+news [at] uni-bonn [dot] ch"),
+    ("questions go to", "søren@køge.example.nl"),
+    ("signed", "j.doe{at}corp{dot}example{dot}info"),
+    ("or try", "Maria.Lopez (AT) example (DOT) com"),
+    ("the server at", "2a02:6b8:b010:9020:1::2"),
+    ("it beacons to", "203.0[.]113.77"),
+    ("paid with", "5500.0000.0000.0004"),
+    ("her Amex is", "3782.822463.10005"),
+    ("just dial", "020 7946 0958"),
+    ("his cell is", "(212)555-0147"),
+    ("Tél. :", "01.23.45.67.89"),
+    ("Mobil:", "0151-23456789"),
+)
+UNSEEN_LOOK_ALIKES = (
+    "see section 4.2.1 of",
+    "the score was 21-17 21-19",
+    "build 20240115.4471",
+    "at 48.8566, 2.3522",
+    "ref 4000123412341235",
+    "it costs € 1 299 000",
+    "use std::vector here",
+    "meet at noon. De facto",
+    "install lodash@4.17.21",
+    "from 1914-1918",
+    "John 3:16",
+    "SKU 884-22-19",
+)
+
+
+def test_unseen_forms_and_look_alikes_planted_in_the_sample(spark, sample_data):
+    texts = pq.read_table(f"{sample_data}/documents.parquet")["text"].to_pylist()
+    plants = [*UNSEEN_VALUES, *((words, "") for words in UNSEEN_LOOK_ALIKES)]
+    rows, wanted = [], set()
+    for number, (text, (cue, value)) in enumerate(zip(texts, cycle(plants))):
+        first, _, rest = text.partition(" ")
+        rows.append((number, f"{first} {cue} {value} {rest}"))
+        start = len(first) + len(cue) + 2
+        wanted |= {(number, start, start + len(value))} if value else set()
+    found = pii.find(documents(spark, rows)).drop("text").collect()
+    added = {(row.doc_id, *span[1:]) for row in found for span in {*row.spans} - {*row.base_spans}}
+    assert len(added & wanted) >= 0.95 * max(len(wanted), len(added))
+
+
 def test_redaction(spark):
     cases = {
         "Write to kim@example.com or 🚀 10.0.0.1.": "Write to [EMAIL] or 🚀 [IP].",

@@ -4,11 +4,13 @@ import random
 from collections import Counter
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from shipgauge.llm import queries, tasks
-from tests.comparing import values
+from shipgauge.sources import files
+from tests.comparing import data_files, values
 from tests.llm.corpus import documents, edited, prose, rows_of
 
 CLASHING = ("score", "component_id", "edges", "spans", "start", "ids")
@@ -46,5 +48,9 @@ def test_every_stage_has_a_result_for_odd_rows(spark, tmp_path):
     assert Counter(values(pieces, "doc_id")) == Counter(n for n, _ in kept)
 
 
-def test_an_empty_corpus(spark, tmp_path):
+def test_an_empty_corpus_and_that_no_cleaned_copy_stays(spark, tmp_path):
+    shared = files.shared_folder(spark).removeprefix("file:")
+    before = data_files(shared)
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).collect() == []
+    left = {name for file in data_files(shared) - before for name in pq.read_schema(file).names}
+    assert "sequence_id" in left and "text" not in left

@@ -97,6 +97,20 @@ def test_nearest_neighbours(spark, large_sample_data):
     assert np.mean([other in true_neighbours(points, query) for query, other in found]) >= 0.95
 
 
+def test_sequence_packing(spark, sample_data, texts):
+    tokenizer = Tokenizer.from_file(vocabulary("word_bpe_49k.json"))
+    encoded = tokenizer.encode_batch(list(texts.values()), add_special_tokens=False)
+    ids = {n: np.array([*encoding.ids, 2], "<u4") for n, encoding in zip(texts, encoded)}
+    placed, filled = Counter(), Counter()
+    for piece in sorted(queries.sequence_packing(spark, sample_data).collect()):
+        own = ids[piece.doc_id][piece.start : piece.start + piece.length]
+        assert (piece.start, piece.ids_crc32) == (placed[piece.doc_id], zlib.crc32(own))
+        placed[piece.doc_id] += piece.length
+        filled[piece.sequence_id] += piece.length
+    assert placed == {n: len(own) for n, own in ids.items()}
+    assert max(filled.values()) == 4096 and 4096 * len(filled) - filled.total() < 4096
+
+
 def test_bm25_search(spark, sample_data, texts):
     rows = list(texts.items())
     assert values(queries.bm25_search(spark, sample_data)) == best_matches(rows, rows[::20], 10)
