@@ -156,7 +156,7 @@ def nearest(
     queries: DataFrame,
     k: int = 10,
     hashing: Hashing = Hashing(),
-    shard_bytes: int = 4 << 20,
+    shard_bytes: int = 16 << 20,
 ) -> DataFrame:
     """Each query's ``k`` nearest ``vectors`` found: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
@@ -165,8 +165,10 @@ def nearest(
     null, zero, without an id, or hold a null or non-finite value take no part. Of several under one
     id the least counts. Only vectors of one length are compared. Other columns are ignored.
     """
+    # A query costs something in every shard, so no task should hold less than one can.
+    filled = max(math.ceil(vectors.count() / _ROWS_PER_INDEX), 1)
     with scratch_space(vectors.sparkSession) as scratch:
-        index = shards.parcelled(_usable(vectors), shard_bytes, _ROWS_PER_INDEX)
+        index = shards.parcelled(_usable(vectors).coalesce(filled), shard_bytes, _ROWS_PER_INDEX)
         blocks = shards.parcelled(_usable(queries), _BLOCK_BYTES)
         stored = (tasks.stored(parcels, scratch) for parcels in (index, blocks))
         found = shards.search_shards(*stored, partial(_prepare, hashing=hashing, k=k), _FOUND)
