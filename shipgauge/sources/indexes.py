@@ -30,6 +30,8 @@ _FOLDER = "_indexes"
 _ENTRIES = "hash bigint, date date"
 _ADDITIONS_PER_MERGE = 16
 _SMALL_FILE_BYTES = 4 << 20
+# A batch that is too large to list falls into all of so few buckets anyway.
+_FEW_BUCKETS = 128
 
 # A row group of this size has a Bloom filter of 32 KB, which is all that a missing hash costs.
 _FILE_OPTIONS = {
@@ -81,18 +83,17 @@ class DateIndex:
 
     def days_of(self, wanted: DataFrame) -> list[date]:
         """All dates on which the table holds the values of a ``wanted`` row, and perhaps others."""
-        hashes, buckets = wanted.select(self._hash()), self._buckets
+        hashes, buckets = self._distinct(wanted.select(self._hash())), self._buckets
+        numbers = range(buckets)
         if (few := few_values(hashes)) is not None:
             numbers = {value % buckets for value in few}
-        else:
+        elif buckets > _FEW_BUCKETS:
             numbers = hashes.agg(F.collect_set(F.pmod("hash", F.lit(buckets)))).first()[0]
         own = {f"bucket={number}" for number in numbers}
         if not (present := own.intersection(files.children(self.spark, self.path))):
             return []
-        if few:
-            found = self._read(present).where(is_among("hash", few))
-        else:
-            found = self._read(present).join(hashes.distinct(), "hash", "semi")
+        held = self._read(present)
+        found = held.where(is_among("hash", few)) if few else held.join(hashes, "hash", "semi")
         return [row.date for row in found.select("date").distinct().collect()]
 
     @property
@@ -104,10 +105,12 @@ class DateIndex:
         typed = (F.col(name).cast(self.spec.field(name).type) for name in self.columns)
         return F.xxhash64(*typed).alias("hash")
 
+    def _distinct(self, rows: DataFrame) -> DataFrame:
+        """Keys are distinct already, but one commit may be deployed all day long."""
+        return rows if tuple(self.columns) == self.spec.key else rows.distinct()
+
     def _entries_of(self, rows: DataFrame) -> DataFrame:
-        """A commit that is deployed all day long needs one entry, not one per deployment."""
-        entries = rows.select(self._hash(), day_of(self.spec.dated_by).alias("date"))
-        return entries if tuple(self.columns) == self.spec.key else entries.distinct()
+        return self._distinct(rows.select(self._hash(), day_of(self.spec.dated_by).alias("date")))
 
     def _read(self, names: Iterable[str]) -> DataFrame:
         return self.spark.read.schema(_ENTRIES).parquet(*(f"{self.path}/{name}" for name in names))

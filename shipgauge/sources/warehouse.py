@@ -214,8 +214,10 @@ class Table:
 
     def _files_holding(self, rows: DataFrame, days: Collection[date]) -> list[str]:
         """The files with the stored ``rows``, which are of ``days``. Any scan lists as many."""
-        if not days:
-            return []
+        partitions = self._partitions_of(days)
+        names = [name for partition in partitions for name in self._files(self.path, partition)]
+        if len(names) <= len(partitions):
+            return names
         holding = self._read_days(days).join(rows, self._key, "semi").select("_file").distinct()
         return sorted(row[0] for row in holding.collect())
 
@@ -335,9 +337,11 @@ class Table:
 
     def _entries_to_move(self, prepared: str, partition: str) -> list[str]:
         """A new partition moves in as a folder, and one that exists file by file."""
-        if not files.exists(self.spark, f"{self.path}/{partition}"):
-            return [partition]
-        names = files.children(self.spark, f"{prepared}/{partition}")
+        is_new = not files.exists(self.spark, f"{self.path}/{partition}")
+        return [partition] if is_new else self._files(prepared, partition)
+
+    def _files(self, folder: str, partition: str) -> list[str]:
+        names = files.children(self.spark, f"{folder}/{partition}")
         return [f"{partition}/{name}" for name in names]
 
     def _indexes(self) -> list[DateIndex]:

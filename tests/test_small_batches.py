@@ -192,6 +192,7 @@ def test_a_batch_too_large_to_list_finds_the_same_rows(spark, warehouse, monkeyp
     numbers = range(0, ROWS, 9_000)
     store(warehouse, DEPLOYMENTS, *map(deployed, numbers))
     store(warehouse, PULL_REQUESTS, *map(merged, numbers))
+    monkeypatch.setattr(indexes, "_FEW_BUCKETS", 1)
     moved = (merged(n, merge_commit_sha=commit(0), collected_at=LATER) for n in numbers[::2])
     store(warehouse, PULL_REQUESTS, *moved)
     assert values(warehouse.read(LEAD_TIMES), "pr_number") == list(numbers)
