@@ -230,14 +230,17 @@ class _Context:
         return self.probability("toxic", 0, 1) / self.probability("ordinary", 0, 1)
 
     def own_ratio(self) -> Column:
-        """By what factor a row's own count changes the ratio that backing off would give."""
-        ordinary, toxic = (
-            1 + F.col(f"kept_{name}") / (self.freed * self.shares[name] * F.col(f"lower_{name}"))
-            for name in _CLASSES
-        )
+        """By what factor the :func:`_gains` of a row change the ratio that backing off gives."""
+        ordinary, toxic = (1 + F.col(f"gain_{n}") / (self.freed * self.shares[n]) for n in _CLASSES)
         return toxic / ordinary
 
 
+def _gains(rows: DataFrame, *others: str) -> DataFrame:
+    """Narrower rows, with each class's kept count relative to its lower probability."""
+    gains = ((F.col(f"kept_{n}") / F.col(f"lower_{n}")).alias(f"gain_{n}") for n in _CLASSES)
+    return rows.select("key", "count", *others, *gains)
+
+
 def _kept_sums() -> dict[str, Column]:
     return {name: F.coalesce(F.sum(f"kept_{name}"), F.lit(0.0)) for name in _CLASSES}
 
@@ -283,7 +286,7 @@ def estimate(examples: DataFrame, smoothing: Smoothing, scratch: Scratch) -> Log
     pairs = pairs.withColumn("parent", key.bitwiseAND(_WORD_MASK) + _WORD)
     pairs = _with_kept(_below(pairs, words, of_words.of_rows()), smoothing.pair_discount, smoothing)
     history = (F.shiftright(key, _WORD_BITS) + _WORD).alias("history")
-    pairs = tasks.stored(pairs.drop("odds", "followers"), scratch).select("*", history)
+    pairs = tasks.stored(_gains(pairs, "kept_ordinary", "kept_toxic"), scratch).select("*", history)
     kept_after = pairs.groupBy(F.col("history").alias("key"))
     kept_after = kept_after.agg(*(total.alias(name) for name, total in _kept_sums().items()))
     freed = smoothing.pair_discount * F.col("followers")
@@ -292,9 +295,10 @@ def estimate(examples: DataFrame, smoothing: Smoothing, scratch: Scratch) -> Log
     pairs = tasks.attach(pairs, followed, ["history"], "inner", spread_by=["key"])
 
     # Each word of a text is also the history of the next, so its term covers both roles.
-    both_roles = of_words.own_ratio() * after_word.backoff_ratio()
+    words = _gains(words, "followers").withColumn("own", of_words.own_ratio())
+    both_roles = F.col("own") * after_word.backoff_ratio()
     terms = [
-        _terms(stems, of_stems.own_ratio()),
+        _terms(_gains(stems), of_stems.own_ratio()),
         _terms(words.join(kept_after, "key", "left"), both_roles),
         _terms(pairs, after_word.own_ratio()),
     ]

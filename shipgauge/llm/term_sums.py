@@ -102,6 +102,11 @@ def _commonest(entries: DataFrame, total: int, texts: DataFrame, keys_of: KeysOf
     return marked.where(is_common).select("key", "term").toArrow().sort_by("key")
 
 
+def _within_shard(keys: np.ndarray) -> np.ndarray:
+    """A shard holds so few keys that 40 bits tell them apart, and the others need not travel."""
+    return (arrays.scrambled(keys) >> 24) & ((1 << 40) - 1)
+
+
 def _ask(
     batch: pa.RecordBatch, head: _Head, keys_of: KeysOf, exchange: Exchange
 ) -> Iterator[pa.RecordBatch]:
@@ -119,7 +124,7 @@ def _ask(
     # In the order of their texts, the numbers compress to almost nothing.
     order = np.argsort(texts.astype(np.min_scalar_type(len(digests))), kind="stable")
     keys = keys[order]
-    requests = arrays.records_of(_REQUEST, keys, name, texts[order], times[order])
+    requests = arrays.records_of(_REQUEST, _within_shard(keys), name, texts[order], times[order])
     yield exchange.send("requests", requests, keys)
     own = arrays.records_of(_SUM, sums, name, np.arange(len(sums)))
     yield exchange.send("texts", arrays.records_of(_TEXT, digests, words, own), own["slice"])
@@ -189,8 +194,9 @@ class TermTable:
 
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in shards.gathered(batches, _ENTRY_BYTES_AT_ONCE):
-                entries = arrays.records_of(_ENTRY, *map(np.asarray, batch.columns))
-                yield exchange.send("entries", entries, entries["key"])
+                keys, terms = map(np.asarray, batch.columns)
+                entries = arrays.records_of(_ENTRY, _within_shard(keys), terms)
+                yield exchange.send("entries", entries, keys)
 
         named = {"digest": digest_of_text(), "row": F.monotonically_increasing_id()}
         asked = tasks.map_texts(texts.withColumns(named), ask, PARCELS)
