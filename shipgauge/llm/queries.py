@@ -9,6 +9,8 @@ and a digest, by which two runs can be compared.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -146,15 +148,22 @@ def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
 
-def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
-    """A model of the folder's labelled documents, but for the fifth that is held out to test it."""
+@contextmanager
+def toxicity_model(spark: SparkSession, data_dir: str) -> Iterator[toxicity.ToxicityModel]:
+    """A model of the folder's labelled documents, but for the fifth that is held out to test it.
+
+    Its tables last until the block ends. Scores that were taken within it stay readable.
+    """
     labels = read(spark, data_dir, "labels").where(~_is_held_out())
-    return toxicity.train(_texts(spark, data_dir), labels)
+    with scratch_space(spark) as scratch:
+        yield toxicity.train(_texts(spark, data_dir), labels, folder=scratch)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic, and whether it was held out from training."""
-    return toxicity.score(_texts(spark, data_dir), toxicity_model(spark, data_dir)).select(
+    with toxicity_model(spark, data_dir) as model:
+        scored = toxicity.score(_texts(spark, data_dir), model)
+    return scored.select(
         "doc_id",
         _is_held_out().alias("held_out"),
         "score",

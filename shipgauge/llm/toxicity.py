@@ -37,22 +37,28 @@ class ToxicityModel:
         return sums.select("digest", ratio.alias("log_ratio"), chance.alias("score"))
 
 
-def _language_models(examples: DataFrame, texts: DataFrame, smoothing: Smoothing) -> ToxicityModel:
-    folder = lasting_space(texts.sparkSession, "toxicity")
+def _language_models(
+    examples: DataFrame, texts: DataFrame, smoothing: Smoothing, folder: Scratch
+) -> ToxicityModel:
     with scratch_space(texts.sparkSession) as scratch:
         ratios = estimate(examples, smoothing, scratch)
         return ToxicityModel(TermTable.of(ratios.terms, keys_of, texts, folder), ratios.constant)
 
 
 def train(
-    documents: DataFrame, labels: DataFrame, smoothing: Smoothing = Smoothing()
+    documents: DataFrame,
+    labels: DataFrame,
+    smoothing: Smoothing = Smoothing(),
+    folder: Scratch | None = None,
 ) -> ToxicityModel:
     """Fit both models, and the curve from their difference to a score, on all labelled documents.
 
     ``labels`` has ``doc_id`` and ``toxic``, 0 or 1. Null ids and labels are ignored, and an id is
     toxic if any of its labels says so. Copies of a text count once in each class. Without words of
-    both classes, every score is 0. The models stay under ``spark.checkpoint.dir``.
+    both classes, every score is 0. The models go to ``folder``, by default a new one under
+    ``spark.checkpoint.dir``.
     """
+    folder = folder or lasting_space(documents.sparkSession, "toxicity")
     is_toxic = (F.col("toxic").cast("int") != 0).cast("int")
     classes = labels.groupBy("doc_id").agg(F.max(is_toxic).alias("toxic")).dropna()
     texts = documents.select("doc_id", tasks.text_or_empty().alias("text"))
@@ -62,7 +68,7 @@ def train(
             examples = texts.join(F.broadcast(classes), "doc_id")
         else:
             examples = tasks.stored(texts.join(classes, "doc_id"), scratch)
-        model = _language_models(examples.drop("doc_id"), texts.drop("doc_id"), smoothing)
+        model = _language_models(examples.drop("doc_id"), texts.drop("doc_id"), smoothing, folder)
         labelled = examples.select(digest_of_text().alias("digest"), "toxic").distinct()
         measured = model.scores(examples, scratch).dropna().join(labelled, "digest")
         # A word's log ratio is within about 50 of zero, which bounds the rows of this histogram.
