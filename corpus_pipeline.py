@@ -30,7 +30,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     Null and empty texts stay. A row is judged by its text alone, so repeated rows stay or go
     together, whatever their id. Other columns pass through under any name.
     """
-    return toxicity.without_toxic(docs, queries.toxicity_model(spark, data_dir))
+    with queries.toxicity_model(spark, data_dir) as model:
+        return toxicity.without_toxic(docs, model)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
