@@ -41,6 +41,17 @@ _PIECES = (
 )
 
 
+def _with_stops_detached(texts: pa.Array) -> pa.Array:
+    """The texts with a space between each ASCII letter and a full stop or comma after it."""
+    data, offsets = bytes_of(texts)
+    stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    before = data[stops - 1] | 0x20
+    stops = stops[(before >= ord("a")) & (before <= ord("z"))]
+    offsets = (offsets + np.searchsorted(stops, offsets)).astype(np.int32)
+    buffers = map(pa.py_buffer, (offsets, np.insert(data, stops, ord(" "))))
+    return pa.StringArray.from_buffers(len(texts), *buffers)
+
+
 class _TextTokenizer:
     """A ``tokenizers`` definition. One that marks word ends is asked once per distinct word."""
 
@@ -53,6 +64,11 @@ class _TextTokenizer:
         self._separator = np.frombuffer(separator, np.int32)
         by_words = marks_word_ends and not any(spaces) and len(self._separator) == 1
         self._memo = TokenMemo(self._encode_words) if by_words else None
+        # If a stop is a word of its own anyway, detaching it leaves far fewer distinct words.
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        samples = ["word. Word, e.g. it's... a,b", *added]
+        detached = _with_stops_detached(pa.array(samples)).to_pylist()
+        self._detaches = self._encode(samples) == self._encode(detached)
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -71,6 +87,7 @@ class _TextTokenizer:
 
     def ids_of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self._memo:
+            texts = _with_stops_detached(texts) if self._detaches else texts
             return self._memo.ids_of(split_at_spaces(texts))
         encoded = self._encode(texts.fill_null("").to_pylist())
         data, offsets = bytes_of(pa.array(encoded, pa.large_binary()))

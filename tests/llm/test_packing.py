@@ -5,6 +5,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -88,6 +89,16 @@ def test_every_id_lies_in_one_piece(spark, name):
     assert max(filled.values()) == 256 and 256 * len(filled) - filled.total() < 3 * 256
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_tokenizing_by_words_gives_the_ids_of_whole_texts(name):
+    chance, tokenizer = random.Random(3), Tokenizer.from_file(vocabulary(name))
+    parts = [*"aZ.,.,!' \n1İΣé\u0301", "'s", "word", "<|endoftext|>"]
+    texts = ["".join(chance.choices(parts, k=chance.randint(0, 9))) for _ in range(20_000)]
+    ids, offsets = packing._TextTokenizer(tokenizer.to_str()).ids_of(pa.array(texts))
+    expected = (whole.ids for whole in tokenizer.encode_batch(texts, add_special_tokens=False))
+    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == list(expected)
+
+
 def test_the_pools_of_one_task_do_not_share_sequences(spark, corpus_is_huge, configure):
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 10)
     given = documents(spark, [(None, "one two three four")] * 300)
