@@ -123,7 +123,11 @@ def train(features: DataFrame, before: datetime) -> PipelineModel:
         VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
         LogisticRegression(labelCol="has_incident", regParam=0.001),
     ]
-    return Pipeline(stages=steps).fit(examples.unionByName(blanks))
+    model = Pipeline(stages=steps).fit(examples.unionByName(blanks))
+    # The summary holds the session, which cannot be sent to tasks once it has observed rows.
+    nothing = getattr(features.sparkSession._jvm, "scala.Option").empty()
+    model.stages[-1]._java_obj.setSummary(nothing)
+    return model
 
 
 def load(spark: SparkSession, path: str) -> PipelineModel:

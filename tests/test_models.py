@@ -4,6 +4,7 @@ from datetime import datetime
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from shipgauge.functions.times import moment
@@ -27,6 +28,12 @@ FROM incidents WHERE created_at >= '{SCORE_FROM}' OR known_product IS NULL
 """
 
 
+@pytest.fixture(autouse=True)
+def session_has_observed_rows(spark):
+    """As it has after any merge."""
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+
+
 @pytest.mark.parametrize(("data", "least"), [("sample_data", 0.55), ("large_sample_data", 0.62)])
 def test_risk_ranks_later_releases_and_reports_how_well(spark, request, tmp_path, data, least):
     scores = deployment_risk_model(spark, request.getfixturevalue(data), str(tmp_path)).collect()
