@@ -1,11 +1,13 @@
-"""One shard of an inverted index, and block-max WAND over it for many queries at once.
-
-WAND scores a document only if the upper bounds of the lists that may hold it add up to the query's
-threshold, its k-th best score so far. Ding and Suel, "Faster Top-k Document Retrieval Using
-Block-Max Indexes" (2011), tighten those bounds with a maximum per block of each list. Here all
-lists share their block boundaries, so the cursors of all terms and queries advance together, and
-the pivot test of a block is one array operation. A short list has blocks of one posting, whose
-bounds are exact.
+"""One shard of an inverted index, and its search for many queries at once.
+
+A document is scored only if upper bounds of the lists that may hold it exceed the query's
+threshold, its k-th best score so far. :mod:`shipgauge.llm.wand` finds those documents with cursors
+and pivots. Its steps are long if a query has few terms, or a threshold near the sum of its bounds.
+
+Otherwise, as for a whole text without close matches, nearly every document would be a pivot. Such
+queries *sweep* the shard instead: the long lists share their block boundaries, and each block is
+skipped or scored for all queries together. Short lists are then read in full, for exact bounds.
+Both ways give the same documents.
 """
 
 from __future__ import annotations
@@ -17,11 +19,14 @@ import numpy as np
 import pyarrow as pa
 
 from shipgauge.llm import arrays
+from shipgauge.llm.wand import PostingLists
 from shipgauge.llm.words import hashes_of, terms_of
 
 POSTING = np.dtype([("document", "i4"), ("frequency", "i4")])
 SCORE_DECIMALS = 8
 
+_FEW_TERMS = 8
+_HIGH_THRESHOLD_SHARE = 0.5
 _BLOCK_DOCUMENTS = 128
 _LONG_LIST_SHARE = 1 / 32
 _LONGEST_SHORT_LIST = 16
@@ -52,7 +57,9 @@ class Shard:
         commonest = np.zeros(len(texts), np.int64)
         np.maximum.at(commonest, document, (frequency << 32) | term)
         order = np.lexsort([-lengths, commonest.astype(np.int32)])
-        postings = arrays.records_of(POSTING, np.argsort(order)[document], frequency)
+        document = np.argsort(order)[document]
+        ascending = np.argsort(term * len(texts) + document)
+        postings = arrays.records_of(POSTING, document[ascending], frequency[ascending])
         holders = np.bincount(term, minlength=len(terms)).astype(np.int32)
         is_used = holders > 0
         return cls(doc_ids[order], lengths[order], terms[is_used], holders[is_used], postings)
@@ -73,9 +80,14 @@ class QueryBlock:
         lengths, commonest = np.diff(self.offsets), np.full(len(self.ids), np.inf)
         np.minimum.at(commonest, arrays.owners_of(self.offsets), self.weights[self.codes])
         order = np.lexsort([lengths, commonest])
-        codes = self.codes[arrays.ranges(self.offsets[order], lengths[order])]
         offsets = arrays.offsets_of(lengths[order])
-        return replace(self, ids=self.ids[order], offsets=offsets, codes=codes)
+        return replace(self, ids=self.ids[order], offsets=offsets, codes=self.codes_of(order)[0])
+
+    def codes_of(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The codes of some queries, and for each code its query's place in ``numbers``."""
+        lengths = self.offsets[numbers + 1] - self.offsets[numbers]
+        codes = self.codes[arrays.ranges(self.offsets[numbers], lengths)]
+        return codes, np.arange(len(numbers)).repeat(lengths)
 
 
 @dataclass(frozen=True)
@@ -92,12 +104,16 @@ class Bm25:
 
 
 class Leaders:
-    """The best ``k`` documents of each query so far that reach its floor."""
+    """The best ``k`` documents of each query so far that reach its floor.
+
+    To enter them, if only by a tie after rounding, a score must exceed what is ``needed``.
+    """
 
     def __init__(self, floors: np.ndarray, k: int):
-        self.thresholds = np.maximum(floors, 0.0)
+        self.needed = np.maximum(floors - _SLACK, 0.0)
         self.scores = np.full((len(floors), k), -np.inf)
         self.doc_ids = np.zeros((len(floors), k), np.int64)
+        self.pivots_scored = 0
         self.blocks_scored = 0
         self.blocks_skipped = 0
 
@@ -110,78 +126,114 @@ class Leaders:
         order = np.lexsort([doc_ids, -scores, queries])
         best = order[np.searchsorted(queries[order], offered_to)[:, None] + np.arange(k)]
         self.doc_ids[offered_to], self.scores[offered_to] = doc_ids[best], scores[best]
-        self.thresholds[offered_to] = np.maximum(self.thresholds[offered_to], scores[best[:, -1]])
+        self.needed[offered_to] = np.maximum(self.needed[offered_to], scores[best[:, -1]] - _SLACK)
 
 
 class ShardSearch:
-    """The lists of a shard that some queries ask for, with their impacts and block maxima."""
+    """The lists of a shard, with their impacts. ``starts`` and ``sizes`` go by a query's codes."""
 
     def __init__(self, shard: Shard, queries: QueryBlock, ranking: Bm25, mean_length: float):
-        self._shard, self._queries = shard, queries
+        self.doc_ids, self.queries = shard.doc_ids, queries
         is_held, places = arrays.find(shard.terms, queries.terms)
         weights = np.zeros(len(shard.terms))
         weights[places] = queries.weights[is_held]
-        self._documents = shard.postings["document"].copy()
-        relative = shard.lengths[self._documents] / mean_length
+        self.documents = shard.postings["document"].copy()
+        relative = shard.lengths[self.documents] / mean_length
         saturation = ranking.saturation(shard.postings["frequency"], relative)
-        self._impacts = weights.repeat(shard.holders) * saturation
+        self.impacts = weights.repeat(shard.holders) * saturation
 
-        self._starts, sizes = np.zeros((2, len(queries.terms)), np.int64)
-        self._starts[is_held] = arrays.offsets_of(shard.holders)[places]
-        sizes[is_held] = shard.holders[places]
-        is_long = sizes > max(len(shard.doc_ids) * _LONG_LIST_SHARE, _LONGEST_SHORT_LIST)
+        starts = arrays.offsets_of(shard.holders)[:-1]
+        self.starts, self.sizes = np.zeros((2, len(queries.terms)), np.int64)
+        self.starts[is_held], self.sizes[is_held] = starts[places], shard.holders[places]
+        self._maxima = np.zeros(len(queries.terms))
+        self._maxima[is_held] = np.maximum.reduceat(self.impacts, starts)[places]
+
+    def run(self, leaders: Leaders) -> None:
+        """Offer ``leaders`` every document of the shard that could enter them."""
+        owners, count = arrays.owners_of(self.queries.offsets), len(self.queries.ids)
+        maxima = self._maxima[self.queries.codes]
+        bounds, terms = np.bincount(owners, maxima, count), np.bincount(owners, maxima > 0, count)
+        skips_far = (terms <= _FEW_TERMS) | (leaders.needed >= _HIGH_THRESHOLD_SHARE * bounds)
+        self.pivot(leaders, np.flatnonzero(skips_far & (bounds > leaders.needed)))
+        self.sweep(leaders, np.flatnonzero(~skips_far))
+
+    def pivot(self, leaders: Leaders, numbers: np.ndarray) -> None:
+        """Search for the queries of these ``numbers`` with a cursor in each of their lists."""
+        codes, owners = self.queries.codes_of(numbers)
+        if not (is_held := self.sizes[codes] > 0).any():
+            return
+        asking, widths = np.unique(owners[is_held], return_counts=True)
+        asked, asked_lists = np.unique(codes[is_held], return_inverse=True)
+        postings = arrays.ranges(self.starts[asked], self.sizes[asked])
+        lists = PostingLists(
+            self.sizes[asked], self.documents[postings], self.impacts[postings], len(self.doc_ids)
+        )
+        steps = lists.scored(numbers[asking], widths, asked_lists, leaders.needed)
+        for queries, documents, scores in steps:
+            leaders.pivots_scored += len(queries)
+            if (enters := scores > leaders.needed[queries]).any():
+                leaders.offer(queries[enters], self.doc_ids[documents[enters]], scores[enters])
+
+    def sweep(self, leaders: Leaders, numbers: np.ndarray) -> None:
+        """Search for the queries of these ``numbers`` block by block."""
+        if len(numbers):
+            _Sweep(self).run(leaders, numbers)
+
+
+class _Sweep:
+    """The long lists of a search in blocks of the same documents, with their maxima."""
+
+    def __init__(self, search: ShardSearch):
+        self._search, sizes, count = search, search.sizes, len(search.doc_ids)
+        is_long = sizes > max(count * _LONG_LIST_SHARE, _LONGEST_SHORT_LIST)
         self._short_sizes = np.where(is_long, 0, sizes).astype(np.int32)
         self._long_rows = np.where(is_long, np.cumsum(is_long) - 1, -1).astype(np.int32)
 
-        postings = arrays.ranges(self._starts[is_long], sizes[is_long])
-        self._long_impacts = np.zeros((len(shard.doc_ids), is_long.sum()))
+        postings = arrays.ranges(search.starts[is_long], sizes[is_long])
+        self._long_impacts = np.zeros((count, is_long.sum()))
         lists = np.arange(is_long.sum()).repeat(sizes[is_long])
-        self._long_impacts[self._documents[postings], lists] = self._impacts[postings]
-        self._firsts = np.arange(0, len(shard.doc_ids), _BLOCK_DOCUMENTS)
+        self._long_impacts[search.documents[postings], lists] = search.impacts[postings]
+        self._firsts = np.arange(0, count, _BLOCK_DOCUMENTS)
         self._blocks, maxima = [], []
         for impacts in np.split(self._long_impacts.astype(np.float32), self._firsts[1:]):
             maxima.append(impacts.max(axis=0))
             self._blocks.append((lists := np.flatnonzero(maxima[-1]), impacts[:, lists]))
         self._maxima = np.array(maxima)
 
-    def run(self, leaders: Leaders) -> None:
-        """Offer ``leaders`` every document of the shard that could enter them."""
-        offsets = self._queries.offsets
-        sizes = self._short_sizes[self._queries.codes]
-        visits = arrays.offsets_of(sizes)[offsets[:-1]]
-        cells = np.arange(len(visits)) * sum(self._long_impacts.shape) + visits
+    def run(self, leaders: Leaders, numbers: np.ndarray) -> None:
+        queries = self._search.queries
+        visits = np.diff(arrays.offsets_of(self._short_sizes[queries.codes])[queries.offsets])
+        cells = arrays.offsets_of(visits[numbers] + sum(self._long_impacts.shape))[:-1]
         for first, end in pairwise(arrays.run_bounds(cells // _CELLS_AT_ONCE)):
-            terms = slice(offsets[first], offsets[end])
-            codes, owners = self._queries.codes[terms], arrays.owners_of(offsets[first : end + 1])
-            short = self._short_scores(codes, owners, sizes[terms], end - first)
+            codes, owners = queries.codes_of(numbers[first:end])
+            short = self._short_scores(codes, owners, end - first)
             asks = np.zeros((self._maxima.shape[1] + 1, end - first), np.float32)
             asks[self._long_rows[codes], owners] = 1
-            self._walk_blocks(leaders, first, short, asks[:-1])
+            self._walk_blocks(leaders, numbers[first:end], short, asks[:-1])
 
-    def _short_scores(
-        self, codes: np.ndarray, owners: np.ndarray, sizes: np.ndarray, count: int
-    ) -> np.ndarray:
+    def _short_scores(self, codes: np.ndarray, owners: np.ndarray, count: int) -> np.ndarray:
         """What the short lists add for each of ``count`` queries and each document."""
-        held, width = np.flatnonzero(sizes), len(self._shard.doc_ids)
-        postings = arrays.ranges(self._starts[codes[held]], sizes[held])
+        search, sizes = self._search, self._short_sizes[codes]
+        held, width = np.flatnonzero(sizes), len(search.doc_ids)
+        postings = arrays.ranges(search.starts[codes[held]], sizes[held])
         cells = (owners[held] * width).repeat(sizes[held])
-        cells += self._documents.take(postings)
-        return np.bincount(cells, self._impacts.take(postings), count * width).reshape(count, width)
+        cells += search.documents.take(postings)
+        sums = np.bincount(cells, search.impacts.take(postings), count * width)
+        return sums.reshape(count, width)
 
     def _walk_blocks(
-        self, leaders: Leaders, first: int, short: np.ndarray, asks: np.ndarray
+        self, leaders: Leaders, numbers: np.ndarray, short: np.ndarray, asks: np.ndarray
     ) -> None:
         """Skip each block for the queries that its bound rules out, and score it for the others.
 
         Single precision, with room for its error, picks the documents that are then scored exactly.
         They are offered at intervals that double, so thresholds rise early and cheaply.
         """
-        thresholds = leaders.thresholds[first : first + len(short)]
         tolerance = 1 - (len(asks) + 2) * float(np.finfo(np.float32).eps)
         bounds = np.maximum.reduceat(short, self._firsts, axis=1).T + self._maxima @ asks
         waiting = []
         for number, (start, (lists, impacts)) in enumerate(zip(self._firsts, self._blocks), 1):
-            needed = np.maximum(thresholds * tolerance - _SLACK, 0)
+            needed = leaders.needed[numbers] * tolerance
             live = np.flatnonzero(bounds[number - 1] > needed)
             leaders.blocks_scored += len(live)
             leaders.blocks_skipped += len(short) - len(live)
@@ -193,7 +245,7 @@ class ShardSearch:
             if waiting and (number.bit_count() == 1 or number == len(self._blocks)):
                 queries, documents = map(np.concatenate, zip(*waiting))
                 scores = short[queries, documents] + self._long_scores(asks, queries, documents)
-                leaders.offer(first + queries, self._shard.doc_ids[documents], scores)
+                leaders.offer(numbers[queries], self._search.doc_ids[documents], scores)
                 waiting = []
 
     def _long_scores(

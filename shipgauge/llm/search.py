@@ -5,33 +5,32 @@ lengths and term frequencies are summed over all shards, so a score is the same
 computed and the shards' best documents merge exactly. See :mod:`shipgauge.llm.block_max` for the
 search in a shard.
 
-Queries are broadcast in blocks of bounded size. Each block meets the shards in waves of growing
-size, and the k-th best scores of earlier waves are the thresholds that later ones start from.
+Queries are joined to their terms' weights and cut into blocks of bounded size. The shards are
+searched in waves of growing size, each for all blocks in one job, and the k-th best scores of
+earlier waves are the floors that later ones start from.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass, fields
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from shipgauge.llm import arrays, tasks
 from shipgauge.llm.block_max import POSTING, Bm25, Leaders, QueryBlock, Shard, ShardSearch
+from shipgauge.llm.shards import Search, opened, sealed, search_shards
 from shipgauge.llm.words import hashes_of, terms_of
 from shipgauge.operators.frames import top_per_group
 from shipgauge.sources import files
 
 _LISTS = ("doc_ids", "lengths", "terms", "holders")
-_SHARDS = (
-    "doc_ids array<long>, lengths array<long>, terms array<long>, holders array<int>, "
-    "postings binary"
-)
+_SHARDS = "parcel binary, documents long, length long"
+_BLOCKS = "block int, parcel binary"
 _FOUND = "query_id long, doc_id long, score double"
 _RANKED = "query_id long, rank int, doc_id long, score double"
 _WAVE_GROWTH = 8
@@ -59,6 +58,21 @@ def _texts(rows: DataFrame, key: str) -> DataFrame:
     return keyed.select(F.col(key).cast("long"), tasks.text_or_empty().alias("text"))
 
 
+def _as_row(values: Mapping[str, np.ndarray]) -> dict[str, pa.Array]:
+    """Each array as a column of one list."""
+    return {name: arrays.lists_of(items, [0, len(items)]) for name, items in values.items()}
+
+
+def _items(row: pa.RecordBatch, name: str) -> np.ndarray:
+    return row[name].flatten().to_numpy()
+
+
+def _held_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for shard in (opened(parcel.as_buffer()) for batch in batches for parcel in batch["parcel"]):
+        terms, holders = shard["terms"].flatten(), shard["holders"].flatten()
+        yield pa.record_batch({"term": terms, "holders": holders})
+
+
 def build_index(
     documents: DataFrame, folder: str | None = None, shard_bytes: int = 8 << 20
 ) -> Index:
@@ -71,17 +85,19 @@ def build_index(
     index = Index(spark, folder or files.new_folder(spark, "index"))
 
     def invert(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        shard = vars(Shard.of(batch["doc_id"].to_numpy(), batch["text"]))
-        lists = {name: arrays.lists_of(shard[name], [0, len(shard[name])]) for name in _LISTS}
-        yield pa.record_batch(lists | {"postings": arrays.packed([shard["postings"]])})
+        shard = Shard.of(batch["doc_id"].to_numpy(), batch["text"])
+        lists = _as_row({name: getattr(shard, name) for name in _LISTS})
+        parcel = sealed(pa.record_batch(lists | {"postings": arrays.packed([shard.postings])}))
+        totals = {"documents": [len(batch)], "length": [int(shard.lengths.sum())]}
+        yield pa.record_batch({"parcel": parcel} | totals)
 
     first_wave_bytes = 2 * spark.sparkContext.defaultParallelism * shard_bytes
     first_waves = tasks.text_bytes(texts) / first_wave_bytes
-    draw = F.pmod(F.xxhash64("doc_ids"), F.lit(max(round(first_waves), 1)))
+    draw = F.pmod(F.xxhash64("parcel"), F.lit(max(round(first_waves), 1)))
     wave = F.ceil(F.log(float(_WAVE_GROWTH + 1), draw + 1)).cast("int")
     shards = tasks.map_texts(texts, invert, _SHARDS, slice_bytes=shard_bytes)
     shards.withColumn("wave", wave).write.partitionBy("wave").parquet(f"{index.folder}/shards")
-    listed = index.shards.select(F.inline(F.arrays_zip("terms", "holders"))).toDF("term", "holders")
+    listed = index.shards.select("parcel").mapInArrow(_held_terms, "term long, holders int")
     counted = listed.groupBy("term").agg(F.sum("holders").alias("holders"))
     counted.write.parquet(f"{index.folder}/terms")
     return index
@@ -96,43 +112,78 @@ def _distinct_terms(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"query_id": batch["query_id"], "terms": terms})
 
 
-def _query_block(queries: DataFrame, index: Index, ranking: Bm25, documents: int) -> QueryBlock:
-    asked = queries.toArrow().sort_by("query_id")
-    wanted = queries.select(F.explode("terms").alias("term")).distinct()
-    known = index.terms.join(F.broadcast(wanted), "term", "semi").toArrow().sort_by("term")
-    terms, (hashes, offsets) = known["term"].to_numpy(), arrays.items_of(asked["terms"])
-    is_known, codes = arrays.find(terms, hashes)
-    return QueryBlock(
-        ids=asked["query_id"].to_numpy(),
-        offsets=arrays.offsets_of(is_known)[offsets],
-        codes=codes.astype(np.int32),
-        terms=terms,
-        weights=ranking.weight(known["holders"].to_numpy(), documents),
-    ).grouped()
+def _query_blocks(
+    asked: DataFrame, count: int, index: Index, ranking: Bm25, documents: int
+) -> DataFrame:
+    """The queries in ``count`` blocks, each with the weights of its known terms and no floors.
+
+    A term is looked up once per block, however many of its queries have it.
+    """
+
+    def seal(queries, known):
+        queries, known = queries.sort_by("query_id"), known.sort_by("term")
+        terms, (hashes, offsets) = known["term"].to_numpy(), arrays.items_of(queries["terms"])
+        is_known, codes = arrays.find(terms, hashes)
+        block = QueryBlock(
+            ids=queries["query_id"].to_numpy(),
+            offsets=arrays.offsets_of(is_known)[offsets],
+            codes=codes.astype(np.int32),
+            terms=terms,
+            weights=ranking.weight(known["holders"].to_numpy(), documents),
+        ).grouped()
+        row = pa.record_batch(_as_row(vars(block) | {"floors": np.zeros(len(block.ids))}))
+        return pa.table({"block": queries["block"][:1], "parcel": sealed(row)})
+
+    wanted = asked.select(_own_block(count), F.explode("terms").alias("term")).distinct()
+    known = wanted.join(index.terms.hint("merge"), "term")
+    numbered = asked.select(_own_block(count), "query_id", "terms")
+    return _by_block(numbered, count).cogroup(_by_block(known, count)).applyInArrow(seal, _BLOCKS)
+
+
+def _own_block(count: int) -> Column:
+    return F.pmod(F.xxhash64("query_id"), F.lit(count)).cast("int").alias("block")
+
+
+def _by_block(rows: DataFrame, count: int) -> GroupedData:
+    return rows.repartition(tasks.task_count(rows.sparkSession, count), "block").groupBy("block")
+
+
+def _with_floors(blocks: DataFrame, count: int, last: DataFrame) -> DataFrame:
+    """The ``count`` blocks, in which each query of ``last`` has that ``score`` as its floor."""
+
+    def raise_floors(block, scores):
+        row = opened(block["parcel"][0].as_buffer())
+        by_id, floors = np.argsort(ids := _items(row, "ids")), np.zeros(len(ids))
+        places = np.searchsorted(ids, scores["query_id"].to_numpy(), sorter=by_id)
+        floors[by_id[places]] = scores["score"].to_numpy()
+        columns = dict(zip(row.schema.names, row.columns)) | _as_row({"floors": floors})
+        return pa.table({"block": block["block"], "parcel": sealed(pa.record_batch(columns))})
+
+    scores = last.select(_own_block(count), "query_id", "score")
+    paired = _by_block(blocks, count).cogroup(_by_block(scores, count))
+    return paired.applyInArrow(raise_floors, _BLOCKS)
 
 
 def _leaders(
-    shards: DataFrame,
-    block: Broadcast[QueryBlock],
-    floors: np.ndarray,
-    k: int,
-    ranking: Bm25,
-    mean_length: float,
+    shards: DataFrame, blocks: DataFrame, k: int, ranking: Bm25, mean_length: float
 ) -> DataFrame:
-    """Each task's best ``k`` documents per query, of those that reach the query's floor."""
+    """Each shard's best ``k`` documents per query, of those that reach the query's floor."""
+
+    def prepare(stored: pa.RecordBatch) -> Search:
+        lists = (_items(stored, name) for name in _LISTS)
+        shard = Shard(*lists, arrays.unpacked(stored["postings"], POSTING))
 
-    def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        leaders = Leaders(floors, k)
-        for batch in batches:
-            for row in range(len(batch)):
-                lists = (batch[name][row].values.to_numpy() for name in _LISTS)
-                shard = Shard(*lists, arrays.unpacked(batch["postings"].slice(row, 1), POSTING))
-                ShardSearch(shard, block.value, ranking, mean_length).run(leaders)
-        filled = np.nonzero(np.isfinite(leaders.scores))
-        found = [block.value.ids[filled[0]], leaders.doc_ids[filled], leaders.scores[filled]]
-        yield pa.record_batch(found, names=["query_id", "doc_id", "score"])
+        def search(row: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            block = QueryBlock(*(_items(row, field.name) for field in fields(QueryBlock)))
+            leaders = Leaders(_items(row, "floors"), k)
+            ShardSearch(shard, block, ranking, mean_length).run(leaders)
+            filled = np.nonzero(np.isfinite(leaders.scores))
+            found = [block.ids[filled[0]], leaders.doc_ids[filled], leaders.scores[filled]]
+            yield pa.record_batch(found, names=["query_id", "doc_id", "score"])
 
-    return shards.mapInArrow(search_shards, _FOUND)
+        return search
+
+    return search_shards(shards, blocks, prepare, _FOUND)
 
 
 def top_k(
@@ -146,35 +197,16 @@ def top_k(
 
     ``queries`` has ``query_id`` and ``text``. Each distinct term of a query counts once, and a
     match needs one of them. Scores are rounded to eight decimals, so that the order of a sum breaks
-    no tie; ties go to the smaller id. A broadcast block holds about ``block_terms`` terms of
-    queries.
+    no tie; ties go to the smaller id. A block holds about ``block_terms`` terms of queries.
 
     Rows with the same id are one query with all their terms. A query without an id or without a
     known term finds nothing. Other columns are ignored.
     """
     spark = index.spark
     tasks.supply_library(spark)
-    sizes = index.shards.select("wave", F.explode("lengths").alias("length"))
-    waves = sorted(sizes.groupBy("wave").agg(F.count("*"), F.sum("length")).collect())
+    waves = sorted(index.shards.groupBy("wave").sum("documents", "length").collect())
     documents = sum(wave[1] for wave in waves)
     mean_length = max(sum(wave[2] for wave in waves), 1) / max(documents, 1)
-    results = files.new_folder(spark, "matches")
-
-    def answered(block: QueryBlock, scratch: files.Scratch) -> DataFrame:
-        shared = spark.sparkContext.broadcast(block)
-        floors, by_id, best = np.zeros(len(block.ids)), np.argsort(block.ids), None
-        for wave, *_ in waves:
-            shards = index.shards.where(F.col("wave") == wave)
-            if best is not None:
-                last = best.where(F.col("position") == k).toArrow()
-                filled = by_id[np.searchsorted(block.ids, last["query_id"], sorter=by_id)]
-                floors[filled] = last["score"].to_numpy()
-            found = _leaders(shards, shared, floors, k, ranking, mean_length)
-            found = found if best is None else found.union(best.drop("position"))
-            ranked = top_per_group(found, ["query_id"], [F.desc("score"), "doc_id"], k)
-            best = tasks.stored(ranked, scratch)
-        shared.destroy()
-        return best.select("query_id", F.col("position").alias("rank"), "doc_id", "score")
 
     with files.scratch_space(spark) as scratch:
         schema = "query_id long, terms array<long>"
@@ -185,11 +217,15 @@ def top_k(
         load = asked.agg(F.sum(F.size("terms") + 2 * k)).first()[0]
         if not load or not waves:
             return spark.createDataFrame([], _RANKED)
-        blocks, folder = math.ceil(load / block_terms), f"{scratch.path}/blocks"
-        numbered = asked.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)))
-        numbered.write.partitionBy("block").parquet(folder)
-        for number in range(blocks):
-            some = spark.read.parquet(folder).where(F.col("block") == number)
-            block = _query_block(some, index, ranking, documents)
-            answered(block, scratch).write.mode("append").parquet(results)
-    return spark.read.schema(_RANKED).parquet(results)
+        count, best = math.ceil(load / block_terms), None
+        blocks = tasks.stored(_query_blocks(asked, count, index, ranking, documents), scratch)
+        for wave, *_ in waves:
+            if best is not None:
+                last = best.where(F.col("position") == k)
+                blocks = tasks.stored(_with_floors(blocks, count, last), scratch)
+            shards = index.shards.where(F.col("wave") == wave)
+            found = _leaders(shards, blocks, k, ranking, mean_length)
+            found = found if best is None else found.union(best.drop("position"))
+            ranked = top_per_group(found, ["query_id"], [F.desc("score"), "doc_id"], k)
+            best = tasks.stored(ranked, None if wave == waves[-1].wave else scratch)
+    return best.select("query_id", F.col("position").alias("rank"), "doc_id", "score")

@@ -10,7 +10,7 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
-from shipgauge.llm import search
+from shipgauge.llm import arrays, search, tasks
 from shipgauge.llm.block_max import Bm25, Leaders, QueryBlock, Shard, ShardSearch
 from shipgauge.llm.words import hashes_of
 from tests.comparing import values
@@ -39,7 +39,24 @@ def best_matches(rows: list[tuple], queries: list[tuple], k: int) -> list[tuple]
     return found
 
 
-def test_shards_blocks_and_waves_give_the_exact_result(spark):
+def one_shard(texts: list[str], queries: list[str]) -> ShardSearch:
+    shard, ranking = Shard.of(np.arange(len(texts)), pa.array(texts)), Bm25()
+    hashes = (hashes_of(pa.array(list(terms(query)), pa.string())) for query in queries)
+    codes = [arrays.find(shard.terms, asked)[1] for asked in hashes]
+    offsets = arrays.offsets_of([len(asked) for asked in codes])
+    known = (shard.terms, ranking.weight(shard.holders, len(texts)))
+    block = QueryBlock(np.arange(len(queries)), offsets, np.concatenate(codes), *known)
+    return ShardSearch(shard, block, ranking, shard.lengths.mean())
+
+
+def ranked(leaders: Leaders) -> list[tuple]:
+    filled = zip(*np.nonzero(np.isfinite(leaders.scores)))
+    return [(q, n + 1, leaders.doc_ids[q, n], leaders.scores[q, n]) for q, n in filled]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [tasks.MAX_BROADCAST_BYTES, 0])
+def test_shards_blocks_and_waves_give_the_exact_result(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(tasks, "MAX_BROADCAST_BYTES", broadcast_bytes)
     chance = random.Random(1)
     texts = [prose(chance, chance.randint(1, 80)) for _ in range(900)]
     texts += [texts[0]] * 450 + [None, "", "?!", "KA, Ka-ÜR!", prose(chance, 40_000)]
@@ -62,11 +79,62 @@ def test_blocks_that_cannot_reach_the_threshold_are_skipped():
     block = QueryBlock(np.array([0]), np.array([0, 1]), np.array([0]), wanted, weights)
     expected = best_matches(list(enumerate(texts)), [(0, "rare")], 3)
     leaders = Leaders(np.array([expected[-1][3].expected]), 3)
-    ShardSearch(shard, block, ranking, shard.lengths.mean()).run(leaders)
+    ShardSearch(shard, block, ranking, shard.lengths.mean()).sweep(leaders, block.ids)
     assert list(zip(leaders.doc_ids[0], leaders.scores[0])) == [row[2:] for row in expected]
     assert leaders.blocks_skipped > leaders.blocks_scored
 
 
+@pytest.mark.parametrize("way", [ShardSearch.pivot, ShardSearch.sweep])
+@pytest.mark.parametrize("seed", range(4))
+def test_either_way_is_exact_for_any_query_and_floor(way, seed):
+    chance, k = random.Random(seed), (1, 3, 10, 40)[seed]
+    texts = [prose(chance, chance.randint(0, 60)) for _ in range(1300)]
+    texts += chance.choices(texts[:5], k=200)
+    chance.shuffle(texts)
+    queries = [*texts[:15], *(prose(chance, n) for n in range(1, 10)), "unknown"]
+    expected = best_matches(list(enumerate(texts)), list(enumerate(queries)), k)
+    searched, floors = one_shard(texts, queries), np.zeros(len(queries))
+    for _ in ("without floors", "with the final scores as floors"):
+        way(searched, leaders := Leaders(floors, k), np.arange(len(queries)))
+        assert ranked(leaders) == expected
+        floors = leaders.scores[:, -1]
+
+
+def test_cursors_skip_the_postings_of_short_lists():
+    words = [f"rare{letter}" for letter in "abcdefghijklmnopqrst"]
+    query = " ".join(words)
+    texts = [f"plain {word}" for word in words * 10] + ["plain"] * 2000 + [query] * 3
+    expected = best_matches(list(enumerate(texts)), [(0, query)], 3)
+    leaders = Leaders(np.array([expected[-1][3].expected]), 3)
+    one_shard(texts, [query]).pivot(leaders, np.arange(1))
+    assert ranked(leaders) == expected
+    assert leaders.pivots_scored < 100
+
+
+def test_block_maxima_skip_what_the_maximum_of_a_list_cannot():
+    texts = ["pad pad word " + "pad " * (n // 3) for n in range(600)]
+    expected = best_matches(list(enumerate(texts)), [(0, "word")], 3)
+    leaders = Leaders(np.array([expected[-1][3].expected]), 3)
+    one_shard(texts, ["word"]).run(leaders)
+    assert ranked(leaders) == expected
+    assert 3 <= leaders.pivots_scored <= 64
+
+
+def test_more_blocks_take_no_more_jobs(spark):
+    chance = random.Random(2)
+    given = documents(spark, [(n, prose(chance, 30)) for n in range(60)])
+    index, tracker = search.build_index(given), spark.sparkContext.statusTracker()
+
+    def jobs_and_result(block_terms: int) -> tuple[int, list]:
+        before = max(tracker.getJobIdsForGroup())
+        found = values(search.top_k(index, given.toDF("query_id", "text"), block_terms=block_terms))
+        return max(tracker.getJobIdsForGroup()) - before, found
+
+    (few, expected), (many, found) = jobs_and_result(10**6), jobs_and_result(150)
+    assert found == expected
+    assert many <= few + 3
+
+
 def test_no_documents_or_no_queries(spark):
     for held, asked in [([], [(1, "ka")]), ([(1, "ka")], []), ([(1, None)], [(1, "ka")])]:
         index = search.build_index(documents(spark, held))
