@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipgauge.functions.times import period_of
+from shipgauge.functions.times import day_of, period_of
 from shipgauge.operators import audits, failure_rates, frequency, incident_links, restores
 from shipgauge.operators.dashboard import DeliveryTables, Slice, executive_page
 from shipgauge.operators.frames import stack
@@ -20,7 +21,7 @@ from shipgauge.operators.lead_statistics import (
     median_lead_time,
 )
 from shipgauge.operators.lead_times import commit_overlap, lead_time_analysis, lead_time_samples
-from shipgauge.parallel import for_each
+from shipgauge.parallel import for_each, in_parallel
 from shipgauge.schemas import DAILY_METRICS, FACT_TABLES, REPOSITORIES
 from shipgauge.sources.files import Scratch
 from shipgauge.sources.outputs import OutputFolder
@@ -56,17 +57,23 @@ def dashboard_pages(
 ) -> dict[str, DataFrame]:
     """The data sets of the dashboard's five pages for one selection, as ``page/data_set``.
 
-    All that shows lead times reads one table of commit counts, which is kept in ``scratch``.
+    All that shows lead times reads one table of commit counts, and all that shows the share of
+    failed deployments one table of daily counts. Both are kept in ``scratch``.
     """
     deployments, incidents, incidents_of_any_date = selected
     changes, events = (tables.pull_requests, deployments), (deployments, incidents_of_any_date)
     by = ["repository"]
-    rates = failure_rates.change_failure_rate(*events, [*by, "environment"], window_hours)
+    per_day = [*by, "environment", day_of("created_at").alias("date")]
     restored = restores.median_restore_time(incidents, by)
     weekly = deployments.withColumn("week", period_of("created_at", "week"))
-    commits = count_commits(tables.pull_requests, weekly, by, ["week"], scratch)
+    days, commits = in_parallel(
+        scratch.spark,
+        partial(scratch.save, failure_rates.failure_counts(*events, per_day, window_hours)),
+        partial(count_commits, tables.pull_requests, weekly, by, ["week"], scratch),
+    )
+    rates = failure_rates.with_rate(failure_rates.summed_counts(days, [*by, "environment"]))
     return {
-        "executive/scorecard_and_trends": executive_page(selected, commits, "week", window_hours),
+        "executive/scorecard_and_trends": executive_page(days, incidents, commits, "week"),
         "frequency/deployment_trend": frequency.deployment_trend(deployments),
         "frequency/deployment_share": frequency.deployment_share(deployments),
         "frequency/deployment_success_rate": frequency.deployment_success_rate(deployments, by),
@@ -122,10 +129,15 @@ def verification_report(
 
     They share one ``as_of`` and one state of the tables: a frame lists its files when it is read,
     so files that land while the report is written are seen by none of them. The commits of both
-    tables are matched once, into ``scratch``.
+    tables are matched once, into ``scratch``, and so are deployments and incidents.
     """
     deployments, pull_requests, incidents = tables
-    overlap = scratch.save(commit_overlap(pull_requests, deployments))
+    shared = (
+        commit_overlap(pull_requests, deployments),
+        failure_rates.counts_by_recent_release(deployments, incidents, as_of),
+    )
+    overlap, counts = in_parallel(scratch.spark, *(partial(scratch.save, rows) for rows in shared))
+    totals = failure_rates.summed_counts(counts)
     profiles = {
         f"{name}_profile": audits.collection_profile({name: rows}, as_of)
         for name, rows in tables._asdict().items()
@@ -139,9 +151,7 @@ def verification_report(
         "pr_correlation_rate": audits.correlation_rate(overlap),
         "lead_time_samples": lead_time_samples(pull_requests, deployments),
         "recent_incident_pairs": recent_incident_pairs(deployments, incidents, as_of),
-        "daily_change_failure_rate": failure_rates.daily_change_failure_rate(
-            deployments, incidents, as_of
-        ),
+        "daily_change_failure_rate": failure_rates.daily_rates_of(counts),
         "restore_time_by_repository": restores.restore_time_by_repository(incidents),
-        "overall_summary": audits.summary_of(overlap, deployments, incidents),
+        "overall_summary": audits.summary_of(overlap, totals, incidents),
     }

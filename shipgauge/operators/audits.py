@@ -112,16 +112,13 @@ def overall_summary(
     deployments: DataFrame, pull_requests: DataFrame, incidents: DataFrame
 ) -> DataFrame:
     """Five ``(metric, count)`` rows: the table sizes, and how many rows each link reaches."""
-    return summary_of(commit_overlap(pull_requests, deployments), deployments, incidents)
+    overlap = commit_overlap(pull_requests, deployments)
+    return summary_of(overlap, failure_counts(deployments, incidents), incidents)
 
 
-def summary_of(overlap: DataFrame, deployments: DataFrame, incidents: DataFrame) -> DataFrame:
-    """:func:`overall_summary` from a ``commit_overlap`` that is at hand."""
-    counts = [
-        failure_counts(deployments, incidents),
-        overlap,
-        incidents.agg(F.count("*").alias("incidents")),
-    ]
+def summary_of(overlap: DataFrame, failures: DataFrame, incidents: DataFrame) -> DataFrame:
+    """:func:`overall_summary` from a ``commit_overlap`` and one row of ``failure_counts``."""
+    counts = [failures, overlap, incidents.agg(F.count("*").alias("incidents"))]
     metrics = {
         "Deployments": F.col("total_deployments"),
         "Pull Requests": F.col("pull_requests"),

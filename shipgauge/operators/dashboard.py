@@ -228,16 +228,14 @@ def scorecard_by_organization(tables: DeliveryTables) -> DataFrame:
 
 
 def _summarize_periods(
-    selected: Slice, commits: CommitCounts, grain: str, window_hours: int, with_whole: bool = False
+    days: DataFrame, incidents: DataFrame, commits: CommitCounts, grain: str, with_whole: bool
 ) -> DataFrame:
-    by, period = [grain], period_of("created_at", grain)
-    deployments = selected.deployments.withColumn(grain, period)
-    incidents = selected.incidents.withColumn(grain, period)
+    by, incidents = [grain], incidents.withColumn(grain, period_of("created_at", grain))
     totalled = partial(with_subtotals, columns=by if with_whole else [])
-    whole = deployments.sparkSession.range(1).select(F.lit(None).cast("date").alias(grain))
+    whole = days.sparkSession.range(1).select(F.lit(None).cast("date").alias(grain))
     return _summarize(
         by,
-        totalled(_deployment_days(deployments, selected.incidents_of_any_date, by, window_hours)),
+        totalled(days.withColumn(grain, period_of("date", grain))),
         also=[incidents, whole] if with_whole else [incidents],
         lead=commits.lead_minutes(by, regroup=totalled),
         restore=totalled(restore_minutes(incidents, by)),
@@ -245,14 +243,14 @@ def _summarize_periods(
 
 
 def executive_page(
-    selected: Slice, commits: CommitCounts, grain: str = "week", window_hours: int = WINDOW_HOURS
+    days: DataFrame, incidents: DataFrame, commits: CommitCounts, grain: str = "week"
 ) -> DataFrame:
     """The :func:`metric_trends` of a selection and, with a null period, its :func:`scorecard`.
 
-    ``commits`` are those of the selected deployments, counted by a column named after the
-    ``grain``.
+    ``days`` are the ``failure_counts`` of the selected deployments, by ``date`` and any other
+    columns. ``commits`` are theirs too, counted by a column named after the ``grain``.
     """
-    summary = _summarize_periods(selected, commits, grain, window_hours, with_whole=True)
+    summary = _summarize_periods(days, incidents, commits, grain, with_whole=True)
     return summary.select(grain, "total_deployments", *_rated(F.col(grain).isNull()))
 
 
@@ -266,7 +264,8 @@ def metric_trends(
     selected = selected or apply_slicers(tables, Slicers())
     dated = selected.deployments.withColumn(grain, period_of("created_at", grain))
     commits = count_commits(tables.pull_requests, dated, deployment_by=[grain])
-    return _summarize_periods(selected, commits, grain, window_hours).select(
+    days = _deployment_days(selected.deployments, selected.incidents_of_any_date, [], window_hours)
+    return _summarize_periods(days, selected.incidents, commits, grain, with_whole=False).select(
         grain,
         "total_deployments",
         "daily_rate",

@@ -34,6 +34,18 @@ def failure_counts(
     )
 
 
+def summed_counts(counts: DataFrame, by: Sequence[Column | str] = ()) -> DataFrame:
+    """:func:`failure_counts` of coarser groups, from those of finer ones that are at hand."""
+    sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in _COUNTS)
+    return counts.groupBy(*by).agg(*sums)
+
+
+def with_rate(counts: DataFrame) -> DataFrame:
+    """Add the unrounded ``cfr_percent`` to :func:`failure_counts`."""
+    rate = percent("deployments_with_incidents", "total_deployments")
+    return counts.withColumn("cfr_percent", rate)
+
+
 def change_failure_rate(
     deployments: DataFrame,
     incidents: DataFrame,
@@ -41,8 +53,7 @@ def change_failure_rate(
     window_hours: int = WINDOW_HOURS,
 ) -> DataFrame:
     """The counts and the unrounded ``cfr_percent`` of all given deployments, per group."""
-    rate = percent("deployments_with_incidents", "total_deployments")
-    return failure_counts(deployments, incidents, by, window_hours).withColumn("cfr_percent", rate)
+    return with_rate(failure_counts(deployments, incidents, by, window_hours))
 
 
 def cfr_tier(rates: DataFrame) -> DataFrame:
@@ -79,6 +90,25 @@ def daily_change_failure_rate(
     return rates.orderBy(F.desc("date"), "repository")
 
 
+def counts_by_recent_release(
+    deployments: DataFrame, incidents: DataFrame, as_of: datetime, days: int = 30
+) -> DataFrame:
+    """:func:`failure_counts` of all deployments, in as few rows as the daily rates need.
+
+    Releases of the last ``days`` are counted per date and repository. All others share one row, in
+    which both are null.
+    """
+    is_shown = is_release() & is_recent("created_at", as_of, days=days)
+    groups = {"date": day_of("created_at"), "repository": F.col("repository")}
+    by = [F.when(is_shown, value).alias(name) for name, value in groups.items()]
+    return failure_counts(deployments, incidents, by)
+
+
+def daily_rates_of(counts: DataFrame) -> DataFrame:
+    """:func:`daily_change_failure_rate` from :func:`counts_by_recent_release` that are at hand."""
+    return _with_percentage(counts.dropna(subset="date")).orderBy(F.desc("date"), "repository")
+
+
 def rolling_change_failure_rate(
     deployments: DataFrame, incidents: DataFrame, days: int = 30, window_hours: int = WINDOW_HOURS
 ) -> DataFrame:
