@@ -2,11 +2,11 @@
 
 A document is scored only if upper bounds of the lists that may hold it exceed the query's
 threshold, its k-th best score so far. :mod:`shipgauge.llm.wand` finds those documents with cursors
-and pivots. Its steps are long if a query has few terms, or a threshold near the sum of its bounds.
+and pivots. That pays for a query of few terms, such as keywords.
 
-Otherwise, as for a whole text without close matches, nearly every document would be a pivot. Such
-queries *sweep* the shard instead: the long lists share their block boundaries, and each block is
-skipped or scored for all queries together. Short lists are then read in full, for exact bounds.
+For a whole text, nearly every document would be a pivot, and each would sort hundreds of cursors.
+Such queries *sweep* the shard instead: the long lists share their block boundaries, and each block
+is skipped or scored for all queries together. Short lists are then read in full, for exact bounds.
 Both ways give the same documents.
 """
 
@@ -25,12 +25,13 @@ from shipgauge.llm.words import hashes_of, terms_of
 POSTING = np.dtype([("document", "i4"), ("frequency", "i4")])
 SCORE_DECIMALS = 8
 
-_FEW_TERMS = 8
-_HIGH_THRESHOLD_SHARE = 0.5
+_WEIGHED = np.dtype([("document", "i8"), ("impact", "f8")])
+_MOST_CURSORS = 16
 _BLOCK_DOCUMENTS = 128
-_LONG_LIST_SHARE = 1 / 32
+_LONG_LIST_SHARE = 1 / 20
 _LONGEST_SHORT_LIST = 16
 _CELLS_AT_ONCE = 1 << 20
+_POSTINGS_AT_ONCE = 1 << 17
 _SLACK = 10.0**-SCORE_DECIMALS
 
 
@@ -89,6 +90,12 @@ class QueryBlock:
         codes = self.codes[arrays.ranges(self.offsets[numbers], lengths)]
         return codes, np.arange(len(numbers)).repeat(lengths)
 
+    def sums_of(self, per_term: np.ndarray) -> np.ndarray:
+        """For each query, the sum over its terms."""
+        sums, has_terms = np.zeros(len(self.ids)), np.diff(self.offsets) > 0
+        sums[has_terms] = np.add.reduceat(per_term.take(self.codes), self.offsets[:-1][has_terms])
+        return sums
+
 
 @dataclass(frozen=True)
 class Bm25:
@@ -118,7 +125,10 @@ class Leaders:
         self.blocks_skipped = 0
 
     def offer(self, queries: np.ndarray, doc_ids: np.ndarray, scores: np.ndarray) -> None:
-        """Take scored pairs of a query and a document."""
+        """Take those scored pairs of a query and a document that exceed what is needed."""
+        if not (enters := scores > self.needed[queries]).any():
+            return
+        queries, doc_ids, scores = queries[enters], doc_ids[enters], scores[enters]
         offered_to, k = np.unique(queries), self.scores.shape[1]
         queries = np.append(offered_to.repeat(k), queries)
         doc_ids = np.append(self.doc_ids[offered_to], doc_ids)
@@ -129,33 +139,44 @@ class Leaders:
         self.needed[offered_to] = np.maximum(self.needed[offered_to], scores[best[:, -1]] - _SLACK)
 
 
+def _as_binaries(items: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Each list as one value, which Arrow copies far faster than Numpy gathers its items."""
+    buffers = [None, pa.py_buffer(offsets * items.itemsize), pa.py_buffer(items)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
 class ShardSearch:
-    """The lists of a shard, with their impacts. ``starts`` and ``sizes`` go by a query's codes."""
+    """The lists of a shard, with their impacts. Their ``sizes`` go by the codes of the queries."""
 
     def __init__(self, shard: Shard, queries: QueryBlock, ranking: Bm25, mean_length: float):
         self.doc_ids, self.queries = shard.doc_ids, queries
         is_held, places = arrays.find(shard.terms, queries.terms)
         weights = np.zeros(len(shard.terms))
         weights[places] = queries.weights[is_held]
-        self.documents = shard.postings["document"].copy()
-        relative = shard.lengths[self.documents] / mean_length
+        documents, offsets = shard.postings["document"], arrays.offsets_of(shard.holders)
+        relative = (shard.lengths / mean_length).take(documents)
         saturation = ranking.saturation(shard.postings["frequency"], relative)
-        self.impacts = weights.repeat(shard.holders) * saturation
+        impacts = weights.repeat(shard.holders) * saturation
+        self._lists = _as_binaries(arrays.records_of(_WEIGHED, documents, impacts), offsets)
 
-        starts = arrays.offsets_of(shard.holders)[:-1]
-        self.starts, self.sizes = np.zeros((2, len(queries.terms)), np.int64)
-        self.starts[is_held], self.sizes[is_held] = starts[places], shard.holders[places]
+        self._places, self.sizes = np.zeros((2, len(queries.terms)), np.int32)
+        self._places[is_held], self.sizes[is_held] = places, shard.holders[places]
         self._maxima = np.zeros(len(queries.terms))
-        self._maxima[is_held] = np.maximum.reduceat(self.impacts, starts)[places]
+        self._maxima[is_held] = np.maximum.reduceat(impacts, offsets[:-1])[places]
+
+    def postings_of(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The documents and impacts of some terms that the shard holds, one list after another."""
+        lists = self._lists.take(self._places.take(codes))
+        count = lists.total_values_length // _WEIGHED.itemsize
+        postings = np.frombuffer(lists.buffers()[-1] or b"", _WEIGHED, count)
+        return postings["document"], postings["impact"]
 
     def run(self, leaders: Leaders) -> None:
         """Offer ``leaders`` every document of the shard that could enter them."""
-        owners, count = arrays.owners_of(self.queries.offsets), len(self.queries.ids)
-        maxima = self._maxima[self.queries.codes]
-        bounds, terms = np.bincount(owners, maxima, count), np.bincount(owners, maxima > 0, count)
-        skips_far = (terms <= _FEW_TERMS) | (leaders.needed >= _HIGH_THRESHOLD_SHARE * bounds)
-        self.pivot(leaders, np.flatnonzero(skips_far & (bounds > leaders.needed)))
-        self.sweep(leaders, np.flatnonzero(~skips_far))
+        can_enter = self.queries.sums_of(self._maxima) > leaders.needed
+        has_cursors = np.diff(self.queries.offsets) <= _MOST_CURSORS
+        self.pivot(leaders, np.flatnonzero(can_enter & has_cursors))
+        self.sweep(leaders, np.flatnonzero(can_enter & ~has_cursors))
 
     def pivot(self, leaders: Leaders, numbers: np.ndarray) -> None:
         """Search for the queries of these ``numbers`` with a cursor in each of their lists."""
@@ -164,15 +185,11 @@ class ShardSearch:
             return
         asking, widths = np.unique(owners[is_held], return_counts=True)
         asked, asked_lists = np.unique(codes[is_held], return_inverse=True)
-        postings = arrays.ranges(self.starts[asked], self.sizes[asked])
-        lists = PostingLists(
-            self.sizes[asked], self.documents[postings], self.impacts[postings], len(self.doc_ids)
-        )
+        lists = PostingLists(self.sizes[asked], *self.postings_of(asked), len(self.doc_ids))
         steps = lists.scored(numbers[asking], widths, asked_lists, leaders.needed)
         for queries, documents, scores in steps:
             leaders.pivots_scored += len(queries)
-            if (enters := scores > leaders.needed[queries]).any():
-                leaders.offer(queries[enters], self.doc_ids[documents[enters]], scores[enters])
+            leaders.offer(queries, self.doc_ids[documents], scores)
 
     def sweep(self, leaders: Leaders, numbers: np.ndarray) -> None:
         """Search for the queries of these ``numbers`` block by block."""
@@ -186,39 +203,43 @@ class _Sweep:
     def __init__(self, search: ShardSearch):
         self._search, sizes, count = search, search.sizes, len(search.doc_ids)
         is_long = sizes > max(count * _LONG_LIST_SHARE, _LONGEST_SHORT_LIST)
-        self._short_sizes = np.where(is_long, 0, sizes).astype(np.int32)
+        self._short_sizes = np.where(is_long, 0, sizes)
         self._long_rows = np.where(is_long, np.cumsum(is_long) - 1, -1).astype(np.int32)
 
-        postings = arrays.ranges(search.starts[is_long], sizes[is_long])
+        documents, impacts = search.postings_of(np.flatnonzero(is_long))
         self._long_impacts = np.zeros((count, is_long.sum()))
         lists = np.arange(is_long.sum()).repeat(sizes[is_long])
-        self._long_impacts[search.documents[postings], lists] = search.impacts[postings]
+        self._long_impacts[documents, lists] = impacts
         self._firsts = np.arange(0, count, _BLOCK_DOCUMENTS)
         self._blocks, maxima = [], []
         for impacts in np.split(self._long_impacts.astype(np.float32), self._firsts[1:]):
             maxima.append(impacts.max(axis=0))
             self._blocks.append((lists := np.flatnonzero(maxima[-1]), impacts[:, lists]))
         self._maxima = np.array(maxima)
+        # However much a query asks for, no document gets more than all its own impacts.
+        self._ceilings = np.maximum.reduceat(self._long_impacts.sum(axis=1), self._firsts)[:, None]
 
     def run(self, leaders: Leaders, numbers: np.ndarray) -> None:
-        queries = self._search.queries
-        visits = np.diff(arrays.offsets_of(self._short_sizes[queries.codes])[queries.offsets])
-        cells = arrays.offsets_of(visits[numbers] + sum(self._long_impacts.shape))[:-1]
-        for first, end in pairwise(arrays.run_bounds(cells // _CELLS_AT_ONCE)):
-            codes, owners = queries.codes_of(numbers[first:end])
-            short = self._short_scores(codes, owners, end - first)
-            asks = np.zeros((self._maxima.shape[1] + 1, end - first), np.float32)
+        step = max(_CELLS_AT_ONCE // sum(self._long_impacts.shape), 1)
+        for some in np.split(numbers, range(step, len(numbers), step)):
+            codes, owners = self._search.queries.codes_of(some)
+            short = self._short_scores(codes, owners, len(some))
+            asks = np.zeros((self._maxima.shape[1] + 1, len(some)), np.float32)
             asks[self._long_rows[codes], owners] = 1
-            self._walk_blocks(leaders, numbers[first:end], short, asks[:-1])
+            self._walk_blocks(leaders, some, short, asks[:-1])
 
     def _short_scores(self, codes: np.ndarray, owners: np.ndarray, count: int) -> np.ndarray:
         """What the short lists add for each of ``count`` queries and each document."""
-        search, sizes = self._search, self._short_sizes[codes]
+        search, sizes = self._search, self._short_sizes.take(codes)
         held, width = np.flatnonzero(sizes), len(search.doc_ids)
-        postings = arrays.ranges(search.starts[codes[held]], sizes[held])
-        cells = (owners[held] * width).repeat(sizes[held])
-        cells += search.documents.take(postings)
-        sums = np.bincount(cells, search.impacts.take(postings), count * width)
+        codes, sizes, rows = codes[held], sizes[held], owners[held] * width
+        sums = np.zeros(count * width)
+        # A few lists at a time, whose postings then stay in the processor's cache.
+        for first, end in pairwise(arrays.run_bounds(sizes.cumsum() // _POSTINGS_AT_ONCE)):
+            documents, impacts = search.postings_of(codes[first:end])
+            cells = rows[first:end].repeat(sizes[first:end])
+            cells += documents
+            np.add.at(sums, cells, impacts)
         return sums.reshape(count, width)
 
     def _walk_blocks(
@@ -230,7 +251,8 @@ class _Sweep:
         They are offered at intervals that double, so thresholds rise early and cheaply.
         """
         tolerance = 1 - (len(asks) + 2) * float(np.finfo(np.float32).eps)
-        bounds = np.maximum.reduceat(short, self._firsts, axis=1).T + self._maxima @ asks
+        bounds = np.minimum(self._maxima @ asks, self._ceilings)
+        bounds += np.maximum.reduceat(short, self._firsts, axis=1).T
         waiting = []
         for number, (start, (lists, impacts)) in enumerate(zip(self._firsts, self._blocks), 1):
             needed = leaders.needed[numbers] * tolerance
