@@ -99,20 +99,26 @@ def _pieces_per_key(rows: DataFrame, on: Sequence[str], drawn_by: Sequence[str]
     return F.coalesce(own, F.lit(1))
 
 
-def pieces_in_sql(source: str, counted_key: str, key: str) -> str:
-    """SQL for the number of pieces of ``key``, by how crowded ``counted_key`` is in ``source``."""
-    return f"""coalesce(try_element_at((
-        SELECT map_from_entries(collect_list(struct(slot, pieces)))
-        FROM (
-            SELECT slot,
-                floor(n / greatest(sum(n) OVER () / {_MAX_PIECES}, {_MIN_PIECE_ROWS})) AS pieces
-            FROM (
-                SELECT pmod(xxhash64({counted_key}), {_SLOTS}) AS slot, count(*) AS n
-                FROM {source} GROUP BY 1
+def with_pieces_in_sql(rows: str, key: str, source: str, counted_key: str) -> str:
+    """SQL for ``rows`` with the ``pieces`` of their ``key``, by how crowded it is in ``source``.
+
+    Fewer than ``_MAX_PIECES`` slots can have several pieces, and only those are broadcast.
+    """
+    return f"""(
+        SELECT /*+ BROADCAST(slots) */ own.*, coalesce(slots.pieces, 1) AS pieces
+        FROM {rows} own
+        LEFT JOIN (
+            SELECT * FROM (
+                SELECT slot,
+                    floor(n / greatest(sum(n) OVER () / {_MAX_PIECES}, {_MIN_PIECE_ROWS})) AS pieces
+                FROM (
+                    SELECT pmod(xxhash64({counted_key}), {_SLOTS}) AS slot, count(*) AS n
+                    FROM {source} GROUP BY 1
+                )
             )
-        )
-        WHERE pieces > 1
-    ), pmod(xxhash64({key}), {_SLOTS})), 1)"""
+            WHERE pieces > 1
+        ) slots ON slot = pmod(xxhash64({key}), {_SLOTS})
+    )"""
 
 
 def _crowd(rows: DataFrame, on: Sequence[str], witnesses: Sequence[Column]) -> Column:
@@ -134,21 +140,28 @@ def _crowd(rows: DataFrame, on: Sequence[str], witnesses: Sequence[Column]) -> C
     return F.try_element_at(crowds.scalar(), key)
 
 
-def crowd_in_sql(source: str, on: Sequence[str], witnesses: str, key: Sequence[str]) -> str:
-    """SQL for the ``pieces`` and ``witnesses`` of a ``key`` that ``source`` crowds ``on``."""
-    counted, own = ", ".join(on), ", ".join(key)
-    named = ", ".join(f"{value} AS {name}" for value, name in zip(key, on, strict=True))
-    return f"""try_element_at((
-        SELECT map_from_entries(collect_list(struct(
-            struct(xxhash64({counted}), {counted}),
-            struct(least(n div {_MIN_PIECE_ROWS}, {_MAX_PIECES}) AS pieces, witnesses)
-        )))
-        FROM (
-            SELECT {counted}, count(*) AS n, array_compact(array({witnesses})) AS witnesses
-            FROM {source} GROUP BY {counted} HAVING n >= {2 * _MIN_PIECE_ROWS}
-            ORDER BY n DESC, {counted} LIMIT {_MAX_CROWDS}
-        )
-    ), struct(xxhash64({own}), {named}))"""
+def with_crowd_in_sql(
+    rows: str, key: Sequence[str], source: str, on: Sequence[str], witnesses: str
+) -> str:
+    """SQL for ``rows`` with the ``crowd`` that ``source`` has ``on`` their ``key``, else null.
+
+    A crowd has ``pieces`` and ``witnesses``. At most ``_MAX_CROWDS`` of them are broadcast.
+    """
+    counted, named = ", ".join(on), ", ".join(f"{name} AS crowded_{name}" for name in on)
+    matches = (f"crowded_{name} = {value}" for name, value in zip(on, key, strict=True))
+    return f"""(
+        SELECT /*+ BROADCAST(crowds) */ own.*, crowd
+        FROM {rows} own
+        LEFT JOIN (
+            SELECT {named},
+                struct(least(n div {_MIN_PIECE_ROWS}, {_MAX_PIECES}) AS pieces, witnesses) AS crowd
+            FROM (
+                SELECT {counted}, count(*) AS n, array_compact(array({witnesses})) AS witnesses
+                FROM {source} GROUP BY {counted} HAVING n >= {2 * _MIN_PIECE_ROWS}
+                ORDER BY n DESC, {counted} LIMIT {_MAX_CROWDS}
+            )
+        ) crowds ON {" AND ".join(matches)}
+    )"""
 
 
 def _own_piece(spread_by: Sequence[str], pieces: Column) -> Column:

@@ -7,7 +7,9 @@ from there, without listing or opening any other period. Spark finds such a func
 current database, so say ``USE`` first.
 
 The views are stored as SQL text, so they are resolved anew by every query and show rows that are
-added later. They return what ``lead_time_analysis`` and ``cfr_analysis`` return.
+added later. They return what ``lead_time_analysis`` and ``cfr_analysis`` return. The function
+``<view>_between(first_date, last_date)`` returns a view's rows for the deployments of those dates,
+and opens only their periods and those of the incidents that can follow them.
 """
 
 from __future__ import annotations
@@ -16,8 +18,15 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shipgauge.operators.skew import crowd_in_sql, pieces_in_sql
-from shipgauge.schemas import DAILY_METRICS, FACT_TABLES, STORED_TABLES, TableSpec
+from shipgauge.operators.skew import with_crowd_in_sql, with_pieces_in_sql
+from shipgauge.schemas import (
+    DAILY_METRICS,
+    DEPLOYMENTS,
+    FACT_TABLES,
+    INCIDENTS,
+    STORED_TABLES,
+    TableSpec,
+)
 from shipgauge.sources import files
 from shipgauge.sources.warehouse import DAY_COLUMN, Table, Warehouse
 
@@ -31,33 +40,28 @@ def _minutes_between(start: str, end: str) -> str:
 
 
 # Both views are left joins that are salted on both sides, as in ``skew.witnessed_left_join``.
+# They use no scalar subquery, in which a function's parameters would be unknown.
 _OWN_PIECE = """CASE WHEN NOT array_contains(crowd.witnesses, identity)
     THEN pmod(identity, crowd.pieces) ELSE 0 END"""
 
 
 def _lead_time_analysis(pull_requests: str, deployments: str) -> str:
-    def pieces(key: str) -> str:
-        return pieces_in_sql(pull_requests, "merge_commit_sha", key)
-
-    def crowd(key: str) -> str:
-        return crowd_in_sql(deployments, ["commit_sha"], "min(xxhash64(deployment_id))", [key])
+    def sized(rows: str, key: str) -> str:
+        rows = with_pieces_in_sql(rows, key, pull_requests, "merge_commit_sha")
+        witness = "min(xxhash64(deployment_id))"
+        return with_crowd_in_sql(rows, [key], deployments, ["commit_sha"], witness)
 
     return f"""
     WITH merged AS (
         SELECT *, explode(sequence(0, coalesce(crowd.pieces, 1) - 1)) AS deployed_piece
         FROM (
             SELECT *, coalesce(first_commit_date, created_at) AS started_at,
-                pmod(xxhash64(repository, pr_number), {pieces("merge_commit_sha")}) AS piece,
-                {crowd("merge_commit_sha")} AS crowd
-            FROM {pull_requests}
+                pmod(xxhash64(repository, pr_number), pieces) AS piece
+            FROM {sized(pull_requests, "merge_commit_sha")}
         )
     ), deployed AS (
         SELECT *, explode(sequence(0, pieces - 1)) AS merged_piece, {_OWN_PIECE} AS piece
-        FROM (
-            SELECT *, xxhash64(deployment_id) AS identity,
-                {pieces("commit_sha")} AS pieces, {crowd("commit_sha")} AS crowd
-            FROM {deployments}
-        )
+        FROM (SELECT *, xxhash64(deployment_id) AS identity FROM {sized(deployments, "commit_sha")})
     )
     SELECT
         p.repository || '#' || pr_number AS pr_id, pr_number, p.repository, title AS pr_title,
@@ -84,27 +88,22 @@ def _cfr_analysis(deployments: str, incidents: str) -> str:
     witnesses = """max_by(identity, if(date(created_at) = release_date, created_at, NULL)),
         min_by(identity, if(date(created_at) > release_date, created_at, NULL))"""
 
-    def pieces(date: str) -> str:
-        return pieces_in_sql(deployments, "repository, date(created_at)", f"repository, {date}")
-
-    def crowd(date: str) -> str:
-        return crowd_in_sql(dated, ["repository", "release_date"], witnesses, ["repository", date])
+    def sized(rows: str, date: str) -> str:
+        key = ["repository", date]
+        rows = with_pieces_in_sql(rows, ", ".join(key), deployments, "repository, date(created_at)")
+        return with_crowd_in_sql(rows, key, dated, ["repository", "release_date"], witnesses)
 
     return f"""
     WITH released AS (
         SELECT *, explode(sequence(0, coalesce(crowd.pieces, 1) - 1)) AS offered_piece
         FROM (
-            SELECT *, pmod(xxhash64(deployment_id), {pieces("date(created_at)")}) AS piece,
-                {crowd("date(created_at)")} AS crowd
-            FROM {deployments}
+            SELECT *, pmod(xxhash64(deployment_id), pieces) AS piece
+            FROM {sized(deployments, "date(created_at)")}
             WHERE lower(rtrim(environment)) = 'production' AND lower(rtrim(status)) = 'success'
         )
     ), offered AS (
         SELECT *, explode(sequence(0, pieces - 1)) AS released_piece, {_OWN_PIECE} AS piece
-        FROM (
-            SELECT *, {pieces("release_date")} AS pieces, {crowd("release_date")} AS crowd
-            FROM {dated}
-        )
+        FROM {sized(dated, "release_date")}
     )
     SELECT
         d.deployment_id, d.repository, d.environment, d.created_at AS deployment_time, d.status,
@@ -121,13 +120,23 @@ def _cfr_analysis(deployments: str, incidents: str) -> str:
     """
 
 
-def _is_between(table: Table) -> str:
-    """Whether a row is dated from ``first_date`` to ``last_date``, in terms that Spark skips by."""
-    periods = f"{DAY_COLUMN} BETWEEN first_date AND last_date"
+def _rows_between(table: Table, database: str, declared: TableSpec, last: str = "last_date") -> str:
+    """The rows that are dated from ``first_date`` to ``last``, in terms that Spark skips by."""
+    periods = f"{DAY_COLUMN} BETWEEN first_date AND {last}"
     if table.partition_column != DAY_COLUMN:
-        months = f"{table.partition_column} BETWEEN trunc(first_date, 'month') AND last_date"
+        months = f"{table.partition_column} BETWEEN trunc(first_date, 'month') AND {last}"
         periods = f"{months} AND ({DAY_COLUMN} IS NULL OR {periods})"
-    return f"{periods} AND date({table.spec.dated_by}) BETWEEN first_date AND last_date"
+    return f"""(
+        SELECT {", ".join(declared.columns)} FROM `{database}`.{table.partitioned_name}
+        WHERE {periods} AND date({declared.dated_by}) BETWEEN first_date AND {last}
+    )"""
+
+
+def _create_between(spark: SparkSession, name: str, query: str) -> None:
+    spark.sql(
+        f"CREATE OR REPLACE FUNCTION {name}_between(first_date DATE, last_date DATE) "
+        f"RETURNS TABLE RETURN {query}"
+    )
 
 
 def register(warehouse: Warehouse, database: str) -> None:
@@ -144,13 +153,26 @@ def register(warehouse: Warehouse, database: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {location}")
     for spec in TABLES:
         _register_table(warehouse.table(spec), database, spec)
-    deployments, pull_requests, incidents = (f"`{database}`.{spec.name}" for spec in FACT_TABLES)
-    queries = _lead_time_analysis(pull_requests, deployments), _cfr_analysis(deployments, incidents)
-    for name, query in zip(VIEWS, queries, strict=True):
-        spark.sql(f"CREATE OR REPLACE VIEW `{database}`.{name} AS {query}")
+    _register_views(warehouse, database)
     warehouse.remember_database(database)
 
 
+def _register_views(warehouse: Warehouse, database: str) -> None:
+    def queries(deployed: str, opened: str) -> tuple[str, str]:
+        return _lead_time_analysis(pull_requests, deployed), _cfr_analysis(deployed, opened)
+
+    def dated(spec: TableSpec, last: str) -> str:
+        return _rows_between(warehouse.table(spec), database, spec, last)
+
+    deployments, pull_requests, incidents = (f"`{database}`.{spec.name}" for spec in FACT_TABLES)
+    whole = queries(deployments, incidents)
+    partial = queries(dated(DEPLOYMENTS, "last_date"), dated(INCIDENTS, "date_add(last_date, 1)"))
+    for name, view, part in zip(VIEWS, whole, partial, strict=True):
+        warehouse.spark.sql(f"CREATE OR REPLACE VIEW `{database}`.{name} AS {view}")
+        deployed_only = f"SELECT * FROM ({part}) WHERE deployment_id IS NOT NULL"
+        _create_between(warehouse.spark, f"`{database}`.{name}", deployed_only)
+
+
 def _quoted(text: str) -> str:
     return "'" + text.replace("'", r"\'") + "'"
 
@@ -164,11 +186,7 @@ def _register_table(table: Table, database: str, declared: TableSpec) -> None:
     _create(table, partitioned, f"({columns}) USING parquet PARTITIONED BY ({period})")
     spark.sql(f"REPAIR TABLE {partitioned} SYNC PARTITIONS")
     spark.catalog.refreshTable(plain)
-    spark.sql(
-        f"CREATE OR REPLACE FUNCTION {plain}_between(first_date DATE, last_date DATE) "
-        f"RETURNS TABLE RETURN SELECT {', '.join(declared.columns)} "
-        f"FROM {partitioned} WHERE {_is_between(table)}"
-    )
+    _create_between(spark, plain, f"SELECT * FROM {_rows_between(table, database, declared)}")
 
 
 def _create(table: Table, name: str, definition: str) -> None:

@@ -79,6 +79,27 @@ def test_a_view_scans_no_table_more_than_twice(spark, registered, nothing_is_sma
     assert len(scans) == 2 and max(scans.values()) <= 2
 
 
+@pytest.mark.parametrize(
+    ("view", "deployed_at"), list(zip(catalog.VIEWS, ["deployed_at", "deployment_time"]))
+)
+def test_a_view_by_dates_prunes_every_dated_scan(
+    spark, registered, configure, nothing_is_small, view, deployed_at
+):
+    configure("spark.sql.maxMetadataStringLength", 2_000)
+    whole, dated = spark.table(view), spark.sql(f"FROM {view}_between({FEBRUARY})")
+    plan = dated._jdf.queryExecution().executedPlan().toString()
+    scans = re.findall(r"FileScan \S+ \S+\.(?:deployments|incidents).*PartitionFilters: (.*)", plan)
+    assert scans and all(">= 2024-02-01" in scan.partition("]")[0] for scan in scans)
+    assert "NestedLoop" not in plan and "Cartesian" not in plan
+    assert dated.dtypes == whole.dtypes
+    assert_same_rows(dated, whole.where(F.month(deployed_at) == 2))
+
+
+def test_an_incident_after_the_last_date_still_follows_its_release(spark, registered):
+    rows = spark.sql(f"FROM vw_cfr_analysis_between({FEBRUARY})")
+    assert values(rows, "deployment_id", "issue_number") == [("1", 1), ("2", 2), ("2", 3)]
+
+
 def test_later_writes_reach_the_catalog(spark, registered):
     july = "FROM pull_requests_between(DATE '2024-07-01', DATE '2024-07-04')"
     assert spark.sql(july).isEmpty()
@@ -115,3 +136,16 @@ def test_a_storm_of_incidents_is_spread_over_tasks(spark, storm, configure, noth
     assert assert_matches_sql(rows, stated_in_sql()[name.removeprefix("vw_")], storm) == 18_005
     assert rows.where("issue_number IS NULL").count() == 3
     assert max(values(rows.groupBy(F.spark_partition_id()).count(), "count")) < 4_500
+
+
+def test_a_storm_is_also_spread_in_the_view_by_dates(spark, storm, configure, nothing_is_small):
+    configure("spark.sql.adaptive.enabled", False)
+    configure("spark.sql.shuffle.partitions", 16)
+    before = spark.catalog.currentDatabase()
+    spark.catalog.setCurrentDatabase("storm")
+    try:
+        rows = spark.sql("FROM vw_cfr_analysis_between(DATE '2000-01-01', DATE '2099-12-31')")
+    finally:
+        spark.catalog.setCurrentDatabase(before)
+    assert assert_matches_sql(rows, stated_in_sql()["cfr_analysis"], storm) == 18_005
+    assert max(values(rows.groupBy(F.spark_partition_id()).count(), "count")) < 4_500
