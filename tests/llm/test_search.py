@@ -6,11 +6,12 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 import regex
 from pyspark.sql import functions as F
 
-from shipgauge.llm import arrays, search, tasks
+from shipgauge.llm import arrays, search, shards, tasks
 from shipgauge.llm.block_max import Bm25, Leaders, QueryBlock, Shard, ShardSearch
 from shipgauge.llm.words import hashes_of
 from tests.comparing import values
@@ -135,6 +136,52 @@ def test_more_blocks_take_no_more_jobs(spark):
     assert many <= few + 3
 
 
+def met_pairs(spark, shard_numbers: list[int], block_numbers: list[int]):
+    """The numbers of each shard and block that meet in a search."""
+
+    def parcels(numbers):
+        rows = [(shards.sealed(pa.record_batch({"n": [n]}))[0].as_py(),) for n in numbers]
+        return tasks.stored(spark.createDataFrame(rows, "parcel binary"))
+
+    def prepare(shard):
+        return lambda block: [pa.record_batch({"shard": shard["n"], "block": block["n"]})]
+
+    stored = parcels(shard_numbers), parcels(block_numbers)
+    return shards.search_shards(*stored, prepare, "shard long, block long")
+
+
+def test_queries_too_large_to_broadcast_are_not_shuffled_to_the_shards(spark, monkeypatch, capsys):
+    monkeypatch.setattr(tasks, "MAX_BROADCAST_BYTES", 0)
+    found = met_pairs(spark, [1, 2, 3], [4, 5])
+    found.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert values(found) == [(shard, block) for shard in (1, 2, 3) for block in (4, 5)]
+
+
+def test_a_task_holds_only_a_share_of_the_queries(spark, monkeypatch, corpus_is_huge):
+    monkeypatch.setattr(shards, "_BLOCK_BYTES_PER_TASK", 1000)
+    held, asked = [1, 1, 2, 3, 4], list(range(12))
+    found = tasks.stored(met_pairs(spark, held, asked).withColumn("task", F.spark_partition_id()))
+    assert values(found, "shard", "block") == sorted((s, b) for s in held for b in asked)
+    per_task = found.groupBy("task").agg(F.count_distinct("block").alias("blocks"))
+    assert max(values(per_task, "blocks")) <= len(asked) / 2
+
+
+def test_each_shard_can_be_read_by_itself(spark, tmp_path):
+    chance = random.Random(3)
+    given = documents(spark, [(n, prose(chance, 30)) for n in range(60)]).coalesce(1)
+    index = search.build_index(given, str(tmp_path), shard_bytes=1000)
+    footers = [pq.read_metadata(path) for path in tmp_path.glob("shards/*/*.parquet")]
+    assert sum(footer.num_row_groups for footer in footers) == index.shards.count() > len(footers)
+
+
+def test_a_search_leaves_the_settings_as_they_were(spark, configure):
+    configure("spark.sql.parquet.compression.codec", "gzip")
+    given, before = documents(spark, [(1, "ka lo"), (2, "lo")]), spark.conf.getAll
+    search.top_k(search.build_index(given), given.toDF("query_id", "text"))
+    assert spark.conf.getAll == before
+
+
 def test_no_documents_or_no_queries(spark):
     for held, asked in [([], [(1, "ka")]), ([(1, "ka")], []), ([(1, None)], [(1, "ka")])]:
         index = search.build_index(documents(spark, held))
