@@ -72,6 +72,42 @@ def test_shards_blocks_and_waves_give_the_exact_result(spark, monkeypatch, broad
     assert len(values(index.shards.select("wave").distinct())) > 1
 
 
+@pytest.fixture
+def candidates(monkeypatch) -> list[int]:
+    """The number of rows that the shards return in each wave."""
+    counts = []
+
+    def counting(*arguments):
+        found = tasks.stored(shards.search_shards(*arguments))
+        counts.append(found.count())
+        return found
+
+    monkeypatch.setattr(search, "search_shards", counting)
+    return counts
+
+
+def test_many_small_shards_return_few_candidates(spark, configure, candidates):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 10)
+    chance, k = random.Random(4), 3
+    rows = [(n, prose(chance, 40)) for n in range(800)]
+    index = search.build_index(documents(spark, rows))
+    found = search.top_k(index, documents(spark, rows[::20]).toDF("query_id", "text"), k)
+    assert values(found) == best_matches(rows, rows[::20], k)
+    assert index.shards.count() >= 80
+    assert sum(candidates) <= 12 * k * len(rows[::20])
+
+
+@pytest.mark.parametrize("ids", [range(-400, 400), range(400, -400, -1), [7] * 800])
+def test_copies_that_lose_the_tie_stay_in_their_shard(spark, candidates, ids):
+    text, k = prose(random.Random(5), 40), 3
+    rows, queries = [(n, text) for n in ids], [(1, text), (2, text.split()[0])]
+    index = search.build_index(documents(spark, rows), shard_bytes=10 * len(text))
+    found = search.top_k(index, documents(spark, queries).toDF("query_id", "text"), k)
+    assert values(found) == best_matches(rows, queries, k)
+    assert index.shards.count() >= 80
+    assert sum(candidates) <= 12 * k * len(queries)
+
+
 def test_blocks_that_cannot_reach_the_threshold_are_skipped():
     texts = ["plain " * 3 + "rare " * (n % 3 == 0) + "pad " * (n // 900) for n in range(2700)]
     shard = Shard.of(np.arange(2700), pa.array(texts))
