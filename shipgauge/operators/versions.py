@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import operator
+from collections.abc import Callable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shipgauge.functions.states import has_succeeded, is_one_of
 from shipgauge.functions.times import minutes_between
 from shipgauge.operators.frames import stack
-from shipgauge.operators.skew import lookup
+from shipgauge.operators.skew import gathered, is_crowded, lookup
 from shipgauge.operators.timelines import running
 
 _PLACE = ("repository", "environment")
 _ORDER = ("created_at", "deployment_id")
 
+# A window holds a timeline in memory, so a longer one is cut into hours however large the table is.
+_MAX_WINDOW_ROWS = 100_000
+
 
 def _runs(successes: DataFrame) -> DataFrame:
     """The first deployment of each run of one commit, with the run's size and end.
@@ -45,19 +52,62 @@ def _runs(successes: DataFrame) -> DataFrame:
     return runs.withColumns({"live_until": F.col("next.live_from"), "deployments": size})
 
 
-def live_version_history(deployments: DataFrame) -> DataFrame:
+def _long_histories(successes: DataFrame) -> DataFrame:
+    """:func:`_runs` with the ``debut`` of their commit and of the previous one, hour by hour."""
+    debuts = successes.groupBy(*_PLACE, "commit_sha").agg(F.min(F.struct(*_ORDER)))
+    runs = _runs(successes)
+    for commit, debut in (("commit_sha", "debut"), ("previous_commit_sha", "previous_debut")):
+        key, alike = [*_PLACE, commit], successes.withColumnRenamed("commit_sha", commit)
+        runs = lookup(runs, debuts.toDF(*key, debut), key, ["deployment_id"], sized_by=alike)
+    return runs
+
+
+def _short_histories(successes: DataFrame) -> DataFrame:
+    """As :func:`_long_histories`, in one shuffle that takes each timeline whole to one task.
+
+    Tasks sort twice, so their partitions are kept small. As in a join, a null key has no debut.
+    """
+    key = [*_PLACE, "commit_sha"]
+    is_known = reduce(operator.and_, map(F.isnotnull, key))
+    debut = F.min(F.struct(*_ORDER)).over(Window.partitionBy(*key))
+    debuted = gathered(successes, _PLACE).withColumn("debut", F.when(is_known, debut))
+
+    timeline = Window.partitionBy(*_PLACE).orderBy(*_ORDER)
+    before = timeline.rowsBetween(Window.unboundedPreceding, -1)
+    whole = timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    numbered = debuted.select(
+        "*",
+        F.row_number().over(timeline).alias("number"),
+        (F.count("*").over(whole) + 1).alias("end_mark"),
+        F.last("commit_sha", ignorenulls=True).over(before).alias("previous_commit_sha"),
+        F.last("debut", ignorenulls=True).over(before).alias("previous_debut"),
+    )
+    firsts = numbered.where(~F.col("commit_sha").eqNullSafe(F.col("previous_commit_sha")))
+    runs = firsts.select(
+        "*",
+        F.col("created_at").alias("live_from"),
+        F.lead("created_at").over(timeline).alias("live_until"),
+        F.lead("number").over(timeline).alias("next_number"),
+    )
+    size = F.coalesce("next_number", "end_mark") - F.col("number")
+    return runs.where(F.col("live_from").isNotNull()).withColumn("deployments", size)
+
+
+def live_version_history(
+    deployments: DataFrame, save: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
     """Each unbroken run of successful deployments of one commit in a repository and environment.
 
     A run is a ``rollback`` if its commit was first live there before the one that it replaces was,
     so of the runs A, B, A, B only the third is. Other statuses interrupt nothing.
+
+    The timelines are measured at once, and only crowded ones are cut into hours. Their rows are
+    read several times, so ``save`` can store them durably and return them as read back.
     """
     successes = deployments.where(has_succeeded()).select(*_PLACE, *_ORDER, "commit_sha")
-    debuts = successes.groupBy(*_PLACE, "commit_sha").agg(F.min(F.struct(*_ORDER)))
-    runs = _runs(successes)
-    for commit, debut in (("commit_sha", "debut"), ("previous_commit_sha", "previous_debut")):
-        key, alike = [*_PLACE, commit], successes.withColumnRenamed("commit_sha", commit)
-        runs = lookup(runs, debuts.toDF(*key, debut), key, ["deployment_id"], sized_by=alike)
-    return runs.select(
+    is_long = is_crowded(successes, _PLACE, _MAX_WINDOW_ROWS)
+    short, long = successes.where(~is_long), save(successes.where(is_long))
+    return stack([_short_histories(short), _long_histories(long)]).select(
         *_PLACE,
         "deployment_id",
         "commit_sha",

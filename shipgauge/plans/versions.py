@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shipgauge.operators import versions
 from shipgauge.schemas import DEPLOYMENTS
+from shipgauge.sources.files import checkpointed
 from shipgauge.sources.tables import read_table
 
 
 def live_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which commit was live when in each repository and environment, with rollbacks marked."""
-    return versions.live_version_history(read_table(spark, data_dir, DEPLOYMENTS))
+    return versions.live_version_history(read_table(spark, data_dir, DEPLOYMENTS), checkpointed)
 
 
 def staging_promotions(
