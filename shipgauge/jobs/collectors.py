@@ -172,15 +172,20 @@ def collect_incidents(
 
 
 def report_pull_request_links(
-    warehouse: Warehouse, run_at: datetime, deployments: DataFrame | None = None
+    warehouse: Warehouse,
+    run_at: datetime,
+    deployments: DataFrame | None = None,
+    overlap: DataFrame | None = None,
 ) -> None:
     """Report under ``pull_request_links`` how the last hour's pull requests match deployments.
 
-    ``deployments`` are needed only if the warehouse collects none itself.
+    ``deployments`` are needed only if the warehouse collects none itself. ``overlap`` is as for
+    ``pr_link_stats``.
     """
     if deployments is None:
         deployments = warehouse.read(DEPLOYMENTS)
-    links = audits.pr_link_stats(warehouse.read(PULL_REQUESTS), deployments, run_at)
+    pull_requests = warehouse.read(PULL_REQUESTS)
+    links = audits.pr_link_stats(pull_requests, deployments, run_at, overlap=overlap)
     write_report(warehouse, "pull_request_links", run_at, as_entries("links", links))
 
 
@@ -198,17 +203,28 @@ def report_incident_links(
     write_report(warehouse, "incident_links", run_at, as_entries("links", links))
 
 
+def report_links(warehouse: Warehouse, run_at: datetime, overlap: DataFrame | None = None) -> None:
+    """Write both link reports. ``overlap`` is as for ``pr_link_stats``."""
+    in_parallel(
+        warehouse.spark,
+        lambda: report_pull_request_links(warehouse, run_at, overlap=overlap),
+        lambda: report_incident_links(warehouse, run_at),
+    )
+
+
 def collect_all(
     warehouse: Warehouse,
     pages: Mapping[TableSpec, DataFrame],
     team_responses: DataFrame,
     run_at: datetime,
     settings: CollectorSettings = DEFAULT_SETTINGS,
+    check_links: bool = True,
 ) -> dict[str, int]:
     """Run the three collectors side by side, as no two of them write the same table.
 
     One that fails does not stop the others. Every outcome is reported under ``collect_all``, and
-    failures are then raised together as :class:`CollectorsFailed`.
+    failures are then raised together as :class:`CollectorsFailed`. Without ``check_links``,
+    :func:`report_links` is left to the caller.
     """
     spark = warehouse.spark
     collectors = {
@@ -233,9 +249,6 @@ def collect_all(
     if failures:
         names = ", ".join(sorted(failures))
         raise CollectorsFailed(f"could not collect {names}", list(failures.values()))
-    in_parallel(
-        spark,
-        lambda: report_pull_request_links(warehouse, run_at),
-        lambda: report_incident_links(warehouse, run_at),
-    )
+    if check_links:
+        report_links(warehouse, run_at)
     return written

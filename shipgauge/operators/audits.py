@@ -17,6 +17,8 @@ from shipgauge.operators.lead_times import commit_overlap
 from shipgauge.operators.skew import narrowed
 from shipgauge.schemas import DEPLOYMENTS, INCIDENTS, PULL_REQUESTS, TableSpec
 
+_FRESH_HOURS = 1
+
 # What the lists of newest rows show between a record's key and its collection time.
 _SHOWN = {
     DEPLOYMENTS: ("repository", "environment", "commit_sha", "status", "creator", "created_at"),
@@ -55,13 +57,35 @@ def incidents_by_state(incidents: DataFrame) -> DataFrame:
     return incidents.groupBy("state").count()
 
 
+def count_overlaps(
+    pull_requests: DataFrame, deployments: DataFrame, as_of: datetime, hours: int = _FRESH_HOURS
+) -> tuple[DataFrame, DataFrame]:
+    """The ``commit_overlap`` of all pull requests, and that of the freshly collected ones.
+
+    Both are counted at once, in one pass whose single row is kept in the session.
+    """
+    fresh = is_recent("collected_at", as_of, hours=hours)
+    overlap = commit_overlap(pull_requests, deployments, {"fresh": fresh})
+    counted = overlap.sparkSession.createDataFrame(overlap.toArrow(), overlap.schema)
+    return counted.drop("fresh"), counted.select("fresh.*")
+
+
 def pr_link_stats(
-    pull_requests: DataFrame, deployments: DataFrame, as_of: datetime, hours: int = 1
+    pull_requests: DataFrame,
+    deployments: DataFrame,
+    as_of: datetime,
+    hours: int = _FRESH_HOURS,
+    overlap: DataFrame | None = None,
 ) -> DataFrame:
-    """One row: freshly collected pull requests, the deployments of their commits, the commits."""
-    fresh = pull_requests.where(is_recent("collected_at", as_of, hours=hours))
-    commits = fresh.select(F.col("merge_commit_sha").alias("commit_sha"))
-    return commit_overlap(fresh, narrowed(deployments, commits, ["commit_sha"])).select(
+    """One row: freshly collected pull requests, the deployments of their commits, the commits.
+
+    Given the ``overlap`` of those pull requests, neither table is read.
+    """
+    if overlap is None:
+        fresh = pull_requests.where(is_recent("collected_at", as_of, hours=hours))
+        commits = fresh.select(F.col("merge_commit_sha").alias("commit_sha"))
+        overlap = commit_overlap(fresh, narrowed(deployments, commits, ["commit_sha"]))
+    return overlap.select(
         F.col("pull_requests").alias("pr_count"),
         F.col("matched_deployments").alias("deployment_count"),
         F.col("merge_commits").alias("unique_commits"),
@@ -109,10 +133,17 @@ def incident_link_stats(
 
 
 def overall_summary(
-    deployments: DataFrame, pull_requests: DataFrame, incidents: DataFrame
+    deployments: DataFrame,
+    pull_requests: DataFrame,
+    incidents: DataFrame,
+    overlap: DataFrame | None = None,
 ) -> DataFrame:
-    """Five ``(metric, count)`` rows: the table sizes, and how many rows each link reaches."""
-    overlap = commit_overlap(pull_requests, deployments)
+    """Five ``(metric, count)`` rows: the table sizes, and how many rows each link reaches.
+
+    Given the tables' ``overlap``, their commits are not matched again.
+    """
+    if overlap is None:
+        overlap = commit_overlap(pull_requests, deployments)
     return summary_of(overlap, failure_counts(deployments, incidents), incidents)
 
 

@@ -7,7 +7,7 @@ when it was opened. Negative lead times come from wrong commit dates and are kep
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,27 +32,43 @@ def _match_key(same_repository: bool) -> list[str]:
     return [_COMMIT, "repository"] if same_repository else [_COMMIT]
 
 
-def commit_overlap(pull_requests: DataFrame, deployments: DataFrame) -> DataFrame:
+def _overlap_figures(merges: Column, deploys: Column) -> list[Column]:
+    """The aggregates of :func:`commit_overlap`, from both counts of each commit."""
+    figures = {
+        "pull_requests": F.sum(merges),
+        "merge_commits": F.count_if(merges > 0),
+        "deployed_pull_requests": F.sum(F.when(deploys > 0, merges)),
+        "matched_deployments": F.sum(F.when(merges > 0, deploys)),
+    }
+    return [F.coalesce(figure, F.lit(0)).alias(name) for name, figure in figures.items()]
+
+
+def commit_overlap(
+    pull_requests: DataFrame, deployments: DataFrame, subsets: Mapping[str, Column] | None = None
+) -> DataFrame:
     """One row on how far the two tables share commits.
 
     It counts all ``pull_requests``, their ``merge_commits``, the ``deployed_pull_requests`` and the
-    ``matched_deployments``. Both sides are counted per commit in one shuffle, without a join.
+    ``matched_deployments``. Both sides are counted per commit in one shuffle, without a join. Each
+    condition in ``subsets`` adds a struct of these figures for the pull requests that meet it.
     """
-    merged = pull_requests.select(F.col(_COMMIT).alias("commit_sha"), F.lit(1).alias("merges"))
+    subsets = subsets or {}
+    merged = pull_requests.select(
+        F.col(_COMMIT).alias("commit_sha"),
+        F.lit(1).alias("merges"),
+        *(F.when(met, 1).alias(name) for name, met in subsets.items()),
+    )
     deployed = deployments.select("commit_sha", F.lit(1).alias("deploys"))
     merges, deploys = F.col("merges"), F.col("deploys")
     return (
         stack([merged, deployed])
         .groupBy("commit_sha")
-        .agg(F.count(merges).alias("merges"), F.count(deploys).alias("deploys"))
+        .agg(*(F.count(name).alias(name) for name in ("merges", "deploys", *subsets)))
         .where(merges > 0)
         .agg(
-            F.sum(merges).alias("pull_requests"),
-            F.count("*").alias("merge_commits"),
-            F.sum(F.when(deploys > 0, merges)).alias("deployed_pull_requests"),
-            F.sum(deploys).alias("matched_deployments"),
+            *_overlap_figures(merges, deploys),
+            *(F.struct(*_overlap_figures(F.col(name), deploys)).alias(name) for name in subsets),
         )
-        .fillna(0)
     )
 
 

@@ -16,7 +16,7 @@ from shipgauge.functions.issues import parse_labels
 from shipgauge.functions.times import moment
 from shipgauge.jobs import backfills, collectors
 from shipgauge.operators import unlinked
-from shipgauge.operators.audits import overall_summary
+from shipgauge.operators.audits import count_overlaps, overall_summary
 from shipgauge.operators.sightings import page_sightings
 from shipgauge.parallel import in_parallel
 from shipgauge.plans.inputs import RUN_AT, open_warehouse
@@ -117,8 +117,11 @@ def collect_all_and_summarize(
     warehouse = open_warehouse(spark, data_dir, warehouse_dir, *STORED_TABLES)
     pages = {table: _pages(spark, data_dir, spec, polled_since) for table, spec in PAGES_OF.items()}
     teams = read_table(spark, data_dir, TEAM_RESPONSES)
-    collectors.collect_all(warehouse, pages, teams, run_at, settings)
-    return overall_summary(*map(warehouse.read, FACT_TABLES))
+    collectors.collect_all(warehouse, pages, teams, run_at, settings, check_links=False)
+    deployments, pull_requests, incidents = map(warehouse.read, FACT_TABLES)
+    overlap, fresh_overlap = count_overlaps(pull_requests, deployments, run_at)
+    collectors.report_links(warehouse, run_at, fresh_overlap)
+    return overall_summary(deployments, pull_requests, incidents, overlap)
 
 
 def unlinked_deployment_reasons(
