@@ -12,7 +12,7 @@ from shipgauge.functions.times import moment
 from shipgauge.jobs.quarantine import set_aside_imports
 from shipgauge.jobs.storing import commit
 from shipgauge.operators.frames import stack
-from shipgauge.operators.skew import lookup
+from shipgauge.operators.skew import lookup, piece_rows
 from shipgauge.operators.validation import DUPLICATE_KEY, is_valid, with_defaults, with_violations
 from shipgauge.parallel import for_each
 from shipgauge.schemas import STORED_TABLES, TableSpec
@@ -22,27 +22,54 @@ from shipgauge.sources.warehouse import Changes, Warehouse
 _STAMPS = ("created_at", "collected_at", "updated_at", "is_active")
 
 
+def _earliest_offers(
+    checked: DataFrame, spec: TableSpec, scratch: Scratch
+) -> tuple[DataFrame, bool]:
+    """Each key's first valid record, and whether the rows of any key would crowd a task."""
+    offer = F.struct("observation_id", F.struct(*spec.columns).alias("record"))
+    per_key = checked.groupBy(*spec.key).agg(
+        F.min(F.when(is_valid(), offer))["record"].alias("record"), F.count("*").alias("rows")
+    )
+    offered, sizes = scratch.save_observed(
+        per_key.select("record", "rows"),
+        {"total": F.zeroifnull(F.sum("rows")), "largest": F.zeroifnull(F.max("rows"))},
+        keep=F.col("record").isNotNull(),
+    )
+    return offered.select("record.*"), sizes["largest"] > piece_rows(checked, sizes["total"])
+
+
+def _refused(checked: DataFrame, held: DataFrame, spec: TableSpec, crowded: bool) -> DataFrame:
+    """The rows that are invalid or differ from the ``held`` row of their key, in one pass.
+
+    Only if a key is ``crowded`` are the keys read once more, to deal its rows into pieces.
+    """
+    record = F.struct(*spec.columns)
+    holders = held.select(*spec.key, record.alias("holder"))
+    sized_by = checked if crowded else checked.limit(0)
+    compared = lookup(checked, holders, spec.key, ["_number"], sized_by=sized_by)
+    reasons = F.when(is_valid(), F.lit([DUPLICATE_KEY])).otherwise(F.col("violations"))
+    refused = compared.where(~is_valid() | (record != F.col("holder")))
+    return refused.withColumn("violations", reasons)
+
+
 def _stage_import(
     warehouse: Warehouse, spec: TableSpec, rows: DataFrame, run_at: datetime, scratch: Scratch
 ) -> Changes:
-    table, key, record = warehouse.table(spec), list(spec.key), F.struct(*spec.columns)
+    table = warehouse.table(spec)
     if "observation_id" not in rows.columns:
         rows = rows.withColumn("observation_id", F.lit(None).cast("bigint"))
     checked = with_violations(rows.select("observation_id", *spec.columns), spec)
-    checked = scratch.save(checked.distinct())
-    valid = checked.where(is_valid())
+    # The numbers tell copies apart. They are saved, so a retried task deals its rows the same way.
+    checked = scratch.save(checked.withColumn("_number", F.monotonically_increasing_id()))
 
-    earliest = F.min(F.struct("observation_id", record.alias("record")))["record"]
-    offered = scratch.save(valid.groupBy(key).agg(earliest.alias("record")).select("record.*"))
+    offered, crowded = _earliest_offers(checked, spec, scratch)
     stored = scratch.save(table.matching(offered).select(spec.columns))
-    new = offered.join(stored, key, "anti").select(spec.columns)
+    new = offered.join(stored, list(spec.key), "anti").select(spec.columns)
+    changes = table.stage_insertion(stack([table.no_rows(), new]), scratch)
 
-    holders = stored.union(new).select(*key, record.alias("holder"))
-    rivals = lookup(valid, holders, key, valid.columns, "inner").where(record != F.col("holder"))
-    duplicates = rivals.withColumn("violations", F.lit([DUPLICATE_KEY]))
-    refused = stack([checked.where(~is_valid()), duplicates])
+    refused = _refused(checked, stack([stored, changes.new_rows]), spec, crowded)
     set_aside_imports(warehouse, spec, refused.withColumn("imported_at", moment(run_at)))
-    return table.stage_insertion(stack([table.no_rows(), new]), scratch)
+    return changes
 
 
 def import_with_defaults(
