Find each commit's first appearance once in live_version_history

Symptom: Busy timelines were shuffled again and again to join their runs to the first appearance of their own commit and of the one before.
Evidence: On 0.04 GB the query wrote 76 MB of shuffle and read 82 MB; the two joins and their input wrote 18 MB for 45,284 of the deployments.
Fix: One window finds the first appearance and the existing pass along the timeline carries it to the next run; only commits too frequent for a window still take a balanced join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 668 -> 337 s, shuffle 6.30 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 0.69 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 285 -> 71 MB; at 6 GB of input CPU 2372 -> 751 s, shuffle 37.98 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 6.15 -> 4.12 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 268 -> 185 MB; with hot keys, at 1 GB of input CPU 586 -> 364 s, shuffle 6.00 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 0.91 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 285 -> 109 MB.

@@ -16,24 +16,44 @@ from shipgauge.operators.skew import gathered, is_crowded, lookup
 from shipgauge.operators.timelines import running
 
 _PLACE = ("repository", "environment")
+_VERSION = (*_PLACE, "commit_sha")
 _ORDER = ("created_at", "deployment_id")
 
 # A window holds a timeline in memory, so a longer one is cut into hours however large the table is.
 _MAX_WINDOW_ROWS = 100_000
 
 
-def _runs(successes: DataFrame) -> DataFrame:
-    """The first deployment of each run of one commit, with the run's size and end.
+def _with_debuts(successes: DataFrame) -> DataFrame:
+    """Add the ``debut`` of each row's commit in its place. As in a join, a null key has none."""
+    is_known = reduce(operator.and_, map(F.isnotnull, _VERSION))
+    debut = F.min(F.struct(*_ORDER)).over(Window.partitionBy(*_VERSION))
+    return successes.withColumn("debut", F.when(is_known, debut))
+
+
+def _is_rollback(debut: str, previous_debut: str) -> Column:
+    return F.coalesce(F.col(debut) < F.col(previous_debut), F.lit(False))
+
+
+def _runs(successes: DataFrame, debuted: DataFrame) -> DataFrame:
+    """The first deployment of each run of one commit, with the run's size, end and ``rollback``.
 
     Deployments are numbered along their timeline, so a run's size is the distance to the next run's
     first number. An end mark after each timeline stands in for the run that follows the last.
+    ``debuted`` has the rows of ``successes`` with the ``debut`` of their commit.
     """
+    version = F.when(F.col("commit_sha").isNotNull(), F.struct("commit_sha", "debut"))
     numbered = running(
-        successes.withColumn("one", F.lit(1)),
+        debuted.withColumns({"one": F.lit(1), "version": version}),
         _PLACE,
         _ORDER,
         sums={"number": "one"},
-        previous={"previous_commit_sha": "commit_sha"},
+        latest={"live": "version"},
+        previous={"replaced": "version"},
+    ).select(
+        *successes.columns,
+        "number",
+        F.col("replaced.commit_sha").alias("previous_commit_sha"),
+        _is_rollback("live.debut", "replaced.debut").alias("rollback"),
     )
     firsts = numbered.where(~F.col("commit_sha").eqNullSafe(F.col("previous_commit_sha")))
     end_marks = successes.groupBy(*_PLACE).agg(
@@ -53,24 +73,23 @@ def _runs(successes: DataFrame) -> DataFrame:
 
 
 def _long_histories(successes: DataFrame) -> DataFrame:
-    """:func:`_runs` with the ``debut`` of their commit and of the previous one, hour by hour."""
-    debuts = successes.groupBy(*_PLACE, "commit_sha").agg(F.min(F.struct(*_ORDER)))
-    runs = _runs(successes)
-    for commit, debut in (("commit_sha", "debut"), ("previous_commit_sha", "previous_debut")):
-        key, alike = [*_PLACE, commit], successes.withColumnRenamed("commit_sha", commit)
-        runs = lookup(runs, debuts.toDF(*key, debut), key, ["deployment_id"], sized_by=alike)
-    return runs
+    """:func:`_runs`, hour by hour. Each debut is found once and then carried along the timeline.
+
+    A commit that was deployed too often for a window gets its debut from a balanced join.
+    """
+    is_frequent = is_crowded(successes, _VERSION, _MAX_WINDOW_ROWS)
+    rare, frequent = successes.where(~is_frequent), successes.where(is_frequent)
+    debuts = frequent.groupBy(*_VERSION).agg(F.min(F.struct(*_ORDER)).alias("debut"))
+    debuted = stack([_with_debuts(rare), lookup(frequent, debuts, _VERSION, ["deployment_id"])])
+    return _runs(successes, debuted)
 
 
 def _short_histories(successes: DataFrame) -> DataFrame:
     """As :func:`_long_histories`, in one shuffle that takes each timeline whole to one task.
 
-    Tasks sort twice, so their partitions are kept small. As in a join, a null key has no debut.
+    Tasks sort twice, so their partitions are kept small.
     """
-    key = [*_PLACE, "commit_sha"]
-    is_known = reduce(operator.and_, map(F.isnotnull, key))
-    debut = F.min(F.struct(*_ORDER)).over(Window.partitionBy(*key))
-    debuted = gathered(successes, _PLACE).withColumn("debut", F.when(is_known, debut))
+    debuted = _with_debuts(gathered(successes, _PLACE))
 
     timeline = Window.partitionBy(*_PLACE).orderBy(*_ORDER)
     before = timeline.rowsBetween(Window.unboundedPreceding, -1)
@@ -88,6 +107,7 @@ def _short_histories(successes: DataFrame) -> DataFrame:
         F.col("created_at").alias("live_from"),
         F.lead("created_at").over(timeline).alias("live_until"),
         F.lead("number").over(timeline).alias("next_number"),
+        _is_rollback("debut", "previous_debut").alias("rollback"),
     )
     size = F.coalesce("next_number", "end_mark") - F.col("number")
     return runs.where(F.col("live_from").isNotNull()).withColumn("deployments", size)
@@ -115,7 +135,7 @@ def live_version_history(
         "live_until",
         "deployments",
         "previous_commit_sha",
-        F.coalesce(F.col("debut") < F.col("previous_debut"), F.lit(False)).alias("rollback"),
+        "rollback",
     )
 
 

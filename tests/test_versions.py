@@ -1,12 +1,14 @@
 """Short and crowded timelines give the same history of live versions. The rows are made up."""
 
 import random
+import re
 from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from shipgauge.operators import versions
+from shipgauge.operators.frames import stack
 from shipgauge.operators.skew import is_crowded
 from shipgauge.plans.versions import live_version_history
 from shipgauge.plans.versions_sql import LIVE_VERSION_HISTORY
@@ -37,6 +39,29 @@ def test_short_timelines_are_shuffled_once(spark, awkward_data, nothing_is_small
     assert plan.count("Exchange") == 1 and plan.count("FileScan") == 1
 
 
+def test_crowded_timelines_are_shuffled_by_commit_once(spark, monkeypatch, configure):
+    configure("spark.sql.adaptive.enabled", False)
+    monkeypatch.setattr(versions, "_MAX_WINDOW_ROWS", 10)
+    rows = timeline((f"D{number}", f"{number % 20}", number) for number in range(40))
+    history = versions.live_version_history(frame(spark, DEPLOYMENTS, rows))
+    plan = history._jdf.queryExecution().executedPlan().toString()
+    shuffles = re.findall(r"- Exchange hashpartitioning\((.*)\)", plan)
+    assert "Join" not in plan and sum("commit_sha" in key for key in shuffles) == 1
+    # Each of the two passes along the timeline moves its rows and its hourly summaries.
+    assert sum("_hour" in key for key in shuffles) == 4
+    assert values(history.where("rollback"), "deployment_id") == ["D20"]
+
+
+def test_a_frequent_commit_stays_out_of_windows(spark, tmp_path, monkeypatch, nothing_is_small):
+    windowed, add = [], versions._with_debuts
+    monkeypatch.setattr(versions, "_with_debuts", lambda rows: windowed.append(rows) or add(rows))
+    draw = random.Random(3)
+    rows = timeline((f"D{n}", draw.choice("AAAAABCD"), draw.randrange(200)) for n in range(1_600))
+    data_dir = write_folder(tmp_path, {DEPLOYMENTS: rows})
+    assert_matches_sql(live_version_history(spark, data_dir), LIVE_VERSION_HISTORY, data_dir)
+    assert values(stack(windowed).select("commit_sha").distinct()) == ["B", "C", "D"]
+
+
 def test_a_crowded_timeline_beside_short_ones(spark, tmp_path, nothing_is_small):
     draw = random.Random(1)
     rows = [
@@ -87,7 +112,8 @@ def test_no_successes_give_no_runs(history_of):
     assert values(history_of([deployment(status=None)])) == []
 
 
-def test_cutting_timelines_changes_nothing_among_odd_rows(spark, monkeypatch):
+@pytest.mark.parametrize("max_rows", [0, 4])
+def test_cutting_timelines_changes_nothing_among_odd_rows(spark, monkeypatch, max_rows):
     draw = random.Random(2)
     rows = [
         deployment(
@@ -101,5 +127,5 @@ def test_cutting_timelines_changes_nothing_among_odd_rows(spark, monkeypatch):
     ]
     deployments = frame(spark, DEPLOYMENTS, rows + rows[::7])
     whole = versions.live_version_history(deployments)
-    monkeypatch.setattr(versions, "_MAX_WINDOW_ROWS", 0)
+    monkeypatch.setattr(versions, "_MAX_WINDOW_ROWS", max_rows)
     assert_same_rows(whole, versions.live_version_history(deployments))
